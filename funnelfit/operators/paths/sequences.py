@@ -143,12 +143,15 @@ def frequent_sequences(paths: DataFrame, support: float = 0.004, error: float =
     if not 0 < error < support <= 1:
         raise ValueError("the error must be positive and below the support")
     tracked, listed = math.ceil(4 / error), math.ceil(1 / (support - error))
-    converted = paths.where("converted")
-    # Merging in two levels keeps one task from reading the sketch of every partition.
+    # Merging in two levels keeps one task from reading the sketch of every partition. Both levels
+    # have a key, because Spark fails to combine an empty set of sketches.
+    sketch = f"approx_top_k_accumulate(channel_sequence, {tracked})"
     return (
-        converted.selectExpr("channel_sequence", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
-        .groupBy("merger")
-        .agg(*named(sketch=f"approx_top_k_accumulate(channel_sequence, {tracked})", paths="count(*)"))
+        paths.where("converted")
+        .selectExpr("*", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
+        .groupBy("converted", "merger")
+        .agg(*named(sketch=sketch, paths="count(*)"))
+        .groupBy("converted")
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", paths="sum(paths)"))
         .selectExpr("paths", f"inline(approx_top_k_estimate(sketch, {min(listed, tracked)}))")
         .where(f"count >= {literal(support)} * paths")

@@ -41,6 +41,12 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request):
+    """The typical tables and the odd ones, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def skewed(spark):
     """Treat keys with over 20 rows as heavy, and keep small partitions apart, as on a cluster."""

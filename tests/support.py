@@ -8,7 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from funnelfit.sources.files import Folder
 from funnelfit.sources.tables import INPUT_TABLES
 
 _ARROW_TYPES = {
@@ -102,3 +104,19 @@ def setting(spark, name, value):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextlib.contextmanager
+def stop_before(document):
+    """Expect the block to be stopped just as it would publish that commit, model or step."""
+    publish = Folder.publish
+
+    def interrupted(folder, name, content):
+        if f"{folder.path}/{name}".endswith(f"{document}.json"):
+            raise RuntimeError("stopped for the test")
+        publish(folder, name, content)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish", interrupted)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
