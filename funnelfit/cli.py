@@ -72,12 +72,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             if parameter.name == "pace":
                 command.add_argument("--interval", help="keep running, with a batch this often")
-                command.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
+                command.add_argument(
+                    "--files-per-batch", type=int, help="limit the size of a batch"
+                )
                 continue
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

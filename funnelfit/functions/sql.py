@@ -91,6 +91,13 @@ def first_label(conditions: Mapping[str, str], default: str | None = "ok") -> st
     return f"CASE {branches} ELSE {literal(default)} END"
 
 
+def in_sample(key: str, fraction: float, seed: int = 0) -> str:
+    """Whether a key belongs to a repeatable random share of all keys."""
+    if not 0 <= fraction <= 1:
+        raise ValueError("the fraction must lie between 0 and 1")
+    return f"shiftrightunsigned(xxhash64({key}, {seed}), 11) < {int(fraction * 2**53)}"
+
+
 def or_none_label(text: str) -> str:
     """Text with null spelled out, for columns that are keys of a report."""
     return f"coalesce({text}, {literal(NONE_LABEL)})"

@@ -30,10 +30,9 @@ def load_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
     typed = type_messages(SESSION_FEED.read_checked(spark, feed))
     columns = ["feed_id", "status", *WEB_SESSIONS.columns]
     readable = typed.where("status = 'ok'").selectExpr(*columns).distinct()
+    dated = readable.selectExpr("*", "date(session_timestamp) AS session_date")
     # Ranges give each date few files and still split a date that holds much of the feed.
-    by_date = readable.selectExpr("*", "date(session_timestamp) AS session_date").repartitionByRange(
-        useful_tasks(readable, least_bytes=1), "session_date", "feed_id"
-    )
+    by_date = dated.repartitionByRange(useful_tasks(dated), "session_date", "feed_id")
     sessions = StoredTable(spark, f"{output}/sessions")
     quarantine = StoredTable(spark, f"{output}/quarantine")
     concurrently(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from funnelfit.functions.sql import as_rows, literal, named, one_of, record
 from funnelfit.operators.attribution.journeys import touches, user_milestones
 from funnelfit.operators.attribution.models import MAIN_CHANNELS
+from funnelfit.plans.skew import by_key
 
 
 def _findings(rows: DataFrame, **checks: str) -> DataFrame:
@@ -21,20 +22,16 @@ def audit_inputs(
     sessions: DataFrame, funnel: DataFrame, channels: Sequence[str] = MAIN_CHANNELS
 ) -> DataFrame:
     """Count copies, odd channels, tied sessions and milestones that the log does not bear out."""
-    # Copies collapse before the first shuffle, and ties are counted per user and instant.
-    instants = (
-        touches(sessions)
-        .groupBy("id", "ts", "session_id", "channel")
-        .count()
-        .groupBy("id", "ts")
-        .agg(
-            *named(
-                sessions="count(*)",
-                copies="sum(count - 1)",
-                no_channel="count_if(channel IS NULL)",
-                unlisted=f"count_if(NOT {one_of('channel', [None, *channels])})",
-            )
-        )
+    per_instant = named(
+        sessions="count(*)",
+        copies="sum(count - 1)",
+        no_channel="count_if(channel IS NULL)",
+        unlisted=f"count_if(NOT {one_of('channel', [None, *channels])})",
+    )
+    instants = by_key(
+        touches(sessions),
+        "id",
+        lambda rows, _: rows.groupBy(rows.columns).count().groupBy("id", "ts").agg(*per_instant),
     )
     parts = [
         _findings(
@@ -56,4 +53,5 @@ def audit_inputs(
             opportunity_before_lead="count_if(opportunity_at < lead_at)",
         ),
     ]
-    return reduce(DataFrame.union, parts).groupBy("check_name").agg(*named(findings="sum(findings)"))
+    stacked = reduce(DataFrame.union, parts)
+    return stacked.groupBy("check_name").agg(*named(findings="sum(findings)"))

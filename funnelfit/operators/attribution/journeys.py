@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import computed, named
-from funnelfit.plans.skew import KeySteps, by_key
+from funnelfit.functions.sql import named
+from funnelfit.plans.skew import KeySteps, Outline, by_key
 
-# Sessions sort by time, then by id. The channel rides along to be read off the first and last.
-_VISIT = "struct(ts, session_id, channel)"
+# Sessions of the same instant sort by their id as text.
+JOURNEY_ORDER = ("ts", "session_id")
+_VISIT = f"struct({', '.join(JOURNEY_ORDER)})"
 
 # The milestones under the names that output tables give them.
 MILESTONE_COLUMNS = (
@@ -40,21 +41,9 @@ def _funnel_channels(funnel: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _with_ends(rows: DataFrame) -> DataFrame:
-    ends = computed(
-        touch_channel="first_visit.channel",
-        touch_at="first_visit.ts",
-        purchase_channel="last_visit.channel",
-        purchase_at="last_visit.ts",
-    )
-    return rows.withColumns(ends).drop("first_visit", "last_visit")
-
-
-def _first_visits(time: str) -> dict[str, str]:
-    return {
-        f"{milestone}_at": f"min(IF(channel = {milestone}_channel, {time}, NULL))"
-        for milestone in ("lead", "opportunity")
-    }
+def _times_on_funnel_channels(time: str) -> dict[str, str]:
+    stages = ("lead", "opportunity")
+    return {f"{stage}_at": f"IF(channel = {stage}_channel, {time}, NULL)" for stage in stages}
 
 
 def over_journeys(
@@ -69,16 +58,16 @@ def over_journeys(
     reached at the user's first session on their channel or, with ``recorded_times``, at the time
     that the funnel states. A step that groups by user reuses the one shuffle of the log.
     """
-    totals = {"first_visit": f"min({_VISIT})", "last_visit": f"max({_VISIT})"}
-    if recorded_times:
-        stated = ("lead_recorded_at AS lead_at", "opportunity_recorded_at AS opportunity_at")
-    else:
-        stated = ()
-        totals |= _first_visits("ts")
-    stages = _funnel_channels(funnel, *stated)
+    recorded = ("lead_recorded_at AS lead_at", "opportunity_recorded_at AS opportunity_at")
+    stages = _funnel_channels(funnel, *(recorded if recorded_times else ()))
+    outline = Outline(
+        first={"touch_channel": "channel", "touch_at": "ts"},
+        last={"purchase_channel": "channel", "purchase_at": "ts"},
+        least={} if recorded_times else _times_on_funnel_channels("ts"),
+    )
 
     def job(rows: DataFrame, users: KeySteps) -> DataFrame:
-        return step(_with_ends(users.with_totals(users.join(rows.distinct(), stages), **totals)))
+        return step(users.with_outline(rows, stages, JOURNEY_ORDER, outline))
 
     return by_key(touches(sessions), "id", job)
 
@@ -123,19 +112,21 @@ def channel_visits(distinct_touches: DataFrame) -> DataFrame:
 
 def milestones_of_visits(visits: DataFrame, funnel: DataFrame) -> DataFrame:
     """Reduce ``channel_visits`` to the rows of ``user_milestones``."""
-    users = (
+    times = _times_on_funnel_channels("first_visit.ts")
+    return (
         visits.join(_funnel_channels(funnel, "true AS in_funnel"), "id", "left")
         .groupBy("id", "lead_channel", "opportunity_channel", "in_funnel")
         .agg(
             *named(
                 sessions="sum(sessions)",
-                first_visit="min(first_visit)",
-                last_visit="max(last_visit)",
-                **_first_visits("first_visit.ts"),
+                touch_channel="min_by(channel, first_visit)",
+                touch_at="min(first_visit.ts)",
+                purchase_channel="max_by(channel, last_visit)",
+                purchase_at="max(last_visit.ts)",
+                **{name: f"min({sql})" for name, sql in times.items()},
             )
         )
     )
-    return _with_ends(users)
 
 
 def user_milestones(sessions: DataFrame, funnel: DataFrame) -> DataFrame:

@@ -74,23 +74,36 @@ def landing_page_attribution(sessions: DataFrame) -> DataFrame:
 def _steady_spans(rows: DataFrame, days: int) -> DataFrame:
     """Cut each user's timeline into spans of days over which their trailing range is unchanged.
 
-    The range changes only when an active day enters or leaves it, so there are at most two spans
-    per active day. A user has at most one row per calendar day by the time the window runs.
+    The range changes only when a visit enters it or, ``days`` later, leaves it. A user is held in
+    one row here, but by then has a single visit per calendar day and channel.
     """
-    entering = "collect_list(IF(shift = 0, struct(channel, sessions), NULL))"
-    changes = (
-        count_sessions(rows, ["day", "channel"])
-        .selectExpr("*", f"explode(array(0, {days})) AS shift")
-        .groupBy("id", *named(first_day="day + shift"))
-        .agg(*named(entering=entering))
+    # An event is twice its day, plus 1 if a visit enters, so a day's last event shows any entry.
+    events = f"concat(transform(days, d -> 2 * d + 1), transform(days, d -> 2 * (d + {days})))"
+    timelines = (
+        rows.groupBy("id")
+        .agg(*named(visits="sort_array(collect_list(struct(day, channel, sessions)))"))
+        .selectExpr("visits.day AS days", "visits.channel AS channels", "visits.sessions AS counts")
+        .selectExpr("*", "reverse(days) AS backwards", f"sort_array({events}) AS events")
     )
-    timeline = "PARTITION BY id ORDER BY first_day"
-    trailing = f"{timeline} RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW"
-    return changes.selectExpr(
-        "first_day",
-        f"lead(first_day) OVER ({timeline}) - 1 AS last_day",
-        "size(entering) > 0 AS starts_active",
-        f"flatten(collect_list(entering) OVER ({trailing})) AS visits",
+    # Every event so far is an entry or an exit, so the number of one kind gives that of the other.
+    alike = f"int(size(days) + 1 - array_position(backwards, first_day - IF(enters, 0, {days})))"
+    return (
+        timelines.selectExpr("*", "posexplode(events) AS (place, event)")
+        .selectExpr(
+            "*",
+            "shiftright(event, 1) AS first_day",
+            "shiftright(get(events, place + 1), 1) - 1 AS last_day",
+            "event & 1 = 1 AS enters",
+        )
+        .where("first_day <= last_day")
+        .selectExpr("*", f"IF(enters, place + 1 - {alike}, {alike}) AS exits")
+        .selectExpr(
+            "first_day",
+            "last_day",
+            "enters AS starts_active",
+            "slice(channels, exits + 1, place + 1 - 2 * exits) AS channels",
+            "slice(counts, exits + 1, place + 1 - 2 * exits) AS counts",
+        )
     )
 
 
@@ -98,21 +111,21 @@ def rolling_attribution(sessions: DataFrame, days: int = 28) -> DataFrame:
     """Linear attribution over the trailing ``days`` days, for every date that has a session."""
     if days < 1:
         raise ValueError("the range must span at least one day")
+
+    def job(rows: DataFrame, _: KeySteps) -> DataFrame:
+        return _steady_spans(count_sessions(rows, ["day", "channel"]), days)
+
     dated = touches(sessions, "unix_date(date(session_timestamp)) AS day").drop("ts")
-    spans = by_key(dated, "id", lambda rows, _: _steady_spans(rows, days))
     # Users with the same span are added up before the span is spread over its dates.
     span_scores = (
-        spans.selectExpr(
-            "*",
-            "visits.channel AS channels",
-            "aggregate(visits.sessions, 0L, (total, n) -> total + n) AS total",
-        )
-        .selectExpr("*", "posexplode(visits) AS (place, visit)")
-        .groupBy("first_day", "last_day", "starts_active", "visit.channel")
+        by_key(dated, "id", job)
+        .selectExpr("*", "aggregate(counts, 0L, (total, n) -> total + n) AS total")
+        .selectExpr("*", "posexplode(channels) AS (place, channel)")
+        .groupBy("first_day", "last_day", "starts_active", "channel")
         .agg(
             *named(
-                users="count_if(array_position(channels, visit.channel) = place + 1)",
-                score="sum(visit.sessions / total)",
+                users="count_if(array_position(channels, channel) = place + 1)",
+                score="sum(counts[place] / total)",
             )
         )
     )

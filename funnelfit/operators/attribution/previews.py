@@ -6,7 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import as_rows, literal, named, or_none_label, record, seconds_between
+from funnelfit.functions.sql import (
+    as_rows,
+    in_sample,
+    literal,
+    named,
+    or_none_label,
+    record,
+    seconds_between,
+)
 from funnelfit.operators.attribution.journeys import touches, user_milestones
 from funnelfit.operators.attribution.models import MAIN_CHANNELS
 
@@ -57,9 +65,7 @@ def time_to_milestone(sessions: DataFrame, funnel: DataFrame) -> DataFrame:
 
 def sample_users(sessions: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """All sessions of a repeatable random share of the users, chosen by a hash of their id."""
-    if not 0 <= fraction <= 1:
-        raise ValueError("the fraction must lie between 0 and 1")
-    return sessions.where(f"shiftrightunsigned(xxhash64(id, {seed}), 11) < {int(fraction * 2**53)}")
+    return sessions.where(in_sample("id", fraction, seed))
 
 
 def sampled_shares(

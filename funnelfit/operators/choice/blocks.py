@@ -8,6 +8,7 @@ from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import quoted
 from funnelfit.operators.choice.model import Census
@@ -36,6 +37,7 @@ class BlockFormat:
     alternatives: tuple[str, ...]
     attributes: tuple[str, ...]
     chooser_vars: tuple[str, ...]
+    complete: bool
 
     @staticmethod
     def serving(sets: ChoiceSets, specs: Sequence[ChoiceSpec]) -> BlockFormat:
@@ -46,26 +48,25 @@ class BlockFormat:
         chooser_vars = {name for spec in specs for name in spec.chooser_vars}
         if missing := (attributes - set(sets.cells)) | (chooser_vars - set(sets.chooser_vars)):
             raise ValueError(f"the choice sets lack {', '.join(sorted(missing))}")
-        return BlockFormat(
-            tuple(sets.alternatives), tuple(sorted(attributes)), tuple(sorted(chooser_vars))
-        )
-
-    def columns(self, sets: ChoiceSets) -> list[str]:
-        """The SQL columns that ``pack`` reads."""
-        values = [cell for row in sets.cells.values() for cell in row]
-        values += map(quoted, sets.chooser_vars)
-        values += ["person_id"] * ("person_id" in sets.frame.columns)
-        return [
-            "choice_index",
-            f"xxhash64({', '.join(['situation_id', 'choice_index', *values])}) AS checksum",
-            *(f"{sql} AS is_offered{j}" for j, sql in enumerate(sets.offered)),
-            *(
-                f"coalesce({cell}, 0D) AS attribute{a}_{j}"
-                for a, name in enumerate(self.attributes)
-                for j, cell in enumerate(sets.cells[name])
-            ),
-            *(f"double({quoted(name)}) AS chooser{c}" for c, name in enumerate(self.chooser_vars)),
-        ]
+        used = tuple(sorted(attributes)), tuple(sorted(chooser_vars))
+        return BlockFormat(tuple(sets.alternatives), *used, sets.complete)
+
+    def rows(self, sets: ChoiceSets, *extra: str) -> DataFrame:
+        """One row per situation, with the columns that ``pack`` reads and the ``extra`` ones."""
+        identity = ["situation_id", "choice_index", *map(quoted, sets.chooser_vars)]
+        identity += [cell for row in sets.cells.values() for cell in row]
+        identity += ["person_id"] if "person_id" in sets.frame.columns else []
+        columns = {"checksum": f"xxhash64({', '.join(identity)})"}
+        if not self.complete:
+            columns |= {f"is_offered{j}": sql for j, sql in enumerate(sets.offered)}
+        for a, name in enumerate(self.attributes):
+            for j, cell in enumerate(sets.cells[name]):
+                columns[f"attribute{a}_{j}"] = f"coalesce({cell}, 0D)"
+        for c, name in enumerate(self.chooser_vars):
+            columns[f"chooser{c}"] = f"double({quoted(name)})"
+        values = (f"{sql} AS {name}" for name, sql in columns.items())
+        rows = sets.frame.selectExpr("situation_id", "choice_index", *values, *extra)
+        return rows.distinct() if sets.has_copies else rows
 
     def pack(self, batch: pa.RecordBatch) -> Block:
         """Convert a batch of those columns."""
@@ -76,7 +77,9 @@ class BlockFormat:
         def by_alternative(prefix: str) -> np.ndarray:
             return np.stack([column(f"{prefix}{j}") for j in range(len(self.alternatives))])
 
-        choice, offered = column("choice_index"), by_alternative("is_offered")
+        choice = column("choice_index")
+        everything = np.ones((len(self.alternatives), len(choice)), dtype=bool)
+        offered = everything if self.complete else by_alternative("is_offered")
         gaps = {}
         for a, name in enumerate(self.attributes):
             values = by_alternative(f"attribute{a}_")
@@ -92,7 +95,9 @@ class BlockFormat:
             "choice": choice,
             "offered": offered,
             "gaps": gaps,
-            "chooser_vars": {name: column(f"chooser{c}") for c, name in enumerate(self.chooser_vars)},
+            "chooser_vars": {
+                name: column(f"chooser{c}") for c, name in enumerate(self.chooser_vars)
+            },
             "census": np.concatenate(census).astype(float),
         }
 

@@ -8,21 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
 from funnelfit.operators.choice.blocks import Block, BlockFormat
 from funnelfit.operators.choice.likelihood import evaluate_block, fit_in_task, search_from
 from funnelfit.operators.choice.model import Census, FittedModel
-from funnelfit.operators.choice.search import Evaluation, FitError, Maximum, invert, run_together
+from funnelfit.operators.choice.search import (
+    ROUGH,
+    Evaluation,
+    FitError,
+    Maximum,
+    invert,
+    run_together,
+)
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans.passes import CachedBlocks
-from funnelfit.plans.sizing import useful_tasks
+from funnelfit.plans.sizing import estimated_bytes, useful_tasks
 
 _CENSUS_KEY = -1
 _LEAST_BYTES_PER_TASK = 400_000
+_SMALL_TABLE_BYTES = 64 * 2**20
+_STARTING_BLOCKS = 4
 
 
 def fitted_model(spec: ChoiceSpec, maximum: Maximum, cases: Census) -> FittedModel:
@@ -49,9 +58,13 @@ class Cases:
         if any(spec.random for spec in specs):
             raise ValueError("models with random coefficients are fitted by fit_mixed")
         self._format = BlockFormat.serving(sets, specs)
-        rows = sets.usable().select(*self._format.columns(sets))
+        rows = self._format.rows(sets.usable())
         tasks = useful_tasks(rows, _LEAST_BYTES_PER_TASK)
-        self._blocks = CachedBlocks(rows.coalesce(tasks), self._format.pack, tasks)
+        # A table that needs no shuffle is as parallel as its files, and small ones may not split.
+        unshuffled = sets.complete and not sets.has_copies
+        spread = unshuffled and tasks > 1 and estimated_bytes(rows) < _SMALL_TABLE_BYTES
+        rows = rows.repartition(tasks, "situation_id") if spread else rows.coalesce(tasks)
+        self._blocks = CachedBlocks(rows, self._format.pack, tasks)
         self._census: Census | None = None
 
     def __enter__(self) -> Cases:
@@ -64,7 +77,7 @@ class Cases:
     def census(self) -> Census:
         """The counts and checksum of the cases."""
         if self._census is None:
-            self._first_pass([])
+            self._first_pass({})
         return self._census
 
     def evaluate(
@@ -86,9 +99,8 @@ class Cases:
 
     def fit_each(self, specs: Mapping[str, ChoiceSpec]) -> Iterator[tuple[str, FittedModel]]:
         """Fit the models side by side and yield each as it converges; raises ``FitError``."""
-        starts = dict(zip(specs, self._first_pass(list(specs.values())))) if specs else {}
         remaining = dict(specs)
-        for name, outcome in self._search(specs, {n: s for n, s in starts.items() if s is not None}):
+        for name, outcome in self._search(specs, self._first_pass(specs) if specs else {}):
             if isinstance(outcome, Maximum):
                 yield name, fitted_model(remaining.pop(name), outcome, self.census)
         # Only a search from zero can tell why a model has no maximum.
@@ -117,32 +129,33 @@ class Cases:
             raise outcome
         return outcome
 
-    def _first_pass(self, specs: Sequence[ChoiceSpec]) -> list[np.ndarray | None]:
-        """Take the census and find starting values.
+    def _first_pass(self, specs: Mapping[str, ChoiceSpec]) -> dict[str, np.ndarray]:
+        """Take the census and find starting values for the models that some task can fit.
 
-        Each task fits its first block, and the results are averaged by their information. That
+        Each task fits its first blocks, and the results are averaged by their information. That
         lands so near the maximum that about three full passes do the work of a dozen.
         """
 
         def summands(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            if (first := next(blocks, None)) is None:
+            if not (first := list(islice(blocks, _STARTING_BLOCKS))):
                 return
-            for slot, spec in enumerate(specs):
+            for slot, spec in enumerate(specs.values()):
                 with suppress(FitError):
-                    local = fit_in_task(spec, [first])
+                    local = fit_in_task(spec, first, ROUGH)
                     weight = local.sums.information
                     yield slot, np.vstack([weight @ local.estimates, weight]).ravel()
-            for block in chain([first], blocks):
+            for block in chain(first, blocks):
                 yield _CENSUS_KEY, block["census"]
 
         totals = self._blocks.total(summands)
         if not totals:
             raise FitError("singular", "there are no usable cases")
         self._census = self._format.census(totals.pop(_CENSUS_KEY))
-        starts: list[np.ndarray | None] = [None] * len(specs)
-        for slot, total in totals.items():
-            rows = total.reshape(-1, len(specs[slot].terms))
-            starts[slot] = invert(rows[1:]) @ rows[0]
+        starts = {}
+        for slot, (name, spec) in enumerate(specs.items()):
+            if slot in totals:
+                rows = totals[slot].reshape(-1, len(spec.terms))
+                starts[name] = invert(rows[1:]) @ rows[0]
         return starts
 
 

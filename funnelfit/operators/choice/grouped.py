@@ -67,8 +67,7 @@ def _fit_small_groups(sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule) -> Da
             outcome = failure
         return pa.Table.from_pylist([_row(group["segment"][0].as_py(), cases, outcome)], schema)
 
-    rows = sets.select("segment", *layout.columns(sets))
-    return rows.groupBy("segment").applyInArrow(fit, _SCHEMA)
+    return layout.rows(sets, "segment").groupBy("segment").applyInArrow(fit, _SCHEMA)
 
 
 def _fit_large_groups(
@@ -76,13 +75,15 @@ def _fit_large_groups(
 ) -> DataFrame:
     """A bounded number of groups of any size: all advance in step, with one pass per step."""
     layout = BlockFormat.serving(sets, [spec])
-    rows = sets.select(f"{place_among('segment', segments)} AS slot", *layout.columns(sets))
+    rows = layout.rows(sets, f"{place_among('segment', segments)} AS slot")
     tasks = useful_tasks(rows, _LEAST_BYTES_PER_TASK)
     terms = len(spec.terms)
 
     def pack(batch: pa.RecordBatch) -> dict[int, Block]:
         runs = np.unique(batch["slot"].to_numpy(), return_index=True, return_counts=True)
-        return {int(slot): layout.pack(batch.slice(first, size)) for slot, first, size in zip(*runs)}
+        return {
+            int(slot): layout.pack(batch.slice(first, size)) for slot, first, size in zip(*runs)
+        }
 
     def first_pass(blocks: Iterator[dict[int, Block]]) -> Iterator[tuple[int, np.ndarray]]:
         """Each group's census and, under key -1, local fits whose mean is the common start."""

@@ -91,7 +91,9 @@ def willingness_to_pay(model: FittedModel, attribute: str, cost: str) -> dict:
 
 def contrast(model: FittedModel, variable: str, alt_a: str, alt_b: str) -> dict:
     """The difference between two alternatives' intercepts or chooser terms, in log-odds."""
-    signs = {f"{alt}:{variable}": s for alt, s in ((alt_a, 1), (alt_b, -1)) if alt != model.spec.base}
+    signs = {
+        f"{alt}:{variable}": s for alt, s in ((alt_a, 1), (alt_b, -1)) if alt != model.spec.base
+    }
     return {
         "variable": variable,
         "alt_a": alt_a,
@@ -112,7 +114,9 @@ def taste_distributions(model: ChoiceModel) -> list[dict]:
         if distribution == "lognormal":
             summary["mean"] += sigma**2 / 2
             summary = {name: math.exp(value) for name, value in summary.items()}
-        rows.append({"term": term, "distribution": distribution, "mu": mu, "sigma": sigma, **summary})
+        rows.append(
+            {"term": term, "distribution": distribution, "mu": mu, "sigma": sigma, **summary}
+        )
     return rows
 
 

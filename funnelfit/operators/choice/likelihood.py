@@ -7,7 +7,14 @@ from collections.abc import Sequence
 import numpy as np
 
 from funnelfit.operators.choice.blocks import Block, design
-from funnelfit.operators.choice.search import Evaluation, Maximum, Search, newton, run_alone
+from funnelfit.operators.choice.search import (
+    PRECISE,
+    Evaluation,
+    Maximum,
+    Search,
+    newton,
+    run_alone,
+)
 from funnelfit.operators.choice.spec import ChoiceSpec
 
 
@@ -86,7 +93,7 @@ def _nested(
 
 
 def evaluate_block(spec: ChoiceSpec, block: Block, point: np.ndarray) -> Evaluation:
-    """The block's sums at a point. Overflow gives non-finite sums, which a search backs off from."""
+    """The block's sums at a point. They are not finite on overflow, and a search backs off."""
     gaps, offset = design(spec, block)
     with np.errstate(all="ignore"):
         if spec.dissimilarity_terms:
@@ -94,14 +101,14 @@ def evaluate_block(spec: ChoiceSpec, block: Block, point: np.ndarray) -> Evaluat
         return _plain(gaps, offset, point)
 
 
-def search_from(spec: ChoiceSpec, start: np.ndarray) -> Search:
+def search_from(spec: ChoiceSpec, start: np.ndarray, tolerance: float = PRECISE) -> Search:
     """A search for a plain or nested logit. Dissimilarities that ``start`` lacks begin at 1."""
     start = np.concatenate([start, np.ones(len(spec.terms) - len(start))])
     dissimilarities = slice(len(spec.utility_terms), None)
-    return newton(start, concave=not spec.dissimilarity_terms, positive=dissimilarities)
+    return newton(start, not spec.dissimilarity_terms, dissimilarities, tolerance)
 
 
-def fit_in_task(spec: ChoiceSpec, blocks: Sequence[Block]) -> Maximum:
+def fit_in_task(spec: ChoiceSpec, blocks: Sequence[Block], tolerance: float = PRECISE) -> Maximum:
     """Fit a model on the few blocks that one task holds."""
 
     def fit(model: ChoiceSpec, start: np.ndarray) -> Maximum:
@@ -109,7 +116,7 @@ def fit_in_task(spec: ChoiceSpec, blocks: Sequence[Block]) -> Maximum:
             total = sum(evaluate_block(model, block, point).flat() for block in blocks)
             return Evaluation.from_flat(total, len(point))
 
-        return run_alone(search_from(model, start), evaluate)
+        return run_alone(search_from(model, start, tolerance), evaluate)
 
     plain = fit(spec.plain(), np.zeros(len(spec.utility_terms)))
     return fit(spec, plain.estimates) if spec.dissimilarity_terms else plain

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -10,11 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import one_of, place_among, quoted
+from funnelfit.functions.sql import in_sample, one_of, place_among, quoted
 from funnelfit.operators.choice.blocks import BlockFormat
 from funnelfit.operators.choice.fitting import fit_logit, fitted_model
 from funnelfit.operators.choice.model import ChoiceModel, FittedModel
-from funnelfit.operators.choice.search import Evaluation, Maximum, newton, run_alone
+from funnelfit.operators.choice.search import (
+    ROUGH,
+    Evaluation,
+    FitError,
+    Maximum,
+    newton,
+    run_alone,
+)
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.simulation import (
     POINT_SETS,
@@ -32,8 +40,12 @@ from funnelfit.plans.sizing import useful_tasks
 from funnelfit.plans.skew import find_heavy_keys
 from funnelfit.sources.results import result_table
 
+# A larger table gets its starting values from a sample of about this many situations.
+STARTING_SITUATIONS = 60_000
+
 _WHOLE_UNITS_KEY = -1
 _LEAST_BYTES_PER_TASK = 100_000
+_BLOCK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -47,24 +59,27 @@ class _Units:
     tasks: int
 
 
+def _unit(spec: ChoiceSpec) -> str:
+    return "person_id" if spec.panel else "situation_id"
+
+
 def _lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> _Units:
-    layout = BlockFormat.serving(sets, [spec])
-    unit = "person_id" if spec.panel else "situation_id"
-    columns = [f"{unit} AS unit", f"pmod(xxhash64({unit}), {POINT_SETS}) AS point_set"]
-    columns += layout.columns(sets)
+    layout, unit = BlockFormat.serving(sets, [spec]), _unit(spec)
+    columns = f"{unit} AS unit", f"pmod(xxhash64({unit}), {POINT_SETS}) AS point_set"
     keys = find_heavy_keys(sets.frame, unit) if spec.panel else []
     tasks = useful_tasks(sets.frame, _LEAST_BYTES_PER_TASK)
 
-    light = sets.frame.where(f"NOT {one_of(unit, keys)}")
-    light = light.selectExpr("situation_id", "-1L AS slot", *columns)
     if spec.panel:
-        light = light.repartition(tasks, "unit")
-    if sets.has_copies:
-        light = light.dropDuplicates(["unit", "situation_id"])
-    light = light.sortWithinPartitions("unit") if spec.panel else light.repartition(tasks, "checksum")
-    heavy = None
+        # Copies belong to the same person, so the shuffle by person also serves to drop them.
+        others = replace(sets.where(f"NOT {one_of(unit, keys)}"), has_copies=False)
+        light = layout.rows(others, "-1L AS slot", *columns).repartition(tasks, "unit")
+        light = light.distinct() if sets.has_copies else light
+    else:
+        light = layout.rows(sets, "-1L AS slot", *columns).coalesce(tasks)
+    light, heavy = light.sortWithinPartitions("point_set", "unit"), None
     if keys:
-        heavy = sets.where(one_of(unit, keys)).select(f"{place_among(unit, keys)} AS slot", *columns)
+        slot = f"{place_among(unit, keys)} AS slot"
+        heavy = layout.rows(sets.where(one_of(unit, keys)), slot, *columns)
         heavy = heavy.repartitionByRange(tasks, "unit", "situation_id").sortWithinPartitions("unit")
 
     def pack(batch: pa.RecordBatch) -> list[Stack]:
@@ -96,26 +111,22 @@ def _with_positive_diagonal(spec: ChoiceSpec, maximum: Maximum) -> Maximum:
     """Flip Cholesky columns whose diagonal is negative, which only mirrors the points."""
     estimates = dict(zip(spec.terms, maximum.estimates))
     places = spec.spread_terms
-    flipped = {row for term, (row, column) in places.items() if row == column and estimates[term] < 0}
-    signs = np.array([-1 if term in places and places[term][1] in flipped else 1 for term in estimates])
+    flipped = {
+        row for term, (row, column) in places.items() if row == column and estimates[term] < 0
+    }
+    signs = np.array(
+        [-1 if term in places and places[term][1] in flipped else 1 for term in estimates]
+    )
     sums = replace(maximum.sums, outer=maximum.sums.outer * np.outer(signs, signs))
     return Maximum(maximum.estimates * signs, sums, maximum.iterations)
 
 
-def fit_mixed(
+def _maximise(
     sets: ChoiceSets,
     spec: ChoiceSpec,
-    plain: FittedModel | None = None,
-    start: np.ndarray | None = None,
+    start: np.ndarray,
     on_step: Callable[[np.ndarray], None] | None = None,
-) -> FittedModel:
-    """Fit a mixed logit by maximum simulated likelihood, with one pass per Newton step.
-
-    ``plain`` is the plain logit of the same cases, if it has been fitted already. ``on_step`` is
-    told the parameters after each step, and passing them back as ``start`` resumes the fit.
-    """
-    sets = _usable_for(sets, spec)
-    plain = plain or fit_logit(sets, spec.plain())
+) -> Maximum:
     units = _lay_out(sets, spec)
     rows = units.light if units.heavy is None else units.light.unionByName(units.heavy)
     # Its size is set by the model: point sets, random coefficients and draws.
@@ -137,18 +148,44 @@ def fit_mixed(
                 total = total + tastes.evaluate(spread_units(totals, spec.draws)).flat()
         return Evaluation.from_flat(total, len(parameters))
 
-    cached = CachedBlocks(rows, units.pack, 2 * units.tasks)
+    cached = CachedBlocks(rows, units.pack, 2 * units.tasks, _BLOCK_ROWS)
     try:
-        start = starting_values(spec, plain) if start is None else start
-        maximum = run_alone(newton(start, concave=False, on_step=on_step), evaluate)
+        return run_alone(newton(start, concave=False, tolerance=ROUGH, on_step=on_step), evaluate)
     finally:
         cached.release()
         points.unpersist()
-    return fitted_model(spec, _with_positive_diagonal(spec, maximum), plain.cases)
+
+
+def _warm_start(sets: ChoiceSets, spec: ChoiceSpec, plain: FittedModel) -> np.ndarray:
+    """Take the first, long steps on a sample of whole units, so that few full passes remain."""
+    start, fraction = starting_values(spec, plain), STARTING_SITUATIONS / plain.cases.situations
+    if fraction < 1 / 4:
+        with suppress(FitError):
+            return _maximise(sets.where(in_sample(_unit(spec), fraction)), spec, start).estimates
+    return start
+
+
+def fit_mixed(
+    sets: ChoiceSets,
+    spec: ChoiceSpec,
+    plain: FittedModel | None = None,
+    start: np.ndarray | None = None,
+    on_step: Callable[[np.ndarray], None] | None = None,
+) -> FittedModel:
+    """Fit a mixed logit on all usable situations by maximum simulated likelihood.
+
+    ``plain`` is the plain logit of the same cases, if it has been fitted already. ``on_step`` is
+    told the parameters after each step, and passing them back as ``start`` resumes the fit.
+    """
+    sets = _usable_for(sets, spec)
+    plain = plain or fit_logit(sets, spec.plain())
+    start = _warm_start(sets, spec, plain) if start is None else start
+    maximum = _with_positive_diagonal(spec, _maximise(sets, spec, start, on_step))
+    return fitted_model(spec, maximum, plain.cases)
 
 
 def person_tastes(sets: ChoiceSets, model: ChoiceModel, draws: int = 500) -> DataFrame:
-    """Per ``person_id``: their ``situations`` and the mean of each random coefficient given them."""
+    """Per ``person_id``: their ``situations`` and each random coefficient's mean given them."""
     spec, parameters = replace(model.spec, panel=True, draws=draws), model.vector
     units = _lay_out(_usable_for(sets, spec), spec)
     spark, pack = units.light.sparkSession, units.pack
@@ -158,12 +195,12 @@ def person_tastes(sets: ChoiceSets, model: ChoiceModel, draws: int = 500) -> Dat
     schema += ", ".join(f"{quoted(name)} double" for name in spec.random)
 
     def columns(tastes: Tastes, persons: UnitSums) -> dict[str, np.ndarray]:
-        means = dict(zip(spec.random, tastes.posterior_means(persons).T))
+        means = dict(zip(spec.random, tastes.posterior_means(persons)))
         return {"person_id": persons.unit, "situations": persons.situations, **means}
 
     def light_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tastes = Tastes(spec, parameters, points)
-        stacks = chain.from_iterable(packed(batches, pack))
+        stacks = chain.from_iterable(packed(batches, pack, _BLOCK_ROWS))
         for persons in whole_units(stacks, tastes.log_likelihoods, {}):
             yield pa.record_batch(columns(tastes, persons))
 

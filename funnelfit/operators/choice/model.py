@@ -12,7 +12,7 @@ from funnelfit.operators.choice.spec import ChoiceSpec
 
 
 class DissimilarityWarning(UserWarning):
-    """A nest's dissimilarity exceeds 1, which is not always consistent with utility maximisation."""
+    """A nest's dissimilarity exceeds 1, which may be at odds with utility maximisation."""
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelfit.functions.sql import added, all_finite, largest, literal, quoted, zero_below
+from funnelfit.functions.sql import (
+    added,
+    all_finite,
+    computed,
+    largest,
+    literal,
+    quoted,
+    zero_below,
+)
 from funnelfit.operators.choice.likelihood import softmax
 from funnelfit.operators.choice.model import ChoiceModel
 from funnelfit.operators.choice.sets import ChoiceSets
@@ -19,6 +28,7 @@ from funnelfit.operators.choice.spec import INTERCEPT, ChoiceSpec
 NEGLIGIBLE_PROBABILITY = 1e-12
 SCORING_DRAWS = 500
 
+_CHANCES = ("probability", "nest_probability", "within_probability")
 _UTILITIES_PER_STEP = 50_000
 
 
@@ -36,7 +46,9 @@ def _fixed_utilities(sets: ChoiceSets, model: ChoiceModel) -> list[str]:
     utilities = []
     for j, alt in enumerate(sets.alternatives):
         values = term_values(sets, model.spec, alt)
-        parts = [(model.coefficients[t], sql) for t, sql in values.items() if t not in model.spec.random]
+        parts = [
+            (model.coefficients[t], sql) for t, sql in values.items() if t not in model.spec.random
+        ]
         parts += [(offset, sets.cells[name][j]) for name, offset in model.spec.offsets.items()]
         total = added(f"{literal(float(coefficient))} * {sql}" for coefficient, sql in parts)
         utilities.append(f"IF({sets.offered[j]}, double({total}), NULL)")
@@ -65,7 +77,9 @@ def _log_softmax(
     ]
     sums = [added(f"coalesce(exp({utility}), 0D)" for utility in group) for group in shifted]
     sets, logs = _materialise(sets, [f"ln({total})" for total in sums])
-    log_shares = [[f"({utility} - {log})" for utility in group] for group, log in zip(shifted, logs)]
+    log_shares = [
+        [f"({utility} - {log})" for utility in group] for group, log in zip(shifted, logs)
+    ]
     values = [f"({top} + {scale} * {log})" for top, scale, log in zip(tops, scales, logs)]
     return sets, log_shares, values
 
@@ -81,7 +95,9 @@ def _score_nested(sets: ChoiceSets, utilities: Sequence[str], model: ChoiceModel
     groups = [[utility[alt] for alt in members] for members in nests.values()]
     scales = [literal(float(model.coefficients.get(terms.get(nest), 1))) for nest in nests]
     sets, within, values = _log_softmax(sets, groups, scales)
+    sets, values = _materialise(sets, values)
     sets, [between], [log_sum] = _log_softmax(sets, [values], ["1D"])
+    sets, between = _materialise(sets, between)
     offers = {
         alt: {
             "nest": literal(nest),
@@ -101,7 +117,7 @@ def _score_mixed(
     sets: ChoiceSets, utilities: Sequence[str], model: ChoiceModel, draws: int
 ) -> ChoiceSets:
     tastes = Tastes(model.spec, model.vector, normal_points(len(model.spec.random), draws, 1))
-    coefficients = tastes.coefficients[0, tastes.random]
+    coefficients = tastes.coefficients[tastes.random, 0]
     width = len(sets.alternatives)
     step = max(1, _UTILITIES_PER_STEP // (width * draws))
 
@@ -141,7 +157,10 @@ def with_probabilities(
     sets, utilities = _materialise(sets, _fixed_utilities(sets, model))
     if model.spec.random:
         return _score_mixed(sets, utilities, model, draws)
-    sets = _score_nested(sets, utilities, model) if model.spec.nests else _score_plain(sets, utilities)
+    if model.spec.nests:
+        sets = _score_nested(sets, utilities, model)
+    else:
+        sets = _score_plain(sets, utilities)
     return sets.with_cells(probability=[f"exp({log})" for log in sets.cells["log_probability"]])
 
 
@@ -153,9 +172,6 @@ def score_offers(sets: ChoiceSets, model: ChoiceModel, *extra: str) -> DataFrame
     needed = all_finite(map(quoted, model.spec.chooser_vars))
     scored = with_probabilities(sets.scorable().where(needed).distinct(), model)
     names = [*extra, "probability"]
-    floored = {
-        name: [zero_below(cell, NEGLIGIBLE_PROBABILITY) for cell in scored.cells[name]]
-        for name in names
-        if name in ("probability", "nest_probability", "within_probability")
-    }
-    return scored.with_cells(**floored).long(names)
+    chances = [name for name in names if name in _CHANCES]
+    floored = computed(**{name: zero_below(name, NEGLIGIBLE_PROBABILITY) for name in chances})
+    return scored.long(names).withColumns(floored)

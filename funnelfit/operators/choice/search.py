@@ -7,15 +7,17 @@ That lets one Spark pass serve many searches at once.
 from __future__ import annotations
 
 from collections.abc import Callable, Generator, Hashable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 MOST_ITERATIONS = 200
 MOST_BACKTRACKS = 60
 
-# A search ends when its next step would move utilities by about the square root of this.
-_NEGLIGIBLE_GAIN = 1e-16
+# A search ends with the first step that moves a typical utility by less than its tolerance. That
+# step is still taken, so estimates are off by about the square of the tolerance.
+PRECISE, ROUGH = 1e-8, 1e-5
+
 # Near a true maximum the gain collapses from step to step. Under separation it only decays.
 _SLOWEST_FINAL_DECAY = 0.05
 _SMALLEST_EIGENVALUE = 1e-12
@@ -57,7 +59,9 @@ class Evaluation:
     def flat(self) -> np.ndarray:
         """One vector that can be added to those of other cases."""
         scalars = [self.log_likelihood, self.units]
-        return np.concatenate([scalars, self.gradient, self.information.ravel(), self.outer.ravel()])
+        return np.concatenate(
+            [scalars, self.gradient, self.information.ravel(), self.outer.ravel()]
+        )
 
     @staticmethod
     def from_flat(vector: np.ndarray | None, terms: int) -> Evaluation:
@@ -109,6 +113,7 @@ def newton(
     start: np.ndarray,
     concave: bool = True,
     positive: slice = slice(0),
+    tolerance: float = PRECISE,
     on_step: Callable[[np.ndarray], None] | None = None,
 ) -> Search:
     """Maximise a log-likelihood, keeping the parameters in ``positive`` above 0."""
@@ -119,12 +124,13 @@ def newton(
             raise _singular() if iteration == 1 else _separated()
         step = invert(at.information) @ at.gradient if concave else _cautious_step(at)
         gain = at.gradient @ step
-        if gain <= _NEGLIGIBLE_GAIN * at.units:
+        if gain <= tolerance**2 * at.units:
             if gain > _SLOWEST_FINAL_DECAY * last_gain:
                 raise _separated()
             if not _is_regular(at.information):
                 raise _singular()
-            return Maximum(point + step, at, iteration)
+            top = replace(at, log_likelihood=float(at.log_likelihood + gain / 2))
+            return Maximum(point + step, top, iteration)
         point, at = yield from _backtrack(point, at, step, positive)
         last_gain = gain
         if on_step:
@@ -154,7 +160,7 @@ def run_together(
     searches: Mapping[Hashable, Search],
     evaluate: Callable[[dict[Hashable, np.ndarray]], Mapping[Hashable, Evaluation]],
 ) -> Iterator[tuple[Hashable, Maximum | FitError]]:
-    """Advance searches in step, one ``evaluate`` for all, and yield each outcome as it is reached."""
+    """Advance searches in step, one ``evaluate`` for all, and yield each outcome in turn."""
     points = {key: next(search) for key, search in searches.items()}
     while points:
         for key, sums in evaluate(dict(points)).items():

@@ -45,6 +45,11 @@ class ChoiceSets:
     chooser_vars: Sequence[str] = ()
     has_copies: bool = False
 
+    @property
+    def complete(self) -> bool:
+        """Whether every alternative is known to be on offer in every situation."""
+        return set(self.offered) == {"true"}
+
     def where(self, condition: str) -> ChoiceSets:
         """The situations that meet a SQL condition."""
         return replace(self, frame=self.frame.where(condition))
@@ -77,7 +82,7 @@ class ChoiceSets:
         return replace(self, frame=self.frame.dropDuplicates(["situation_id"]), has_copies=False)
 
     def long(self, attributes: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per situation and offered ``alt``: ``chosen``, attributes and ``keep`` columns."""
+        """A row per situation and offered ``alt``, with ``chosen``, attributes and ``keep``."""
         names = list(self.cells if attributes is None else attributes)
         offers = (
             record(
@@ -134,7 +139,9 @@ class WideLayout:
 
     def sets(self, table: DataFrame) -> ChoiceSets:
         """All situations of the table, whose own columns stay available. Works on streams."""
-        cells = {name: [self._cell(name, alt) for alt in self.alternatives] for name in self.attributes}
+        cells = {
+            name: [self._cell(name, alt) for alt in self.alternatives] for name in self.attributes
+        }
         columns = {
             "situation_id": quoted(self.situation),
             "choice_index": position_in(quoted(self.choice), self.alternatives),
@@ -150,7 +157,9 @@ class WideLayout:
             problems["no_person"] = f"{quoted(self.person)} IS NULL"
         frame = table.withColumns(computed(**columns, status=first_label(problems)))
         offered = ["true"] * len(self.alternatives)
-        return ChoiceSets(frame, self.alternatives, cells, offered, self.chooser_vars, self.has_copies)
+        return ChoiceSets(
+            frame, self.alternatives, cells, offered, self.chooser_vars, self.has_copies
+        )
 
     def rejected(self, table: DataFrame) -> DataFrame:
         """The table's rows that cannot be fitted, once each, with the ``reason``."""
@@ -210,7 +219,9 @@ class LongLayout:
     def sets(self, table: DataFrame) -> ChoiceSets:
         """All situations of the table, from one aggregation that combines rows before shuffling."""
         count = len(self.alternatives)
-        cells = {name: [f"x{a}_{j}" for j in range(count)] for a, name in enumerate(self.attributes)}
+        cells = {
+            name: [f"x{a}_{j}" for j in range(count)] for a, name in enumerate(self.attributes)
+        }
         offered = [f"offered{j}" for j in range(count)]
         columns = {
             "choice_index": self._choice("min"),
@@ -228,7 +239,7 @@ class LongLayout:
         return ChoiceSets(frame, self.alternatives, cells, offered, self.chooser_vars)
 
     def validate(self, table: DataFrame) -> DataFrame:
-        """Per situation: its distinct rows, the chosen ones, its status and if it has one person."""
+        """Per situation: distinct and chosen rows, status, and whether it has one person."""
         person = {"one_person": f"{_agreed(self.person)} IS NOT NULL"} if self.person else {}
         return self._group(
             table.distinct(),

@@ -23,9 +23,11 @@ from funnelfit.plans.expansion import for_each_entry
 
 
 def alternative_means(sets: ChoiceSets) -> DataFrame:
-    """Per alternative: how often it is offered and chosen, and its mean attributes in both cases."""
+    """Per alternative: how often it is offered and chosen, and at what mean attributes."""
     means = {f"mean_{name}": f"avg({quoted(name)})" for name in sets.cells}
-    means |= {f"mean_chosen_{name}": f"avg(IF(chosen, {quoted(name)}, NULL))" for name in sets.cells}
+    means |= {
+        f"mean_chosen_{name}": f"avg(IF(chosen, {quoted(name)}, NULL))" for name in sets.cells
+    }
     return (
         sets.usable()
         .long()
@@ -119,25 +121,30 @@ def share_elasticities(sets: ChoiceSets, model: ChoiceModel) -> DataFrame:
     ``b * x * P(i) * ([i = j] - P(j))``. The elasticity is its sum over the sum of ``P(i)``.
     """
     if model.spec.nests or model.spec.random:
-        raise ValueError("elasticities are derived for plain logits; use scenario_shares for others")
+        raise ValueError(
+            "elasticities are derived for plain logits; use scenario_shares for others"
+        )
     sets = with_probabilities(sets.usable().distinct(), model)
     shares = [f"share{j}" for j in range(len(sets.alternatives))]
     sets = sets.with_columns(**dict(zip(shares, sets.cells["probability"])))
+    attributes = list(dict.fromkeys([*model.spec.attributes, *model.spec.offsets]))
+    # Also an alternative that is not on offer gets a row, since its rivals' shares count it.
+    everything = replace(sets, offered=["true"] * len(shares))
+    changed = everything.long([*attributes, "probability"], keep=shares)
+    changed = changed.withColumnRenamed("alt", "changed_alt")
+
+    def elasticity(attribute: str, alt: str, share: str) -> str:
+        rate = f"{share} * (int(changed_alt = {literal(alt)}) - probability)"
+        utility = f"{literal(model.slope(attribute))} * {quoted(attribute)}"
+        return f"try_divide(coalesce(sum({utility} * {rate}), 0D), sum({share}))"
+
     records = [
-        record(
-            attribute=literal(name),
-            changed_alt=literal(changed),
-            alt=literal(alt),
-            elasticity=(
-                f"try_divide({literal(model.slope(name))} * coalesce(sum({sets.cells[name][j]}"
-                f" * {shares[i]} * ({int(i == j)} - {shares[j]})), 0D), sum({shares[i]}))"
-            ),
-        )
-        for name in dict.fromkeys([*model.spec.attributes, *model.spec.offsets])
-        for j, changed in enumerate(sets.alternatives)
-        for i, alt in enumerate(sets.alternatives)
+        record(attribute=literal(name), alt=literal(alt), elasticity=elasticity(name, alt, share))
+        for name in attributes
+        for alt, share in zip(sets.alternatives, shares)
     ]
-    return _stack_aggregates(sets.frame, records)
+    rows = _stack_aggregates(changed, records, by=["changed_alt"])
+    return rows.select("attribute", "changed_alt", "alt", "elasticity")
 
 
 def holdout_accuracy(holdout: ChoiceSets, models: Mapping[str, FittedModel]) -> DataFrame:

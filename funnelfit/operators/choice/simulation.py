@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import combinations, count, islice
 from statistics import NormalDist
 from typing import NamedTuple, TypedDict
 
@@ -26,13 +26,13 @@ from funnelfit.operators.choice.spec import ChoiceSpec
 POINT_SETS = 64
 _SKIPPED_POINTS = 100
 # Keeps the arrays of one step within the processor's cache.
-_UTILITIES_PER_STACK = 40_000
+_UTILITIES_PER_STACK = 100_000
 _LARGEST_SAFE_EXPONENT = 300.0
 
 
 @lru_cache(maxsize=8)
 def normal_points(dimensions: int, draws: int, sets: int = POINT_SETS) -> np.ndarray:
-    """Standard normal Halton points with axes (set, dimension, draw)."""
+    """Standard normal Halton points with axes (dimension, set, draw)."""
     primes = (n for n in count(2) if all(n % divisor for divisor in range(2, n)))
     uniform = np.zeros((dimensions, sets * draws))
     for row, base in zip(uniform, islice(primes, dimensions)):
@@ -41,14 +41,13 @@ def normal_points(dimensions: int, draws: int, sets: int = POINT_SETS) -> np.nda
             rest, digit = np.divmod(rest, base)
             weight /= base
             row += weight * digit
-    normal = np.vectorize(NormalDist().inv_cdf)(uniform)
-    return np.ascontiguousarray(normal.reshape(dimensions, sets, draws).swapaxes(0, 1))
+    return np.vectorize(NormalDist().inv_cdf)(uniform).reshape(dimensions, sets, draws)
 
 
 class Stack(TypedDict):
     """Units with equally many situations and rivals of the chosen alternative.
 
-    ``gaps`` has axes (unit, situation, rival, term). If ``cut``, the units may have more situations
+    ``gaps`` has axes (rival, situation, unit, term). If ``cut``, the units may have more situations
     in other blocks, and in other tasks too where their ``slot`` is not -1.
     """
 
@@ -61,7 +60,7 @@ class Stack(TypedDict):
 
 
 class UnitSums(NamedTuple):
-    """Per unit: its number of situations and their sums, with axes (unit, quantity, draw)."""
+    """Per unit: its number of situations and their sums, with axes (quantity, unit, draw)."""
 
     unit: np.ndarray
     point_set: np.ndarray
@@ -78,11 +77,11 @@ def stack_units(spec: ChoiceSpec, block: Block, batch: pa.RecordBatch) -> list[S
     rows = np.arange(len(unit))
     offset[block["choice"], rows] = -np.inf
     rivals_first = np.argsort(offset == -np.inf, axis=0, kind="stable")
-    gaps, offset = gaps[:, rivals_first, rows].T, offset[rivals_first, rows].T
+    gaps, offset = np.moveaxis(gaps, 0, 2)[rivals_first, rows], offset[rivals_first, rows]
 
     firsts = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
     lengths = np.diff(firsts, append=len(unit))
-    widths = np.maximum.reduceat((offset > -np.inf).sum(1), firsts)
+    widths = np.maximum.reduceat((offset > -np.inf).sum(0), firsts)
     cut = slot[firsts] >= 0
     cut[[0, -1]] |= spec.panel
     shapes, kinds = np.unique(np.stack([lengths, widths, cut], 1), axis=0, return_inverse=True)
@@ -92,14 +91,14 @@ def stack_units(spec: ChoiceSpec, block: Block, batch: pa.RecordBatch) -> list[S
         starts = starts[np.argsort(point_set[starts], kind="stable")]
         size = max(1, _UTILITIES_PER_STACK // (spec.draws * (length * width + gaps.shape[2])))
         for part in np.split(starts, range(size, len(starts), size)):
-            situations = part[:, None] + np.arange(length)
+            situations = part + np.arange(length)[:, None]
             stacks.append(
                 {
                     "unit": unit[part],
                     "slot": slot[part],
                     "point_set": point_set[part],
-                    "gaps": np.ascontiguousarray(gaps[situations, :width]),
-                    "offset": offset[situations, :width],
+                    "gaps": np.ascontiguousarray(gaps[:width, situations]),
+                    "offset": offset[:width, situations],
                     "cut": bool(is_cut),
                 }
             )
@@ -116,11 +115,14 @@ def whole_units(
     pending: dict[tuple[object, int], tuple[int, np.ndarray]] = {}
     for stack in stacks:
         sums = sums_of(stack)
-        length = stack["gaps"].shape[1]
+        _, length, units, _ = stack["gaps"].shape
         if not stack["cut"]:
-            yield UnitSums(stack["unit"], stack["point_set"], np.full(len(sums), length), sums)
+            yield UnitSums(stack["unit"], stack["point_set"], np.full(units, length), sums)
             continue
-        for unit, slot, points, piece in zip(stack["unit"], stack["slot"], stack["point_set"], sums):
+        pieces = zip(
+            stack["unit"], stack["slot"], stack["point_set"], np.split(sums, units, axis=1)
+        )
+        for unit, slot, points, piece in pieces:
             if slot >= 0:
                 key = int(slot * POINT_SETS + points)
                 spread[key] = spread.get(key, 0.0) + np.append(length, piece)
@@ -128,18 +130,26 @@ def whole_units(
                 situations, earlier = pending.get((unit, points), (0, 0.0))
                 pending[unit, points] = situations + length, earlier + piece
     for (unit, points), (situations, sums) in pending.items():
-        yield UnitSums(np.array([unit]), np.array([points]), np.array([situations]), sums[None])
+        yield UnitSums(np.array([unit]), np.array([points]), np.array([situations]), sums)
 
 
 def spread_units(totals: dict[int, np.ndarray], draws: int) -> Iterator[UnitSums]:
     """The units that spanned tasks, from their added-up pieces. ``unit`` holds their slot."""
     for key, total in totals.items():
         slot, points = np.divmod([key], POINT_SETS)
-        yield UnitSums(slot, points, total[:1].astype(int), total[1:].reshape(1, -1, draws))
+        yield UnitSums(slot, points, total[:1].astype(int), total[1:].reshape(-1, 1, draws))
+
+
+def _product_by_unit(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> None:
+    """Multiply (unit, a, b) by (b, unit, draw) into (a, unit, draw), with one product per unit."""
+    np.matmul(np.ascontiguousarray(left), right.swapaxes(0, 1), out=out.swapaxes(0, 1))
 
 
 class Tastes:
-    """The utility coefficients at every Halton point, for one value of the parameters."""
+    """The utility coefficients at every Halton point, for one value of the parameters.
+
+    Arrays end in the axes (unit or point set, draw), which keeps NumPy's inner loops long.
+    """
 
     def __init__(self, spec: ChoiceSpec, parameters: np.ndarray, points: np.ndarray):
         linear = len(spec.utility_terms)
@@ -147,35 +157,40 @@ class Tastes:
         spreads = list(spec.spread_terms.values())
         # Each parameter moves one coefficient, or its logarithm, by a loading that is 1 or a point.
         self._target = np.array([*range(linear), *(self.random[row] for row, _ in spreads)])
-        self._loadings = np.ones((len(points), len(parameters), points.shape[2]))
-        self._loadings[:, linear:] = points[:, [column for _, column in spreads]]
+        self._loadings = np.ones((len(parameters), *points.shape[1:]))
+        self._loadings[linear:] = points[[column for _, column in spreads]]
         self._lognormal = np.array([spec.random.get(t) == "lognormal" for t in spec.utility_terms])
         self._pairs = np.triu_indices(linear)
 
-        self.coefficients = (np.eye(linear)[:, self._target] * parameters) @ self._loadings
-        self.coefficients[:, self._lognormal] = np.exp(self.coefficients[:, self._lognormal])
-        stretch = np.where(self._lognormal[:, None], self.coefficients, 1.0)
-        self._slopes = self._loadings * stretch[:, self._target]
+        by_coefficient = np.eye(linear)[:, self._target] * parameters
+        self.coefficients = np.tensordot(by_coefficient, self._loadings, 1)
+        self.coefficients[self._lognormal] = np.exp(self.coefficients[self._lognormal])
+        stretch = np.where(self._lognormal[:, None, None], self.coefficients, 1.0)
+        self._slopes = self._loadings * stretch[self._target]
 
     def _choices(self, stack: Stack) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per draw: each unit's log-likelihood, and the chosen and rival probabilities."""
-        units, length, width, terms = stack["gaps"].shape
-        utility = stack["gaps"].reshape(units, -1, terms) @ self.coefficients[stack["point_set"]]
-        utility = utility.reshape(units, length, width, -1)
+        width, length, units, terms = stack["gaps"].shape
+        coefficients = self.coefficients.take(stack["point_set"], axis=1)
+        utility = np.empty((width * length, *coefficients.shape[1:]))
+        _product_by_unit(
+            stack["gaps"].reshape(-1, units, terms).swapaxes(0, 1), coefficients, utility
+        )
+        utility = utility.reshape(width, length, units, -1)
         if stack["offset"].any():
             utility += stack["offset"][..., None]
-        top = 0.0
+        top = np.zeros((1, 1, 1))
         if utility.max() > _LARGEST_SAFE_EXPONENT:
-            top = np.maximum(utility.max(2, keepdims=True), 0.0)
+            top = np.maximum(utility.max(0), 0.0)
             utility -= top
         rivals, own = np.exp(utility, out=utility), np.exp(-top)
-        total = rivals.sum(2, keepdims=True) + own
+        total = sum(rivals, start=own)
         rivals /= total
-        return -(np.log(total) + top).sum(1), own / total, rivals
+        return -np.log(total).sum(0) - top.sum(0), np.divide(own, total, out=total), rivals
 
     def log_likelihoods(self, stack: Stack) -> np.ndarray:
         """Each unit's log-likelihood at each draw."""
-        return self._choices(stack)[0]
+        return self._choices(stack)[0][None]
 
     def derivatives(self, stack: Stack) -> np.ndarray:
         """``log_likelihoods``, then its gradient and information in the utility coefficients.
@@ -184,57 +199,59 @@ class Tastes:
         times the outer product of their difference. Only the upper triangle is kept.
         """
         log_likelihood, chosen, rivals = self._choices(stack)
-        gaps = stack["gaps"]
-        units, _, width, terms = gaps.shape
-        draws = rivals.shape[3]
-        differences, weights = gaps, chosen * rivals
-        if width > 1:
-            one, other = np.triu_indices(width, 1)
-            differences = np.concatenate([gaps, gaps[:, :, one] - gaps[:, :, other]], 2)
-            weights = np.concatenate([weights, rivals[:, :, one] * rivals[:, :, other]], 2)
-        differences = differences.reshape(units, -1, terms).swapaxes(1, 2)
-        products = differences[:, self._pairs[0]] * differences[:, self._pairs[1]]
-        gradient = -gaps.reshape(units, -1, terms).swapaxes(1, 2) @ rivals.reshape(units, -1, draws)
-        information = np.ascontiguousarray(products) @ weights.reshape(units, -1, draws)
-        return np.concatenate([log_likelihood, gradient, information], 1)
+        gaps, by_draw = stack["gaps"], log_likelihood.shape
+        _, _, units, terms = gaps.shape
+        weights = np.array([one * other for one, other in combinations([chosen, *rivals], 2)])
+        differences = np.array([one - other for one, other in combinations([0.0, *gaps], 2)])
+        differences = differences.reshape(-1, units, terms).transpose(1, 2, 0)
+        products = differences.take(self._pairs[0], 1) * differences.take(self._pairs[1], 1)
+
+        sums = np.empty((1 + terms + products.shape[1], *by_draw))
+        sums[0] = log_likelihood
+        advantages = -gaps.reshape(-1, units, terms).transpose(1, 2, 0)
+        _product_by_unit(advantages, rivals.reshape(-1, *by_draw), sums[1 : 1 + terms])
+        _product_by_unit(products, weights.reshape(-1, *by_draw), sums[1 + terms :])
+        return sums
 
     def posterior_means(self, units: UnitSums) -> np.ndarray:
-        """Each unit's mean random coefficients, given its choices."""
-        weights, _ = softmax(units.sums[:, 0], axis=1)
-        return np.einsum("ukr,ur->uk", self.coefficients[:, self.random][units.point_set], weights)
+        """The mean of each random coefficient for each unit, given its choices."""
+        weights, _ = softmax(units.sums[0], axis=1)
+        return np.array(
+            [np.vecdot(self.coefficients[term, units.point_set], weights) for term in self.random]
+        )
 
     def evaluate(self, all_units: Iterable[UnitSums]) -> Evaluation:
         """Average the units' ``derivatives`` over draws and express them in the parameters."""
-        sets, linear, draws = self.coefficients.shape
-        size, (one, other) = len(self._target), self._pairs
+        linear, sets, draws = self.coefficients.shape
+        size = len(self._target)
         log_likelihood, number, total, outer = 0.0, 0, np.zeros(size), np.zeros((size, size))
         # Units that share their points share the chain rule, so it is applied once, to these sums.
-        first = np.zeros((sets, linear, draws))
-        second = np.zeros((sets, len(one), draws))
+        by_set = np.zeros((linear + len(self._pairs[0]), sets, draws))
         for units in all_units:
-            weights, log_sum = softmax(units.sums[:, :1], axis=2)
-            gradient, information = units.sums[:, 1 : 1 + linear], units.sums[:, 1 + linear :]
-            weighted = gradient * weights
-            curvature = weighted[:, one] * gradient[:, other] - information * weights
-            scores = np.einsum("upr,upr->up", weighted[:, self._target], self._slopes[units.point_set])
-            present = np.unique(units.point_set)
-            members = (present[:, None] == units.point_set).astype(float)
-            first[present] += np.tensordot(members, weighted, 1)
-            second[present] += np.tensordot(members, curvature, 1)
+            weights, log_sum = softmax(units.sums[0], axis=1)
+            moments = units.sums[1:]
+            for curvature, one, other in zip(moments[linear:], *self._pairs):
+                curvature -= moments[one] * moments[other]
+            moments *= weights
+            scores = np.vecdot(moments[self._target], self._slopes.take(units.point_set, axis=1))
+            present = np.flatnonzero(np.bincount(units.point_set))
+            by_set[:, present] += (present[:, None] == units.point_set).astype(float) @ moments
             log_likelihood += (log_sum - np.log(draws)).sum()
-            number += len(scores)
-            total += scores.sum(0)
-            outer += scores.T @ scores
-        return Evaluation(log_likelihood, number, total, outer - self._chain(first, second), outer)
-
-    def _chain(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Second derivatives in the parameters, from derivatives in the utility coefficients."""
-        target, slopes = self._target, self._slopes
-        pair = np.zeros((first.shape[1],) * 2, dtype=int)
-        pair[self._pairs] = pair.T[self._pairs] = np.arange(second.shape[1])
-        direct = [
-            np.einsum("sr,sqr,sqr->q", slopes[:, p], slopes, second[:, pair[moved, target]])
-            for p, moved in enumerate(target)
-        ]
-        bend = np.einsum("spr,sqr->pq", first[:, target] * slopes, self._loadings)
-        return np.array(direct) + bend * ((target[:, None] == target) & self._lognormal[target])
+            number += len(weights)
+            total += scores.sum(1)
+            outer += scores @ scores.T
+        information = outer + self._chain(by_set[:linear], by_set[linear:])
+        return Evaluation(log_likelihood, number, total, information, outer)
+
+    def _chain(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Curvature in the parameters, from gradient and curvature in the utility coefficients."""
+        target, size = self._target, len(self._target)
+        slopes, loadings = self._slopes.reshape(size, -1), self._loadings.reshape(size, -1)
+        result = np.empty((size, size))
+        for weights, one, other in zip(curvature, *self._pairs):
+            rows, columns = target == one, target == other
+            part = slopes[rows] * weights.ravel() @ slopes[columns].T
+            if one == other and self._lognormal[one]:
+                part -= slopes[rows] * gradient[one].ravel() @ loadings[rows].T
+            result[np.ix_(rows, columns)], result[np.ix_(columns, rows)] = part, part.T
+        return result

@@ -130,5 +130,7 @@ class ChoiceSpec:
             and freed == dict(full.offsets)
             and own_tree in (set(), full_tree)
             and self.random.items() <= full.random.items()
-            and (not self.random or (self.correlated <= full.correlated and self.panel == full.panel))
+            and (
+                not self.random or (self.correlated <= full.correlated and self.panel == full.panel)
+            )
         )

@@ -16,7 +16,7 @@ LOG_COLUMNS = (*WEB_SESSIONS.columns, "feed_id")
 
 
 def type_messages(feed: DataFrame) -> DataFrame:
-    """The feed with the log's columns, its raw ``session_no`` and ``session_time``, and a status."""
+    """The feed with the log's columns, its own raw number and time, and a ``status``."""
     problems = {
         "bad_session": "session_id IS NULL",
         "no_user": "id IS NULL",
@@ -64,7 +64,9 @@ def session_changes(log: DataFrame, messages: DataFrame) -> DataFrame:
 
     Only three columns of the log are read, and only for the sessions that the messages name.
     """
-    logged = log.selectExpr("session_id AS logged_id", "struct(loaded_at, feed_id) AS logged_version")
+    logged = log.selectExpr(
+        "session_id AS logged_id", "struct(loaded_at, feed_id) AS logged_version"
+    )
     logged = logged.join(messages.selectExpr("session_id AS logged_id"), "logged_id", "left_semi")
     outdated = F.expr("session_id = logged_id AND struct(loaded_at, feed_id) <= logged_version")
     return newest_versions(messages).join(logged, outdated, "left_anti")

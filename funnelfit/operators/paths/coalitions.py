@@ -35,7 +35,9 @@ def channel_sets(
     bit = recode("channel", {name: 1 << c for c, name in enumerate(channels)}, 1 << len(channels))
     per_path = named(members=f"bit_or({bit})", converted="max(converts)")
     return (
-        over_paths(sessions, dates, [kpi], lambda steps, _: steps.groupBy("id", "path_no").agg(*per_path))
+        over_paths(
+            sessions, dates, [kpi], lambda steps, _: steps.groupBy("id", "path_no").agg(*per_path)
+        )
         .groupBy("members")
         .agg(*named(paths="count(*)", conversions="count_if(converted)"))
     )

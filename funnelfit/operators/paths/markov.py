@@ -27,7 +27,10 @@ def count_transitions(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE
     start, conversion, end = map(literal, (START, CONVERSION, END))
     moves = as_rows(
         [
-            record(from_state="channel", to_state=f"IF(converts, {conversion}, coalesce(next_channel, {end}))"),
+            record(
+                from_state="channel",
+                to_state=f"IF(converts, {conversion}, coalesce(next_channel, {end}))",
+            ),
             record(from_state=start, to_state="IF(position = 1, channel, NULL)"),
             record(from_state=start, to_state="IF(converts, next_channel, NULL)"),
         ]
@@ -42,7 +45,9 @@ def count_transitions(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE
 
 def with_probability(transitions: DataFrame) -> DataFrame:
     """Add each transition's share of the steps out of its state."""
-    return transitions.withColumns(computed(probability=share_of_total("transitions", ["from_state"])))
+    return transitions.withColumns(
+        computed(probability=share_of_total("transitions", ["from_state"]))
+    )
 
 
 def _count_matrix(transitions: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -84,7 +89,11 @@ def removal_attribution(transitions: DataFrame) -> DataFrame:
 
 
 def posterior_attribution(
-    transitions: DataFrame, draws: int = 2000, prior: float = 1.0, level: float = 0.95, seed: int = 0
+    transitions: DataFrame,
+    draws: int = 2000,
+    prior: float = 1.0,
+    level: float = 0.95,
+    seed: int = 0,
 ) -> DataFrame:
     """Each channel's share of the removal effects, with its posterior spread.
 

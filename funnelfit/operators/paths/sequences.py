@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import as_rows, literal, named, or_none_label, quoted, record
-from funnelfit.operators.attribution.journeys import touches
+from funnelfit.functions.sql import as_rows, computed, literal, named, or_none_label, quoted, record
+from funnelfit.operators.attribution.journeys import JOURNEY_ORDER, touches
 from funnelfit.plans.skew import KeySteps, by_key
 
 STEP_SEPARATOR = " > "
@@ -44,13 +44,17 @@ def _converts(kpi: str) -> str:
     return f"{quoted('kpi_' + kpi)} <=> 1"
 
 
-def ordered_sessions(sessions: DataFrame, dates: DateRange, kpis: Sequence[str] = KPIS) -> DataFrame:
+def ordered_sessions(
+    sessions: DataFrame, dates: DateRange, kpis: Sequence[str] = KPIS
+) -> DataFrame:
     """The range's sessions in journey order, numbered per user, with a 0 or 1 per conversion."""
     flags = {quoted(f"kpi_{kpi}"): f"int({_converts(kpi)})" for kpi in kpis}
-    rows = touches(dates.sessions_of(sessions), *(f"{sql} AS {name}" for name, sql in flags.items()))
+    rows = touches(
+        dates.sessions_of(sessions), *(f"{sql} AS {name}" for name, sql in flags.items())
+    )
 
     def job(rows: DataFrame, users: KeySteps) -> DataFrame:
-        return users.in_order(rows.distinct(), ["ts", "session_id"], {}, {})
+        return users.in_order(rows, JOURNEY_ORDER, {}, {})
 
     return (
         by_key(rows, "id", job)
@@ -80,7 +84,7 @@ def over_paths(
     """
     flags = (f"{_converts(kpi)} AS converts{k}" for k, kpi in enumerate(kpis))
     rows = touches(dates.sessions_of(sessions), *flags)
-    rows = rows.withColumn("channel", *named(channel=or_none_label("channel")))
+    rows = rows.withColumns(computed(channel=or_none_label("channel")))
     cuts = {f"cuts{k}": f"converts{k}" for k in range(len(kpis))}
     per_kpi = as_rows(
         record(kpi=literal(kpi), path_no=f"cuts{k} + 1", converts=f"converts{k}")
@@ -88,8 +92,10 @@ def over_paths(
     )
 
     def job(rows: DataFrame, users: KeySteps) -> DataFrame:
-        placed = users.in_order(rows.distinct(), ["ts", "session_id"], cuts, {"next_channel": "channel"})
-        return step(placed.selectExpr("id", "ts", "channel", "next_channel", "position", per_kpi), users)
+        placed = users.in_order(rows, JOURNEY_ORDER, cuts, {"next_channel": "channel"})
+        return step(
+            placed.selectExpr("id", "ts", "channel", "next_channel", "position", per_kpi), users
+        )
 
     return by_key(rows, "id", job)
 
@@ -116,7 +122,9 @@ def conversion_paths(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE)
     return over_paths(sessions, dates, [kpi], _spell_out).drop("kpi")
 
 
-def conversion_rates(sessions: DataFrame, dates: DateRange, kpis: Sequence[str] = KPIS) -> DataFrame:
+def conversion_rates(
+    sessions: DataFrame, dates: DateRange, kpis: Sequence[str] = KPIS
+) -> DataFrame:
     """Per kpi and channel sequence: its paths, conversions, users and conversion rate."""
 
     def per_user(steps: DataFrame, users: KeySteps) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from funnelfit.functions.sql import as_rows, literal, quoted, record
 from funnelfit.plans.staging import staged
@@ -10,6 +10,10 @@ from funnelfit.plans.staging import staged
 MOST_INLINE_ENTRIES = 1000
 
 
+def _typed_record(entry: Row, types: list[tuple[str, str]]) -> str:
+    return record(**{name: f"CAST({literal(entry[name])} AS {kind})" for name, kind in types})
+
+
 def for_each_entry(
     rows: DataFrame, dimension: DataFrame, most_inline: int = MOST_INLINE_ENTRIES
 ) -> DataFrame:
@@ -20,11 +24,8 @@ def for_each_entry(
     """
     entries = dimension.take(most_inline + 1)
     if 0 < len(entries) <= most_inline:
-        records = (
-            record(**{name: f"CAST({literal(entry[name])} AS {kind})" for name, kind in dimension.dtypes})
-            for entry in entries
-        )
-        return rows.selectExpr("*", as_rows(records))
+        types = dimension.dtypes
+        return rows.selectExpr("*", as_rows(_typed_record(entry, types) for entry in entries))
     dimension = staged(dimension, "dimension")
     buckets = max(dimension.count(), 1)
     bucket = f"pmod(xxhash64({', '.join(map(quoted, dimension.columns))}), {buckets})"

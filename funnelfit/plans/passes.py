@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import named
 
-ROWS_PER_BLOCK = 10_000
+# Small enough that the arrays derived from a block stay in the processor's cache.
+ROWS_PER_BLOCK = 2500
 
 # Beyond this many tasks, Spark adds up their sums before anything is collected.
 MOST_TASKS_COLLECTED = 64
@@ -21,11 +22,13 @@ Pack = Callable[[pa.RecordBatch], Any]
 Summands = Callable[[Iterator[Any]], Iterable[tuple[int, np.ndarray]]]
 
 
-def packed(batches: Iterable[pa.RecordBatch], pack: Pack) -> Iterator[Any]:
+def packed(
+    batches: Iterable[pa.RecordBatch], pack: Pack, block_rows: int = ROWS_PER_BLOCK
+) -> Iterator[Any]:
     """Pack Arrow batches into blocks of bounded size."""
     for batch in batches:
-        for first in range(0, batch.num_rows, ROWS_PER_BLOCK):
-            yield pack(batch.slice(first, ROWS_PER_BLOCK))
+        for first in range(0, batch.num_rows, block_rows):
+            yield pack(batch.slice(first, block_rows))
 
 
 class CachedBlocks:
@@ -35,11 +38,11 @@ class CachedBlocks:
     lineage, so the blocks of a lost executor are rebuilt.
     """
 
-    def __init__(self, rows: DataFrame, pack: Pack, tasks: int):
+    def __init__(self, rows: DataFrame, pack: Pack, tasks: int, block_rows: int = ROWS_PER_BLOCK):
         """``tasks`` is an upper bound on the partitions of ``rows``."""
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in packed(batches, pack):
+            for block in packed(batches, pack, block_rows):
                 yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
         self._tasks = tasks

@@ -15,7 +15,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def useful_tasks(rows: DataFrame, least_bytes: int) -> int:
+def useful_tasks(rows: DataFrame, least_bytes: int = 1) -> int:
     """The most tasks worth running on the rows: every core once each gets ``least_bytes``."""
     size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelfit.functions.sql import computed, literal, named, one_of
-from funnelfit.plans.sizing import estimated_bytes
+from funnelfit.functions.sql import computed, literal, named, one_of, record
+from funnelfit.plans.sizing import estimated_bytes, useful_tasks
 from funnelfit.plans.staging import staged
 
 HEAVY_ROWS_SETTING = "spark.funnelfit.heavyKeyRows"
@@ -46,25 +46,76 @@ def find_heavy_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in heavy.orderBy(F.desc("count")).take(MOST_HEAVY_KEYS)]
 
 
-def _joined(text: str, position: str, separator: str) -> str:
-    pieces = f"collect_list(struct({position} AS position, {text} AS text))"
-    return f"array_join(sort_array({pieces}).text, {literal(separator)})"
+def _over(window: str, template: str, expressions: Mapping[str, str]) -> list[str]:
+    return [
+        f"{template.format(sql)} OVER ({window}) AS {name}" for name, sql in expressions.items()
+    ]
+
+
+def _placed(
+    rows: DataFrame, window: str, counts: Mapping[str, str], following: Mapping[str, str]
+) -> DataFrame:
+    earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return rows.selectExpr(
+        "*",
+        f"count(*) OVER ({earlier}) + 1 AS position",
+        *_over(earlier, "count_if({})", counts),
+        *_over(window, "lead({})", following),
+    )
+
+
+def _concatenated(
+    rows: DataFrame, keys: Sequence[str], text: str, separator: str, merges: Mapping[str, str]
+) -> DataFrame:
+    pieces = f"sort_array(collect_list(struct(position, {text})))"
+    merged = {column: f"{function}({column})" for column, function in merges.items()}
+    joined = {text: f"array_join({pieces}.{text}, {literal(separator)})"}
+    return rows.groupBy(*keys).agg(*named(**joined, **merged))
+
+
+@dataclass(frozen=True)
+class Outline:
+    """What to know about a key: values of its first and last row, and minima over all its rows."""
+
+    first: Mapping[str, str]
+    last: Mapping[str, str]
+    least: Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class LightKeys:
-    """Per-key steps for rows that are partitioned by key. None of them shuffles the rows again."""
+    """Per-key steps for rows that are partitioned by key. None of them shuffles the rows again.
+
+    Wherever a step takes an ``order``, rows that tie in it are copies and only one is kept.
+    """
 
     key: str
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join a table that has at most one row per key."""
-        return rows.join(table, self.key, how)
+    def _window(self, order: Sequence[str]) -> str:
+        return f"PARTITION BY {self.key} ORDER BY {', '.join(order)}"
+
+    def _distinct(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
+        """Drop copies with the sort that the step needs anyway, which beats a hash table."""
+        window = self._window(order)
+        original = f"rank() OVER ({window}) = row_number() OVER ({window}) AS original"
+        return rows.selectExpr("*", original, *columns).where("original").drop("original")
 
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Repeat aggregates of a key's rows on each of them."""
-        over = f"OVER (PARTITION BY {self.key})"
-        return rows.select("*", *named(**{n: f"{sql} {over}" for n, sql in aggregates.items()}))
+        return rows.selectExpr("*", *_over(f"PARTITION BY {self.key}", "{}", aggregates))
+
+    def with_outline(
+        self, rows: DataFrame, table: DataFrame, order: Sequence[str], outline: Outline
+    ) -> DataFrame:
+        """Add the key's one row of ``table``, if any, and its outline, which may refer to that."""
+        whole = f"{self._window(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return self._distinct(
+            rows.join(table, self.key, "left"),
+            order,
+            *_over(whole, "first({})", outline.first),
+            *_over(whole, "last({})", outline.last),
+            *_over(whole, "min({})", outline.least),
+        )
 
     def in_order(
         self,
@@ -73,19 +124,12 @@ class LightKeys:
         counts: Mapping[str, str],
         following: Mapping[str, str],
     ) -> DataFrame:
-        """Add each row's place among its key's rows, which ``order`` must sort without ties.
+        """Add each row's place among its key's rows.
 
         ``position`` runs from 1. Each of ``counts`` is the number of earlier rows that meet a
         condition. Each of ``following`` is an expression's value on the next row, null on the last.
         """
-        window = f"PARTITION BY {self.key} ORDER BY {', '.join(order)}"
-        earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return rows.select(
-            "*",
-            *named(position=f"bigint(row_number() OVER ({window}))"),
-            *named(**{name: f"count_if({sql}) OVER ({earlier})" for name, sql in counts.items()}),
-            *named(**{name: f"lead({sql}) OVER ({window})" for name, sql in following.items()}),
-        )
+        return _placed(self._distinct(rows, order), self._window(order), counts, following)
 
     def concatenate(
         self, rows: DataFrame, keys: Sequence[str], text: str, separator: str, **merges: str
@@ -94,9 +138,7 @@ class LightKeys:
 
         ``merges`` gives a column's aggregate function: ``sum``, ``min`` or ``max``.
         """
-        merged = {column: f"{function}({column})" for column, function in merges.items()}
-        joined = {text: _joined(text, "position", separator)}
-        return rows.groupBy(*keys).agg(*named(**joined, **merged))
+        return _concatenated(rows, keys, text, separator, merges)
 
 
 @dataclass(frozen=True)
@@ -107,13 +149,26 @@ class HeavyKeys:
     membership: str
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Broadcast the table's rows for the heavy keys."""
+        """Broadcast the heavy keys' rows of a table that has at most one row per key."""
         return rows.join(F.broadcast(table.where(self.membership)), self.key, how)
 
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Aggregate where the rows lie and broadcast the one result per key."""
         return self.join(rows, rows.groupBy(self.key).agg(*named(**aggregates)))
 
+    def with_outline(
+        self, rows: DataFrame, table: DataFrame, order: Sequence[str], outline: Outline
+    ) -> DataFrame:
+        """Take the outline in a scan of its own, since copies do not affect it."""
+        place = f"struct({', '.join(order)})"
+        aggregates = named(
+            **{name: f"first({name})" for name in table.columns if name != self.key},
+            **{name: f"min_by({sql}, {place})" for name, sql in outline.first.items()},
+            **{name: f"max_by({sql}, {place})" for name, sql in outline.last.items()},
+            **{name: f"min({sql})" for name, sql in outline.least.items()},
+        )
+        return self.join(rows.distinct(), self.join(rows, table).groupBy(self.key).agg(*aggregates))
+
     def in_order(
         self,
         rows: DataFrame,
@@ -122,10 +177,12 @@ class HeavyKeys:
         following: Mapping[str, str],
     ) -> DataFrame:
         """Cut each key's rows into sorted slices, then carry counts and values across the cuts."""
+        slices = max(useful_tasks(rows), 2)
+        ranges = rows.distinct().repartitionByRange(slices, self.key, *order)
         # Range bounds come from a sample, so the slices are written down before being read twice.
-        ranges = rows.repartitionByRange(self.key, *order)
         sliced = staged(ranges.selectExpr("*", "spark_partition_id() AS slice"), "slices")
-        within = LightKeys(f"{self.key}, slice").in_order(sliced, order, counts, following)
+        window = f"PARTITION BY slice, {self.key} ORDER BY {', '.join(order)}"
+        within = _placed(sliced.repartitionById(slices, "slice"), window, counts, following)
         carried = computed(
             position="position + carry.position",
             **{name: f"{name} + carry.{name}" for name in counts},
@@ -141,7 +198,10 @@ class HeavyKeys:
         counts: Mapping[str, str],
         following: Mapping[str, str],
     ) -> DataFrame:
-        """Per slice: its size, the counts of all earlier slices and the next one's first values."""
+        """Per slice: its size, the counts of all earlier slices and the next one's first values.
+
+        There are at most as many rows as slices and heavy keys together, and both are capped.
+        """
         place = f"struct({', '.join(order)})"
         slices = sliced.groupBy(self.key, "slice").agg(
             *named(size="count(*)"),
@@ -149,24 +209,22 @@ class HeavyKeys:
             *named(**{name: f"min_by({sql}, {place})" for name, sql in following.items()}),
         )
         over = f"OVER (PARTITION BY {self.key} ORDER BY slice)"
-        carry = named(
+        carry = record(
             size="size",
             position=f"sum(size) {over} - size",
             **{name: f"sum({name}) {over} - {name}" for name in counts},
             **{name: f"lead({name}) {over}" for name in following},
         )
-        return slices.select(self.key, "slice", F.struct(*carry).alias("carry"))
+        return F.broadcast(slices.selectExpr(self.key, "slice", f"{carry} AS carry"))
 
     def concatenate(
         self, rows: DataFrame, keys: Sequence[str], text: str, separator: str, **merges: str
     ) -> DataFrame:
         """Join bounded stretches of rows first, so only finished text meets in one task."""
-        stretch = f"position DIV {heavy_rows(rows.sparkSession)} AS stretch"
-        join = LightKeys(self.key).concatenate
-        stretches = join(
-            rows.selectExpr("*", stretch), [*keys, "stretch"], text, separator, position="min", **merges
-        )
-        return join(stretches, keys, text, separator, **merges)
+        rows = rows.selectExpr("*", f"position DIV {heavy_rows(rows.sparkSession)} AS stretch")
+        first_position = {"position": "min", **merges}
+        stretches = _concatenated(rows, [*keys, "stretch"], text, separator, first_position)
+        return _concatenated(stretches, keys, text, separator, merges)
 
 
 KeySteps = LightKeys | HeavyKeys

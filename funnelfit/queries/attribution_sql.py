@@ -3,14 +3,12 @@
 _CHANNELS = ("Affiliate", "Direct", "Email", "Organic", "SEM", "SEO", "Social")
 
 
-def journey_tables(log: str = "web_sessions", funnel: str = "user_funnel", recorded: bool = False) -> str:
+def journey_tables(
+    log: str = "web_sessions", funnel: str = "user_funnel", recorded: bool = False
+) -> str:
     """A ``WITH`` clause that leads from the inputs to per-user cells and the residual report."""
-    lead_at, opportunity_at = (
-        f"f.{stage}_recorded_at"
-        if recorded
-        else f"(SELECT min(ts) FROM visits v WHERE v.id = u.id AND v.channel = f.first_{stage}_channel)"
-        for stage in ("lead", "opportunity")
-    )
+    looked_up = "(SELECT min(ts) FROM visits v WHERE v.id = u.id AND channel = f.first_{}_channel)"
+    time = "f.{}_recorded_at" if recorded else looked_up
     return f"""
 WITH visits AS (
     SELECT DISTINCT id, session_id, current_session_channel AS channel, session_timestamp AS ts,
@@ -18,7 +16,7 @@ WITH visits AS (
     FROM {log}
 ), users AS (
     SELECT u.*, f.first_lead_channel AS lead, f.first_opportunity_channel AS opportunity,
-        {lead_at} AS lead_at, {opportunity_at} AS opportunity_at
+        {time.format("lead")} AS lead_at, {time.format("opportunity")} AS opportunity_at
     FROM (
         SELECT id, count(*) AS sessions, min(ts) AS touch_at, max(ts) AS purchase_at,
             first(channel ORDER BY ts, session_id) AS touch,
@@ -51,7 +49,8 @@ WITH visits AS (
     ) WHERE channel IS NOT NULL
 ), report AS (
     SELECT channel, sum(score) AS channel_score,
-        channel_score / nullif(sum(channel_score) OVER (PARTITION BY model), 0) AS total_scored, model
+        channel_score / nullif(sum(channel_score) OVER (PARTITION BY model), 0) AS total_scored,
+        model
     FROM cells GROUP BY model, channel HAVING model = 'Linear' OR max(m) > 0
 )"""
 

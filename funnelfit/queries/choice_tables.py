@@ -41,7 +41,8 @@ def tidy_heating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choice_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per household and heating system, marking the chosen one and the usable cases."""
-    return heating_sets(spark, data_dir).long(keep=["income", "status = 'ok' AS usable"])
+    sets = heating_sets(spark, data_dir).with_columns(usable="status = 'ok'")
+    return sets.long(keep=["income", "usable"])
 
 
 def mask_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

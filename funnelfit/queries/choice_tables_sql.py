@@ -66,8 +66,8 @@ SELECT situation_id, count(*) AS offers, count(*) FILTER (chosen) AS chosen_rows
         WHEN count(*) FILTER (alt IN ('air', 'car', 'coach', 'rail', 'taxi')) < offers
         THEN 'unknown_alt'
         WHEN count(DISTINCT alt) < offers THEN 'repeated_alt'
-        WHEN count(*) FILTER (isfinite(price) AND isfinite(duration) AND isfinite(transfers)) < offers
-        THEN 'bad_attribute'
+        WHEN count(*) FILTER (isfinite(price) AND isfinite(duration) AND isfinite(transfers))
+            < offers THEN 'bad_attribute'
         WHEN chosen_rows = 0 THEN 'no_choice'
         WHEN chosen_rows > 1 THEN 'many_choices'
         WHEN offers = 1 THEN 'single_offer'

@@ -65,7 +65,10 @@ def rail_binary_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = rail_sets(spark, data_dir)
     model = fit_logit(sets, RAIL_MODELS["fixed"])
     errors = inference.clustered_std_errors(sets, model, "person_id")
-    rows = [row | {"clustered_std_error": errors[row["term"]]} for row in inference.coefficient_rows(model)]
+    rows = [
+        row | {"clustered_std_error": errors[row["term"]]}
+        for row in inference.coefficient_rows(model)
+    ]
     schema = (
         "term string, estimate double, std_error double, clustered_std_error double, "
         "log_likelihood double, situations bigint"

@@ -50,7 +50,8 @@ SELECT line_id,
     CASE WHEN coalesce(trim(raw_line, ' '), '') = '' THEN 'blank'
         WHEN f[1] = 'choiceid' THEN 'header'
         WHEN len(f) != 11 THEN 'bad_shape'
-        WHEN NOT regexp_full_match(f[1] || ',' || f[2], '[0-9]{{1,18}},[0-9]{{1,18}}') THEN 'bad_key'
+        WHEN NOT regexp_full_match(f[1] || ',' || f[2], '[0-9]{{1,18}},[0-9]{{1,18}}')
+        THEN 'bad_key'
         WHEN f[3] NOT IN ('A', 'B') THEN 'bad_choice' END AS problem,
     try_cast(f[1] AS BIGINT) AS choiceid, try_cast(f[2] AS BIGINT) AS id, f[3] AS choice,
     {", ".join(_NUMBER.format(place, name) for place, name in enumerate(_NUMBERS, 4))}
@@ -85,7 +86,8 @@ FULL JOIN ({_EARLIEST.format("lead")}) l USING (id)
 FULL JOIN ({_EARLIEST.format("opportunity")}) o USING (id)"""
 
 REFRESH_ATTRIBUTION = f"""
-SELECT model, channel, earlier.channel_score AS score_before, later.channel_score, later.total_scored
+SELECT model, channel, earlier.channel_score AS score_before,
+    later.channel_score, later.total_scored
 FROM ({COMPARE_ATTRIBUTION}) earlier FULL JOIN (
     {journey_tables(f"({UPSERT_SESSION_LOG})", f"({MERGE_FUNNEL_UPDATES})")} SELECT * FROM report
 ) later USING (model, channel)"""

@@ -13,7 +13,9 @@ WITH ordered AS (
     SELECT id, kpi, flag, session_order, session_timestamp AS ts,
         coalesce(session_medium, '(none)') AS channel,
         (1 + sum(flag) OVER (PARTITION BY id, kpi ORDER BY session_order) - flag)::BIGINT AS path_no
-    FROM (UNPIVOT ordered ON kpi_signup AS signup, kpi_purchase AS purchase INTO NAME kpi VALUE flag)
+    FROM (
+        UNPIVOT ordered ON kpi_signup AS signup, kpi_purchase AS purchase INTO NAME kpi VALUE flag
+    )
 ), paths AS (
     SELECT id, kpi, path_no, list(channel ORDER BY session_order) AS channels,
         string_agg(channel, ' > ' ORDER BY session_order) AS channel_sequence, count(*) AS sessions,
@@ -55,13 +57,15 @@ SHAPLEY_ATTRIBUTION = f"""{PATHS}, touched AS (
         max(flag) AS converted
     FROM steps WHERE kpi = 'purchase' GROUP BY id, path_no
 ), worth AS (
-    SELECT coalition, coalesce(avg(converted), 0) AS rate, coalesce(sum(converted), 0) AS conversions
+    SELECT coalition, coalesce(avg(converted), 0) AS rate,
+        coalesce(sum(converted), 0) AS conversions
     FROM range(256) AS coalitions(coalition) LEFT JOIN touched ON members & coalition = members
     GROUP BY coalition
 ), gains AS (
     SELECT player, joined.rate - others.rate AS rate,
         joined.conversions - others.conversions AS conversions,
-        factorial(bit_count(others.coalition)) * factorial(7 - bit_count(others.coalition)) AS orders
+        factorial(bit_count(others.coalition)) * factorial(7 - bit_count(others.coalition))
+            AS orders
     FROM range(8) AS players(player)
     JOIN worth others ON others.coalition & (1 << player) = 0
     JOIN worth joined ON joined.coalition = others.coalition | (1 << player)

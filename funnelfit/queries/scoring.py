@@ -136,7 +136,9 @@ def calibrate_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are the maximum-likelihood intercepts of a logit whose other coefficients are held fixed.
     """
-    spec = ChoiceSpec(HEATING.alternatives, intercepts=True, base="hp", offsets=HEATING_COST_EFFECTS)
+    spec = ChoiceSpec(
+        HEATING.alternatives, intercepts=True, base="hp", offsets=HEATING_COST_EFFECTS
+    )
     fits = fit_by_group(heating_sets(spark, data_dir), spec, "district", GroupRule(least_choices=5))
     intercepts = {alt: f"estimates[{k}]" for k, (alt, _) in enumerate(spec.own_terms.values())}
     rows = (

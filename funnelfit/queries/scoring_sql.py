@@ -22,8 +22,9 @@ WITH utilities AS (
         -0.0005 * ich - 0.003 * och + IF(cooling, 2.5 - 0.0005 * icca - 0.0015 * occa, 0) AS v,
         max(v) OVER (PARTITION BY situation_id, cooling) AS top
     FROM ({MASK_ATTRIBUTES})
-    QUALIFY bool_and((isfinite(ich) AND isfinite(och) AND isfinite(icca) AND isfinite(occa)) IS TRUE)
-        OVER (PARTITION BY situation_id)
+    QUALIFY bool_and(
+        (isfinite(ich) AND isfinite(och) AND isfinite(icca) AND isfinite(occa)) IS TRUE
+    ) OVER (PARTITION BY situation_id)
 ), nests AS (
     SELECT situation_id, nest, sum(exp((v - top) / d)) AS total, top + d * ln(total) AS worth
     FROM utilities GROUP BY situation_id, nest, top, d

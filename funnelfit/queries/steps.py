@@ -15,7 +15,7 @@ from funnelfit.operators.attribution.credit import milestone_credit
 from funnelfit.operators.attribution.journeys import MILESTONE_COLUMNS, touches, user_milestones
 from funnelfit.operators.attribution.linear import count_sessions
 from funnelfit.operators.attribution.matrices import share_matrix
-from funnelfit.operators.attribution.models import FULL_PATH, MAIN_CHANNELS
+from funnelfit.operators.attribution.models import FULL_PATH
 from funnelfit.operators.ingest.feed import accepted_messages, type_messages
 from funnelfit.operators.ingest.uploads import type_lines
 from funnelfit.queries.attribution import log_and_funnel
@@ -163,7 +163,7 @@ def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Full Path weight of each funnel milestone that a user has reached, null for the others."""
+    """The Full Path weight of each funnel milestone that a user has reached, else null."""
     weights = {
         f"{stage}_weight": f"nvl2(first_{stage}_channel, {sql.literal(FULL_PATH.weight)}, NULL)"
         for stage in ("lead", "opportunity")
@@ -185,7 +185,9 @@ def clamp_at_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user by channel matrix of shares with 0 for empty cells, as clustering needs it."""
-    return frames.map_columns(share_matrix(WEB_SESSIONS.load(spark, data_dir)), F.zeroifnull, ["id"])
+    return frames.map_columns(
+        share_matrix(WEB_SESSIONS.load(spark, data_dir)), F.zeroifnull, ["id"]
+    )
 
 
 def unpivot_scores(spark: SparkSession, data_dir: str) -> DataFrame:

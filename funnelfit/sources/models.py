@@ -27,7 +27,10 @@ class ModelStore:
         if not (number := journal.latest()):
             return None
         document = journal.read(number)
-        return document | {"spec": ChoiceSpec(**document["spec"]), "cases": Census(**document["cases"])}
+        return document | {
+            "spec": ChoiceSpec(**document["spec"]),
+            "cases": Census(**document["cases"]),
+        }
 
     def save(self, name: str, model: FittedModel) -> None:
         """Save a model, with its flags spelled out for whoever opens the file."""

@@ -83,7 +83,9 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
         return self._commit(version)
 
-    def _write(self, rows: DataFrame, note: Mapping | None, partition_by: Sequence[str] = ()) -> dict:
+    def _write(
+        self, rows: DataFrame, note: Mapping | None, partition_by: Sequence[str] = ()
+    ) -> dict:
         name = f"data-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=list(partition_by) or None)
         return {

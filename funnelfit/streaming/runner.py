@@ -12,8 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Applied to a stream where the session leaves them unset.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -44,10 +50,12 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    # A stream copies the session's settings when it starts, so they can be put back at once.
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
     try:
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            settings.unset(name)

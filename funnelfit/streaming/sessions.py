@@ -71,7 +71,9 @@ def keep_linear_attribution(
 
         def credit(version: int, sign: int) -> DataFrame:
             shares = shares_of_counts(_of_changed_users(counts, seen, version))
-            return shares.selectExpr("channel", f"{sign} AS users", f"{sign} * score AS channel_score")
+            return shares.selectExpr(
+                "channel", f"{sign} AS users", f"{sign} * score AS channel_score"
+            )
 
         entries = credit(current, 1)
         if seen:
@@ -98,7 +100,9 @@ def keep_user_milestones(
     def write(changed: DataFrame) -> None:
         seen, current = users.note.get("visits", 0), visits.upsert(changed).version
         milestones = milestones_of_visits(_of_changed_users(visits, seen, current), stages)
-        users.upsert(milestones.selectExpr("id", "sessions", *MILESTONE_COLUMNS), {"visits": current})
+        users.upsert(
+            milestones.selectExpr("id", "sessions", *MILESTONE_COLUMNS), {"visits": current}
+        )
 
     arriving = channel_visits(_new_touches(spark, sessions, pace))
     return start_stream(arriving, write, f"{output}/checkpoints/user_milestones", pace)

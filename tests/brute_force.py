@@ -22,7 +22,9 @@ class Choices:
     def where(self, keep):
         keep = np.asarray(keep)
         terms = {name: values[keep] for name, values in self.terms.items()}
-        return Choices(self.table[keep], self.alternatives, terms, self.offered[keep], self.chosen[keep])
+        return Choices(
+            self.table[keep], self.alternatives, terms, self.offered[keep], self.chosen[keep]
+        )
 
     def utilities(self, coefficients):
         """A coefficient is one number, or one for each situation."""
@@ -53,12 +55,23 @@ def _wide(table, prefix, alternatives):
 
 def heating(folder):
     table, systems = _read(folder, "heating_choices"), ["ec", "er", "gc", "gr", "hp"]
-    costs = {"install_cost": _wide(table, "ic", systems), "operating_cost": _wide(table, "oc", systems)}
+    costs = {
+        "install_cost": _wide(table, "ic", systems),
+        "operating_cost": _wide(table, "oc", systems),
+    }
     return _choices(table, table.depvar, systems, costs, ["income"])
 
 
 def cooling(folder):
-    table, systems = _read(folder, "cooling_choices"), ["ec", "ecc", "er", "erc", "gc", "gcc", "hpc"]
+    table, systems = _read(folder, "cooling_choices"), [
+        "ec",
+        "ecc",
+        "er",
+        "erc",
+        "gc",
+        "gcc",
+        "hpc",
+    ]
     cools = [len(system) == 3 for system in systems]
     costs = {name: _wide(table, name, systems) for name in ("ich", "och")}
     costs |= {name: np.where(cools, table[[name]].to_numpy(), 0.0) for name in ("icca", "occa")}
@@ -77,7 +90,9 @@ def travel(folder):
     offers["booked"] = offers.chosen.eq(True)
     offers["sound"] = offers.alt.isin(modes) & np.isfinite(offers[names]).all(axis=1)
     valid = offers.groupby("situation_id").filter(
-        lambda rows: len(rows) > 1 and rows.sound.all() and rows.alt.is_unique and rows.booked.sum() == 1
+        lambda rows: len(
+            rows
+        ) > 1 and rows.sound.all() and rows.alt.is_unique and rows.booked.sum() == 1
     )
     wide = {n: valid.pivot(index="situation_id", columns="alt", values=n)[modes] for n in names}
     booked = valid[valid.booked].sort_values("situation_id")
@@ -169,4 +184,6 @@ def taste_draws(coefficients, random, nodes):
 def unit_log_likelihoods(data, units, draws):
     """The sorted units, and their log-likelihoods by (draw, unit)."""
     keys, owner = np.unique(units, return_inverse=True)
-    return keys, np.array([np.bincount(owner, log_probabilities(data, d)[data.chosen]) for d in draws])
+    return keys, np.array(
+        [np.bincount(owner, log_probabilities(data, d)[data.chosen]) for d in draws]
+    )

@@ -24,7 +24,12 @@ SESSION_TIMES = [
     *(None, "", "0", "9999999999", "14818334440", "-1", "1.5", "2017-04-09", "2017-02-30 10:00:00"),
     *("2016-02-29 10:00:00", "2017-03-02 24:00:00", "2016-12-31 23:59:60", "2017-3-2 10:00:00"),
     *("2017-03-02T10:00:00", "2017-03-02 10:00:00 utc", "2017-03-02 10:00:00\n", " 1486401861  "),
-    *("0000-01-01 00:00:00", "1582-10-10 00:00:00", "2017-03-12 02:30:00 UTC", "2017-13-01 00:00:00"),
+    *(
+        "0000-01-01 00:00:00",
+        "1582-10-10 00:00:00",
+        "2017-03-12 02:30:00 UTC",
+        "2017-13-01 00:00:00",
+    ),
 ]
 NUMBER_TEXTS = ["", "NA", "NaN", "Inf", "2d", "1f", "0x10", "２", " 2 ", "\t2", "+.5", "5.", "."]
 NUMBER_TEXTS += ["-1E-2", "1e", "1e999", "1_0"]
@@ -50,7 +55,9 @@ def web_sessions(rng):
         user, time = _user(rng), rng.choice(TIMES)
         flags = (0, 0) if user == 2 else rng.choices(FLAGS, k=2)
         loaded = time + (at(1, rng.choice([1, 24, 24, 90]), rng.randint(0, 1)) - at(1))
-        rows.append((f"GA{number}", user, rng.choice(CHANNELS), time, *flags, rng.choice(PAGES), loaded))
+        rows.append(
+            (f"GA{number}", user, rng.choice(CHANNELS), time, *flags, rng.choice(PAGES), loaded)
+        )
     rows.append(("GA400", 70, None, at(300), 0, 0, None, at(300)))
     rows.append(("GA401", 71, "Radio", at(40), 0, 1, None, at(40)))
     return _with_copies(rng, rows)
@@ -83,7 +90,12 @@ def session_feed(rng, sessions):
 def funnel_updates(rng):
     channels = [*CHANNELS, *[None] * 15, "Trade Show"]
     rows = [
-        (number, rng.choice([None, HOT_USER, *range(75)]), *rng.choices(channels, k=2), rng.choice(TIMES))
+        (
+            number,
+            rng.choice([None, HOT_USER, *range(75)]),
+            *rng.choices(channels, k=2),
+            rng.choice(TIMES),
+        )
         for number in range(150)
     ]
     return _with_copies(rng, rows)
@@ -107,7 +119,9 @@ def cooling_choices(rng):
     for case in range(120):
         works = 5_000_000 if case % 30 == 0 else 0
         install = [_number(rng, 2000 + works, 7000 + works) for _ in range(7)]
-        rows.append((case, rng.choice(choices), *install, *(_number(rng, 200, 2000) for _ in range(9))))
+        rows.append(
+            (case, rng.choice(choices), *install, *(_number(rng, 200, 2000) for _ in range(9)))
+        )
     return rows
 
 
@@ -123,10 +137,24 @@ def rail_choices(rng):
 
 def rail_uploads(rng):
     keys = ["", "NA", "-1", "1.0", "1" * 19, "9" * 18, "007", " 7 ", "７"]
-    lines = [None, "", "   ", "\t", ",,,,,,,,,,", " choiceid ,id", ",".join(tables.RAIL_CHOICES.columns)]
+    lines = [
+        None,
+        "",
+        "   ",
+        "\t",
+        ",,,,,,,,,,",
+        " choiceid ,id",
+        ",".join(tables.RAIL_CHOICES.columns),
+    ]
     for _ in range(200):
-        fields = [str(rng.randint(1, 120)), str(rng.randint(1, 9)), rng.choice([*"AB" * 6, "B ", "a", ""])]
-        fields += [rng.choice(NUMBER_TEXTS + ["1.5"] * 20) for _ in range(rng.choice([8] * 12 + [7, 9]))]
+        fields = [
+            str(rng.randint(1, 120)),
+            str(rng.randint(1, 9)),
+            rng.choice([*"AB" * 6, "B ", "a", ""]),
+        ]
+        fields += [
+            rng.choice(NUMBER_TEXTS + ["1.5"] * 20) for _ in range(rng.choice([8] * 12 + [7, 9]))
+        ]
         if rng.random() < 0.2:
             fields[rng.randint(0, 1)] = rng.choice(keys)
         lines.append(",".join(fields))

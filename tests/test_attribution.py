@@ -79,6 +79,17 @@ def test_a_day_leaves_the_trailing_range_exactly_on_time(spark):
     assert scores == {(1, "Old"): 1, (3, "Old"): 0.5, (3, "New"): 0.5, (4, "New"): 1}
 
 
+def test_a_visit_may_enter_the_trailing_range_on_the_day_another_leaves(spark):
+    visits = frame(
+        spark,
+        WEB_SESSIONS,
+        [("GA1", 1, "A", at(1)), ("GA2", 1, "B", at(2)), ("GA3", 1, "C", at(3))],
+    )
+    result = linear.rolling_attribution(visits, days=2)
+    scores = {(row.report_date.day, row.channel): row.channel_score for row in result.collect()}
+    assert scores == {(1, "A"): 1, (2, "A"): 0.5, (2, "B"): 0.5, (3, "B"): 0.5, (3, "C"): 0.5}
+
+
 def test_an_empty_log(spark):
     sessions, funnel = frame(spark, WEB_SESSIONS, []), frame(spark, USER_FUNNEL, [(1, "Email")])
     assert reports.compare_models(sessions, funnel).isEmpty()

@@ -35,7 +35,14 @@ def pairs(spark, rows):
     """Situations from (pick, x of A, y of A); B has 0 for both."""
     picks, xs, ys = zip(*rows)
     zeros = [0.0] * len(rows)
-    columns = {"case": range(len(rows)), "pick": picks, "x.A": xs, "y.A": ys, "x.B": zeros, "y.B": zeros}
+    columns = {
+        "case": range(len(rows)),
+        "pick": picks,
+        "x.A": xs,
+        "y.A": ys,
+        "x.B": zeros,
+        "y.B": zeros,
+    }
     return PAIR.sets(spark.createDataFrame(pa.table(columns)))
 
 
@@ -47,7 +54,9 @@ def test_closed_form(spark):
     assert row["std_error"] == pytest.approx(math.sqrt(4 / 3))
     assert row["p_value"] == pytest.approx(0.341388, abs=1e-6)
     assert model.log_likelihood == pytest.approx(-2.249341, abs=1e-6)
-    assert_same_rows(predicted_shares(sets, {"m": model}), [("m", "A", 0.75, 0.75), ("m", "B", 0.25, 0.25)])
+    assert_same_rows(
+        predicted_shares(sets, {"m": model}), [("m", "A", 0.75, 0.75), ("m", "B", 0.25, 0.25)]
+    )
 
 
 def test_the_three_tests_in_closed_form(spark):
@@ -57,7 +66,9 @@ def test_the_three_tests_in_closed_form(spark):
         [score] = inference.score_tests(cases, [(small, BOTH)])
     tests = inference.likelihood_ratio_test(small, large), inference.wald_test(only_y, large), score
     assert [test["statistic"] for test in tests] == pytest.approx([1.046496, 0.905212, 1], abs=1e-6)
-    assert [test["p_value"] for test in tests] == pytest.approx([0.306315, 0.341388, 0.317311], abs=1e-6)
+    assert [test["p_value"] for test in tests] == pytest.approx(
+        [0.306315, 0.341388, 0.317311], abs=1e-6
+    )
 
 
 @pytest.mark.parametrize(
@@ -115,7 +126,9 @@ def test_partitions_blocks_and_the_way_sums_are_added_change_nothing(spark, odd_
 
 def test_the_base_alternative_changes_no_contrast(spark, odd_dir):
     spec = HEATING_MODELS["income"]
-    models = fit_logits(heating_sets(spark, odd_dir), {b: replace(spec, base=b) for b in ("hp", "gc")})
+    models = fit_logits(
+        heating_sets(spark, odd_dir), {b: replace(spec, base=b) for b in ("hp", "gc")}
+    )
     for variable in (INTERCEPT, "income"):
         one, other = (inference.contrast(model, variable, "gc", "gr") for model in models.values())
         assert one == pytest.approx(other)
@@ -146,7 +159,9 @@ def test_an_empty_holdout_has_no_accuracy(spark):
 
 def test_long_and_wide_tables_give_the_same_fit(spark, odd_dir):
     wide, spec = heating_sets(spark, odd_dir), HEATING_MODELS["income"]
-    layout = LongLayout("situation_id", "alt", "chosen", spec.alternatives, spec.attributes, ["income"])
+    layout = LongLayout(
+        "situation_id", "alt", "chosen", spec.alternatives, spec.attributes, ["income"]
+    )
     long = layout.sets(wide.long(keep=["income"]))
     assert fit_logit(long, spec).coefficients == pytest.approx(fit_logit(wide, spec).coefficients)
 
@@ -155,7 +170,9 @@ def test_long_and_wide_tables_give_the_same_fit(spark, odd_dir):
 def test_nested_scores_where_nests_may_be_missing(spark, odd_dir, private, public):
     coefficients = {**TRAVEL_BENCHMARK.coefficients, "iv:private": private, "iv:public": public}
     spec, data = TRAVEL_MODELS["nested"], brute.travel(odd_dir)
-    tree = None if private == 1 else [(members, f"iv:{name}") for name, members in spec.nests.items()]
+    tree = None if private == 1 else [
+        (members, f"iv:{name}") for name, members in spec.nests.items()
+    ]
     shares = brute.probabilities(data, coefficients, tree)
     ids = data.table.situation_id.tolist()
     expected = [(ids[n], data.alternatives[j], shares[n, j]) for n, j in np.argwhere(data.offered)]
@@ -203,8 +220,16 @@ def test_derivatives_match_finite_differences(spec):
     rng, size = np.random.default_rng(3), 60
     choice = rng.integers(5, size=size)
     offered = (rng.random((5, size)) < 0.6) | np.isin(np.arange(5)[:, None] - choice, [0, 1, -4])
-    gaps = {name: rng.normal(size=(5, size)) * offered * (np.arange(5)[:, None] != choice) for name in "xy"}
-    block = {"choice": choice, "offered": offered, "gaps": gaps, "chooser_vars": {"z": rng.random(size)}}
+    gaps = {
+        name: rng.normal(size=(5, size)) * offered * (np.arange(5)[:, None] != choice)
+        for name in "xy"
+    }
+    block = {
+        "choice": choice,
+        "offered": offered,
+        "gaps": gaps,
+        "chooser_vars": {"z": rng.random(size)},
+    }
     unit = np.sort(rng.integers(15, size=size)) if spec.panel else np.arange(size)
     keys = pa.record_batch({"unit": unit, "slot": np.full(size, -1), "point_set": unit})
 
@@ -218,5 +243,7 @@ def test_derivatives_match_finite_differences(spec):
     at = evaluate(point)
     for k, nudge in enumerate(np.eye(len(point)) * 1e-6):
         up, down = evaluate(point + nudge), evaluate(point - nudge)
-        assert (up.log_likelihood - down.log_likelihood) / 2e-6 == pytest.approx(at.gradient[k], abs=1e-6)
+        assert (up.log_likelihood - down.log_likelihood) / 2e-6 == pytest.approx(
+            at.gradient[k], abs=1e-6
+        )
         assert (down.gradient - up.gradient) / 2e-6 == pytest.approx(at.information[k], abs=1e-5)

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, rows_of
 
 
 def evaluate(spark, expressions):
-    return rows_of(spark.range(1).selectExpr(*(f"{e} AS c{n}" for n, e in enumerate(expressions))))[0]
+    return rows_of(
+        spark.range(1).selectExpr(*(f"{e} AS c{n}" for n, e in enumerate(expressions)))
+    )[0]
 
 
 def test_literals_come_back_unchanged(spark):
@@ -24,13 +26,21 @@ def test_literals_come_back_unchanged(spark):
 
 def test_membership_is_never_null(spark):
     cases = [("1", [1]), ("2", [1, None]), ("NULL", [1]), ("NULL", [1, None]), ("1", [])]
-    assert evaluate(spark, (sql.one_of(*case) for case in cases)) == (True, False, False, True, False)
+    assert evaluate(spark, (sql.one_of(*case) for case in cases)) == (
+        True,
+        False,
+        False,
+        True,
+        False,
+    )
 
 
 def test_numbers_are_read_strictly(spark):
     readings = {" 2 ": 2, "+.5": 0.5, "5.": 5, "-1E-2": -0.01}
     readings |= dict.fromkeys(["", ".", "2d", "NaN", "Inf", "1e999", "0x10", "２", "2\n"])
-    assert evaluate(spark, (parse_number(sql.literal(t)) for t in readings)) == (*readings.values(),)
+    assert evaluate(spark, (parse_number(sql.literal(t)) for t in readings)) == (
+        *readings.values(),
+    )
 
 
 def test_times_are_read_as_utc_in_any_session_zone(spark):
@@ -40,11 +50,14 @@ def test_times_are_read_as_utc_in_any_session_zone(spark):
         " 2017-03-12 02:30:00 UTC ": datetime.datetime(2017, 3, 12, 2, 30),
     }
     readings |= dict.fromkeys(["1489285800000", "2017-02-29 00:00:00", "2017-03-12", "now"])
-    assert evaluate(spark, (parse_utc_time(sql.literal(t)) for t in readings)) == (*readings.values(),)
+    assert evaluate(spark, (parse_utc_time(sql.literal(t)) for t in readings)) == (
+        *readings.values(),
+    )
 
 
 @pytest.mark.parametrize(
-    ("df", "critical"), [(1, 3.841459), (2, 5.991465), (3, 7.814728), (8, 15.507313), (99, 123.225221)]
+    ("df", "critical"),
+    [(1, 3.841459), (2, 5.991465), (3, 7.814728), (8, 15.507313), (99, 123.225221)],
 )
 def test_chi_square_tails_at_their_five_percent_points(df, critical):
     assert chi_square_p_value(critical, df) == pytest.approx(0.05, rel=1e-6)

@@ -59,7 +59,11 @@ def test_a_missing_column_is_refused(spark, odd_dir, tmp_path, capsys):
 
 def test_path_rates_take_their_own_dates_and_flags(spark, tmp_path):
     signups = {1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
-    log = write(tmp_path, tables.WEB_SESSIONS, [(f"GA{d}", 1, f"C{d}", at(d), s) for d, s in signups.items()])
+    log = write(
+        tmp_path,
+        tables.WEB_SESSIONS,
+        [(f"GA{d}", 1, f"C{d}", at(d), s) for d, s in signups.items()],
+    )
     dates = datetime.date(2017, 1, 2), datetime.date(2017, 1, 4)
     rates = attribution.report_path_rates(spark, log, tmp_path, *dates, kpis=["signup"])
     assert_same_rows(rates, [("signup", "C2 > C3", 1, 1, 1, 1.0), ("signup", "C4", 1, 0, 1, 0.0)])
@@ -72,7 +76,9 @@ def test_the_feed_load_splits_by_date_and_quarantines_raw_text(spark, odd_dir, t
     assert list((tmp_path / "sessions").glob("*/session_date=2017-03-12"))
     columns = ["feed_id", "session_no", "session_time", "status"]
     sql = f"SELECT {', '.join(columns)} FROM ({ingest_sql.TYPED_FEED}) WHERE status != 'ok'"
-    assert_same_rows(read_stored(spark, tmp_path / "quarantine").select(columns), run_sql(odd_dir, sql))
+    assert_same_rows(
+        read_stored(spark, tmp_path / "quarantine").select(columns), run_sql(odd_dir, sql)
+    )
 
 
 def test_the_upload_load_quarantines_lines_with_their_text(spark, odd_dir, tmp_path):
@@ -80,7 +86,8 @@ def test_the_upload_load_quarantines_lines_with_their_text(spark, odd_dir, tmp_p
         result = loads.load_uploads(spark, tables.RAIL_UPLOADS.path_in(odd_dir), tmp_path)
     assert_same_rows(result, run_sql(odd_dir, ingest_sql.LOAD_RAIL_UPLOADS))
     sql = f"""SELECT line_id, raw_line, status
-        FROM rail_uploads JOIN ({ingest_sql.LOAD_RAIL_UPLOADS}) USING (line_id) WHERE status != 'ok'"""
+        FROM rail_uploads JOIN ({ingest_sql.LOAD_RAIL_UPLOADS}) USING (line_id)
+        WHERE status != 'ok'"""
     assert_same_rows(read_stored(spark, tmp_path / "quarantine"), run_sql(odd_dir, sql))
 
 
@@ -96,7 +103,12 @@ def test_all_rows_of_faulty_searches_are_quarantined(spark, odd_dir, tmp_path):
     ("job", "inputs", "name", "sql"),
     [
         (merges.merge_feed, REFRESH_INPUTS[::2], "session_log", ingest_sql.UPSERT_SESSION_LOG),
-        (merges.merge_updates, REFRESH_INPUTS[1::2], "user_funnel", ingest_sql.MERGE_FUNNEL_UPDATES),
+        (
+            merges.merge_updates,
+            REFRESH_INPUTS[1::2],
+            "user_funnel",
+            ingest_sql.MERGE_FUNNEL_UPDATES,
+        ),
     ],
     ids=["feed", "funnel"],
 )
@@ -139,7 +151,10 @@ def test_the_heating_study_accounts_for_every_household(spark, odd_dir, data_dir
 
     offers = choice_tables_sql.CHOICE_LONG
     long = read_stored(spark, tmp_path / "choices_long")
-    assert_same_rows(long.drop("system"), run_sql(odd_dir, f"SELECT * EXCLUDE (usable) FROM ({offers}) WHERE usable"))
+    assert_same_rows(
+        long.drop("system"),
+        run_sql(odd_dir, f"SELECT * EXCLUDE (usable) FROM ({offers}) WHERE usable"),
+    )
     assert long.where("alt = 'gr'").first().system == "gas room"
     quarantine = read_stored(spark, tmp_path / "quarantine")
     unusable = run_sql(odd_dir, f"SELECT DISTINCT situation_id FROM ({offers}) WHERE NOT usable")
@@ -147,7 +162,9 @@ def test_the_heating_study_accounts_for_every_household(spark, odd_dir, data_dir
     reasons = {row.reason for row in quarantine.collect()}
     assert reasons == {"unknown_choice", "bad_attribute", "bad_chooser_variable"}
     for name in ("costs", "intercepts", "income"):
-        assert ModelStore(spark, tmp_path / "models").load(name).cases.situations * 5 == long.count()
+        assert ModelStore(
+            spark, tmp_path / "models"
+        ).load(name).cases.situations * 5 == long.count()
 
 
 def test_a_study_without_estimates_writes_no_report(spark, tmp_path):
@@ -172,8 +189,13 @@ def test_a_stopped_mixed_fit_resumes(spark, data_dir, tmp_path):
     straight, resumed = tmp_path / "straight", tmp_path / "resumed"
     with stop_before("mixed/progress/00000004"):
         choice.rail_study(spark, answers, resumed)
-    assert_same_rows(*(choice.rail_study(spark, answers, output) for output in (straight, resumed)), 1e-6)
-    steps = [ModelStore(spark, output / "models").load("mixed").iterations for output in (straight, resumed)]
+    assert_same_rows(
+        *(choice.rail_study(spark, answers, output) for output in (straight, resumed)), 1e-6
+    )
+    steps = [
+        ModelStore(spark, output / "models").load("mixed").iterations
+        for output in (straight, resumed)
+    ]
     assert steps[1] == steps[0] - 3
     assert read_stored(spark, resumed / "taste_distributions").count() == 3
     assert not read_stored(spark, resumed / "quarantine").where("reason = 'no_person'").isEmpty()

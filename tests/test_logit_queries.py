@@ -43,7 +43,10 @@ class Fit:
         self.shares = brute.probabilities(data, self.estimates).mean(0)
 
     def rows(self):
-        return [(t, self.estimates[t], self.errors[t], self.log_likelihood, self.size) for t in self.terms]
+        return [
+            (t, self.estimates[t], self.errors[t], self.log_likelihood, self.size)
+            for t in self.terms
+        ]
 
     def combination(self, weights):
         vector = np.array([weights.get(term, 0.0) for term in self.terms])
@@ -115,7 +118,9 @@ def assert_is_maximum(data, estimates, tree):
     assert (abs(covariance @ gradients.sum(0)) < CLOSE * errors).all()
     for nudge in np.random.default_rng(0).multivariate_normal(0 * errors, covariance, 10):
         nearby = {term: value + 0.1 * n for (term, value), n in zip(estimates.items(), nudge)}
-        assert brute.log_likelihood(data, nearby, tree) < brute.log_likelihood(data, estimates, tree)
+        assert brute.log_likelihood(data, nearby, tree) < brute.log_likelihood(
+            data, estimates, tree
+        )
     return errors
 
 
@@ -133,7 +138,9 @@ def test_nested_fits(spark, data_dir, query, load, terms, tree):
     assert set(estimates) == {*terms, *(name for _, name in tree if name)}
     errors = assert_is_maximum(data, estimates, tree)
     fit = brute.log_likelihood(data, estimates, tree), len(data.table)
-    assert_same_rows(result, [(*pair, e, *fit) for pair, e in zip(estimates.items(), errors)], CLOSE)
+    assert_same_rows(
+        result, [(*pair, e, *fit) for pair, e in zip(estimates.items(), errors)], CLOSE
+    )
 
 
 def test_a_dissimilarity_above_one_is_flagged_and_kept(spark, data_dir):
@@ -166,7 +173,10 @@ def test_fit_statistics(spark, data_dir, heating, cooling, rail):
 
 
 def test_willingness_to_pay(spark, data_dir, heating, rail):
-    trades = [("heating", n, "operating_cost", "install_cost", heating[n]) for n in ("costs", "intercepts")]
+    trades = [
+        ("heating", n, "operating_cost", "install_cost", heating[n])
+        for n in ("costs", "intercepts")
+    ]
     trades += [("rail", "fixed", term, "price", rail) for term in ("time", "change", "comfort")]
     expected = []
     for study, name, attribute, cost, fit in trades:
@@ -185,7 +195,9 @@ def test_contrasts(spark, data_dir, heating):
     assert_same_rows(fits.coefficient_contrast(spark, data_dir), expected, CLOSE)
 
 
-@pytest.mark.parametrize(("query", "statistic"), [(fits.wald_test, Fit.wald), (fits.score_test, Fit.score)])
+@pytest.mark.parametrize(
+    ("query", "statistic"), [(fits.wald_test, Fit.wald), (fits.score_test, Fit.score)]
+)
 def test_one_model_tests(spark, data_dir, heating, query, statistic):
     expected = []
     for small, large in combinations(heating, 2):
@@ -227,7 +239,9 @@ def test_heating_study(spark, data_dir, heating):
         expected.append((name, "fit", "log_likelihood", fit.log_likelihood))
         if name != "income":
             expected += [(name, "share", *pair) for pair in zip(fit.data.alternatives, fit.shares)]
-            expected.append((name, "wtp", COSTS[1], fit.estimates[COSTS[1]] / fit.estimates[COSTS[0]]))
+            expected.append(
+                (name, "wtp", COSTS[1], fit.estimates[COSTS[1]] / fit.estimates[COSTS[0]])
+            )
         if name != "costs":
             gc, gr = fit.terms[-2:]
             expected.append((name, "contrast", "gc-gr", fit.estimates[gc] - fit.estimates[gr]))
@@ -252,7 +266,9 @@ def test_cooling_study(spark, data_dir, cooling):
         expected += [*rows, (name, "fit", "log_likelihood", best[name])]
     shares = brute.probabilities(data, estimates, COOLING_TREE).mean(0)
     expected += [("nested", "share", *pair) for pair in zip(data.alternatives, shares)]
-    expected += [("nested", "lr", name, 2 * (best["nested"] - best[name])) for name in ("flat", "gas")]
+    expected += [
+        ("nested", "lr", name, 2 * (best["nested"] - best[name])) for name in ("flat", "gas")
+    ]
     assert len(expected) == 45
     assert best["flat"] <= best["gas"] < best["nested"]
     assert_same_rows(result, expected, CLOSE)
@@ -277,7 +293,9 @@ def test_predicted_shares(spark, folder):
     observed = data.chosen.mean(0)
     predicted = {"attributes": Fit(data, TRAVEL_TERMS[:3]).shares, "intercepts": observed}
     expected = [
-        (name, *row) for name, shares in predicted.items() for row in zip(data.alternatives, shares, observed)
+        (name, *row)
+        for name, shares in predicted.items()
+        for row in zip(data.alternatives, shares, observed)
     ]
     assert_same_rows(scoring.predicted_shares(spark, folder), expected, CLOSE)
 
@@ -294,7 +312,9 @@ def test_scenarios(spark, folder):
     fit, expected = Fit(brute.heating(folder), INTERCEPTS), []
     for row in run_sql(folder, "FROM cost_scenarios").to_pylist():
         factors = dict(zip(COSTS, (row["install_factor"], row["operating_factor"])))
-        moved = zip(fit.data.alternatives, fit.shares, shares_with_factors(fit, row["alt"], factors))
+        moved = zip(
+            fit.data.alternatives, fit.shares, shares_with_factors(fit, row["alt"], factors)
+        )
         expected += [(row["scenario_id"], *shares) for shares in moved]
     assert_same_rows(scoring.scenario_shares(spark, folder), expected, CLOSE)
 
@@ -336,7 +356,9 @@ def test_fits_by_district(spark, district_folder):
 
 def test_calibrated_intercepts_reproduce_observed_shares(spark, district_folder):
     rows = by_key(scoring.calibrate_intercepts(spark, district_folder), "district", "alt")
-    large = {n: data for n, data in districts(district_folder).items() if data.chosen.sum(0).min() >= 5}
+    large = {
+        n: data for n, data in districts(district_folder).items() if data.chosen.sum(0).min() >= 5
+    }
     assert large and len(rows) == 5 * len(large)
     for name, data in large.items():
         own = [rows[name, alt] for alt in data.alternatives]
@@ -344,4 +366,6 @@ def test_calibrated_intercepts_reproduce_observed_shares(spark, district_folder)
         model |= {f"{row.alt}:(intercept)": row.intercept for row in own}
         assert (own[-1].intercept, own[-1].situations) == (0, len(data.table))
         assert [row.observed_share for row in own] == pytest.approx(data.chosen.mean(0))
-        assert brute.probabilities(data, model).mean(0) == pytest.approx(data.chosen.mean(0), abs=1e-9)
+        assert brute.probabilities(data, model).mean(0) == pytest.approx(
+            data.chosen.mean(0), abs=1e-9
+        )

@@ -36,7 +36,9 @@ def integrated(data, units, estimates, random, points):
         (fits.unequal_sets_mixed_logit, brute.travel, "situation_id", TRAVEL_RANDOM, 15),
     ],
 )
-def test_fit_is_near_the_maximum_of_the_exact_likelihood(spark, data_dir, query, load, unit, random, points):
+def test_fit_is_near_the_maximum_of_the_exact_likelihood(
+    spark, data_dir, query, load, unit, random, points
+):
     rows, data = query(spark, data_dir).collect(), load(data_dir)
     estimates = {row.term: row.estimate for row in rows}
     exact = integrated(data, data.table[unit], estimates, random, points)
@@ -65,11 +67,15 @@ def simulated(data, units, estimates, random, nodes):
         (fits.unequal_sets_mixed_logit, brute.travel, "situation_id", TRAVEL_RANDOM),
     ],
 )
-def test_fit_and_errors_match_brute_force_on_the_same_points(spark, data_dir, query, load, unit, random):
+def test_fit_and_errors_match_brute_force_on_the_same_points(
+    spark, data_dir, query, load, unit, random
+):
     rows, data = query(spark, data_dir).collect(), load(data_dir)
     estimates, units = {row.term: row.estimate for row in rows}, data.table[unit].astype("int64")
-    hashed = spark.createDataFrame(units.to_frame()).selectExpr(f"pmod(xxhash64({unit}), {POINT_SETS})")
-    nodes = normal_points(len(random), 100)[[row[0] for row in hashed.collect()]]
+    hashed = spark.createDataFrame(units.to_frame()).selectExpr(
+        f"pmod(xxhash64({unit}), {POINT_SETS})"
+    )
+    nodes = normal_points(len(random), 100).swapaxes(0, 1)[[row[0] for row in hashed.collect()]]
     at_estimates = simulated(data, units, estimates, random, nodes)
     assert rows[0].log_likelihood == pytest.approx(at_estimates.sum(), rel=1e-10)
 
@@ -94,15 +100,24 @@ def test_study_and_summary_agree_with_the_fit(spark, data_dir):
         assert estimates[f"chol.{term}:{term}"] >= 0
         mu = estimates[term]
         sigma = np.linalg.norm([v for name, v in estimates.items() if name.endswith(f":{term}")])
-        spread = mu + np.array([-0.67448975 * sigma, 0, lognormal * sigma**2 / 2, 0.67448975 * sigma])
-        summary = ("lognormal", mu, sigma, *np.exp(spread)) if lognormal else ("normal", mu, sigma, *spread)
+        spread = mu + np.array(
+            [-0.67448975 * sigma, 0, lognormal * sigma**2 / 2, 0.67448975 * sigma]
+        )
+        summary = ("lognormal", mu, sigma, *np.exp(spread)) if lognormal else (
+            "normal",
+            mu,
+            sigma,
+            *spread,
+        )
         expected.append((term, *summary))
     assert_same_rows(fits.random_coefficient_summary(spark, data_dir), expected, 1e-6)
 
 
 def given_tastes(nodes):
     x, y, z = nodes
-    return np.array([0.05 + 0.03 * x, 0.7 + 0.3 * x + 0.6 * y, np.exp(-0.3 + 0.2 * x + 0.2 * y + 0.6 * z)])
+    return np.array(
+        [0.05 + 0.03 * x, 0.7 + 0.3 * x + 0.6 * y, np.exp(-0.3 + 0.2 * x + 0.2 * y + 0.6 * z)]
+    )
 
 
 def advantage_of_b(table, tastes):
@@ -182,7 +197,9 @@ def test_planted_tastes_are_recovered(spark):
     sets = RAIL.sets(frame(spark, RAIL_CHOICES, planted_answers([10] * 1200)))
     model = fit_mixed(sets, RAIL_MODELS["mixed"])
     for term, planted in scoring.RAIL_BENCHMARK.coefficients.items():
-        assert model.coefficients[term] == pytest.approx(planted, abs=3.5 * model.std_error({term: 1}))
+        assert model.coefficients[term] == pytest.approx(
+            planted, abs=3.5 * model.std_error({term: 1})
+        )
 
 
 def test_persons_may_have_text_keys(spark, answers):

@@ -62,16 +62,24 @@ def test_the_posterior_surrounds_the_observed_chain(spark, folder):
     posterior = by_key(paths.bayesian_attribution(spark, folder), "channel")
     conversions = sum(row.attributed_conversions for row in observed.values())
     assert set(posterior) == set(observed)
-    assert sum(row.attributed_conversions for row in posterior.values()) == pytest.approx(conversions)
+    assert sum(
+        row.attributed_conversions for row in posterior.values()
+    ) == pytest.approx(conversions)
     for channel, row in posterior.items():
-        assert 0 <= row.share_low < observed[channel].attributed_conversions / conversions < row.share_high
+        assert 0 <= row.share_low < observed[
+            channel
+        ].attributed_conversions / conversions < row.share_high
 
 
 def test_the_posterior_has_its_closed_form_when_every_visit_converts(spark):
     counts = {"SEO": 30, "Email": 10}
-    steps = [(*move, n) for c, n in counts.items() for move in (("(start)", c), (c, "(conversion)"))]
+    steps = [
+        (*move, n) for c, n in counts.items() for move in (("(start)", c), (c, "(conversion)"))
+    ]
     transitions = spark.createDataFrame(steps, STEPS)
-    seo = by_key(markov.posterior_attribution(transitions, draws=4000, prior=1e-9), "channel")["SEO"]
+    seo = by_key(
+        markov.posterior_attribution(transitions, draws=4000, prior=1e-9), "channel"
+    )["SEO"]
     assert seo.share_mean == pytest.approx(0.75, abs=0.005)
     assert seo.share_std == pytest.approx((0.75 * 0.25 / 41) ** 0.5, rel=0.05)
 
@@ -79,7 +87,9 @@ def test_the_posterior_has_its_closed_form_when_every_visit_converts(spark):
 def test_path_logit(spark, data_dir):
     journeys, terms = all_paths(data_dir), ["(intercept)", *MAIN_CHANNELS, "Other"]
     groups = [{c if c in MAIN_CHANNELS else "Other" for c in channels} for channels, _ in journeys]
-    design = np.array([[term in {"(intercept)", *touched} for term in terms] for touched in groups]) * 1
+    design = np.array(
+        [[term in {"(intercept)", *touched} for term in terms] for touched in groups]
+    ) * 1
     outcome, estimates = np.array([converted for _, converted in journeys]), np.zeros(len(terms))
     for _ in range(25):
         chance = 1 / (1 + np.exp(-design @ estimates))
@@ -91,7 +101,10 @@ def test_path_logit(spark, data_dir):
 
 def test_absent_channels_get_no_term_and_no_shapley_value(spark):
     sets = spark.createDataFrame([(1, 10, 2), (2, 10, 4), (3, 20, 12)], SETS)
-    assert set(by_key(coalitions.conversion_logit(sets), "term")) == {"(intercept)", *MAIN_CHANNELS[:2]}
+    assert set(by_key(coalitions.conversion_logit(sets), "term")) == {
+        "(intercept)",
+        *MAIN_CHANNELS[:2],
+    }
     unused = [(channel, 0.0, 0.0) for channel in (*MAIN_CHANNELS, "Other")]
     expected = [("Affiliate", 0.125, 8.0), ("Direct", 0.325, 10.0), *unused[2:]]
     assert_same_rows(coalitions.shapley_values(sets), expected)
@@ -100,7 +113,11 @@ def test_absent_channels_get_no_term_and_no_shapley_value(spark):
 
 @pytest.mark.parametrize(
     ("sets", "reason"),
-    [([(1, 10, 2), (2, 10, 10), (3, 20, 20)], "separated"), ([(1, 10, 2)], "singular"), ([], "singular")],
+    [
+        ([(1, 10, 2), (2, 10, 10), (3, 20, 20)], "separated"),
+        ([(1, 10, 2)], "singular"),
+        ([], "singular"),
+    ],
 )
 def test_a_path_logit_without_a_maximum_is_reported(spark, sets, reason):
     with pytest.raises(FitError, match=reason):

@@ -33,7 +33,9 @@ def physical_plan(rows, capsys):
         (scoring.nested_choice_probabilities, 0),
     ],
 )
-def test_row_level_results_stay_in_the_jvm_and_shuffle_at_most_once(spark, data_dir, capsys, query, shuffles):
+def test_row_level_results_stay_in_the_jvm_and_shuffle_at_most_once(
+    spark, data_dir, capsys, query, shuffles
+):
     plan = physical_plan(query(spark, data_dir), capsys)
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|landing_page", plan)

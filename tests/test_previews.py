@@ -36,7 +36,9 @@ def test_waits(spark, folder):
         FROM (UNPIVOT users ON lead_at, opportunity_at, purchase_at INTO NAME milestone VALUE ts)
         GROUP BY ALL"""
     exact = {row[:2]: row[2] for row in rows_of(run_sql(folder, sql))}
-    result = by_key(attribution.approx_time_to_milestone(spark, folder), "touch_channel", "milestone")
+    result = by_key(
+        attribution.approx_time_to_milestone(spark, folder), "touch_channel", "milestone"
+    )
     assert set(result) == set(exact)
     for key, waits in exact.items():
         assert result[key].users == len(waits)
@@ -55,7 +57,8 @@ def assert_frequent(listed, exact):
 
 
 def test_frequent_paths(spark, folder):
-    sql = f"{PATHS} SELECT channel_sequence, count(*) FROM purchase_paths WHERE converted GROUP BY 1"
+    sql = f"""{PATHS}
+        SELECT channel_sequence, count(*) FROM purchase_paths WHERE converted GROUP BY 1"""
     listed = dict(paths.approx_frequent_paths(spark, folder).collect())
     assert_frequent(listed, dict(rows_of(run_sql(folder, sql))))
 
@@ -66,7 +69,9 @@ def test_frequent_paths_among_more_sequences_than_the_sketch_holds(spark):
     rows = rows.union(spark.range(1500).selectExpr("''", "true"))
     exact = dict(rows.groupBy("channel_sequence").count().collect())
     assert_frequent(dict(frequent_sequences(rows).collect()), exact)
-    assert frequent_sequences(rows.selectExpr("channel_sequence", "rand() > 2 AS converted")).isEmpty()
+    assert frequent_sequences(
+        rows.selectExpr("channel_sequence", "rand() > 2 AS converted")
+    ).isEmpty()
 
 
 def test_sampled_shares(spark, data_dir):

@@ -22,7 +22,9 @@ def test_a_patch_replaces_all_rows_of_its_keys(spark, tmp_path):
     table.upsert(rows(spark, (1, "e"), (3, "f"), (None, "g")))
     table.upsert(rows(spark, (3, "h"), (3, "i")), note={"seen": 7})
 
-    assert_same_rows(read_stored(spark, tmp_path), [(1, "e"), (2, "c"), (3, "h"), (3, "i"), (None, "g")])
+    assert_same_rows(
+        read_stored(spark, tmp_path), [(1, "e"), (2, "c"), (3, "h"), (3, "i"), (None, "g")]
+    )
     assert_same_rows(before, table.read(1))
     assert before.count() == 4
     assert_same_rows(table.changes(since=2), [(3, "h"), (3, "i")])
@@ -46,7 +48,9 @@ def test_patches_are_folded_and_a_large_base_is_left_alone(
 ):
     monkeypatch.setattr(store, "MOST_PATCHES", 2)
     table = StoredTable(spark, tmp_path, key=["k"])
-    [base] = table.replace(spark.range(base_rows).selectExpr("int(id) AS k", "'old' AS v")).live_folders()
+    [base] = table.replace(
+        spark.range(base_rows).selectExpr("int(id) AS k", "'old' AS v")
+    ).live_folders()
     for number in range(4):
         table.upsert(rows(spark, (number % 2, f"new {number}")))
         assert len(table.live_folders()) <= 3

@@ -13,7 +13,11 @@ from tests.support import assert_same_rows, run_sql, setting, stop_before
 
 STREAMS = {
     "session_log": (sessions.keep_session_log, SESSION_FEED, ingest_sql.STREAM_SESSION_UPSERT),
-    "daily_sessions": (sessions.keep_daily_sessions, WEB_SESSIONS, ingest_sql.STREAM_DAILY_SESSIONS),
+    "daily_sessions": (
+        sessions.keep_daily_sessions,
+        WEB_SESSIONS,
+        ingest_sql.STREAM_DAILY_SESSIONS,
+    ),
     "linear_attribution": (
         sessions.keep_linear_attribution,
         WEB_SESSIONS,
@@ -31,7 +35,10 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_restarts_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, name):
     job, table, sql = STREAMS[name]
-    extra = {"user_milestones": [USER_FUNNEL.path_in(odd_dir)], "weekly_shares": [HEATING_BENCHMARK]}
+    extra = {
+        "user_milestones": [USER_FUNNEL.path_in(odd_dir)],
+        "weekly_shares": [HEATING_BENCHMARK],
+    }
     arrivals, output = tmp_path / "arrivals.parquet", tmp_path / "output"
     arrivals.mkdir()
     rows = pq.read_table(table.path_in(odd_dir))
