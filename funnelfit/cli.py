@@ -6,7 +6,7 @@ import argparse
 import datetime
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -64,9 +64,20 @@ _OPTIONS = {
     "first_day": {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD"},
     "last_day": {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD, included"},
     "kpis": {"nargs": "+", "help": "conversions to cut paths at, read from kpi_<name>"},
+    "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "limit the size of a batch"},
+    "partitions": {"type": int, "help": "partitions of the state, fixed at the first start"},
 }
 
 
+def _parameters(job: Callable) -> Iterator[inspect.Parameter]:
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name == "pace":
+            yield from _parameters(Pace)
+        elif name != "spark":
+            yield parameter
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelfit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -75,14 +86,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            if parameter.name == "pace":
-                command.add_argument("--interval", help="keep running, with a batch this often")
-                command.add_argument(
-                    "--files-per-batch", type=int, help="limit the size of a batch"
-                )
-                continue
+        for parameter in _parameters(job):
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
@@ -97,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     job = COMMANDS[arguments.pop("command")]
     if "interval" in arguments:
-        arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("files_per_batch"))
+        arguments["pace"] = Pace(*(arguments.pop(option.name) for option in _parameters(Pace)))
     try:
         outcome = job(SparkSession.getActiveSession() or build_session(), **arguments)
     except (InputError, FitError) as refusal:

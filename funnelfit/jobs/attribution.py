@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelfit.operators.attribution.reports import compare_models
 from funnelfit.operators.paths.sequences import KPIS, DateRange, conversion_rates
+from funnelfit.plans.concurrency import concurrently
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import USER_FUNNEL, WEB_SESSIONS
 
@@ -17,11 +18,12 @@ def report_attribution(
     spark: SparkSession, sessions: str, funnel: str, output: str, mode: str = "residual"
 ) -> DataFrame:
     """Compare the Linear, Full Path, W and U models and store the table heuristic_models."""
-    report = compare_models(
-        WEB_SESSIONS.read_checked(spark, sessions),
-        USER_FUNNEL.read_checked(spark, funnel),
-        mode=mode,
+    inputs = concurrently(
+        spark,
+        lambda: WEB_SESSIONS.read_checked(spark, sessions),
+        lambda: USER_FUNNEL.read_checked(spark, funnel),
     )
+    report = compare_models(*inputs, mode=mode)
     return StoredTable(spark, f"{output}/heuristic_models").replace(report).read()
 
 

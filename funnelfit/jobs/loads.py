@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelfit.operators.ingest.feed import rejected_messages, type_messages
 from funnelfit.operators.ingest.uploads import accepted_lines, rejected_lines, type_lines
 from funnelfit.plans.concurrency import concurrently
-from funnelfit.plans.sizing import useful_tasks
+from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import (
     RAIL_CHOICES,
@@ -32,7 +32,7 @@ def load_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
     readable = typed.where("status = 'ok'").selectExpr(*columns).distinct()
     dated = readable.selectExpr("*", "date(session_timestamp) AS session_date")
     # Ranges give each date few files and still split a date that holds much of the feed.
-    by_date = dated.repartitionByRange(useful_tasks(dated), "session_date", "feed_id")
+    by_date = dated.repartitionByRange(shuffle_tasks(dated), "session_date", "feed_id")
     sessions = StoredTable(spark, f"{output}/sessions")
     quarantine = StoredTable(spark, f"{output}/quarantine")
     concurrently(

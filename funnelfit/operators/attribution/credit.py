@@ -13,7 +13,8 @@ and ``m`` the model's milestones on the channel. There are two ways to turn thes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,46 +22,81 @@ from pyspark.sql import DataFrame
 from funnelfit.functions.sql import as_rows, at_least_zero, computed, literal, named, record
 from funnelfit.operators.attribution.journeys import over_journeys, user_milestones
 from funnelfit.operators.attribution.models import (
+    MILESTONES,
     POSITIONAL_MODELS,
     STANDARD_MODELS,
     AttributionModel,
 )
 
-_SPARE = at_least_zero("sessions - milestones")
-_RESIDUAL = "IF(sessions > milestones, (sessions - milestones) / (user_sessions - milestones), 0D)"
-_WEIGHTED = f"""CASE
-    WHEN NOT positional THEN {_RESIDUAL}
-    WHEN user_sessions = 0 THEN 0D
-    WHEN user_spare > 0
-    THEN weight * milestones + (1 - weight * user_milestones) * {_SPARE} / user_spare
-    ELSE coalesce(try_divide(milestones, user_milestones), 0D)
-END"""
-
-# Per mode: a user's score for a channel, and whether that user puts the channel on the report.
-_MODES = {
-    "residual": (_RESIDUAL, "milestones > 0 OR NOT positional"),
-    "weighted": (_WEIGHTED, "score > 0"),
-}
-
-
-def _tally(journeys: DataFrame, models: Sequence[AttributionModel]) -> DataFrame:
-    """Count all models side by side in one aggregation, then give each model its own rows."""
-    user = ["id", "touch_channel", "lead_channel", "opportunity_channel", "purchase_channel"]
-    counts = {f"n{i}": f"count_if({model.counts_session()})" for i, model in enumerate(models)}
-    visited = journeys.groupBy(*user, "purchase_at", "channel").agg(*named(**counts))
+
+@dataclass(frozen=True)
+class _Cell:
+    """SQL for one model's view of a user and channel, over the columns that ``_tally`` adds."""
+
+    model: AttributionModel
+    sessions: str
+    milestones: str
+    user_sessions: str
+    user_spare: str
+
+    @property
+    def spare(self) -> str:
+        return at_least_zero(f"{self.sessions} - {self.milestones}")
+
+    @property
+    def remaining(self) -> str:
+        return f"({self.user_sessions} - {self.milestones})"
+
+    def residual(self) -> dict[str, str]:
+        """A model with milestones lists their channels, and one without lists all it counts."""
+        share = f"({self.sessions} - {self.milestones}) / {self.remaining}"
+        return {
+            "score": f"IF({self.sessions} > {self.milestones}, {share}, 0D)",
+            "listed": f"{self.milestones if self.model.milestones else self.sessions} > 0",
+        }
+
+    def weighted(self) -> dict[str, str]:
+        """Every channel that earns something is listed."""
+        if not self.model.milestones:
+            return self.residual()
+        weight, reached = literal(float(self.model.weight)), self.model.milestones_reached()
+        rest = f"(1 - {weight} * {reached}) * {self.spare} / {self.user_spare}"
+        score = f"""CASE
+            WHEN {self.user_spare} > 0 THEN {weight} * {self.milestones} + {rest}
+            WHEN {self.user_sessions} > 0 AND {self.milestones} > 0
+            THEN {self.milestones} / {reached}
+            ELSE 0D END"""
+        return {"score": score, "listed": f"{score} > 0"}
+
+    def fraction(self) -> dict[str, str]:
+        """The residual score with its numerator and denominator, listed where it is defined."""
+        return {
+            "channel_counts": self.spare,
+            "total_counts": self.remaining,
+            "score": self.residual()["score"],
+            "listed": f"{self.sessions} > 0 AND {self.remaining} > 0",
+        }
+
+
+_MODES = {"residual": _Cell.residual, "weighted": _Cell.weighted}
+
+
+def _tally(journeys: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
+    """A row per user and channel with a session or a milestone, holding all models' counts."""
+    user = ["id", "purchase_at", *(f"{milestone}_channel" for milestone in MILESTONES)]
+    counts = {cell.sessions: f"count_if({cell.model.counts_session()})" for cell in cells}
+    visited = journeys.groupBy(*user, "channel").agg(*named(**counts))
 
     totals = {
         "lead_visited": "max(channel <=> lead_channel)",
         "opportunity_visited": "max(channel <=> opportunity_channel)",
     }
-    for i, model in enumerate(models):
-        spare = at_least_zero(f"n{i} - {model.milestones_on('channel')}")
-        totals[f"total{i}"] = f"sum(n{i})"
-        totals[f"spare{i}"] = f"sum(IF(channel IS NULL, 0, {spare}))"
+    for cell in cells:
+        spare = at_least_zero(f"{cell.sessions} - {cell.model.milestones_on('channel')}")
+        totals[cell.user_sessions] = f"sum({cell.sessions})"
+        totals[cell.user_spare] = f"sum(IF(channel IS NULL, 0, {spare}))"
     # A user has one row per channel here, however many sessions they have.
-    visited = visited.selectExpr(
-        "*", *(f"{sql} OVER (PARTITION BY id) AS {name}" for name, sql in totals.items())
-    )
+    windows = (f"{sql} OVER (PARTITION BY id) AS {name}" for name, sql in totals.items())
 
     # Milestone channels without a session get their rows from the user's first-touch row.
     credited = """explode(IF(
@@ -70,40 +106,32 @@ def _tally(journeys: DataFrame, models: Sequence[AttributionModel]) -> DataFrame
             IF(lead_visited, NULL, lead_channel),
             IF(opportunity_visited, NULL, nullif(opportunity_channel, lead_channel))),
         array(channel))) AS credited"""
-    per_model = (
-        record(
-            model=literal(model.label),
-            weight=literal(float(model.weight)),
-            positional=literal(bool(model.milestones)),
-            sessions=f"IF(credited = channel, n{i}, 0)",
-            milestones=model.milestones_on("credited"),
-            user_sessions=f"total{i}",
-            user_milestones=model.milestones_reached(),
-            user_spare=f"spare{i}",
-        )
-        for i, model in enumerate(models)
-    )
+    own = {"channel": "credited"}
+    for cell in cells:
+        own[cell.sessions] = f"IF(credited = channel, {cell.sessions}, 0)"
+        own[cell.milestones] = cell.model.milestones_on("credited")
     return (
-        visited.selectExpr("*", credited)
-        .selectExpr("id", "purchase_at", "credited AS channel", as_rows(per_model))
-        .where("channel IS NOT NULL AND (sessions > 0 OR milestones > 0)")
+        visited.selectExpr("*", *windows)
+        .selectExpr("*", credited)
+        .where("credited IS NOT NULL")
+        .withColumns(computed(**own))
     )
 
 
-def channel_tallies(
+def _per_model(
     sessions: DataFrame,
     funnel: DataFrame,
-    models: Sequence[AttributionModel] = STANDARD_MODELS,
+    models: Sequence[AttributionModel],
+    values: Callable[[_Cell], dict[str, str]],
     recorded_times: bool = False,
 ) -> DataFrame:
-    """Counted ``sessions`` and ``milestones`` per model, user and channel that has either.
-
-    The user's own totals repeat on each row: ``user_sessions``, ``user_milestones`` and
-    ``user_spare``, the sessions that have a channel and are not used up by a milestone.
-    """
+    """Count all models side by side, then give each its own rows of ``values``."""
     if len({model.label for model in models}) != len(models) or not models:
         raise ValueError("give one or more models with different labels")
-    return over_journeys(sessions, funnel, partial(_tally, models=models), recorded_times)
+    cells = [_Cell(m, f"n{i}", f"m{i}", f"total{i}", f"spare{i}") for i, m in enumerate(models)]
+    stacked = as_rows(record(model=literal(cell.model.label), **values(cell)) for cell in cells)
+    tallies = over_journeys(sessions, funnel, partial(_tally, cells=cells), recorded_times)
+    return tallies.selectExpr("id", "purchase_at", "channel", stacked).where("listed OR score > 0")
 
 
 def user_scores(
@@ -113,33 +141,22 @@ def user_scores(
     mode: str = "residual",
     recorded_times: bool = False,
 ) -> DataFrame:
-    """The ``score`` per model, user and channel, and whether it gets the channel ``listed``."""
+    """The ``score`` per ``model``, user and ``channel``, with the user's ``purchase_at``.
+
+    ``listed`` says whether this user puts the channel on the model's report. Rows that neither do
+    that nor score anything are left out.
+    """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {', '.join(_MODES)}, not {mode!r}")
-    score, listed = _MODES[mode]
-    return (
-        channel_tallies(sessions, funnel, models, recorded_times)
-        .withColumns(computed(score=score))
-        .selectExpr("model", "id", "purchase_at", "channel", "score", f"{listed} AS listed")
-    )
+    return _per_model(sessions, funnel, models, _MODES[mode], recorded_times)
 
 
 def residual_shares(
     sessions: DataFrame, funnel: DataFrame, models: Sequence[AttributionModel] = POSITIONAL_MODELS
 ) -> DataFrame:
     """Each user's residual share per visited channel, with its numerator and denominator."""
-    return (
-        channel_tallies(sessions, funnel, models)
-        .where("sessions > 0 AND user_sessions > milestones")
-        .selectExpr(
-            "model",
-            "id",
-            "channel",
-            f"{_SPARE} AS channel_counts",
-            "user_sessions - milestones AS total_counts",
-            f"{_RESIDUAL} AS score",
-        )
-    )
+    shares = _per_model(sessions, funnel, models, _Cell.fraction)
+    return shares.select("model", "id", "channel", "channel_counts", "total_counts", "score")
 
 
 def weighted_credit(

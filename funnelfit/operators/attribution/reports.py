@@ -75,7 +75,7 @@ def share_standard_errors(scores: DataFrame) -> DataFrame:
     the channel add ``p^2 t^2``, which follows from the model's sum of ``t^2``, so the users by
     channels grid is never built.
     """
-    scores = staged(scores.drop("purchase_at").where("listed OR score > 0"), "user-scores")
+    scores = staged(scores.drop("purchase_at"), "user-scores")
     shares = staged(channel_report(scores).drop("channel_score"), "channel-shares")
     moments = (
         scores.join(shares, ["model", "channel"])

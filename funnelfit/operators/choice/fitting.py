@@ -29,7 +29,7 @@ from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.sizing import estimated_bytes, useful_tasks
 
 _CENSUS_KEY = -1
-_LEAST_BYTES_PER_TASK = 400_000
+_LEAST_BYTES_PER_TASK = 200_000
 _SMALL_TABLE_BYTES = 64 * 2**20
 _STARTING_BLOCKS = 4
 

@@ -36,7 +36,7 @@ from funnelfit.operators.choice.simulation import (
 )
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans.passes import CachedBlocks, Pack, packed
-from funnelfit.plans.sizing import useful_tasks
+from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.skew import find_heavy_keys
 from funnelfit.sources.results import result_table
 
@@ -67,7 +67,7 @@ def _lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> _Units:
     layout, unit = BlockFormat.serving(sets, [spec]), _unit(spec)
     columns = f"{unit} AS unit", f"pmod(xxhash64({unit}), {POINT_SETS}) AS point_set"
     keys = find_heavy_keys(sets.frame, unit) if spec.panel else []
-    tasks = useful_tasks(sets.frame, _LEAST_BYTES_PER_TASK)
+    tasks = shuffle_tasks(sets.frame, _LEAST_BYTES_PER_TASK)
 
     if spec.panel:
         # Copies belong to the same person, so the shuffle by person also serves to drop them.

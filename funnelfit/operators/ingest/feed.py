@@ -67,6 +67,7 @@ def session_changes(log: DataFrame, messages: DataFrame) -> DataFrame:
     logged = log.selectExpr(
         "session_id AS logged_id", "struct(loaded_at, feed_id) AS logged_version"
     )
-    logged = logged.join(messages.selectExpr("session_id AS logged_id"), "logged_id", "left_semi")
+    mentioned = messages.selectExpr("session_id AS logged_id").distinct()
+    logged = logged.join(mentioned, "logged_id", "left_semi")
     outdated = F.expr("session_id = logged_id AND struct(loaded_at, feed_id) <= logged_version")
     return newest_versions(messages).join(logged, outdated, "left_anti")

@@ -21,7 +21,7 @@ def funnel_changes(funnel: DataFrame, updates: DataFrame) -> DataFrame:
         for stage in _STAGES
     }
     reports = updates.where("id IS NOT NULL").groupBy("id").agg(*named(**earliest))
-    known = funnel.join(updates.select("id"), "id", "left_semi")
+    known = funnel.join(updates.select("id").distinct(), "id", "left_semi")
     wins = {
         stage: f"({stage} IS NOT NULL AND (first_{stage}_channel IS NULL"
         f" OR {stage}.recorded_at < {stage}_recorded_at))"

@@ -21,3 +21,14 @@ def useful_tasks(rows: DataFrame, least_bytes: int = 1) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, size // least_bytes), math.ceil(size / _MOST_BYTES_PER_TASK))
     return min(tasks, _MOST_TASKS)
+
+
+def shuffle_tasks(rows: DataFrame, least_bytes: int = 1) -> int:
+    """The partitions to shuffle the rows into.
+
+    The session's shuffle width caps them, since the estimate is boundless for unknown sizes.
+    """
+    spark = rows.sparkSession
+    width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    width = int(width or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(useful_tasks(rows, least_bytes), max(width, spark.sparkContext.defaultParallelism))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelfit.functions.sql import computed, literal, named, one_of, record
-from funnelfit.plans.sizing import estimated_bytes, useful_tasks
+from funnelfit.plans.sizing import estimated_bytes, shuffle_tasks
 from funnelfit.plans.staging import staged
 
 HEAVY_ROWS_SETTING = "spark.funnelfit.heavyKeyRows"
@@ -177,7 +177,7 @@ class HeavyKeys:
         following: Mapping[str, str],
     ) -> DataFrame:
         """Cut each key's rows into sorted slices, then carry counts and values across the cuts."""
-        slices = max(useful_tasks(rows), 2)
+        slices = shuffle_tasks(rows)
         ranges = rows.distinct().repartitionByRange(slices, self.key, *order)
         # Range bounds come from a sample, so the slices are written down before being read twice.
         sliced = staged(ranges.selectExpr("*", "spark_partition_id() AS slice"), "slices")
@@ -200,7 +200,7 @@ class HeavyKeys:
     ) -> DataFrame:
         """Per slice: its size, the counts of all earlier slices and the next one's first values.
 
-        There are at most as many rows as slices and heavy keys together, and both are capped.
+        There are at most as many rows as shuffle partitions and heavy keys together.
         """
         place = f"struct({', '.join(order)})"
         slices = sliced.groupBy(self.key, "slice").agg(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelfit.jobs import loads, merges
 from funnelfit.jobs.refresh import refresh_report
+from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.staging import fresh_folder
 from funnelfit.queries.scoring import HEATING_BENCHMARK
 from funnelfit.sources.store import read_stored
@@ -19,8 +20,12 @@ from funnelfit.sources.tables import (
     SESSION_FEED,
     USER_FUNNEL,
     WEB_SESSIONS,
+    InputTable,
 )
 from funnelfit.streaming import sessions, shares
+from funnelfit.streaming.runner import Pace
+
+_LEAST_BYTES_PER_STATE_STORE = 250_000
 
 
 def load_session_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,37 +58,47 @@ def refresh_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drain(
-    spark: SparkSession, job: Callable[..., StreamingQuery], table: str, *inputs: object
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    source: InputTable,
+    job: Callable[..., StreamingQuery],
+    *more: object,
+) -> str:
+    """Run a stream over the input that is there, sized for just that, and return its output."""
     output = fresh_folder(spark, "stream")
-    job(spark, *inputs, output).awaitTermination()
-    return read_stored(spark, f"{output}/{table}")
+    pace = Pace(
+        partitions=shuffle_tasks(source.load(spark, data_dir), _LEAST_BYTES_PER_STATE_STORE)
+    )
+    job(spark, source.path_in(data_dir), *more, output, pace).awaitTermination()
+    return output
 
 
 def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every session, from the feed as a stream."""
-    return _drain(spark, sessions.keep_session_log, "session_log", SESSION_FEED.path_in(data_dir))
+    output = _drain(spark, data_dir, SESSION_FEED, sessions.keep_session_log)
+    return read_stored(spark, f"{output}/session_log")
 
 
 def stream_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, conversions and late arrivals per day and channel, from the log as a stream."""
-    log = WEB_SESSIONS.path_in(data_dir)
-    return _drain(spark, sessions.keep_daily_sessions, "daily_sessions", log)
+    output = _drain(spark, data_dir, WEB_SESSIONS, sessions.keep_daily_sessions)
+    return read_stored(spark, f"{output}/daily_sessions")
 
 
 def stream_linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear channel credit, from the log as a stream."""
-    log = WEB_SESSIONS.path_in(data_dir)
-    return _drain(spark, sessions.keep_linear_attribution, "linear_attribution", log)
+    output = _drain(spark, data_dir, WEB_SESSIONS, sessions.keep_linear_attribution)
+    return read_stored(spark, f"{output}/linear_attribution")
 
 
 def stream_user_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's milestones, from the log as a stream and the funnel as a table."""
-    inputs = WEB_SESSIONS.path_in(data_dir), USER_FUNNEL.path_in(data_dir)
-    return _drain(spark, sessions.keep_user_milestones, "user_milestones", *inputs)
+    funnel = USER_FUNNEL.path_in(data_dir)
+    output = _drain(spark, data_dir, WEB_SESSIONS, sessions.keep_user_milestones, funnel)
+    return read_stored(spark, f"{output}/user_milestones")
 
 
 def stream_share_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly observed and predicted heating shares, from the households as a stream."""
-    households = HEATING_CHOICES.path_in(data_dir)
-    return _drain(spark, shares.keep_weekly_shares, "weekly_shares", households, HEATING_BENCHMARK)
+    output = _drain(spark, data_dir, HEATING_CHOICES, shares.keep_weekly_shares, HEATING_BENCHMARK)
+    return read_stored(spark, f"{output}/weekly_shares")

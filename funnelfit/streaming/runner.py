@@ -6,12 +6,16 @@ each changed key instead of an increment, so a replay repeats a write and double
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelfit.session import changed_settings
+
 # Applied to a stream where the session leaves them unset.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,11 +31,28 @@ class Pace:
     """How a stream takes its input.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it works through the
-    files that are there and ends.
+    files that are there and ends. ``partitions`` replaces the session's shuffle width for this
+    stream; Spark fixes it at the first start, so choose it for the size that the state will reach.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    partitions: int | None = None
+
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row the first time that it arrives.
+
+    Spark's stateful deduplication does not combine rows before its shuffle. Copies are therefore
+    thinned out where they are read, so that a flood of one row does not land on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[key]
+            yield batch.take(pc.index_in(pc.unique(keys), keys))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
 
 def start_stream(
@@ -42,7 +63,7 @@ def start_stream(
     Copies may arrive any time apart and no late row may be dropped, so state has no watermark and
     grows with the input. It is kept on disk in RocksDB unless the session names another store.
     """
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
@@ -50,12 +71,9 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
+    settings = {n: value for n, value in STATE_SETTINGS.items() if not spark.conf.get(n, None)}
+    if pace.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.partitions)
     # A stream copies the session's settings when it starts, so they can be put back at once.
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    try:
-        for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
+    with changed_settings(spark, settings):
         return writer.start()
-    finally:
-        for name in unset:
-            settings.unset(name)

@@ -16,14 +16,14 @@ from funnelfit.operators.attribution.journeys import (
 from funnelfit.operators.attribution.linear import shares_of_counts
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import SESSION_FEED, USER_FUNNEL, WEB_SESSIONS
-from funnelfit.streaming.runner import Pace, start_stream
+from funnelfit.streaming.runner import Pace, first_arrivals, start_stream
 
 LATE_AFTER_HOURS = 24
 
 
 def _new_touches(spark: SparkSession, sessions: str, pace: Pace, *extra: str) -> DataFrame:
     arriving = WEB_SESSIONS.stream(spark, sessions, pace.files_per_batch)
-    return touches(arriving, *extra).dropDuplicates(["session_id"])
+    return first_arrivals(touches(arriving, *extra), "session_id")
 
 
 def _of_changed_users(table: StoredTable, since: int, version: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from funnelfit.operators.choice.model import ChoiceModel
 from funnelfit.operators.choice.scoring import with_probabilities
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import HEATING_CHOICES
-from funnelfit.streaming.runner import Pace, start_stream
+from funnelfit.streaming.runner import Pace, first_arrivals, start_stream
 from funnelfit.studies import HEATING
 
 
@@ -18,9 +20,10 @@ def keep_weekly_shares(
     spark: SparkSession, choices: str, model: ChoiceModel, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep the heating systems' observed and predicted shares per week in weekly_shares."""
-    arriving = HEATING.sets(HEATING_CHOICES.stream(spark, choices, pace.files_per_batch))
+    arriving = HEATING_CHOICES.stream(spark, choices, pace.files_per_batch).drop("district")
+    households = replace(HEATING, has_copies=False).sets(first_arrivals(arriving, "idcase"))
     weeks = (
-        with_probabilities(arriving.usable().distinct(), model)
+        with_probabilities(households.usable(), model)
         .long(["probability"], keep=["trunc(date(surveyed_at), 'week') AS week_start"])
         .groupBy("week_start", "alt")
         .agg(

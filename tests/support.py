@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from funnelfit.session import changed_settings
 from funnelfit.sources.files import Folder
 from funnelfit.sources.tables import INPUT_TABLES
 
@@ -92,18 +93,9 @@ def by_key(result, *keys):
     return indexed
 
 
-@contextlib.contextmanager
 def setting(spark, name, value):
-    """Change a session setting for a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    """Change one session setting for a block."""
+    return changed_settings(spark, {name: value})
 
 
 @contextlib.contextmanager

@@ -10,7 +10,7 @@ from funnelfit.operators.attribution.models import MAIN_CHANNELS
 from funnelfit.operators.choice.search import FitError
 from funnelfit.operators.paths import coalitions, markov
 from funnelfit.queries import paths
-from funnelfit.queries.paths_sql import PATHS
+from funnelfit.queries.paths_sql import PATHS, SORT_SESSIONS
 from tests.support import assert_same_rows, by_key, rows_of, run_sql
 
 SETS = "members int, paths bigint, conversions bigint"
@@ -21,6 +21,11 @@ def all_paths(folder):
     return rows_of(run_sql(folder, f"{PATHS} SELECT channels, converted FROM purchase_paths"))
 
 
+@pytest.mark.usefixtures("skewed")
+def test_sessions_come_in_journey_order(spark, odd_dir):
+    assert rows_of(paths.sort_sessions(spark, odd_dir)) == rows_of(run_sql(odd_dir, SORT_SESSIONS))
+
+
 def conversion_chance(steps, removed=None):
     """Let the chance of converting spread back through the chain until it settles."""
     leaving = Counter()

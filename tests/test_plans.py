@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from funnelfit.operators.choice.fitting import Cases
-from funnelfit.plans import skew, staging
+from funnelfit.plans import sizing, skew, staging
 from funnelfit.plans.expansion import for_each_entry
 from funnelfit.queries import attribution, paths, scoring
 from funnelfit.queries.choice_tables import heating_sets
@@ -91,6 +91,11 @@ def test_a_fit_survives_the_loss_of_its_cache(spark, odd_dir):
         assert cases.fit(specs)["costs"].coefficients == pytest.approx(before.coefficients)
 
 
+def test_a_table_of_unknown_size_gets_the_usual_shuffle_width(spark):
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")
+    assert sizing.shuffle_tasks(unknown) == max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     folder = spark.conf.get(staging.SHARED_FOLDER_SETTING)
     files = staging.staged(spark.range(3), "numbers").inputFiles()
