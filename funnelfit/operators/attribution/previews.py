@@ -17,6 +17,7 @@ from funnelfit.functions.sql import (
 )
 from funnelfit.operators.attribution.journeys import touches, user_milestones
 from funnelfit.operators.attribution.models import MAIN_CHANNELS
+from funnelfit.plans.skew import SKETCH_MERGER
 
 ALL_LABEL = "(all)"
 
@@ -34,8 +35,10 @@ def channel_reach(sessions: DataFrame) -> DataFrame:
     counted = {"users": "id", "sessions": "session_id"}
     sketches = {n: f"hll_sketch_agg(xxhash64({c}), {_REGISTER_BITS})" for n, c in counted.items()}
     return (
-        touches(sessions)
-        .groupBy(*named(month="trunc(date(ts), 'month')", channel=or_none_label("channel")))
+        touches(sessions, SKETCH_MERGER)
+        .groupBy(
+            "merger", *named(month="trunc(date(ts), 'month')", channel=or_none_label("channel"))
+        )
         .agg(*named(**sketches))
         .cube("month", "channel")
         .agg(*named(**{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}))

@@ -37,7 +37,8 @@ def _plain(gaps: np.ndarray, offset: np.ndarray, point: np.ndarray) -> Evaluatio
     shares, log_sum = softmax(np.tensordot(point, gaps, 1) + offset)
     mean = np.einsum("kjn,jn->kn", gaps, shares)
     information = _weighted_squares(gaps - mean[:, None], shares)
-    return Evaluation(-log_sum.sum(), len(log_sum), -mean.sum(1), information, mean @ mean.T)
+    outer = mean @ mean.T
+    return Evaluation(-log_sum.sum(), len(log_sum), -mean.sum(1), information, outer, outer)
 
 
 def _nested(
@@ -87,9 +88,8 @@ def _nested(
 
     gradients = to_terms @ gradients
     information = to_terms @ information @ to_terms.T
-    return Evaluation(
-        log_likelihood, situations, gradients.sum(1), information, gradients @ gradients.T
-    )
+    outer = gradients @ gradients.T
+    return Evaluation(log_likelihood, situations, gradients.sum(1), information, outer, outer)
 
 
 def evaluate_block(spec: ChoiceSpec, block: Block, point: np.ndarray) -> Evaluation:

@@ -37,7 +37,7 @@ from funnelfit.operators.choice.simulation import (
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans.passes import CachedBlocks, Pack, packed
 from funnelfit.plans.sizing import shuffle_tasks
-from funnelfit.plans.skew import find_heavy_keys
+from funnelfit.plans.skew import LightKeys, find_heavy_keys
 from funnelfit.sources.results import result_table
 
 # A larger table gets its starting values from a sample of about this many situations.
@@ -50,7 +50,7 @@ _BLOCK_ROWS = 10_000
 
 @dataclass(frozen=True)
 class _Units:
-    """Situations sorted by unit. A light unit lies in one partition, a heavy one in many."""
+    """A unit's situations are adjacent: a light one's in one partition, a heavy one's in many."""
 
     light: DataFrame
     heavy: DataFrame | None
@@ -73,10 +73,11 @@ def _lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> _Units:
         # Copies belong to the same person, so the shuffle by person also serves to drop them.
         others = replace(sets.where(f"NOT {one_of(unit, keys)}"), has_copies=False)
         light = layout.rows(others, "-1L AS slot", *columns).repartition(tasks, "unit")
-        light = light.distinct() if sets.has_copies else light
+        light = LightKeys("unit").distinct(light, ["situation_id"]).sortWithinPartitions("unit")
     else:
         light = layout.rows(sets, "-1L AS slot", *columns).coalesce(tasks)
-    light, heavy = light.sortWithinPartitions("point_set", "unit"), None
+        light = light.sortWithinPartitions("point_set")
+    heavy = None
     if keys:
         slot = f"{place_among(unit, keys)} AS slot"
         heavy = layout.rows(sets.where(one_of(unit, keys)), slot, *columns)
@@ -141,7 +142,7 @@ def _maximise(
                 return [(_WHOLE_UNITS_KEY, tastes.evaluate(whole).flat()), *spread.items()]
 
         totals = cached.total(summands)
-        total = totals.pop(_WHOLE_UNITS_KEY)
+        total = totals.pop(_WHOLE_UNITS_KEY, None)
         if totals:
             with np.errstate(all="ignore"):
                 tastes = Tastes(spec, parameters, points.value)

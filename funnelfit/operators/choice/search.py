@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-MOST_ITERATIONS = 200
+MOST_ITERATIONS = 100
 MOST_BACKTRACKS = 60
 
 # A search ends with the first step that moves a typical utility by less than its tolerance. That
@@ -48,6 +48,8 @@ class Evaluation:
     """Sums over cases at one point. ``units`` counts independent situations or persons.
 
     ``information`` is the negative Hessian and ``outer`` sums the units' squared gradients.
+    ``yardstick`` is a positive matrix of that order by which steps are measured. No unit may weigh
+    more in it than its share of the situations, or steps would shrink as that unit grows.
     """
 
     log_likelihood: float
@@ -55,20 +57,19 @@ class Evaluation:
     gradient: np.ndarray
     information: np.ndarray
     outer: np.ndarray
+    yardstick: np.ndarray
 
     def flat(self) -> np.ndarray:
         """One vector that can be added to those of other cases."""
-        scalars = [self.log_likelihood, self.units]
-        return np.concatenate(
-            [scalars, self.gradient, self.information.ravel(), self.outer.ravel()]
-        )
+        matrices = np.ravel([self.information, self.outer, self.yardstick])
+        return np.concatenate([[self.log_likelihood, self.units], self.gradient, matrices])
 
     @staticmethod
     def from_flat(vector: np.ndarray | None, terms: int) -> Evaluation:
         """The inverse of ``flat``; ``None`` stands for the sums over no cases."""
         if vector is None:
-            vector = np.zeros(2 + terms + 2 * terms**2)
-        matrices = vector[2 + terms :].reshape(2, terms, terms)
+            vector = np.zeros(2 + terms + 3 * terms**2)
+        matrices = vector[2 + terms :].reshape(3, terms, terms)
         return Evaluation(float(vector[0]), float(vector[1]), vector[2 : 2 + terms], *matrices)
 
 
@@ -102,7 +103,7 @@ def invert(matrix: np.ndarray) -> np.ndarray:
 
 def _cautious_step(at: Evaluation) -> np.ndarray:
     """A Newton step of bounded length that also climbs where the likelihood is not concave."""
-    whiten = np.linalg.cholesky(invert(at.outer))
+    whiten = np.linalg.inv(np.linalg.cholesky(at.yardstick)).T
     curvatures, axes = np.linalg.eigh(whiten.T @ at.information @ whiten)
     curvatures = np.where(curvatures > 0, curvatures, np.maximum(-curvatures, 0.1))
     step = axes.T @ whiten.T @ at.gradient / curvatures
@@ -119,8 +120,10 @@ def newton(
     """Maximise a log-likelihood, keeping the parameters in ``positive`` above 0."""
     point, last_gain = start, np.inf
     at = yield point
+    if not (np.isfinite(at.flat()).all() and (start[positive] > 0).all()):
+        raise FitError("unconverged", "the likelihood cannot be evaluated at the starting values")
     for iteration in range(1, MOST_ITERATIONS + 1):
-        if not _is_regular(at.information if concave else at.outer):
+        if not _is_regular(at.information if concave else at.yardstick):
             raise _singular() if iteration == 1 else _separated()
         step = invert(at.information) @ at.gradient if concave else _cautious_step(at)
         gain = at.gradient @ step

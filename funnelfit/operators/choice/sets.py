@@ -22,8 +22,11 @@ from funnelfit.functions.sql import (
     quoted,
     record,
 )
+from funnelfit.operators.frames import require_distinct_names
 from funnelfit.plans.skew import KeySteps, by_key, join_by_key
 
+_OWN_COLUMNS = ("choice_index", "status", "scorable")
+
 
 @dataclass(frozen=True)
 class ChoiceSets:
@@ -139,6 +142,7 @@ class WideLayout:
 
     def sets(self, table: DataFrame) -> ChoiceSets:
         """All situations of the table, whose own columns stay available. Works on streams."""
+        require_distinct_names([*table.columns, *_OWN_COLUMNS])
         cells = {
             name: [self._cell(name, alt) for alt in self.alternatives] for name in self.attributes
         }
@@ -218,6 +222,7 @@ class LongLayout:
 
     def sets(self, table: DataFrame) -> ChoiceSets:
         """All situations of the table, from one aggregation that combines rows before shuffling."""
+        require_distinct_names([*self.chooser_vars, *_OWN_COLUMNS])
         count = len(self.alternatives)
         cells = {
             name: [f"x{a}_{j}" for j in range(count)] for a, name in enumerate(self.attributes)

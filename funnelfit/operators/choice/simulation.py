@@ -28,6 +28,8 @@ _SKIPPED_POINTS = 100
 # Keeps the arrays of one step within the processor's cache.
 _UTILITIES_PER_STACK = 100_000
 _LARGEST_SAFE_EXPONENT = 300.0
+# A longer panel's squared gradient grows with the square of its length, and is damped in steps.
+_ORDINARY_PANEL = 20
 
 
 @lru_cache(maxsize=8)
@@ -224,7 +226,8 @@ class Tastes:
         """Average the units' ``derivatives`` over draws and express them in the parameters."""
         linear, sets, draws = self.coefficients.shape
         size = len(self._target)
-        log_likelihood, number, total, outer = 0.0, 0, np.zeros(size), np.zeros((size, size))
+        log_likelihood, number, total = 0.0, 0, np.zeros(size)
+        outer, yardstick = np.zeros((2, size, size))
         # Units that share their points share the chain rule, so it is applied once, to these sums.
         by_set = np.zeros((linear + len(self._pairs[0]), sets, draws))
         for units in all_units:
@@ -240,8 +243,9 @@ class Tastes:
             number += len(weights)
             total += scores.sum(1)
             outer += scores @ scores.T
+            yardstick += scores * np.minimum(_ORDINARY_PANEL / units.situations, 1) @ scores.T
         information = outer + self._chain(by_set[:linear], by_set[linear:])
-        return Evaluation(log_likelihood, number, total, information, outer)
+        return Evaluation(log_likelihood, number, total, information, outer, yardstick)
 
     def _chain(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         """Curvature in the parameters, from gradient and curvature in the utility coefficients."""

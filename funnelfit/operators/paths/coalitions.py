@@ -96,7 +96,7 @@ def conversion_logit(sets: DataFrame, channels: Sequence[str] = MAIN_CHANNELS) -
         information = design * (paths * hit * miss) @ design.T
         gradient = design @ (conversions * miss - misses * hit)
         log_likelihood = conversions @ log_hit + misses @ log_miss
-        return Evaluation(log_likelihood, paths.sum(), gradient, information, information)
+        return Evaluation(log_likelihood, paths.sum(), gradient, *[information] * 3)
 
     maximum = run_alone(newton(np.zeros(len(terms))), evaluate)
     errors = np.sqrt(np.diag(invert(maximum.sums.information)))

@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import as_rows, computed, literal, named, or_none_label, quoted, record
 from funnelfit.operators.attribution.journeys import JOURNEY_ORDER, touches
-from funnelfit.plans.skew import KeySteps, by_key
+from funnelfit.plans.skew import SKETCH_MERGER, KeySteps, by_key
 
 STEP_SEPARATOR = " > "
 PURCHASE = "purchase"
 KPIS = ("signup", PURCHASE)
 
-_SKETCH_MERGERS = 256
-
 
 @dataclass(frozen=True)
 class DateRange:
@@ -151,12 +149,11 @@ def frequent_sequences(paths: DataFrame, support: float = 0.004, error: float =
     if not 0 < error < support <= 1:
         raise ValueError("the error must be positive and below the support")
     tracked, listed = math.ceil(4 / error), math.ceil(1 / (support - error))
-    # Merging in two levels keeps one task from reading the sketch of every partition. Both levels
-    # have a key, because Spark fails to combine an empty set of sketches.
+    # The last merge keeps a grouping key, because Spark fails to combine an empty set of sketches.
     sketch = f"approx_top_k_accumulate(channel_sequence, {tracked})"
     return (
         paths.where("converted")
-        .selectExpr("*", f"pmod(spark_partition_id(), {_SKETCH_MERGERS}) AS merger")
+        .selectExpr("*", SKETCH_MERGER)
         .groupBy("converted", "merger")
         .agg(*named(sketch=sketch, paths="count(*)"))
         .groupBy("converted")

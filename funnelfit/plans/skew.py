@@ -26,6 +26,9 @@ DEFAULT_HEAVY_ROWS = 100_000
 # the rows and takes the light route, whose sorts and windows spill to disk.
 MOST_HEAVY_KEYS = 4096
 
+# An extra grouping key for sketches, so that no task has to merge those of all partitions.
+SKETCH_MERGER = "pmod(spark_partition_id(), 256) AS merger"
+
 _SIGHTINGS_OF_A_HEAVY_KEY = 200
 _BYTES_PER_ROW = 40
 
@@ -94,8 +97,8 @@ class LightKeys:
     def _window(self, order: Sequence[str]) -> str:
         return f"PARTITION BY {self.key} ORDER BY {', '.join(order)}"
 
-    def _distinct(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
-        """Drop copies with the sort that the step needs anyway, which beats a hash table."""
+    def distinct(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
+        """Drop copies by sorting, which is free where window ``columns`` need that sort anyway."""
         window = self._window(order)
         original = f"rank() OVER ({window}) = row_number() OVER ({window}) AS original"
         return rows.selectExpr("*", original, *columns).where("original").drop("original")
@@ -109,7 +112,7 @@ class LightKeys:
     ) -> DataFrame:
         """Add the key's one row of ``table``, if any, and its outline, which may refer to that."""
         whole = f"{self._window(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return self._distinct(
+        return self.distinct(
             rows.join(table, self.key, "left"),
             order,
             *_over(whole, "first({})", outline.first),
@@ -129,7 +132,7 @@ class LightKeys:
         ``position`` runs from 1. Each of ``counts`` is the number of earlier rows that meet a
         condition. Each of ``following`` is an expression's value on the next row, null on the last.
         """
-        return _placed(self._distinct(rows, order), self._window(order), counts, following)
+        return _placed(self.distinct(rows, order), self._window(order), counts, following)
 
     def concatenate(
         self, rows: DataFrame, keys: Sequence[str], text: str, separator: str, **merges: str

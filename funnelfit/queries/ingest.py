@@ -11,7 +11,7 @@ from funnelfit.jobs import loads, merges
 from funnelfit.jobs.refresh import refresh_report
 from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.staging import fresh_folder
-from funnelfit.queries.scoring import HEATING_BENCHMARK
+from funnelfit.queries.scoring import GIVEN_HEATING
 from funnelfit.sources.store import read_stored
 from funnelfit.sources.tables import (
     FUNNEL_UPDATES,
@@ -100,5 +100,5 @@ def stream_user_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_share_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly observed and predicted heating shares, from the households as a stream."""
-    output = _drain(spark, data_dir, HEATING_CHOICES, shares.keep_weekly_shares, HEATING_BENCHMARK)
+    output = _drain(spark, data_dir, HEATING_CHOICES, shares.keep_weekly_shares, GIVEN_HEATING)
     return read_stored(spark, f"{output}/weekly_shares")

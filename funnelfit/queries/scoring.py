@@ -19,7 +19,7 @@ from funnelfit.studies import COOLING_MODELS, HEATING, HEATING_MODELS, RAIL_MODE
 
 # Models with given coefficients, for scoring without a fit.
 HEATING_COST_EFFECTS = {"install_cost": -0.0008, "operating_cost": -0.002}
-HEATING_BENCHMARK = ChoiceModel(
+GIVEN_HEATING = ChoiceModel(
     HEATING_MODELS["intercepts"],
     {
         **HEATING_COST_EFFECTS,
@@ -29,7 +29,7 @@ HEATING_BENCHMARK = ChoiceModel(
         "gr:(intercept)": -0.2,
     },
 )
-TRAVEL_BENCHMARK = ChoiceModel(
+GIVEN_TRAVEL = ChoiceModel(
     TRAVEL_MODELS["intercepts"],
     {
         "price": -0.04,
@@ -41,7 +41,7 @@ TRAVEL_BENCHMARK = ChoiceModel(
         "taxi:(intercept)": -0.75,
     },
 )
-COOLING_BENCHMARK = ChoiceModel(
+GIVEN_COOLING = ChoiceModel(
     COOLING_MODELS["nested"],
     {
         "ich": -0.0005,
@@ -58,7 +58,7 @@ COOLING_BENCHMARK = ChoiceModel(
         "iv:noncool": 0.75,
     },
 )
-RAIL_BENCHMARK = ChoiceModel(
+GIVEN_RAIL = ChoiceModel(
     RAIL_MODELS["mixed"],
     {
         "price": 0.15,
@@ -84,21 +84,21 @@ def choice_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every travel offer's probability and its search's log-sum under a given logit."""
-    scores = scoring.score_offers(travel_sets(spark, data_dir), TRAVEL_BENCHMARK, "log_sum")
+    scores = scoring.score_offers(travel_sets(spark, data_dir), GIVEN_TRAVEL, "log_sum")
     return scores.select("situation_id", "alt", "probability", "log_sum")
 
 
 def nested_choice_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's nest, within-nest and overall probabilities under a given nested logit."""
     parts = "nest", "nest_probability", "within_probability"
-    scores = scoring.score_offers(cooling_sets(spark, data_dir), COOLING_BENCHMARK, *parts)
+    scores = scoring.score_offers(cooling_sets(spark, data_dir), GIVEN_COOLING, *parts)
     return scores.drop("chosen")
 
 
 def mixed_choice_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip question's probabilities, averaged over a given distribution of tastes."""
     questions = rail_sets(spark, data_dir).scorable().distinct()
-    scored = scoring.with_probabilities(questions, RAIL_BENCHMARK)
+    scored = scoring.with_probabilities(questions, GIVEN_RAIL)
     trip_a, trip_b = scored.cells["probability"]
     rows = scored.select(f"{trip_a} AS probability_a", f"{trip_b} AS probability_b")
     return rows.withColumnRenamed("situation_id", "choiceid")
@@ -106,8 +106,8 @@ def mixed_choice_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_taste_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's expected tastes given their answers, under a given mixed logit."""
-    names = {"person_id": "id"} | {term: f"{term}_taste" for term in RAIL_BENCHMARK.spec.random}
-    return person_tastes(rail_sets(spark, data_dir), RAIL_BENCHMARK).withColumnsRenamed(names)
+    names = {"person_id": "id"} | {term: f"{term}_taste" for term in GIVEN_RAIL.spec.random}
+    return person_tastes(rail_sets(spark, data_dir), GIVEN_RAIL).withColumnsRenamed(names)
 
 
 def predicted_shares(spark: SparkSession, data_dir: str) -> DataFrame:

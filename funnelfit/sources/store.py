@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ class StoredTable:
         self._key = list(key)
         self._folder = Folder(spark, path)
         self._commits = Journal(self._folder, "_commits")
-        self._commit = cache(self._commits.read)
+        self._commit = lru_cache(self._commits.read)
 
     @property
     def version(self) -> int:

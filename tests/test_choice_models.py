@@ -20,7 +20,7 @@ from funnelfit.operators.choice.simulation import Tastes, normal_points, stack_u
 from funnelfit.operators.choice.spec import INTERCEPT, ChoiceSpec
 from funnelfit.plans import passes
 from funnelfit.queries.choice_tables import heating_sets, travel_sets
-from funnelfit.queries.scoring import TRAVEL_BENCHMARK
+from funnelfit.queries.scoring import GIVEN_TRAVEL
 from funnelfit.studies import HEATING_MODELS, TRAVEL_MODELS
 from tests import brute_force as brute
 from tests.support import assert_same_rows, by_key, setting
@@ -168,7 +168,7 @@ def test_long_and_wide_tables_give_the_same_fit(spark, odd_dir):
 
 @pytest.mark.parametrize(("private", "public"), [(1.0, 1.0), (0.3, 1.4)])
 def test_nested_scores_where_nests_may_be_missing(spark, odd_dir, private, public):
-    coefficients = {**TRAVEL_BENCHMARK.coefficients, "iv:private": private, "iv:public": public}
+    coefficients = {**GIVEN_TRAVEL.coefficients, "iv:private": private, "iv:public": public}
     spec, data = TRAVEL_MODELS["nested"], brute.travel(odd_dir)
     tree = None if private == 1 else [
         (members, f"iv:{name}") for name, members in spec.nests.items()
@@ -201,6 +201,11 @@ def test_unsound_specifications_are_refused(change):
         ChoiceSpec(**{"alternatives": ["a", "b", "c"], "attributes": ["x"], **change})
 
 
+def test_a_column_is_not_silently_replaced(spark):
+    with pytest.raises(ValueError, match="status"):
+        PAIR.sets(spark.sql("SELECT 1 AS status"))
+
+
 FIVE = ChoiceSpec(tuple("abcde"), ["x", "y"], intercepts=True, chooser_vars=["z"])
 TREE = {"one": "ab", "two": "cd", "alone": "e"}
 TASTES = {"y": "lognormal", "x": "normal"}

@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from funnelfit.operators.choice.fitting import fit_logit
 from funnelfit.operators.choice.mixed import fit_mixed, person_tastes
 from funnelfit.operators.choice.model import ChoiceModel
 from funnelfit.operators.choice.scoring import score_offers
 from funnelfit.operators.choice.simulation import POINT_SETS, normal_points
+from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.skew import HEAVY_ROWS_SETTING
 from funnelfit.queries import fits, scoring
 from funnelfit.queries.choice_tables import travel_sets
@@ -175,7 +177,7 @@ def answers():
 def test_long_panels_count_whole_however_they_are_cut(spark, answers):
     def run(rows, partitions):
         sets = RAIL.sets(frame(spark, RAIL_CHOICES, rows).repartition(partitions))
-        tastes = person_tastes(sets, scoring.RAIL_BENCHMARK, draws=50).collect()
+        tastes = person_tastes(sets, scoring.GIVEN_RAIL, draws=50).collect()
         return fit_mixed(sets, replace(RAIL_MODELS["mixed"], draws=30)), tastes
 
     whole, whole_tastes = run(answers, 1)
@@ -193,24 +195,54 @@ def test_long_panels_count_whole_however_they_are_cut(spark, answers):
     assert all(np.isfinite(row[2:]).all() and row.comfort > 0 for row in cut_tastes)
 
 
+@pytest.mark.parametrize("growth", [1e3, 1e8])
+def test_a_dominant_panel_does_not_slow_the_fit_as_the_table_grows(
+    spark, answers, monkeypatch, growth
+):
+    """Scaling all sums stands for that many more persons and a heavy panel that much longer."""
+    total = CachedBlocks.total
+
+    def grown(blocks, summands):
+        return {key: growth * sums for key, sums in total(blocks, summands).items()}
+
+    sets = RAIL.sets(frame(spark, RAIL_CHOICES, answers))
+    plain = fit_logit(sets, RAIL_MODELS["fixed"])
+    monkeypatch.setattr(CachedBlocks, "total", grown)
+    with setting(spark, HEAVY_ROWS_SETTING, "700"):
+        assert fit_mixed(sets, RAIL_MODELS["mixed"], plain).iterations < 20
+
+
+def test_starting_from_a_sample_changes_no_estimate(spark, monkeypatch):
+    sets = RAIL.sets(frame(spark, RAIL_CHOICES, planted_answers([10] * 1200)))
+    cold = fit_mixed(sets, RAIL_MODELS["mixed"])
+    monkeypatch.setattr("funnelfit.operators.choice.mixed.STARTING_SITUATIONS", 2900)
+    warm = fit_mixed(sets, RAIL_MODELS["mixed"])
+    assert warm.persons == 1200
+    assert warm.coefficients == pytest.approx(cold.coefficients, rel=1e-6)
+
+
 def test_planted_tastes_are_recovered(spark):
     sets = RAIL.sets(frame(spark, RAIL_CHOICES, planted_answers([10] * 1200)))
     model = fit_mixed(sets, RAIL_MODELS["mixed"])
-    for term, planted in scoring.RAIL_BENCHMARK.coefficients.items():
+    for term, planted in scoring.GIVEN_RAIL.coefficients.items():
         assert model.coefficients[term] == pytest.approx(
             planted, abs=3.5 * model.std_error({term: 1})
         )
 
 
-def test_persons_may_have_text_keys(spark, answers):
-    table = frame(spark, RAIL_CHOICES, answers).selectExpr("* EXCEPT (id)", "concat('é', id) AS id")
+@pytest.mark.parametrize(
+    ("key", "longest"), [("concat('é', id)", ["é0", "é1"]), ("double(id)", [0, 1])]
+)
+def test_persons_may_have_keys_of_other_types(spark, answers, key, longest):
+    table = frame(spark, RAIL_CHOICES, answers).selectExpr("* EXCEPT (id)", f"{key} AS id")
     with setting(spark, HEAVY_ROWS_SETTING, "700"):
-        tastes = by_key(person_tastes(RAIL.sets(table), scoring.RAIL_BENCHMARK, 20), "person_id")
-    assert (len(tastes), tastes["é0"].situations, tastes["é1"].situations) == (268, 1500, 300)
+        tastes = by_key(person_tastes(RAIL.sets(table), scoring.GIVEN_RAIL, 20), "person_id")
+    assert len(tastes) == 268
+    assert [tastes[person].situations for person in longest] == [1500, 300]
 
 
 def test_without_spread_a_mixed_logit_scores_like_a_plain_one(spark, odd_dir):
-    sets, plain = travel_sets(spark, odd_dir), scoring.TRAVEL_BENCHMARK
+    sets, plain = travel_sets(spark, odd_dir), scoring.GIVEN_TRAVEL
     spreads = dict.fromkeys(TRAVEL_MODELS["mixed"].spread_terms, 0.0)
     mixed = ChoiceModel(TRAVEL_MODELS["mixed"], {**plain.coefficients, **spreads})
     assert_same_rows(score_offers(sets, mixed), score_offers(sets, plain))

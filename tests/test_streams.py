@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelfit.queries import ingest_sql
-from funnelfit.queries.scoring import HEATING_BENCHMARK
+from funnelfit.queries.scoring import GIVEN_HEATING
 from funnelfit.sources.store import read_stored
 from funnelfit.sources.tables import HEATING_CHOICES, SESSION_FEED, USER_FUNNEL, WEB_SESSIONS
 from funnelfit.streaming import sessions, shares
@@ -37,7 +37,7 @@ def test_restarts_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, name):
     job, table, sql = STREAMS[name]
     extra = {
         "user_milestones": [USER_FUNNEL.path_in(odd_dir)],
-        "weekly_shares": [HEATING_BENCHMARK],
+        "weekly_shares": [GIVEN_HEATING],
     }
     arrivals, output = tmp_path / "arrivals.parquet", tmp_path / "output"
     arrivals.mkdir()
