@@ -53,6 +53,11 @@ def _row(segment: str, cases: Census, outcome: Maximum | FitError | None) -> dic
     return {**row, "status": "ok", **fit}
 
 
+def _is_settled(outcome: Maximum | FitError | None) -> bool:
+    """Whether a search from other starting values would end the same way."""
+    return isinstance(outcome, Maximum) or (outcome is not None and outcome.reason == "separated")
+
+
 def _fit_small_groups(sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule) -> DataFrame:
     """Groups of bounded size: one shuffle, then each is fitted inside its task."""
     layout = BlockFormat.serving(sets, [spec])
@@ -114,8 +119,8 @@ def _fit_large_groups(
         cases = {slot: layout.census(total) for slot, total in totals.items()}
         admitted = [slot for slot in cases if rule.admits(cases[slot])]
         outcomes = {} if pooled is None else search(admitted, pooled[:-1] / pooled[-1])
-        failed = [slot for slot in admitted if not isinstance(outcomes.get(slot), Maximum)]
-        outcomes |= search(failed, np.zeros(terms))
+        unsettled = [slot for slot in admitted if not _is_settled(outcomes.get(slot))]
+        outcomes |= search(unsettled, np.zeros(terms))
     finally:
         cached.release()
     fits = (_row(segments[slot], cases[slot], outcomes.get(slot)) for slot in cases)

@@ -19,10 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tiny tables never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
             "spark.sql.codegen.cache.maxEntries": "3000",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time shows up any result that depends on the zone.
