@@ -21,6 +21,7 @@ from funnelfit.operators.choice.search import (
     FitError,
     Maximum,
     invert,
+    run_alone,
     run_together,
 )
 from funnelfit.operators.choice.sets import ChoiceSets
@@ -124,10 +125,7 @@ class Cases:
         )
 
     def _maximise(self, spec: ChoiceSpec, start: np.ndarray) -> Maximum:
-        [(_, outcome)] = self._search({"only": spec}, {"only": start})
-        if isinstance(outcome, FitError):
-            raise outcome
-        return outcome
+        return run_alone(search_from(spec, start), lambda at: self.evaluate({0: (spec, at)})[0])
 
     def _first_pass(self, specs: Mapping[str, ChoiceSpec]) -> dict[str, np.ndarray]:
         """Take the census and find starting values for the models that some task can fit.

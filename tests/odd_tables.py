@@ -11,7 +11,8 @@ from tests.support import at, write
 
 CHANNELS = [
     *("Affiliate", "Direct", "Email", "Organic", "SEM", "SEO", "Social") * 2,
-    *(None, None, "", "email", " SEM", "Réseau", "Réseau", "(none)", "a > b", "it's ${x}\\"),
+    *(None, None, "", "email", " SEM"),
+    *("R\u00e9seau", "Re\u0301seau", "(none)", "a > b", "it's ${x}\\"),
 ]
 PAGES = [None, "", "/", "/a?x=1", "/a?x=2?y", "?q", "/商品", "(none)"]
 FLAGS = [0, 0, 0, 0, 1, 1, None, 2]
@@ -24,12 +25,8 @@ SESSION_TIMES = [
     *(None, "", "0", "9999999999", "14818334440", "-1", "1.5", "2017-04-09", "2017-02-30 10:00:00"),
     *("2016-02-29 10:00:00", "2017-03-02 24:00:00", "2016-12-31 23:59:60", "2017-3-2 10:00:00"),
     *("2017-03-02T10:00:00", "2017-03-02 10:00:00 utc", "2017-03-02 10:00:00\n", " 1486401861  "),
-    *(
-        "0000-01-01 00:00:00",
-        "1582-10-10 00:00:00",
-        "2017-03-12 02:30:00 UTC",
-        "2017-13-01 00:00:00",
-    ),
+    *("0000-01-01 00:00:00", "1582-10-10 00:00:00"),
+    *("2017-03-12 02:30:00 UTC", "2017-13-01 00:00:00"),
 ]
 NUMBER_TEXTS = ["", "NA", "NaN", "Inf", "2d", "1f", "0x10", "２", " 2 ", "\t2", "+.5", "5.", "."]
 NUMBER_TEXTS += ["-1E-2", "1e", "1e999", "1_0"]
