@@ -112,3 +112,22 @@ def stop_before(document):
         patch.setattr(Folder, "publish", interrupted)
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+def lose_executor(spark):
+    """Forget all cached blocks and shuffle outputs, as Spark does when it loses their executor.
+
+    Returns the number of cached blocks that were lost.
+    """
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    blocks = environment.blockManager().master()
+
+    def cached():
+        return sum(status.rddBlocks().size() for status in blocks.getStorageStatus())
+
+    before = cached()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in context.getPersistentRDDs():
+        blocks.removeRdd(rdd, True)
+    return before - cached()

@@ -18,7 +18,7 @@ from funnelfit.queries.choice_tables import travel_sets
 from funnelfit.sources.tables import RAIL_CHOICES
 from funnelfit.studies import RAIL, RAIL_MODELS, TRAVEL_MODELS
 from tests import brute_force as brute
-from tests.support import assert_same_rows, by_key, frame, setting
+from tests.support import assert_same_rows, by_key, frame, lose_executor, setting
 
 RAIL_RANDOM = {"time": False, "change": False, "comfort": True}
 TRAVEL_RANDOM = {"duration": False, "transfers": False}
@@ -212,6 +212,18 @@ def test_a_dominant_panel_does_not_slow_the_fit_as_the_table_grows(
         assert fit_mixed(sets, RAIL_MODELS["mixed"], plain).iterations < 20
 
 
+def test_a_fit_with_a_heavy_panel_survives_a_lost_executor_at_every_step(spark, answers):
+    sets, spec = RAIL.sets(frame(spark, RAIL_CHOICES, answers)), replace(
+        RAIL_MODELS["mixed"], draws=30
+    )
+    lost_blocks = []
+    with setting(spark, HEAVY_ROWS_SETTING, "700"):
+        calm = fit_mixed(sets, spec)
+        shaken = fit_mixed(sets, spec, on_step=lambda _: lost_blocks.append(lose_executor(spark)))
+    assert min(lost_blocks) > 0
+    assert shaken.coefficients == pytest.approx(calm.coefficients, rel=1e-8)
+
+
 def test_starting_from_a_sample_changes_no_estimate(spark, monkeypatch):
     sets = RAIL.sets(frame(spark, RAIL_CHOICES, planted_answers([10] * 1200)))
     cold = fit_mixed(sets, RAIL_MODELS["mixed"])

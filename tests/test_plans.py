@@ -11,7 +11,7 @@ from funnelfit.plans.expansion import for_each_entry
 from funnelfit.queries import attribution, paths, scoring
 from funnelfit.queries.choice_tables import heating_sets
 from funnelfit.studies import HEATING_MODELS
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows, lose_executor, setting
 
 
 def physical_plan(rows, capsys):
@@ -74,6 +74,14 @@ def test_keys_beyond_the_heavy_list_lose_no_rows(lopsided, monkeypatch):
     assert_same_rows(skew.by_key(lopsided, "k", job), job(lopsided, skew.LightKeys("k")))
 
 
+@pytest.mark.usefixtures("skewed")
+def test_slices_of_heavy_users_survive_a_lost_executor(spark, odd_dir):
+    result = paths.conversion_paths(spark, odd_dir)
+    before = result.collect()
+    lose_executor(spark)
+    assert_same_rows(result.collect(), before)
+
+
 @pytest.mark.parametrize("most_inline", [1000, 2])
 def test_both_ways_of_filling_a_grid_agree(spark, most_inline):
     entries = [("a", 1.5), ("it's", None), (None, float("inf"))]
@@ -83,11 +91,11 @@ def test_both_ways_of_filling_a_grid_agree(spark, most_inline):
     assert for_each_entry(spark.range(4), dimension.limit(0)).isEmpty()
 
 
-def test_a_fit_survives_the_loss_of_its_cache(spark, odd_dir):
+def test_a_fit_survives_a_lost_executor(spark, odd_dir):
     specs = {"costs": HEATING_MODELS["costs"]}
     with Cases(heating_sets(spark, odd_dir), [*specs.values()]) as cases:
         before = cases.fit(specs)["costs"]
-        spark.catalog.clearCache()
+        assert lose_executor(spark) > 0
         assert cases.fit(specs)["costs"].coefficients == pytest.approx(before.coefficients)
 
 
