@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import TypedDict
 
@@ -51,6 +51,14 @@ class BlockFormat:
         used = tuple(sorted(attributes)), tuple(sorted(chooser_vars))
         return BlockFormat(tuple(sets.alternatives), *used, sets.complete)
 
+    def require(self, specs: Iterable[ChoiceSpec]) -> None:
+        """Refuse models that need a variable which is not packed."""
+        needed = {
+            n for spec in specs for n in (*spec.attributes, *spec.offsets, *spec.chooser_vars)
+        }
+        if missing := needed - {*self.attributes, *self.chooser_vars}:
+            raise ValueError(f"the cases were cached without {', '.join(sorted(missing))}")
+
     def rows(self, sets: ChoiceSets, *extra: str) -> DataFrame:
         """One row per situation, with the columns that ``pack`` reads and the ``extra`` ones."""
         identity = ["situation_id", "choice_index", *map(quoted, sets.chooser_vars)]

@@ -86,6 +86,7 @@ class Cases:
     ) -> dict[Hashable, Evaluation]:
         """The sums over all cases for several models and parameter vectors, in one pass."""
         requests = list(points.values())
+        self._format.require(spec for spec, _ in requests)
 
         def summands(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
             for block in blocks:
@@ -100,6 +101,7 @@ class Cases:
 
     def fit_each(self, specs: Mapping[str, ChoiceSpec]) -> Iterator[tuple[str, FittedModel]]:
         """Fit the models side by side and yield each as it converges; raises ``FitError``."""
+        self._format.require(specs.values())
         remaining = dict(specs)
         for name, outcome in self._search(specs, self._first_pass(specs) if specs else {}):
             if isinstance(outcome, Maximum):

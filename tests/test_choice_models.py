@@ -201,6 +201,12 @@ def test_unsound_specifications_are_refused(change):
         ChoiceSpec(**{"alternatives": ["a", "b", "c"], "attributes": ["x"], **change})
 
 
+def test_cached_cases_serve_only_the_variables_they_were_made_for(spark):
+    with Cases(pairs(spark, THREE_TO_ONE), [ONLY_X]) as cases:
+        with pytest.raises(ValueError, match="without y"):
+            cases.fit({"larger": BOTH})
+
+
 def test_a_column_is_not_silently_replaced(spark):
     with pytest.raises(ValueError, match="status"):
         PAIR.sets(spark.sql("SELECT 1 AS status"))
