@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 
 def cuts(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
@@ -28,7 +29,7 @@ def slabs(
 
 def utf8(strings: pa.Array) -> list[bytes]:
     """Arrow strings as bytes, without decoding them."""
-    return strings.cast(pa.large_binary()).to_pylist()
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -48,3 +49,15 @@ def int_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
     """One or more NumPy arrays as a column of ``array<int>``."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows, dtype=np.int32))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(words)), np.uint64, len(words))
+
+
+def scrambled(keys: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of unsigned 64-bit keys: the finaliser of SplitMix64."""
+    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
+    return keys ^ keys >> 31

@@ -36,6 +36,13 @@ def unpacked(rows: DataFrame) -> DataFrame:
     return rows.select("row.*")
 
 
+def with_text(rows: DataFrame, text: str) -> DataFrame:
+    """The input rows that ``packed`` put away, with the SQL ``text`` in place of their own."""
+    # As a generator's output, the new text is computed once however often later steps read it.
+    changed = rows.selectExpr("row", f"explode(array({text})) AS changed")
+    return unpacked(changed.select(F.col("row").withField("text", F.col("changed")).alias("row")))
+
+
 def join_side(rows: DataFrame, purpose: str, entries: str = "count(*)") -> DataFrame:
     """Stage the smaller side of a join, and broadcast it only if it is measured to be small.
 

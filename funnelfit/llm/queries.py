@@ -8,8 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelfit.functions.sql import literal, named, one_of
 from funnelfit.llm import decontamination, pieces, quality_rules, secret_scan, simhash
+from funnelfit.llm.html_extraction import extract_main_text
+from funnelfit.llm.language_model import score_documents
+from funnelfit.llm.personal_data import find_personal_data
+from funnelfit.llm.personal_kinds import BASE_KINDS
+from funnelfit.llm.quality_classifier import train_quality_model
 from funnelfit.llm.spans import count_where, listed
-from funnelfit.llm.tables import BENCHMARK, DOCUMENTS, load_spread
+from funnelfit.llm.tables import BENCHMARK, DOCUMENTS, PAGES, load_spread
+from funnelfit.llm.url_filter import UrlRule, domains_with_terms, judge_urls
+
+CRAWL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +87,38 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability and perplexity under a trigram model of six in seven."""
+    scores = score_documents(load_spread(DOCUMENTS, spark, data_dir))
+    return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the boilerplate around it."""
+    return extract_main_text(load_spread(PAGES, spark, data_dir)).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_repeated_blocks"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page allowed or blocked, by the crawl's rules or else by its domain's name."""
+    pages = PAGES.load(spark, data_dir)
+    return judge_urls(pages, domains_with_terms(pages), CRAWL_RULES)
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    found = find_personal_data(load_spread(DOCUMENTS, spark, data_dir))
+    digests = _span_digests("found", [kind.name for kind in BASE_KINDS])
+    return found.toDF("doc_id", "found").select("doc_id", *named(**digests))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, under a scorer trained on weak labels."""
+    docs = load_spread(DOCUMENTS, spark, data_dir)
+    return train_quality_model(docs).score(docs)
+
+
 def _span_digests(spans: str, base_kinds: Sequence[str]) -> dict[str, str]:
     base = f"filter({spans}, s -> {one_of('s.kind', base_kinds)})"
     return {

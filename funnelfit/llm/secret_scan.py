@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelfit.functions.sql import first_label, literal, named, record
-from funnelfit.llm.frames import join_side, keyed_texts, packed, unpacked
+from funnelfit.llm.frames import join_side, keyed_texts, packed, with_text
 from funnelfit.llm.spans import let, matches, replaced
 from funnelfit.plans.staging import staged
 
@@ -110,11 +109,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with the values that ``find_secrets`` reports replaced. Nothing else changes."""
     values = f"transform(secrets, s -> {record(start='s.value_start', end='s.value_end')})"
-    text = F.expr(replaced("row.text", f"sort_array({values})", literal(placeholder)))
     found = packed(docs).join(_secrets_by_document(docs, scan), "doc_key", "left")
-    # The generator keeps later steps that read the text twice from redacting it twice.
-    found = found.select("row", F.explode(F.array(text)).alias("redacted"))
-    return unpacked(found.select(F.col("row").withField("text", F.col("redacted")).alias("row")))
+    return with_text(found, replaced("row.text", f"sort_array({values})", literal(placeholder)))
 
 
 def _secrets_by_document(docs: DataFrame, scan: SecretScan) -> DataFrame:
