@@ -46,7 +46,8 @@ def _flagged_sessions(spark: SparkSession, data_dir: str, key: str) -> DataFrame
 
 def _conversions(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     sessions = _flagged_sessions(spark, data_dir, key)
-    return frames.aggregate_columns(sessions, lambda flag: F.zeroifnull(F.sum(flag)), [key])
+    converts = frames.map_columns(sessions, lambda flag: flag.eqNullSafe(1).cast("int"), [key])
+    return frames.aggregate_columns(converts, F.sum, [key])
 
 
 def _session_at_end(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
@@ -131,12 +132,12 @@ def milestone_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sum_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signups and purchases per channel, 0 where all flags are missing."""
+    """Signups and purchases per channel. Only a flag of 1 counts."""
     return _conversions(spark, data_dir, "channel")
 
 
 def sum_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signups and purchases per user, 0 where all flags are missing."""
+    """Signups and purchases per user. Only a flag of 1 counts."""
     return _conversions(spark, data_dir, "id")
 
 

@@ -9,8 +9,8 @@ from funnelfit.queries.choice_tables_sql import (
 )
 from funnelfit.queries.ingest_sql import READABLE_FEED, TYPED_FEED, TYPED_UPLOADS
 
-_CONVERSIONS = """coalesce(sum(kpi_signup), 0)::BIGINT AS kpi_signup,
-    coalesce(sum(kpi_purchase), 0)::BIGINT AS kpi_purchase"""
+_CONVERSIONS = """count(*) FILTER (kpi_signup = 1) AS kpi_signup,
+    count(*) FILTER (kpi_purchase = 1) AS kpi_purchase"""
 
 _SESSION_AT_END = """
 SELECT id, ts AS session_timestamp, session_id, channel FROM visits
