@@ -18,7 +18,7 @@ from funnelfit.operators.choice.mixed import fit_mixed
 from funnelfit.operators.choice.model import FittedModel
 from funnelfit.operators.choice.scoring import score_offers
 from funnelfit.operators.choice.sets import ChoiceSets, WideLayout
-from funnelfit.operators.choice.shares import predicted_shares
+from funnelfit.operators.choice.shares import share_comparison
 from funnelfit.operators.choice.spec import INTERCEPT, ChoiceSpec
 from funnelfit.plans.concurrency import concurrently
 from funnelfit.sources.models import ModelStore
@@ -58,24 +58,36 @@ def _quarantine(layout: WideLayout, table: DataFrame, output: str) -> None:
     StoredTable(table.sparkSession, f"{output}/quarantine").replace(layout.rejected(table))
 
 
-def _estimates(models: Mapping[str, FittedModel]) -> Iterator[Measure]:
+def estimate_measures(models: Mapping[str, FittedModel]) -> Iterator[Measure]:
+    """Each model's estimates and log-likelihood."""
     for name, model in models.items():
         yield from ((name, "estimate", term, value) for term, value in model.coefficients.items())
         yield name, "fit", "log_likelihood", model.log_likelihood
 
 
-def _store_report(measures: Iterable[Measure], shares: DataFrame, output: str) -> DataFrame:
-    spark = shares.sparkSession
+def error_measures(models: Mapping[str, FittedModel]) -> Iterator[Measure]:
+    """The standard errors of each model's estimates."""
+    for name, model in models.items():
+        yield from ((name, "std_error", t, model.std_error({t: 1})) for t in model.spec.terms)
+
+
+def share_measures(cases: Cases, models: Mapping[str, FittedModel]) -> Iterator[Measure]:
+    """Each model's predicted shares."""
+    for row in share_comparison(cases, models):
+        yield row["model"], "share", row["alt"], row["predicted_share"]
+
+
+def store_report(spark: SparkSession, measures: Iterable[Measure], output: str) -> DataFrame:
+    """Replace the table ``report`` by one row per model, measure and item."""
     rows = (dict(zip(("model", "measure", "item", "value"), measure)) for measure in measures)
     report = result_table(spark, rows, "model string, measure string, item string, value double")
-    report = report.union(shares.selectExpr("model", "'share'", "alt", "predicted_share"))
     return StoredTable(spark, f"{output}/report").replace(report.coalesce(1)).read()
 
 
 def _heating_measures(models: Mapping[str, FittedModel], cases: Cases) -> Iterator[Measure]:
-    yield from _estimates(models)
-    for name, model in models.items():
-        yield from ((name, "std_error", t, model.std_error({t: 1})) for t in model.spec.terms)
+    yield from estimate_measures(models)
+    yield from error_measures(models)
+    yield from share_measures(cases, {name: models[name] for name in ("costs", "intercepts")})
     for name in ("costs", "intercepts"):
         ratio = inference.willingness_to_pay(models[name], "operating_cost", "install_cost")
         yield name, "wtp", "operating_cost", ratio["wtp"]
@@ -101,9 +113,7 @@ def heating_study(spark: SparkSession, choices: str, output: str) -> DataFrame:
     def study() -> DataFrame:
         with Cases(sets, list(HEATING_MODELS.values())) as cases:
             models = fit_and_save(cases, HEATING_MODELS, ModelStore(spark, f"{output}/models"))
-            measures = list(_heating_measures(models, cases))
-        del models["income"]
-        return _store_report(measures, predicted_shares(sets, models), output)
+            return store_report(spark, _heating_measures(models, cases), output)
 
     report, *_ = concurrently(
         spark,
@@ -132,19 +142,21 @@ def cooling_study(spark: SparkSession, choices: str, output: str) -> DataFrame:
     def study() -> DataFrame:
         with Cases(sets, list(COOLING_MODELS.values())) as cases:
             models = fit_and_save(cases, COOLING_MODELS, ModelStore(spark, f"{output}/models"))
-        measures = list(_estimates(models))
+            measures = list(share_measures(cases, {"nested": models["nested"]}))
+        measures += estimate_measures(models)
         for rival in ("flat", "gas"):
             test = inference.likelihood_ratio_test(models[rival], models["nested"])
             measures.append(("nested", "lr", rival, test["statistic"]))
-        return _store_report(measures, predicted_shares(sets, {"nested": models["nested"]}), output)
+        return store_report(spark, measures, output)
 
     report, _ = concurrently(spark, study, lambda: _quarantine(COOLING, households, output))
     return report
 
 
-def _resume_mixed(
+def resume_mixed(
     sets: ChoiceSets, name: str, spec: ChoiceSpec, plain: FittedModel, store: ModelStore
 ) -> FittedModel:
+    """A mixed logit, loaded if an earlier run finished it and else fitted from its last step."""
     saved = store.load(name)
     if saved and (saved.spec, saved.cases) == (spec, plain.cases):
         return saved
@@ -171,7 +183,7 @@ def rail_study(spark: SparkSession, choices: str, output: str) -> DataFrame:
     def fit() -> dict[str, FittedModel]:
         with Cases(sets, [RAIL_MODELS["fixed"]]) as cases:
             models = fit_and_save(cases, {"fixed": RAIL_MODELS["fixed"]}, store)
-        mixed = _resume_mixed(sets, "mixed", RAIL_MODELS["mixed"], models["fixed"], store)
+        mixed = resume_mixed(sets, "mixed", RAIL_MODELS["mixed"], models["fixed"], store)
         return {**models, "mixed": mixed}
 
     models, _ = concurrently(spark, fit, lambda: _quarantine(RAIL, answers, output))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import as_rows, literal, named, one_of, record
-from funnelfit.operators.attribution.journeys import touches, user_milestones
+from funnelfit.operators.attribution.journeys import channel_visits, milestones_of_visits, touches
 from funnelfit.operators.attribution.models import MAIN_CHANNELS
-from funnelfit.plans.skew import by_key
+from funnelfit.plans.skew import KeySteps, by_key
 
 
 def _findings(rows: DataFrame, **checks: str) -> DataFrame:
@@ -22,36 +21,33 @@ def audit_inputs(
     sessions: DataFrame, funnel: DataFrame, channels: Sequence[str] = MAIN_CHANNELS
 ) -> DataFrame:
     """Count copies, odd channels, tied sessions and milestones that the log does not bear out."""
-    per_instant = named(
-        sessions="count(*)",
-        copies="sum(count - 1)",
-        no_channel="count_if(channel IS NULL)",
-        unlisted=f"count_if(NOT {one_of('channel', [None, *channels])})",
-    )
-    instants = by_key(
-        touches(sessions),
-        "id",
-        lambda rows, _: rows.groupBy(rows.columns).count().groupBy("id", "ts").agg(*per_instant),
+
+    def per_user(rows: DataFrame, _: KeySteps) -> DataFrame:
+        counted = rows.groupBy(rows.columns).count()
+        visits = channel_visits(counted, "ts", copies="sum(count - 1)")
+        tied = "sum(sessions) OVER (PARTITION BY id, ts) > 1 AS tied"
+        return milestones_of_visits(
+            visits.selectExpr("*", tied),
+            funnel,
+            copies="sum(copies)",
+            no_channel="sum(IF(channel IS NULL, sessions, 0))",
+            unlisted=f"sum(IF({one_of('channel', [None, *channels])}, 0, sessions))",
+            tied="sum(IF(tied, sessions, 0))",
+        )
+
+    of_users = _findings(
+        by_key(touches(sessions), "id", per_user),
+        repeated_rows="sum(copies)",
+        null_channel="sum(no_channel)",
+        unlisted_channel="sum(unlisted)",
+        tied_sessions="sum(tied)",
+        funnel_without_sessions="-count(in_funnel)",
+        users_without_funnel="count_if(in_funnel IS NULL)",
+        lead_unvisited="count(lead_channel) - count(lead_at)",
+        opportunity_unvisited="count(opportunity_channel) - count(opportunity_at)",
+        opportunity_without_lead="count(IF(lead_channel IS NULL, opportunity_channel, NULL))",
+        opportunity_before_lead="count_if(opportunity_at < lead_at)",
     )
-    parts = [
-        _findings(
-            instants,
-            repeated_rows="sum(copies)",
-            null_channel="sum(no_channel)",
-            unlisted_channel="sum(unlisted)",
-            tied_sessions="sum(IF(sessions > 1, sessions, 0))",
-        ),
-        # The funnel's rows, less those that the next part matches with a user of the log.
-        _findings(funnel, funnel_without_sessions="count(*)"),
-        _findings(
-            user_milestones(sessions, funnel),
-            funnel_without_sessions="-count(in_funnel)",
-            users_without_funnel="count_if(in_funnel IS NULL)",
-            lead_unvisited="count(lead_channel) - count(lead_at)",
-            opportunity_unvisited="count(opportunity_channel) - count(opportunity_at)",
-            opportunity_without_lead="count(IF(lead_channel IS NULL, opportunity_channel, NULL))",
-            opportunity_before_lead="count_if(opportunity_at < lead_at)",
-        ),
-    ]
-    stacked = reduce(DataFrame.union, parts)
+    # The funnel's rows, less those that were matched with a user of the log above.
+    stacked = of_users.union(_findings(funnel, funnel_without_sessions="count(*)"))
     return stacked.groupBy("check_name").agg(*named(findings="sum(findings)"))

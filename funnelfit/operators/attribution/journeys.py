@@ -103,15 +103,18 @@ def sessions_before_cutoff(sessions: DataFrame, funnel: DataFrame) -> DataFrame:
     )
 
 
-def channel_visits(distinct_touches: DataFrame) -> DataFrame:
-    """Per user and channel, the number of sessions and the first and last. Works on streams."""
-    return distinct_touches.groupBy("id", "channel").agg(
-        *named(sessions="count(*)", first_visit=f"min({_VISIT})", last_visit=f"max({_VISIT})")
-    )
+def channel_visits(distinct_touches: DataFrame, *by: str, **totals: str) -> DataFrame:
+    """Per user, channel and ``by``: the sessions, the first and last, and further ``totals``.
+
+    Works on streams.
+    """
+    ends = {"first_visit": f"min({_VISIT})", "last_visit": f"max({_VISIT})"}
+    groups = distinct_touches.groupBy("id", "channel", *by)
+    return groups.agg(*named(sessions="count(*)", **ends, **totals))
 
 
-def milestones_of_visits(visits: DataFrame, funnel: DataFrame) -> DataFrame:
-    """Reduce ``channel_visits`` to the rows of ``user_milestones``."""
+def milestones_of_visits(visits: DataFrame, funnel: DataFrame, **totals: str) -> DataFrame:
+    """Reduce ``channel_visits`` to the rows of ``user_milestones``, with further ``totals``."""
     times = _times_on_funnel_channels("first_visit.ts")
     return (
         visits.join(_funnel_channels(funnel, "true AS in_funnel"), "id", "left")
@@ -124,6 +127,7 @@ def milestones_of_visits(visits: DataFrame, funnel: DataFrame) -> DataFrame:
                 purchase_channel="max_by(channel, last_visit)",
                 purchase_at="max(last_visit.ts)",
                 **{name: f"min({sql})" for name, sql in times.items()},
+                **totals,
             )
         )
     )

@@ -69,7 +69,7 @@ def milestone_grid(
 
     users = staged(over_journeys(sessions, funnel, summarise), "user-visits")
     channels = users.selectExpr(f"explode(array({', '.join(milestones)})) AS channel")
-    return for_each_entry(users, channels.dropna().distinct()).selectExpr(
+    return for_each_entry(users, "id", channels.dropna().distinct()).selectExpr(
         "id",
         "channel",
         f"{literal(model.weight)} * {model.milestones_on('channel')} AS raw_score",

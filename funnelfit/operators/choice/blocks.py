@@ -20,12 +20,13 @@ class Block(TypedDict):
     """Some situations as arrays, with situations along the last axis.
 
     Only differences in utility matter, so attributes are stored as ``gaps`` to the chosen
-    alternative. That keeps their precision when every cost of a situation is huge.
+    alternative's ``levels``. That keeps their precision when every cost of a situation is huge.
     """
 
     choice: np.ndarray
     offered: np.ndarray
     gaps: dict[str, np.ndarray]
+    levels: dict[str, np.ndarray]
     chooser_vars: dict[str, np.ndarray]
     census: np.ndarray
 
@@ -44,7 +45,7 @@ class BlockFormat:
         """The format with just the variables that some models use."""
         if any(spec.alternatives != tuple(sets.alternatives) for spec in specs):
             raise ValueError("a model must list the alternatives as its choice sets do")
-        attributes = {name for spec in specs for name in (*spec.attributes, *spec.offsets)}
+        attributes = {name for spec in specs for name in spec.all_attributes}
         chooser_vars = {name for spec in specs for name in spec.chooser_vars}
         if missing := (attributes - set(sets.cells)) | (chooser_vars - set(sets.chooser_vars)):
             raise ValueError(f"the choice sets lack {', '.join(sorted(missing))}")
@@ -53,9 +54,7 @@ class BlockFormat:
 
     def require(self, specs: Iterable[ChoiceSpec]) -> None:
         """Refuse models that need a variable which is not packed."""
-        needed = {
-            n for spec in specs for n in (*spec.attributes, *spec.offsets, *spec.chooser_vars)
-        }
+        needed = {name for spec in specs for name in (*spec.all_attributes, *spec.chooser_vars)}
         if missing := needed - {*self.attributes, *self.chooser_vars}:
             raise ValueError(f"the cases were cached without {', '.join(sorted(missing))}")
 
@@ -88,10 +87,11 @@ class BlockFormat:
         choice = column("choice_index")
         everything = np.ones((len(self.alternatives), len(choice)), dtype=bool)
         offered = everything if self.complete else by_alternative("is_offered")
-        gaps = {}
+        gaps, levels = {}, {}
         for a, name in enumerate(self.attributes):
             values = by_alternative(f"attribute{a}_")
-            gaps[name] = (values - values[choice, np.arange(len(choice))]) * offered
+            levels[name] = values[choice, np.arange(len(choice))]
+            gaps[name] = (values - levels[name]) * offered
         # The checksum travels as bits, whose sums over blocks stay exact as doubles.
         checksum = np.bitwise_xor.reduce(column("checksum"), keepdims=True)
         census = [
@@ -103,6 +103,7 @@ class BlockFormat:
             "choice": choice,
             "offered": offered,
             "gaps": gaps,
+            "levels": levels,
             "chooser_vars": {
                 name: column(f"chooser{c}") for c, name in enumerate(self.chooser_vars)
             },
@@ -128,9 +129,12 @@ def design(spec: ChoiceSpec, block: Block) -> tuple[np.ndarray, np.ndarray]:
     for k, name in enumerate(spec.attributes):
         gaps[k] = block["gaps"][name]
     for k, (alt, variable) in enumerate(spec.own_terms.values(), len(spec.attributes)):
-        own = np.eye(len(offered))[spec.alternatives.index(alt)]
+        place = spec.alternatives.index(alt)
+        own = np.eye(len(offered))[place]
         np.subtract(own[:, None], own[block["choice"]], out=gaps[k])
-        if variable != INTERCEPT:
+        if variable in spec.alt_attributes:
+            gaps[k] *= block["levels"][variable] + block["gaps"][variable][place]
+        elif variable != INTERCEPT:
             gaps[k] *= block["chooser_vars"][variable]
     offset = np.where(offered, 0.0, -np.inf)
     for name, coefficient in spec.offsets.items():

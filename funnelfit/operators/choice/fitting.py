@@ -6,15 +6,21 @@ data, which serves all models being fitted and returns a gradient and two small
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from contextlib import suppress
+from functools import partial
 from itertools import chain, islice
 
 import numpy as np
 
 from funnelfit.operators.choice.blocks import Block, BlockFormat
-from funnelfit.operators.choice.likelihood import evaluate_block, fit_in_task, search_from
-from funnelfit.operators.choice.model import Census, FittedModel
+from funnelfit.operators.choice.likelihood import (
+    block_probabilities,
+    evaluate_block,
+    fit_in_task,
+    search_from,
+)
+from funnelfit.operators.choice.model import Census, ChoiceModel, FittedModel
 from funnelfit.operators.choice.search import (
     ROUGH,
     Evaluation,
@@ -99,25 +105,62 @@ class Cases:
             for slot, (key, (_, point)) in enumerate(points.items())
         }
 
+    def shares(
+        self, markets: Mapping[Hashable, tuple[ChoiceModel, Collection[str]]]
+    ) -> dict[Hashable, dict[str, float]]:
+        """Each alternative's mean probability, for models with some withdrawn, in one pass."""
+        requests = list(markets.values())
+        self._format.require(model.spec for model, _ in requests)
+
+        def summands(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+            for block in blocks:
+                for slot, (model, withdrawn) in enumerate(requests):
+                    yield slot, block_probabilities(model, block, withdrawn).sum(1)
+
+        totals, alternatives = self._blocks.total(summands), self._format.alternatives
+        return {
+            key: dict(zip(alternatives, (totals[slot] / self.census.situations).tolist()))
+            for slot, key in enumerate(markets)
+        }
+
     def fit_each(self, specs: Mapping[str, ChoiceSpec]) -> Iterator[tuple[str, FittedModel]]:
-        """Fit the models side by side and yield each as it converges; raises ``FitError``."""
+        """Fit the models side by side and yield each as it converges; raises ``FitError``.
+
+        A nested likelihood may have several maxima, so its search starts from the plain logit of
+        all cases, which has only one.
+        """
         self._format.require(specs.values())
-        remaining = dict(specs)
-        for name, outcome in self._search(specs, self._first_pass(specs) if specs else {}):
+        plains = {repr(spec.plain()): spec.plain() for spec in specs.values()}
+        starts, failures = {}, []
+        for key, maximum in self._fit_plain(plains):
+            for name in (name for name, spec in specs.items() if repr(spec.plain()) == key):
+                if specs[name].dissimilarity_terms:
+                    starts[name] = maximum.estimates
+                else:
+                    yield name, fitted_model(specs[name], maximum, self.census)
+        for name, outcome in self._search(specs, starts):
             if isinstance(outcome, Maximum):
-                yield name, fitted_model(remaining.pop(name), outcome, self.census)
-        # Only a search from zero can tell why a model has no maximum.
-        for name, spec in remaining.items():
-            maximum = self._maximise(spec.plain(), np.zeros(len(spec.utility_terms)))
-            if spec.dissimilarity_terms:
-                maximum = self._maximise(spec, maximum.estimates)
-            yield name, fitted_model(spec, maximum, self.census)
+                yield name, fitted_model(specs[name], outcome, self.census)
+            else:
+                failures.append(outcome)
+        if failures:
+            raise failures[0]
 
     def fit(self, specs: Mapping[str, ChoiceSpec]) -> dict[str, FittedModel]:
         """The fitted models, in the order of their specifications."""
         models = dict(self.fit_each(specs))
         return {name: models[name] for name in specs}
 
+    def _fit_plain(self, specs: Mapping[str, ChoiceSpec]) -> Iterator[tuple[str, Maximum]]:
+        remaining = dict(specs)
+        for key, outcome in self._search(specs, self._first_pass(specs) if specs else {}):
+            if isinstance(outcome, Maximum):
+                del remaining[key]
+                yield key, outcome
+        # Only a search from zero can tell why a model has no maximum.
+        for key, spec in remaining.items():
+            yield key, self._maximise(spec, np.zeros(len(spec.terms)))
+
     def _search(
         self, specs: Mapping[str, ChoiceSpec], starts: Mapping[str, np.ndarray]
     ) -> Iterator[tuple[str, Maximum | FitError]]:
@@ -130,7 +173,7 @@ class Cases:
         return run_alone(search_from(spec, start), lambda at: self.evaluate({0: (spec, at)})[0])
 
     def _first_pass(self, specs: Mapping[str, ChoiceSpec]) -> dict[str, np.ndarray]:
-        """Take the census and find starting values for the models that some task can fit.
+        """Take the census and find starting values for the plain logits that some task can fit.
 
         Each task fits its first blocks, and the results are averaged by their information. That
         lands so near the maximum that about three full passes do the work of a dozen.
@@ -141,7 +184,7 @@ class Cases:
                 return
             for slot, spec in enumerate(specs.values()):
                 with suppress(FitError):
-                    local = fit_in_task(spec, first, ROUGH)
+                    local = fit_in_task(spec, first, partial(search_from, tolerance=ROUGH))
                     weight = local.sums.information
                     yield slot, np.vstack([weight @ local.estimates, weight]).ravel()
             for block in chain(first, blocks):

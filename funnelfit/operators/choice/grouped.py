@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
@@ -13,11 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from funnelfit.functions.sql import one_of, or_none_label, place_among
+from funnelfit.functions.sql import as_rows, literal, one_of, or_none_label, place_among, record
 from funnelfit.operators.choice.blocks import Block, BlockFormat
-from funnelfit.operators.choice.likelihood import evaluate_block, fit_in_task, search_from
+from funnelfit.operators.choice.likelihood import (
+    SearchMethod,
+    evaluate_block,
+    fit_in_task,
+    search_from,
+)
 from funnelfit.operators.choice.model import Census
-from funnelfit.operators.choice.search import Evaluation, FitError, Maximum, run_together
+from funnelfit.operators.choice.search import (
+    Evaluation,
+    FitError,
+    Maximum,
+    damped_newton,
+    run_together,
+)
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans.passes import CachedBlocks, packed
@@ -58,7 +69,9 @@ def _is_settled(outcome: Maximum | FitError | None) -> bool:
     return isinstance(outcome, Maximum) or (outcome is not None and outcome.reason == "separated")
 
 
-def _fit_small_groups(sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule) -> DataFrame:
+def _fit_small_groups(
+    sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule, method: SearchMethod
+) -> DataFrame:
     """Groups of bounded size: one shuffle, then each is fitted inside its task."""
     layout = BlockFormat.serving(sets, [spec])
     schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
@@ -67,7 +80,7 @@ def _fit_small_groups(sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule) -> Da
         blocks = list(packed(group.to_batches(), layout.pack))
         cases = layout.census(sum(block["census"] for block in blocks))
         try:
-            outcome = fit_in_task(spec, blocks) if rule.admits(cases) else None
+            outcome = fit_in_task(spec, blocks, method) if rule.admits(cases) else None
         except FitError as failure:
             outcome = failure
         return pa.Table.from_pylist([_row(group["segment"][0].as_py(), cases, outcome)], schema)
@@ -76,7 +89,7 @@ def _fit_small_groups(sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule) -> Da
 
 
 def _fit_large_groups(
-    sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule, segments: list[str]
+    sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule, method: SearchMethod, segments: list[str]
 ) -> DataFrame:
     """A bounded number of groups of any size: all advance in step, with one pass per step."""
     layout = BlockFormat.serving(sets, [spec])
@@ -95,7 +108,8 @@ def _fit_large_groups(
         for number, by_slot in enumerate(blocks):
             if number == 0:
                 with suppress(FitError):
-                    yield -1, np.append(fit_in_task(spec, [*by_slot.values()]).estimates, 1.0)
+                    local = fit_in_task(spec, [*by_slot.values()], method)
+                    yield -1, np.append(local.estimates, 1.0)
             yield from ((slot, block["census"]) for slot, block in by_slot.items())
 
     def evaluate(points: dict[int, np.ndarray]) -> dict[int, Evaluation]:
@@ -110,7 +124,7 @@ def _fit_large_groups(
         return {slot: Evaluation.from_flat(totals[slot], terms) for slot in points}
 
     def search(slots: list[int], start: np.ndarray) -> dict[int, Maximum | FitError]:
-        return dict(run_together({slot: search_from(spec, start) for slot in slots}, evaluate))
+        return dict(run_together({slot: method(spec, start) for slot in slots}, evaluate))
 
     cached = CachedBlocks(rows.coalesce(tasks).sortWithinPartitions("slot"), pack, tasks)
     try:
@@ -128,7 +142,11 @@ def _fit_large_groups(
 
 
 def fit_by_group(
-    sets: ChoiceSets, spec: ChoiceSpec, segment: str, rule: GroupRule = GroupRule()
+    sets: ChoiceSets,
+    spec: ChoiceSpec,
+    segment: str,
+    rule: GroupRule = GroupRule(),
+    method: SearchMethod = search_from,
 ) -> DataFrame:
     """Fit a plain logit on the usable situations of each value of the SQL text ``segment``.
 
@@ -141,8 +159,35 @@ def fit_by_group(
     small = sets.usable().with_columns(segment=or_none_label(f"string({segment})"))
     parts = []
     while large := find_heavy_keys(small.frame, "segment"):
-        parts.append(_fit_large_groups(small.where(one_of("segment", large)), spec, rule, large))
+        members = small.where(one_of("segment", large))
+        parts.append(_fit_large_groups(members, spec, rule, method, large))
         small = small.where(f"NOT {one_of('segment', large)}")
         if len(large) < MOST_HEAVY_KEYS:
             break
-    return reduce(DataFrame.union, parts, _fit_small_groups(small, spec, rule))
+    return reduce(DataFrame.union, parts, _fit_small_groups(small, spec, rule, method))
+
+
+def calibrate_by_group(
+    sets: ChoiceSets, effects: Mapping[str, float], base: str, segment: str, least_choices: int = 1
+) -> DataFrame:
+    """Per ``segment`` and ``alt``, the ``intercept`` at which given effects match observed shares.
+
+    These are the maximum-likelihood intercepts with the effects held fixed. They exist, however
+    large the attributes, where all alternatives are on offer and each is chosen. Groups in which
+    one is chosen less than ``least_choices`` times have no rows, and a failed search is an error.
+    """
+    spec = ChoiceSpec(sets.alternatives, intercepts=True, base=base, offsets=effects)
+    rule = GroupRule(least_choices=max(least_choices, 1))
+    fits = fit_by_group(sets, spec, segment, rule, lambda _, start: damped_newton(start))
+    solved = "IF(status = 'ok', estimates, raise_error(concat(status, ' fit of ', segment)))"
+    intercepts = {alt: f"{solved}[{k}]" for k, (alt, _) in enumerate(spec.own_terms.values())}
+    rows = (
+        record(
+            alt=literal(alt),
+            situations="situations",
+            observed_share=f"chosen[{j}] / situations",
+            intercept=intercepts.get(alt, "0D"),
+        )
+        for j, alt in enumerate(spec.alternatives)
+    )
+    return fits.where("status != 'too_small'").selectExpr("segment", as_rows(rows))

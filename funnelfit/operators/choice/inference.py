@@ -69,15 +69,23 @@ def fit_statistics(model: FittedModel, constants_only: FittedModel | None = None
         "mcfadden_r2": None,
         "lr_statistic": None,
         "lr_df": None,
+        "lr_p_value": None,
         "iterations": model.iterations,
     }
     if spec.intercepts and baseline:
         row["mcfadden_r2"] = 1 - model.log_likelihood / baseline
         row["lr_statistic"] = 2 * (model.log_likelihood - baseline)
         row["lr_df"] = len(spec.terms) - (len(spec.alternatives) - 1)
+        row["lr_p_value"] = chi_square_p_value(row["lr_statistic"], row["lr_df"])
     return row
 
 
+def summary_rows(model: FittedModel, constants_only: FittedModel | None = None) -> list[dict]:
+    """``coefficient_rows``, each with the model's ``fit_statistics``."""
+    statistics = fit_statistics(model, constants_only)
+    return [row | statistics for row in coefficient_rows(model)]
+
+
 def willingness_to_pay(model: FittedModel, attribute: str, cost: str) -> dict:
     """The attribute's coefficient over the cost's, with its delta-method standard error."""
     if cost in model.spec.random or model.spec.random.get(attribute) == "lognormal":

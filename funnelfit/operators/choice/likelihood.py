@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 import numpy as np
 
 from funnelfit.operators.choice.blocks import Block, design
+from funnelfit.operators.choice.model import ChoiceModel
 from funnelfit.operators.choice.search import (
     PRECISE,
     Evaluation,
@@ -17,6 +18,8 @@ from funnelfit.operators.choice.search import (
 )
 from funnelfit.operators.choice.spec import ChoiceSpec
 
+SearchMethod = Callable[[ChoiceSpec, np.ndarray], Search]
+
 
 def softmax(values: np.ndarray, axis: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Shares and log-sum along an axis. If all values are minus infinity, the shares are 0."""
@@ -101,6 +104,22 @@ def evaluate_block(spec: ChoiceSpec, block: Block, point: np.ndarray) -> Evaluat
         return _plain(gaps, offset, point)
 
 
+def block_probabilities(model: ChoiceModel, block: Block, withdrawn: Collection[str]) -> np.ndarray:
+    """Probabilities by alternative and situation, once some alternatives are not on offer."""
+    spec = model.spec
+    gaps, offset = design(spec, block)
+    utility = np.tensordot(model.vector[: len(gaps)], gaps, 1) + offset
+    utility[[alt in withdrawn for alt in spec.alternatives]] = -np.inf
+    within, nest_of, values = np.empty_like(utility), np.empty(len(utility), int), []
+    for number, (nest, members) in enumerate((spec.nests or {None: spec.alternatives}).items()):
+        places = [spec.alternatives.index(alt) for alt in members]
+        scale = model.coefficients.get(spec.dissimilarity_terms.get(nest), 1.0)
+        within[places], log_sum = softmax(utility[places] / scale)
+        nest_of[places] = number
+        values.append(scale * log_sum)
+    return within * softmax(np.array(values))[0][nest_of]
+
+
 def search_from(spec: ChoiceSpec, start: np.ndarray, tolerance: float = PRECISE) -> Search:
     """A search for a plain or nested logit. Dissimilarities that ``start`` lacks begin at 1."""
     start = np.concatenate([start, np.ones(len(spec.terms) - len(start))])
@@ -108,15 +127,11 @@ def search_from(spec: ChoiceSpec, start: np.ndarray, tolerance: float = PRECISE)
     return newton(start, not spec.dissimilarity_terms, dissimilarities, tolerance)
 
 
-def fit_in_task(spec: ChoiceSpec, blocks: Sequence[Block], tolerance: float = PRECISE) -> Maximum:
-    """Fit a model on the few blocks that one task holds."""
-
-    def fit(model: ChoiceSpec, start: np.ndarray) -> Maximum:
-        def evaluate(point: np.ndarray) -> Evaluation:
-            total = sum(evaluate_block(model, block, point).flat() for block in blocks)
-            return Evaluation.from_flat(total, len(point))
+def fit_in_task(spec: ChoiceSpec, blocks: Sequence[Block], search: SearchMethod) -> Maximum:
+    """Fit a plain logit on the few blocks that one task holds."""
 
-        return run_alone(search_from(model, start, tolerance), evaluate)
+    def evaluate(point: np.ndarray) -> Evaluation:
+        total = sum(evaluate_block(spec, block, point).flat() for block in blocks)
+        return Evaluation.from_flat(total, len(point))
 
-    plain = fit(spec.plain(), np.zeros(len(spec.utility_terms)))
-    return fit(spec, plain.estimates) if spec.dissimilarity_terms else plain
+    return run_alone(search(spec, np.zeros(len(spec.terms))), evaluate)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -11,18 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import in_sample, one_of, place_among, quoted
+from funnelfit.functions.sql import one_of, place_among, quoted
 from funnelfit.operators.choice.blocks import BlockFormat
 from funnelfit.operators.choice.fitting import fit_logit, fitted_model
 from funnelfit.operators.choice.model import ChoiceModel, FittedModel
-from funnelfit.operators.choice.search import (
-    ROUGH,
-    Evaluation,
-    FitError,
-    Maximum,
-    newton,
-    run_alone,
-)
+from funnelfit.operators.choice.search import ROUGH, Evaluation, Maximum, newton, run_alone
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.simulation import (
     POINT_SETS,
@@ -40,9 +32,6 @@ from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.skew import LightKeys, find_heavy_keys
 from funnelfit.sources.results import result_table
 
-# A larger table gets its starting values from a sample of about this many situations.
-STARTING_SITUATIONS = 60_000
-
 _WHOLE_UNITS_KEY = -1
 _LEAST_BYTES_PER_TASK = 100_000
 _BLOCK_ROWS = 10_000
@@ -157,15 +146,6 @@ def _maximise(
         points.unpersist()
 
 
-def _warm_start(sets: ChoiceSets, spec: ChoiceSpec, plain: FittedModel) -> np.ndarray:
-    """Take the first, long steps on a sample of whole units, so that few full passes remain."""
-    start, fraction = starting_values(spec, plain), STARTING_SITUATIONS / plain.cases.situations
-    if fraction < 1 / 4:
-        with suppress(FitError):
-            return _maximise(sets.where(in_sample(_unit(spec), fraction)), spec, start).estimates
-    return start
-
-
 def fit_mixed(
     sets: ChoiceSets,
     spec: ChoiceSpec,
@@ -175,12 +155,14 @@ def fit_mixed(
 ) -> FittedModel:
     """Fit a mixed logit on all usable situations by maximum simulated likelihood.
 
-    ``plain`` is the plain logit of the same cases, if it has been fitted already. ``on_step`` is
-    told the parameters after each step, and passing them back as ``start`` resumes the fit.
+    With long panels that likelihood has several nearby maxima. The search always starts from the
+    plain logit of all cases, so neither the table's size nor its layout chooses among them.
+    ``plain`` is that logit, if it has been fitted already. ``on_step`` is told the parameters
+    after each step, and passing them back as ``start`` resumes the fit.
     """
     sets = _usable_for(sets, spec)
     plain = plain or fit_logit(sets, spec.plain())
-    start = _warm_start(sets, spec, plain) if start is None else start
+    start = starting_values(spec, plain) if start is None else start
     maximum = _with_positive_diagonal(spec, _maximise(sets, spec, start, on_step))
     return fitted_model(spec, maximum, plain.cases)
 

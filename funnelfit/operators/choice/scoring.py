@@ -34,10 +34,12 @@ _UTILITIES_PER_STEP = 50_000
 
 def term_values(sets: ChoiceSets, spec: ChoiceSpec, alt: str) -> dict[str, str]:
     """SQL for the value of each utility term that is not 0 for an alternative."""
-    values = {name: sets.cells[name][sets.alternatives.index(alt)] for name in spec.attributes}
+    cells = {name: sets.cells[name][sets.alternatives.index(alt)] for name in spec.all_attributes}
+    own = {**cells, **{name: quoted(name) for name in spec.chooser_vars}, INTERCEPT: "1D"}
+    values = {name: cells[name] for name in spec.attributes}
     for term, (owner, variable) in spec.own_terms.items():
         if owner == alt:
-            values[term] = "1D" if variable == INTERCEPT else quoted(variable)
+            values[term] = own[variable]
     return values
 
 

@@ -13,6 +13,7 @@ import numpy as np
 
 MOST_ITERATIONS = 100
 MOST_BACKTRACKS = 60
+MOST_DAMPED_STEPS = 2000
 
 # A search ends with the first step that moves a typical utility by less than its tolerance. That
 # step is still taken, so estimates are off by about the square of the tolerance.
@@ -22,6 +23,7 @@ PRECISE, ROUGH = 1e-8, 1e-5
 _SLOWEST_FINAL_DECAY = 0.05
 _SMALLEST_EIGENVALUE = 1e-12
 _SUMMATION_NOISE = 1e-13
+_LEVEL_SLOPE = 1e-12
 
 
 class FitError(RuntimeError):
@@ -141,6 +143,33 @@ def newton(
     raise FitError("unconverged", f"no maximum within {MOST_ITERATIONS} steps")
 
 
+def damped_newton(start: np.ndarray) -> Search:
+    """Maximise a concave log-likelihood that is known to have a maximum, until it is level.
+
+    Where probabilities saturate, the information vanishes though the gradient does not. Damping
+    keeps each step within a radius, which doubles after a gain and shrinks after a loss. All
+    parameters must have the same unit.
+    """
+    point, radius = start, 4.0
+    at = yield point
+    if not np.isfinite(at.flat()).all():
+        raise FitError("unconverged", "the likelihood cannot be evaluated at the starting values")
+    for iteration in range(1, MOST_DAMPED_STEPS + 1):
+        slope = np.linalg.norm(at.gradient)
+        # Large parameters are too coarse to level the gradient beyond their own precision.
+        if slope <= max(_LEVEL_SLOPE, np.spacing(np.abs(point).max())) * at.units:
+            return Maximum(point, at, iteration)
+        curvatures, axes = np.linalg.eigh(at.information)
+        step = axes @ (axes.T @ at.gradient / (curvatures.clip(min=0) + slope / radius))
+        there = yield point + step
+        noise = _SUMMATION_NOISE * (abs(at.log_likelihood) + at.units)
+        if there.log_likelihood - at.log_likelihood >= at.gradient @ step / 10 - noise:
+            point, at, radius = point + step, there, max(radius, 2 * np.linalg.norm(step))
+        else:
+            radius = np.linalg.norm(step) / 4
+    raise FitError("unconverged", f"no maximum within {MOST_DAMPED_STEPS} steps")
+
+
 def _backtrack(
     point: np.ndarray, at: Evaluation, step: np.ndarray, positive: slice
 ) -> Generator[np.ndarray, Evaluation, tuple[np.ndarray, Evaluation]]:

@@ -134,6 +134,16 @@ class WideLayout:
     negated: Sequence[str] = ()
     has_copies: bool = True
 
+    @property
+    def columns(self) -> set[str]:
+        """The columns that a table must have."""
+        cells = {
+            template.format(alt=alt)
+            for name, template in self.attributes.items()
+            for alt in self.only_for.get(name, self.alternatives)
+        }
+        return {self.situation, self.choice, self.person, *self.chooser_vars, *cells} - {None}
+
     def _cell(self, attribute: str, alt: str) -> str:
         if alt not in self.only_for.get(attribute, self.alternatives):
             return "0D"
@@ -183,6 +193,12 @@ class LongLayout:
     chooser_vars: Sequence[str] = ()
     person: str | None = None
 
+    @property
+    def columns(self) -> set[str]:
+        """The columns that a table must have."""
+        keys = {self.situation, self.alt, self.chosen, self.person} - {None}
+        return {*keys, *self.attributes, *self.chooser_vars}
+
     def _group(self, table: DataFrame, **aggregates: str) -> DataFrame:
         """Aggregate per situation. ``row_hash`` tells a copy from a rival row without a shuffle."""
         values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, table.columns))
@@ -257,7 +273,7 @@ class LongLayout:
     def rejected(self, table: DataFrame, validation: DataFrame) -> DataFrame:
         """All rows of the situations that ``validate`` found fault with, with their status."""
         faulty = validation.where("status != 'ok'").selectExpr(
-            f"situation_id AS {self.situation}", "status"
+            f"situation_id AS {quoted(self.situation)}", "status"
         )
         return join_by_key(table, faulty, self.situation, "inner")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import permutations, product
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +17,22 @@ from funnelfit.functions.sql import (
     record,
     share_of_total,
 )
+from funnelfit.operators.choice.fitting import Cases
 from funnelfit.operators.choice.model import ChoiceModel, FittedModel
 from funnelfit.operators.choice.scoring import with_probabilities
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.plans.expansion import for_each_entry
 
+# Schemas for passing the rows of ``share_comparison`` and ``diversions`` to ``result_table``.
+COMPARISON_COLUMNS = (
+    "model string, alt string, situations bigint, choices bigint, observed_share double, "
+    "predicted_share double"
+)
+DIVERSION_COLUMNS = (
+    "model string, withdrawn_alt string, alt string, base_share double, new_share double, "
+    "diversion_ratio double"
+)
+
 
 def alternative_means(sets: ChoiceSets) -> DataFrame:
     """Per alternative: how often it is offered and chosen, and at what mean attributes."""
@@ -75,6 +87,47 @@ def predicted_shares(sets: ChoiceSets, models: Mapping[str, ChoiceModel]) -> Dat
     return _stack_aggregates(sets.frame, records)
 
 
+def share_comparison(cases: Cases, models: Mapping[str, ChoiceModel]) -> list[dict]:
+    """``predicted_shares`` with its counts, from one more pass over cases that are cached."""
+    census = cases.census
+    return [
+        {
+            "model": name,
+            "alt": alt,
+            "situations": census.situations,
+            "choices": census.chosen[alt],
+            "observed_share": census.chosen[alt] / census.situations,
+            "predicted_share": share,
+        }
+        for name, by_alt in cases.shares({n: (model, ()) for n, model in models.items()}).items()
+        for alt, share in by_alt.items()
+    ]
+
+
+def diversions(cases: Cases, models: Mapping[str, ChoiceModel]) -> list[dict]:
+    """The shares once each alternative in turn is withdrawn, all from one pass over the cases.
+
+    ``diversion_ratio`` is the part of the withdrawn alternative's share that a rival gains.
+    """
+    markets = [(), *((alt,) for alt in cases.census.chosen)]
+    shares = cases.shares({(n, gone): (models[n], gone) for n in models for gone in markets})
+    rows = []
+    for name, (withdrawn, alt) in product(models, permutations(cases.census.chosen, 2)):
+        before, after = shares[name, ()], shares[name, (withdrawn,)]
+        freed = before[withdrawn]
+        rows.append(
+            {
+                "model": name,
+                "withdrawn_alt": withdrawn,
+                "alt": alt,
+                "base_share": before[alt],
+                "new_share": after[alt],
+                "diversion_ratio": (after[alt] - before[alt]) / freed if freed else None,
+            }
+        )
+    return rows
+
+
 def scenario_shares(
     sets: ChoiceSets, model: ChoiceModel, scenarios: DataFrame, factors: Mapping[str, str]
 ) -> DataFrame:
@@ -101,8 +154,8 @@ def scenario_shares(
         ]
         for f, name in enumerate(factors)
     }
-    sets = replace(sets, frame=for_each_entry(sets.frame, changes)).with_cells(**scaled)
-    sets = with_probabilities(sets, model)
+    sets = replace(sets, frame=for_each_entry(sets.frame, "situation_id", changes))
+    sets = with_probabilities(sets.with_cells(**scaled), model)
     records = [
         record(
             alt=literal(alt),
@@ -120,9 +173,10 @@ def share_elasticities(sets: ChoiceSets, model: ChoiceModel) -> DataFrame:
     Under a plain logit, scaling attribute ``x`` of ``j`` moves ``P(i)`` at the rate
     ``b * x * P(i) * ([i = j] - P(j))``. The elasticity is its sum over the sum of ``P(i)``.
     """
-    if model.spec.nests or model.spec.random:
+    if model.spec.nests or model.spec.random or model.spec.alt_attributes:
         raise ValueError(
-            "elasticities are derived for plain logits; use scenario_shares for others"
+            "elasticities are derived for plain logits with shared coefficients; "
+            "use scenario_shares for others"
         )
     sets = with_probabilities(sets.usable().distinct(), model)
     shares = [f"share{j}" for j in range(len(sets.alternatives))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import product
 
 INTERCEPT = "(intercept)"
 DISTRIBUTIONS = ("normal", "lognormal")
@@ -28,6 +29,7 @@ class ChoiceSpec:
             deviations ``sd.NAME``.
         panel: Whether a person keeps their coefficients over all their situations.
         draws: The Halton points over which a mixed logit's likelihood is averaged.
+        alt_attributes: Vary by alternative and get a coefficient ``ALT:name`` for every one.
     """
 
     alternatives: Sequence[str]
@@ -42,6 +44,7 @@ class ChoiceSpec:
     correlated: bool = False
     panel: bool = False
     draws: int = 100
+    alt_attributes: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if len(set(self.alternatives)) != len(self.alternatives) or len(self.alternatives) < 2:
@@ -50,6 +53,7 @@ class ChoiceSpec:
             "alternatives": tuple(self.alternatives),
             "attributes": tuple(self.attributes),
             "chooser_vars": tuple(self.chooser_vars),
+            "alt_attributes": tuple(self.alt_attributes),
             "base": self.alternatives[0] if self.base is None else self.base,
             "nests": {name: tuple(members) for name, members in self.nests.items()},
         }
@@ -69,6 +73,8 @@ class ChoiceSpec:
             raise ValueError("only attributes can have random coefficients")
         if not set(self.random.values()) <= set(DISTRIBUTIONS) or self.draws < 1:
             raise ValueError(f"random coefficients are {' or '.join(DISTRIBUTIONS)} and need draws")
+        if set(self.alt_attributes) & {*self.attributes, *self.chooser_vars}:
+            raise ValueError("an attribute with a coefficient per alternative can have no other")
         if not self.utility_terms or len(set(self.terms)) != len(self.terms):
             raise ValueError("a model needs one or more terms with different names")
 
@@ -77,7 +83,13 @@ class ChoiceSpec:
         """The terms that belong to one alternative, with that alternative and their variable."""
         variables = [INTERCEPT] * self.intercepts + list(self.chooser_vars)
         others = [alt for alt in self.alternatives if alt != self.base]
-        return {f"{alt}:{variable}": (alt, variable) for variable in variables for alt in others}
+        pairs = [*product(variables, others), *product(self.alt_attributes, self.alternatives)]
+        return {f"{alt}:{variable}": (alt, variable) for variable, alt in pairs}
+
+    @property
+    def all_attributes(self) -> tuple[str, ...]:
+        """Every variable of the model that differs between alternatives."""
+        return (*self.attributes, *self.alt_attributes, *self.offsets)
 
     @property
     def utility_terms(self) -> tuple[str, ...]:
@@ -124,7 +136,8 @@ class ChoiceSpec:
         return (
             len(self.terms) < len(full.terms)
             and set(self.alternatives) == set(full.alternatives)
-            and set(self.attributes) <= set(full.attributes)
+            and set(self.attributes) <= {*full.attributes, *full.alt_attributes}
+            and set(self.alt_attributes) <= set(full.alt_attributes)
             and set(self.chooser_vars) <= set(full.chooser_vars)
             and self.intercepts <= full.intercepts
             and freed == dict(full.offsets)

@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Row
 
-from funnelfit.functions.sql import as_rows, literal, quoted, record
+from funnelfit.functions.sql import as_rows, literal, named, quoted, record
+from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.staging import staged
 
 MOST_INLINE_ENTRIES = 1000
 
+_KEYS_PER_TASK = 4
+
 
 def _typed_record(entry: Row, types: list[tuple[str, str]]) -> str:
     return record(**{name: f"CAST({literal(entry[name])} AS {kind})" for name, kind in types})
 
 
 def for_each_entry(
-    rows: DataFrame, dimension: DataFrame, most_inline: int = MOST_INLINE_ENTRIES
+    rows: DataFrame, key: str, dimension: DataFrame, most_inline: int = MOST_INLINE_ENTRIES
 ) -> DataFrame:
-    """Every row once per entry of the dimension, with that entry's columns.
+    """Every row, as identified by ``key``, once per entry of the dimension and with its columns.
 
     A dimension of at most ``most_inline`` entries becomes part of the plan and costs no shuffle.
-    A larger one is hashed into buckets that the rows reach by an evenly spread equi-join.
+    A larger one is packed into arrays of about that many. The rows reach each array by an evenly
+    spread equi-join and are repeated only afterwards, so the grid itself is never shuffled.
     """
     entries = dimension.take(most_inline + 1)
     if 0 < len(entries) <= most_inline:
         types = dimension.dtypes
         return rows.selectExpr("*", as_rows(_typed_record(entry, types) for entry in entries))
     dimension = staged(dimension, "dimension")
-    buckets = max(dimension.count(), 1)
-    bucket = f"pmod(xxhash64({', '.join(map(quoted, dimension.columns))}), {buckets})"
+    packs = max(math.ceil(dimension.count() / most_inline), 1)
+    # Each array is copied to several lanes, or a few arrays would leave most tasks idle.
+    lanes = math.ceil(_KEYS_PER_TASK * shuffle_tasks(rows) / packs)
+    packed = (
+        dimension.selectExpr(f"pmod(xxhash64(*), {packs}) AS entry_pack", "struct(*) AS entry")
+        .groupBy("entry_pack")
+        .agg(*named(entries="collect_list(entry)"))
+        .selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS entry_lane")
+    )
     return (
-        rows.selectExpr("*", f"explode(sequence(0L, {buckets - 1})) AS entry_bucket")
-        .join(dimension.selectExpr("*", f"{bucket} AS entry_bucket"), "entry_bucket")
-        .drop("entry_bucket")
+        rows.selectExpr("*", f"pmod(xxhash64({quoted(key)}), {lanes}) AS entry_lane")
+        .selectExpr("*", f"explode(sequence(0L, {packs - 1})) AS entry_pack")
+        .join(packed, ["entry_pack", "entry_lane"])
+        .selectExpr(*map(quoted, rows.columns), "inline(entries)")
     )

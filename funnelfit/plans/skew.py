@@ -15,22 +15,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelfit.functions.sql import computed, literal, named, one_of, record
+from funnelfit.functions.sql import computed, literal, named, one_of, quoted, record
 from funnelfit.plans.sizing import estimated_bytes, shuffle_tasks
 from funnelfit.plans.staging import staged
 
 HEAVY_ROWS_SETTING = "spark.funnelfit.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 
-# Bounds all that is collected or broadcast per heavy key. Any further key holds under 1/4096 of
-# the rows and takes the light route, whose sorts and windows spill to disk.
+# Bounds all that is collected or broadcast per heavy key. More keys stay in a table and are joined.
 MOST_HEAVY_KEYS = 4096
 
 # An extra grouping key for sketches, so that no task has to merge those of all partitions.
 SKETCH_MERGER = "pmod(spark_partition_id(), 256) AS merger"
 
 _SIGHTINGS_OF_A_HEAVY_KEY = 200
-_BYTES_PER_ROW = 40
 
 
 def heavy_rows(spark: SparkSession) -> int:
@@ -38,15 +36,22 @@ def heavy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
-def find_heavy_keys(rows: DataFrame, key: str) -> list:
+def _sighted(rows: DataFrame, key: str) -> DataFrame:
     """The keys with too many rows for one task, judged from a thin sample of the key column."""
     limit = heavy_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return []
     fraction = min(1.0, _SIGHTINGS_OF_A_HEAVY_KEY / limit)
-    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heavy = sightings.where(f"{key} IS NOT NULL AND count > {limit * fraction}")
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MOST_HEAVY_KEYS)]
+    sample = rows.select(quoted(key)).dropna().sample(fraction, seed=0)
+    sightings = sample.groupBy(quoted(key)).agg(*named(sightings="count(*)"))
+    return sightings.where(f"sightings > {limit * fraction}")
+
+
+def find_heavy_keys(rows: DataFrame, key: str) -> list:
+    """The heavy keys, or the heaviest ``MOST_HEAVY_KEYS`` of them."""
+    # Each row takes a byte at least, so a smaller table cannot hold a heavy key.
+    if estimated_bytes(rows) <= heavy_rows(rows.sparkSession):
+        return []
+    heaviest = _sighted(rows, key).orderBy(F.desc("sightings")).take(MOST_HEAVY_KEYS)
+    return [row[0] for row in heaviest]
 
 
 def _over(window: str, template: str, expressions: Mapping[str, str]) -> list[str]:
@@ -146,31 +151,55 @@ class LightKeys:
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The steps of ``LightKeys`` for a bounded list of keys, none of which fits one task."""
+    """The steps of ``LightKeys`` for keys of which none fits one task.
+
+    While ``members`` is a list, their results are broadcast. Where there are too many for that it
+    is a table, and the joins shuffle and rely on Spark to split their large partitions.
+    """
 
     key: str
-    membership: str
+    members: list | DataFrame
+
+    @staticmethod
+    def of(rows: DataFrame, key: str) -> HeavyKeys | None:
+        """All heavy keys of the rows, if there are any."""
+        listed = find_heavy_keys(rows, key)
+        if len(listed) == MOST_HEAVY_KEYS:
+            return HeavyKeys(key, staged(_sighted(rows, key).drop("sightings"), "heavy-keys"))
+        return HeavyKeys(key, listed) if listed else None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of other keys, and those of the heavy ones."""
+        if isinstance(self.members, DataFrame):
+            return tuple(rows.join(self.members, self.key, how) for how in ("anti", "semi"))
+        membership = one_of(quoted(self.key), self.members)
+        return rows.where(f"NOT {membership}"), rows.where(membership)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Broadcast the heavy keys' rows of a table that has at most one row per key."""
-        return rows.join(F.broadcast(table.where(self.membership)), self.key, how)
+        """Join the heavy keys' rows of a table that has at most one row per key."""
+        _, relevant = self.split(table)
+        return rows.join(self._join_side(relevant), self.key, how)
+
+    def _join_side(self, table: DataFrame) -> DataFrame:
+        # Spark splits the partitions of a join only if both sides come straight from a shuffle.
+        return F.broadcast(table) if isinstance(self.members, list) else staged(table, "per-key")
 
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
-        """Aggregate where the rows lie and broadcast the one result per key."""
+        """Aggregate where the rows lie and send them the one result per key."""
         return self.join(rows, rows.groupBy(self.key).agg(*named(**aggregates)))
 
     def with_outline(
         self, rows: DataFrame, table: DataFrame, order: Sequence[str], outline: Outline
     ) -> DataFrame:
-        """Take the outline in a scan of its own, since copies do not affect it."""
-        place = f"struct({', '.join(order)})"
+        """Take the outline from the same shuffle that drops the copies."""
+        rows, place = rows.distinct(), f"struct({', '.join(order)})"
         aggregates = named(
             **{name: f"first({name})" for name in table.columns if name != self.key},
             **{name: f"min_by({sql}, {place})" for name, sql in outline.first.items()},
             **{name: f"max_by({sql}, {place})" for name, sql in outline.last.items()},
             **{name: f"min({sql})" for name, sql in outline.least.items()},
         )
-        return self.join(rows.distinct(), self.join(rows, table).groupBy(self.key).agg(*aggregates))
+        return self.join(rows, self.join(rows, table).groupBy(self.key).agg(*aggregates))
 
     def in_order(
         self,
@@ -218,7 +247,7 @@ class HeavyKeys:
             **{name: f"sum({name}) {over} - {name}" for name in counts},
             **{name: f"lead({name}) {over}" for name in following},
         )
-        return F.broadcast(slices.selectExpr(self.key, "slice", f"{carry} AS carry"))
+        return self._join_side(slices.selectExpr(self.key, "slice", f"{carry} AS carry"))
 
     def concatenate(
         self, rows: DataFrame, keys: Sequence[str], text: str, separator: str, **merges: str
@@ -239,19 +268,15 @@ def by_key(rows: DataFrame, key: str, job: Callable[[DataFrame, KeySteps], DataF
     The job may use ``groupBy`` and ``distinct`` freely. Whatever needs a whole key at once goes
     through the steps it is handed.
     """
-    heavy = find_heavy_keys(rows, key)
-    if not heavy:
+    if not (keys := HeavyKeys.of(rows, key)):
         return job(rows.repartition(key), LightKeys(key))
-    membership = one_of(key, heavy)
-    light = job(rows.where(f"NOT {membership}").repartition(key), LightKeys(key))
-    return light.unionByName(job(rows.where(membership), HeavyKeys(key, membership)))
+    light, heavy = keys.split(rows)
+    return job(light.repartition(key), LightKeys(key)).unionByName(job(heavy, keys))
 
 
 def join_by_key(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Join a table that has at most one row per key, leaving the rows of heavy keys in place."""
-    heavy = find_heavy_keys(rows, key)
-    if not heavy:
+    if not (keys := HeavyKeys.of(rows, key)):
         return rows.join(table, key, how)
-    membership = one_of(key, heavy)
-    light = rows.where(f"NOT {membership}").join(table, key, how)
-    return light.unionByName(HeavyKeys(key, membership).join(rows.where(membership), table, how))
+    light, heavy = keys.split(rows)
+    return light.join(table, key, how).unionByName(keys.join(heavy, table, how))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelfit.functions.sql import as_rows, literal, record
 from funnelfit.jobs.choice import score_households
 from funnelfit.operators.choice import scoring, shares
-from funnelfit.operators.choice.fitting import fit_logit, fit_logits
-from funnelfit.operators.choice.grouped import GroupRule, fit_by_group
+from funnelfit.operators.choice.fitting import Cases, fit_logit, fit_logits
+from funnelfit.operators.choice.grouped import calibrate_by_group
 from funnelfit.operators.choice.mixed import person_tastes
 from funnelfit.operators.choice.model import ChoiceModel
+from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.spec import ChoiceSpec
+from funnelfit.plans.concurrency import concurrently
 from funnelfit.plans.staging import fresh_folder
 from funnelfit.queries.choice_tables import cooling_sets, heating_sets, rail_sets, travel_sets
+from funnelfit.sources.results import result_table
 from funnelfit.sources.tables import COST_SCENARIOS, HEATING_CHOICES
-from funnelfit.studies import COOLING_MODELS, HEATING, HEATING_MODELS, RAIL_MODELS, TRAVEL_MODELS
+from funnelfit.studies import COOLING_MODELS, HEATING_MODELS, RAIL_MODELS, TRAVEL_MODELS
 
 # Models with given coefficients, for scoring without a fit.
 HEATING_COST_EFFECTS = {"install_cost": -0.0008, "operating_cost": -0.002}
@@ -132,22 +136,32 @@ def share_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The constants at which given cost effects reproduce each district's observed shares.
+    """The constants at which given cost effects reproduce each district's observed shares."""
+    sets = heating_sets(spark, data_dir)
+    intercepts = calibrate_by_group(sets, HEATING_COST_EFFECTS, "hp", "district", least_choices=5)
+    return intercepts.withColumnRenamed("segment", "district")
 
-    They are the maximum-likelihood intercepts of a logit whose other coefficients are held fixed.
-    """
-    spec = ChoiceSpec(
-        HEATING.alternatives, intercepts=True, base="hp", offsets=HEATING_COST_EFFECTS
-    )
-    fits = fit_by_group(heating_sets(spark, data_dir), spec, "district", GroupRule(least_choices=5))
-    intercepts = {alt: f"estimates[{k}]" for k, (alt, _) in enumerate(spec.own_terms.values())}
-    rows = (
-        record(
-            alt=literal(alt),
-            situations="situations",
-            observed_share=f"chosen[{j}] / situations",
-            intercept=intercepts.get(alt, "0D"),
-        )
-        for j, alt in enumerate(spec.alternatives)
+
+def study_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed beside predicted shares, which show the systems that each model misjudges."""
+
+    def compare(sets: ChoiceSets, specs: Mapping[str, ChoiceSpec], *names: str) -> list[dict]:
+        with Cases(sets, [specs[name] for name in names]) as cases:
+            return shares.share_comparison(cases, cases.fit({name: specs[name] for name in names}))
+
+    heating, cooling = concurrently(
+        spark,
+        lambda: compare(heating_sets(spark, data_dir), HEATING_MODELS, "costs", "intercepts"),
+        lambda: compare(cooling_sets(spark, data_dir), COOLING_MODELS, "nested"),
     )
-    return fits.where("status != 'too_small'").selectExpr("segment AS district", as_rows(rows))
+    rows = [{"study": "heating", **row} for row in heating]
+    rows += [{"study": "cooling", **row} for row in cooling]
+    return result_table(spark, rows, f"study string, {shares.COMPARISON_COLUMNS}")
+
+
+def withdrawal_diversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where households go when a system leaves the market, under the flat and the nested logit."""
+    specs = {name: COOLING_MODELS[name] for name in ("flat", "nested")}
+    with Cases(cooling_sets(spark, data_dir), list(specs.values())) as cases:
+        rows = shares.diversions(cases, cases.fit(specs))
+    return result_table(spark, rows, shares.DIVERSION_COLUMNS)

@@ -36,6 +36,15 @@ HEATING_MODELS = {
     "intercepts": replace(_HEATING_COSTS, intercepts=True),
     "income": replace(_HEATING_COSTS, intercepts=True, chooser_vars=("income",)),
 }
+_AGAINST_GAS_CENTRAL = replace(HEATING_MODELS["income"], base="gc")
+CENTRAL_OR_ROOM_MODELS = {
+    "restricted": _AGAINST_GAS_CENTRAL,
+    "full": replace(
+        _AGAINST_GAS_CENTRAL,
+        nests={"central": ("ec", "gc", "hp"), "room": ("er", "gr")},
+        shared_dissimilarity=True,
+    ),
+}
 
 
 def readable_heating(households: DataFrame) -> DataFrame:
@@ -113,3 +122,8 @@ TRAVEL_MODELS = {
     ),
     "mixed": replace(_TRAVEL_INTERCEPTS, random={"duration": "normal", "transfers": "normal"}),
 }
+_AGAINST_RAIL = replace(_TRAVEL_INTERCEPTS, base="rail")
+DURATION_BY_MODE_MODELS = {
+    "restricted": _AGAINST_RAIL,
+    "full": replace(_AGAINST_RAIL, attributes=("price", "transfers"), alt_attributes=("duration",)),
+}

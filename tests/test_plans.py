@@ -66,12 +66,16 @@ def test_a_heavy_key_is_ordered_exactly_but_in_several_tasks(lopsided):
 
 
 @pytest.mark.usefixtures("skewed")
-def test_keys_beyond_the_heavy_list_lose_no_rows(lopsided, monkeypatch):
+def test_keys_beyond_the_heavy_list_are_split_too(lopsided, monkeypatch):
     def job(rows, steps):
-        return steps.with_totals(rows, size="count(*)")
+        placed = steps.in_order(steps.with_totals(rows, total="count(*)"), ["place"], {}, {})
+        return placed.selectExpr("*", f"{isinstance(steps, skew.HeavyKeys)} AS heavy")
 
     monkeypatch.setattr(skew, "MOST_HEAVY_KEYS", 1)
-    assert_same_rows(skew.by_key(lopsided, "k", job), job(lopsided, skew.LightKeys("k")))
+    result = skew.by_key(lopsided, "k", job)
+    assert_same_rows(result.drop("heavy"), job(lopsided, skew.LightKeys("k")).drop("heavy"))
+    assert_same_rows(result.where("heavy").select("k").distinct(), [(0,), (1,)])
+    assert "Broadcast" not in final_plan(result)
 
 
 @pytest.mark.usefixtures("skewed")
@@ -86,9 +90,41 @@ def test_slices_of_heavy_users_survive_a_lost_executor(spark, odd_dir):
 def test_both_ways_of_filling_a_grid_agree(spark, most_inline):
     entries = [("a", 1.5), ("it's", None), (None, float("inf"))]
     dimension = spark.createDataFrame(entries, "label string, factor double")
-    grid = for_each_entry(spark.range(4), dimension, most_inline)
+    grid = for_each_entry(spark.range(4), "id", dimension, most_inline)
     assert_same_rows(grid, [(row, *entry) for row in range(4) for entry in entries])
-    assert for_each_entry(spark.range(4), dimension.limit(0)).isEmpty()
+    assert for_each_entry(spark.range(4), "id", dimension.limit(0)).isEmpty()
+
+
+def final_plan(rows):
+    """The plan that ran, in which a reused shuffle has no children."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+@pytest.mark.usefixtures("skewed")
+def test_a_large_grid_is_filled_after_the_last_shuffle_and_by_many_tasks(spark):
+    grid = for_each_entry(spark.range(200), "id", spark.range(2500).toDF("entry"))
+    tasks = grid.selectExpr("spark_partition_id() AS task", "id * 2500 + entry AS cell")
+    summary = tasks.selectExpr("count(*)", "sum(cell)", "size(collect_set(task))")
+    above, _ = re.split(r"\w+Join", final_plan(summary))
+    assert "Exchange" not in above.split("partial_count")[1] and "Generate inline" in above
+    assert summary.first() == (500_000, sum(range(500_000)), 8)
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(attribution.compare_weighted_attribution, 8), (attribution.session_log_audit, 7)],
+)
+def test_heavy_users_cost_one_more_scan_of_the_log(spark, data_dir, query, shuffles):
+    with setting(spark, skew.HEAVY_ROWS_SETTING, "1000"):
+        plan = final_plan(query(spark, data_dir))
+    assert len(re.findall(r"FileScan parquet \[session_id", plan)) == 2
+    assert plan.count("- Exchange ") == shuffles
+
+
+def test_a_heavy_key_of_well_compressed_rows_is_found(spark):
+    rows = staging.staged(spark.range(250_000).selectExpr("0 AS k", "id"), "one-key")
+    assert skew.find_heavy_keys(rows, "k") == [0]
 
 
 def test_a_fit_survives_a_lost_executor(spark, odd_dir):
