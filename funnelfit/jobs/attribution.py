@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelfit.functions.sql import literal
+from funnelfit.operators.attribution.models import MAIN_CHANNELS
 from funnelfit.operators.attribution.reports import compare_models
+from funnelfit.operators.paths.comparison import compare_path_models, grouped_steps
 from funnelfit.operators.paths.sequences import KPIS, DateRange, conversion_rates
 from funnelfit.plans.concurrency import concurrently
 from funnelfit.sources.store import StoredTable
@@ -39,3 +43,28 @@ def report_path_rates(
     log = WEB_SESSIONS.read_checked(spark, sessions)
     rates = conversion_rates(log, DateRange(first_day, last_day), kpis)
     return StoredTable(spark, f"{output}/path_rates").replace(rates).read()
+
+
+def report_path_credit(
+    spark: SparkSession,
+    sessions: str,
+    output: str,
+    first_day: datetime.date,
+    last_day: datetime.date,
+    kpis: Sequence[str] = KPIS,
+    channels: Sequence[str] = MAIN_CHANNELS,
+) -> DataFrame:
+    """Store first-touch, last-touch, linear, Markov and Shapley credit per kpi as path_credit.
+
+    The log is read and ordered once. The table paths keeps the result, split by kpi.
+    """
+    log = WEB_SESSIONS.read_checked(spark, sessions)
+    steps = grouped_steps(log, DateRange(first_day, last_day), kpis, channels)
+    steps = StoredTable(spark, f"{output}/paths").replace(steps, partition_by=["kpi"]).read()
+
+    def credit(kpi: str) -> DataFrame:
+        compared = compare_path_models(steps.where(f"kpi = {literal(kpi)}"), channels)
+        return compared.selectExpr(f"{literal(kpi)} AS kpi", "*")
+
+    stacked = reduce(DataFrame.union, concurrently(spark, *(partial(credit, kpi) for kpi in kpis)))
+    return StoredTable(spark, f"{output}/path_credit").replace(stacked).read()

@@ -1,0 +1,121 @@
+"""One task's view of an absorbing Markov chain, kept as a list of edges and solved by iteration."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+START, CONVERSION, END = "(start)", "(conversion)", "(end)"
+
+MOST_RESTARTS = 200
+
+_TOLERANCE = 1e-13
+_DIRECTIONS, _SWEEPS = 25, 4
+_CELLS_AT_ONCE = 2**17
+
+
+class Chain:
+    """The channels, then the start, with the steps between them and to the two ends.
+
+    A step from a channel to itself changes no outcome, so it is left out. Methods take ``steps``:
+    rows of probabilities for the moves, then for converting and for ending from each state.
+    """
+
+    def __init__(self, edges: pa.Table) -> None:
+        ends = pa.array([START, CONVERSION, END])
+        origins = edges["from_state"].unique()
+        self.channels = origins.filter(pc.invert(pc.is_in(origins, ends)))
+        states = pa.concat_arrays([self.channels, ends])
+        size = self._size = len(self.channels) + 1
+        self._origins = origin = pc.index_in(edges["from_state"], states).to_numpy()
+        target = pc.index_in(edges["to_state"], states).to_numpy()
+        counts = edges["transitions"].to_numpy() * (origin < size) * (origin != target)
+
+        moves = (counts > 0) & (target < size)
+        self._from, self._to = origin[moves].astype(np.intp), target[moves].astype(np.intp)
+        exits = [np.bincount(origin, counts * (target == size + n), size)[:size] for n in (0, 1)]
+        self._counts = np.concatenate([counts[moves], *exits])
+        self._owners = np.concatenate([self._from, np.arange(size), np.arange(size)])
+        self.conversions, endings = np.sum(exits, axis=1)
+        rates = np.array([self.conversions + 1, endings + 1]) / (self.conversions + endings + 2)
+        self._prior = np.append(np.zeros(moves.sum()), np.outer(rates, np.arange(size) < size - 1))
+        self.steps = self._normalised(self._counts[None])
+
+    def by_channel(self, column: pa.ChunkedArray) -> np.ndarray:
+        """Each channel's value of an edge column that depends only on the edge's origin."""
+        values = np.zeros(self._size + 2)
+        values[self._origins] = column.to_numpy()
+        return values[: len(self.channels)]
+
+    def batches(self, items: np.ndarray) -> Iterator[np.ndarray]:
+        """Parts of a list of channels or draws that are small enough to be solved together."""
+        size = max(1, _CELLS_AT_ONCE // len(self._counts))
+        return (items[at : at + size] for at in range(0, len(items), size))
+
+    def draw(self, generators: Sequence[np.random.Generator], prior: float) -> np.ndarray:
+        """A row of steps from their Dirichlet posterior for each generator."""
+        weights = self._counts + prior * self._prior
+        return self._normalised(np.array([generator.gamma(weights) for generator in generators]))
+
+    def converting_visits(self, steps: np.ndarray) -> np.ndarray:
+        """For each row of steps, how often a converting path enters each channel on average."""
+        moves, starts = len(self._from), np.full(len(steps), self._size - 1)
+        converts = self._totals(steps, self._from, self._to, steps[:, moves : moves + self._size])
+        visits = self._totals(steps, self._to, self._from, self._indicators(starts))
+        return (visits * converts.clip(min=0) / converts[:, -1:])[:, :-1]
+
+    def returns(self, steps: np.ndarray, channels: np.ndarray) -> np.ndarray:
+        """The chance of coming back to each channel, under its own row of steps or a shared one."""
+        visits = self._totals(steps, self._from, self._to, self._indicators(channels))
+        return (1 - 1 / visits[np.arange(len(channels)), channels]).clip(min=0)
+
+    def _indicators(self, states: np.ndarray) -> np.ndarray:
+        return (states[:, None] == np.arange(self._size)).astype(float)
+
+    def _adder(self, rows: int, states: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that sums rows of values by the states that their columns belong to."""
+        cells = (np.arange(rows)[:, None] * self._size + states).ravel()
+        return lambda by: np.bincount(cells, by.ravel(), rows * self._size).reshape(rows, -1)
+
+    def _normalised(self, weights: np.ndarray) -> np.ndarray:
+        return weights / self._adder(len(weights), self._owners)(weights)[:, self._owners]
+
+    def _totals(
+        self, steps: np.ndarray, here: np.ndarray, there: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
+        """Each row of values, summed over any number of moves from ``there`` to ``here``."""
+        add, chances = self._adder(len(values), here), steps[:, : len(here)]
+        return _fixed_point(lambda rows: add(chances * rows.take(there, axis=1)), values)
+
+
+def _fixed_point(move: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
+    """Solve ``x = values + move(x)`` for every row, by restarted conjugate residuals.
+
+    Repeating the move alone would take as many rounds as a crawler's cycle has sessions.
+    """
+    solution = values.copy()
+
+    def settled(residual: np.ndarray) -> np.ndarray:
+        return np.abs(residual).max(1) <= _TOLERANCE * np.abs(solution).max(1)
+
+    for _ in range(MOST_RESTARTS + values.shape[1] // _DIRECTIONS):
+        residual, taken = values + move(solution) - solution, []
+        while len(taken) < _DIRECTIONS and not (done := settled(residual)).all():
+            direction = residual
+            for _ in range(_SWEEPS - 1):
+                direction = residual + move(direction)
+            change = direction - move(direction)
+            for earlier, its_change in taken:
+                overlap = np.vecdot(change, its_change)[:, None]
+                direction, change = direction - overlap * earlier, change - overlap * its_change
+            length = np.linalg.norm(change, axis=1)
+            length = np.where(done | (length == 0), np.inf, length)[:, None]
+            taken.append((direction := direction / length, change := change / length))
+            gain = np.vecdot(residual, change)[:, None]
+            solution, residual = solution + gain * direction, residual - gain * change
+        if not taken:
+            return solution
+    raise ArithmeticError("the iteration for the Markov chain did not converge")

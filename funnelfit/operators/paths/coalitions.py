@@ -30,17 +30,22 @@ def channel_sets(
 
     ``members`` has a bit for each of ``channels`` and, above those, one for all others.
     """
+    paths = over_paths(sessions, dates, [kpi], lambda steps, _: path_members(steps, channels))
+    return count_sets(paths)
+
+
+def path_members(steps: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """From one kpi's steps, each path's ``members`` and whether it ``converted``."""
     if not 0 < len(channels) <= MOST_CHANNELS:
         raise ValueError(f"name 1 to {MOST_CHANNELS} channels; the rest are pooled")
     bit = recode("channel", {name: 1 << c for c, name in enumerate(channels)}, 1 << len(channels))
     per_path = named(members=f"bit_or({bit})", converted="max(converts)")
-    return (
-        over_paths(
-            sessions, dates, [kpi], lambda steps, _: steps.groupBy("id", "path_no").agg(*per_path)
-        )
-        .groupBy("members")
-        .agg(*named(paths="count(*)", conversions="count_if(converted)"))
-    )
+    return steps.groupBy("id", "path_no").agg(*per_path)
+
+
+def count_sets(paths: DataFrame) -> DataFrame:
+    """The rows of ``channel_sets`` from those of ``path_members``."""
+    return paths.groupBy("members").agg(*named(paths="count(*)", conversions="count_if(converted)"))
 
 
 def shapley_values(sets: DataFrame, channels: Sequence[str] = MAIN_CHANNELS) -> DataFrame:

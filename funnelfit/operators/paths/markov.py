@@ -5,25 +5,25 @@ See Anderl, Becker, von Wangenheim and Schumann (2016), *Mapping the customer jo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import as_rows, computed, literal, named, record, share_of_total
+from funnelfit.operators.paths.chain import CONVERSION, END, START, Chain
 from funnelfit.operators.paths.sequences import PURCHASE, DateRange, over_paths
-from funnelfit.sources.results import result_table
-
-START, CONVERSION, END = "(start)", "(conversion)", "(end)"
-
-# The chain is solved as a dense matrix, whose size depends on the channels and not on the log.
-MOST_STATES = 4096
-MOST_TRANSITIONS = 1_000_000
+from funnelfit.plans.staging import staged
 
 
 def count_transitions(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE) -> DataFrame:
     """How often each state follows another, from ``(start)`` to ``(conversion)`` or ``(end)``."""
+    return transitions_of(over_paths(sessions, dates, [kpi], lambda steps, _: steps))
+
+
+def transitions_of(steps: DataFrame) -> DataFrame:
+    """``count_transitions`` from one kpi's steps."""
     start, conversion, end = map(literal, (START, CONVERSION, END))
     moves = as_rows(
         [
@@ -36,7 +36,7 @@ def count_transitions(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE
         ]
     )
     return (
-        over_paths(sessions, dates, [kpi], lambda steps, _: steps.selectExpr(moves))
+        steps.selectExpr(moves)
         .where("to_state IS NOT NULL")
         .groupBy("from_state", "to_state")
         .agg(*named(transitions="count(*)"))
@@ -50,42 +50,17 @@ def with_probability(transitions: DataFrame) -> DataFrame:
     )
 
 
-def _count_matrix(transitions: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The channels, and counts from (channels, start) to (channels, start, conversion, end)."""
-    steps = transitions.take(MOST_TRANSITIONS + 1)
-    channels = sorted({step.from_state for step in steps} - {START, CONVERSION, END})
-    if len(steps) > MOST_TRANSITIONS or len(channels) > MOST_STATES:
-        raise ValueError("the chain has too many states to solve; pool rare channels first")
-    place = {state: s for s, state in enumerate([*channels, START, CONVERSION, END])}
-    counts = np.zeros((len(place), len(place)))
-    for step in steps:
-        counts[place[step.from_state], place[step.to_state]] = step.transitions
-    return channels, counts[:-2]
-
-
-def _removal_effects(counts: np.ndarray) -> np.ndarray:
-    """The share of conversions that pass through each channel, from one matrix inverse.
+def removal_attribution(transitions: DataFrame) -> DataFrame:
+    """Credit each channel by the fall in conversions if every step into it ended the path.
 
-    Removing a channel loses the chance of reaching it times the chance of converting from it, and
-    both follow from the expected visits between states.
+    There may be any number of channels. They are dealt out to tasks, which solve the sparse chain
+    by iteration and fail if that does not converge. Both results are null without a conversion.
     """
-    steps = counts / counts.sum(1, keepdims=True)
-    visits = np.linalg.inv(np.eye(len(steps)) - steps[:, :-2])
-    converts = np.maximum(visits @ steps[:, -2], 0.0)
-    reached = visits[-1] / np.diag(visits)
-    return (reached * converts / converts[-1])[:-1]
-
-
-def removal_attribution(transitions: DataFrame) -> DataFrame:
-    """Credit each channel by the fall in conversions if every step into it ended the path."""
-    channels, counts = _count_matrix(transitions)
-    rows = [{"channel": channel} for channel in channels]
-    if conversions := counts[:, -2].sum():
-        effects = _removal_effects(counts)
-        for row, effect, share in zip(rows, effects, effects / effects.sum()):
-            row.update(removal_effect=effect, attributed_conversions=conversions * share)
-    schema = "channel string, removal_effect double, attributed_conversions double"
-    return result_table(transitions.sparkSession, rows, schema)
+    return _removals(transitions).selectExpr(
+        "channel",
+        "removal_effect",
+        f"conversions * {share_of_total('removal_effect')} AS attributed_conversions",
+    )
 
 
 def posterior_attribution(
@@ -94,40 +69,88 @@ def posterior_attribution(
     prior: float = 1.0,
     level: float = 0.95,
     seed: int = 0,
+    least_drawn_return: float = 0.05,
 ) -> DataFrame:
     """Each channel's share of the removal effects, with its posterior spread.
 
-    The steps out of each state have a Dirichlet prior worth ``prior`` observations, spread over
-    the states in proportion to how often each is entered. The posterior is again Dirichlet, so
-    tasks draw whole chains from it directly, with no burn-in. ``share_low`` and ``share_high``
-    bound a central credible interval of probability ``level``.
+    Each channel has a Dirichlet prior worth ``prior`` paths that stop there, converting at the
+    overall rate. The posterior is again Dirichlet, so tasks draw whole sparse chains from it, with
+    no burn-in. ``share_low`` and ``share_high`` bound a central interval of probability ``level``.
+
+    An effect is proportional to the chance of not returning to the channel by way of others, which
+    takes a solve of its own. Where returns are rarer than ``least_drawn_return``, that chance is
+    close to 1 in every draw and keeps its observed value. Pass 0 to draw it for all channels.
     """
-    channels, counts = _count_matrix(transitions)
-    conversions = float(counts[:, -2].sum())
-    entered = np.tile(counts.sum(0) + 1, (len(counts), 1))
-    # No step returns to the start, and no path is empty.
-    entered[:, -3] = entered[-1, -2:] = 0
-    weights = counts + prior * entered / np.maximum(entered.sum(1, keepdims=True), 1)
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(channels)
-        for batch in batches:
-            for draw in batch["id"].to_pylist():
-                effects = _removal_effects(np.random.default_rng([seed, draw]).gamma(weights))
-                yield pa.record_batch({"channel": names, "share": effects / effects.sum()})
+    transitions = staged(transitions, "transitions")
+    returns = _removals(transitions).selectExpr("channel AS from_state", "returns")
+
+    def sample(edges: pa.Table, task: slice) -> pa.Table:
+        chain = Chain(edges)
+        observed = chain.by_channel(edges["returns"])
+        drawn = np.flatnonzero(observed >= least_drawn_return)
+        shares = [np.empty((0, len(observed)))]
+        for numbers in chain.batches(np.arange(draws if chain.conversions else 0)[task]):
+            steps = chain.draw([np.random.default_rng([seed, n]) for n in numbers], prior)
+            returns = np.tile(observed, (len(numbers), 1))
+            for channel in drawn:
+                returns[:, channel] = chain.returns(steps, np.full(len(numbers), channel))
+            effects = chain.converting_visits(steps) * (1 - returns)
+            shares.append(effects / effects.sum(1, keepdims=True))
+        shares = np.concatenate(shares)
+        channels = chain.channels.take(np.tile(np.arange(len(observed)), len(shares)))
+        credit = {"share": shares.ravel(), "credit": chain.conversions * shares.ravel()}
+        return pa.table({"channel": channels, **credit})
 
     tail = (1 - level) / 2
+    edges = transitions.join(returns, "from_state", "left")
     return (
-        transitions.sparkSession.range(draws if conversions else 0)
-        .mapInArrow(sample, "channel string, share double")
+        _in_every_task(edges, sample, "channel string, share double, credit double")
         .groupBy("channel")
         .agg(
             *named(
-                attributed_conversions=f"{literal(conversions)} * avg(share)",
+                attributed_conversions="avg(credit)",
                 share_mean="avg(share)",
                 share_std="stddev(share)",
-                share_low=f"percentile(share, {literal(tail)})",
-                share_high=f"percentile(share, {literal(1 - tail)})",
+                bounds=f"percentile(share, array({literal(tail)}, {literal(1 - tail)}))",
             )
         )
+        .selectExpr("* EXCEPT (bounds)", "bounds[0] AS share_low", "bounds[1] AS share_high")
     )
+
+
+def _removals(transitions: DataFrame) -> DataFrame:
+    """Each channel's effect: its visits on converting paths, less those that return to it."""
+
+    def remove(edges: pa.Table, task: slice) -> pa.Table:
+        chain = Chain(edges)
+        mine = np.arange(len(chain.channels))[task]
+        solved = (chain.returns(chain.steps, channels) for channels in chain.batches(mine))
+        returns = np.concatenate([[], *solved])
+        effects = pa.nulls(len(mine), pa.float64())
+        if chain.conversions:
+            effects = chain.converting_visits(chain.steps)[0, mine] * (1 - returns)
+        return pa.table(
+            {
+                "channel": chain.channels.take(mine),
+                "returns": returns,
+                "removal_effect": effects,
+                "conversions": np.full(len(mine), chain.conversions),
+            }
+        )
+
+    schema = "channel string, returns double, removal_effect double, conversions double"
+    return _in_every_task(transitions, remove, schema)
+
+
+def _in_every_task(
+    edges: DataFrame, work: Callable[[pa.Table, slice], pa.Table], schema: str
+) -> DataFrame:
+    """Give each core the counted edges, and the slice of channels or draws that falls to it."""
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        ordered = group.sort_by([("from_state", "ascending"), ("to_state", "ascending")])
+        return work(ordered, slice(key[0].as_py(), None, tasks))
+
+    copies = edges.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS task")
+    return copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(run, schema)

@@ -120,6 +120,16 @@ def conversion_paths(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE)
     return over_paths(sessions, dates, [kpi], _spell_out).drop("kpi")
 
 
+def converted_paths(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE) -> DataFrame:
+    """The ``conversion_paths`` that convert. The others, often the longest, are never spelled."""
+
+    def up_to_last_conversion(steps: DataFrame, users: KeySteps) -> DataFrame:
+        steps = users.with_totals(steps, last_cut="max(IF(converts, position, NULL))")
+        return _spell_out(steps.where("position <= last_cut"), users)
+
+    return over_paths(sessions, dates, [kpi], up_to_last_conversion).drop("kpi")
+
+
 def conversion_rates(
     sessions: DataFrame, dates: DateRange, kpis: Sequence[str] = KPIS
 ) -> DataFrame:
@@ -168,27 +178,33 @@ def per_conversion_attribution(
     sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE
 ) -> DataFrame:
     """First-touch, last-touch, assist and linear credit per channel, counting every conversion."""
+    return touch_credit(over_paths(sessions, dates, [kpi], lambda steps, _: path_touches(steps)))
 
-    def per_path(steps: DataFrame, _: KeySteps) -> DataFrame:
-        path = "OVER (PARTITION BY id, path_no)"
-        return (
-            steps.groupBy("id", "path_no", "channel")
-            .agg(*named(sessions="count(*)", entered="min(position)", closes="max(converts)"))
-            .selectExpr(
-                "channel",
-                "sessions",
-                "closes",
-                f"entered = min(entered) {path} AS opens",
-                f"sum(sessions) {path} AS length",
-                f"max(closes) {path} AS converted",
-            )
-            .where("converted")
+
+def path_touches(steps: DataFrame) -> DataFrame:
+    """From one kpi's steps, what each channel did on each converted path."""
+    path = "OVER (PARTITION BY id, path_no)"
+    return (
+        steps.groupBy("id", "path_no", "channel")
+        .agg(*named(sessions="count(*)", entered="min(position)", closes="max(converts)"))
+        .selectExpr(
+            "channel",
+            "sessions",
+            "closes",
+            f"entered = min(entered) {path} AS opens",
+            f"sum(sessions) {path} AS length",
+            f"max(closes) {path} AS converted",
         )
+        .where("converted")
+    )
+
 
+def touch_credit(touched: DataFrame) -> DataFrame:
+    """Each channel's credit from the rows of ``path_touches``."""
     credit = named(
         first_touch="count_if(opens)",
         last_touch="count_if(closes)",
         assisted="count_if(sessions > 1 OR NOT closes)",
         linear_credit="sum(sessions / length)",
     )
-    return over_paths(sessions, dates, [kpi], per_path).groupBy("channel").agg(*credit)
+    return touched.groupBy("channel").agg(*credit)

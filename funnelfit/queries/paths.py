@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelfit.jobs.attribution import report_path_rates
+from funnelfit.jobs.attribution import report_path_credit, report_path_rates
 from funnelfit.operators.paths import coalitions, markov, sequences
 from funnelfit.plans.staging import fresh_folder
 from funnelfit.sources.tables import WEB_SESSIONS
@@ -40,7 +40,8 @@ def path_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences behind at least about 0.4% of purchases."""
-    return sequences.frequent_sequences(conversion_paths(spark, data_dir), support=0.004)
+    converted = sequences.converted_paths(WEB_SESSIONS.load(spark, data_dir), DATES)
+    return sequences.frequent_sequences(converted, support=0.004)
 
 
 def per_conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,9 @@ def markov_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bayesian_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's share of the removal effects, with a 95% credible interval."""
     return markov.posterior_attribution(_transitions(spark, data_dir))
+
+
+def algorithmic_attribution_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored Shapley, Markov and rule-based credit for signups and for purchases."""
+    log, output = WEB_SESSIONS.path_in(data_dir), fresh_folder(spark, "path-credit")
+    return report_path_credit(spark, log, output, DATES.first, DATES.last)

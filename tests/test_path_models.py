@@ -4,14 +4,17 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from funnelfit.operators.attribution.models import MAIN_CHANNELS
 from funnelfit.operators.choice.search import FitError
-from funnelfit.operators.paths import coalitions, markov
+from funnelfit.operators.paths import chain, coalitions, markov, sequences
+from funnelfit.plans.staging import staged
 from funnelfit.queries import paths
 from funnelfit.queries.paths_sql import PATHS, SORT_SESSIONS
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from funnelfit.sources.tables import WEB_SESSIONS
+from tests.support import assert_same_rows, at, by_key, rows_of, run_sql, write
 
 SETS = "members int, paths bigint, conversions bigint"
 STEPS = "from_state string, to_state string, transitions bigint"
@@ -54,6 +57,109 @@ def test_removal_effects(spark, folder):
     assert_same_rows(paths.markov_removal_attribution(spark, folder), expected)
 
 
+def removal_effect(steps, removed):
+    """``conversion_chance`` with and without a channel, in arrays for chains of many states."""
+    names, places = np.unique(list(steps), return_inverse=True)
+    (origin, target), counts = places.T, np.array(list(steps.values()))
+    shares, chances = counts / np.bincount(origin, counts)[origin], []
+    for open_steps in (shares, shares * (names[target] != removed)):
+        chance = goal = 1.0 * (names == "(conversion)")
+        for _ in range(1000):
+            chance = goal + np.bincount(origin, open_steps * chance[target], len(names))
+        chances.append(chance[names == "(start)"].item())
+    return 1 - chances[1] / chances[0]
+
+
+def test_five_thousand_channels_all_get_credit(spark, data_dir):
+    campaign = "pmod(row_number() OVER (ORDER BY hash(session_id)), 10000)"
+    log = paths.DATES.sessions_of(WEB_SESSIONS.load(spark, data_dir)).distinct()
+    log = log.selectExpr(
+        "* EXCEPT (current_session_channel)",
+        f"IF({campaign} < 5000, string({campaign}), 'SEO') AS current_session_channel",
+    )
+    transitions = markov.count_transitions(staged(log, "campaigns"), paths.DATES)
+    steps = {(origin, target): count for origin, target, count in transitions.collect()}
+    credit = by_key(markov.removal_attribution(transitions), "channel")
+    assert len(credit) == 5001
+    for channel in ("SEO", "0", "4999"):
+        assert credit[channel].removal_effect == pytest.approx(removal_effect(steps, channel))
+    posterior = by_key(markov.posterior_attribution(transitions, draws=40), "channel")
+    assert set(posterior) == set(credit)
+    assert sum(row.share_mean for row in posterior.values()) == pytest.approx(1)
+
+
+def chain_of(steps):
+    return chain.Chain(pa.table(list(zip(*steps)), ["from_state", "to_state", "transitions"]))
+
+
+def test_a_crawler_that_circles_for_ages_does_not_stall_the_solver():
+    cycle = [("(start)", "a", 2), ("a", "b", 10**8), ("b", "a", 10**8 - 2)]
+    circling = chain_of([*cycle, ("b", "(conversion)", 1), ("b", "(end)", 1)])
+    returns = circling.returns(circling.steps, np.arange(2))
+    assert circling.converting_visits(circling.steps)[0] * (1 - returns) == pytest.approx([1, 1])
+
+
+def test_a_long_corridor_is_solved_and_a_stalled_iteration_is_an_error(monkeypatch):
+    states = ["(start)", *map(str, range(700)), "(conversion)"]
+    corridor = chain_of([(*step, 1) for step in pairwise(states)])
+    assert corridor.converting_visits(corridor.steps) == pytest.approx(1)
+    monkeypatch.setattr(chain, "_TOLERANCE", -1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        corridor.converting_visits(corridor.steps)
+
+
+def test_holding_rare_returns_fixed_barely_moves_the_posterior(spark, data_dir):
+    transitions = paths.channel_transitions(spark, data_dir)
+    quick, exact = (
+        by_key(markov.posterior_attribution(transitions, 400, least_drawn_return=least), "channel")
+        for least in (0.05, 0)
+    )
+    for channel, row in exact.items():
+        assert quick[channel][1:] == pytest.approx(row[1:], rel=0.05)
+
+
+def test_the_five_path_models_share_their_paths(spark, folder):
+    groups = [*MAIN_CHANNELS, "Other"]
+    report = by_key(paths.algorithmic_attribution_study(spark, folder), "kpi", "model", "channel")
+    journeys = [
+        ([channel if channel in groups else "Other" for channel in channels], converted)
+        for channels, converted in all_paths(folder)
+    ]
+    won, steps = [channels for channels, converted in journeys if converted], Counter()
+    for channels, converted in journeys:
+        steps.update(pairwise(["(start)", *channels, "(conversion)" if converted else "(end)"]))
+    effects = {group: removal_effect(steps, group) for group in groups}
+    shapley = by_key(paths.shapley_attribution(spark, folder), "channel")
+    assert len(report) == 80
+    for group in groups:
+        expected = {
+            "first_touch": sum(path[0] == group for path in won),
+            "last_touch": sum(path[-1] == group for path in won),
+            "linear": sum(path.count(group) / len(path) for path in won),
+            "markov": len(won) * effects[group] / sum(effects.values()),
+            "shapley": len(journeys) * shapley[group].shapley_rate,
+        }
+        for model, credit in expected.items():
+            row = report["purchase", model, group]
+            assert row[3:] == pytest.approx((credit, credit / len(won)))
+    signups = sum(run_sql(folder, SORT_SESSIONS)["kpi_signup"].to_pylist())
+    for model in expected:
+        total = sum(report["signup", model, group].attributed_conversions for group in groups)
+        assert total == pytest.approx(signups)
+
+
+def test_path_credit_without_conversions_is_zero(spark, tmp_path):
+    write(tmp_path, WEB_SESSIONS, [("GA1", 1, "SEO", at(1), 0, None, None, at(1))])
+    report = paths.algorithmic_attribution_study(spark, str(tmp_path))
+    assert [row[3:] for row in report.collect()] == [(0, None)] * 80
+
+
+@pytest.mark.usefixtures("skewed")
+def test_only_converted_paths_are_spelled_for_the_frequent_ones(spark, odd_dir):
+    converted = sequences.converted_paths(WEB_SESSIONS.load(spark, odd_dir), paths.DATES)
+    assert_same_rows(converted, paths.conversion_paths(spark, odd_dir).where("converted"))
+
+
 def test_a_chain_without_conversions(spark):
     steps = spark.createDataFrame([("(start)", "SEO", 2), ("SEO", "(end)", 2)], STEPS)
     assert_same_rows(markov.removal_attribution(steps), [("SEO", None, None)])
