@@ -1,7 +1,8 @@
 """Keeping stored copies of the session log and the funnel current.
 
-A merge writes only the rows that it changes and takes effect with a single commit. Merging the same
-delivery again changes nothing, so a stopped job is simply run again.
+A merge reads only the buckets that it touches, writes only the rows that it changes, and takes
+effect with a single commit. Merging the same delivery again changes nothing, so a stopped job is
+simply run again.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from funnelfit.operators.ingest.feed import (
 )
 from funnelfit.operators.ingest.funnel import funnel_changes
 from funnelfit.plans.concurrency import concurrently
+from funnelfit.plans.sizing import estimated_bytes
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import FUNNEL_UPDATES, SESSION_FEED, USER_FUNNEL, WEB_SESSIONS
 
@@ -27,20 +29,21 @@ class SessionLog:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self.table = StoredTable(spark, f"{output}/session_log", key=["session_id"])
+        self.table = StoredTable(spark, f"{output}/session_log", key=["session_id"], also_by=["id"])
         self.quarantine = StoredTable(spark, f"{output}/feed_quarantine", key=["feed_id"])
 
     def seed(self, sessions: str) -> None:
         """Start from the log at that path, unless the table exists already."""
         if not self.table.version:
-            self.table.replace(as_stored_log(WEB_SESSIONS.read_checked(self._spark, sessions)))
+            log = WEB_SESSIONS.read_checked(self._spark, sessions)
+            self.table.replace(as_stored_log(log), expected_bytes=estimated_bytes(log))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply a feed's readable messages and quarantine the others."""
         typed = type_messages(feed)
         messages = accepted_messages(typed)
         if self.table.version:
-            changes = session_changes(self.table.read(), messages)
+            changes = session_changes(self.table.lookup(messages.select("session_id")), messages)
         else:
             changes = newest_versions(messages)
         concurrently(
@@ -60,11 +63,12 @@ class Funnel:
     def seed(self, funnel: str) -> None:
         """Start from the funnel at that path, unless the table exists already."""
         if not self.table.version:
-            self.table.replace(USER_FUNNEL.read_checked(self._spark, funnel))
+            users = USER_FUNNEL.read_checked(self._spark, funnel)
+            self.table.replace(users, expected_bytes=estimated_bytes(users))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply reports of leads and opportunities."""
-        self.table.upsert(funnel_changes(self.table.read(), updates))
+        self.table.upsert(funnel_changes(self.table.lookup(updates.select("id")), updates))
 
 
 def merge_feed(spark: SparkSession, sessions: str, feed: str, output: str) -> DataFrame:

@@ -1,44 +1,70 @@
 """Incremental attribution: after new deliveries, only the users they touch are scored again.
 
-The stored per-user scores record the versions of the log and the funnel that they reflect. Catching
-up from those versions is the only way scores change, so a restart neither loses nor doubles a
-change, wherever the last run stopped.
+The stored per-user scores record the versions of the log and the funnel that they reflect, and the
+channel totals that of the scores. Catching up from those versions is the only way they change, so a
+restart neither loses nor doubles a change, wherever the last run stopped. Each holds the versions
+that it will catch up from, which keeps them from retention.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelfit.functions.sql import named
 from funnelfit.jobs.merges import Funnel, SessionLog
 from funnelfit.operators.attribution.credit import user_scores
 from funnelfit.operators.attribution.reports import channel_report
 from funnelfit.plans.concurrency import concurrently
-from funnelfit.plans.skew import join_by_key
 from funnelfit.plans.staging import staged
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import FUNNEL_UPDATES, SESSION_FEED
 
-_FIRST = 1
+_SCORES, _TOTALS = "user_scores", "channel_totals"
 
 
 def touched_users(log: StoredTable, funnel: StoredTable, seen: dict[str, int]) -> DataFrame:
     """The users of rows changed since the ``seen`` versions, and those who lost a session."""
     changed = log.changes(since=seen["log"])
-    previous = log.read(seen["log"]).join(changed, "session_id", "left_semi")
+    previous = log.lookup(changed.select("session_id"), seen["log"])
     reported = funnel.changes(since=seen["funnel"])
     return changed.select("id").union(previous.select("id")).union(reported.select("id")).distinct()
 
 
-def _catch_up(scores: StoredTable, log: StoredTable, funnel: StoredTable) -> None:
+def _catch_up_scores(scores: StoredTable, log: StoredTable, funnel: StoredTable) -> None:
     current = {"log": log.version, "funnel": funnel.version}
-    if scores.note == current:
-        return
-    users = staged(touched_users(log, funnel, scores.note), "touched-users")
-    sessions = log.read().select("id", "session_id", "current_session_channel", "session_timestamp")
-    sessions = staged(join_by_key(sessions, users, "id", "left_semi"), "touched-sessions")
-    rescored = user_scores(sessions, funnel.read().join(users, "id", "left_semi"))
-    # An empty row per user also retires the scores of those who have no session left.
-    scores.upsert(rescored.unionByName(users, allowMissingColumns=True), note=current)
+    if scores.note != current:
+        users = staged(touched_users(log, funnel, scores.note), "touched-users")
+        columns = "id", "session_id", "current_session_channel", "session_timestamp"
+        sessions = staged(log.lookup(users).select(*columns), "touched-sessions")
+        rescored = user_scores(sessions, funnel.lookup(users))
+        # An empty row per user also retires the scores of those who have no session left.
+        scores.upsert(rescored.unionByName(users, allowMissingColumns=True), note=current)
+    log.hold(_SCORES, current["log"])
+    funnel.hold(_SCORES, current["funnel"])
+
+
+def _catch_up_totals(totals: StoredTable, scores: StoredTable) -> None:
+    """Swap the changed users' old scores for their new. Decimals cancel without a remainder."""
+
+    def entries(rows: DataFrame, sign: str) -> DataFrame:
+        score = f"{sign}CAST(score AS DECIMAL(38, 20)) AS score"
+        return rows.selectExpr("model", "channel", score, f"{sign}bigint(listed) AS listers")
+
+    seen, version = totals.note.get("scores", 0), scores.version
+    if seen < version:
+        rows = entries(scores.read(version), "+")
+        if seen:
+            users = scores.changes(since=seen).select("id")
+            rows = totals.read().union(entries(scores.lookup(users, seen), "-"))
+            rows = rows.union(entries(scores.lookup(users, version), "+"))
+        sums = named(score="sum(score)", listers="sum(listers)")
+        totals.replace(rows.groupBy("model", "channel").agg(*sums), note={"scores": version})
+    scores.hold(_TOTALS, version)
+
+
+def _report_of(totals: StoredTable) -> DataFrame:
+    columns = "model", "channel", "double(score) AS score", "listers > 0 AS listed"
+    return channel_report(totals.read().selectExpr(*columns))
 
 
 def refresh_report(
@@ -50,27 +76,31 @@ def refresh_report(
     attribution_report shows that run's scores as score_before, next to the current ones.
     """
     log, stages = SessionLog(spark, output), Funnel(spark, output)
-    scores = StoredTable(spark, f"{output}/user_scores", key=["id"])
+    scores = StoredTable(spark, f"{output}/{_SCORES}", key=["id"])
+    totals = StoredTable(spark, f"{output}/{_TOTALS}")
     first_report = StoredTable(spark, f"{output}/first_report")
 
     def score_everyone() -> None:
         if not scores.version:
-            everyone = user_scores(log.table.read(_FIRST), stages.table.read(_FIRST))
-            scores.replace(everyone, note={"log": _FIRST, "funnel": _FIRST})
-
-    def report_first_run() -> None:
+            held = {"log": log.table.holds[_SCORES], "funnel": stages.table.holds[_SCORES]}
+            everyone = user_scores(log.table.read(held["log"]), stages.table.read(held["funnel"]))
+            scores.replace(everyone, note=held)
         if not first_report.version:
-            first_report.replace(channel_report(scores.read(_FIRST)))
+            _catch_up_totals(totals, scores)
+            first_report.replace(_report_of(totals))
 
     concurrently(spark, lambda: log.seed(sessions), lambda: stages.seed(funnel))
+    for table in (log.table, stages.table):
+        table.hold(_SCORES, table.holds.get(_SCORES, table.version))
     concurrently(
         spark,
         score_everyone,
         lambda: log.merge(SESSION_FEED.read_checked(spark, feed)),
         lambda: stages.merge(FUNNEL_UPDATES.read_checked(spark, updates)),
     )
-    concurrently(spark, report_first_run, lambda: _catch_up(scores, log.table, stages.table))
+    _catch_up_scores(scores, log.table, stages.table)
+    _catch_up_totals(totals, scores)
 
     before = first_report.read().selectExpr("model", "channel", "channel_score AS score_before")
-    report = before.join(channel_report(scores.read()), ["model", "channel"], "full")
+    report = before.join(_report_of(totals), ["model", "channel"], "full")
     return StoredTable(spark, f"{output}/attribution_report").replace(report).read()

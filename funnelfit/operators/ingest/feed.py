@@ -62,12 +62,10 @@ def newest_versions(messages: DataFrame) -> DataFrame:
 def session_changes(log: DataFrame, messages: DataFrame) -> DataFrame:
     """The rows to write so that the log holds each session's newest version.
 
-    Only three columns of the log are read, and only for the sessions that the messages name.
+    Only three columns of the log are read, and it needs only the sessions that the messages name.
     """
     logged = log.selectExpr(
         "session_id AS logged_id", "struct(loaded_at, feed_id) AS logged_version"
     )
-    mentioned = messages.selectExpr("session_id AS logged_id").distinct()
-    logged = logged.join(mentioned, "logged_id", "left_semi")
     outdated = F.expr("session_id = logged_id AND struct(loaded_at, feed_id) <= logged_version")
     return newest_versions(messages).join(logged, outdated, "left_anti")

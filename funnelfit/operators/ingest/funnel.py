@@ -21,7 +21,6 @@ def funnel_changes(funnel: DataFrame, updates: DataFrame) -> DataFrame:
         for stage in _STAGES
     }
     reports = updates.where("id IS NOT NULL").groupBy("id").agg(*named(**earliest))
-    known = funnel.join(updates.select("id").distinct(), "id", "left_semi")
     wins = {
         stage: f"({stage} IS NOT NULL AND (first_{stage}_channel IS NULL"
         f" OR {stage}.recorded_at < {stage}_recorded_at))"
@@ -33,7 +32,7 @@ def funnel_changes(funnel: DataFrame, updates: DataFrame) -> DataFrame:
         settled[channel] = f"IF({won}, {stage}.channel, {channel})"
         settled[time] = f"IF({won}, {stage}.recorded_at, {time})"
     return (
-        reports.join(known, "id", "left")
+        reports.join(funnel, "id", "left")
         .where(" OR ".join(wins.values()))
         .withColumns(computed(**settled))
         .selectExpr(*funnel.columns)

@@ -1,0 +1,73 @@
+"""The layout of a large stored folder, which lets a lookup skip most of its files.
+
+Rows go to subfolders by a hash of each lookup column, and are sorted within their files. A lookup
+by one column opens only that column's touched buckets, and in them only its range of values.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from funnelfit.functions.sql import literal, one_of, quoted
+
+BUCKET_BYTES_SETTING = "spark.funnelfit.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 * 2**20
+MOST_BUCKETS = 4096
+
+# The number of buckets of each lookup column, a power of two. A small folder has none.
+Layout = Mapping[str, int]
+
+
+def bucket_column(column: str) -> str:
+    """The name of the partition column that holds a column's bucket."""
+    return f"bucket_of_{column}"
+
+
+def layout_for(spark: SparkSession, size: int, columns: Sequence[str]) -> Layout:
+    """The layout of a folder of so many bytes. The columns share its buckets evenly."""
+    wanted = size / int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    bits = int(math.log2(min(max(wanted, 1), MOST_BUCKETS))) // max(len(columns), 1)
+    return dict.fromkeys(columns, 2**bits) if bits else {}
+
+
+def write_in_buckets(rows: DataFrame, path: str, layout: Layout) -> None:
+    """Write the rows in a layout. Spark splits a bucket that holds much of them among tasks."""
+    names = list(map(bucket_column, layout))
+    buckets = (f"{_bucket(column, n)} AS {bucket_column(column)}" for column, n in layout.items())
+    dealt = rows.selectExpr("*", *buckets).hint("rebalance", *names)
+    dealt.sortWithinPartitions(*names, *layout).write.parquet(path, partitionBy=names)
+
+
+@dataclass(frozen=True)
+class Touched:
+    """Where some values of a column lie: their range, and their buckets in the finest layout."""
+
+    column: str
+    least: object
+    greatest: object
+    buckets: Sequence[int]
+
+    @staticmethod
+    def by(values: DataFrame) -> Touched:
+        """Summarise a table of one column in a single aggregation."""
+        [column] = values.columns
+        ends = f"min({quoted(column)})", f"max({quoted(column)})"
+        summary = values.selectExpr(*ends, f"collect_set({_bucket(column, MOST_BUCKETS)})")
+        return Touched(column, *summary.first())
+
+    def condition(self, layout: Layout) -> str:
+        """A filter that keeps at least the rows with those values, and that reaches the scan."""
+        ends = f"{literal(self.least)} AND {literal(self.greatest)}"
+        condition = f"{quoted(self.column)} BETWEEN {ends}"
+        if self.column not in layout:
+            return condition
+        buckets = sorted({bucket % layout[self.column] for bucket in self.buckets})
+        return f"{condition} AND {one_of(bucket_column(self.column), buckets)}"
+
+
+def _bucket(column: str, count: int) -> str:
+    return f"pmod(hash({quoted(column)}, 1), {count})"

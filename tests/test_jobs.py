@@ -1,6 +1,7 @@
 """What the batch jobs write, and that they can be stopped and run again."""
 
 import datetime
+import shutil
 
 import pytest
 
@@ -9,11 +10,12 @@ from funnelfit.jobs import attribution, choice, loads, merges
 from funnelfit.jobs.refresh import refresh_report
 from funnelfit.operators.choice.search import FitError
 from funnelfit.queries import attribution_sql, choice_tables_sql, ingest_sql
-from funnelfit.sources import tables
+from funnelfit.sources import store, tables
+from funnelfit.sources.buckets import BUCKET_BYTES_SETTING
 from funnelfit.sources.models import ModelStore
 from funnelfit.sources.store import StoredTable, read_stored
 from funnelfit.sources.tables import InputError
-from tests.support import assert_same_rows, at, run_sql, stop_before, write
+from tests.support import assert_same_rows, at, run_sql, setting, stop_before, write
 
 REFRESH_INPUTS = tables.WEB_SESSIONS, tables.USER_FUNNEL, tables.SESSION_FEED, tables.FUNNEL_UPDATES
 
@@ -144,6 +146,24 @@ def test_a_refresh_rewrites_only_touched_users(spark, tmp_path):
     assert {row.id for row in rewritten.collect()} == {1, 2, 3}
 
 
+def test_a_refresh_needs_only_live_folders_after_compactions(spark, odd_dir, tmp_path, monkeypatch):
+    log, funnel, feed, updates = (table.path_in(odd_dir) for table in REFRESH_INPUTS)
+    nothing = [write(tmp_path / "empty", table, []) for table in REFRESH_INPUTS[2:]]
+    output = tmp_path / "output"
+    monkeypatch.setattr(store, "MOST_PATCHES", 1)
+    with setting(spark, BUCKET_BYTES_SETTING, "1000"):
+        refresh_report(spark, log, funnel, *nothing, output)
+        for delivery in (feed, nothing[0]):
+            merges.merge_feed(spark, log, delivery, output)
+        live = {f for path in output.iterdir() for f in StoredTable(spark, path).live_folders()}
+        expired = [folder for folder in output.glob("*/data-*") if str(folder) not in live]
+        assert expired and list(output.glob("session_log/*/bucket_of_session_id=*"))
+        for folder in expired:
+            shutil.rmtree(folder)
+        report = refresh_report(spark, log, funnel, nothing[0], updates, output)
+    assert_same_rows(report, run_sql(odd_dir, ingest_sql.REFRESH_ATTRIBUTION))
+
+
 def test_the_heating_study_accounts_for_every_household(spark, odd_dir, data_dir, tmp_path):
     choice.heating_study(spark, tables.HEATING_CHOICES.path_in(data_dir), tmp_path)
     report = choice.heating_study(spark, tables.HEATING_CHOICES.path_in(odd_dir), tmp_path)

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from funnelfit.sources import store
+from funnelfit.sources.buckets import BUCKET_BYTES_SETTING
 from funnelfit.sources.files import Folder, Journal
 from funnelfit.sources.store import StoredTable, read_stored
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, setting
 
 
 def rows(spark, *values):
@@ -60,6 +61,35 @@ def test_patches_are_folded_and_a_large_base_is_left_alone(
     assert_same_rows(table.read().where("k < 3"), [(0, "new 2"), (1, "new 3"), (2, "old")])
 
 
+def files_read(result):
+    """The files that a query's scans opened."""
+    with setting(result.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (leaves.apply(n).metrics().get("numFiles") for n in range(leaves.size()))
+    return sum(count.get().value() for count in counts if count.isDefined())
+
+
+def test_a_lookup_opens_few_files_and_sees_moved_rows(spark, tmp_path):
+    visits = spark.range(20_000).selectExpr("string(id) AS visit", "id DIV 2 AS owner")
+    table = StoredTable(spark, tmp_path, key=["visit"], also_by=["owner"])
+    with setting(spark, BUCKET_BYTES_SETTING, "1500"):
+        table.replace(visits)
+        table.upsert(visits.where("visit LIKE '%11'").selectExpr("visit", "owner + 1 AS owner"))
+    assert files_read(table.read(1)) == 64
+
+    def lookup(column, value, version=None):
+        return table.lookup(spark.sql(f"SELECT {value} AS {column}"), version)
+
+    assert files_read(lookup("visit", "'11'", 1)) == files_read(lookup("owner", "5L", 1)) == 8
+    assert_same_rows(lookup("owner", "5L", 1), [("10", 5), ("11", 5)])
+    assert_same_rows(lookup("owner", "5L"), [("10", 5)])
+    assert_same_rows(lookup("owner", "6"), [("11", 6), ("12", 6), ("13", 6)])
+    assert_same_rows(lookup("visit", "'11'"), [("11", 6)])
+    assert lookup("visit", "string(NULL)").isEmpty()
+    assert read_stored(spark, tmp_path).count() == 20_000
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_stored(spark, tmp_path)
