@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelfit.jobs import attribution, choice, loads, merges, refresh
+from funnelfit.jobs import attribution, choice, described, loads, merges, refresh, survey
 from funnelfit.operators.choice.search import FitError
 from funnelfit.session import build_session
 from funnelfit.sources.models import ModelStore
@@ -32,6 +32,7 @@ def _monitor_saved_model(
 COMMANDS = {
     "attribution": attribution.report_attribution,
     "path-rates": attribution.report_path_rates,
+    "path-credit": attribution.report_path_credit,
     "refresh-attribution": refresh.refresh_report,
     "load-feed": loads.load_feed,
     "load-uploads": loads.load_uploads,
@@ -41,6 +42,8 @@ COMMANDS = {
     "heating-study": choice.heating_study,
     "cooling-study": choice.cooling_study,
     "rail-study": choice.rail_study,
+    "study": described.described_study,
+    "refresh-survey": survey.refresh_survey,
     "score-households": choice.score_households,
     "stream-session-log": sessions.keep_session_log,
     "stream-daily-sessions": sessions.keep_daily_sessions,
@@ -56,7 +59,8 @@ _OPTIONS = {
     "updates": {"help": "Parquet reports of leads and opportunities"},
     "uploads": {"help": "Parquet table of uploaded lines"},
     "offers": {"help": "Parquet table with one row per travel offer"},
-    "choices": {"help": "Parquet table with one row per choice situation"},
+    "choices": {"help": "Parquet table of choice situations"},
+    "study": {"help": "JSON file that describes the table's layout and the models"},
     "output": {"help": "folder for the job's tables, models and checkpoints"},
     "models": {"help": "the models folder of a study"},
     "model": {"help": "name of the saved model"},
@@ -64,6 +68,7 @@ _OPTIONS = {
     "first_day": {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD"},
     "last_day": {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD, included"},
     "kpis": {"nargs": "+", "help": "conversions to cut paths at, read from kpi_<name>"},
+    "channels": {"nargs": "+", "help": "channels to credit by name; the others are pooled"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "limit the size of a batch"},
     "partitions": {"type": int, "help": "partitions of the state, fixed at the first start"},

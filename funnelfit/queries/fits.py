@@ -8,6 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelfit.jobs.choice import cooling_study, heating_study, rail_study
+from funnelfit.jobs.described import Study, described_study
+from funnelfit.jobs.survey import refresh_survey
 from funnelfit.operators.choice import inference
 from funnelfit.operators.choice.fitting import Cases, fit_logit, fit_logits
 from funnelfit.operators.choice.grouped import GroupRule, fit_by_group
@@ -19,11 +21,32 @@ from funnelfit.plans.concurrency import concurrently
 from funnelfit.plans.staging import fresh_folder
 from funnelfit.queries.choice_tables import cooling_sets, heating_sets, rail_sets, travel_sets
 from funnelfit.sources.results import result_table
-from funnelfit.sources.tables import COOLING_CHOICES, HEATING_CHOICES, RAIL_CHOICES
-from funnelfit.studies import COOLING_MODELS, HEATING, HEATING_MODELS, RAIL_MODELS, TRAVEL_MODELS
+from funnelfit.sources.tables import (
+    COOLING_CHOICES,
+    HEATING_CHOICES,
+    RAIL_CHOICES,
+    RAIL_UPLOADS,
+    TRIP_OFFERS,
+    InputTable,
+)
+from funnelfit.studies import (
+    CENTRAL_OR_ROOM_MODELS,
+    COOLING_MODELS,
+    DURATION_BY_MODE_MODELS,
+    HEATING,
+    HEATING_MODELS,
+    RAIL_MODELS,
+    TRAVEL,
+    TRAVEL_MODELS,
+)
 
 HOLDOUT_FROM = "2017-05-01"
 
+_TERM_COLUMNS = "term string, estimate double, std_error double, z_value double, p_value double"
+_GOODNESS_COLUMNS = (
+    "log_likelihood double, null_log_likelihood double, mcfadden_r2 double, lr_statistic double, "
+    "lr_df int, lr_p_value double"
+)
 _TEST_COLUMNS = (
     "restricted_model string, full_model string, statistic double, df int, p_value double"
 )
@@ -133,11 +156,7 @@ def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, model in _heating(spark, data_dir, *HEATING_MODELS).items()
         for row in inference.coefficient_rows(model)
     )
-    schema = (
-        "model string, term string, estimate double, std_error double, "
-        "z_value double, p_value double"
-    )
-    return result_table(spark, rows, schema)
+    return result_table(spark, rows, f"model string, {_TERM_COLUMNS}")
 
 
 def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +180,24 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_table(spark, rows, schema)
 
 
+def nested_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both nested logits with z and p for each term, and their fit against constants only."""
+    rows = (
+        {"model": name, **row}
+        for name, model in _cooling(spark, data_dir, "nested", "gas").items()
+        for row in inference.summary_rows(model)
+    )
+    schema = f"model string, {_TERM_COLUMNS}, situations bigint, {_GOODNESS_COLUMNS}"
+    return result_table(spark, rows, schema)
+
+
+def mixed_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel mixed logit with z and p for each term, and its fit against constants only."""
+    model = fit_mixed(rail_sets(spark, data_dir), RAIL_MODELS["mixed"])
+    schema = f"{_TERM_COLUMNS}, situations bigint, persons bigint, {_GOODNESS_COLUMNS}"
+    return result_table(spark, inference.summary_rows(model), schema)
+
+
 def willingness_to_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What households pay for lower operating costs, and travellers for better trips."""
     heating, rail = concurrently(
@@ -265,3 +302,25 @@ def cooling_nesting_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def rail_taste_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of the whole study of travellers' tastes."""
     return rail_study(spark, RAIL_CHOICES.path_in(data_dir), fresh_folder(spark, "rail"))
+
+
+def custom_choice_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two described studies: whether time weighs differently by mode, and whether systems nest."""
+
+    def report(name: str, table: InputTable, study: Study) -> DataFrame:
+        measures = described_study(spark, table.path_in(data_dir), study, fresh_folder(spark, name))
+        return measures.selectExpr(f"'{name}' AS study", "*")
+
+    tests = {"full": "restricted"}
+    trips, heating = concurrently(
+        spark,
+        lambda: report("trips", TRIP_OFFERS, Study(TRAVEL, DURATION_BY_MODE_MODELS, tests)),
+        lambda: report("heating", HEATING_CHOICES, Study(HEATING, CENTRAL_OR_ROOM_MODELS, tests)),
+    )
+    return trips.union(heating)
+
+
+def refresh_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip logit on stored, uploaded and merged answers, and how far the new ones differ."""
+    inputs = RAIL_CHOICES.path_in(data_dir), RAIL_UPLOADS.path_in(data_dir)
+    return refresh_survey(spark, *inputs, fresh_folder(spark, "survey"))

@@ -1,9 +1,11 @@
 """The plain and nested logit queries against brute force on the same tables."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from funnelfit.operators.choice.model import DissimilarityWarning
@@ -355,6 +357,24 @@ def test_fits_by_district(spark, district_folder):
 
 
 def test_calibrated_intercepts_reproduce_observed_shares(spark, district_folder):
+    assert_calibrated(spark, district_folder)
+
+
+@pytest.mark.parametrize("heavy", [False, True])
+def test_districts_of_huge_costs_are_calibrated_too(spark, households, tmp_path, request, heavy):
+    few = households.table.groupby("depvar").head(8)
+    costs = few.filter(regex="^[io]c_")
+    blocks = (
+        few.assign(idcase=few.idcase + factor * 10**7, district=f"x{factor}", **(costs * factor))
+        for factor in (300, 1000)
+    )
+    pd.concat(blocks).to_parquet(tmp_path / "heating_choices.parquet")
+    if heavy:
+        request.getfixturevalue("skewed")
+    assert_calibrated(spark, str(tmp_path))
+
+
+def assert_calibrated(spark, district_folder):
     rows = by_key(scoring.calibrate_intercepts(spark, district_folder), "district", "alt")
     large = {
         n: data for n, data in districts(district_folder).items() if data.chosen.sum(0).min() >= 5
@@ -369,3 +389,42 @@ def test_calibrated_intercepts_reproduce_observed_shares(spark, district_folder)
         assert brute.probabilities(data, model).mean(0) == pytest.approx(
             data.chosen.mean(0), abs=1e-9
         )
+
+
+def test_nested_summaries(spark, data_dir, cooling):
+    chosen = cooling.data.chosen.sum(0)
+    baseline, expected = chosen @ np.log(chosen / chosen.sum()), []
+    for name, query, df in (("nested", fits.nested_logit, 6), ("gas", fits.nested_logit_shared, 5)):
+        for term, estimate, error, fit, situations in query(spark, data_dir).collect():
+            test = estimate / error, max(math.erfc(abs(estimate / error) / math.sqrt(2)), 1e-16)
+            goodness = fit, baseline, 1 - fit / baseline, 2 * (fit - baseline), df, 1e-16
+            expected.append((name, term, estimate, error, *test, situations, *goodness))
+    assert_same_rows(fits.nested_model_summary(spark, data_dir), expected, CLOSE)
+
+
+@pytest.fixture(scope="module")
+def nested_estimates(spark, data_dir):
+    return {row.term: row.estimate for row in fits.nested_logit(spark, data_dir).collect()}
+
+
+def test_observed_beside_predicted_shares(spark, data_dir, heating, cooling, nested_estimates):
+    nested_shares = brute.probabilities(cooling.data, nested_estimates, COOLING_TREE).mean(0)
+    models = [("heating", n, heating[n], heating[n].shares) for n in ("costs", "intercepts")]
+    expected = [
+        (study, name, alt, fit.size, int(choices), choices / fit.size, share)
+        for study, name, fit, shares in [*models, ("cooling", "nested", cooling, nested_shares)]
+        for alt, choices, share in zip(fit.data.alternatives, fit.data.chosen.sum(0), shares)
+    ]
+    assert_same_rows(scoring.study_share_comparison(spark, data_dir), expected, CLOSE)
+
+
+def test_diversion_after_a_withdrawal(spark, data_dir, cooling, nested_estimates):
+    data, expected = cooling.data, []
+    for name, *model in (("flat", cooling.estimates), ("nested", nested_estimates, COOLING_TREE)):
+        before = brute.probabilities(data, *model).mean(0)
+        for gone, freed in zip(data.alternatives, before):
+            smaller = replace(data, offered=data.offered & (np.array(data.alternatives) != gone))
+            after = brute.probabilities(smaller, *model).mean(0)
+            rows = zip(data.alternatives, before, after, (after - before) / freed)
+            expected += [(name, gone, *row) for row in rows if row[0] != gone]
+    assert_same_rows(scoring.withdrawal_diversion(spark, data_dir), expected, CLOSE)

@@ -1,5 +1,6 @@
 """Mixed logits against numerical integration, and their independence of how rows are laid out."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -224,13 +225,35 @@ def test_a_fit_with_a_heavy_panel_survives_a_lost_executor_at_every_step(spark,
     assert shaken.coefficients == pytest.approx(calm.coefficients, rel=1e-8)
 
 
-def test_starting_from_a_sample_changes_no_estimate(spark, monkeypatch):
-    sets = RAIL.sets(frame(spark, RAIL_CHOICES, planted_answers([10] * 1200)))
-    cold = fit_mixed(sets, RAIL_MODELS["mixed"])
-    monkeypatch.setattr("funnelfit.operators.choice.mixed.STARTING_SITUATIONS", 2900)
-    warm = fit_mixed(sets, RAIL_MODELS["mixed"])
-    assert warm.persons == 1200
-    assert warm.coefficients == pytest.approx(cold.coefficients, rel=1e-6)
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_very_long_panels_reach_the_same_maximum_in_any_layout(spark, seed):
+    rows = planted_answers([8000, 2000, 2000, *[8] * 500], seed)
+    spec = replace(RAIL_MODELS["mixed"], draws=50)
+    whole = fit_mixed(RAIL.sets(frame(spark, RAIL_CHOICES, rows).repartition(1)), spec)
+    with setting(spark, HEAVY_ROWS_SETTING, "1000"):
+        cut = fit_mixed(RAIL.sets(frame(spark, RAIL_CHOICES, rows[::-1]).repartition(7)), spec)
+    assert cut.coefficients == pytest.approx(whole.coefficients, rel=1e-6)
+
+
+def test_the_size_of_the_table_does_not_choose_the_start(spark, answers):
+    sets, spec = RAIL.sets(frame(spark, RAIL_CHOICES, answers)), RAIL_MODELS["mixed"]
+    plain = fit_logit(sets, spec.plain())
+    huge = replace(plain, cases=replace(plain.cases, chosen={"A": 150_000, "B": 150_000}))
+    small, large = (fit_mixed(sets, replace(spec, draws=30), start) for start in (plain, huge))
+    assert (large.coefficients, large.iterations) == (
+        pytest.approx(small.coefficients),
+        small.iterations,
+    )
+
+
+def test_the_summary_extends_the_fit(spark, data_dir):
+    chosen = brute.rail(data_dir).chosen.sum(0)
+    baseline, expected = chosen @ np.log(chosen / chosen.sum()), []
+    for term, estimate, error, fit, *sizes in fits.mixed_logit(spark, data_dir).collect():
+        tail = max(math.erfc(abs(estimate / error) / math.sqrt(2)), 1e-16)
+        goodness = fit, baseline, 1 - fit / baseline, 2 * (fit - baseline), 10, 1e-16
+        expected.append((term, estimate, error, estimate / error, tail, *sizes, *goodness))
+    assert_same_rows(fits.mixed_model_summary(spark, data_dir), expected, 1e-6)
 
 
 def test_planted_tastes_are_recovered(spark):
