@@ -19,7 +19,7 @@ from funnelfit.llm.batches import cuts, expand_ranges
 _SPACE = ord(" ")
 _WALL = sys.maxunicode + 1
 _HITS_AT_ONCE = 2**20
-_ALIGNMENTS_AT_ONCE = 2**12
+_ALIGNMENTS_AT_ONCE = 2**11
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -176,9 +176,13 @@ class PassageIndex:
         owners, passages = expand_ranges(lowest, np.maximum(beyond - lowest, 0))
         bands, passages = np.divmod(np.unique(bands[owners] * span + passages), span)
 
-        shared = np.searchsorted(cells, bands * span + self._last_grams[passages], "right")
-        shared -= np.searchsorted(cells, bands * span + self._starts[passages])
-        enough = shared > self._lengths[passages] - rule.q * (self._budgets[passages] + 1)
+        starts, ends = (bands * span + at[passages] for at in (self._starts, self._last_grams))
+        first, beyond = np.searchsorted(cells, starts), np.searchsorted(cells, ends, "right")
+        budgets = self._budgets[passages]
+        enough = beyond - first > self._lengths[passages] - rule.q * (budgets + 1)
+        # An edit spoils q q-grams at most, so the stretches before and after all hits need so many.
+        margins = cells[first] - starts, ends - cells[beyond - 1]
+        enough &= sum(-(-margin // rule.q) for margin in margins) <= budgets
         return np.stack([bands[enough], passages[enough]])
 
     def _align(
@@ -192,13 +196,16 @@ class PassageIndex:
         width = rule.band_step + 3 * rule.max_edits
         corners = starts + bands * rule.band_step - rule.max_edits
         window = chars.take(corners + np.arange(rule.passage_chars + width)[:, None], mode="clip")
-        lanes, edit = np.arange(width, dtype=np.int32)[:, None], np.int32(width)
-        cells = lanes.repeat(len(passages), axis=1)
+        cell_type = np.min_scalar_type(width * (rule.passage_chars + width))
+        cells = np.arange(width, dtype=cell_type)[:, None].repeat(len(passages), axis=1)
+        edit, shortest = cell_type.type(width), lengths.min()
         for row in range(rule.passage_chars):
             wanted = self._chars.take(starts + row, mode="clip")
             step = cells + edit * (window[row : row + width] != wanted)
             np.minimum(step[:-1], cells[1:] + edit, out=step[:-1])
-            step = np.minimum.accumulate(step - lanes * edit) + lanes * edit
-            cells = np.where(row < lengths, step, cells)
-        edits, began = np.divmod(cells.min(axis=0), edit)
+            # Powers of two add up to any run of inserted characters within the budget.
+            for run in (2**bit for bit in range(rule.max_edits.bit_length())):
+                np.minimum(step[run:], step[:-run] + run * edit, out=step[run:])
+            cells = step if row < shortest else np.where(row < lengths, step, cells)
+        edits, began = np.divmod(cells.min(axis=0).astype(np.int32), width)
         return corners + began, corners + lengths + cells.argmin(axis=0), edits
