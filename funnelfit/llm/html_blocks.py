@@ -7,10 +7,14 @@ import re
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # What the markup says about a block. Furniture is whatever surrounds an article.
 FURNITURE, ARTICLE, MAIN, TITLE, LINKS = 1, 2, 4, 8, 16
 
+_UNCLOSED = 2**31 - 1
+_WRAPPER_SHARE = 2 / 3
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
            | (script|style|title|textarea|iframe|noscript)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -41,12 +45,28 @@ _FURNITURE_WORDS = {
 _DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
+class Block(NamedTuple):
+    """A block's text, and where it stands.
+
+    Containers are numbered as they open, so those up to ``container_end`` lie inside the block's
+    own. Blocks share a ``slot`` if their containers have the same path of tags and classes.
+    """
+
+    text: str
+    flags: int
+    slot: int
+    container: int
+    container_end: int
+
+
 @dataclass(slots=True)
 class _Region:
     """An article, or furniture. Furniture that turns out to wrap the main content is none."""
 
     around: _Region | None
     holds_content: bool = False
+    titled: bool = False
+    chars: int = 0
 
     def mark_content(self) -> None:
         region = self
@@ -58,18 +78,15 @@ class _Region:
 class _Element:
     tag: str
     block_depth: int = 0
-    slot: int = 0
     flags: int = 0
+    slot: int = 0
+    container: int = 0
     furniture: _Region | None = None
     article: _Region | None = None
 
 
-def page_blocks(source: str) -> list[tuple[str, int, int]]:
-    """Each block's text, slot and flags, in page order.
-
-    Character references are decoded and white space is collapsed. Blocks share a slot if their
-    containers have the same path of tags and classes.
-    """
+def page_blocks(source: str) -> list[Block]:
+    """The blocks in page order, with character references decoded and white space collapsed."""
     page, done = _Page(), 0
     for match in _MARKUP.finditer(source):
         if match.start() > done:
@@ -91,6 +108,8 @@ class _Page:
         self._parts: list[str] = []
         self._link_chars = 0
         self._blocks: list[tuple[str, _Element, int]] = []
+        self._furniture: list[_Region] = []
+        self._container_ends = [_UNCLOSED]
 
     def add_text(self, source: str) -> None:
         element = self._open[-1]
@@ -108,7 +127,7 @@ class _Page:
             self._parts.append(" ")
         elif tag not in _VOID and not (tag != "a" and attributes.endswith("/")):
             self._depths[tag].append(len(self._open))
-            self._open.append(_child(self._open[-1], len(self._open), tag, attributes))
+            self._open.append(self._child(tag, attributes))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -116,11 +135,15 @@ class _Page:
         depths = self._depths[tag]
         if depths and (tag in _BLOCKS or depths[-1] > self._open[-1].block_depth):
             for _ in range(len(self._open) - depths[-1]):
-                self._depths[self._open.pop().tag].pop()
+                element = self._open.pop()
+                self._depths[element.tag].pop()
+                if element.tag in _CONTAINERS:
+                    self._container_ends[element.container] = len(self._container_ends)
 
-    def finish(self) -> list[tuple[str, int, int]]:
+    def finish(self) -> list[Block]:
         """The blocks. If some articles have a title, the others are taken for teasers."""
         self._end_block()
+        self._find_wrappers()
         titled = any(e.article and e.article.holds_content for _, e, _ in self._blocks)
         blocks = []
         for text, element, flags in self._blocks:
@@ -128,9 +151,24 @@ class _Page:
                 flags |= FURNITURE
             elif element.article and element.article.holds_content == titled:
                 flags |= ARTICLE
-            blocks.append((text, element.slot, flags))
+            container = element.container, self._container_ends[element.container]
+            blocks.append(Block(text, flags, element.slot, *container))
         return blocks
 
+    def _find_wrappers(self) -> None:
+        """Whatever holds a title and most of the page's text is no furniture, despite its name."""
+        least = _WRAPPER_SHARE * sum(len(text) for text, _, _ in self._blocks)
+        for text, element, flags in self._blocks:
+            if element.furniture:
+                element.furniture.chars += len(text)
+                element.furniture.titled |= bool(flags & TITLE)
+        for region in reversed(self._furniture):
+            if region.titled and region.chars > least:
+                region.mark_content()
+            elif region.around:
+                region.around.chars += region.chars
+                region.around.titled |= region.titled
+
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
@@ -139,27 +177,35 @@ class _Page:
                 self._blocks.append((text, element, element.flags & ~LINKS | links))
             self._parts, self._link_chars = [], 0
 
-
-def _child(parent: _Element, depth: int, tag: str, attributes: str) -> _Element:
-    block_depth = depth if tag in _BLOCKS else parent.block_depth
-    flags = parent.flags | (LINKS if tag == "a" else TITLE if tag == "h1" else 0)
-    element = _Element(tag, block_depth, parent.slot, flags, parent.furniture, parent.article)
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if tag in _CONTAINERS:
-        element.slot = zlib.crc32(f"{tag}.{values.get('class')}".encode(), parent.slot) >> 1
-    if tag == "main" or values.get("role") == "main":
-        element.flags |= MAIN
-        _Region(parent.furniture).mark_content()
-    elif tag in _FURNITURE_TAGS or values and _named_as_furniture(tag, values):
-        element.furniture = _Region(parent.furniture)
-    elif tag == "article" and parent.article:
-        element.furniture = _Region(parent.furniture)
-    elif tag == "article":
-        element.article = _Region(parent.furniture)
-    elif tag == "h1" and parent.article and not parent.article.holds_content:
-        parent.article.mark_content()
-        element.furniture = None
-    return element
+    def _child(self, tag: str, attributes: str) -> _Element:
+        parent = self._open[-1]
+        element = _Element(
+            tag,
+            len(self._open) if tag in _BLOCKS else parent.block_depth,
+            parent.flags | (LINKS if tag == "a" else TITLE if tag == "h1" else 0),
+            parent.slot,
+            parent.container,
+            parent.furniture,
+            parent.article,
+        )
+        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+        if tag in _CONTAINERS:
+            element.slot = zlib.crc32(f"{tag}.{values.get('class')}".encode(), parent.slot) >> 1
+            element.container = len(self._container_ends)
+            self._container_ends.append(_UNCLOSED)
+        is_comment = tag == "article" and parent.article
+        if tag == "main" or values.get("role") == "main":
+            element.flags |= MAIN
+            _Region(parent.furniture).mark_content()
+        elif is_comment or tag in _FURNITURE_TAGS or values and _named_as_furniture(tag, values):
+            element.furniture = _Region(parent.furniture)
+            self._furniture.append(element.furniture)
+        elif tag == "article":
+            element.article = _Region(parent.furniture)
+        elif tag == "h1" and parent.article and not parent.article.holds_content:
+            parent.article.mark_content()
+            element.furniture = None
+        return element
 
 
 def _named_as_furniture(tag: str, values: dict[str, str]) -> bool:

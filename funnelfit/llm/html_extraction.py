@@ -3,14 +3,15 @@
 A host's pages are dealt into shards, and each shard's suffix array shows the substrings on a given
 share of its pages. Whatever is on that share of the whole host must be so in one of the shards, so
 counting these candidates in every shard finds the host's repeats exactly, however it was split.
-The text is shuffled once, and all three passes read that shuffle.
+The text is shuffled once, and all three passes read that shuffle. A host that fits one shard needs
+only the last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,15 @@ from pyspark.sql import DataFrame
 from funnelfit.functions.sql import named
 from funnelfit.llm.batches import slabs
 from funnelfit.llm.frames import join_side
-from funnelfit.llm.html_blocks import ARTICLE, FURNITURE, LINKS, MAIN, TITLE, page_blocks
+from funnelfit.llm.html_blocks import ARTICLE, FURNITURE, LINKS, MAIN, TITLE, Block, page_blocks
 from funnelfit.llm.suffix_array import PageStream
 from funnelfit.llm.urls import HOST
 
+_REPEATED_WEIGHT = 0.01
 _SHARD = ("site", "shard")
 _PAGE_SCHEMA = "page_id bigint, url string, page_key bigint, site bigint, shards int, shard int"
-_BLOCKS_SCHEMA = "texts array<string>, slots array<int>, flags array<tinyint>"
-_BLOCK_TYPES = {"texts": pa.string(), "slots": pa.int32(), "flags": pa.int8()}
+_BLOCKS_SCHEMA = ", ".join(["text array<string>", *(f"{f} array<int>" for f in Block._fields[1:])])
+_BLOCK_TYPES = dict.fromkeys(Block._fields, pa.int32()) | {"text": pa.string()}
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,7 @@ def extract_main_text(
     A block goes if most of it is repeated more widely than the page's article, so copies of an
     article keep it. Adverts and comments do not repeat, so a check of the markup follows. The kept
     blocks are joined by spaces. ``shard_pages`` bounds a task's memory and changes no result.
+    Where two places tie as the article, the earlier one is taken.
 
     A null or empty page has an empty text, and a long one is read whole. A page without a host is
     compared with no other. Repeated rows count once and are each returned, null ids are carried,
@@ -60,13 +63,16 @@ def extract_main_text(
     """
 
     def stream(shard: pa.Table) -> PageStream:
-        blocks, keys = shard["texts"].combine_chunks(), shard["page_key"].to_numpy()
+        blocks, keys = shard["text"].combine_chunks(), shard["page_key"].to_numpy()
         return PageStream(blocks, keys, rule.least_tokens)
 
+    def is_whole_host(shard: pa.Table) -> bool:
+        return shard["shards"][0].as_py() == 1
+
     def propose(shard: pa.Table) -> pa.Table:
-        tokens, is_whole_host = stream(shard), shard["shards"][0].as_py() == 1
-        least_pages = max(rule.least_share * tokens.n_pages - 1e-9, 2 * is_whole_host)
-        windows = tokens.repeated_windows(least_pages)
+        windows = np.empty(0, np.int64)
+        if not is_whole_host(shard):
+            windows = stream(shard).repeated_windows(rule.least_share)
         site = shard.select(["site", "shards"]).take(np.zeros_like(windows))
         return site.append_column("window", [windows])
 
@@ -83,12 +89,18 @@ def extract_main_text(
         texts, repeated = [], []
         if len(shard):
             tokens = stream(shard)
-            spread = tokens.block_cover(repeats["window"].to_numpy(), repeats["pages"].to_numpy())
-            site_pages = repeats["site_pages"][0].as_py() if len(repeats) else 1
-            blocks, slots, flags = (_flat(shard[name]) for name in _BLOCK_TYPES)
+            if is_whole_host(shard):
+                windows = tokens.repeated_windows(rule.least_share, least_pages=2)
+                on_pages, site_pages = tokens.pages_with(windows), tokens.n_pages
+            else:
+                windows, on_pages = repeats["window"].to_numpy(), repeats["pages"].to_numpy()
+                site_pages = repeats["site_pages"].to_numpy().max(initial=1)
+            spread = tokens.block_cover(windows, on_pages)
+            columns = [_flat(shard[name]) for name in Block._fields]
             for page in (slice(*bounds) for bounds in pairwise(tokens.block_bounds)):
-                facts = tokens.block_words[page], slots[page], flags[page], spread[page]
-                texts.append(" ".join(compress(blocks[page], _kept(*facts, site_pages, rule))))
+                blocks = Block(*(column[page] for column in columns))
+                kept = _kept(blocks, tokens.block_words[page], spread[page], site_pages, rule)
+                texts.append(" ".join(blocks.text[kept]))
                 repeated.append(np.count_nonzero(spread[page]))
         found = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         return found.append_column("n_repeated_blocks", pa.array(repeated, pa.int64()))
@@ -143,38 +155,51 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _kept(
-    words: np.ndarray,
-    slots: np.ndarray,
-    flags: np.ndarray,
-    spread: np.ndarray,
-    site_pages: int,
-    rule: BoilerplateRule,
+    blocks: Block, words: np.ndarray, spread: np.ndarray, site_pages: int, rule: BoilerplateRule
 ) -> np.ndarray:
-    """Which of a page's blocks stay, given on how many pages each is repeated (0 if unique).
-
-    The article's body is the slot with the most words of its own; a tie goes to the earlier one.
-    """
-    allowed = flags & FURNITURE == 0
-    declared = next((zone for zone in (ARTICLE, MAIN) if (flags[allowed] & zone).any()), 0)
-    allowed &= flags & declared == declared
+    """Which of a page's blocks stay, given as arrays with the pages that each is repeated on."""
+    allowed = blocks.flags & FURNITURE == 0
+    declared = next((zone for zone in (ARTICLE, MAIN) if (blocks.flags[allowed] & zone).any()), 0)
+    allowed &= blocks.flags & declared == declared
     if not allowed.any():
         return allowed
-    links, title = flags & LINKS > 0, flags & TITLE > 0
-    own_words = words * allowed * (1 + 100 * ~links * (1 - spread / site_pages))
-    _, slots = np.unique(slots, return_inverse=True)
-    body = allowed & (slots == slots[np.bincount(slots, own_words)[slots].argmax()])
+    links, title = blocks.flags & LINKS > 0, blocks.flags & TITLE > 0
+    own_words = words * allowed * (_REPEATED_WEIGHT + ~links * (1 - spread / site_pages))
+    body = allowed & (blocks.slot == _body_slot(blocks, own_words))
     repeated = spread > _weighted_median(spread[body], own_words[body])
 
     least_pages = max(rule.template_share * site_pages, rule.template_pages * (declared == ARTICLE))
     quoted = (body | title) & (spread < least_pages)
     in_prose = title | body & ~repeated & (declared == ARTICLE)
     kept = allowed & (~repeated | quoted) & (~links | in_prose)
-    if declared == ARTICLE:
+    if declared == ARTICLE or not (kept & body).any():
         return kept
-    # Unique runs before or after the article, with boilerplate between, are teasers or comments.
-    runs = np.cumsum(~kept)
-    core = runs[kept & (body | title)]
-    return kept & (runs >= core[0]) & (runs <= core[-1]) if len(core) else kept
+    return _around_body(blocks, words, kept, kept & body, kept & title)
+
+
+def _body_slot(blocks: Block, weights: np.ndarray) -> int:
+    """The slot of the article. Containers count squared, so one long text beats many comments."""
+    _, containers = np.unique(blocks.container, return_inverse=True)
+    _, slots = np.unique(blocks.slot, return_inverse=True)
+    squares = np.bincount(slots, weights * np.bincount(containers, weights)[containers])
+    return blocks.slot[squares[slots].argmax()]
+
+
+def _around_body(
+    blocks: Block, words: np.ndarray, kept: np.ndarray, body: np.ndarray, title: np.ndarray
+) -> np.ndarray:
+    """The unique runs that belong to an article which the markup does not declare.
+
+    Runs beyond the boilerplate before and after it are teasers or comments. So is what lies
+    outside its container, unless that is most of the text.
+    """
+    places, runs = np.arange(len(kept)), np.cumsum(~kept)
+    first, last = places[body | title][[0, -1]]
+    attached = kept & (runs >= runs[first]) & (runs <= runs[last])
+    lowest, beyond = blocks.container[body].min(), blocks.container_end[body].max()
+    nested = (blocks.container >= lowest) & (blocks.container < beyond)
+    close = attached & (nested | (places >= first) & (places <= last))
+    return close if 2 * words[close].sum() >= words[attached].sum() else attached
 
 
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> int:

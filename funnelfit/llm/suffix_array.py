@@ -65,8 +65,9 @@ class PageStream:
             self._windows = self._windows * _ODD_MULTIPLIER + _shifted(hashes, at)
         self._windows = self._windows.view(np.int64)
 
-    def repeated_windows(self, least_pages: float) -> np.ndarray:
-        """The windows of all substrings that occur on at least so many distinct pages."""
+    def repeated_windows(self, least_share: float, least_pages: int = 1) -> np.ndarray:
+        """The windows of all substrings on at least that share and number of the distinct pages."""
+        least_pages = max(least_pages, round(least_share * self.n_pages, 9))
         order = suffix_array(self._tokens, self._length)
         opens_interval = common_prefixes(self._tokens, order, self._length) < self._length
         firsts = order[opens_interval]
@@ -74,12 +75,12 @@ class PageStream:
         return self._windows[firsts[pages >= least_pages]]
 
     def pages_with(self, windows: np.ndarray) -> np.ndarray:
-        """On how many distinct pages each of some sorted windows occurs."""
+        """On how many distinct pages each of some windows occurs."""
         places, which = self._occurrences(windows)
         return self._distinct_pages(which, places, len(windows))
 
     def block_cover(self, windows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """For each block, the greatest value with which sorted windows cover most of its words."""
+        """For each block, the greatest value with which some windows cover most of its words."""
         places, which = self._occurrences(windows)
         cover = np.zeros(len(self._tokens) + self._length, np.int64)
         for at in range(self._length):

@@ -46,11 +46,12 @@ def test_suffixes_and_common_prefixes_match_sorting(tokens, depth):
         ("<form><div class=sidebar-layout><main>yes<form>no</form></main></div></form>", ["yes"]),
         ("<article><header><h1>t</h1>by</header>yes<article>no</article></article>", ["t", "yes"]),
         ("<div class='has-sidebar shadow'>yes<p hidden>no</p><svg/>too</div>", ["yes", "too"]),
+        ("<form><nav>no</nav><h1>title</h1>the text</form>", ["title", "the text"]),
         ("kept<script>never closed", ["kept"]),
     ],
 )
 def test_blocks_of_awkward_markup(source, expected):
-    assert [text for text, _, flags in page_blocks(source) if not flags & FURNITURE] == expected
+    assert [b.text for b in page_blocks(source) if not b.flags & FURNITURE] == expected
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<a ", '<a b="', "</b>", "<!--", "<nav><main>", "<"])
@@ -58,12 +59,13 @@ def test_hostile_markup_takes_linear_time(unit):
     assert len(page_blocks(unit * 100_000)) <= 1
 
 
-def unmarked_page(article, notice="", comment=""):
+def unmarked_page(article, notice, remark):
+    """Its classes tell nothing. The remark serves as an advert above and as comments below."""
     paragraphs = "".join(f"<p>{paragraph}</p>" for paragraph in article)
     return (
-        f"<div class=a>{prose(900, 15)}</div><div class=b>{notice}</div>"
-        f"<div class=c>{paragraphs}<p>{prose(901, 10)}</p></div>"
-        f"<div class=d>What readers say</div><div class=e>{comment}</div>"
+        f"<div class=a>{prose(900, 15)}</div><div class=b>{remark}</div>"
+        f"<div class=c><div class=d>{notice}</div>{paragraphs}<p>{prose(901, 10)}</p></div>"
+        f"<div class=e>What readers say</div>{f'<div class=f>{remark}</div>' * 8}"
     )
 
 
