@@ -37,10 +37,17 @@ def unpacked(rows: DataFrame) -> DataFrame:
 
 
 def with_text(rows: DataFrame, text: str) -> DataFrame:
-    """The input rows that ``packed`` put away, with the SQL ``text`` in place of their own."""
+    """The input rows that ``packed`` put away, with the SQL ``text`` in place of their own.
+
+    A column ``n_chars`` is brought up to date where the text has changed.
+    """
     # As a generator's output, the new text is computed once however often later steps read it.
     changed = rows.selectExpr("row", f"explode(array({text})) AS changed")
-    return unpacked(changed.select(F.col("row").withField("text", F.col("changed")).alias("row")))
+    row = F.col("row").withField("text", F.col("changed"))
+    if length_type := dict(unpacked(rows).dtypes).get("n_chars"):
+        length = f"IF(changed != row.text, CAST(length(changed) AS {length_type}), row.n_chars)"
+        row = row.withField("n_chars", F.expr(length))
+    return unpacked(changed.select(row.alias("row")))
 
 
 def join_side(rows: DataFrame, purpose: str, entries: str = "count(*)") -> DataFrame:

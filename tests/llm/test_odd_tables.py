@@ -41,7 +41,7 @@ SECRET = "password=Zq7Lm2Xv9Tr4Kp8W"
 ROWS = [
     *[(1, prose(1), "en", "web", len(prose(1)))] * 2,
     (2, f"{prose(2)} {SECRET}", None, None, None),
-    (None, prose(3), "en", "web", len(prose(3))),
+    (None, prose(3), "en", "web", None),
     (None, None, None, None, None),
     (5, "", "", "", 0),
 ]
@@ -73,6 +73,8 @@ def test_each_stage_takes_odd_rows(spark, data_dir, place, count):
     if name != "sentencepiece":
         assert result.dtypes == empty.dtypes == docs.dtypes
         assert {row for row in rows if row.doc_id != 2} <= set(docs.collect())
+    if name == "secret_scan":
+        assert [row.n_chars - len(row.text) for row in rows if row.doc_id == 2] == [0]
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
