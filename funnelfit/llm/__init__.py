@@ -4,7 +4,7 @@ Document operators take any DataFrame with ``doc_id`` and ``text``, and page ope
 ``page_id``, ``url`` and ``html``. Unless an operator says otherwise:
 
 - A null text counts as empty, and a null id is carried like any other.
-- Texts are processed whole, however long they are.
+- Texts are processed whole, however long they are. Bytes that are not UTF-8 count as U+FFFD.
 - Every input row gives one result row, so repeated rows give repeated results.
 - An empty table gives an empty result with the usual columns.
 - Further columns may have any name. Reports ignore them and filters pass them on unchanged.

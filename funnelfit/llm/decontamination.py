@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import named
 from funnelfit.llm.batches import slabs
-from funnelfit.llm.frames import DOC_KEY_TYPE, join_side, keyed_texts, packed, unpacked
+from funnelfit.llm.frames import DOC_KEY_TYPE, TEXT, join_side, keyed_texts, packed, unpacked
 from funnelfit.llm.qgram_search import MatchRule, PassageIndex
 
 # An index takes about 80 bytes for each benchmark character, and travels with the tasks.
@@ -68,8 +68,7 @@ def drop_contaminated(
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule, index_chars: int
 ) -> DataFrame:
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text")
-    items = items.distinct()
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
     parts = math.ceil((items.selectExpr("sum(length(text))").first()[0] or 1) / index_chars)
     shares = (items.where(f"pmod(xxhash64(item_id, text), {parts}) = {n}") for n in range(parts))
     return reduce(DataFrame.union, (_search(docs, share.toArrow(), rule) for share in shares))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelfit.plans.staging import staged
 
-TEXT = "coalesce(text, '')"
+TEXT = "coalesce(make_valid_utf8(text), '')"
 
 # Findings are joined back by id and text, so rows that share an id or lack one are not confused.
 DOC_KEY = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS text_hash)"

@@ -22,6 +22,8 @@ _MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are beyond any character already, and thousands would be refused as a number.
+_OVERLONG_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*+")
 
 # HTML elements by the part that they play.
 _CONTAINERS = {*"article aside body div footer form header main nav section td".split()}
@@ -114,7 +116,7 @@ class _Page:
     def add_text(self, source: str) -> None:
         element = self._open[-1]
         if element.furniture is self._open[element.block_depth].furniture:
-            self._parts.append(text := html.unescape(source))
+            self._parts.append(text := html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", source)))
             self._link_chars += len(text.strip()) if element.flags & LINKS else 0
 
     def open(self, tag: str, attributes: str) -> None:

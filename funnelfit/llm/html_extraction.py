@@ -126,7 +126,7 @@ def _sharded_blocks(pages: DataFrame, shard_pages: int) -> DataFrame:
     sited = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "url",
-        "coalesce(html, '') AS html",
+        "coalesce(make_valid_utf8(html), '') AS html",
         "xxhash64(page_id, url, html) AS page_key",
         f"IF({HOST} = '', xxhash64(page_id, url), xxhash64({HOST})) AS site",
     )

@@ -47,6 +47,7 @@ def test_suffixes_and_common_prefixes_match_sorting(tokens, depth):
         ("<article><header><h1>t</h1>by</header>yes<article>no</article></article>", ["t", "yes"]),
         ("<div class='has-sidebar shadow'>yes<p hidden>no</p><svg/>too</div>", ["yes", "too"]),
         ("<form><nav>no</nav><h1>title</h1>the text</form>", ["title", "the text"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="overlong references"),
         ("kept<script>never closed", ["kept"]),
     ],
 )

@@ -17,7 +17,7 @@ from funnelfit.llm.simhash import near_duplicates
 from funnelfit.llm.tables import BENCHMARK, DOCUMENTS
 from funnelfit.llm.url_filter import domains_with_terms, judge_urls
 from tests.llm.support import prose
-from tests.support import by_key, frame, write
+from tests.support import assert_same_rows, by_key, frame, lose_executor, write
 
 CLASHING = """
     row doc_key words lines n_words kept failed_rules fingerprint keeper overlaps secrets owner
@@ -60,9 +60,22 @@ def test_one_result_per_row_and_none_for_none(spark, name):
     assert Counter(row[0] for row in found) == Counter(row[0] for row in ROWS)
     first, second = (row for row in found if row[0] == 1)
     assert first == second
+    lose_executor(spark)
+    assert_same_rows(result.collect(), found)
     assert empty.collect() == [] and empty.dtypes == result.dtypes
 
 
+@pytest.mark.parametrize("name", ["pieces", "leaks", "extraction"])
+def test_broken_bytes_count_as_the_replacement_character(spark, name):
+    def result(odd_bytes):
+        text = f"concat('{prose(1, 20)}', string(X'{odd_bytes}'))"
+        row = f"SELECT 1 AS doc_id, 1 AS page_id, '' AS url, {text} AS text, {text} AS html"
+        return OPERATORS[name](spark.sql(row)).collect()
+
+    # The corrupted text is made up for the test.
+    assert result("FF") == result("EFBFBD")
+
+
 @pytest.mark.parametrize("place, count", list(enumerate([4, 4, 6, 6, 6])))
 def test_each_stage_takes_odd_rows(spark, data_dir, place, count):
     name, stage = corpus_pipeline.STAGES[place]
