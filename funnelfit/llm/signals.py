@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from string import whitespace
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,9 @@ from funnelfit.functions.sql import computed, literal, record
 from funnelfit.llm.spans import let
 
 WORD = r"[^\x20\x09-\x0D]+"
+_LETTERLESS_WORD = r"[^\s\p{L}](?<!\S[^\s\p{L}])[^\s\p{L}]*+(?!\S)"
+# Most of any prose. It is taken out once, so that counts of other characters scan only the rest.
+_UNREMARKABLE = "[a-z ]++"
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = tuple(
@@ -42,7 +46,10 @@ RATIOS = {
 
 def words_of(text: str) -> str:
     """The runs of characters other than ASCII white space."""
-    return f"regexp_extract_all({text}, {literal(WORD)}, 0)"
+    # Spark splits at a single character without a regular expression, which is much faster.
+    for space in "\t\n\v\f\r":
+        text = f"replace({text}, {literal(space)}, ' ')"
+    return f"array_remove(split({text}, ' '), '')"
 
 
 def with_signals(
@@ -60,6 +67,7 @@ def with_signals(
     parts = {
         "words": words_of("text"),
         "lines": f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})",
+        "marks": f"regexp_replace(text, {literal(_UNREMARKABLE)}, '')",
     }
     used = {name: sql for name, sql in parts.items() if re.search(rf"\b{name}\b", counts)}
     ratios = {
@@ -79,19 +87,19 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
         "word_chars": _chars("words"),
         "n_symbols": _occurrences("[#*$%&|<>]"),
         "n_stop_words": f"size(filter(words, w -> w IN ({', '.join(map(literal, spellings))})))",
-        "n_letterless_words": _occurrences(r"[^\s\p{L}](?<!\S[^\s\p{L}])[^\s\p{L}]*+(?!\S)"),
+        "n_letterless_words": _occurrences(_LETTERLESS_WORD, "text"),
         "n_distinct_words": "size(array_distinct(words))",
         "n_stutters": "size(filter(words, (w, i) -> i > 0 AND w = words[i - 1]))",
         "n_repeat_words": _repeat_words(),
-        "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
+        "n_exclamations": _occurrences("!"),
         "n_capitals": _occurrences(r"\p{Lu}"),
         "n_non_letters": _occurrences(r"[^\s\p{L}\p{M}]"),
         "n_lines": "size(lines)",
         "line_chars": _chars("lines"),
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "dup_line_chars": f"{_chars('lines')} - {_chars('array_distinct(lines)')}",
-        "n_bullet_lines": _lines_like(r"^\s*[-*•]\s"),
-        "n_ellipsis_lines": _lines_like(r"(\.\.\.|…)\s*+$"),
+        "n_bullet_lines": _lines_like(r"^[-*•]\s", "left({}, 2)"),
+        "n_ellipsis_lines": _lines_like(r"(\.\.\.|…)$", "right({}, 3)"),
     }
 
 
@@ -99,21 +107,35 @@ def _chars(strings: str) -> str:
     return f"length(concat_ws('', {strings}))"
 
 
-def _occurrences(pattern: str) -> str:
-    return f"regexp_count(text, {literal(pattern)})"
+def _occurrences(pattern: str, within: str = "marks") -> str:
+    return f"regexp_count({within}, {literal(pattern)})"
 
 
-def _lines_like(pattern: str) -> str:
-    return f"size(filter(lines, line -> line RLIKE {literal(pattern)}))"
+def _lines_like(pattern: str, end: str) -> str:
+    """The lines whose given end, without white space, matches."""
+    trimmed = f"btrim(line, {literal(whitespace)})"
+    return f"size(filter(lines, line -> {end.format(trimmed)} RLIKE {literal(pattern)}))"
 
 
 def _repeat_words() -> str:
-    """Words inside three-word windows that occur twice or more; sorting makes those neighbours."""
-    window = "struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS gram, i AS at)"
-    repeats = "w.gram = get(windows, i - 1).gram OR w.gram = get(windows, i + 1).gram"
+    """Words inside three-word windows that occur twice or more; sorting makes those neighbours.
+
+    All windows are sorted as numbers, a hash above their place. Only those that share a hash are
+    then compared as text.
+    """
+    trio = "words[i], words[i + 1], words[i + 2]"
+    hashed = f"transform(sequence(0, size(words) - 3), i -> shiftleft(xxhash64({trio}), 31) | i)"
+    spelled = f"transform(suspects, i -> struct(concat_ws(' ', {trio}) AS gram, i AS at))"
     covered = let(
         "size(array_distinct(flatten(transform(repeated, w -> array(w.at, w.at + 1, w.at + 2)))))",
-        windows=f"sort_array(transform(sequence(0, size(words) - 3), i -> {window}))",
-        repeated=f"filter(windows, (w, i) -> {repeats})",
+        suspects=f"transform({_sharing('shiftright({}, 31)', hashed)}, h -> int(h & {2**31 - 1}))",
+        repeated=_sharing("{}.gram", spelled),
     )
     return f"IF(size(words) < 3, 0, {covered})"
+
+
+def _sharing(key: str, items: str) -> str:
+    """The items whose key, which leads their sort order, is also another item's."""
+    own, before, after = map(key.format, ("item", "get(sorted, n - 1)", "get(sorted, n + 1)"))
+    shared = f"filter(sorted, (item, n) -> {own} = {before} OR {own} = {after})"
+    return let(shared, sorted=f"sort_array({items})")

@@ -79,4 +79,4 @@ def test_unknown_signals_are_refused(spark):
 def test_filtering_is_native_and_splits_each_text_once(spark):
     kept = keep_passing(documents(spark, [prose(1)]))
     assert_native(kept)
-    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("sort_array") == 1
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("array_remove") == 1
