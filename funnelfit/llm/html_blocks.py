@@ -9,8 +9,9 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# What the markup says about a block. Furniture is whatever surrounds an article.
-FURNITURE, ARTICLE, MAIN, TITLE, LINKS = 1, 2, 4, 8, 16
+# What the markup says about a block. Furniture is whatever surrounds an article, and a container
+# is named if it has a class or is a section.
+FURNITURE, ARTICLE, MAIN, TITLE, LINKS, NAMED = 1, 2, 4, 8, 16, 32
 
 _UNCLOSED = 2**31 - 1
 _WRAPPER_SHARE = 2 / 3
@@ -27,9 +28,12 @@ _OVERLONG_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*+")
 
 # HTML elements by the part that they play.
 _CONTAINERS = {*"article aside body div footer form header main nav section td".split()}
-_BLOCKS = _CONTAINERS | {
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = {
+    *_CONTAINERS,
+    *_SUBHEADINGS,
     *"address blockquote caption center dd details dialog dl dt fieldset figcaption figure".split(),
-    *"h1 h2 h3 h4 h5 h6 hr html li menu ol p pre summary table th tr ul".split(),
+    *"h1 hr html li menu ol p pre summary table th tr ul".split(),
 }
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _CLOSED_BY_SIBLING = {"dd", "dt", "li", "td", "th"}
@@ -44,14 +48,24 @@ _FURNITURE_WORDS = {
     *"alert consent cookie cookies dialog modal newsletter notice popup signup subscribe".split(),
     *"comment comments discussion replies reply respond".split(),
 }
-_DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Headings that open a part for comments or teasers, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*"
+    r"|leave a (comment|reply)|related( \w+)?",
+    re.IGNORECASE,
+)
+# Names such as has-sidebar and comments-open describe the content instead.
+_DESCRIBING_NAME = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|\b[a-z]++-(?:open|closed|enabled|free)\b"
+)
 
 
 class Block(NamedTuple):
     """A block's text, and where it stands.
 
     Containers are numbered as they open, so those up to ``container_end`` lie inside the block's
-    own. Blocks share a ``slot`` if their containers have the same path of tags and classes.
+    own. A nameless ``div`` of one unbroken text is a paragraph of the container around it. Blocks
+    share a ``slot`` if their containers have the same path of tags and classes.
     """
 
     text: str
@@ -83,6 +97,7 @@ class _Element:
     flags: int = 0
     slot: int = 0
     container: int = 0
+    blocks_before: int = 0
     furniture: _Region | None = None
     article: _Region | None = None
 
@@ -108,7 +123,7 @@ class _Page:
         self._open = [_Element("")]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._has_break = 0, False
         self._blocks: list[tuple[str, _Element, int]] = []
         self._furniture: list[_Region] = []
         self._container_ends = [_UNCLOSED]
@@ -127,13 +142,14 @@ class _Page:
                 self.close(inside)
         if tag == "br":
             self._parts.append(" ")
+            self._has_break = True
         elif tag not in _VOID and not (tag != "a" and attributes.endswith("/")):
             self._depths[tag].append(len(self._open))
             self._open.append(self._child(tag, attributes))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self._end_block()
+            self._end_block(closes_div=tag == "div")
         depths = self._depths[tag]
         if depths and (tag in _BLOCKS or depths[-1] > self._open[-1].block_depth):
             for _ in range(len(self._open) - depths[-1]):
@@ -171,37 +187,51 @@ class _Page:
                 region.around.chars += region.chars
                 region.around.titled |= region.titled
 
-    def _end_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                element = self._open[self._open[-1].block_depth]
-                links = LINKS if 2 * self._link_chars > len(text) else 0
-                self._blocks.append((text, element, element.flags & ~LINKS | links))
-            self._parts, self._link_chars = [], 0
+    def _make_furniture(self, *nested: _Element) -> None:
+        self._furniture.append(region := _Region(nested[0].furniture))
+        for element in nested:
+            element.furniture = region
+
+    def _end_block(self, closes_div: bool = False) -> None:
+        if self._parts and (text := " ".join("".join(self._parts).split())):
+            depth = self._open[-1].block_depth
+            element, parent = self._open[depth], self._open[depth - 1]
+            if element.blocks_before == len(self._blocks):
+                is_plain = element.tag == "div" and not element.flags & NAMED
+                if closes_div and is_plain and not self._has_break:
+                    element.container = parent.container
+                elif element.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                    self._make_furniture(parent, element)
+            links = LINKS if 2 * self._link_chars > len(text) else 0
+            self._blocks.append((text, element, element.flags & ~LINKS | links))
+        self._parts, self._link_chars, self._has_break = [], 0, False
 
     def _child(self, tag: str, attributes: str) -> _Element:
         parent = self._open[-1]
+        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         element = _Element(
             tag,
             len(self._open) if tag in _BLOCKS else parent.block_depth,
-            parent.flags | (LINKS if tag == "a" else TITLE if tag == "h1" else 0),
+            parent.flags | (LINKS if "href" in values else TITLE if tag == "h1" else 0),
             parent.slot,
             parent.container,
+            parent.blocks_before,
             parent.furniture,
             parent.article,
         )
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         if tag in _CONTAINERS:
             element.slot = zlib.crc32(f"{tag}.{values.get('class')}".encode(), parent.slot) >> 1
+            named = tag == "section" or values.get("class")
+            element.flags = element.flags & ~NAMED | (NAMED if named else 0)
             element.container = len(self._container_ends)
+            element.blocks_before = len(self._blocks)
             self._container_ends.append(_UNCLOSED)
         is_comment = tag == "article" and parent.article
         if tag == "main" or values.get("role") == "main":
             element.flags |= MAIN
             _Region(parent.furniture).mark_content()
         elif is_comment or tag in _FURNITURE_TAGS or values and _named_as_furniture(tag, values):
-            element.furniture = _Region(parent.furniture)
-            self._furniture.append(element.furniture)
+            self._make_furniture(element)
         elif tag == "article":
             element.article = _Region(parent.furniture)
         elif tag == "h1" and parent.article and not parent.article.holds_content:

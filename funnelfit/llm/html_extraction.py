@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from funnelfit.functions.sql import named
 from funnelfit.llm.batches import slabs
 from funnelfit.llm.frames import join_side
-from funnelfit.llm.html_blocks import ARTICLE, FURNITURE, LINKS, MAIN, TITLE, Block, page_blocks
+from funnelfit.llm.html_blocks import (
+    ARTICLE,
+    FURNITURE,
+    LINKS,
+    MAIN,
+    NAMED,
+    TITLE,
+    Block,
+    page_blocks,
+)
 from funnelfit.llm.suffix_array import PageStream
 from funnelfit.llm.urls import HOST
 
@@ -165,7 +174,7 @@ def _kept(
         return allowed
     links, title = blocks.flags & LINKS > 0, blocks.flags & TITLE > 0
     own_words = words * allowed * (_REPEATED_WEIGHT + ~links * (1 - spread / site_pages))
-    body = allowed & (blocks.slot == _body_slot(blocks, own_words))
+    body = allowed & _body(blocks, own_words)
     repeated = spread > _weighted_median(spread[body], own_words[body])
 
     least_pages = max(rule.template_share * site_pages, rule.template_pages * (declared == ARTICLE))
@@ -177,12 +186,18 @@ def _kept(
     return _around_body(blocks, words, kept, kept & body, kept & title)
 
 
-def _body_slot(blocks: Block, weights: np.ndarray) -> int:
-    """The slot of the article. Containers count squared, so one long text beats many comments."""
-    _, containers = np.unique(blocks.container, return_inverse=True)
+def _body(blocks: Block, weights: np.ndarray) -> np.ndarray:
+    """The article's own blocks: those of the slot with the greatest weight.
+
+    Containers count squared, so one long text beats many comments. Nameless containers share a
+    slot by chance, so of those only the ones with half the weight of the heaviest belong.
+    """
     _, slots = np.unique(blocks.slot, return_inverse=True)
-    squares = np.bincount(slots, weights * np.bincount(containers, weights)[containers])
-    return blocks.slot[squares[slots].argmax()]
+    _, containers = np.unique(slots << 32 | blocks.container, return_inverse=True)
+    of_container = np.bincount(containers, weights)[containers]
+    in_slot = slots == slots[np.bincount(slots, weights * of_container)[slots].argmax()]
+    heavy = 2 * of_container >= of_container[in_slot].max()
+    return in_slot & (heavy | (blocks.flags & NAMED > 0))
 
 
 def _around_body(
@@ -191,7 +206,7 @@ def _around_body(
     """The unique runs that belong to an article which the markup does not declare.
 
     Runs beyond the boilerplate before and after it are teasers or comments. So is what lies
-    outside its container, unless that is most of the text.
+    outside its container, unless that is most of the text and the container has no title.
     """
     places, runs = np.arange(len(kept)), np.cumsum(~kept)
     first, last = places[body | title][[0, -1]]
@@ -199,7 +214,8 @@ def _around_body(
     lowest, beyond = blocks.container[body].min(), blocks.container_end[body].max()
     nested = (blocks.container >= lowest) & (blocks.container < beyond)
     close = attached & (nested | (places >= first) & (places <= last))
-    return close if 2 * words[close].sum() >= words[attached].sum() else attached
+    is_whole = (body & title).any() or 2 * words[close].sum() >= words[attached].sum()
+    return close if is_whole else attached
 
 
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> int:

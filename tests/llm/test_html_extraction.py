@@ -45,7 +45,7 @@ def test_suffixes_and_common_prefixes_match_sorting(tokens, depth):
         ("<ul><li class=ad>no<li>yes</ul></div></div>end", ["yes", "end"]),
         ("<form><div class=sidebar-layout><main>yes<form>no</form></main></div></form>", ["yes"]),
         ("<article><header><h1>t</h1>by</header>yes<article>no</article></article>", ["t", "yes"]),
-        ("<div class='has-sidebar shadow'>yes<p hidden>no</p><svg/>too</div>", ["yes", "too"]),
+        ("<div class='has-sidebar shadow ad-free'>yes<p hidden>no</p><svg/>too", ["yes", "too"]),
         ("<form><nav>no</nav><h1>title</h1>the text</form>", ["title", "the text"]),
         pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="overlong references"),
         ("kept<script>never closed", ["kept"]),
@@ -98,6 +98,19 @@ def test_a_declared_article_loses_only_what_nearly_all_pages_repeat(spark):
     assert extracted(spark, site("a.example", 5) + site("b.example", 2)) == expected
 
 
+def test_layouts_without_names_on_hosts_of_one_page(spark):
+    first, second, extra = prose(1, 40), prose(2, 15), prose(3, 12)
+    layouts = [
+        "<div>{2}</div><div><p>{0}<p>{1}</div><div><p>{2}</div>",
+        "<div>{2}</div><div><div>{0}</div><div>{1}</div></div><div>{2}</div>",
+        "<table><tr><td>{2}<td>{0}<br><br>{1}<td>{2}</table>",
+        "<section><p>{0}</section><div class=ad>{2}</div><section><p>{1}</section><p>{2}",
+        "<article><p>{0}<p>{1}<div><h3>2 Comments</h3><p>{2}</div></article>",
+    ]
+    rows = [(None, layout.format(first, second, extra)) for layout in layouts]
+    assert extracted(spark, rows) == [f"{first} {second}"] * len(layouts)
+
+
 def test_odd_and_long_pages(spark):
     long = prose(1, 300_000)
     rows = [(None, None), ("", ""), ("x", "plain"), (None, "<nav>menu</nav>"), ("a://b", "<p></p>")]
