@@ -125,4 +125,5 @@ def _span_digests(spans: str, base_kinds: Sequence[str]) -> dict[str, str]:
         **{f"n_{kind}": count_where(spans, f"s.kind = {literal(kind)}") for kind in base_kinds},
         "base_sha256": f"sha2({listed(base)}, 256)",
         "spans": listed(spans),
+        "n_spans": f"bigint(size({spans}))",
     }

@@ -6,12 +6,12 @@ repositories. Only built-in functions are used, and only hashes of the values ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import first_label, literal, named, record
+from funnelfit.functions.sql import first_label, literal, named, recode, record
 from funnelfit.llm.frames import join_side, keyed_texts, packed, with_text
 from funnelfit.llm.spans import let, matches, replaced
 from funnelfit.plans.staging import staged
@@ -64,6 +64,9 @@ DETECTORS = (
     ),
 )
 
+# A leak that was mirrored widely looks like an example, so by default examples go too.
+MARKERS = {"live": "[SECRET]", "example": "[EXAMPLE]", "placeholder": "[EXAMPLE]"}
+
 # What the authors of manuals write in place of a secret.
 _PLACEHOLDER = "(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxxxx|12345678|abcdefgh"
 _LOOKS_RANDOM = (
@@ -105,12 +108,16 @@ def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
 
 
 def redact_secrets(
-    docs: DataFrame, scan: SecretScan = SecretScan(), placeholder: str = "[SECRET]"
+    docs: DataFrame, scan: SecretScan = SecretScan(), markers: Mapping[str, str] = MARKERS
 ) -> DataFrame:
-    """All rows, with the values that ``find_secrets`` reports replaced. Nothing else changes."""
-    values = f"transform(secrets, s -> {record(start='s.value_start', end='s.value_end')})"
+    """All rows, with each value that ``find_secrets`` reports replaced by its status's marker.
+
+    Values of a status without a marker stay, and rows without a secret do not change.
+    """
+    value = record(start="s.value_start", end="s.value_end", marker=recode("s.status", markers))
+    values = f"sort_array(filter(transform(secrets, s -> {value}), s -> s.marker IS NOT NULL))"
     found = packed(docs).join(_secrets_by_document(docs, scan), "doc_key", "left")
-    return with_text(found, replaced("row.text", f"sort_array({values})", literal(placeholder)))
+    return with_text(found, replaced("row.text", values, "s.marker"))
 
 
 def _secrets_by_document(docs: DataFrame, scan: SecretScan) -> DataFrame:

@@ -96,3 +96,12 @@ def test_redaction_replaces_only_the_values(spark):
     rows = by_key(redact_secrets(docs), "doc_id")
     expected = [template.format("[SECRET]") for template in templates]
     assert [rows[at].text for at in sorted(rows)] == [*expected, "password=[SECRET]!", *ODD_TEXTS]
+
+
+def test_redaction_follows_the_ownership_verdict(spark):
+    text = "token={} and token={}"
+    copied, owners = made_up(1, 20), ["ann", "bo", "cy"]
+    docs = documents(spark, [(1, text.format(copied, made_up(o, 20)), o) for o in owners])
+    marked, spared = redact_secrets(docs), redact_secrets(docs, markers={"live": "*"})
+    assert {row.text for row in marked.collect()} == {text.format("[EXAMPLE]", "[SECRET]")}
+    assert {row.text for row in spared.collect()} == {text.format(copied, "*")}
