@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from funnelfit.plans.staging import staged
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 _SEED = 42
+_HASHES_AT_ONCE = 2**15
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -34,10 +35,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def fingerprint(text: bytes) -> int:
         words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
-        hashes = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
-        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-        majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
+        shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+        hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(_SEED))
+        ones, count = np.zeros(64, np.int64), 0
+        while some := b"".join(islice(hashes, _HASHES_AT_ONCE)):
+            bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)
+            ones, count = ones + bits.sum(axis=0, dtype=np.uint16), count + len(bits)
+        majority = 2 * ones > count
         return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
 
     def fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,7 +82,7 @@ def test_components_of_chains_and_stars_without_broadcasts(spark, skewed, monkey
 
 
 def test_fingerprints_of_odd_and_long_texts(spark):
-    texts = [*ODD_TEXTS, prose(1, 30_000)]
+    texts = [*ODD_TEXTS, prose(1, 70_000)]
     rows = by_key(near_duplicates(documents(spark, texts)), "doc_id")
     assert [rows[at].fingerprint % 2**64 for at in sorted(rows)] == [*map(brute_fingerprint, texts)]
     assert [rows[at].component_id for at in range(5)] == [0, 0, 0, 0, 4]
