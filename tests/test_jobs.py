@@ -1,8 +1,10 @@
 """What the batch jobs write, and that they can be stopped and run again."""
 
 import datetime
+import re
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelfit import cli
@@ -164,6 +166,38 @@ def test_a_refresh_needs_only_live_folders_after_compactions(spark, odd_dir, tmp
     assert_same_rows(report, run_sql(odd_dir, ingest_sql.REFRESH_ATTRIBUTION))
 
 
+def test_a_delivery_for_one_user_opens_only_their_buckets(spark, data_dir, tmp_path):
+    log, funnel = (table.path_in(data_dir) for table in REFRESH_INPUTS[:2])
+    feed, updates = (write(tmp_path, table, []) for table in REFRESH_INPUTS[2:])
+    output = tmp_path / "output"
+    with setting(spark, BUCKET_BYTES_SETTING, "4000"):
+        refresh_report(spark, log, funnel, feed, updates, output)
+    session = spark.read.parquet(log).join(spark.read.parquet(funnel), "id").first()
+
+    spoiled, files = 0, list(output.glob("*/data-*/bucket_of_*/**/*.parquet"))
+    needed = {
+        (folder, bucket)
+        for file in files
+        for _, folder, *buckets, _ in [file.relative_to(output).parts]
+        for bucket in buckets
+        for column in re.findall("bucket_of_(.*)=", bucket)
+        if session[column] in pq.read_table(file)[column].to_pylist()
+    }
+    for file in files:
+        _, folder, *buckets, _ = file.relative_to(output).parts
+        if needed.isdisjoint((folder, bucket) for bucket in buckets):
+            file.write_text("corrupted for the test, so that opening this file fails")
+            spoiled += 1
+    assert spoiled > 0.75 * len(files) > 0
+
+    corrected = (1, session.session_id[2:], session.id, "New", "2017-03-01 00:00:00", 0, 0)
+    write(tmp_path, tables.SESSION_FEED, [(*corrected, None, at(900))])
+    report = refresh_report(spark, log, funnel, feed, updates, output)
+    for path in (log, funnel):
+        shutil.copy(path, tmp_path)
+    assert_same_rows(report, run_sql(tmp_path, ingest_sql.REFRESH_ATTRIBUTION))
+
+
 def test_the_heating_study_accounts_for_every_household(spark, odd_dir, data_dir, tmp_path):
     choice.heating_study(spark, tables.HEATING_CHOICES.path_in(data_dir), tmp_path)
     report = choice.heating_study(spark, tables.HEATING_CHOICES.path_in(odd_dir), tmp_path)
