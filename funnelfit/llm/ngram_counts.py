@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from funnelfit.llm.batches import run_starts, scrambled, slabs, word_hashes
@@ -32,8 +32,11 @@ _CHUNK_SCHEMA = (
     "codes binary, n_tokens bigint, train_tokens bigint, train_docs bigint"
 )
 _BLOCK_SCHEMA = "chunk bigint, hash_range bigint, small binary, large binary"
+# A chunk's id tells which task tokenised it, so the chunks of one input split can meet again.
+_FIRST_TASK = "shiftright(chunk, 33)"
 _END = " "
 _START_KEY = 1
+_RANGES_PER_TASK = 4
 _LARGE = 255
 
 
@@ -109,6 +112,7 @@ class CountedCorpus:
     chunks: DataFrame
     answers: DataFrame
     order: int
+    tasks: int
     train_docs: int
     train_tokens: int
     vocabulary_size: int
@@ -126,8 +130,10 @@ class CountedCorpus:
 
             return function(chunk, map(counted, orders))
 
-        paired = self.chunks.groupBy("chunk").cogroup(self.answers.groupBy("chunk"))
-        return paired.applyInArrow(apply, schema)
+        chunks, answers = (
+            _dealt(rows, _FIRST_TASK, self.tasks, "chunk") for rows in (self.chunks, self.answers)
+        )
+        return chunks.cogroup(answers).applyInArrow(apply, schema)
 
 
 def count_ngrams(docs: DataFrame, held_out: str, order: int) -> CountedCorpus:
@@ -140,16 +146,24 @@ def count_ngrams(docs: DataFrame, held_out: str, order: int) -> CountedCorpus:
     )
     chunks = rows.mapInArrow(_tokenise, _CHUNK_SCHEMA)
     chunks = staged(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
-    n_tokens, train_docs, train_tokens = _totals(chunks, "n_tokens", "train_docs", "train_tokens")
+    tasks, n_tokens, train_docs, train_tokens = _totals(
+        chunks, f"max({_FIRST_TASK}) + 1", "sum(n_tokens)", "sum(train_docs)", "sum(train_tokens)"
+    )
     ranges = math.ceil(n_tokens / RANGE_TOKENS)
     answers = {n: staged(_exchange(chunks, n, ranges), "ngram-counts") for n in range(order, 0, -1)}
-    (vocabulary_size,) = _totals(answers[1], "n_trained")
+    (vocabulary_size,) = _totals(answers[1], "sum(n_trained)")
     together = reduce(DataFrame.union, answers.values()).drop("n_trained")
-    return CountedCorpus(chunks, together, order, train_docs, train_tokens, vocabulary_size)
+    return CountedCorpus(chunks, together, order, tasks, train_docs, train_tokens, vocabulary_size)
+
+
+def _totals(rows: DataFrame, *aggregates: str) -> list[int]:
+    return [total or 0 for total in rows.selectExpr(*aggregates).first()]
 
 
-def _totals(rows: DataFrame, *columns: str) -> list[int]:
-    return [total or 0 for total in rows.groupBy().sum(*columns).first()]
+def _dealt(rows: DataFrame, task: str, tasks: int, key: str) -> GroupedData:
+    """Groups placed in given tasks, whose size then stays the same however large the corpus."""
+    placed = rows.selectExpr("*", f"int({task}) AS task").repartitionById(max(tasks, 1), "task")
+    return placed.groupBy("task", key)
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +205,10 @@ def _exchange(chunks: DataFrame, n: int, ranges: int) -> DataFrame:
                 }
             )
 
-    asked = chunks.mapInArrow(ask, f"{_BLOCK_SCHEMA}, keys binary").groupBy("hash_range")
+    cores = chunks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, ranges), ranges // _RANGES_PER_TASK)
+    asked = chunks.mapInArrow(ask, f"{_BLOCK_SCHEMA}, keys binary")
+    asked = _dealt(asked, "hash_range", tasks, "hash_range")
     answers = asked.applyInArrow(_answer, f"{_BLOCK_SCHEMA}, n_trained bigint")
     return answers.withColumn("n", F.lit(n))
 

@@ -11,7 +11,7 @@ import pytest
 from funnelfit.llm import ngram_counts, queries
 from funnelfit.llm.language_model import learn_weights, score, score_documents
 from funnelfit.llm.ngram_counts import count_ngrams
-from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, table_rows
 from tests.support import by_key, lose_executor
 
 START, END = object(), object()
@@ -51,6 +51,7 @@ def test_scores_match_a_dictionary_model(spark, monkeypatch, chunk_bytes, range_
     corpus = count_ngrams(documents(spark, TEXTS), "doc_id % 3 = 0", 3)
     weights = learn_weights(corpus)
     lose_executor(spark)
+    assert plan_of(score(corpus, weights)).count("Exchange") == 2
     scores = by_key(score(corpus, weights), "doc_id")
     assert corpus.vocabulary_size == len(VOCABULARY)
     for at, text in enumerate(TEXTS):
