@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from itertools import count
 
@@ -13,30 +14,40 @@ from funnelfit.llm.charmap import SPACE_SYMBOL, CharacterMap, Normaliser
 # Field numbers of the model file, which is a protocol buffer.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_SPACE_IS_SUFFIX = 24
+_MODEL_TYPE, _BYTE_PAIRS, _SPACE_IS_SUFFIX = 3, 2, 24
 _CHARACTER_MAP, _ADDS_SPACE, _TRIMS_SPACES = 2, 3, 4
 
 # Appended to a model file, this overrides the three normaliser fields with nothing.
 _EMPTY_FIELDS = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADDS_SPACE << 3, 0, _TRIMS_SPACES << 3, 0])
 _NO_NORMALISATION = bytes([_NORMALISER << 3 | 2, len(_EMPTY_FIELDS)]) + _EMPTY_FIELDS
 
+_WHOLE_WORDS = re.compile(rb".{1,512}+ *+[^ ]*+", re.DOTALL)
+_SPANS_WORDS = re.compile(f"[^{SPACE_SYMBOL}]{SPACE_SYMBOL}")
+
 
 class PieceModel:
     """Encodes like the sentencepiece library, and projects each piece back onto the source."""
 
     def __init__(self, model_file: bytes) -> None:
-        self.normaliser = _read_normaliser(model_file)
+        model = _fields(model_file)
+        trainer = _fields(b"".join(model[_TRAINER]))
+        self.normaliser = _read_normaliser(model, trainer)
         self.decoder = SentencePieceProcessor(model_proto=model_file)
         self._segmenter = SentencePieceProcessor(model_proto=model_file + _NO_NORMALISATION)
         ids = list(range(self.decoder.vocab_size()))
-        widths = [_width(piece) for piece in self.decoder.id_to_piece(ids)]
-        self._widths = np.where(self.decoder.is_byte(ids), 1, widths)
+        pieces = self.decoder.id_to_piece(ids)
+        self._widths = np.where(self.decoder.is_byte(ids), 1, list(map(_width, pieces)))
         self._unknown_id = self.decoder.unk_id()
+        # Merges that cannot span words give the same ids for a text that is cut between words,
+        # and the segmenter then needs no memory in proportion to the text.
+        separable = SPACE_SYMBOL in pieces and not any(map(_SPANS_WORDS.search, pieces))
+        self._may_cut = separable and trainer[_MODEL_TYPE] == [_BYTE_PAIRS]
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The n ids of a UTF-8 text, and the n + 1 source offsets that bound their pieces."""
         normalised, alignment = self.normaliser.apply(text)
-        ids = self._segmenter.encode_as_numpy(normalised)
+        parts = self._may_cut and _WHOLE_WORDS.findall(normalised) or [normalised]
+        ids = np.concatenate([self._segmenter.encode_as_numpy(part) for part in parts])
         if self._unknown_id in ids:
             # An unknown piece stands for any amount of text, which only its string tells.
             widths = list(map(_width, self._segmenter.encode_as_pieces(normalised.decode())))
@@ -49,9 +60,8 @@ def _width(piece: str) -> int:
     return len(piece.replace(SPACE_SYMBOL, " ").encode())
 
 
-def _read_normaliser(model_file: bytes) -> Normaliser:
-    model = _fields(model_file)
-    trainer, spec = (_fields(b"".join(model[part])) for part in (_TRAINER, _NORMALISER))
+def _read_normaliser(model: dict[int, list], trainer: dict[int, list]) -> Normaliser:
+    spec = _fields(b"".join(model[_NORMALISER]))
     compiled = spec.get(_CHARACTER_MAP, [b""])[-1]
     pieces = map(_fields, model[_PIECES]) if compiled else ()
     return Normaliser(

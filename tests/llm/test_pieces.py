@@ -75,6 +75,13 @@ def test_a_rewritten_piece_points_at_its_source():
     assert [source[a:b].decode() for a, b in zip(offsets, offsets[1:])] == ["THE", "   ﬁrst"]
 
 
+def test_a_run_of_unknown_characters_spans_its_source():
+    unknown = field(1, field(1, b"<unk>") + bytes([3 << 3, 2]))
+    known = (field(1, field(1, piece.encode())) for piece in ("▁", "a", "a▁a"))
+    ids, offsets = PieceModel(b"".join([unknown, *known])).encode("aé😀za a".encode())
+    assert (ids.tolist(), offsets.tolist()) == ([1, 2, 0, 3], [0, 0, 1, 8, 11])
+
+
 def test_odd_and_long_texts_encode_and_decode(spark):
     texts = [*ODD_TEXTS, prose(1, 300_000)]
     model = pieces.load_model(spark, MODEL_PATH.as_uri())
