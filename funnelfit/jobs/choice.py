@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelfit.functions.sql import computed, recode
 from funnelfit.operators.choice import inference
 from funnelfit.operators.choice.fitting import Cases
-from funnelfit.operators.choice.mixed import fit_mixed
+from funnelfit.operators.choice.mixed import MixedCases
 from funnelfit.operators.choice.model import FittedModel
 from funnelfit.operators.choice.scoring import score_offers
-from funnelfit.operators.choice.sets import ChoiceSets, WideLayout
+from funnelfit.operators.choice.sets import WideLayout
 from funnelfit.operators.choice.shares import share_comparison
 from funnelfit.operators.choice.spec import INTERCEPT, ChoiceSpec
 from funnelfit.plans.concurrency import concurrently
@@ -154,18 +154,16 @@ def cooling_study(spark: SparkSession, choices: str, output: str) -> DataFrame:
 
 
 def resume_mixed(
-    sets: ChoiceSets, name: str, spec: ChoiceSpec, plain: FittedModel, store: ModelStore
+    cases: MixedCases, name: str, store: ModelStore, plain: FittedModel | None = None
 ) -> FittedModel:
     """A mixed logit, loaded if an earlier run finished it and else fitted from its last step."""
-    saved = store.load(name)
-    if saved and (saved.spec, saved.cases) == (spec, plain.cases):
+    saved, subject = store.load(name), (cases.spec, cases.census)
+    if saved and (saved.spec, saved.cases) == subject:
         return saved
-    model = fit_mixed(
-        sets,
-        spec,
+    model = cases.fit_mixed(
         plain,
-        start=store.load_progress(name, spec, plain.cases),
-        on_step=lambda point: store.save_progress(name, spec, plain.cases, point),
+        start=store.load_progress(name, *subject),
+        on_step=lambda point: store.save_progress(name, *subject, point),
     )
     store.save(name, model)
     return model
@@ -181,10 +179,9 @@ def rail_study(spark: SparkSession, choices: str, output: str) -> DataFrame:
     store = ModelStore(spark, f"{output}/models")
 
     def fit() -> dict[str, FittedModel]:
-        with Cases(sets, [RAIL_MODELS["fixed"]]) as cases:
+        with MixedCases(sets, RAIL_MODELS["mixed"]) as cases:
             models = fit_and_save(cases, {"fixed": RAIL_MODELS["fixed"]}, store)
-        mixed = resume_mixed(sets, "mixed", RAIL_MODELS["mixed"], models["fixed"], store)
-        return {**models, "mixed": mixed}
+            return {**models, "mixed": resume_mixed(cases, "mixed", store, models["fixed"])}
 
     models, _ = concurrently(spark, fit, lambda: _quarantine(RAIL, answers, output))
     tastes = inference.taste_distributions(models["mixed"])

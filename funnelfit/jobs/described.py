@@ -20,6 +20,7 @@ from funnelfit.jobs.choice import (
 )
 from funnelfit.operators.choice.fitting import Cases
 from funnelfit.operators.choice.inference import likelihood_ratio_test
+from funnelfit.operators.choice.mixed import MixedCases
 from funnelfit.operators.choice.model import FittedModel
 from funnelfit.operators.choice.sets import ChoiceSets, LongLayout, WideLayout
 from funnelfit.operators.choice.shares import predicted_shares
@@ -111,21 +112,16 @@ def described_study(
 
 
 def _measures(sets: ChoiceSets, study: Study, store: ModelStore) -> Iterator[Measure]:
-    closed = {name: spec for name, spec in study.models.items() if not spec.random}
-    starts = {f"{name}/plain": spec.plain() for name, spec in study.models.items() if spec.random}
-    with Cases(sets, [*closed.values(), *starts.values()]) as cases:
-        fitted = fit_and_save(cases, closed | starts, store)
-        models = {name: fitted[name] for name in closed}
-        shares = list(share_measures(cases, models))
-    yield from shares
-    if mixed := {
-        name: resume_mixed(sets, name, spec, fitted[f"{name}/plain"], store)
-        for name, spec in study.models.items()
-        if spec.random
-    }:
-        for row in predicted_shares(sets, mixed).collect():
-            yield row.model, "share", row.alt, row.predicted_share
-    models |= mixed
+    models = {}
+    if fixed := {name: spec for name, spec in study.models.items() if not spec.random}:
+        with Cases(sets, list(fixed.values())) as cases:
+            models = fit_and_save(cases, fixed, store)
+            yield from share_measures(cases, models)
+    for name in (name for name in study.models if name not in fixed):
+        with MixedCases(sets, study.models[name]) as cases:
+            models[name] = resume_mixed(cases, name, store)
+        for row in predicted_shares(sets, {name: models[name]}).collect():
+            yield name, "share", row.alt, row.predicted_share
     yield from estimate_measures(models)
     yield from error_measures(models)
     yield from _case_measures(models)

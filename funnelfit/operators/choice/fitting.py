@@ -10,6 +10,7 @@ from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import chain, islice
+from typing import Self
 
 import numpy as np
 
@@ -65,16 +66,19 @@ class Cases:
         if any(spec.random for spec in specs):
             raise ValueError("models with random coefficients are fitted by fit_mixed")
         self._format = BlockFormat.serving(sets, specs)
-        rows = self._format.rows(sets.usable())
+        self._blocks = self._cached(sets.usable())
+        self._census: Census | None = None
+
+    def _cached(self, sets: ChoiceSets) -> CachedBlocks:
+        rows = self._format.rows(sets)
         tasks = useful_tasks(rows, _LEAST_BYTES_PER_TASK)
         # A table that needs no shuffle is as parallel as its files, and small ones may not split.
         unshuffled = sets.complete and not sets.has_copies
         spread = unshuffled and tasks > 1 and estimated_bytes(rows) < _SMALL_TABLE_BYTES
         rows = rows.repartition(tasks, "situation_id") if spread else rows.coalesce(tasks)
-        self._blocks = CachedBlocks(rows, self._format.pack, tasks)
-        self._census: Census | None = None
+        return CachedBlocks(rows, self._format.pack, tasks)
 
-    def __enter__(self) -> Cases:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:

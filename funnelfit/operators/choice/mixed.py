@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import one_of, place_among, quoted
 from funnelfit.operators.choice.blocks import BlockFormat
-from funnelfit.operators.choice.fitting import fit_logit, fitted_model
+from funnelfit.operators.choice.fitting import Cases, fitted_model
 from funnelfit.operators.choice.model import ChoiceModel, FittedModel
 from funnelfit.operators.choice.search import ROUGH, Evaluation, Maximum, newton, run_alone
 from funnelfit.operators.choice.sets import ChoiceSets
@@ -111,39 +113,56 @@ def _with_positive_diagonal(spec: ChoiceSpec, maximum: Maximum) -> Maximum:
     return Maximum(maximum.estimates * signs, sums, maximum.iterations)
 
 
-def _maximise(
-    sets: ChoiceSets,
-    spec: ChoiceSpec,
-    start: np.ndarray,
-    on_step: Callable[[np.ndarray], None] | None = None,
-) -> Maximum:
-    units = _lay_out(sets, spec)
-    rows = units.light if units.heavy is None else units.light.unionByName(units.heavy)
-    # Its size is set by the model: point sets, random coefficients and draws.
-    points = rows.sparkSession.sparkContext.broadcast(normal_points(len(spec.random), spec.draws))
-
-    def evaluate(parameters: np.ndarray) -> Evaluation:
-        def summands(blocks: Iterator[list[Stack]]) -> list[tuple[int, np.ndarray]]:
-            spread: dict[int, np.ndarray] = {}
-            with np.errstate(all="ignore"):
-                tastes = Tastes(spec, parameters, points.value)
-                whole = whole_units(chain.from_iterable(blocks), tastes.derivatives, spread)
-                return [(_WHOLE_UNITS_KEY, tastes.evaluate(whole).flat()), *spread.items()]
-
-        totals = cached.total(summands)
-        total = totals.pop(_WHOLE_UNITS_KEY, None)
-        if totals:
-            with np.errstate(all="ignore"):
-                tastes = Tastes(spec, parameters, points.value)
-                total = total + tastes.evaluate(spread_units(totals, spec.draws)).flat()
-        return Evaluation.from_flat(total, len(parameters))
-
-    cached = CachedBlocks(rows, units.pack, 2 * units.tasks, _BLOCK_ROWS)
-    try:
-        return run_alone(newton(start, concave=False, tolerance=ROUGH, on_step=on_step), evaluate)
-    finally:
-        cached.release()
-        points.unpersist()
+class MixedCases(Cases):
+    """Cases that are laid out by unit once, for a mixed logit and the plain logit before it."""
+
+    def __init__(self, sets: ChoiceSets, spec: ChoiceSpec):
+        self.spec = spec
+        self._context = sets.frame.sparkSession.sparkContext
+        super().__init__(_usable_for(sets, spec), [spec.plain()])
+
+    def _cached(self, sets: ChoiceSets) -> CachedBlocks:
+        units = _lay_out(sets, self.spec)
+        rows = units.light if units.heavy is None else units.light.unionByName(units.heavy)
+        return CachedBlocks(rows, self._format.pack, 2 * units.tasks, _BLOCK_ROWS, units.pack)
+
+    def fit_mixed(
+        self,
+        plain: FittedModel | None = None,
+        start: np.ndarray | None = None,
+        on_step: Callable[[np.ndarray], None] | None = None,
+    ) -> FittedModel:
+        """The mixed logit, as the function of this name describes it."""
+        spec, stacks = self.spec, self._blocks.second()
+        plain = plain or self.fit({"plain": spec.plain()})["plain"]
+        start = starting_values(spec, plain) if start is None else start
+        # Its size is set by the model: point sets, random coefficients and draws.
+        points = self._context.broadcast(normal_points(len(spec.random), spec.draws))
+        try:
+            search = newton(start, concave=False, tolerance=ROUGH, on_step=on_step)
+            maximum = run_alone(search, partial(_evaluate, stacks, spec, points))
+        finally:
+            points.unpersist()
+        return fitted_model(spec, _with_positive_diagonal(spec, maximum), plain.cases)
+
+
+def _evaluate(
+    stacks: CachedBlocks, spec: ChoiceSpec, points: Broadcast, parameters: np.ndarray
+) -> Evaluation:
+    def summands(blocks: Iterator[list[Stack]]) -> list[tuple[int, np.ndarray]]:
+        spread: dict[int, np.ndarray] = {}
+        with np.errstate(all="ignore"):
+            tastes = Tastes(spec, parameters, points.value)
+            whole = whole_units(chain.from_iterable(blocks), tastes.derivatives, spread)
+            return [(_WHOLE_UNITS_KEY, tastes.evaluate(whole).flat()), *spread.items()]
+
+    totals = stacks.total(summands)
+    total = totals.pop(_WHOLE_UNITS_KEY, None)
+    if totals:
+        with np.errstate(all="ignore"):
+            tastes = Tastes(spec, parameters, points.value)
+            total = total + tastes.evaluate(spread_units(totals, spec.draws)).flat()
+    return Evaluation.from_flat(total, len(parameters))
 
 
 def fit_mixed(
@@ -160,11 +179,8 @@ def fit_mixed(
     ``plain`` is that logit, if it has been fitted already. ``on_step`` is told the parameters
     after each step, and passing them back as ``start`` resumes the fit.
     """
-    sets = _usable_for(sets, spec)
-    plain = plain or fit_logit(sets, spec.plain())
-    start = starting_values(spec, plain) if start is None else start
-    maximum = _with_positive_diagonal(spec, _maximise(sets, spec, start, on_step))
-    return fitted_model(spec, maximum, plain.cases)
+    with MixedCases(sets, spec) as cases:
+        return cases.fit_mixed(plain, start, on_step)
 
 
 def person_tastes(sets: ChoiceSets, model: ChoiceModel, draws: int = 500) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -38,15 +39,33 @@ class CachedBlocks:
     lineage, so the blocks of a lost executor are rebuilt.
     """
 
-    def __init__(self, rows: DataFrame, pack: Pack, tasks: int, block_rows: int = ROWS_PER_BLOCK):
+    def __init__(
+        self,
+        rows: DataFrame,
+        pack: Pack,
+        tasks: int,
+        block_rows: int = ROWS_PER_BLOCK,
+        second_pack: Pack | None = None,
+    ):
         """``tasks`` is an upper bound on the partitions of ``rows``."""
+        packs = {"block": pack} | ({"second": second_pack} if second_pack else {})
+
+        def pickled(batch: pa.RecordBatch) -> pa.RecordBatch:
+            cells = [[pickle.dumps(f(batch), pickle.HIGHEST_PROTOCOL)] for f in packs.values()]
+            return pa.record_batch(cells, list(packs))
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in packed(batches, pack, block_rows):
-                yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+            return packed(batches, pickled, block_rows)
 
         self._tasks = tasks
-        self._blocks = rows.mapInArrow(store, "block binary").persist()
+        self._cache = rows.mapInArrow(store, ", ".join(f"{n} binary" for n in packs)).persist()
+        self._blocks = self._cache.select("block")
+
+    def second(self) -> CachedBlocks:
+        """The blocks that ``second_pack`` made of the same rows. Passes read only their own."""
+        view = copy.copy(self)
+        view._blocks = self._cache.select("second")
+        return view
 
     def total(self, summands: Summands) -> dict[int, np.ndarray]:
         """Add up, per key, the vectors that ``summands`` yields from each partition's blocks."""
@@ -70,4 +89,4 @@ class CachedBlocks:
 
     def release(self) -> None:
         """Drop the cache."""
-        self._blocks.unpersist()
+        self._cache.unpersist()
