@@ -81,7 +81,7 @@ def build_cascade(
     """The cascade of two tables of hashed keys, or None if it would exceed ``most_bytes``.
 
     Keys may repeat. The universe is only scanned; just its keys that pass the first filter are
-    shuffled, and only bits reach the driver.
+    shuffled, and only bits are collected.
     """
     levels, inside, outside = [], staged(listed.distinct(), "listed-keys"), universe
     while count := inside.count():

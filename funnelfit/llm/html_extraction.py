@@ -32,6 +32,7 @@ from funnelfit.llm.html_blocks import (
 )
 from funnelfit.llm.suffix_array import PageStream
 from funnelfit.llm.urls import HOST
+from funnelfit.plans.sizing import shuffle_tasks
 
 _REPEATED_WEIGHT = 0.01
 _SHARD = ("site", "shard")
@@ -115,7 +116,9 @@ def extract_main_text(
         return found.append_column("n_repeated_blocks", pa.array(repeated, pa.int64()))
 
     def beside(windows: DataFrame):
-        everywhere = windows.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        # A few rows become many here, so they are first dealt out to all tasks.
+        dealt = windows.repartition(shuffle_tasks(pages), "window")
+        everywhere = dealt.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
         return shards.cogroup(everywhere.groupBy(*_SHARD))
 
     shards = _sharded_blocks(pages, shard_pages).groupBy(*_SHARD)

@@ -28,7 +28,7 @@ _SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
-# Each pass ends in a stored table or on the driver, so its shuffle need not wait to be collected.
+# Each pass ends in a stored table or a small result, so Spark may free its shuffle at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
