@@ -1,10 +1,11 @@
 """The main text of web pages: what is left once the text that their host repeats is taken out.
 
-A host's pages are dealt into shards, and each shard's suffix array shows the substrings on a given
-share of its pages. Whatever is on that share of the whole host must be so in one of the shards, so
-counting these candidates in every shard finds the host's repeats exactly, however it was split.
-The text is shuffled once, and all three passes read that shuffle. A host that fits one shard needs
-only the last.
+A host's distinct pages are dealt into shards, and each shard's suffix array reports the substrings
+on half the wanted share of its pages. The shards that stay silent about a substring cannot hide
+more than that half, so only those reported on the other half are candidates. There are at most
+2 / share pages' worth of them, however large the host, and counting them in every shard finds its
+repeats exactly. The text is shuffled once, and all three passes read that shuffle. A host that fits
+one shard needs only the last.
 """
 
 from __future__ import annotations
@@ -33,10 +34,18 @@ from funnelfit.llm.html_blocks import (
 from funnelfit.llm.suffix_array import PageStream
 from funnelfit.llm.urls import HOST
 from funnelfit.plans.sizing import shuffle_tasks
+from funnelfit.plans.staging import staged
+
+SHARD_PAGES = 256
+SHARD_BYTES = 8 * 2**20
 
 _REPEATED_WEIGHT = 0.01
 _SHARD = ("site", "shard")
-_PAGE_SCHEMA = "page_id bigint, url string, page_key bigint, site bigint, shards int, shard int"
+_SITE = ["site", "shards", "site_pages"]
+_SITE_SCHEMA = "site bigint, shards int, site_pages bigint"
+_PAGE_SCHEMA = f"page_key bigint, page_id bigint, url string, {_SITE_SCHEMA}, shard int"
+_COUNT_SCHEMA = f"{_SITE_SCHEMA}, window bigint, pages bigint"
+_TEXT_SCHEMA = "page_key bigint, page_id bigint, url string, text string, n_repeated_blocks bigint"
 _BLOCKS_SCHEMA = ", ".join(["text array<string>", *(f"{f} array<int>" for f in Block._fields[1:])])
 _BLOCK_TYPES = dict.fromkeys(Block._fields, pa.int32()) | {"text": pa.string()}
 
@@ -58,14 +67,17 @@ class BoilerplateRule:
 
 
 def extract_main_text(
-    pages: DataFrame, rule: BoilerplateRule = BoilerplateRule(), shard_pages: int = 256
+    pages: DataFrame,
+    rule: BoilerplateRule = BoilerplateRule(),
+    shard_pages: int = SHARD_PAGES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Each row's ``page_id``, ``url``, main ``text`` and ``n_repeated_blocks``.
 
     A block goes if most of it is repeated more widely than the page's article, so copies of an
     article keep it. Adverts and comments do not repeat, so a check of the markup follows. The kept
-    blocks are joined by spaces. ``shard_pages`` bounds a task's memory and changes no result.
-    Where two places tie as the article, the earlier one is taken.
+    blocks are joined by spaces. Where two places tie as the article, the earlier one is taken.
+    ``shard_pages`` and ``shard_bytes`` of HTML size a task's memory and change no result.
 
     A null or empty page has an empty text, and a long one is read whole. A page without a host is
     compared with no other. Repeated rows count once and are each returned, null ids are carried,
@@ -80,31 +92,29 @@ def extract_main_text(
         return shard["shards"][0].as_py() == 1
 
     def propose(shard: pa.Table) -> pa.Table:
-        windows = np.empty(0, np.int64)
+        windows = on_pages = np.empty(0, np.int64)
         if not is_whole_host(shard):
-            windows = stream(shard).repeated_windows(rule.least_share)
-        site = shard.select(["site", "shards"]).take(np.zeros_like(windows))
-        return site.append_column("window", [windows])
+            windows, on_pages = stream(shard).repeats(rule.least_share / 2)
+        site = shard.select(_SITE).take(np.zeros_like(windows))
+        return site.append_column("window", [windows]).append_column("pages", [on_pages])
 
     def count(shard: pa.Table, candidates: pa.Table) -> pa.Table:
-        with_window = in_shard = np.zeros(len(candidates), np.int64)
+        on_pages = np.zeros(len(candidates), np.int64)
         if len(shard) and len(candidates):
-            tokens = stream(shard)
-            with_window = tokens.pages_with(candidates["window"].to_numpy())
-            in_shard = in_shard + tokens.n_pages
-        counted = candidates.drop_columns("shard").append_column("pages", [with_window])
-        return counted.append_column("site_pages", [in_shard])
+            on_pages = stream(shard).pages_with(candidates["window"].to_numpy())
+        counted = candidates.select([*_SITE, "window"]).append_column("pages", [on_pages])
+        return counted.filter(on_pages > 0)
 
     def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         texts, repeated = [], []
         if len(shard):
             tokens = stream(shard)
             if is_whole_host(shard):
-                windows = tokens.repeated_windows(rule.least_share, least_pages=2)
-                on_pages, site_pages = tokens.pages_with(windows), tokens.n_pages
+                windows, on_pages = tokens.repeats(rule.least_share, least_pages=2)
+                site_pages = tokens.n_pages
             else:
                 windows, on_pages = repeats["window"].to_numpy(), repeats["pages"].to_numpy()
-                site_pages = repeats["site_pages"].to_numpy().max(initial=1)
+                site_pages = shard["site_pages"][0].as_py()
             spread = tokens.block_cover(windows, on_pages)
             columns = [_flat(shard[name]) for name in Block._fields]
             for page in (slice(*bounds) for bounds in pairwise(tokens.block_bounds)):
@@ -112,42 +122,75 @@ def extract_main_text(
                 kept = _kept(blocks, tokens.block_words[page], spread[page], site_pages, rule)
                 texts.append(" ".join(blocks.text[kept]))
                 repeated.append(np.count_nonzero(spread[page]))
-        found = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-        return found.append_column("n_repeated_blocks", pa.array(repeated, pa.int64()))
-
-    def beside(windows: DataFrame):
+        return (
+            shard.select(["page_key", "page_id", "url"])
+            .append_column("text", pa.array(texts, pa.string()))
+            .append_column("n_repeated_blocks", pa.array(repeated, pa.int64()))
+        )
+
+    def beside_common(counts: DataFrame, hidden_share: float = 0):
+        """Each shard with its host's repeats, if the counts may miss that share of its pages."""
+        least = f"greatest(2, {rule.least_share} * site_pages) - {hidden_share} * site_pages"
+        common = (
+            counts.groupBy(*_SITE, "window")
+            .agg(*named(pages="sum(pages)"))
+            .where(f"pages >= {least}")
+        )
         # A few rows become many here, so they are first dealt out to all tasks.
-        dealt = windows.repartition(shuffle_tasks(pages), "window")
+        dealt = common.repartition(shuffle_tasks(pages), "window")
         everywhere = dealt.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
         return shards.cogroup(everywhere.groupBy(*_SHARD))
 
-    shards = _sharded_blocks(pages, shard_pages).groupBy(*_SHARD)
-    window = "site bigint, shards int, window bigint"
-    repeats = (
-        beside(shards.applyInArrow(propose, window).distinct())
-        .applyInArrow(count, f"{window}, pages bigint, site_pages bigint")
-        .groupBy("site", "shards", "window")
-        .agg(*named(pages="sum(pages)", site_pages="sum(site_pages)"))
-        .where(f"pages >= greatest(2, {rule.least_share} * site_pages)")
-    )
-    schema = "page_id bigint, url string, text string, n_repeated_blocks bigint"
-    return beside(repeats).applyInArrow(extract, schema)
-
-
-def _sharded_blocks(pages: DataFrame, shard_pages: int) -> DataFrame:
-    sited = pages.selectExpr(
+    keyed = _keyed(pages)
+    sizes = keyed.groupBy("site", "page_key").agg(*named(bytes="max(bytes)", copies="count(*)"))
+    sizes = staged(sizes, "page-sizes")
+    copied = sizes.where("copies > 1").select("page_key")
+    has_copies = not copied.isEmpty()
+    distinct = _once_each(keyed, copied) if has_copies else keyed
+    hosts = _large_hosts(sizes, shard_pages, shard_bytes)
+    shards = _sharded_blocks(distinct, hosts).groupBy(*_SHARD)
+
+    reported = shards.applyInArrow(propose, _COUNT_SCHEMA)
+    exact = beside_common(reported, rule.least_share / 2).applyInArrow(count, _COUNT_SCHEMA)
+    found = beside_common(exact).applyInArrow(extract, _TEXT_SCHEMA)
+    if has_copies:
+        found = keyed.select("page_key").join(staged(found, "main-texts"), "page_key")
+    return found.drop("page_key")
+
+
+def _keyed(pages: DataFrame) -> DataFrame:
+    """The pages with a ``site`` for their host, and a ``page_key`` that only equal rows share."""
+    # A hash skips null arguments, so it is told which they are.
+    page_key = "xxhash64(page_id, isnull(url), url, isnull(html), html)"
+    return pages.selectExpr(
+        f"{page_key} AS page_key",
         "bigint(page_id) AS page_id",
         "url",
+        f"IF({HOST} = '', {page_key}, xxhash64({HOST})) AS site",
+        "coalesce(octet_length(html), 0) AS bytes",
         "coalesce(make_valid_utf8(html), '') AS html",
-        "xxhash64(page_id, url, html) AS page_key",
-        f"IF({HOST} = '', xxhash64(page_id, url), xxhash64({HOST})) AS site",
     )
-    large = sited.groupBy("site").agg(*named(shards=f"int(ceil(count(*) / {shard_pages}))"))
+
+
+def _once_each(keyed: DataFrame, copied: DataFrame) -> DataFrame:
+    """One row of each page. Only copied ones are shuffled for that, and once from each task."""
+    copied = join_side(copied, "copied-pages")
+    firsts = keyed.join(copied, "page_key", "semi").dropDuplicates(["page_key"])
+    return keyed.join(copied, "page_key", "anti").unionByName(firsts)
+
+
+def _large_hosts(sizes: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    needed = f"ceil(greatest(count(*) / {shard_pages}, sum(bytes) / {shard_bytes}))"
+    totals = named(shards=f"int(least(count(*), {needed}))", site_pages="count(*)")
+    return join_side(sizes.groupBy("site").agg(*totals).where("shards > 1"), "large-hosts")
+
+
+def _sharded_blocks(distinct: DataFrame, large_hosts: DataFrame) -> DataFrame:
     return (
-        sited.join(join_side(large.where("shards > 1"), "large-hosts"), "site", "left")
+        distinct.join(large_hosts, "site", "left")
         .fillna({"shards": 1})
         .selectExpr("*", "int(pmod(page_key, shards)) AS shard")
-        .select("page_id", "url", "page_key", "site", "shards", "shard", "html")
+        .select("page_key", "page_id", "url", *_SITE, "shard", "html")
         .mapInArrow(_split_pages, f"{_PAGE_SCHEMA}, {_BLOCKS_SCHEMA}")
     )
 

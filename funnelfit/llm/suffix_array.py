@@ -65,14 +65,15 @@ class PageStream:
             self._windows = self._windows * _ODD_MULTIPLIER + _shifted(hashes, at)
         self._windows = self._windows.view(np.int64)
 
-    def repeated_windows(self, least_share: float, least_pages: int = 1) -> np.ndarray:
-        """The windows of all substrings on at least that share and number of the distinct pages."""
+    def repeats(self, least_share: float, least_pages: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The windows on at least that share and number of the distinct pages, and their pages."""
         least_pages = max(least_pages, round(least_share * self.n_pages, 9))
         order = suffix_array(self._tokens, self._length)
         opens_interval = common_prefixes(self._tokens, order, self._length) < self._length
         firsts = order[opens_interval]
         pages = self._distinct_pages(np.cumsum(opens_interval) - 1, order, len(firsts))
-        return self._windows[firsts[pages >= least_pages]]
+        common = pages >= least_pages
+        return self._windows[firsts[common]], pages[common]
 
     def pages_with(self, windows: np.ndarray) -> np.ndarray:
         """On how many distinct pages each of some windows occurs."""

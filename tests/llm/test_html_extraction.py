@@ -1,7 +1,9 @@
 """Boilerplate goes and articles stay. All pages and comments here are made up for the test."""
 
 import html
+import random
 import re
+from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
@@ -9,9 +11,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from funnelfit.llm import queries
+from funnelfit.llm import html_extraction, queries
 from funnelfit.llm.html_blocks import FURNITURE, page_blocks
-from funnelfit.llm.html_extraction import extract_main_text
+from funnelfit.llm.html_extraction import BoilerplateRule, extract_main_text
 from funnelfit.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.support import plan_of, prose, table_rows
 from tests.support import by_key
@@ -70,8 +72,10 @@ def unmarked_page(article, notice, remark):
     )
 
 
-@pytest.mark.parametrize("shard_pages", [1, 7, 256])
-def test_repeats_alone_find_the_boilerplate_however_a_host_is_split(spark, shard_pages):
+@pytest.mark.parametrize(
+    "split", [{"shard_pages": 1}, {"shard_pages": 7}, {"shard_pages": 256}, {"shard_bytes": 9000}]
+)
+def test_repeats_alone_find_the_boilerplate_however_a_host_is_split(spark, split):
     articles = [[prose(seed, 30), prose(100 + seed, 20)] for seed in range(40)]
     articles[1] = articles[2] = articles[0]
     for quoting in articles[10:20]:
@@ -84,7 +88,34 @@ def test_repeats_alone_find_the_boilerplate_however_a_host_is_split(spark, shard
     rows.append(("http://b.example/", f"<div>{prose(900, 15)}</div>"))
     expected = [*(" ".join(article) for article in articles), prose(900, 15)]
     expected[7] = f"{notices[7]} {expected[7]}"
-    assert extracted(spark, rows, shard_pages=shard_pages) == expected
+    assert extracted(spark, rows, **split) == expected
+
+
+@pytest.mark.parametrize("shard_pages", [25, 60, 256])
+def test_a_block_repeats_exactly_from_the_least_share_of_its_host(spark, shard_pages):
+    rng, blocks = random.Random(3), [[] for _ in range(200)]
+    for spread in [2, 19, 20, 21, 38, 39, 40, 41, 42, 120]:
+        for page in rng.sample(blocks, spread):
+            page.append(spread)
+    rows = [("http://a.example/", "".join(f"<p>{prose(n, 20)}" for n in page)) for page in blocks]
+    found = extract_main_text(pages(spark, rows), BoilerplateRule(least_share=0.2), shard_pages)
+    expected = {at: sum(spread >= 40 for spread in page) for at, page in enumerate(blocks)}
+    assert {row.page_id: row.n_repeated_blocks for row in found.collect()} == expected
+
+
+def test_copied_rows_enter_one_shard_once_and_long_pages_get_more_shards(spark, monkeypatch):
+    sharded, seen = html_extraction._sharded_blocks, []
+    monkeypatch.setattr(
+        html_extraction, "_sharded_blocks", lambda *args: seen.append(sharded(*args)) or seen[0]
+    )
+    articles = [prose(seed, 300) for seed in range(24)]
+    table = pages(spark, [("http://a.example/", f"<p>{article}") for article in articles])
+    copies = table.where("page_id = 0").selectExpr("*", "explode(sequence(1, 3000))").drop("col")
+    found = extract_main_text(table.union(copies), shard_bytes=6000).collect()
+    expected = Counter(enumerate(articles)) + Counter({(0, articles[0]): 3000})
+    assert Counter((row.page_id, row.text) for row in found) == expected
+    shard_sizes = [row["count"] for row in seen[0].groupBy("shard").count().collect()]
+    assert sum(shard_sizes) == 24 and max(shard_sizes) <= 8
 
 
 def test_a_declared_article_loses_only_what_nearly_all_pages_repeat(spark):
