@@ -13,6 +13,7 @@ from funnelfit.functions.sql import named
 from funnelfit.llm.batches import slabs
 from funnelfit.llm.frames import DOC_KEY_TYPE, TEXT, join_side, keyed_texts, packed, unpacked
 from funnelfit.llm.qgram_search import MatchRule, PassageIndex
+from funnelfit.plans.staging import staged
 
 # An index takes about 80 bytes for each benchmark character, and travels with the tasks.
 INDEX_CHARS = 2**20
@@ -71,7 +72,9 @@ def _overlaps(
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
     parts = math.ceil((items.selectExpr("sum(length(text))").first()[0] or 1) / index_chars)
     shares = (items.where(f"pmod(xxhash64(item_id, text), {parts}) = {n}") for n in range(parts))
-    return reduce(DataFrame.union, (_search(docs, share.toArrow(), rule) for share in shares))
+    # Each part's findings are written before the next is indexed, so one index exists at a time.
+    found = (staged(_search(docs, share.toArrow(), rule), "passages") for share in shares)
+    return reduce(DataFrame.union, found)
 
 
 def _search(docs: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
