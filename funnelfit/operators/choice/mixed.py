@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import one_of, place_among, quoted
+from funnelfit.functions.sql import quoted
 from funnelfit.operators.choice.blocks import BlockFormat
 from funnelfit.operators.choice.fitting import Cases, fitted_model
 from funnelfit.operators.choice.model import ChoiceModel, FittedModel
@@ -29,10 +29,16 @@ from funnelfit.operators.choice.simulation import (
     whole_units,
 )
 from funnelfit.operators.choice.spec import ChoiceSpec
-from funnelfit.plans.passes import CachedBlocks, Pack, packed
+from funnelfit.plans.passes import (
+    CachedBlocks,
+    KeyedVectors,
+    Pack,
+    keyed_vectors,
+    packed,
+    summed_vectors,
+)
 from funnelfit.plans.sizing import shuffle_tasks
-from funnelfit.plans.skew import LightKeys, find_heavy_keys
-from funnelfit.sources.results import result_table
+from funnelfit.plans.skew import HeavyKeys, LightKeys
 
 _WHOLE_UNITS_KEY = -1
 _LEAST_BYTES_PER_TASK = 100_000
@@ -45,7 +51,6 @@ class _Units:
 
     light: DataFrame
     heavy: DataFrame | None
-    heavy_keys: list
     pack: Pack
     tasks: int
 
@@ -57,12 +62,13 @@ def _unit(spec: ChoiceSpec) -> str:
 def _lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> _Units:
     layout, unit = BlockFormat.serving(sets, [spec]), _unit(spec)
     columns = f"{unit} AS unit", f"pmod(xxhash64({unit}), {POINT_SETS}) AS point_set"
-    keys = find_heavy_keys(sets.frame, unit) if spec.panel else []
+    keys = HeavyKeys.of(sets.frame, unit) if spec.panel else None
     tasks = shuffle_tasks(sets.frame, _LEAST_BYTES_PER_TASK)
 
     if spec.panel:
         # Copies belong to the same person, so the shuffle by person also serves to drop them.
-        others = replace(sets.where(f"NOT {one_of(unit, keys)}"), has_copies=False)
+        frame = keys.split(sets.frame)[0] if keys else sets.frame
+        others = replace(sets, frame=frame, has_copies=False)
         light = layout.rows(others, "-1L AS slot", *columns).repartition(tasks, "unit")
         light = LightKeys("unit").distinct(light, ["situation_id"]).sortWithinPartitions("unit")
     else:
@@ -70,14 +76,14 @@ def _lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> _Units:
         light = light.sortWithinPartitions("point_set")
     heavy = None
     if keys:
-        slot = f"{place_among(unit, keys)} AS slot"
-        heavy = layout.rows(sets.where(one_of(unit, keys)), slot, *columns)
+        numbered = replace(sets, frame=keys.numbered(sets.frame, "heavy_slot"))
+        heavy = layout.rows(numbered, "heavy_slot AS slot", *columns)
         heavy = heavy.repartitionByRange(tasks, "unit", "situation_id").sortWithinPartitions("unit")
 
     def pack(batch: pa.RecordBatch) -> list[Stack]:
         return stack_units(spec, layout.pack(batch), batch)
 
-    return _Units(light, heavy, keys, pack, tasks)
+    return _Units(light, heavy, pack, tasks)
 
 
 def _usable_for(sets: ChoiceSets, spec: ChoiceSpec) -> ChoiceSets:
@@ -123,7 +129,8 @@ class MixedCases(Cases):
 
     def _cached(self, sets: ChoiceSets) -> CachedBlocks:
         units = _lay_out(sets, self.spec)
-        rows = units.light if units.heavy is None else units.light.unionByName(units.heavy)
+        self._has_heavy_units = units.heavy is not None
+        rows = units.light.unionByName(units.heavy) if self._has_heavy_units else units.light
         return CachedBlocks(rows, self._format.pack, 2 * units.tasks, _BLOCK_ROWS, units.pack)
 
     def fit_mixed(
@@ -140,29 +147,38 @@ class MixedCases(Cases):
         points = self._context.broadcast(normal_points(len(spec.random), spec.draws))
         try:
             search = newton(start, concave=False, tolerance=ROUGH, on_step=on_step)
-            maximum = run_alone(search, partial(_evaluate, stacks, spec, points))
+            evaluate = partial(_evaluate, stacks, spec, points, self._has_heavy_units)
+            maximum = run_alone(search, evaluate)
         finally:
             points.unpersist()
         return fitted_model(spec, _with_positive_diagonal(spec, maximum), plain.cases)
 
 
 def _evaluate(
-    stacks: CachedBlocks, spec: ChoiceSpec, points: Broadcast, parameters: np.ndarray
+    stacks: CachedBlocks,
+    spec: ChoiceSpec,
+    points: Broadcast,
+    has_heavy_units: bool,
+    parameters: np.ndarray,
 ) -> Evaluation:
-    def summands(blocks: Iterator[list[Stack]]) -> list[tuple[int, np.ndarray]]:
+    def summands(blocks: Iterator[list[Stack]]) -> KeyedVectors:
         spread: dict[int, np.ndarray] = {}
         with np.errstate(all="ignore"):
             tastes = Tastes(spec, parameters, points.value)
             whole = whole_units(chain.from_iterable(blocks), tastes.derivatives, spread)
             return [(_WHOLE_UNITS_KEY, tastes.evaluate(whole).flat()), *spread.items()]
 
-    totals = stacks.total(summands)
-    total = totals.pop(_WHOLE_UNITS_KEY, None)
-    if totals:
+    def finish(sums: KeyedVectors) -> KeyedVectors:
+        """A heavy unit's points are averaged once its pieces from all tasks are added up."""
         with np.errstate(all="ignore"):
             tastes = Tastes(spec, parameters, points.value)
-            total = total + tastes.evaluate(spread_units(totals, spec.draws)).flat()
-    return Evaluation.from_flat(total, len(parameters))
+            for key, total in sums:
+                if key != _WHOLE_UNITS_KEY:
+                    total = tastes.evaluate(spread_units([(key, total)], spec.draws)).flat()
+                yield _WHOLE_UNITS_KEY, total
+
+    totals = stacks.total(summands, finish if has_heavy_units else None)
+    return Evaluation.from_flat(totals.get(_WHOLE_UNITS_KEY), len(parameters))
 
 
 def fit_mixed(
@@ -187,39 +203,36 @@ def person_tastes(sets: ChoiceSets, model: ChoiceModel, draws: int = 500) -> Dat
     """Per ``person_id``: their ``situations`` and each random coefficient's mean given them."""
     spec, parameters = replace(model.spec, panel=True, draws=draws), model.vector
     units = _lay_out(_usable_for(sets, spec), spec)
-    spark, pack = units.light.sparkSession, units.pack
-    points = normal_points(len(spec.random), draws)
+    pack, points = units.pack, normal_points(len(spec.random), draws)
     key_type = units.light.schema["unit"].dataType.simpleString()
-    schema = f"person_id {key_type}, situations bigint, "
-    schema += ", ".join(f"{quoted(name)} double" for name in spec.random)
+    schema = ", ".join(["situations bigint", *(f"{quoted(name)} double" for name in spec.random)])
 
-    def columns(tastes: Tastes, persons: UnitSums) -> dict[str, np.ndarray]:
+    def batch_of(tastes: Tastes, persons: UnitSums, key: str) -> pa.RecordBatch:
         means = dict(zip(spec.random, tastes.posterior_means(persons)))
-        return {"person_id": persons.unit, "situations": persons.situations, **means}
+        return pa.record_batch({key: persons.unit, "situations": persons.situations, **means})
 
     def light_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tastes = Tastes(spec, parameters, points)
         stacks = chain.from_iterable(packed(batches, pack, _BLOCK_ROWS))
         for persons in whole_units(stacks, tastes.log_likelihoods, {}):
-            yield pa.record_batch(columns(tastes, persons))
+            yield batch_of(tastes, persons, "person_id")
 
-    def heavy_pieces(blocks: Iterator[list[Stack]]) -> Iterator[tuple[int, np.ndarray]]:
+    def heavy_pieces(batches: Iterator[pa.RecordBatch]) -> KeyedVectors:
         spread: dict[int, np.ndarray] = {}
         tastes = Tastes(spec, parameters, points)
-        list(whole_units(chain.from_iterable(blocks), tastes.log_likelihoods, spread))
-        return iter(spread.items())
+        stacks = chain.from_iterable(packed(batches, pack))
+        list(whole_units(stacks, tastes.log_likelihoods, spread))
+        return spread.items()
+
+    def heavy_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tastes = Tastes(spec, parameters, points)
+        for person in spread_units(keyed_vectors(batches), draws):
+            yield batch_of(tastes, person, "heavy_slot")
 
-    means = units.light.mapInArrow(light_means, schema)
+    means = units.light.mapInArrow(light_means, f"person_id {key_type}, {schema}")
     if units.heavy is None:
         return means
-    cached = CachedBlocks(units.heavy, pack, units.tasks)
-    try:
-        totals = cached.total(heavy_pieces)
-    finally:
-        cached.release()
-    tastes = Tastes(spec, parameters, points)
-    rows = []
-    for person in spread_units(totals, draws):
-        row = {name: values.item() for name, values in columns(tastes, person).items()}
-        rows.append({**row, "person_id": units.heavy_keys[row["person_id"]]})
-    return means.union(result_table(spark, rows, schema))
+    sums = summed_vectors(units.heavy, heavy_pieces)
+    persons = units.heavy.selectExpr("slot AS heavy_slot", "unit AS person_id").distinct()
+    heavy = sums.mapInArrow(heavy_means, f"heavy_slot bigint, {schema}").join(persons, "heavy_slot")
+    return means.unionByName(heavy.drop("heavy_slot"))

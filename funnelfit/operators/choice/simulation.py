@@ -135,9 +135,9 @@ def whole_units(
         yield UnitSums(np.array([unit]), np.array([points]), np.array([situations]), sums)
 
 
-def spread_units(totals: dict[int, np.ndarray], draws: int) -> Iterator[UnitSums]:
+def spread_units(totals: Iterable[tuple[int, np.ndarray]], draws: int) -> Iterator[UnitSums]:
     """The units that spanned tasks, from their added-up pieces. ``unit`` holds their slot."""
-    for key, total in totals.items():
+    for key, total in totals:
         slot, points = np.divmod([key], POINT_SETS)
         yield UnitSums(slot, points, total[:1].astype(int), total[1:].reshape(-1, 1, draws))
 

@@ -20,7 +20,8 @@ ROWS_PER_BLOCK = 2500
 MOST_TASKS_COLLECTED = 64
 
 Pack = Callable[[pa.RecordBatch], Any]
-Summands = Callable[[Iterator[Any]], Iterable[tuple[int, np.ndarray]]]
+KeyedVectors = Iterable[tuple[int, np.ndarray]]
+Summands = Callable[[Iterator[Any]], KeyedVectors]
 
 
 def packed(
@@ -32,6 +33,42 @@ def packed(
             yield pack(batch.slice(first, block_rows))
 
 
+def summed_vectors(rows: DataFrame, summands: Summands) -> DataFrame:
+    """Per ``key``, the ``vector`` sum of what ``summands`` yields from each task's Arrow batches.
+
+    Each place is added up on its own, so a key that all tasks contribute to is not a hot one.
+    """
+    in_order = "sort_array(collect_list(struct(place, value))).value"
+    return _added(_task_sums(rows, summands)).groupBy("key").agg(*named(vector=in_order))
+
+
+def keyed_vectors(batches: Iterable[pa.RecordBatch]) -> KeyedVectors:
+    """The rows of ``summed_vectors`` as a task receives them."""
+    for batch in batches:
+        for key, vector in zip(batch["key"].to_pylist(), batch["vector"]):
+            yield key, vector.values.to_numpy().copy()
+
+
+def _task_sums(rows: DataFrame, summands: Summands) -> DataFrame:
+    """Each task's sums per key of the vectors made of its batches, with a row for each place."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for key, vector in summands(batches):
+            sums[key] = sums.get(key, 0.0) + vector
+        for key, vector in sums.items():
+            size = len(vector)
+            yield pa.record_batch(
+                {"key": np.full(size, key), "place": np.arange(size), "value": vector}
+            )
+
+    return rows.mapInArrow(add, "key bigint, place bigint, value double")
+
+
+def _added(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("key", "place").agg(*named(value="sum(value)"))
+
+
 class CachedBlocks:
     """Rows packed once into blocks of NumPy arrays and cached on the executors.
 
@@ -67,23 +104,24 @@ class CachedBlocks:
         view._blocks = self._cache.select("second")
         return view
 
-    def total(self, summands: Summands) -> dict[int, np.ndarray]:
-        """Add up, per key, the vectors that ``summands`` yields from each partition's blocks."""
+    def total(self, summands: Summands, finish: Summands | None = None) -> dict[int, np.ndarray]:
+        """Add up, per key, the vectors that ``summands`` yields from each partition's blocks.
+
+        Where the keys are many, ``finish`` turns their sums into vectors of a few keys. It runs
+        in tasks, and only the sums of its vectors are collected.
+        """
 
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_blocks(batches: Iterator[pa.RecordBatch]) -> KeyedVectors:
             cells = (cell for batch in batches for cell in batch.column(0))
-            sums: dict[int, np.ndarray] = {}
-            for key, vector in summands(pickle.loads(cell.as_buffer()) for cell in cells):
-                sums[key] = sums.get(key, 0.0) + vector
-            for key, vector in sums.items():
-                size = len(vector)
-                yield pa.record_batch(
-                    {"key": np.full(size, key), "place": np.arange(size), "value": vector}
-                )
-
-        parts = self._blocks.mapInArrow(add, "key bigint, place bigint, value double")
+            return summands(pickle.loads(cell.as_buffer()) for cell in cells)
+
+        if finish:
+            sums = summed_vectors(self._blocks, of_blocks)
+            parts = _task_sums(sums, lambda batches: finish(keyed_vectors(batches)))
+        else:
+            parts = _task_sums(self._blocks, of_blocks)
         if self._tasks > MOST_TASKS_COLLECTED:
-            parts = parts.groupBy("key", "place").agg(*named(value="sum(value)"))
+            parts = _added(parts)
         by_key = parts.toArrow().to_pandas().groupby("key")
         return {int(key): np.bincount(part["place"], part["value"]) for key, part in by_key}
 

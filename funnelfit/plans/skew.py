@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelfit.functions.sql import computed, literal, named, one_of, quoted, record
+from funnelfit.functions.sql import computed, literal, named, one_of, place_among, quoted, record
 from funnelfit.plans.sizing import estimated_bytes, shuffle_tasks
 from funnelfit.plans.staging import staged
 
@@ -175,6 +175,14 @@ class HeavyKeys:
         membership = one_of(quoted(self.key), self.members)
         return rows.where(f"NOT {membership}"), rows.where(membership)
 
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """The heavy keys' rows, with a number from 0 up that no other key has."""
+        if isinstance(self.members, DataFrame):
+            numbers = self.members.withColumn(name, F.monotonically_increasing_id())
+            return rows.join(self._join_side(numbers), self.key)
+        _, heavy = self.split(rows)
+        return heavy.withColumn(name, F.expr(place_among(quoted(self.key), self.members)))
+
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the heavy keys' rows of a table that has at most one row per key."""
         _, relevant = self.split(table)

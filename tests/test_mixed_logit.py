@@ -12,6 +12,7 @@ from funnelfit.operators.choice.mixed import fit_mixed, person_tastes
 from funnelfit.operators.choice.model import ChoiceModel
 from funnelfit.operators.choice.scoring import score_offers
 from funnelfit.operators.choice.simulation import POINT_SETS, normal_points
+from funnelfit.plans import skew
 from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.skew import HEAVY_ROWS_SETTING
 from funnelfit.queries import fits, scoring
@@ -196,6 +197,30 @@ def test_long_panels_count_whole_however_they_are_cut(spark, answers):
     assert all(np.isfinite(row[2:]).all() and row.comfort > 0 for row in cut_tastes)
 
 
+def test_more_long_panels_than_a_list_holds_are_all_spread(spark, monkeypatch):
+    def run():
+        sets = RAIL.sets(frame(spark, RAIL_CHOICES, planted_answers([*[150] * 6, *[8] * 200])))
+        tastes = person_tastes(sets, scoring.GIVEN_RAIL, draws=20).collect()
+        return fit_mixed(sets, replace(RAIL_MODELS["mixed"], draws=20)), tastes
+
+    def watched(blocks, summands, finish=None):
+        totals = total(blocks, summands, finish)
+        if finish and not key_counts:
+            key_counts.extend([len(total(blocks, summands)), len(totals)])
+        return totals
+
+    whole, whole_tastes = run()
+    total, key_counts = CachedBlocks.total, []
+    monkeypatch.setattr(skew, "MOST_HEAVY_KEYS", 2)
+    monkeypatch.setattr(CachedBlocks, "total", watched)
+    with setting(spark, HEAVY_ROWS_SETTING, "100"):
+        cut, cut_tastes = run()
+    # The tasks add up six panels and all other persons, and a single sum is collected.
+    assert key_counts == [7, 1]
+    assert cut.coefficients == pytest.approx(whole.coefficients, rel=1e-6)
+    assert_same_rows(cut_tastes, whole_tastes)
+
+
 @pytest.mark.parametrize("growth", [1e3, 1e8])
 def test_a_dominant_panel_does_not_slow_the_fit_as_the_table_grows(
     spark, answers, monkeypatch, growth
@@ -203,8 +228,11 @@ def test_a_dominant_panel_does_not_slow_the_fit_as_the_table_grows(
     """Scaling all sums stands for that many more persons and a heavy panel that much longer."""
     total = CachedBlocks.total
 
-    def grown(blocks, summands):
-        return {key: growth * sums for key, sums in total(blocks, summands).items()}
+    def grown(blocks, summands, finish=None):
+        def scaled(rows):
+            return ((key, growth * sums) for key, sums in summands(rows))
+
+        return total(blocks, scaled, finish)
 
     sets = RAIL.sets(frame(spark, RAIL_CHOICES, answers))
     plain = fit_logit(sets, RAIL_MODELS["fixed"])
