@@ -41,6 +41,8 @@ SHARD_BYTES = 8 * 2**20
 
 _REPEATED_WEIGHT = 0.01
 _SHARD = ("site", "shard")
+# Among billions of pages some hashes collide, so copies must agree in their id too.
+_ROW_KEY = "struct(page_id, page_key) AS row_key"
 _SITE = ["site", "shards", "site_pages"]
 _SITE_SCHEMA = "site bigint, shards int, site_pages bigint"
 _PAGE_SCHEMA = f"page_key bigint, page_id bigint, url string, {_SITE_SCHEMA}, shard int"
@@ -142,9 +144,9 @@ def extract_main_text(
         return shards.cogroup(everywhere.groupBy(*_SHARD))
 
     keyed = _keyed(pages)
-    sizes = keyed.groupBy("site", "page_key").agg(*named(bytes="max(bytes)", copies="count(*)"))
+    sizes = keyed.groupBy("site", "row_key").agg(*named(bytes="max(bytes)", copies="count(*)"))
     sizes = staged(sizes, "page-sizes")
-    copied = sizes.where("copies > 1").select("page_key")
+    copied = sizes.where("copies > 1").select("row_key")
     has_copies = not copied.isEmpty()
     distinct = _once_each(keyed, copied) if has_copies else keyed
     hosts = _large_hosts(sizes, shard_pages, shard_bytes)
@@ -154,12 +156,13 @@ def extract_main_text(
     exact = beside_common(reported, rule.least_share / 2).applyInArrow(count, _COUNT_SCHEMA)
     found = beside_common(exact).applyInArrow(extract, _TEXT_SCHEMA)
     if has_copies:
-        found = keyed.select("page_key").join(staged(found, "main-texts"), "page_key")
-    return found.drop("page_key")
+        found = staged(found.selectExpr("*", _ROW_KEY), "main-texts")
+        found = keyed.select("row_key").join(found, "row_key")
+    return found.drop("page_key", "row_key")
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
-    """The pages with a ``site`` for their host, and a ``page_key`` that only equal rows share."""
+    """The pages with a ``site`` for their host, and a ``row_key`` that only equal rows share."""
     # A hash skips null arguments, so it is told which they are.
     page_key = "xxhash64(page_id, isnull(url), url, isnull(html), html)"
     return pages.selectExpr(
@@ -169,14 +172,14 @@ def _keyed(pages: DataFrame) -> DataFrame:
         f"IF({HOST} = '', {page_key}, xxhash64({HOST})) AS site",
         "coalesce(octet_length(html), 0) AS bytes",
         "coalesce(make_valid_utf8(html), '') AS html",
-    )
+    ).selectExpr("*", _ROW_KEY)
 
 
 def _once_each(keyed: DataFrame, copied: DataFrame) -> DataFrame:
     """One row of each page. Only copied ones are shuffled for that, and once from each task."""
     copied = join_side(copied, "copied-pages")
-    firsts = keyed.join(copied, "page_key", "semi").dropDuplicates(["page_key"])
-    return keyed.join(copied, "page_key", "anti").unionByName(firsts)
+    firsts = keyed.join(copied, "row_key", "semi").dropDuplicates(["row_key"])
+    return keyed.join(copied, "row_key", "anti").unionByName(firsts)
 
 
 def _large_hosts(sizes: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
