@@ -13,9 +13,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelfit.llm import decontamination, pieces, quality_rules, secret_scan, simhash
-from funnelfit.llm.tables import BENCHMARK, DOCUMENTS, load_spread
+from funnelfit.llm.tables import BENCHMARK, DOCUMENTS, files_digest, load_spread
 from funnelfit.plans.staging import staged
 from funnelfit.session import build_session
+from funnelfit.sources.results import result_table
+from funnelfit.sources.store import StoredTable
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +68,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build_corpus(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Store each stage's result under ``output``, and a ``report`` of the documents that it kept.
+
+    A rerun skips the stages that have finished on the same input files, so a stopped job loses
+    one stage at most. After a change to a stage's code or to the tokenizer, name a new output.
+    """
+    docs, report = load_spread(DOCUMENTS, spark, tables), []
+    inputs = [files_digest(table, spark, tables) for table in (DOCUMENTS, BENCHMARK)]
+    for name, stage in STAGES:
+        stored = StoredTable(spark, f"{output}/{name}")
+        if stored.note != {"inputs": inputs}:
+            stored.replace(stage(spark, docs, tables), {"inputs": inputs})
+        given, docs, inputs = docs.count(), stored.read(), stored.live_folders()
+        report.append({"place": len(report), "stage": name, "given": given, "kept": docs.count()})
+    rows = result_table(spark, report, "place int, stage string, given bigint, kept bigint")
+    return StoredTable(spark, f"{output}/report").replace(rows.coalesce(1)).read()
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder with documents and benchmark")
-    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    parser.add_argument("--output", required=True, help="folder for each stage's table")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    build_corpus(build_session(), options.tables, options.output).sort("place").show(truncate=False)
 
 
 if __name__ == "__main__":

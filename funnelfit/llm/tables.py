@@ -33,3 +33,9 @@ def load_spread(table: InputTable, spark: SparkSession, data_dir: str) -> DataFr
     if tasks > 1 and size <= _LARGEST_SPREAD_FILE and len(rows.inputFiles()) == 1:
         return rows.repartition(tasks)
     return rows
+
+
+def files_digest(table: InputTable, spark: SparkSession, data_dir: str) -> int:
+    """A number that changes with the names, sizes or times of a table's files. None is read."""
+    files = spark.read.load(table.path_in(data_dir), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

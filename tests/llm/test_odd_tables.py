@@ -16,6 +16,7 @@ from funnelfit.llm.secret_scan import find_secrets
 from funnelfit.llm.simhash import near_duplicates
 from funnelfit.llm.tables import BENCHMARK, DOCUMENTS
 from funnelfit.llm.url_filter import domains_with_terms, judge_urls
+from funnelfit.sources.store import read_stored
 from tests.llm.support import prose
 from tests.support import assert_same_rows, by_key, frame, lose_executor, write
 
@@ -102,3 +103,30 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         4: f"{prose(5)} password=[SECRET]",
         5: prose(6),
     }
+
+
+def test_a_stopped_build_continues_and_new_input_starts_it_anew(spark, tmp_path, monkeypatch):
+    ran, output = [], str(tmp_path / "corpus")
+
+    def keep_prose(spark, docs, tables):
+        ran.append("prose")
+        return corpus_pipeline.keep_prose(spark, docs, tables)
+
+    def stop_once(spark, docs, tables):
+        ran.append("rest")
+        return docs.where("raise_error('stopped') IS NULL") if len(ran) == 2 else docs
+
+    def build():
+        return sorted(corpus_pipeline.build_corpus(spark, str(tmp_path), output).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("prose", keep_prose), ("rest", stop_once)])
+    write(tmp_path, DOCUMENTS, [(0, prose(0)), (1, "short")])
+    write(tmp_path, BENCHMARK, [])
+    with pytest.raises(Exception, match="stopped"):
+        build()
+    assert build() == build() == [(0, "prose", 2, 1), (1, "rest", 1, 1)]
+    assert ran == ["prose", "rest", "rest"]
+
+    write(tmp_path, DOCUMENTS, [(2, prose(2)), (3, prose(3))])
+    assert build() == [(0, "prose", 2, 2), (1, "rest", 2, 2)]
+    assert by_key(read_stored(spark, f"{output}/rest"), "doc_id").keys() == {2, 3}
