@@ -3,7 +3,8 @@
 A row per n-gram would shuffle many times the corpus. Instead, documents are tokenised once into
 chunks of a few megabytes. A chunk sends each of its distinct n-grams once, as a 64-bit hash with
 its local count, in one packed block per range of hashes. Each range adds up its counts and answers
-with the totals in the order asked, so answers carry no keys and common n-grams make no hot key.
+with the totals in the order asked, so answers carry no keys. A common n-gram is still asked for by
+every chunk, so in a very large corpus teams of ``TEAM_CHUNKS`` pool their blocks and ask as one.
 """
 
 from __future__ import annotations
@@ -26,12 +27,15 @@ from funnelfit.plans.staging import staged
 
 CHUNK_BYTES = 4 * 2**20
 RANGE_TOKENS = 2**19
+TEAM_CHUNKS = 2**18
 
 _CHUNK_SCHEMA = (
     "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, vocabulary binary, "
     "codes binary, n_tokens bigint, train_tokens bigint, train_docs bigint"
 )
 _BLOCK_SCHEMA = "chunk bigint, hash_range bigint, small binary, large binary"
+_QUESTION_SCHEMA = f"{_BLOCK_SCHEMA}, keys binary"
+_ANSWER_SCHEMA = f"{_BLOCK_SCHEMA}, n_trained bigint"
 # A chunk's id tells which task tokenised it, so the chunks of one input split can meet again.
 _FIRST_TASK = "shiftright(chunk, 33)"
 _END = " "
@@ -146,11 +150,14 @@ def count_ngrams(docs: DataFrame, held_out: str, order: int) -> CountedCorpus:
     )
     chunks = rows.mapInArrow(_tokenise, _CHUNK_SCHEMA)
     chunks = staged(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
-    tasks, n_tokens, train_docs, train_tokens = _totals(
-        chunks, f"max({_FIRST_TASK}) + 1", "sum(n_tokens)", "sum(train_docs)", "sum(train_tokens)"
+    sizes = "count(*)", "sum(n_tokens)", "sum(train_docs)", "sum(train_tokens)"
+    tasks, n_chunks, n_tokens, train_docs, train_tokens = _totals(
+        chunks, f"max({_FIRST_TASK}) + 1", *sizes
     )
-    ranges = math.ceil(n_tokens / RANGE_TOKENS)
-    answers = {n: staged(_exchange(chunks, n, ranges), "ngram-counts") for n in range(order, 0, -1)}
+    ranges, teams = math.ceil(n_tokens / RANGE_TOKENS), math.ceil(n_chunks / TEAM_CHUNKS)
+    answers = {
+        n: staged(_exchange(chunks, n, ranges, teams), "ngram-counts") for n in range(order, 0, -1)
+    }
     (vocabulary_size,) = _totals(answers[1], "sum(n_trained)")
     together = reduce(DataFrame.union, answers.values()).drop("n_trained")
     return CountedCorpus(chunks, together, order, tasks, train_docs, train_tokens, vocabulary_size)
@@ -190,7 +197,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _exchange(chunks: DataFrame, n: int, ranges: int) -> DataFrame:
+def _exchange(chunks: DataFrame, n: int, ranges: int, teams: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
             ngrams = (chunk := Chunk(row)).ngrams(n)
@@ -207,23 +214,57 @@ def _exchange(chunks: DataFrame, n: int, ranges: int) -> DataFrame:
 
     cores = chunks.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, ranges), ranges // _RANGES_PER_TASK)
-    asked = chunks.mapInArrow(ask, f"{_BLOCK_SCHEMA}, keys binary")
-    asked = _dealt(asked, "hash_range", tasks, "hash_range")
-    answers = asked.applyInArrow(_answer, f"{_BLOCK_SCHEMA}, n_trained bigint")
+    asked = chunks.mapInArrow(ask, _QUESTION_SCHEMA)
+    answers = _answered_in_teams(asked, tasks, teams) if teams > 1 else _answered(asked, tasks)
     return answers.withColumn("n", F.lit(n))
 
 
-def _answer(blocks: pa.Table) -> pa.Table:
+def _answered(asked: DataFrame, tasks: int) -> DataFrame:
+    def answer(blocks: pa.Table) -> pa.Table:
+        ngrams = KeyRuns(_joined(blocks["keys"], np.uint64))
+        totals = ngrams.sums(_unpacked_counts(blocks))
+        return _replies(blocks, ngrams.spread(totals), np.count_nonzero(totals))
+
+    return _dealt(asked, "hash_range", tasks, "hash_range").applyInArrow(answer, _ANSWER_SCHEMA)
+
+
+def _answered_in_teams(asked: DataFrame, tasks: int, teams: int) -> DataFrame:
+    """The same answers, with each team asking as if it were one chunk and passing the totals on."""
+
+    def pool(blocks: pa.Table) -> pa.Table:
+        ngrams = KeyRuns(_joined(blocks["keys"], np.uint64))
+        whole = np.array([0, len(ngrams.distinct)])
+        return pa.table(
+            {
+                "chunk": blocks["team"][:1],
+                "hash_range": blocks["hash_range"][:1],
+                **_packed_counts(ngrams.sums(_unpacked_counts(blocks)), whole),
+                "keys": _blocks(ngrams.distinct, whole),
+            }
+        )
+
+    def pass_on(blocks: pa.Table, answer: pa.Table) -> pa.Table:
+        totals = KeyRuns(_joined(blocks["keys"], np.uint64)).spread(_unpacked_counts(answer))
+        return _replies(blocks, totals, answer["n_trained"][0].as_py())
+
+    def by_team(blocks: DataFrame, team: str) -> GroupedData:
+        keys = "team", "hash_range"
+        return blocks.selectExpr("*", f"{team} AS team").repartition(tasks, *keys).groupBy(*keys)
+
+    members = by_team(asked, f"pmod(xxhash64(chunk), {teams})")
+    answers = by_team(_answered(members.applyInArrow(pool, _QUESTION_SCHEMA), tasks), "chunk")
+    return members.cogroup(answers).applyInArrow(pass_on, _ANSWER_SCHEMA)
+
+
+def _replies(blocks: pa.Table, totals: np.ndarray, n_trained: int) -> pa.Table:
     """Each block's totals. The first also tells how many of the range's n-grams are trained."""
-    ngrams = KeyRuns(_joined(blocks["keys"], np.uint64))
-    totals = ngrams.sums(_unpacked_counts(blocks))
     bounds = np.append(0, np.cumsum(pc.binary_length(blocks["small"])))
     return pa.table(
         {
             "chunk": blocks["chunk"],
             "hash_range": blocks["hash_range"],
-            **_packed_counts(ngrams.spread(totals), bounds),
-            "n_trained": np.count_nonzero(totals) * (np.arange(len(blocks)) == 0),
+            **_packed_counts(totals, bounds),
+            "n_trained": n_trained * (np.arange(len(blocks)) == 0),
         }
     )
 

@@ -44,10 +44,17 @@ TRAINING = [text for at, text in enumerate(TEXTS) if at % 3]
 VOCABULARY = {token for text in TRAINING for token in tokens_of(text)}
 
 
-@pytest.mark.parametrize("chunk_bytes, range_tokens", [(2**22, 2**19), (700, 100)])
-def test_scores_match_a_dictionary_model(spark, monkeypatch, chunk_bytes, range_tokens):
-    monkeypatch.setattr(ngram_counts, "CHUNK_BYTES", chunk_bytes)
-    monkeypatch.setattr(ngram_counts, "RANGE_TOKENS", range_tokens)
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        pytest.param({}, id="one chunk"),
+        pytest.param({"CHUNK_BYTES": 700, "RANGE_TOKENS": 100}, id="many chunks"),
+        pytest.param({"CHUNK_BYTES": 700, "RANGE_TOKENS": 400, "TEAM_CHUNKS": 8}, id="teams"),
+    ],
+)
+def test_scores_match_a_dictionary_model(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(ngram_counts, name, size)
     corpus = count_ngrams(documents(spark, TEXTS), "doc_id % 3 = 0", 3)
     weights = learn_weights(corpus)
     lose_executor(spark)
