@@ -1,11 +1,10 @@
 """The main text of web pages: what is left once the text that their host repeats is taken out.
 
-A host's distinct pages are dealt into shards, and each shard's suffix array reports the substrings
-on half the wanted share of its pages. The shards that stay silent about a substring cannot hide
-more than that half, so only those reported on the other half are candidates. There are at most
-2 / share pages' worth of them, however large the host, and counting them in every shard finds its
-repeats exactly. The text is shuffled once, and all three passes read that shuffle. A host that fits
-one shard needs only the last.
+A host's distinct pages are dealt into shards, and each shard's suffix array counts the pages of all
+its windows of tokens. The counts are dealt by window into as many buckets as the host has shards,
+so a bucket is about as large as a shard's counts, however large the host. Each bucket sums them and
+returns the repeats to just the shards that hold them. The text is shuffled once, and both passes
+read that shuffle. A host that fits one shard needs only the last.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ _ROW_KEY = "struct(page_id, page_key) AS row_key"
 _SITE = ["site", "shards", "site_pages"]
 _SITE_SCHEMA = "site bigint, shards int, site_pages bigint"
 _PAGE_SCHEMA = f"page_key bigint, page_id bigint, url string, {_SITE_SCHEMA}, shard int"
-_COUNT_SCHEMA = f"{_SITE_SCHEMA}, window bigint, pages bigint"
+_COUNT_SCHEMA = f"{_SITE_SCHEMA}, shard int, bucket int, windows array<bigint>, pages array<bigint>"
 _TEXT_SCHEMA = "page_key bigint, page_id bigint, url string, text string, n_repeated_blocks bigint"
 _BLOCKS_SCHEMA = ", ".join(["text array<string>", *(f"{f} array<int>" for f in Block._fields[1:])])
 _BLOCK_TYPES = dict.fromkeys(Block._fields, pa.int32()) | {"text": pa.string()}
@@ -56,17 +55,21 @@ _BLOCK_TYPES = dict.fromkeys(Block._fields, pa.int32()) | {"text": pa.string()}
 class BoilerplateRule:
     """Which repeats are boilerplate.
 
-    A repeat has ``least_tokens``, counting two marks per block, and is on two pages and
-    ``least_share`` of its host's pages. Articles quote each other, so their own paragraphs go only
-    if they are on ``template_share`` of the pages. Where the markup declares the article, those
-    must also be ``template_pages`` in number.
+    A repeat has ``least_tokens``, counting two marks per block, and is on two pages of its host,
+    whatever the host's size, unless a ``least_share`` of them is asked for too. Articles quote each
+    other, so their own paragraphs go only if they are on ``template_share`` of the pages. Where the
+    markup declares the article, those must also be ``template_pages`` in number.
     """
 
     least_tokens: int = 6
-    least_share: float = 0.05
+    least_share: float = 0.0
     template_share: float = 0.8
     template_pages: int = 5
 
+    def repeat_pages(self, site_pages: int) -> float:
+        """On how many pages of a host of that size a repeat must be."""
+        return max(2, round(self.least_share * site_pages, 9))
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -93,29 +96,35 @@ def extract_main_text(
     def is_whole_host(shard: pa.Table) -> bool:
         return shard["shards"][0].as_py() == 1
 
-    def propose(shard: pa.Table) -> pa.Table:
+    def count(shard: pa.Table) -> pa.Table:
         windows = on_pages = np.empty(0, np.int64)
         if not is_whole_host(shard):
-            windows, on_pages = stream(shard).repeats(rule.least_share / 2)
-        site = shard.select(_SITE).take(np.zeros_like(windows))
-        return site.append_column("window", [windows]).append_column("pages", [on_pages])
-
-    def count(shard: pa.Table, candidates: pa.Table) -> pa.Table:
-        on_pages = np.zeros(len(candidates), np.int64)
-        if len(shard) and len(candidates):
-            on_pages = stream(shard).pages_with(candidates["window"].to_numpy())
-        counted = candidates.select([*_SITE, "window"]).append_column("pages", [on_pages])
-        return counted.filter(on_pages > 0)
+            windows, on_pages = stream(shard).repeats(least_pages=1)
+        buckets = (windows % shard["shards"][0].as_py()).astype(np.int32)
+        order, (used, sizes) = buckets.argsort(), np.unique(buckets, return_counts=True)
+        rows = shard.select([*_SITE, "shard"]).take(np.zeros_like(used))
+        rows = rows.append_column("bucket", [used])
+        return _with_counts(rows, sizes, windows[order], on_pages[order])
+
+    def total(bucket: pa.Table) -> pa.Table:
+        windows = _flat(bucket["windows"])
+        _, which = np.unique(windows, return_inverse=True)
+        on_pages = np.bincount(which, _flat(bucket["pages"])).astype(np.int64)[which]
+        common = on_pages >= rule.repeat_pages(bucket["site_pages"][0].as_py())
+        owners = bucket["windows"].combine_chunks().value_parent_indices().to_numpy()
+        sizes = np.bincount(owners[common], minlength=len(bucket))
+        rows = bucket.drop_columns(["windows", "pages"])
+        return _with_counts(rows, sizes, windows[common], on_pages[common])
 
     def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         texts, repeated = [], []
         if len(shard):
             tokens = stream(shard)
             if is_whole_host(shard):
-                windows, on_pages = tokens.repeats(rule.least_share, least_pages=2)
+                windows, on_pages = tokens.repeats(rule.repeat_pages(tokens.n_pages))
                 site_pages = tokens.n_pages
             else:
-                windows, on_pages = repeats["window"].to_numpy(), repeats["pages"].to_numpy()
+                windows, on_pages = _flat(repeats["windows"]), _flat(repeats["pages"])
                 site_pages = shard["site_pages"][0].as_py()
             spread = tokens.block_cover(windows, on_pages)
             columns = [_flat(shard[name]) for name in Block._fields]
@@ -130,19 +139,6 @@ def extract_main_text(
             .append_column("n_repeated_blocks", pa.array(repeated, pa.int64()))
         )
 
-    def beside_common(counts: DataFrame, hidden_share: float = 0):
-        """Each shard with its host's repeats, if the counts may miss that share of its pages."""
-        least = f"greatest(2, {rule.least_share} * site_pages) - {hidden_share} * site_pages"
-        common = (
-            counts.groupBy(*_SITE, "window")
-            .agg(*named(pages="sum(pages)"))
-            .where(f"pages >= {least}")
-        )
-        # A few rows become many here, so they are first dealt out to all tasks.
-        dealt = common.repartition(shuffle_tasks(pages), "window")
-        everywhere = dealt.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        return shards.cogroup(everywhere.groupBy(*_SHARD))
-
     keyed = _keyed(pages)
     sizes = keyed.groupBy("site", "row_key").agg(*named(bytes="max(bytes)", copies="count(*)"))
     sizes = staged(sizes, "page-sizes")
@@ -152,9 +148,9 @@ def extract_main_text(
     hosts = _large_hosts(sizes, shard_pages, shard_bytes)
     shards = _sharded_blocks(distinct, hosts).groupBy(*_SHARD)
 
-    reported = shards.applyInArrow(propose, _COUNT_SCHEMA)
-    exact = beside_common(reported, rule.least_share / 2).applyInArrow(count, _COUNT_SCHEMA)
-    found = beside_common(exact).applyInArrow(extract, _TEXT_SCHEMA)
+    counts = shards.applyInArrow(count, _COUNT_SCHEMA)
+    repeats = counts.groupBy("site", "bucket").applyInArrow(total, _COUNT_SCHEMA)
+    found = shards.cogroup(repeats.groupBy(*_SHARD)).applyInArrow(extract, _TEXT_SCHEMA)
     if has_copies:
         found = staged(found.selectExpr("*", _ROW_KEY), "main-texts")
         found = keyed.select("row_key").join(found, "row_key")
@@ -208,6 +204,16 @@ def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield slab.drop_columns("html")
 
 
+def _with_counts(
+    rows: pa.Table, sizes: np.ndarray, windows: np.ndarray, pages: np.ndarray
+) -> pa.Table:
+    """The rows that get any windows, with them in lists, which shuffle far cheaper than rows."""
+    offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+    for name, values in {"windows": windows, "pages": pages}.items():
+        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return rows.filter(sizes > 0)
+
+
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 

@@ -65,9 +65,8 @@ class PageStream:
             self._windows = self._windows * _ODD_MULTIPLIER + _shifted(hashes, at)
         self._windows = self._windows.view(np.int64)
 
-    def repeats(self, least_share: float, least_pages: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """The windows on at least that share and number of the distinct pages, and their pages."""
-        least_pages = max(least_pages, round(least_share * self.n_pages, 9))
+    def repeats(self, least_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The windows on at least that number of the distinct pages, and their pages."""
         order = suffix_array(self._tokens, self._length)
         opens_interval = common_prefixes(self._tokens, order, self._length) < self._length
         firsts = order[opens_interval]
@@ -75,11 +74,6 @@ class PageStream:
         common = pages >= least_pages
         return self._windows[firsts[common]], pages[common]
 
-    def pages_with(self, windows: np.ndarray) -> np.ndarray:
-        """On how many distinct pages each of some windows occurs."""
-        places, which = self._occurrences(windows)
-        return self._distinct_pages(which, places, len(windows))
-
     def block_cover(self, windows: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For each block, the greatest value with which some windows cover most of its words."""
         places, which = self._occurrences(windows)

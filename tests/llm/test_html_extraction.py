@@ -103,6 +103,20 @@ def test_a_block_repeats_exactly_from_the_least_share_of_its_host(spark, shard_p
     assert {row.page_id: row.n_repeated_blocks for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("shard_pages", [9, 256, 1000])
+def test_rare_notices_go_from_a_large_host(spark, shard_pages):
+    articles = [[prose(1000 + seed, 30), prose(2000 + seed, 20)] for seed in range(600)]
+    notices = dict.fromkeys(range(0, 600, 100), prose(903, 12))
+    notices |= {5: prose(904, 12), 333: prose(904, 12), 7: prose(905, 12)}
+    rows = [
+        (f"http://a.example/{at}", unmarked_page(article, notices.get(at, ""), prose(3000 + at, 9)))
+        for at, article in enumerate(articles)
+    ]
+    expected = [" ".join(article) for article in articles]
+    expected[7] = f"{notices[7]} {expected[7]}"
+    assert extracted(spark, rows, shard_pages=shard_pages) == expected
+
+
 def test_copied_rows_enter_one_shard_once_and_long_pages_get_more_shards(spark, monkeypatch):
     sharded, seen = html_extraction._sharded_blocks, []
     monkeypatch.setattr(
