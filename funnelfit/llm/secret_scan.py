@@ -21,7 +21,6 @@ from funnelfit.plans.staging import staged
 class Detector:
     """A Java pattern whose ``group`` is the secret itself, of at least ``least_chars``.
 
-    Matches of a ``certain`` detector are always reported, and others only if they are live.
     ``needs`` is text that every match contains, which saves scanning texts without it.
     """
 
@@ -29,7 +28,6 @@ class Detector:
     pattern: str
     group: int = 0
     least_chars: int = 1
-    certain: bool = False
     needs: str = ""
 
 
@@ -39,10 +37,9 @@ BASE_DETECTORS = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         least_chars=12,
-        certain=True,
     ),
-    Detector("access", "AKIA[A-Z0-9]{14,}", certain=True, needs="AKIA"),
-    Detector("hex", "[0-9a-f]{16,}", certain=True),
+    Detector("access", "AKIA[A-Z0-9]{14,}", needs="AKIA"),
+    Detector("hex", "[0-9a-f]{16,}"),
 )
 DETECTORS = (
     *BASE_DETECTORS,
@@ -136,7 +133,6 @@ def _secrets_by_document(docs: DataFrame, scan: SecretScan) -> DataFrame:
     secrets = (
         candidates.join(join_side(_ownership(candidates), "ownership"), "value_hash")
         .selectExpr("*", f"{status} AS status")
-        .where("certain OR status = 'live'")
         .groupBy("doc_key")
         .agg(*named(secrets=f"sort_array(collect_set(struct({secret})))"))
     )
@@ -161,7 +157,6 @@ def _candidates(rank: int, detector: Detector) -> str:
     candidate = record(
         kind=literal(detector.kind),
         rank=literal(rank),
-        certain=literal(detector.certain),
         start="m.start",
         end="m.end",
         value_start="value_end - length(value)",

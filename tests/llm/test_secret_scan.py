@@ -72,7 +72,7 @@ def test_ownership_separates_examples_from_leaks(spark, skewed, monkeypatch):
     ]
 
 
-def test_further_kinds_are_reported_only_while_one_owner_has_them(spark):
+def test_further_kinds_are_reported_however_many_owners_have_them(spark):
     texts = {
         "vendor": f"use ghp_{made_up(1, 36)} here",
         "jwt": f"eyJ{made_up(2, 20)}.eyJ{made_up(3, 20)}.{made_up(4, 30)}",
@@ -82,8 +82,17 @@ def test_further_kinds_are_reported_only_while_one_owner_has_them(spark):
     }
     rows = by_key(find_secrets(documents(spark, texts.values())), "doc_id")
     assert [[s.kind for s in rows[at].secrets] for at in sorted(rows)] == [[kind] for kind in texts]
-    copies = [(1, text, owner) for text in texts.values() for owner in "abc"]
-    assert find_secrets(documents(spark, copies)).where("size(secrets) > 0").isEmpty()
+    copies = documents(spark, [(*row, o) for row in enumerate(texts.values()) for o in "abc"])
+    found = find_secrets(copies).selectExpr("doc_id", "secrets.kind", "secrets.status").collect()
+    expected = [(at, [kind], ["example"]) for at, kind in enumerate(texts) for _ in "abc"]
+    assert sorted(found) == expected
+
+
+def test_copied_tokens_and_plain_url_passwords_are_redacted(spark):
+    rows = [(1, f"use ghp_{made_up(1, 36)} here", owner) for owner in "abc"]
+    rows.append((2, "db://admin:lowercaseonly@host.example/x", "a"))
+    redacted = {row.text for row in redact_secrets(documents(spark, rows)).collect()}
+    assert redacted == {"use [EXAMPLE] here", "db://admin:[EXAMPLE]@host.example/x"}
 
 
 def test_redaction_replaces_only_the_values(spark):
