@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from funnelfit.llm.batches import cuts, expand_ranges
+from funnelfit.llm.batches import cuts, expand_ranges, run_starts
 
 _SPACE = ord(" ")
 _WALL = sys.maxunicode + 1
@@ -29,10 +29,11 @@ class MatchRule:
 
     An item's passages are its windows of ``passage_chars`` at every ``stride`` and at its end, or
     all of a shorter item. Items under ``least_chars``, such as a bare "Yes", prove no overlap.
+    A stride above 1 saves alignments, but can miss an edited excerpt that starts between windows.
     """
 
     passage_chars: int = 80
-    stride: int = 8
+    stride: int = 1
     max_edits: int = 8
     q: int = 8
     least_chars: int = 20
@@ -173,8 +174,10 @@ class PassageIndex:
         bands, first_hits = np.divmod(cells[dense], span)
         lowest = np.searchsorted(self._last_grams, lasts[dense] % span)
         beyond = np.searchsorted(self._starts, first_hits, "right")
+        # Within a band the ranges only move up, so each lists just what the one before has not.
+        lowest = np.where(run_starts(bands), lowest, np.maximum(lowest, np.roll(beyond, 1)))
         owners, passages = expand_ranges(lowest, np.maximum(beyond - lowest, 0))
-        bands, passages = np.divmod(np.unique(bands[owners] * span + passages), span)
+        bands = bands[owners]
 
         starts, ends = (bands * span + at[passages] for at in (self._starts, self._last_grams))
         first, beyond = np.searchsorted(cells, starts), np.searchsorted(cells, ends, "right")

@@ -71,6 +71,20 @@ def test_the_search_equals_full_alignment(rule, hits_at_once, monkeypatch):
     assert found and found == brute_overlaps(texts, items, rule)
 
 
+def test_an_excerpt_with_all_edits_spent_is_found_wherever_it_starts():
+    item = "".join(random.Random(7).choices("abcdefghijklmnopqrstuvwxyz", k=120))
+    texts = []
+    for start in range(len(item) - 79):
+        excerpt = list(item[start : start + 80])
+        # These typing errors are made up for the test.
+        excerpt[8:72:8] = "0" * 8
+        texts.append("".join(excerpt))
+    batches = PassageIndex([item], MatchRule()).search(texts)
+    found = {(text, 0): n for batch in batches for text, n in zip(batch["text"], batch["edits"])}
+    assert found == {(at, 0): 8 for at in range(len(texts))}
+    assert found == brute_overlaps(texts, [item], MatchRule(stride=1))
+
+
 def test_a_filter_without_power_is_refused():
     with pytest.raises(ValueError, match="every q-gram"):
         MatchRule(max_edits=10)
