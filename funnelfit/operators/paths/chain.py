@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ MOST_RESTARTS = 200
 _TOLERANCE = 1e-13
 _DIRECTIONS, _SWEEPS = 25, 4
 _CELLS_AT_ONCE = 2**17
+# A state with more ways through it is solved by iteration, with the same result.
+_MOST_BYPASSES = 256
 
 
 class Chain:
@@ -30,7 +34,7 @@ class Chain:
         self.channels = origins.filter(pc.invert(pc.is_in(origins, ends)))
         states = pa.concat_arrays([self.channels, ends])
         size = self._size = len(self.channels) + 1
-        self._origins = origin = pc.index_in(edges["from_state"], states).to_numpy()
+        origin = pc.index_in(edges["from_state"], states).to_numpy()
         target = pc.index_in(edges["to_state"], states).to_numpy()
         counts = edges["transitions"].to_numpy() * (origin < size) * (origin != target)
 
@@ -44,12 +48,6 @@ class Chain:
         self._prior = np.append(np.zeros(moves.sum()), np.outer(rates, np.arange(size) < size - 1))
         self.steps = self._normalised(self._counts[None])
 
-    def by_channel(self, column: pa.ChunkedArray) -> np.ndarray:
-        """Each channel's value of an edge column that depends only on the edge's origin."""
-        values = np.zeros(self._size + 2)
-        values[self._origins] = column.to_numpy()
-        return values[: len(self.channels)]
-
     def batches(self, items: np.ndarray) -> Iterator[np.ndarray]:
         """Parts of a list of channels or draws that are small enough to be solved together."""
         size = max(1, _CELLS_AT_ONCE // len(self._counts))
@@ -72,25 +70,106 @@ class Chain:
         visits = self._totals(steps, self._from, self._to, self._indicators(channels))
         return (1 - 1 / visits[np.arange(len(channels)), channels]).clip(min=0)
 
+    def all_returns(self, steps: np.ndarray) -> np.ndarray:
+        """For each row of steps, the chance of coming back to every channel.
+
+        Only the core takes a solve for each state. The bypassed states follow from it by the
+        recurrences of Erisman and Tinney (1975) for parts of a sparse matrix's inverse.
+        """
+        plan = self._reduction
+        chances = np.zeros((plan.n_links, len(steps)))
+        np.add.at(chances, plan.moves, steps[:, : len(plan.moves)].T)
+        for state, into, out, across in plan.bypassed:
+            chances[across] += chances[into, None] * chances[out] / (1 - chances[state])
+        # For each link, how often a path from its target visits its origin on average.
+        back = np.zeros_like(chances)
+        back[plan.core] = np.transpose([self._core_visits(row) for row in chances[plan.core].T])
+        for state, into, out, across in reversed(plan.bypassed):
+            leaves = 1 - chances[state]
+            back[into] = (back[across] * chances[out]).sum(1) / leaves
+            back[out] = (back[across] * chances[into, None]).sum(0) / leaves
+            back[state] = (1 + (back[out] * chances[out]).sum(0)) / leaves
+        return (1 - 1 / back[: len(self.channels)].T).clip(min=0)
+
+    @cached_property
+    def _reduction(self) -> _Reduction:
+        return _Reduction(self._size, list(zip(self._from.tolist(), self._to.tolist())))
+
+    def _core_visits(self, chances: np.ndarray) -> np.ndarray:
+        plan, back = self._reduction, np.zeros(len(chances))
+        states, at_once = np.arange(plan.n_core), max(1, _CELLS_AT_ONCE // (len(chances) + 1))
+        for first in states[::at_once]:
+            goals = (states[first : first + at_once, None] == states).astype(float)
+            visits = self._totals(chances[None], plan.origins, plan.targets, goals)
+            links = slice(*plan.origins.searchsorted([first, first + at_once]))
+            back[links] = visits[plan.origins[links] - first, plan.targets[links]]
+        return back
+
     def _indicators(self, states: np.ndarray) -> np.ndarray:
         return (states[:, None] == np.arange(self._size)).astype(float)
 
-    def _adder(self, rows: int, states: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that sums rows of values by the states that their columns belong to."""
-        cells = (np.arange(rows)[:, None] * self._size + states).ravel()
-        return lambda by: np.bincount(cells, by.ravel(), rows * self._size).reshape(rows, -1)
-
     def _normalised(self, weights: np.ndarray) -> np.ndarray:
-        return weights / self._adder(len(weights), self._owners)(weights)[:, self._owners]
+        return weights / _adder(len(weights), self._size, self._owners)(weights)[:, self._owners]
 
     def _totals(
         self, steps: np.ndarray, here: np.ndarray, there: np.ndarray, values: np.ndarray
     ) -> np.ndarray:
         """Each row of values, summed over any number of moves from ``there`` to ``here``."""
-        add, chances = self._adder(len(values), here), steps[:, : len(here)]
+        add, chances = _adder(*values.shape, here), steps[:, : len(here)]
         return _fixed_point(lambda rows: add(chances * rows.take(there, axis=1)), values)
 
 
+class _Reduction:
+    """States that are bypassed in turn by linking their neighbours, and the core that is left.
+
+    Links are numbered, beginning with each state's link to itself. Solving the core costs its
+    states times its links, so a state is bypassed only if that product falls.
+    """
+
+    def __init__(self, size: int, moves: Sequence[tuple[int, int]]) -> None:
+        numbers = {(state, state): state for state in range(size)}
+
+        def links(pairs: Iterable[tuple[int, int]]) -> np.ndarray:
+            return np.array([numbers.setdefault(pair, len(numbers)) for pair in pairs], np.intp)
+
+        before, after = ({state: set() for state in range(size)} for _ in range(2))
+        for origin, target in moves:
+            after[origin].add(target)
+            before[target].add(origin)
+        self.moves, self.bypassed = links(moves), []
+        n_left, self.n_core = len(numbers), size + 1
+        while len(after) < self.n_core:
+            self.n_core = len(after)
+            for state in sorted(after, key=lambda state: len(before[state]) * len(after[state])):
+                origins, targets = before[state], after[state]
+                if len(origins) * len(targets) > _MOST_BYPASSES:
+                    continue
+                ways = list(product(origins, targets))
+                growth = sum(way not in numbers for way in ways) - len(origins) - len(targets) - 1
+                if growth * len(after) > n_left:
+                    continue
+                into, out = links(product(origins, [state])), links(product([state], targets))
+                self.bypassed.append((state, into, out, links(ways).reshape(len(into), len(out))))
+                for near, far, neighbours in (origins, targets, after), (targets, origins, before):
+                    for other in near:
+                        neighbours[other] |= far
+                        neighbours[other] -= {state, other}
+                    del neighbours[state]
+                n_left += growth
+
+        places = {state: place for place, state in enumerate(after)}
+        left = [(origin, target) for origin in after for target in (origin, *after[origin])]
+        self.core, self.n_links = links(left), len(numbers)
+        self.origins = np.array([places[origin] for origin, _ in left], np.intp)
+        self.targets = np.array([places[target] for _, target in left], np.intp)
+
+
+def _adder(rows: int, size: int, states: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sums rows of values by the states that their columns belong to."""
+    cells = (np.arange(rows)[:, None] * size + states).ravel()
+    return lambda by: np.bincount(cells, by.ravel(), rows * size).reshape(rows, -1)
+
+
 def _fixed_point(move: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
     """Solve ``x = values + move(x)`` for every row, by restarted conjugate residuals.
 

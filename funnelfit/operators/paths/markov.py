@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from funnelfit.functions.sql import as_rows, computed, literal, named, record, share_of_total
 from funnelfit.operators.paths.chain import CONVERSION, END, START, Chain
 from funnelfit.operators.paths.sequences import PURCHASE, DateRange, over_paths
-from funnelfit.plans.staging import staged
 
 
 def count_transitions(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE) -> DataFrame:
@@ -69,7 +68,6 @@ def posterior_attribution(
     prior: float = 1.0,
     level: float = 0.95,
     seed: int = 0,
-    least_drawn_return: float = 0.05,
 ) -> DataFrame:
     """Each channel's share of the removal effects, with its posterior spread.
 
@@ -78,33 +76,24 @@ def posterior_attribution(
     no burn-in. ``share_low`` and ``share_high`` bound a central interval of probability ``level``.
 
     An effect is proportional to the chance of not returning to the channel by way of others, which
-    takes a solve of its own. Where returns are rarer than ``least_drawn_return``, that chance is
-    close to 1 in every draw and keeps its observed value. Pass 0 to draw it for all channels.
+    is solved for every channel in every draw.
     """
-    transitions = staged(transitions, "transitions")
-    returns = _removals(transitions).selectExpr("channel AS from_state", "returns")
 
     def sample(edges: pa.Table, task: slice) -> pa.Table:
         chain = Chain(edges)
-        observed = chain.by_channel(edges["returns"])
-        drawn = np.flatnonzero(observed >= least_drawn_return)
-        shares = [np.empty((0, len(observed)))]
+        shares = [np.empty((0, len(chain.channels)))]
         for numbers in chain.batches(np.arange(draws if chain.conversions else 0)[task]):
             steps = chain.draw([np.random.default_rng([seed, n]) for n in numbers], prior)
-            returns = np.tile(observed, (len(numbers), 1))
-            for channel in drawn:
-                returns[:, channel] = chain.returns(steps, np.full(len(numbers), channel))
-            effects = chain.converting_visits(steps) * (1 - returns)
+            effects = chain.converting_visits(steps) * (1 - chain.all_returns(steps))
             shares.append(effects / effects.sum(1, keepdims=True))
         shares = np.concatenate(shares)
-        channels = chain.channels.take(np.tile(np.arange(len(observed)), len(shares)))
+        channels = chain.channels.take(np.tile(np.arange(len(chain.channels)), len(shares)))
         credit = {"share": shares.ravel(), "credit": chain.conversions * shares.ravel()}
         return pa.table({"channel": channels, **credit})
 
     tail = (1 - level) / 2
-    edges = transitions.join(returns, "from_state", "left")
     return (
-        _in_every_task(edges, sample, "channel string, share double, credit double")
+        _in_every_task(transitions, sample, "channel string, share double, credit double")
         .groupBy("channel")
         .agg(
             *named(
@@ -132,13 +121,12 @@ def _removals(transitions: DataFrame) -> DataFrame:
         return pa.table(
             {
                 "channel": chain.channels.take(mine),
-                "returns": returns,
                 "removal_effect": effects,
                 "conversions": np.full(len(mine), chain.conversions),
             }
         )
 
-    schema = "channel string, returns double, removal_effect double, conversions double"
+    schema = "channel string, removal_effect double, conversions double"
     return _in_every_task(transitions, remove, schema)
 
 

@@ -108,14 +108,34 @@ def test_a_long_corridor_is_solved_and_a_stalled_iteration_is_an_error(monkeypat
         corridor.converting_visits(corridor.steps)
 
 
-def test_holding_rare_returns_fixed_barely_moves_the_posterior(spark, data_dir):
-    transitions = paths.channel_transitions(spark, data_dir)
-    quick, exact = (
-        by_key(markov.posterior_attribution(transitions, 400, least_drawn_return=least), "channel")
-        for least in (0.05, 0)
-    )
-    for channel, row in exact.items():
-        assert quick[channel][1:] == pytest.approx(row[1:], rel=0.05)
+def test_rare_returns_vary_with_every_draw_of_the_posterior(spark):
+    steps = [("(start)", "a", 9), ("(start)", "b", 9), ("a", "b", 1), ("b", "a", 1)]
+    steps += [("a", "(conversion)", 3), ("a", "(end)", 6), ("b", "(conversion)", 9)]
+    steps += [("(start)", "c", 9), ("c", "(conversion)", 9)]
+    rare = chain_of(sorted(steps))
+    assert rare.returns(rare.steps, np.arange(2)) == pytest.approx([0.01, 0.01])
+    moves = [("(start)", "a"), ("(start)", "b"), ("(start)", "c"), ("a", "b"), ("b", "a")]
+    moves += [(state, end) for end in ("(conversion)", "(end)") for state in (*"abc", "(start)")]
+    shares = []
+    for drawn in rare.draw([np.random.default_rng([0, n]) for n in range(50)], 1.0):
+        effects = [removal_effect(dict(zip(moves, drawn)), channel) for channel in "abc"]
+        shares.append(effects[0] / sum(effects))
+    posterior = markov.posterior_attribution(spark.createDataFrame(steps, STEPS), draws=50)
+    expected = (np.mean(shares), np.std(shares, ddof=1), *np.quantile(shares, [0.025, 0.975]))
+    assert by_key(posterior, "channel")["a"][2:] == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3, 5, 40])
+def test_bypassing_states_changes_no_chance_of_returning(moves, monkeypatch):
+    monkeypatch.setattr(chain, "_CELLS_AT_ONCE", 5000)
+    rng, steps = np.random.default_rng(moves), []
+    for channel in map(str, range(60)):
+        targets = ["(conversion)", "(end)", *map(str, rng.integers(60, size=moves))]
+        steps += [("(start)", channel, 1), *((channel, to, rng.integers(1, 9)) for to in targets)]
+    tangled = chain_of(steps)
+    drawn = tangled.draw([rng] * 3, 1.0)
+    expected = [tangled.returns(row[None], np.arange(60)) for row in drawn]
+    assert tangled.all_returns(drawn) == pytest.approx(np.array(expected), abs=1e-10)
 
 
 def test_the_five_path_models_share_their_paths(spark, folder):
