@@ -20,6 +20,9 @@ DOCUMENTS = InputTable(
 )
 PAGES = InputTable("pages", {"page_id": "bigint", "url": "string", "html": "string"}, ("page_id",))
 BENCHMARK = InputTable("benchmark", {"item_id": "bigint", "text": "string"}, ("item_id",))
+EMBEDDINGS = InputTable(
+    "embeddings", {"vec_id": "bigint", "embedding": "array<double>"}, ("vec_id",)
+)
 
 _LEAST_TASK_BYTES = 2**20
 _LARGEST_SPREAD_FILE = 128 * 2**20
