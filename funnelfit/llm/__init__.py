@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training. Nothing else in the library imports this.
 
 Document operators take any DataFrame with ``doc_id`` and ``text``, and page operators one with
-``page_id``, ``url`` and ``html``. Unless an operator says otherwise:
+``page_id``, ``url`` and ``html``. Whitening takes ``vec_id`` and ``embedding``, and the archive
+operators ``path`` and ``content``. Unless an operator says otherwise:
 
 - A null text counts as empty, and a null id is carried like any other.
 - Texts are processed whole, however long they are. Bytes that are not UTF-8 count as U+FFFD.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from funnelfit.llm.batches import scrambled
 from funnelfit.plans.staging import staged
 
-# The cascade travels with every task that probes it.
+# The cascade is broadcast to the tasks that probe it.
 MOST_CASCADE_BYTES = 128 * 2**20
 
 _KEY = ["high", "low"]
@@ -64,10 +64,13 @@ class BloomCascade:
 
     def mark_listed(self, rows: DataFrame) -> DataFrame:
         """Replace ``keys``, an array of hashed keys, by whether any is ``listed``."""
+        shared = rows.sparkSession.sparkContext.broadcast(list(map(vars, self.levels)))
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cascade = BloomCascade(tuple(BloomFilter(**level) for level in shared.value))
             for batch in batches:
-                held = self.holds(*(half.to_numpy() for half in batch["keys"].flatten().flatten()))
+                halves = batch["keys"].flatten().flatten()
+                held = cascade.holds(*(half.to_numpy() for half in halves))
                 owners = np.arange(len(batch)).repeat(batch["keys"].value_lengths().to_numpy())
                 listed = np.bincount(owners[held], minlength=len(batch)) > 0
                 yield batch.drop_columns("keys").append_column("listed", pa.array(listed))
@@ -124,7 +127,10 @@ def _filter_of(keys: DataFrame, n_cells: int, seeds: range) -> BloomFilter:
 
 
 def _passing(keys: DataFrame, level: BloomFilter) -> DataFrame:
+    shared = keys.sparkSession.sparkContext.broadcast(vars(level))
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(level.passing(*_halves(batch))) for batch in batches)
+        bloom = BloomFilter(**shared.value)
+        return (batch.take(bloom.passing(*_halves(batch))) for batch in batches)
 
     return keys.mapInArrow(probe, "high bigint, low bigint")

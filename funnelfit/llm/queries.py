@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelfit.functions.sql import literal, named, one_of
-from funnelfit.llm import decontamination, pieces, quality_rules, secret_scan, simhash
+from funnelfit.llm import decontamination, pieces, quality_rules, secret_scan, simhash, whitening
+from funnelfit.llm.block_lists import draft_block_list
 from funnelfit.llm.html_extraction import extract_main_text
 from funnelfit.llm.language_model import score_documents
+from funnelfit.llm.lexical_search import rank_documents
 from funnelfit.llm.personal_data import find_personal_data
 from funnelfit.llm.personal_kinds import BASE_KINDS
 from funnelfit.llm.quality_classifier import train_quality_model
 from funnelfit.llm.spans import count_where, listed
-from funnelfit.llm.tables import BENCHMARK, DOCUMENTS, PAGES, load_spread
-from funnelfit.llm.url_filter import UrlRule, domains_with_terms, judge_urls
+from funnelfit.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES, load_spread
+from funnelfit.llm.url_filter import UrlRule, judge_urls
 
 CRAWL_RULES = (
     UrlRule("allow", "org"),
@@ -101,9 +103,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page allowed or blocked, by the crawl's rules or else by its domain's name."""
-    pages = PAGES.load(spark, data_dir)
-    return judge_urls(pages, domains_with_terms(pages), CRAWL_RULES)
+    """Every page allowed or blocked, by the crawl's rules or else by a list drafted from it."""
+    block_list = draft_block_list(load_spread(PAGES, spark, data_dir))
+    return judge_urls(PAGES.load(spark, data_dir), block_list, CRAWL_RULES)
 
 
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +121,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_quality_model(docs).score(docs)
 
 
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best under BM25."""
+    docs, benchmark = load_spread(DOCUMENTS, spark, data_dir), BENCHMARK.load(spark, data_dir)
+    return rank_documents(docs, benchmark, k=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding, in steps of 1/64, on its 16 leading components: a row for each.
+
+    ``deviation`` is n squared times the squared distance from the mean, or null beyond 64 bits.
+    """
+    grid = whitening.Grid(scale=64, offset=1_000_000)
+    vectors = whitening.sound_vectors(load_spread(EMBEDDINGS, spark, data_dir), grid)
+    fit = whitening.fit_whitening(vectors, components=16)
+    shares = ", ".join(literal(variance / fit.total_variance) for variance in fit.variances)
+    rows = fit.apply(vectors).selectExpr("vec_id", "deviation", "posexplode(whitened)")
+    return rows.select(
+        "vec_id",
+        *named(
+            component="pos + 1",
+            n=f"{fit.n}L",
+            deviation="deviation",
+            whitened="col",
+            explained=f"double(array({shares})[pos])",
+            identity_error=literal(fit.identity_error()),
+        ),
+    )
+
+
 def _span_digests(spans: str, base_kinds: Sequence[str]) -> dict[str, str]:
     base = f"filter({spans}, s -> {one_of('s.kind', base_kinds)})"
     return {

@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelfit.functions.sql import computed, literal, one_of, record
+from funnelfit.functions.sql import computed, literal, record
 from funnelfit.llm.bloom_cascade import MOST_CASCADE_BYTES, build_cascade, hashed_key
 from funnelfit.llm.frames import join_side
 from funnelfit.llm.spans import let
-from funnelfit.llm.urls import HOST, PATH
-
-# Words in host names that mark adult, gambling, drug, spam and advertising sites.
-BLOCKED_TERMS = (
-    *("adult", "escort", "porn", "xxx"),
-    *("bets", "betting", "casino", "gambling", "poker"),
-    *("pills", "viagra"),
-    *("malware", "phishing", "spam", "warez"),
-    *("ads", "adserver"),
-)
-
-# The host without credentials, port or final dot, which would hide it from a list.
-_DOMAIN = r"lower(regexp_replace(substring_index(host, '@', -1), '\\.?(:[0-9]*+)?$', ''))"
-_MOST_DOMAIN_LABELS = 127
+from funnelfit.llm.urls import DOMAIN, HOST, PATH
+from funnelfit.plans.staging import staged
 
 
 @dataclass(frozen=True)
@@ -69,11 +57,16 @@ def judge_urls(
     further columns are ignored, and an empty table gives no rows.
     """
     urls = pages.selectExpr("bigint(page_id) AS page_id", f"{HOST} AS host", f"{PATH} AS path")
-    entry = "concat(lower(substring_index(entry, '/', 1)), regexp_extract(entry, '(?s)/.*', 0))"
-    listed = block_list.where("entry != ''").selectExpr(f"inline(array({hashed_key(entry)}))")
-    keys = urls.selectExpr("host", "path", f"inline({_keys()})")
+    domain, path = "lower(substring_index(entry, '/', 1))", "regexp_extract(entry, '(?s)/.*', 0)"
+    listed = block_list.where("entry != ''").selectExpr(
+        f"inline(array({hashed_key(f'concat({domain}, {path})')}))",
+        f"IF({path} = '', size(split(entry, '[.]')), 1) AS labels",
+    )
+    listed = staged(listed, "block-list")
+    page_keys = _keys(most_labels=listed.selectExpr("max(labels)").first()[0] or 1)
+    listed, keys = listed.drop("labels"), urls.selectExpr("host", "path", f"inline({page_keys})")
     if cascade := build_cascade(listed, keys.select(listed.columns), most_cascade_bytes):
-        urls = cascade.mark_listed(urls.withColumns(computed(keys=_keys())))
+        urls = cascade.mark_listed(urls.withColumns(computed(keys=page_keys)))
     else:
         found = keys.join(listed, listed.columns, "semi").select("host", "path").distinct()
         entries = "sum(1 + length(host || path) DIV 32)"
@@ -87,21 +80,10 @@ def judge_urls(
     return judged.select("page_id", "host", "path", "outcome.rule", "outcome.verdict", "listed")
 
 
-def domains_with_terms(pages: DataFrame, terms: Iterable[str] = BLOCKED_TERMS) -> DataFrame:
-    """A block list drafted from a crawl: its domains whose first label has a term as a word."""
-    words = "split(substring_index(entry, '.', 1), '[^a-z]+')"
-    hosts = pages.selectExpr(f"{HOST} AS host").distinct()
-    domains = hosts.selectExpr(f"explode({_domains()}) AS entry")
-    return domains.where(f"exists({words}, word -> {one_of('word', terms)})")
-
-
-def _domains() -> str:
-    """The host's domain and its parents, as far as they are short enough to be domain names."""
-    lengths = f"sequence(1, least(size(labels), {_MOST_DOMAIN_LABELS}))"
+def _keys(most_labels: int) -> str:
+    """A page's domain and path, and every parent domain that is short enough to be listed."""
+    lengths = f"sequence(1, least(size(labels), {most_labels}))"
     suffixes = f"transform({lengths}, n -> array_join(slice(labels, -n, n), '.'))"
-    return let(suffixes, labels=f"split({_DOMAIN}, '[.]')")
-
-
-def _keys() -> str:
-    entries = f"array_append({_domains()}, concat({_DOMAIN}, path))"
+    domains = let(suffixes, labels=f"split({DOMAIN}, '[.]')")
+    entries = f"array_append({domains}, concat({DOMAIN}, path))"
     return f"transform({entries}, entry -> {hashed_key('entry')})"

@@ -6,3 +6,5 @@ _PART = "coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)', {}), '')"
 
 HOST = f"translate({_PART.format(1)}, '{ascii_uppercase}', '{ascii_lowercase}')"
 PATH = _PART.format(2)
+# A column ``host`` without credentials, port or final dot, which would hide it from a list.
+DOMAIN = r"lower(regexp_replace(substring_index(host, '@', -1), '\\.?(:[0-9]*+)?$', ''))"

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from funnelfit.llm import queries
+from funnelfit.llm import queries, url_filter
+from funnelfit.llm.block_lists import BLOCKED_TERMS, domains_with_terms, draft_block_list
 from funnelfit.llm.bloom_cascade import build_cascade, hashed_key
-from funnelfit.llm.url_filter import BLOCKED_TERMS, UrlRule, domains_with_terms, judge_urls
-from tests.llm.support import plan_of, table_rows
-from tests.support import by_key
+from funnelfit.llm.tables import PAGES
+from funnelfit.llm.url_filter import UrlRule, judge_urls
+from tests.llm.support import plan_of, prose, table_rows
+from tests.support import assert_same_rows, by_key, frame
 
 
 def pages(spark, urls):
@@ -65,8 +67,48 @@ def test_terms_count_only_as_whole_words(spark):
     assert domains_with_terms(pages(spark, urls)).collect() == [("casino-win.example",)]
 
 
-def test_the_report_matches_plain_python(spark, data_dir):
+def test_a_listed_domain_may_have_any_number_of_labels(spark):
+    deep = "a." * 300 + "net"
+    urls = pages(spark, [f"http://b.{deep}/x", f"http://{deep[2:]}/x"])
+    rows = by_key(judge_urls(urls, block_list(spark, [deep])), "page_id")
+    assert (rows[0].verdict, rows[1].verdict) == ("block", "allow")
+
+
+@pytest.mark.usefixtures("skewed")
+def test_junk_copies_and_farms_are_listed_and_originals_are_not(spark):
+    def page(text, menu="Home"):
+        return f"<nav>{menu}</nav><article><p>{text}</article>"
+
+    # The junk is made up for the test.
+    crawl = [
+        ("http://good.net/first", page(prose(1))),
+        ("http://GOOD.net:80/first?again", page(prose(1))),
+        ("http://good.net/long", page(prose(2, 200_000))),
+        ("http://good.net/mended", None),
+        ("http://good.net/mended", page(prose(3))),
+        ("http://good.net/symbols", page("$$$ 1234 ### win")),
+        ("http://good.net/stuffed", page("best cheap deal " * 40)),
+        ("http://good.net", ""),
+        ("http://other.net/lifted", page(f"<b>{prose(1)}</b>", "Start")),
+        *((f"http://farm.net/{at}", page(prose(3))) for at in range(30)),
+        ("http://m.free-bets.net/", page(prose(4))),
+        (None, None),
+    ]
+    rows = [(at, *row) for at, row in enumerate(crawl)]
+    expected = [("good.net/symbols", "junk"), ("good.net/stuffed", "junk"), ("farm.net", "farm")]
+    expected += [("other.net/lifted", "copy"), ("free-bets.net", "name")]
+    expected += [(f"farm.net/{at}", "copy") for at in range(30)]
+    assert_same_rows(draft_block_list(frame(spark, PAGES, rows + rows[3:])), expected)
+
+
+def test_the_report_matches_a_lookup_in_a_set(spark, data_dir, monkeypatch):
+    built = []
+    monkeypatch.setattr(
+        url_filter, "build_cascade", lambda *given: built.append(build_cascade(*given)) or built[0]
+    )
     report = by_key(queries.url_verdicts(spark, data_dir), "page_id")
+    entries = dict(draft_block_list(PAGES.load(spark, data_dir)).collect())
+    assert len(built[0].levels) > 1 and {"junk", "name"} <= set(entries.values())
     for page in table_rows(data_dir, "pages"):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
         fitting = [
@@ -74,7 +116,9 @@ def test_the_report_matches_plain_python(spark, data_dir):
             for rule in queries.CRAWL_RULES
             if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
         ]
-        listed = bool({*re.findall("[a-z]+", host)} & {*BLOCKED_TERMS})
+        domains = (host.split(".", at)[-1] for at in range(host.count(".") + 1))
+        listed = not entries.keys().isdisjoint([host + path, *domains])
+        assert listed or not {*re.findall("[a-z]+", host)} & {*BLOCKED_TERMS}
         by_list = (None, "block" if listed else "allow")
         outcome = max(fitting, key=lambda fit: len(fit[0]), default=by_list)
         assert report[page["page_id"]][1:] == (host, path, *outcome, listed)
