@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelfit.llm.ngram_counts import Chunk, CountedCorpus, KeyRuns, count_ngrams
+from funnelfit.llm.count_exchange import KeyRuns
+from funnelfit.llm.ngram_counts import Chunk, CountedCorpus, count_ngrams
 from funnelfit.session import changed_settings
 
 HELD_OUT = "crc32(string(doc_id)) % 7 = 2"

@@ -1,10 +1,7 @@
 """Corpus-wide n-gram counts, delivered to every place where the n-gram occurs.
 
-A row per n-gram would shuffle many times the corpus. Instead, documents are tokenised once into
-chunks of a few megabytes. A chunk sends each of its distinct n-grams once, as a 64-bit hash with
-its local count, in one packed block per range of hashes. Each range adds up its counts and answers
-with the totals in the order asked, so answers carry no keys. A common n-gram is still asked for by
-every chunk, so in a very large corpus teams of ``TEAM_CHUNKS`` pool their blocks and ask as one.
+Documents are tokenised once into stored chunks of a few megabytes. For each order, a chunk asks the
+count exchange once for each of its distinct n-grams, named by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -18,30 +15,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelfit.llm.batches import run_starts, scrambled, slabs, word_hashes
+from funnelfit.llm.batches import scrambled, slabs, word_hashes
+from funnelfit.llm.count_exchange import QUESTION_SCHEMA, Exchange, KeyRuns, dealt, totals_of
 from funnelfit.llm.frames import TEXT
 from funnelfit.plans.staging import staged
 
 CHUNK_BYTES = 4 * 2**20
 RANGE_TOKENS = 2**19
-TEAM_CHUNKS = 2**18
 
 _CHUNK_SCHEMA = (
     "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, vocabulary binary, "
     "codes binary, n_tokens bigint, train_tokens bigint, train_docs bigint"
 )
-_BLOCK_SCHEMA = "chunk bigint, hash_range bigint, small binary, large binary"
-_QUESTION_SCHEMA = f"{_BLOCK_SCHEMA}, keys binary"
-_ANSWER_SCHEMA = f"{_BLOCK_SCHEMA}, n_trained bigint"
 # A chunk's id tells which task tokenised it, so the chunks of one input split can meet again.
 _FIRST_TASK = "shiftright(chunk, 33)"
 _END = " "
 _START_KEY = 1
-_RANGES_PER_TASK = 4
-_LARGE = 255
 
 
 class Chunk:
@@ -55,7 +47,7 @@ class Chunk:
         self.trains = ~self.held_out.repeat(self.lengths)
         planes = np.frombuffer(zstandard.decompress(row["codes"][0].as_py()), np.uint8)
         codes = planes.reshape(4, -1).T.copy().view(np.int32).ravel()
-        self._tokens = _joined(row["vocabulary"], np.uint64)[codes]
+        self._tokens = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)[codes]
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token the value of the one before it, or ``at_start`` for a document's first."""
@@ -71,41 +63,6 @@ class Chunk:
         return KeyRuns(keys)
 
 
-class KeyRuns:
-    """Hashes in stable ascending order, where equal ones form runs."""
-
-    def __init__(self, keys: np.ndarray) -> None:
-        # Sorting values that carry their place is far faster than sorting indices, and leaves
-        # next to nothing out of order for the exact sort.
-        low = np.uint64(2 ** len(keys).bit_length() - 1)
-        rough = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
-        exact = np.argsort(nearly := keys[rough], kind="stable")
-        self._order, ordered = rough[exact], nearly[exact]
-        self._is_first = run_starts(ordered)
-        self._firsts = np.flatnonzero(self._is_first)
-        self.distinct = ordered[self._firsts]
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """The total of the values for each distinct key."""
-        return np.add.reduceat(values[self._order], self._firsts, dtype=np.int64)
-
-    def spread(self, totals: np.ndarray) -> np.ndarray:
-        """A value for each distinct key, put at all of its original places."""
-        return self._unsorted(totals.repeat(np.diff(self._firsts, append=len(self._order))))
-
-    def counts_within(self, lengths: np.ndarray) -> np.ndarray:
-        """How often each place's key occurs in its own one of some consecutive stretches."""
-        stretches = np.arange(len(lengths), dtype=np.int32).repeat(lengths)[self._order]
-        firsts = np.flatnonzero(self._is_first | run_starts(stretches))
-        sizes = np.diff(firsts, append=len(stretches))
-        return self._unsorted(sizes.repeat(sizes))
-
-    def _unsorted(self, values: np.ndarray) -> np.ndarray:
-        result = np.empty_like(values)
-        result[self._order] = values
-        return result
-
-
 ChunkFunction = Callable[[Chunk, Iterator[tuple[KeyRuns, np.ndarray]]], pa.Table]
 
 
@@ -130,12 +87,12 @@ class CountedCorpus:
 
             def counted(n: int) -> tuple[KeyRuns, np.ndarray]:
                 ngrams = chunk.ngrams(n)
-                return ngrams, ngrams.spread(_unpacked_counts(answers.filter(pc.field("n") == n)))
+                return ngrams, totals_of(ngrams, answers.filter(pc.field("n") == n))
 
             return function(chunk, map(counted, orders))
 
         chunks, answers = (
-            _dealt(rows, _FIRST_TASK, self.tasks, "chunk") for rows in (self.chunks, self.answers)
+            dealt(rows, _FIRST_TASK, self.tasks, "chunk") for rows in (self.chunks, self.answers)
         )
         return chunks.cogroup(answers).applyInArrow(apply, schema)
 
@@ -154,12 +111,12 @@ def count_ngrams(docs: DataFrame, held_out: str, order: int) -> CountedCorpus:
     tasks, n_chunks, n_tokens, train_docs, train_tokens = _totals(
         chunks, f"max({_FIRST_TASK}) + 1", *sizes
     )
-    ranges, teams = math.ceil(n_tokens / RANGE_TOKENS), math.ceil(n_chunks / TEAM_CHUNKS)
+    exchange = Exchange.over(math.ceil(n_tokens / RANGE_TOKENS))
     answers = {
-        n: staged(_exchange(chunks, n, ranges, teams), "ngram-counts") for n in range(order, 0, -1)
+        n: staged(_answers(chunks, n, exchange), "ngram-counts") for n in range(order, 0, -1)
     }
-    (vocabulary_size,) = _totals(answers[1], "sum(n_trained)")
-    together = reduce(DataFrame.union, answers.values()).drop("n_trained")
+    (vocabulary_size,) = _totals(answers[1], "sum(n_counted)")
+    together = reduce(DataFrame.union, answers.values()).drop("n_counted")
     return CountedCorpus(chunks, together, order, tasks, train_docs, train_tokens, vocabulary_size)
 
 
@@ -167,12 +124,6 @@ def _totals(rows: DataFrame, *aggregates: str) -> list[int]:
     return [total or 0 for total in rows.selectExpr(*aggregates).first()]
 
 
-def _dealt(rows: DataFrame, task: str, tasks: int, key: str) -> GroupedData:
-    """Groups placed in given tasks, whose size then stays the same however large the corpus."""
-    placed = rows.selectExpr("*", f"int({task}) AS task").repartitionById(max(tasks, 1), "task")
-    return placed.groupBy("task", key)
-
-
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, "text", CHUNK_BYTES):
         split = pc.ascii_split_whitespace(pc.ascii_lower(slab["text"]))
@@ -197,98 +148,11 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _exchange(chunks: DataFrame, n: int, ranges: int, teams: int) -> DataFrame:
+def _answers(chunks: DataFrame, n: int, exchange: Exchange) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            ngrams = (chunk := Chunk(row)).ngrams(n)
-            targets = ((ngrams.distinct >> 32) * ranges >> 32).view(np.int64)
-            bounds = np.append(np.flatnonzero(run_starts(targets)), len(targets))
-            yield pa.record_batch(
-                {
-                    "chunk": pa.repeat(row["chunk"][0], len(bounds) - 1),
-                    "hash_range": targets[bounds[:-1]],
-                    **_packed_counts(ngrams.sums(chunk.trains), bounds),
-                    "keys": _blocks(ngrams.distinct, bounds),
-                }
-            )
-
-    cores = chunks.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, ranges), ranges // _RANGES_PER_TASK)
-    asked = chunks.mapInArrow(ask, _QUESTION_SCHEMA)
-    answers = _answered_in_teams(asked, tasks, teams) if teams > 1 else _answered(asked, tasks)
-    return answers.withColumn("n", F.lit(n))
-
-
-def _answered(asked: DataFrame, tasks: int) -> DataFrame:
-    def answer(blocks: pa.Table) -> pa.Table:
-        ngrams = KeyRuns(_joined(blocks["keys"], np.uint64))
-        totals = ngrams.sums(_unpacked_counts(blocks))
-        return _replies(blocks, ngrams.spread(totals), np.count_nonzero(totals))
-
-    return _dealt(asked, "hash_range", tasks, "hash_range").applyInArrow(answer, _ANSWER_SCHEMA)
-
-
-def _answered_in_teams(asked: DataFrame, tasks: int, teams: int) -> DataFrame:
-    """The same answers, with each team asking as if it were one chunk and passing the totals on."""
-
-    def pool(blocks: pa.Table) -> pa.Table:
-        ngrams = KeyRuns(_joined(blocks["keys"], np.uint64))
-        whole = np.array([0, len(ngrams.distinct)])
-        return pa.table(
-            {
-                "chunk": blocks["team"][:1],
-                "hash_range": blocks["hash_range"][:1],
-                **_packed_counts(ngrams.sums(_unpacked_counts(blocks)), whole),
-                "keys": _blocks(ngrams.distinct, whole),
-            }
-        )
-
-    def pass_on(blocks: pa.Table, answer: pa.Table) -> pa.Table:
-        totals = KeyRuns(_joined(blocks["keys"], np.uint64)).spread(_unpacked_counts(answer))
-        return _replies(blocks, totals, answer["n_trained"][0].as_py())
-
-    def by_team(blocks: DataFrame, team: str) -> GroupedData:
-        keys = "team", "hash_range"
-        return blocks.selectExpr("*", f"{team} AS team").repartition(tasks, *keys).groupBy(*keys)
-
-    members = by_team(asked, f"pmod(xxhash64(chunk), {teams})")
-    answers = by_team(_answered(members.applyInArrow(pool, _QUESTION_SCHEMA), tasks), "chunk")
-    return members.cogroup(answers).applyInArrow(pass_on, _ANSWER_SCHEMA)
-
-
-def _replies(blocks: pa.Table, totals: np.ndarray, n_trained: int) -> pa.Table:
-    """Each block's totals. The first also tells how many of the range's n-grams are trained."""
-    bounds = np.append(0, np.cumsum(pc.binary_length(blocks["small"])))
-    return pa.table(
-        {
-            "chunk": blocks["chunk"],
-            "hash_range": blocks["hash_range"],
-            **_packed_counts(totals, bounds),
-            "n_trained": n_trained * (np.arange(len(blocks)) == 0),
-        }
-    )
-
-
-def _packed_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-    """Blocks of one byte per count, with the few large counts beside them."""
-    large = np.flatnonzero(counts >= _LARGE)
-    return {
-        "small": _blocks(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
-        "large": _blocks(counts[large], np.searchsorted(large, bounds)),
-    }
-
-
-def _unpacked_counts(blocks: pa.Table) -> np.ndarray:
-    counts = _joined(blocks["small"], np.uint8).astype(np.int64)
-    counts[counts == _LARGE] = _joined(blocks["large"], np.int64)
-    return counts
-
-
-def _blocks(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
+            chunk, sender = Chunk(row), row["chunk"][0].as_py()
+            yield from exchange.ask(sender, chunk.ngrams(n), chunk.trains).to_batches()
 
-def _joined(blocks: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks.to_numpy(zero_copy_only=False)), dtype)
+    answers = exchange.answered(chunks.mapInArrow(ask, QUESTION_SCHEMA))
+    return answers.withColumnRenamed("sender", "chunk").withColumn("n", F.lit(n))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from funnelfit.llm import ngram_counts, queries
+from funnelfit.llm import count_exchange, ngram_counts, queries
 from funnelfit.llm.language_model import learn_weights, score, score_documents
 from funnelfit.llm.ngram_counts import count_ngrams
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, table_rows
@@ -45,14 +45,15 @@ VOCABULARY = {token for text in TRAINING for token in tokens_of(text)}
 
 
 @pytest.mark.parametrize(
-    "sizes",
+    "sizes, fan_out",
     [
-        pytest.param({}, id="one chunk"),
-        pytest.param({"CHUNK_BYTES": 700, "RANGE_TOKENS": 100}, id="many chunks"),
-        pytest.param({"CHUNK_BYTES": 700, "RANGE_TOKENS": 400, "TEAM_CHUNKS": 8}, id="teams"),
+        pytest.param({}, 1024, id="one chunk"),
+        pytest.param({"CHUNK_BYTES": 700, "RANGE_TOKENS": 100}, 1024, id="many chunks"),
+        pytest.param({"CHUNK_BYTES": 700, "RANGE_TOKENS": 200}, 3, id="three levels"),
     ],
 )
-def test_scores_match_a_dictionary_model(spark, monkeypatch, sizes):
+def test_scores_match_a_dictionary_model(spark, monkeypatch, sizes, fan_out):
+    monkeypatch.setattr(count_exchange, "FAN_OUT", fan_out)
     for name, size in sizes.items():
         monkeypatch.setattr(ngram_counts, name, size)
     corpus = count_ngrams(documents(spark, TEXTS), "doc_id % 3 = 0", 3)
