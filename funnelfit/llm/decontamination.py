@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import product
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import named
-from funnelfit.llm.batches import slabs
+from funnelfit.llm.batches import cuts, slabs
 from funnelfit.llm.frames import DOC_KEY_TYPE, TEXT, join_side, keyed_texts, packed, unpacked
-from funnelfit.llm.qgram_search import MatchRule, PassageIndex
+from funnelfit.llm.qgram_search import FoldedTexts, MatchRule, PassageIndex, folding_table
 from funnelfit.plans.staging import staged
 
-# An index takes about 80 bytes for each benchmark character, and travels with the tasks.
+# The benchmark text that is broadcast for one scan of the corpus.
+SCAN_BYTES = 128 * 2**20
+# An index takes about 80 bytes for each benchmark character, so a task builds one part at a time.
 INDEX_CHARS = 2**20
 
-_OVERLAP_SCHEMA = f"doc_key {DOC_KEY_TYPE}, item_id bigint, start bigint, end bigint, edits int"
+# The text that a task keeps folded while it goes through the parts.
+_FOLDED_BYTES = 8 * 2**20
+_MEASURES = {"start": "min", "end": "max", "edits": "min", "chars": "max"}
+_OVERLAP_SCHEMA = (
+    f"doc_key {DOC_KEY_TYPE}, item_id bigint, start bigint, end bigint, edits int, chars int"
+)
 
 
 def contamination(
@@ -31,17 +40,19 @@ def contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. An
     overlap gives an ``item_id``, the code points from the ``start`` of its first matched passage
-    to the ``end`` of its last, and the fewest ``edits`` of any. The texts are not shuffled. A
-    benchmark of over ``index_chars`` is searched in parts of about that size, a scan for each.
+    to the ``end`` of its last, the fewest ``edits`` of any, and their length in ``chars``. Items
+    of any length are searched. The texts are not shuffled, and are read and folded once for every
+    128 MB of benchmark. ``index_chars`` sizes a task's memory and changes no result.
 
-    Null and empty texts match nothing, on either side, and long ones are searched whole.
+    Null and empty texts match nothing, on either side, and long ones are searched whole. Of tied
+    alignments in a band, the one that starts first and then ends first gives the span.
     Repeated documents and null ids are each reported, repeated items count once, further columns
     are ignored, and an empty benchmark leaves every document clean.
     """
     overlaps = (
         _overlaps(docs, benchmark, rule, index_chars)
         .groupBy("doc_key")
-        .agg(*named(overlaps="sort_array(collect_set(struct(item_id, start, end, edits)))"))
+        .agg(*named(overlaps="sort_array(collect_set(struct(item_id, start, end, edits, chars)))"))
     )
     overlaps = join_side(overlaps, "overlaps", "sum(size(overlaps))")
     return (
@@ -60,9 +71,14 @@ def drop_contaminated(
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
     index_chars: int = INDEX_CHARS,
+    least_chars: int = 1,
 ) -> DataFrame:
-    """The rows in which ``contamination`` finds nothing, with all their columns unchanged."""
-    leaks = _overlaps(docs, benchmark, rule, index_chars).select("doc_key").distinct()
+    """The rows in which ``contamination`` finds nothing, with all their columns unchanged.
+
+    Raise ``least_chars`` if the benchmark has items, such as a bare "Yes", that prove no leak.
+    """
+    overlaps = _overlaps(docs, benchmark, rule, index_chars).where(f"chars >= {least_chars}")
+    leaks = overlaps.select("doc_key").distinct()
     return unpacked(packed(docs).join(join_side(leaks, "leaks"), "doc_key", "anti"))
 
 
@@ -70,33 +86,44 @@ def _overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule, index_chars: int
 ) -> DataFrame:
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
-    parts = math.ceil((items.selectExpr("sum(length(text))").first()[0] or 1) / index_chars)
-    shares = (items.where(f"pmod(xxhash64(item_id, text), {parts}) = {n}") for n in range(parts))
-    # Each part's findings are written before the next is indexed, so one index exists at a time.
-    found = (staged(_search(docs, share.toArrow(), rule), "passages") for share in shares)
+    size = items.selectExpr("sum(16 + octet_length(text))").first()[0] or 1
+    if (scans := math.ceil(size / SCAN_BYTES)) == 1:
+        return _search(docs, items.toArrow(), rule, index_chars)
+    shares = (items.where(f"pmod(xxhash64(item_id, text), {scans}) = {n}") for n in range(scans))
+    # Each scan's findings are written before the next share is broadcast.
+    found = (staged(_search(docs, s.toArrow(), rule, index_chars), "passages") for s in shares)
     return reduce(DataFrame.union, found)
 
 
-def _search(docs: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
-    index, item_ids = PassageIndex(items["text"].to_pylist(), rule), items["item_id"]
+def _search(docs: DataFrame, items: pa.Table, rule: MatchRule, index_chars: int) -> DataFrame:
+    parts = cuts(pc.utf8_length(items["text"]).to_numpy() + rule.max_edits + 1, index_chars)
+    shared = docs.sparkSession.sparkContext.broadcast((items, folding_table()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        benchmark, table = shared.value
+
+        @lru_cache(maxsize=1)
+        def index_of(first: int, end: int) -> PassageIndex:
+            texts = benchmark["text"][first:end].to_pylist()
+            return PassageIndex(FoldedTexts(texts, table, rule), rule)
 
-    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, "text"):
-            parts = [_merged(pa.table(part)) for part in index.search(slab["text"].to_pylist())]
-            if parts:
-                found = _merged(pa.concat_tables(parts))
-                columns = {
-                    "doc_key": slab["doc_key"].take(found["text"]),
-                    "item_id": item_ids.take(found["item"]),
-                    **{name: found[name] for name in ("start", "end", "edits")},
-                }
-                yield from pa.table(columns).to_batches()
+        for held in slabs(batches, "text", _FOLDED_BYTES):
+            pieces = list(slabs([held], "text"))
+            folded = [FoldedTexts(slab["text"].to_pylist(), table, rule) for slab in pieces]
+            for (first, end), (slab, texts) in product(parts, zip(pieces, folded)):
+                if matches := [_merged(pa.table(m)) for m in index_of(first, end).search(texts)]:
+                    found = _merged(pa.concat_tables(matches))
+                    columns = {
+                        "doc_key": slab["doc_key"].take(found["text"]),
+                        "item_id": benchmark["item_id"][first:end].take(found["item"]),
+                        **{name: found[name] for name in _MEASURES},
+                    }
+                    yield from pa.table(columns).to_batches()
 
-    return keyed_texts(docs).mapInArrow(search_batches, _OVERLAP_SCHEMA)
+    return keyed_texts(docs).mapInArrow(search, _OVERLAP_SCHEMA)
 
 
 def _merged(matches: pa.Table) -> pa.Table:
     """One row for each text and item."""
-    groups = matches.group_by(["text", "item"], use_threads=False)
-    merged = groups.aggregate([("start", "min"), ("end", "max"), ("edits", "min")])
-    return merged.rename_columns({"start_min": "start", "end_max": "end", "edits_min": "edits"})
+    merged = matches.group_by(["text", "item"], use_threads=False).aggregate(_MEASURES.items())
+    return merged.rename_columns({f"{name}_{how}": name for name, how in _MEASURES.items()})

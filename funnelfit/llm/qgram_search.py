@@ -11,7 +11,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
+import ahocorasick
 import numpy as np
 
 from funnelfit.llm.batches import cuts, expand_ranges, run_starts
@@ -21,6 +23,9 @@ _WALL = sys.maxunicode + 1
 _HITS_AT_ONCE = 2**20
 _ALIGNMENTS_AT_ONCE = 2**11
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# Where the scripts without spaces between words start and end: Thai and Lao, Myanmar, Khmer, kana
+# and the ideographs. A word may end at any of their characters.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0x20000, 0x40000)
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,7 @@ class MatchRule:
     """When a text counts as holding part of an item. Lengths are of folded characters.
 
     An item's passages are its windows of ``passage_chars`` at every ``stride`` and at its end, or
-    all of a shorter item. Items under ``least_chars``, such as a bare "Yes", prove no overlap.
+    all of a shorter item. One under ``least_chars`` must occur without edits, as whole words.
     A stride above 1 saves alignments, but can miss an edited excerpt that starts between windows.
     """
 
@@ -75,7 +80,8 @@ def folding_table() -> np.ndarray:
 class FoldedTexts:
     """Texts in one array, lower-cased, with one space for whatever lies between words.
 
-    A wall wider than the edit budget surrounds each text, so no match spans two of them.
+    A wall wider than the edit budget surrounds each text, so no match spans two of them. ``grams``
+    has a key for the q-gram at each position. Keys that collide only add candidates.
     """
 
     def __init__(self, texts: Sequence[str], table: np.ndarray, rule: MatchRule) -> None:
@@ -87,17 +93,24 @@ class FoldedTexts:
         kept = np.append(True, in_word[1:] | in_word[:-1])
         walls = self._source_starts[:, None] - np.arange(1, wall + 1)
         chars[walls], kept[walls] = _WALL, True
-        self._sources = np.flatnonzero(kept)
+        self._sources = np.flatnonzero(kept).astype(np.uint32)
         self.chars = chars[kept]
         bounds = np.searchsorted(self._sources, self._source_starts)
         self.starts, self.ends = bounds[:-1], bounds[1:] - wall
         self.ends -= self.chars[self.ends - 1] == _SPACE
-
-    def grams(self, q: int) -> np.ndarray:
-        """A key for the q-gram at each position. Keys that collide only add candidates."""
         low_bytes = np.append(self.chars.astype(np.uint8), np.zeros(7, np.uint8))
         packed = np.ndarray(len(self.chars), "<u8", low_bytes, strides=(1,))
-        return (packed & np.uint64(256**q - 1)) * _GOLDEN_RATIO
+        self.grams = (packed & np.uint64(256**rule.q - 1)) * _GOLDEN_RATIO
+
+    def spelled(self, start: int = 0, end: int | None = None) -> str:
+        """A range of the array as text."""
+        return np.minimum(self.chars[start:end], sys.maxunicode).tobytes().decode("utf-32-le")
+
+    def breaks_word(self, places: np.ndarray) -> np.ndarray:
+        """Whether a word can start or end just before each place."""
+        around = self.chars[[places - 1, places]]
+        unspaced = np.searchsorted(_UNSPACED, around, "right") % 2 == 1
+        return (unspaced | (around == _SPACE) | (around == _WALL)).any(axis=0)
 
     def locate(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """For folded ranges, their text's number and their range of its code points."""
@@ -110,12 +123,16 @@ class FoldedTexts:
 class PassageIndex:
     """The passages of some items, and a hash table of where each of their q-grams occurs."""
 
-    def __init__(self, items: Sequence[str], rule: MatchRule) -> None:
-        self._rule, self._table = rule, folding_table()
-        folded = FoldedTexts(items, self._table, rule)
-        self._chars = folded.chars
+    def __init__(self, folded: FoldedTexts, rule: MatchRule) -> None:
+        self._rule, self._chars = rule, folded.chars
+        sizes = self._sizes = folded.ends - folded.starts
+        self._short = ahocorasick.Automaton()
+        for item in np.flatnonzero((sizes > 0) & (sizes < rule.least_chars)).tolist():
+            words = folded.spelled(folded.starts[item], folded.ends[item])
+            self._short.add_word(words, alike := self._short.get(words, []))
+            alike.append(item)
+        self._short.make_automaton()
 
-        sizes = folded.ends - folded.starts
         slack = np.maximum(sizes - rule.passage_chars, 0)
         counts = np.where(sizes < rule.least_chars, 0, -(-slack // rule.stride) + 1)
         self._items, places = expand_ranges(np.zeros_like(counts), counts)
@@ -126,7 +143,7 @@ class PassageIndex:
         self._last_grams = self._starts + self._lengths - rule.q
 
         _, positions = expand_ranges(folded.starts, np.where(counts, sizes - rule.q + 1, 0))
-        keys = folded.grams(rule.q)[positions]
+        keys = folded.grams[positions]
         order = np.argsort(keys)
         self._keys, self._positions = keys[order], positions[order].astype(np.int32)
         slot_bits = len(keys).bit_length() + 3
@@ -135,22 +152,39 @@ class PassageIndex:
         self._used = per_slot > 0
         self._slots = np.append(0, np.cumsum(per_slot)).astype(np.int32)
 
-    def search(self, texts: Sequence[str]) -> Iterator[dict[str, np.ndarray]]:
-        """Batches of matches: the numbers of ``text`` and ``item``, a span and its ``edits``."""
-        folded = FoldedTexts(texts, self._table, self._rule)
+    def search(self, folded: FoldedTexts) -> Iterator[dict[str, np.ndarray]]:
+        """Batches of matches: the numbers of ``text`` and ``item``, a span and its ``edits``.
+
+        ``chars`` is the length of the matched passage.
+        """
+        for items, starts, ends, edits in chain(self._exact(folded), self._aligned(folded)):
+            spans = dict(zip(("text", "start", "end"), folded.locate(starts, ends)))
+            chars = np.minimum(self._sizes[items], self._rule.passage_chars).astype(np.int32)
+            yield {**spans, "item": items, "edits": edits, "chars": chars}
+
+    def _exact(self, folded: FoldedTexts) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where the short items stand as whole words."""
+        found = self._short.iter(folded.spelled()) if len(self._short) else ()
+        hits = ((item, last + 1) for last, items in found for item in items)
+        for batch in batched(hits, _HITS_AT_ONCE // 8):
+            items, ends = np.array(batch).T
+            starts = ends - self._sizes[items]
+            whole = folded.breaks_word(starts) & folded.breaks_word(ends)
+            yield items[whole], starts[whole], ends[whole], np.zeros(whole.sum(), np.int32)
+
+    def _aligned(self, folded: FoldedTexts) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where passages align within their budget."""
         for in_text, in_items in self._hits(folded):
             regions = self._regions(in_text, in_items)
             for at in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
                 bands, passages = regions[:, at : at + _ALIGNMENTS_AT_ONCE]
                 starts, ends, edits = self._align(folded.chars, bands, passages)
                 close = edits <= self._budgets[passages]
-                text, start, end = folded.locate(starts[close], ends[close])
-                item, edits = self._items[passages[close]], edits[close]
-                yield {"text": text, "item": item, "start": start, "end": end, "edits": edits}
+                yield self._items[passages[close]], starts[close], ends[close], edits[close]
 
     def _hits(self, folded: FoldedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The two positions of every shared q-gram, in bounded parts that overlap by a match."""
-        keys = folded.grams(self._rule.q)
+        keys = folded.grams
         slots = (keys >> self._shift).view(np.int64)
         places = np.flatnonzero(self._used.take(slots))
         firsts = self._slots[slots[places]]

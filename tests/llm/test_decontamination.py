@@ -6,9 +6,9 @@ import re
 import numpy as np
 import pytest
 
-from funnelfit.llm import qgram_search, queries
+from funnelfit.llm import decontamination, qgram_search, queries
 from funnelfit.llm.decontamination import contamination, drop_contaminated
-from funnelfit.llm.qgram_search import MatchRule, PassageIndex
+from funnelfit.llm.qgram_search import FoldedTexts, MatchRule, PassageIndex, folding_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
 from tests.support import by_key
 
@@ -32,13 +32,20 @@ def brute_overlaps(texts, items, rule):
     for item_at, item in enumerate(fold(item).rstrip() for item in items):
         size = min(len(item), rule.passage_chars)
         starts = [*range(0, len(item) - size, rule.stride), len(item) - size]
-        for text_at, text in enumerate(texts if size >= rule.least_chars else []):
+        for text_at, text in enumerate(texts):
             edits = min(fewest_edits(item[at : at + size], fold(text)) for at in starts)
-            if edits <= rule.edit_budget(size):
+            is_short = size < rule.least_chars
+            if f" {item} " in f" {fold(text)} " if is_short else edits <= rule.edit_budget(size):
                 found[text_at, item_at] = edits
     return found
 
 
+def search(items, texts, rule):
+    table = folding_table()
+    index = PassageIndex(FoldedTexts(items, table, rule), rule)
+    return index.search(FoldedTexts(texts, table, rule))
+
+
 def corrupted(text, edits, rng):
     """Text with typing errors that are made up for the test."""
     for _ in range(edits):
@@ -60,12 +67,12 @@ def test_the_search_equals_full_alignment(rule, hits_at_once, monkeypatch):
     rng = random.Random(5)
     items = [prose(seed, n_words) for seed, n_words in enumerate([2, 5, 9, 14, 16, 25])]
     items.append("ab " * 30)
-    texts = ["", "ab " * 26, "ab " * 60, items[4][:50], items[4][50:]]
+    texts = ["", "ab " * 26, "ab " * 60, items[4][:50], items[4][50:], items[0], f"x{items[0]}"]
     for seed in range(70):
         leak = corrupted(rng.choice(items[1:])[rng.choice([0, 0, 5]) :], rng.randint(0, 13), rng)
         texts.append(rng.choice(["", prose(100 + seed, 9)]) + leak + rng.choice(["", " and on"]))
     found = {}
-    for batch in PassageIndex(items, rule).search(texts):
+    for batch in search(items, texts, rule):
         for text, item, edits in zip(batch["text"], batch["item"], batch["edits"]):
             found[text, item] = min(edits, found.get((text, item), edits))
     assert found and found == brute_overlaps(texts, items, rule)
@@ -79,7 +86,7 @@ def test_an_excerpt_with_all_edits_spent_is_found_wherever_it_starts():
         # These typing errors are made up for the test.
         excerpt[8:72:8] = "0" * 8
         texts.append("".join(excerpt))
-    batches = PassageIndex([item], MatchRule()).search(texts)
+    batches = search([item], texts, MatchRule())
     found = {(text, 0): n for batch in batches for text, n in zip(batch["text"], batch["edits"])}
     assert found == {(at, 0): 8 for at in range(len(texts))}
     assert found == brute_overlaps(texts, [item], MatchRule(stride=1))
@@ -95,15 +102,59 @@ def test_spans_point_into_the_original_text(spark, index_chars):
     item, other = prose(1, 30), prose(2, 30)
     shouted = item.upper().replace(" ", " ,\n ")
     texts = [f"😀 é  {shouted} {prose(3)}", f"{prose(4, 300_000)} {other}", prose(5), *ODD_TEXTS]
-    items = benchmark(spark, [(10, item), (10, item), (None, other), (12, None), (13, "one")])
+    items = benchmark(spark, [(10, item), (10, item), (None, other), (12, None), (13, "on")])
     rows = by_key(contamination(documents(spark, texts), items, index_chars=index_chars), "doc_id")
     assert [rows[at].contaminated for at in sorted(rows)] == [True] * 2 + [False] * (len(texts) - 2)
-    ((item_id, start, end, edits),) = rows[0].overlaps
+    ((item_id, start, end, edits, _),) = rows[0].overlaps
     assert (item_id, texts[0][start:end], edits) == (10, shouted.rstrip("."), 0)
-    ((item_id, start, end, edits),) = rows[1].overlaps
+    ((item_id, start, end, edits, _),) = rows[1].overlaps
     assert (item_id, texts[1][start:end], edits) == (None, other.rstrip("."), 0)
 
 
+def test_short_items_match_as_whole_words_and_the_caller_sets_what_goes(spark):
+    chinese = "请问中国历史上第一个统一的王朝是哪个"
+    items = ["Who wrote Ulysses?", f"{chinese}？", "Yes", "yes!", "?!"]
+    texts = ["Quiz: WHO wrote 'Ulysses'", f"他说{chinese}呢", "Oh, yes.", "Eyes who wrote Ulyssess"]
+    docs, items = documents(spark, texts), benchmark(spark, list(enumerate(items)))
+    rows = by_key(contamination(docs, items), "doc_id")
+    assert [rows[at].overlaps for at in range(4)] == [
+        [(0, 6, 24, 0, 17)],
+        [(1, 2, 20, 0, 18)],
+        [(2, 4, 7, 0, 3), (3, 4, 7, 0, 3)],
+        [],
+    ]
+    assert by_key(drop_contaminated(docs, items), "doc_id").keys() == {3}
+    assert by_key(drop_contaminated(docs, items, least_chars=10), "doc_id").keys() == {2, 3}
+
+
+@pytest.mark.parametrize("scan_bytes, scans", [(2**27, 1), (700, 3)])
+def test_all_index_parts_share_a_scan_of_the_corpus(spark, monkeypatch, scan_bytes, scans):
+    monkeypatch.setattr(decontamination, "SCAN_BYTES", scan_bytes)
+    rng, read = random.Random(2), spark.sparkContext.accumulator(0)
+    items = [prose(seed, 14) for seed in range(16)]
+    texts = [prose(50 + at, 5) + corrupted(item, at, rng) for at, item in enumerate(items)]
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    docs, table = docs.mapInArrow(counted, docs.schema), benchmark(spark, list(enumerate(items)))
+    report = contamination(docs, table, index_chars=200)
+    assert read.value == scans * len(texts)
+    found = {(row.doc_id, o.item_id): o.edits for row in report.collect() for o in row.overlaps}
+    assert found and found == brute_overlaps(texts, items, MatchRule())
+
+
+def test_a_tied_alignment_starts_first_and_ends_first(spark):
+    item = "".join(random.Random(7).choices("abcdefghijklmnopqrstuvwxyz", k=80))
+    # At either end, replacing a letter by the digit costs the same as leaving the letter out.
+    docs = documents(spark, [f"11110{item[1:-1]}01111"])
+    report = contamination(docs, benchmark(spark, [(1, item)]))
+    assert report.first().overlaps == [(1, 4, 83, 2, 80)]
+
+
 def test_only_the_leaking_row_of_a_shared_id_goes(spark):
     docs = documents(spark, [(1, prose(1)), (1, prose(2)), (None, prose(1)), (None, prose(3))])
     kept = drop_contaminated(docs, benchmark(spark, [(1, prose(1, 20))]))
