@@ -21,7 +21,8 @@ from funnelfit.plans.staging import staged
 class Detector:
     """A Java pattern whose ``group`` is the secret itself, of at least ``least_chars``.
 
-    ``needs`` is text that every match contains, which saves scanning texts without it.
+    ``needs`` is text that every match contains, which saves scanning texts without it. A pattern
+    ``needs_context`` if ordinary numbers and digests match it too.
     """
 
     kind: str
@@ -29,6 +30,7 @@ class Detector:
     group: int = 0
     least_chars: int = 1
     needs: str = ""
+    needs_context: bool = False
 
 
 BASE_DETECTORS = (
@@ -39,7 +41,7 @@ BASE_DETECTORS = (
         least_chars=12,
     ),
     Detector("access", "AKIA[A-Z0-9]{14,}", needs="AKIA"),
-    Detector("hex", "[0-9a-f]{16,}"),
+    Detector("hex", "[0-9a-f]{16,}", needs_context=True),
 )
 DETECTORS = (
     *BASE_DETECTORS,
@@ -64,6 +66,11 @@ DETECTORS = (
 # A leak that was mirrored widely looks like an example, so by default examples go too.
 MARKERS = {"live": "[SECRET]", "example": "[EXAMPLE]", "placeholder": "[EXAMPLE]"}
 
+# Words that announce a credential, where at most two others follow in the same sentence.
+_ANNOUNCED = (
+    r"(?i)(?:(?:\b|_|api)keys?|secret|token|passw(?:or)?d|pwd|credentials?|\bauth|authorization)"
+    r"(?:[^\p{L}\p{N}.!?]++\p{L}++){0,2}[^\p{L}\p{N}.!?]*+\z"
+)
 # What the authors of manuals write in place of a secret.
 _PLACEHOLDER = "(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxxxx|12345678|abcdefgh"
 _LOOKS_RANDOM = (
@@ -93,8 +100,9 @@ def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
 
     A secret has its ``kind``, the code points ``start`` to ``end`` of the match and
     ``value_start`` to ``value_end`` of the secret in it, its corpus-wide ``n_owners`` and
-    ``n_repositories``, and a ``status``: ``example`` if widely copied, ``placeholder`` if it
-    does not look random, else ``live``.
+    ``n_repositories``, and a ``status``. That is ``bare`` for a number or digest that no document
+    uses as a credential, ``example`` if widely copied, ``placeholder`` if it does not look
+    random, and else ``live``.
 
     A null or empty text has none, and a long one is scanned whole. Repeated rows and null ids
     are each reported, but repeats add no owner or repository. Further columns are ignored, and
@@ -109,7 +117,7 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with each value that ``find_secrets`` reports replaced by its status's marker.
 
-    Values of a status without a marker stay, and rows without a secret do not change.
+    Values of a status without a marker stay, as bare ones do by default. Other rows do not change.
     """
     value = record(start="s.value_start", end="s.value_end", marker=recode("s.status", markers))
     values = f"sort_array(filter(transform(secrets, s -> {value}), s -> s.marker IS NOT NULL))"
@@ -128,7 +136,8 @@ def _secrets_by_document(docs: DataFrame, scan: SecretScan) -> DataFrame:
         f"n_owners >= {scan.example_owners} "
         f"OR n_owners > 1 AND n_repositories >= {scan.example_repositories}"
     )
-    status = first_label({"example": copied, "placeholder": "NOT looks_random"}, "live")
+    doubts = {"bare": "NOT is_credential", "example": copied, "placeholder": "NOT looks_random"}
+    status = first_label(doubts, "live")
     secret = "start, rank, kind, end, value_start, value_end, n_owners, n_repositories, status"
     secrets = (
         candidates.join(join_side(_ownership(candidates), "ownership"), "value_hash")
@@ -140,14 +149,19 @@ def _secrets_by_document(docs: DataFrame, scan: SecretScan) -> DataFrame:
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:
-    """Distinct owners and repositories of each value, counted in steps that spread a common one."""
+    """Distinct owners and repositories of each value, counted in steps that spread a common one.
+
+    A value ``is_credential`` everywhere once one document uses it as such.
+    """
+    announced = named(announced="max(announced)")
     return (
-        candidates.select("value_hash", "owner", "repository")
-        .distinct()
+        candidates.groupBy("value_hash", "owner", "repository")
+        .agg(*announced)
         .groupBy("value_hash", "owner")
-        .count()
+        .agg(*announced, *named(owned="count(*)"))
         .groupBy("value_hash")
-        .agg(*named(n_owners="count(*)", n_repositories="sum(count)"))
+        .agg(*announced, *named(n_owners="count(*)", n_repositories="sum(owned)"))
+        .withColumnRenamed("announced", "is_credential")
     )
 
 
@@ -163,6 +177,7 @@ def _candidates(rank: int, detector: Detector) -> str:
         value_end="value_end",
         value_hash="unhex(sha2(value, 256))",
         looks_random=_LOOKS_RANDOM,
+        announced=f"m.before RLIKE {literal(_ANNOUNCED)}" if detector.needs_context else "true",
     )
     candidate = let(
         f"IF(length(value) >= {detector.least_chars}, {candidate}, NULL)",

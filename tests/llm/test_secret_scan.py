@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import string
+from collections import defaultdict
 
 from funnelfit.llm import frames, queries
 from funnelfit.llm.secret_scan import SecretScan, find_secrets, redact_secrets
@@ -114,3 +115,39 @@ def test_redaction_follows_the_ownership_verdict(spark):
     marked, spared = redact_secrets(docs), redact_secrets(docs, markers={"live": "*"})
     assert {row.text for row in marked.collect()} == {text.format("[EXAMPLE]", "[SECRET]")}
     assert {row.text for row in spared.collect()} == {text.format(copied, "*")}
+
+
+def test_numbers_and_digests_stay_unless_something_uses_them_as_credentials(spark):
+    commit, digest, key, other = (made_up(seed, 40, "0123456789abcdef") for seed in range(4))
+    clean = ["pi is 3.14159265358979323846", "18446744073709551616", f"fixed in commit {commit}"]
+    clean += [f"Keep it secret. {digest}", f"a monkey typed {digest}"]
+    leaks = {key: ["The API key is {}.", "pasted: {}"], other: ["x-auth: {}"]}
+    rows = [(text.format(value), text) for value, texts in leaks.items() for text in texts]
+    docs = documents(spark, [*clean, *(text for text, _ in rows)])
+    redacted = by_key(redact_secrets(docs), "doc_id")
+    expected = [*clean, *(text.format("[SECRET]") for _, text in rows)]
+    assert [redacted[at].text for at in sorted(redacted)] == expected
+    found = dict(find_secrets(docs).collect())
+    for at, text in enumerate(clean):
+        assert [(s.kind, s.start, s.end) for s in found[at]] == brute_spans(text)
+        assert [s.status for s in found[at]] == ["bare"]
+
+
+def test_ownership_matches_sets_of_owners_and_repositories(spark):
+    rng, values = random.Random(4), [made_up(seed, 24) for seed in range(60)]
+    sources = ["ann", "ann", "bo", None]
+    held = [(rng.randrange(4), rng.sample(values, 2), rng.choice(sources)) for _ in range(90)]
+    places = defaultdict(set)
+    for repository, pair, owner in held:
+        for value in pair:
+            places[value].add((owner, repository))
+    rows = [(10 * at + r, "token={} token={}".format(*p), o) for at, (r, p, o) in enumerate(held)]
+    scan = SecretScan(repository="doc_id % 10", example_repositories=4)
+    found, statuses = dict(find_secrets(documents(spark, rows), scan).collect()), set()
+    for (doc_id, _, _), (_, pair, _) in zip(rows, held):
+        for secret, value in zip(found[doc_id], pair, strict=True):
+            owners, repositories = len({owner for owner, _ in places[value]}), len(places[value])
+            status = "example" if owners >= 3 or owners > 1 and repositories >= 4 else "live"
+            assert secret[-3:] == (owners, repositories, status)
+            statuses.add((status, owners))
+    assert statuses == {("live", 1), ("live", 2), ("example", 2), ("example", 3)}
