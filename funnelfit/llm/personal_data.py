@@ -78,7 +78,12 @@ def train_span_classifier(docs: DataFrame, kinds: Sequence[PersonalKind] = KINDS
 
 
 def redact_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
-    """All rows, with each span replaced by its kind, as in ``[EMAIL]``. Nothing else changes."""
+    """All rows, with each span replaced by its kind, as in ``[EMAIL]``. Nothing else changes.
+
+    Null and empty texts stay as they are, and a long one is redacted whole. Spans that overlap take
+    the kind of the first. Repeated rows are each redacted, further columns of any name are passed
+    on, ``n_chars`` is brought up to date, and an empty table stays empty.
+    """
     spans = classifier.spans(_candidates(classifier.kinds))
     return with_text(packed(docs), replaced("row.text", spans, "concat('[', upper(s.kind), ']')"))
 

@@ -77,7 +77,9 @@ def encode(
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Each row's ``doc_id`` and the ``text`` of its ``ids``.
 
-    Null lists and null ids decode to nothing. An id outside the vocabulary is an error.
+    Null lists and null ids decode to nothing. An id outside the vocabulary is an error. Long lists
+    are decoded whole, repeated rows and null ``doc_id`` each get their text, further columns are
+    ignored, and an empty table gives no rows.
     """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

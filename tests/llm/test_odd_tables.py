@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from funnelfit.llm import pieces, quality_rules
+from funnelfit.llm.block_lists import draft_block_list
 from funnelfit.llm.decontamination import contamination
 from funnelfit.llm.html_extraction import extract_main_text
 from funnelfit.llm.language_model import score_documents
-from funnelfit.llm.personal_data import find_personal_data
+from funnelfit.llm.personal_data import (
+    find_personal_data,
+    redact_personal_data,
+    train_span_classifier,
+)
 from funnelfit.llm.quality_classifier import train_quality_model
 from funnelfit.llm.secret_scan import find_secrets
 from funnelfit.llm.simhash import near_duplicates
 from funnelfit.llm.tables import BENCHMARK, DOCUMENTS
-from funnelfit.llm.url_filter import domains_with_terms, judge_urls
+from funnelfit.llm.url_filter import judge_urls
 from funnelfit.sources.store import read_stored
 from tests.llm.support import prose
 from tests.support import assert_same_rows, by_key, frame, lose_executor, write
@@ -33,8 +38,12 @@ OPERATORS = {
     "secrets": find_secrets,
     "language model": score_documents,
     "extraction": extract_main_text,
-    "urls": lambda rows: judge_urls(rows, domains_with_terms(rows)),
+    "urls": lambda rows: judge_urls(rows, draft_block_list(rows)),
     "personal data": find_personal_data,
+    "redaction": lambda rows: redact_personal_data(rows, train_span_classifier(rows)),
+    "decoding": lambda rows: pieces.decode(
+        rows.withColumn("ids", F.array("n_chars")), pieces.load_model(rows.sparkSession)
+    ),
     "classifier": lambda rows: train_quality_model(rows).score(rows),
 }
 # The credential is made up for the test.
@@ -92,10 +101,11 @@ def test_each_stage_takes_odd_rows(spark, data_dir, place, count):
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    long, item = prose(1, 5000), prose(2, 25)
+    long, item = f"{prose(1, 60_000)} pi is 3.14159265358979323846", prose(2, 25)
     texts = [long, f"{long} more", prose(3).upper(), f"{prose(4)} {item}", f"{prose(5)} {SECRET}"]
-    write(tmp_path, DOCUMENTS, list(enumerate([*texts, prose(6), None])))
-    write(tmp_path, BENCHMARK, [(0, item)])
+    short_leak = f"{prose(7)} Who wrote Ulysses?"
+    write(tmp_path, DOCUMENTS, list(enumerate([*texts, prose(6), None, short_leak])))
+    write(tmp_path, BENCHMARK, [(0, item), (1, "Who wrote Ulysses?")])
     result = corpus_pipeline.run(spark, str(tmp_path))
     decoded = by_key(pieces.decode(result, pieces.load_model(spark)), "doc_id")
     assert {doc_id: row.text for doc_id, row in decoded.items()} == {

@@ -4,15 +4,21 @@ Every name, address and number in this file is made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
-from funnelfit.llm import queries
+import pytest
+
+from funnelfit.llm import personal_data, queries
 from funnelfit.llm.personal_data import (
+    SpanClassifier,
     find_personal_data,
     redact_personal_data,
     train_span_classifier,
 )
+from funnelfit.llm.personal_kinds import KINDS, LABELLERS
 from tests.llm.support import ODD_TEXTS, assert_native, documents, prose, table_rows
 from tests.support import by_key
 
@@ -111,3 +117,49 @@ def test_the_report_digests_the_base_spans_and_spares_plain_prose(spark, data_di
         for number in re.finditer(r"\b[0-9]{16}\b", doc["text"]):
             assert f":{number.end()}" in row.spans
         assert row.spans == "" or re.search("[0-9]", doc["text"])
+
+
+def test_training_and_scoring_match_the_same_steps_span_by_span(spark):
+    rng = random.Random(6)
+    leads = ["Dear", "the", "call", "order", "ssn", "ask Mrs.", "version", "mail"]
+    tails = ["Maria Quibo", "Fogu Museum", "Baxo Zudi", "212-555-0147", "123-45-6780", "10.1.2.3"]
+    tails += ["000-12-3456", "900000000000", "ana@gmail.example"]
+    docs = documents(spark, [f"{rng.choice(leads)} {rng.choice(tails)} now" for _ in range(400)])
+    proposed = docs.selectExpr("doc_id", f"inline({personal_data._candidates(KINDS)})").collect()
+    model = train_span_classifier(docs)
+
+    def posterior(span):
+        odds = math.prod((rate / (1 - rate)) ** span[name] for name, rate in accuracy.items())
+        return odds / (1 + odds)
+
+    accuracy = dict.fromkeys(LABELLERS, 0.85)
+    overlapping = [span for span in proposed if sum(span[name] != 0 for name in LABELLERS) > 1]
+    for _ in range(300):
+        agreement = {
+            name: [abs((span[name] < 0) - posterior(span)) for span in overlapping if span[name]]
+            for name in LABELLERS
+        }
+        accuracy = {n: max(0.5, (sum(a) + 3.4) / (len(a) + 4)) for n, a in agreement.items()}
+    assert model.reliabilities == pytest.approx(accuracy, abs=1e-4)
+
+    weights = {(name, None): weight for name, weight in model.vote_weights.items()}
+    weights |= {(n, v): w for n, by in model.category_weights.items() for v, w in by.items()}
+    slopes, accepted = Counter({key: -0.01 * weight for key, weight in weights.items()}), {}
+    for span in proposed:
+        features = {(n, v): span[n] if v is None else span[n] == v for n, v in weights}
+        chance = 1 / (1 + math.exp(-sum(weights[key] * x for key, x in features.items())))
+        label = posterior(span) if any(span[name] for name in LABELLERS) else 0.05
+        slopes.update({key: (label - chance) * x for key, x in features.items()})
+        if span.certain or chance > 0.5:
+            accepted[span.doc_id, span.kind, span.start] = chance
+    assert max(map(abs, slopes.values())) < 0.01
+    found = find_personal_data(docs).selectExpr("doc_id", "inline(spans)").collect()
+    assert {span.doc_id for span in found} == {doc_id for doc_id, _, _ in accepted}
+    for span in found:
+        assert span.probability == pytest.approx(accepted[span.doc_id, span.kind, span.start])
+
+
+def test_a_probability_of_exactly_a_half_is_no_finding(spark):
+    undecided = SpanClassifier(KINDS, {}, dict.fromkeys(LABELLERS, 0.0), {})
+    docs = documents(spark, ["Dear Maria Quibo, mail a@b.example"])
+    assert redact_personal_data(docs, undecided).first().text == "Dear Maria Quibo, mail [EMAIL]"

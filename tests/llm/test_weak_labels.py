@@ -1,13 +1,16 @@
 """Expectation-maximisation recovers planted accuracies, and the scorer matches unseen labels."""
 
+import math
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
-from funnelfit.llm import queries
+from funnelfit.llm import quality_classifier, queries
 from funnelfit.llm.label_model import fit_by_class, fit_symmetric
-from funnelfit.llm.quality_classifier import train_quality_model
+from funnelfit.llm.quality_classifier import HEURISTICS, train_quality_model
 from funnelfit.llm.tables import DOCUMENTS
-from tests.llm.support import ODD_TEXTS, documents, plan_of, table_rows
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, table_rows
 from tests.support import by_key
 
 
@@ -58,3 +61,42 @@ def test_a_model_from_a_sample_scores_other_and_odd_documents(spark, data_dir):
     odd = by_key(model.score(documents(spark, [*ODD_TEXTS, "BUY!! NOW$$$ " * 200_000])), "doc_id")
     assert all(0 <= row.score <= 1 for row in odd.values())
     assert odd[0].score == odd[1].score and not odd[0].kept and not odd[len(ODD_TEXTS)].kept
+
+
+def test_the_model_matches_the_same_steps_document_by_document(spark):
+    # The junk is made up for the test.
+    texts = [prose(seed, 20 + seed) for seed in range(50)] + ["BUY!! NOW$$$ " * 30, "1 2 3 4"]
+    texts += [prose(seed, 30).upper().replace(" ", "!! ") for seed in range(50, 65)]
+    docs = documents(spark, texts)
+    model, rows = train_quality_model(docs), quality_classifier._features(docs, HEURISTICS)
+    rows = rows.selectExpr("*", "xxhash64(words, levels, doc_id) AS place").sort("place").collect()
+
+    def memberships(row):
+        joint = [
+            share * math.prod([1, yes, 1 - yes][vote] for vote, yes in zip(row.votes, approval))
+            for share, approval in zip(model.labellers.shares, model.labellers.approval)
+        ]
+        return [chance / sum(joint) for chance in joint]
+
+    # One more step of expectation-maximisation, on single rows, leaves the estimates as they are.
+    classes = list(map(memberships, rows))
+    for (kind, labeller), approval in np.ndenumerate(model.labellers.approval):
+        votes = [(row.votes[labeller], chances[kind]) for row, chances in zip(rows, classes)]
+        yes, cast = sum(c for vote, c in votes if vote > 0), sum(c for vote, c in votes if vote)
+        assert approval == pytest.approx((yes + 3.4) / (cast + 4), abs=1e-4)
+
+    def features(row):
+        return dict.fromkeys(row.words, len(row.words) ** -0.5) | dict.fromkeys(row.levels, 1)
+
+    def chance(row):
+        return 1 / (1 + math.exp(-sum(weights[at] * x for at, x in features(row).items())))
+
+    weights = defaultdict(float)
+    for update in range(10_000):
+        row, (label, *_) = rows[update % len(rows)], classes[update % len(rows)]
+        step = 0.3 * (1 - update / 10_000) * (label - chance(row))
+        for at, value in features(row).items():
+            weights[at] += step * value
+    scores = {row.doc_id: row.score for row in model.score(docs).collect()}
+    assert scores == pytest.approx({row.doc_id: chance(row) for row in rows}, abs=1e-5)
+    assert by_key(model.score(docs, threshold=scores[0]), "doc_id")[0].kept
