@@ -21,27 +21,47 @@ from funnelfit.sources.store import StoredTable
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts break the rule on length. A very long text is measured whole, a value
+    equal to a threshold passes, and repeated rows share their verdict.
+    """
     return quality_rules.keep_passing(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts form one group, and a very long text is hashed whole. Of rows that tie in
+    their id, such as repeated ones, exactly one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, or all of a short item.
+
+    Null and empty texts stay, and a very long text is searched whole. A passage with exactly the
+    allowed edits is a leak, and repeated rows share their verdict.
+    """
     return decontamination.drop_contaminated(docs, BENCHMARK.load(spark, sf_dir))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and bring ``n_chars`` up to date."""
+    """Replace credentials by a placeholder, and bring ``n_chars`` up to date.
+
+    Plain numbers and digests stay, as do null and empty texts. A very long text is scanned whole,
+    matches that overlap share one placeholder, and repeated rows are each redacted.
+    """
     return secret_scan.redact_secrets(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids with an end id, their byte offsets, and their decoded digest."""
+    """Each document's token ids with an end id, their byte offsets, and their decoded digest.
+
+    A null or empty text is just the end id, and a very long one is encoded whole. Of merges that
+    tie the leftmost goes first, and repeated rows are each encoded.
+    """
     return pieces.encode(docs, pieces.load_model(spark), decoded=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
