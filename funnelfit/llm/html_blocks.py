@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 # What the markup says about a block. Furniture is whatever surrounds an article, and a container
 # is named if it has a class or is a section.
-FURNITURE, ARTICLE, MAIN, TITLE, LINKS, NAMED = 1, 2, 4, 8, 16, 32
+FURNITURE, ARTICLE, MAIN, TITLE, LINKS, NAMED, SUBHEADING, CODE = (2**bit for bit in range(8))
 
 _UNCLOSED = 2**31 - 1
 _WRAPPER_SHARE = 2 / 3
@@ -38,26 +38,36 @@ _BLOCKS = {
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _CLOSED_BY_SIBLING = {"dd", "dt", "li", "td", "th"}
 _FURNITURE_TAGS = {*"aside button dialog footer form header menu nav select svg template".split()}
+_TAG_FLAGS = {"h1": TITLE, "pre": CODE, "code": CODE, **dict.fromkeys(_SUBHEADINGS, SUBHEADING)}
 
-# Words that sites use in class names, ids and roles for what surrounds an article.
-_FURNITURE_WORDS = {
+# Class names that sites give to what surrounds an article.
+_FURNITURE_NAMES = {
     *"ad ads advert adverts advertisement advertising banner promo sponsor sponsored".split(),
     *"breadcrumb breadcrumbs menu nav navbar navigation pager pagination search toolbar".split(),
-    *"contentinfo foot footer header masthead topbar".split(),
-    *"aside complementary recommended related share sharing side sidebar social widget".split(),
-    *"alert consent cookie cookies dialog modal newsletter notice popup signup subscribe".split(),
-    *"comment comments discussion replies reply respond".split(),
+    *"foot footer header masthead topbar".split(),
+    *"aside recommended related share sharing side sidebar social widget".split(),
+    *"consent cookie cookies dialog modal newsletter notice popup signup subscribe".split(),
+    *"comment comments replies reply respond".split(),
 }
+# Words of layout, which leave a name such as site-footer or share-bar with the same meaning.
+_LAYOUT_WORDS = {
+    *"bottom global left main page primary right secondary site sticky top".split(),
+    *"area bar block box buttons container form item links list panel posts section".split(),
+    *"slot unit wrap wrapper".split(),
+}
+# An id often spells a heading of the article, so only these count, and only whole.
+_FURNITURE_IDS = {
+    *"ad ads breadcrumbs comments cookie-banner cookie-notice disqus_thread footer header".split(),
+    *"masthead menu nav navbar respond sidebar".split(),
+}
+_FURNITURE_ROLES = {*"banner complementary contentinfo dialog navigation search".split()}
 # Headings that open a part for comments or teasers, in English, German, French and Spanish.
 _FURNITURE_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*"
-    r"|leave a (comment|reply)|related( \w+)?",
+    r"(\d+ |reader )?(comments|kommentare|commentaires|comentarios)[\W\d]*"
+    r"|\d+ (comment|replies|responses|kommentar|commentaire|comentario)"
+    r"|leave a (comment|reply)|related (articles|posts|stories)",
     re.IGNORECASE,
 )
-# Names such as has-sidebar and comments-open describe the content instead.
-_DESCRIBING_NAME = re.compile(
-    r"\b(?:has|with|no|tag|category)[-_]\S*|\b[a-z]++-(?:open|closed|enabled|free)\b"
-)
 
 
 class Block(NamedTuple):
@@ -212,7 +222,7 @@ class _Page:
         element = _Element(
             tag,
             len(self._open) if tag in _BLOCKS else parent.block_depth,
-            parent.flags | (LINKS if "href" in values else TITLE if tag == "h1" else 0),
+            parent.flags | (LINKS if "href" in values else _TAG_FLAGS.get(tag, 0)),
             parent.slot,
             parent.container,
             parent.blocks_before,
@@ -230,7 +240,7 @@ class _Page:
         if tag == "main" or values.get("role") == "main":
             element.flags |= MAIN
             _Region(parent.furniture).mark_content()
-        elif is_comment or tag in _FURNITURE_TAGS or values and _named_as_furniture(tag, values):
+        elif is_comment or tag in _FURNITURE_TAGS or values and _marked_apart(element, values):
             self._make_furniture(element)
         elif tag == "article":
             element.article = _Region(parent.furniture)
@@ -240,10 +250,20 @@ class _Page:
         return element
 
 
-def _named_as_furniture(tag: str, values: dict[str, str]) -> bool:
-    if tag in ("html", "body", "h1"):
+def _marked_apart(element: _Element, values: dict[str, str]) -> bool:
+    """Whether attributes hide an element or name it as furniture, which no heading or code is."""
+    if element.tag in ("html", "body", "h1"):
         return False
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    return not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _DESCRIBING_NAME.sub("", names)))
+    return not element.flags & (SUBHEADING | CODE) and (
+        values.get("role") in _FURNITURE_ROLES
+        or values.get("id") in _FURNITURE_IDS
+        or any(map(_is_furniture_name, values.get("class", "").split()))
+    )
+
+
+def _is_furniture_name(name: str) -> bool:
+    """Whether a whole class name says nothing else, as topic-social-media and has-sidebar do."""
+    words = set(re.findall(r"[^\W\d_]+", name)) - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_NAMES

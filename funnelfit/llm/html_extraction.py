@@ -1,74 +1,85 @@
 """The main text of web pages: what is left once the text that their host repeats is taken out.
 
-A host's distinct pages are dealt into shards, and each shard's suffix array counts the pages of all
-its windows of tokens. The counts are dealt by window into as many buckets as the host has shards,
-so a bucket is about as large as a shard's counts, however large the host. Each bucket sums them and
-returns the repeats to just the shards that hold them. The text is shuffled once, and both passes
-read that shuffle. A host that fits one shard needs only the last.
+Distinct pages are parsed where they lie and dealt into shards of a few megabytes, each host into as
+few as will hold it. A shard's suffix array counts the pages of its long substrings, and the count
+exchange returns their totals over the whole host, however large. The visible text is shuffled
+once, compressed, and both passes read that shuffle.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import named
-from funnelfit.llm.batches import slabs
-from funnelfit.llm.frames import join_side
-from funnelfit.llm.html_blocks import (
-    ARTICLE,
-    FURNITURE,
-    LINKS,
-    MAIN,
-    NAMED,
-    TITLE,
-    Block,
-    page_blocks,
+from funnelfit.llm.batches import scrambled, slabs, word_hashes
+from funnelfit.llm.boilerplate import BoilerplateRule, kept_blocks
+from funnelfit.llm.count_exchange import (
+    QUESTION_SCHEMA,
+    Exchange,
+    KeyRuns,
+    dealt,
+    tasks_for,
+    totals_of,
 )
+from funnelfit.llm.frames import join_side
+from funnelfit.llm.html_blocks import Block, page_blocks
 from funnelfit.llm.suffix_array import PageStream
 from funnelfit.llm.urls import HOST
-from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.staging import staged
 
-SHARD_PAGES = 256
+SHARD_PAGES = 4096
 SHARD_BYTES = 8 * 2**20
 
-_REPEATED_WEIGHT = 0.01
-_SHARD = ("site", "shard")
+_LEAST_SHARD_BYTES = 2**19
+# A host fills at most this share of a shard, so that the hosts which meet in one even out.
+_HOST_SHARE = 1 / 8
 # Among billions of pages some hashes collide, so copies must agree in their id too.
 _ROW_KEY = "struct(page_id, page_key) AS row_key"
-_SITE = ["site", "shards", "site_pages"]
-_SITE_SCHEMA = "site bigint, shards int, site_pages bigint"
-_PAGE_SCHEMA = f"page_key bigint, page_id bigint, url string, {_SITE_SCHEMA}, shard int"
-_COUNT_SCHEMA = f"{_SITE_SCHEMA}, shard int, bucket int, windows array<bigint>, pages array<bigint>"
-_TEXT_SCHEMA = "page_key bigint, page_id bigint, url string, text string, n_repeated_blocks bigint"
-_BLOCKS_SCHEMA = ", ".join(["text array<string>", *(f"{f} array<int>" for f in Block._fields[1:])])
+_PAGE_SCHEMA = "page_key bigint, page_id bigint, url string"
+_BLOCKS_SCHEMA = f"{_PAGE_SCHEMA}, site bigint, shard bigint, blocks binary"
+_TEXT_SCHEMA = f"{_PAGE_SCHEMA}, text string, n_repeated_blocks bigint"
 _BLOCK_TYPES = dict.fromkeys(Block._fields, pa.int32()) | {"text": pa.string()}
 
 
-@dataclass(frozen=True)
-class BoilerplateRule:
-    """Which repeats are boilerplate.
+class _Shard:
+    """Some pages' blocks, and the ``keys`` whose totals over all shards decide about them.
 
-    A repeat has ``least_tokens``, counting two marks per block, and is on two pages of its host,
-    whatever the host's size, unless a ``least_share`` of them is asked for too. Articles quote each
-    other, so their own paragraphs go only if they are on ``template_share`` of the pages. Where the
-    markup declares the article, those must also be ``template_pages`` in number.
+    These are the windows of the stream, then each block's text on its host, then on any host.
     """
 
-    least_tokens: int = 6
-    least_share: float = 0.0
-    template_share: float = 0.8
-    template_pages: int = 5
-
-    def repeat_pages(self, site_pages: int) -> float:
-        """On how many pages of a host of that size a repeat must be."""
-        return max(2, round(self.least_share * site_pages, 9))
+    def __init__(self, pages: pa.Table, rule: BoilerplateRule) -> None:
+        blocks = [pickle.loads(zstandard.decompress(page)) for page in pages["blocks"].to_pylist()]
+        blocks = pa.array(blocks, pa.list_(pa.struct(_BLOCK_TYPES)))
+        self._rule, self._bounds, self._blocks = rule, blocks.offsets.to_numpy(), blocks.values
+        texts, sites = self._blocks.field("text"), pages["site"].to_numpy()
+        by_page = pa.ListArray.from_arrays(blocks.offsets, texts)
+        self._stream = PageStream(by_page, sites, rule.least_bytes)
+        anywhere = word_hashes(texts)
+        on_host = scrambled(anywhere + sites.view(np.uint64).repeat(np.diff(self._bounds)))
+        self.keys = KeyRuns(np.concatenate([self._stream.windows, on_host, anywhere]))
+        self.counts = np.append(self._stream.pages, np.ones(2 * len(texts), np.int64))
+
+    def extract(self, totals: np.ndarray) -> dict[str, pa.Array]:
+        """Each page's main text and number of repeated blocks."""
+        of_windows, of_blocks = np.split(totals, [len(self._stream.windows)])
+        spread = self._stream.block_cover(of_windows * (of_windows >= self._rule.least_pages))
+        in_house = np.equal(*of_blocks.reshape(2, len(spread)))
+        columns = [field.to_numpy(zero_copy_only=False) for field in self._blocks.flatten()]
+        texts, repeated = [], []
+        for page in (slice(*bounds) for bounds in pairwise(self._bounds)):
+            blocks = Block(*(column[page] for column in columns))
+            kept = kept_blocks(blocks, spread[page], in_house[page], self._rule)
+            texts.append(" ".join(blocks.text[kept]))
+            repeated.append(np.count_nonzero(spread[page]))
+        return {"text": pa.array(texts, pa.string()), "n_repeated_blocks": pa.array(repeated)}
 
 
 def extract_main_text(
@@ -80,83 +91,51 @@ def extract_main_text(
     """Each row's ``page_id``, ``url``, main ``text`` and ``n_repeated_blocks``.
 
     A block goes if most of it is repeated more widely than the page's article, so copies of an
-    article keep it. Adverts and comments do not repeat, so a check of the markup follows. The kept
-    blocks are joined by spaces. Where two places tie as the article, the earlier one is taken.
-    ``shard_pages`` and ``shard_bytes`` of HTML size a task's memory and change no result.
+    article keep it; ``rule`` tells quotations from boilerplate. The markup settles what does not
+    repeat, such as adverts and comments. The kept blocks are joined by spaces. Where two places
+    tie as the article, the same one is taken on every page of that layout. ``shard_pages`` and
+    ``shard_bytes`` of HTML size a task's memory and change no result.
 
     A null or empty page has an empty text, and a long one is read whole. A page without a host is
     compared with no other. Repeated rows count once and are each returned, null ids are carried,
     further columns are ignored, and an empty table gives no rows.
     """
-
-    def stream(shard: pa.Table) -> PageStream:
-        blocks, keys = shard["text"].combine_chunks(), shard["page_key"].to_numpy()
-        return PageStream(blocks, keys, rule.least_tokens)
-
-    def is_whole_host(shard: pa.Table) -> bool:
-        return shard["shards"][0].as_py() == 1
-
-    def count(shard: pa.Table) -> pa.Table:
-        windows = on_pages = np.empty(0, np.int64)
-        if not is_whole_host(shard):
-            windows, on_pages = stream(shard).repeats(least_pages=1)
-        buckets = (windows % shard["shards"][0].as_py()).astype(np.int32)
-        order, (used, sizes) = buckets.argsort(), np.unique(buckets, return_counts=True)
-        rows = shard.select([*_SITE, "shard"]).take(np.zeros_like(used))
-        rows = rows.append_column("bucket", [used])
-        return _with_counts(rows, sizes, windows[order], on_pages[order])
-
-    def total(bucket: pa.Table) -> pa.Table:
-        windows = _flat(bucket["windows"])
-        _, which = np.unique(windows, return_inverse=True)
-        on_pages = np.bincount(which, _flat(bucket["pages"])).astype(np.int64)[which]
-        common = on_pages >= rule.repeat_pages(bucket["site_pages"][0].as_py())
-        owners = bucket["windows"].combine_chunks().value_parent_indices().to_numpy()
-        sizes = np.bincount(owners[common], minlength=len(bucket))
-        rows = bucket.drop_columns(["windows", "pages"])
-        return _with_counts(rows, sizes, windows[common], on_pages[common])
-
-    def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        texts, repeated = [], []
-        if len(shard):
-            tokens = stream(shard)
-            if is_whole_host(shard):
-                windows, on_pages = tokens.repeats(rule.repeat_pages(tokens.n_pages))
-                site_pages = tokens.n_pages
-            else:
-                windows, on_pages = _flat(repeats["windows"]), _flat(repeats["pages"])
-                site_pages = shard["site_pages"][0].as_py()
-            spread = tokens.block_cover(windows, on_pages)
-            columns = [_flat(shard[name]) for name in Block._fields]
-            for page in (slice(*bounds) for bounds in pairwise(tokens.block_bounds)):
-                blocks = Block(*(column[page] for column in columns))
-                kept = _kept(blocks, tokens.block_words[page], spread[page], site_pages, rule)
-                texts.append(" ".join(blocks.text[kept]))
-                repeated.append(np.count_nonzero(spread[page]))
-        return (
-            shard.select(["page_key", "page_id", "url"])
-            .append_column("text", pa.array(texts, pa.string()))
-            .append_column("n_repeated_blocks", pa.array(repeated, pa.int64()))
-        )
-
     keyed = _keyed(pages)
     sizes = keyed.groupBy("site", "row_key").agg(*named(bytes="max(bytes)", copies="count(*)"))
-    sizes = staged(sizes, "page-sizes")
+    load = f"greatest(1 / {shard_pages}, least(1, bytes / {shard_bytes})) AS load"
+    sizes = staged(sizes.selectExpr("*", load), "page-sizes")
+    totals = sizes.selectExpr("sum(load)", "sum(bytes)", "count_if(copies > 1)").first()
+    total_load, total_bytes, n_copied = (total or 0 for total in totals)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(1, math.ceil(total_load), min(cores, total_bytes // _LEAST_SHARD_BYTES))
     copied = sizes.where("copies > 1").select("row_key")
-    has_copies = not copied.isEmpty()
-    distinct = _once_each(keyed, copied) if has_copies else keyed
-    hosts = _large_hosts(sizes, shard_pages, shard_bytes)
-    shards = _sharded_blocks(distinct, hosts).groupBy(*_SHARD)
-
-    counts = shards.applyInArrow(count, _COUNT_SCHEMA)
-    repeats = counts.groupBy("site", "bucket").applyInArrow(total, _COUNT_SCHEMA)
-    found = shards.cogroup(repeats.groupBy(*_SHARD)).applyInArrow(extract, _TEXT_SCHEMA)
-    if has_copies:
+    distinct = _once_each(keyed, copied) if n_copied else keyed
+    found = _main_texts(_sharded_blocks(distinct, sizes, n_shards), n_shards, rule)
+    if n_copied:
         found = staged(found.selectExpr("*", _ROW_KEY), "main-texts")
         found = keyed.select("row_key").join(found, "row_key")
     return found.drop("page_key", "row_key")
 
 
+def _main_texts(blocks: DataFrame, n_shards: int, rule: BoilerplateRule) -> DataFrame:
+    exchange, tasks = Exchange.over(n_shards), tasks_for(blocks, n_shards)
+
+    def ask(pages: pa.Table) -> pa.Table:
+        shard = _Shard(pages, rule)
+        return exchange.ask(pages["shard"][0].as_py(), shard.keys, shard.counts)
+
+    def extract(pages: pa.Table, answers: pa.Table) -> pa.Table:
+        shard, found = _Shard(pages, rule), pages.select(["page_key", "page_id", "url"])
+        for name, column in shard.extract(totals_of(shard.keys, answers)).items():
+            found = found.append_column(name, column)
+        return found
+
+    shards = dealt(blocks, "shard", tasks, "shard")
+    answers = exchange.answered(shards.applyInArrow(ask, QUESTION_SCHEMA))
+    answers = dealt(answers, "sender", tasks, "sender")
+    return shards.cogroup(answers).applyInArrow(extract, _TEXT_SCHEMA)
+
+
 def _keyed(pages: DataFrame) -> DataFrame:
     """The pages with a ``site`` for their host, and a ``row_key`` that only equal rows share."""
     # A hash skips null arguments, so it is told which they are.
@@ -178,102 +157,21 @@ def _once_each(keyed: DataFrame, copied: DataFrame) -> DataFrame:
     return keyed.join(copied, "row_key", "anti").unionByName(firsts)
 
 
-def _large_hosts(sizes: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
-    needed = f"ceil(greatest(count(*) / {shard_pages}, sum(bytes) / {shard_bytes}))"
-    totals = named(shards=f"int(least(count(*), {needed}))", site_pages="count(*)")
-    return join_side(sizes.groupBy("site").agg(*totals).where("shards > 1"), "large-hosts")
-
-
-def _sharded_blocks(distinct: DataFrame, large_hosts: DataFrame) -> DataFrame:
+def _sharded_blocks(distinct: DataFrame, sizes: DataFrame, n_shards: int) -> DataFrame:
+    """The parsed pages. A host's ``shard`` numbers are consecutive, and start from its hash."""
+    width = f"least({n_shards}, ceil(sum(load) / {_HOST_SHARE}))"
+    large_hosts = sizes.groupBy("site").agg(*named(width=width)).where("width > 1")
+    shard = f"pmod(pmod(site, {n_shards}) + pmod(page_key, coalesce(width, 1)), {n_shards})"
     return (
-        distinct.join(large_hosts, "site", "left")
-        .fillna({"shards": 1})
-        .selectExpr("*", "int(pmod(page_key, shards)) AS shard")
-        .select("page_key", "page_id", "url", *_SITE, "shard", "html")
-        .mapInArrow(_split_pages, f"{_PAGE_SCHEMA}, {_BLOCKS_SCHEMA}")
+        distinct.join(join_side(large_hosts, "large-hosts"), "site", "left")
+        .selectExpr("page_key", "page_id", "url", "site", f"{shard} AS shard", "html")
+        .mapInArrow(_split_pages, _BLOCKS_SCHEMA)
     )
 
 
 def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block_type = pa.list_(pa.struct(_BLOCK_TYPES))
+    compress = zstandard.ZstdCompressor().compress
     for slab in slabs(batches, "html"):
-        blocks = pa.array([page_blocks(page) for page in slab["html"].to_pylist()], block_type)
-        for name in _BLOCK_TYPES:
-            lists = pa.ListArray.from_arrays(blocks.offsets, blocks.values.field(name))
-            slab = slab.append_column(name, lists)
-        yield slab.drop_columns("html")
-
-
-def _with_counts(
-    rows: pa.Table, sizes: np.ndarray, windows: np.ndarray, pages: np.ndarray
-) -> pa.Table:
-    """The rows that get any windows, with them in lists, which shuffle far cheaper than rows."""
-    offsets = np.append(0, sizes.cumsum()).astype(np.int32)
-    for name, values in {"windows": windows, "pages": pages}.items():
-        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values))
-    return rows.filter(sizes > 0)
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
-
-def _kept(
-    blocks: Block, words: np.ndarray, spread: np.ndarray, site_pages: int, rule: BoilerplateRule
-) -> np.ndarray:
-    """Which of a page's blocks stay, given as arrays with the pages that each is repeated on."""
-    allowed = blocks.flags & FURNITURE == 0
-    declared = next((zone for zone in (ARTICLE, MAIN) if (blocks.flags[allowed] & zone).any()), 0)
-    allowed &= blocks.flags & declared == declared
-    if not allowed.any():
-        return allowed
-    links, title = blocks.flags & LINKS > 0, blocks.flags & TITLE > 0
-    own_words = words * allowed * (_REPEATED_WEIGHT + ~links * (1 - spread / site_pages))
-    body = allowed & _body(blocks, own_words)
-    repeated = spread > _weighted_median(spread[body], own_words[body])
-
-    least_pages = max(rule.template_share * site_pages, rule.template_pages * (declared == ARTICLE))
-    quoted = (body | title) & (spread < least_pages)
-    in_prose = title | body & ~repeated & (declared == ARTICLE)
-    kept = allowed & (~repeated | quoted) & (~links | in_prose)
-    if declared == ARTICLE or not (kept & body).any():
-        return kept
-    return _around_body(blocks, words, kept, kept & body, kept & title)
-
-
-def _body(blocks: Block, weights: np.ndarray) -> np.ndarray:
-    """The article's own blocks: those of the slot with the greatest weight.
-
-    Containers count squared, so one long text beats many comments. Nameless containers share a
-    slot by chance, so of those only the ones with half the weight of the heaviest belong.
-    """
-    _, slots = np.unique(blocks.slot, return_inverse=True)
-    _, containers = np.unique(slots << 32 | blocks.container, return_inverse=True)
-    of_container = np.bincount(containers, weights)[containers]
-    in_slot = slots == slots[np.bincount(slots, weights * of_container)[slots].argmax()]
-    heavy = 2 * of_container >= of_container[in_slot].max()
-    return in_slot & (heavy | (blocks.flags & NAMED > 0))
-
-
-def _around_body(
-    blocks: Block, words: np.ndarray, kept: np.ndarray, body: np.ndarray, title: np.ndarray
-) -> np.ndarray:
-    """The unique runs that belong to an article which the markup does not declare.
-
-    Runs beyond the boilerplate before and after it are teasers or comments. So is what lies
-    outside its container, unless that is most of the text and the container has no title.
-    """
-    places, runs = np.arange(len(kept)), np.cumsum(~kept)
-    first, last = places[body | title][[0, -1]]
-    attached = kept & (runs >= runs[first]) & (runs <= runs[last])
-    lowest, beyond = blocks.container[body].min(), blocks.container_end[body].max()
-    nested = (blocks.container >= lowest) & (blocks.container < beyond)
-    close = attached & (nested | (places >= first) & (places <= last))
-    is_whole = (body & title).any() or 2 * words[close].sum() >= words[attached].sum()
-    return close if is_whole else attached
-
-
-def _weighted_median(values: np.ndarray, weights: np.ndarray) -> int:
-    order = values.argsort()
-    totals = weights[order].cumsum()
-    return values[order[totals.searchsorted(totals[-1] / 2)]]
+        parsed = (list(map(tuple, page_blocks(page))) for page in slab["html"].to_pylist())
+        blocks = pa.array([compress(pickle.dumps(page)) for page in parsed], pa.binary())
+        yield slab.drop_columns("html").append_column("blocks", blocks)

@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 
 from funnelfit.llm.batches import run_starts, scrambled, word_hashes
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+PHRASE_END = "[.!?:;|·•–—] |[。！？]"
+# What a mark between blocks and a short phrase count for, so that any whole block is long.
+MARK_BYTES, LEAST_PHRASE_BYTES = 16, 8
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
@@ -34,64 +36,73 @@ def common_prefixes(tokens: np.ndarray, order: np.ndarray, depth: int) -> np.nda
 
 
 class PageStream:
-    """Pages as one stream: each block's words between two marks, and each page's own end mark.
+    """Pages as one stream: each block's phrases between marks, and an end that no page shares.
 
-    A substring of at least ``length`` tokens repeats wherever all its windows of that length do,
-    so repeats are named by the hashes of their windows, which mean the same in every stream.
+    Tokens of different hosts differ, so every host has its own stretch of repeats. A substring is
+    long from ``least_bytes``, and a window is a long one that would not be without its first token,
+    or without its last. Each token of a long substring lies in a window inside it, so the windows
+    tell all that repeats. Their hashes, ``windows``, mean the same in every stream, and ``pages``
+    counts the pages of this one that have each.
     """
 
-    def __init__(self, blocks: pa.ListArray, page_keys: np.ndarray, length: int) -> None:
-        split = pc.split_pattern(blocks.flatten(), " ")
-        words = split.flatten().dictionary_encode()
-        self.block_words = split.value_lengths().to_numpy()
-        self.block_bounds = np.append(0, np.cumsum(blocks.value_lengths()))
-        word_bounds = np.append(0, np.cumsum(self.block_words))
-        numbers, n_codes = np.arange(len(blocks)), len(words.dictionary)
-
-        marks_before = 2 * np.arange(len(split)) + 1 + numbers.repeat(np.diff(self.block_bounds))
-        self._word_places = np.arange(len(words)) + marks_before.repeat(self.block_words)
-        page_ends = word_bounds[self.block_bounds[1:]] + 2 * self.block_bounds[1:] + numbers
-        self._tokens = np.full(page_ends[-1] + 1, n_codes)
-        self._tokens[self._word_places] = words.indices.to_numpy()
-        self._tokens[page_ends] = n_codes + 1 + numbers
-
-        distinct, pages = np.unique(page_keys, return_inverse=True)
-        self.n_pages, self._length = len(distinct), length
-        self._pages = pages.repeat(np.diff(page_ends, prepend=-1))
-        marks = scrambled(np.append(1, page_keys).view(np.uint64))
-        hashes = np.append(word_hashes(words.dictionary), marks)[self._tokens]
-        self._windows = hashes
-        for at in range(1, length):
-            self._windows = self._windows * _ODD_MULTIPLIER + _shifted(hashes, at)
-        self._windows = self._windows.view(np.int64)
-
-    def repeats(self, least_pages: float) -> tuple[np.ndarray, np.ndarray]:
-        """The windows on at least that number of the distinct pages, and their pages."""
-        order = suffix_array(self._tokens, self._length)
-        opens_interval = common_prefixes(self._tokens, order, self._length) < self._length
-        firsts = order[opens_interval]
-        pages = self._distinct_pages(np.cumsum(opens_interval) - 1, order, len(firsts))
-        common = pages >= least_pages
-        return self._windows[firsts[common]], pages[common]
-
-    def block_cover(self, windows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """For each block, the greatest value with which some windows cover most of its words."""
-        places, which = self._occurrences(windows)
-        cover = np.zeros(len(self._tokens) + self._length, np.int64)
-        for at in range(self._length):
-            cover[places + at] = np.maximum(cover[places + at], values[which])
-        span = cover.max() + 1
-        blocks = np.arange(len(self.block_words)).repeat(self.block_words)
-        ordered = np.sort(blocks * span + cover[self._word_places], kind="stable")
-        return ordered[np.cumsum(self.block_words) - 1 - self.block_words // 2] % span
-
-    def _occurrences(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        which = pc.index_in(self._windows, pa.array(windows)).fill_null(-1).to_numpy()
-        return np.flatnonzero(which >= 0), which[which >= 0].astype(np.int64)
-
-    def _distinct_pages(self, groups: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
-        pairs = np.sort(groups * self.n_pages + self._pages[places], kind="stable")
-        return np.bincount(pairs[run_starts(pairs)] // self.n_pages, minlength=count)
+    def __init__(self, blocks: pa.ListArray, sites: np.ndarray, least_bytes: int) -> None:
+        split = pc.split_pattern_regex(blocks.flatten(), PHRASE_END)
+        phrases, numbers = split.flatten(), np.arange(len(blocks))
+        page_of_block = numbers.repeat(blocks.value_lengths().to_numpy())
+        self._blocks = np.arange(len(split)).repeat(split.value_lengths().to_numpy())
+        self._bytes = np.maximum(pc.binary_length(phrases).to_numpy(), LEAST_PHRASE_BYTES)
+        page_of_phrase = page_of_block[self._blocks]
+        self._places = np.arange(len(phrases)) + self._blocks + 2 * page_of_phrase + 1
+
+        sizes = 2 + np.bincount(np.append(page_of_block, page_of_phrase), minlength=len(blocks))
+        pages, ends = numbers.repeat(sizes), np.cumsum(sizes) - 1
+        hashes, weights = np.zeros(len(pages), np.uint64), np.full(len(pages), MARK_BYTES)
+        hashes[self._places], weights[self._places] = word_hashes(phrases), self._bytes
+        hashes = scrambled(hashes ^ sites.view(np.uint64)[pages])
+        _, tokens = np.unique(hashes, return_inverse=True)
+        tokens[ends] = len(tokens) + numbers
+        room = ends[pages] - np.arange(len(tokens))
+        self._find_windows(tokens, hashes, weights, pages, room, least_bytes)
+
+    def block_cover(self, values: np.ndarray) -> np.ndarray:
+        """Given a value per window, the greatest with which windows cover most of each block."""
+        cover = np.zeros(self._size, np.int64)
+        for length, starts, which in self._occurrences:
+            for at in range(length):
+                cover[starts + at] = np.maximum(cover[starts + at], values[which])
+        cover = cover[self._places]
+        order = np.lexsort([-cover, self._blocks])
+        sizes = np.bincount(self._blocks, self._bytes)
+        middles = np.cumsum(sizes) - sizes / 2
+        return cover[order[np.searchsorted(np.cumsum(self._bytes[order]), middles, "right")]]
+
+    def _find_windows(
+        self,
+        tokens: np.ndarray,
+        hashes: np.ndarray,
+        weights: np.ndarray,
+        pages: np.ndarray,
+        room: np.ndarray,
+        least_bytes: int,
+    ) -> None:
+        """Equal windows are neighbours in the suffix array, sharing a prefix of their length."""
+        depth = -(-least_bytes // LEAST_PHRASE_BYTES)
+        order = suffix_array(tokens, depth)
+        shared = common_prefixes(tokens, order, depth)
+        self._size, self._occurrences, keys, counts = len(tokens), [], [], []
+        rolled, total = np.zeros_like(hashes), np.zeros_like(weights)
+        for length in range(1, depth + 1):
+            rolled = scrambled(rolled) ^ _shifted(hashes, length - 1)
+            total += (last := _shifted(weights, length - 1))
+            is_window = (total >= least_bytes) & (total - np.maximum(weights, last) < least_bytes)
+            ranks = np.flatnonzero((is_window & (room >= length))[order])
+            opens = run_starts(np.cumsum(shared < length)[ranks])
+            starts, which = order[ranks], np.cumsum(opens) - 1
+            self._occurrences.append((length, starts, which + sum(map(len, keys))))
+            keys.append(rolled[starts[opens]])
+            sightings = np.sort(which << 32 | pages[starts])
+            counts.append(np.bincount(sightings[run_starts(sightings)] >> 32))
+        self.windows, self.pages = np.concatenate(keys), np.concatenate(counts)
 
 
 def _shifted(values: np.ndarray, step: int) -> np.ndarray:

@@ -3,18 +3,21 @@
 import html
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from os.path import commonprefix
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from funnelfit.llm import html_extraction, queries
+from funnelfit.llm import count_exchange, html_extraction, queries
+from funnelfit.llm.boilerplate import BoilerplateRule
 from funnelfit.llm.html_blocks import FURNITURE, page_blocks
-from funnelfit.llm.html_extraction import BoilerplateRule, extract_main_text
-from funnelfit.llm.suffix_array import common_prefixes, suffix_array
+from funnelfit.llm.html_extraction import extract_main_text
+from funnelfit.llm.suffix_array import PageStream, common_prefixes, suffix_array
 from tests.llm.support import plan_of, prose, table_rows
 from tests.support import by_key
 
@@ -38,6 +41,61 @@ def test_suffixes_and_common_prefixes_match_sorting(tokens, depth):
     assert common_prefixes(np.array(tokens), order, depth).tolist() == shared
 
 
+def brute_spread(sites, page_blocks, least_bytes=40):
+    """For each block, the most pages that long substrings covering over half of it are on."""
+    streams, holders = [], defaultdict(set)
+    for site, blocks in zip(sites, page_blocks):
+        tokens = [(None, None, 16)]
+        for number, block in enumerate(blocks):
+            tokens += [(number, part, max(len(part), 8)) for part in block.split(". ")]
+            tokens.append((None, None, 16))
+        spans = {
+            (at, end): (site, *(token[1] for token in tokens[at:end]))
+            for at in range(len(tokens))
+            for end in range(at + 1, len(tokens) + 1)
+            if sum(token[2] for token in tokens[at:end]) >= least_bytes
+        }
+        for substring in spans.values():
+            holders[substring].add(len(streams))
+        streams.append((tokens, spans))
+    for tokens, spans in streams:
+        covers = defaultdict(list)
+        for place, (block, _, size) in enumerate(tokens):
+            over = (len(holders[s]) for (at, end), s in spans.items() if at <= place < end)
+            covers[block] += [max(over, default=0)] * size
+        del covers[None]
+        yield [sorted(cover, reverse=True)[len(cover) // 2] for cover in covers.values()]
+
+
+PHRASES = st.sampled_from(["a", "b", "c" * 11, "d" * 25, "e" * 45])
+BLOCKS = st.lists(st.lists(PHRASES, min_size=1, max_size=5).map(". ".join), max_size=3)
+
+
+@given(st.lists(st.tuples(st.integers(1, 2), BLOCKS), min_size=1, max_size=6), st.integers(1, 70))
+def test_the_cover_matches_a_search_of_all_substrings(rows, least_bytes):
+    sites, blocks = zip(*rows)
+    stream = PageStream(pa.array(blocks, pa.list_(pa.string())), np.array(sites), least_bytes)
+    expected = [pages for page in brute_spread(sites, blocks, least_bytes) for pages in page]
+    assert stream.block_cover(stream.pages).tolist() == expected
+
+
+@pytest.mark.parametrize("fan_out", [3, 1024])
+def test_removal_matches_a_search_of_all_substrings(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(count_exchange, "FAN_OUT", fan_out)
+    rng, sites = random.Random(1), [at % 3 for at in range(60)]
+    phrases = [prose(seed, rng.randint(1, 9))[:-1] for seed in range(90)]
+    extras = [[". ".join(rng.choices(phrases, k=n)) for n in (1, 2, 4)] for _ in sites]
+    blocks = [[prose(500 + at, 110), *extra] for at, extra in enumerate(extras)]
+    page = "<article><p>{}</p><div class=a>{}</div><div class=b>{}</div><div class=c>{}</div>"
+    rows = [(f"http://{site}.example/", page.format(*texts)) for site, texts in zip(sites, blocks)]
+    kept = [
+        [text for text, on_pages in zip(texts, spread) if on_pages < 2]
+        for texts, spread in zip(blocks, brute_spread(sites, blocks))
+    ]
+    assert {1, 2, 3} <= set(map(len, kept))
+    assert extracted(spark, rows, shard_pages=4) == [" ".join(texts) for texts in kept]
+
+
 @pytest.mark.parametrize(
     "source, expected",
     [
@@ -92,13 +150,13 @@ def test_repeats_alone_find_the_boilerplate_however_a_host_is_split(spark, split
 
 
 @pytest.mark.parametrize("shard_pages", [25, 60, 256])
-def test_a_block_repeats_exactly_from_the_least_share_of_its_host(spark, shard_pages):
+def test_a_block_repeats_exactly_from_the_least_number_of_pages(spark, shard_pages):
     rng, blocks = random.Random(3), [[] for _ in range(200)]
     for spread in [2, 19, 20, 21, 38, 39, 40, 41, 42, 120]:
         for page in rng.sample(blocks, spread):
             page.append(spread)
     rows = [("http://a.example/", "".join(f"<p>{prose(n, 20)}" for n in page)) for page in blocks]
-    found = extract_main_text(pages(spark, rows), BoilerplateRule(least_share=0.2), shard_pages)
+    found = extract_main_text(pages(spark, rows), BoilerplateRule(least_pages=40), shard_pages)
     expected = {at: sum(spread >= 40 for spread in page) for at, page in enumerate(blocks)}
     assert {row.page_id: row.n_repeated_blocks for row in found.collect()} == expected
 
@@ -132,15 +190,36 @@ def test_copied_rows_enter_one_shard_once_and_long_pages_get_more_shards(spark,
     assert sum(shard_sizes) == 24 and max(shard_sizes) <= 8
 
 
-def test_a_declared_article_loses_only_what_nearly_all_pages_repeat(spark):
-    plea = "Support our work with a small gift today."
+def test_notices_leave_an_article_and_quotations_stay_at_any_host_size(spark):
+    plea, cookies = "Support our work with a small gift today.", "This site uses cookies. Fine?"
+    disclaimer, quotation = prose(901, 14), prose(902, 14)
+    hosts = [(plea, 5, 5), (plea, 2, 2), (cookies, 4, 4), (cookies, 79, 100), (cookies, 2, 300)]
+    hosts += [(disclaimer, 16, 300), (quotation, 79, 100), (quotation, 2, 2)]
+    rows, expected = [], []
+    for host, (repeat, holders, size) in enumerate(hosts):
+        for at in range(size):
+            own, extra = prose(len(rows), 30), [repeat] * (at < holders)
+            article = "<p>".join([own, *extra])
+            rows.append((f"http://{host}.example/", f"<article><h2>In short</h2>{article}"))
+            expected.append(" ".join(["In short", own, *extra * (repeat == quotation)]))
+    assert extracted(spark, rows) == expected
 
-    def site(host, count):
-        page = "<article><p>{}</p><p>{}</p></article><p>{}</p>"
-        return [(f"http://{host}/", page.format(prose(n), plea, prose(-n))) for n in range(count)]
 
-    expected = [prose(n) for n in range(5)] + [f"{prose(n)} {plea}" for n in range(2)]
-    assert extracted(spark, site("a.example", 5) + site("b.example", 2)) == expected
+def test_words_in_ids_and_class_names_cost_an_article_nothing(spark):
+    text, more = prose(1, 40), prose(2, 15)
+    layouts = [
+        '<h1>Title</h1><article class="post topic-social-media"><p>{0}<p>{1}</article>',
+        '<article><p>{0}<section id="side-effects"><p>{1}</section></article>',
+        '<article><p>{0}<section id="social-history" class="side-effects">{1}</section></article>',
+        '<article><h2 id="binary-search" class="search">{0}</h2><p>{1}</article>',
+        '<article><pre>{0} <span class="hljs-comment">{1}</span></pre></article>',
+        '<article><pre><code>{0} <span class="token comment">{1}</span></code></pre></article>',
+        '<article><p>{0}<div id="comments">no</div><p class="a cookie-notice">no<p>{1}</article>',
+    ]
+    rows = [(None, layout.format(text, more)) for layout in layouts]
+    rows.append((None, f"<article><p>{text}<section><h2>Related work</h2><p>{more}</section>"))
+    expected = [f"{text} {more}"] * len(layouts) + [f"{text} Related work {more}"]
+    assert extracted(spark, rows) == expected
 
 
 def test_layouts_without_names_on_hosts_of_one_page(spark):
@@ -163,11 +242,35 @@ def test_odd_and_long_pages(spark):
     assert extracted(spark, rows) == ["", "", "plain", "", "", long, long]
 
 
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_the_report_has_every_article_and_shuffles_the_text_once(spark, data_dir):
     result = queries.main_texts(spark, data_dir)
     report = by_key(result, "page_id")
     for page in table_rows(data_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_of(page)
         assert report[page["page_id"]][1:4] == (page["url"], text, len(text))
     assert plan_of(result).split("Initial Plan")[0].count("_split_pages") == 1
+
+
+def test_repeats_strip_the_template_once_the_markup_tells_nothing(spark, data_dir):
+    def parts(page, flag):
+        return tuple(block.text for block in page_blocks(page["html"]) if block.flags & flag)
+
+    def exact_share(rule):
+        found = extracted(spark, rows, rule=rule)
+        return np.mean([text == article_of(page) for text, page in zip(found, crawl)])
+
+    # Nesting would give the article away too, so all parts become paragraphs of one flow. Nothing
+    # then tells it from a template that is used once, or its repeated last line from the footer.
+    crawl = table_rows(Path(data_dir).with_name("sf0.1"), "pages")
+    marks = [(parts(page, FURNITURE), parts(page, ARTICLE)[-1]) for page in crawl]
+    seen = Counter(mark for pair in marks for mark in pair)
+    crawl = [page for page, (frame, last) in zip(crawl, marks) if seen[frame] > 1 == seen[last]]
+    telling = '</?(nav|article|footer|div class="ad"|div)>'
+    rows = [(p["url"], re.sub(telling, "<p>", p["html"]).replace(" href=", " x=")) for p in crawl]
+    assert len(crawl) > 500 and exact_share(BoilerplateRule()) > 0.98
+    assert exact_share(BoilerplateRule(least_pages=len(crawl) + 1)) == 0
