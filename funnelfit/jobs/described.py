@@ -103,7 +103,7 @@ def described_study(
         if isinstance(layout, WideLayout):
             rejected = layout.rejected(table)
         else:
-            rejected = layout.rejected(table, sets.frame).withColumnRenamed("status", "reason")
+            rejected = layout.rejected(table, sets.frame, "reason")
         StoredTable(spark, f"{output}/quarantine").replace(rejected)
 
     measures = _measures(sets, study, ModelStore(spark, f"{output}/models"))

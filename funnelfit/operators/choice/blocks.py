@@ -10,9 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import quoted
 from funnelfit.operators.choice.model import Census
-from funnelfit.operators.choice.sets import ChoiceSets
+from funnelfit.operators.choice.sets import ChoiceSets, given
 from funnelfit.operators.choice.spec import INTERCEPT, ChoiceSpec
 
 
@@ -60,7 +59,7 @@ class BlockFormat:
 
     def rows(self, sets: ChoiceSets, *extra: str) -> DataFrame:
         """One row per situation, with the columns that ``pack`` reads and the ``extra`` ones."""
-        identity = ["situation_id", "choice_index", *map(quoted, sets.chooser_vars)]
+        identity = ["situation_id", "choice_index", *map(given, sets.chooser_vars)]
         identity += [cell for row in sets.cells.values() for cell in row]
         identity += ["person_id"] if "person_id" in sets.frame.columns else []
         columns = {"checksum": f"xxhash64({', '.join(identity)})"}
@@ -70,7 +69,7 @@ class BlockFormat:
             for j, cell in enumerate(sets.cells[name]):
                 columns[f"attribute{a}_{j}"] = f"coalesce({cell}, 0D)"
         for c, name in enumerate(self.chooser_vars):
-            columns[f"chooser{c}"] = f"double({quoted(name)})"
+            columns[f"chooser{c}"] = f"double({given(name)})"
         values = (f"{sql} AS {name}" for name, sql in columns.items())
         rows = sets.frame.selectExpr("situation_id", "choice_index", *values, *extra)
         return rows.distinct() if sets.has_copies else rows

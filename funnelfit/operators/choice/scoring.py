@@ -16,12 +16,11 @@ from funnelfit.functions.sql import (
     computed,
     largest,
     literal,
-    quoted,
     zero_below,
 )
 from funnelfit.operators.choice.likelihood import softmax
 from funnelfit.operators.choice.model import ChoiceModel
-from funnelfit.operators.choice.sets import ChoiceSets
+from funnelfit.operators.choice.sets import ChoiceSets, given
 from funnelfit.operators.choice.simulation import Tastes, normal_points
 from funnelfit.operators.choice.spec import INTERCEPT, ChoiceSpec
 
@@ -35,7 +34,7 @@ _UTILITIES_PER_STEP = 50_000
 def term_values(sets: ChoiceSets, spec: ChoiceSpec, alt: str) -> dict[str, str]:
     """SQL for the value of each utility term that is not 0 for an alternative."""
     cells = {name: sets.cells[name][sets.alternatives.index(alt)] for name in spec.all_attributes}
-    own = {**cells, **{name: quoted(name) for name in spec.chooser_vars}, INTERCEPT: "1D"}
+    own = {**cells, **{name: given(name) for name in spec.chooser_vars}, INTERCEPT: "1D"}
     values = {name: cells[name] for name in spec.attributes}
     for term, (owner, variable) in spec.own_terms.items():
         if owner == alt:
@@ -171,7 +170,7 @@ def score_offers(sets: ChoiceSets, model: ChoiceModel, *extra: str) -> DataFrame
 
     Probabilities too small to matter are given as 0.
     """
-    needed = all_finite(map(quoted, model.spec.chooser_vars))
+    needed = all_finite(map(given, model.spec.chooser_vars))
     scored = with_probabilities(sets.scorable().where(needed).distinct(), model)
     names = [*extra, "probability"]
     chances = [name for name in names if name in _CHANCES]

@@ -6,6 +6,7 @@ fixed by the list of alternatives, so scoring needs no window and no key can be
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -22,10 +23,19 @@ from funnelfit.functions.sql import (
     quoted,
     record,
 )
-from funnelfit.operators.frames import require_distinct_names
+from funnelfit.operators.frames import unused_name
 from funnelfit.plans.skew import KeySteps, by_key, join_by_key
 
-_OWN_COLUMNS = ("choice_index", "status", "scorable")
+_OWN_COLUMN = re.compile(
+    r"(given_)*(situation_id|person_id|choice_index|status|scorable|alt_index|row_hash"
+    r"|offered\d+|x\d+_\d+)",
+    re.IGNORECASE,
+)
+
+
+def given(name: str) -> str:
+    """SQL for a column of the caller's table, which steps aside if choice sets use its name."""
+    return quoted(_given_name(name))
 
 
 @dataclass(frozen=True)
@@ -147,38 +157,40 @@ class WideLayout:
     def _cell(self, attribute: str, alt: str) -> str:
         if alt not in self.only_for.get(attribute, self.alternatives):
             return "0D"
-        value = f"double({quoted(self.attributes[attribute].format(alt=alt))})"
+        value = f"double({given(self.attributes[attribute].format(alt=alt))})"
         return f"(0D - {value})" if attribute in self.negated else value
 
     def sets(self, table: DataFrame) -> ChoiceSets:
-        """All situations of the table, whose own columns stay available. Works on streams."""
-        require_distinct_names([*table.columns, *_OWN_COLUMNS])
+        """All situations of the table, whose columns ``given`` still reads. Works on streams."""
         cells = {
             name: [self._cell(name, alt) for alt in self.alternatives] for name in self.attributes
         }
         columns = {
-            "situation_id": quoted(self.situation),
-            "choice_index": position_in(quoted(self.choice), self.alternatives),
+            "situation_id": given(self.situation),
+            "choice_index": position_in(given(self.choice), self.alternatives),
             "scorable": all_finite(dict.fromkeys(cell for row in cells.values() for cell in row)),
         }
         problems = {
             "unknown_choice": f"{columns['choice_index']} IS NULL",
             "bad_attribute": f"NOT {columns['scorable']}",
-            "bad_chooser_variable": f"NOT {all_finite(map(quoted, self.chooser_vars))}",
+            "bad_chooser_variable": f"NOT {all_finite(map(given, self.chooser_vars))}",
         }
         if self.person:
-            columns["person_id"] = quoted(self.person)
-            problems["no_person"] = f"{quoted(self.person)} IS NULL"
-        frame = table.withColumns(computed(**columns, status=first_label(problems)))
+            columns["person_id"] = given(self.person)
+            problems["no_person"] = f"{given(self.person)} IS NULL"
+        frame = _aside(table).withColumns(computed(**columns, status=first_label(problems)))
         offered = ["true"] * len(self.alternatives)
         return ChoiceSets(
             frame, self.alternatives, cells, offered, self.chooser_vars, self.has_copies
         )
 
     def rejected(self, table: DataFrame) -> DataFrame:
-        """The table's rows that cannot be fitted, once each, with the ``reason``."""
+        """The table's rows that cannot be fitted, once each, with the ``reason``.
+
+        If the table has a column of that name, the new one is the first free of ``reason_2``, ...
+        """
         unusable = self.sets(table).where("status != 'ok'").distinct()
-        return unusable.frame.selectExpr(*map(quoted, table.columns), "status AS reason")
+        return _restored(unusable.frame, table, "reason")
 
 
 @dataclass(frozen=True)
@@ -201,11 +213,11 @@ class LongLayout:
 
     def _group(self, table: DataFrame, **aggregates: str) -> DataFrame:
         """Aggregate per situation. ``row_hash`` tells a copy from a rival row without a shuffle."""
-        values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, table.columns))
-        offers = table.withColumns(
+        values = ", ".join(f"{name}, {name} IS NULL" for name in map(given, table.columns))
+        offers = _aside(table).withColumns(
             computed(
-                situation_id=quoted(self.situation),
-                alt_index=position_in(quoted(self.alt), self.alternatives),
+                situation_id=given(self.situation),
+                alt_index=position_in(given(self.alt), self.alternatives),
                 row_hash=f"xxhash64({values})",
             )
         )
@@ -216,14 +228,14 @@ class LongLayout:
         return [f"{function}(IF(alt_index = {j}, {value}, NULL))" for j in range(count)]
 
     def _choice(self, function: str) -> str:
-        return f"{function}(IF({quoted(self.chosen)}, alt_index, NULL))"
+        return f"{function}(IF({given(self.chosen)}, alt_index, NULL))"
 
     def _unsound_offers(self) -> dict[str, str]:
         hashes = zip(*(self._per_alternative(function, "row_hash") for function in ("min", "max")))
         return {
             "unknown_alt": "max(alt_index IS NULL)",
             "repeated_alt": " OR ".join(f"{low} < {high}" for low, high in hashes),
-            "bad_attribute": f"NOT min({all_finite(map(quoted, self.attributes))})",
+            "bad_attribute": f"NOT min({all_finite(map(given, self.attributes))})",
         }
 
     def _status(self) -> str:
@@ -238,7 +250,6 @@ class LongLayout:
 
     def sets(self, table: DataFrame) -> ChoiceSets:
         """All situations of the table, from one aggregation that combines rows before shuffling."""
-        require_distinct_names([*self.chooser_vars, *_OWN_COLUMNS])
         count = len(self.alternatives)
         cells = {
             name: [f"x{a}_{j}" for j in range(count)] for a, name in enumerate(self.attributes)
@@ -248,12 +259,12 @@ class LongLayout:
             "choice_index": self._choice("min"),
             "status": self._status(),
             "scorable": f"{first_label(self._unsound_offers())} = 'ok'",
-            **{name: _agreed(name) for name in self.chooser_vars},
+            **{_given_name(name): _agreed(name) for name in self.chooser_vars},
         }
         for name, low in zip(offered, self._per_alternative("min", "row_hash")):
             columns[name] = f"{low} IS NOT NULL"
         for name, row in cells.items():
-            columns.update(zip(row, self._per_alternative("max", f"double({quoted(name)})")))
+            columns.update(zip(row, self._per_alternative("max", f"double({given(name)})")))
         if self.person:
             columns["person_id"] = _agreed(self.person)
         frame = self._group(table, **columns)
@@ -265,20 +276,36 @@ class LongLayout:
         return self._group(
             table.distinct(),
             offers="count(*)",
-            chosen_rows=f"count_if({quoted(self.chosen)})",
+            chosen_rows=f"count_if({given(self.chosen)})",
             status=self._status(),
             **person,
         )
 
-    def rejected(self, table: DataFrame, validation: DataFrame) -> DataFrame:
-        """All rows of the situations that ``validate`` found fault with, with their status."""
-        faulty = validation.where("status != 'ok'").selectExpr(
-            f"situation_id AS {quoted(self.situation)}", "status"
-        )
-        return join_by_key(table, faulty, self.situation, "inner")
+    def rejected(self, table: DataFrame, validation: DataFrame, label: str = "status") -> DataFrame:
+        """All rows of the situations that ``validate`` found fault with, and their status.
+
+        Its column is ``label``, with a number appended if the table has one of that name.
+        """
+        faulty = validation.where("status != 'ok'").select("situation_id", "status")
+        rows = _aside(table).withColumns(computed(situation_id=given(self.situation)))
+        return _restored(join_by_key(rows, faulty, "situation_id", "inner"), table, label)
+
+
+def _given_name(name: str) -> str:
+    return f"given_{name}" if _OWN_COLUMN.fullmatch(name) else name
+
+
+def _aside(table: DataFrame) -> DataFrame:
+    return table.toDF(*map(_given_name, table.columns))
+
+
+def _restored(rows: DataFrame, table: DataFrame, label: str) -> DataFrame:
+    """The table's own columns under their own names, and the status under one that is free."""
+    chosen = rows.selectExpr(*map(given, table.columns), "status")
+    return chosen.toDF(*table.columns, unused_name(label, table.columns))
 
 
 def _agreed(column: str) -> str:
     """The value that all rows of a group have, null if they differ or one has none."""
-    name = quoted(column)
+    name = given(column)
     return f"IF(min({name}) = max({name}) AND NOT max({name} IS NULL), min({name}), NULL)"

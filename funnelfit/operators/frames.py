@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 
@@ -17,6 +18,13 @@ def require_distinct_names(names: Iterable[str]) -> None:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, or else the first of ``name_2``, ``name_3`` and so on that no column has."""
+    taken = set(map(str.lower, taken))
+    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(candidate for candidate in candidates if candidate.lower() not in taken)
+
+
 def rename_by_pattern(table: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
     """Apply regular-expression replacements, in order, to every column name."""
     names = table.columns

@@ -9,7 +9,10 @@ import pandas as pd
 import pytest
 
 from funnelfit import cli
+from funnelfit.jobs.described import Study, described_study
 from funnelfit.jobs.survey import refresh_survey
+from funnelfit.operators.choice.sets import LongLayout, WideLayout
+from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.queries import fits, ingest_sql
 from funnelfit.sources.store import read_stored
 from funnelfit.sources.tables import RAIL_CHOICES, RAIL_UPLOADS, TRIP_OFFERS
@@ -165,3 +168,32 @@ def test_uploads_without_a_usable_answer_add_no_rows(spark, odd_dir, tmp_path):
     assert_same_rows(read_stored(spark, tmp_path / "line_quarantine"), [(1, "cut", "bad_shape")])
     unusable = read_stored(spark, tmp_path / "quarantine").dropna(subset="line_id")
     assert_same_rows(unusable.select("line_id", "reason"), [(2, "bad_attribute")])
+
+
+@pytest.mark.parametrize("shape", ["wide", "long"])
+def test_a_table_may_have_the_names_that_the_study_uses_itself(spark, tmp_path, shape):
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame(rng.normal(size=(300, 3)), columns=["cost_a", "cost_b", "scorable"])
+    table = table.assign(choice_index=range(300), Status=[None, *rng.choice(["a", "b"], 299)])
+    alts, costs = ("a", "b"), table[["cost_a", "cost_b"]].to_numpy()
+    data = brute._choices(table, table.Status, alts, {"cost": costs}, ["scorable"])
+    layout = WideLayout("choice_index", "Status", alts, {"cost": "cost_{alt}"}, ["scorable"])
+    if shape == "long":
+        table = pd.concat(
+            table.assign(alt_index=alt, cost=table[f"cost_{alt}"], Status=table.Status == alt)
+            for alt in "ab"
+        )
+        layout = LongLayout("choice_index", "alt_index", "Status", alts, ["cost"], ["scorable"])
+    unused = ["reason", "reason_2", "situation_id", "person_id", "row_hash", "given_status"]
+    table = table.assign(**{name: name for name in unused})
+    table.to_parquet(tmp_path / "own.parquet", index=False)
+
+    study = Study(layout, {"only": ChoiceSpec(alts, ["cost"], chooser_vars=["scorable"])})
+    report = described_study(spark, str(tmp_path / "own.parquet"), study, str(tmp_path))
+    estimates = dict(report.where("measure = 'estimate'").select("item", "value").collect())
+    assert estimates == pytest.approx(brute.fit_logit(data, ["cost", "b:scorable"])[0])
+    quarantine = read_stored(spark, tmp_path / "quarantine")
+    assert quarantine.columns == [*table.columns, "reason_3"]
+    reason = {"wide": "unknown_choice", "long": "no_choice"}[shape]
+    found = quarantine.select("choice_index", *unused, "reason_3").distinct()
+    assert_same_rows(found, [(0, *unused, reason)])
