@@ -100,7 +100,7 @@ def build_corpus(spark: SparkSession, tables: str, output: str) -> DataFrame:
         stored = StoredTable(spark, f"{output}/{name}")
         if stored.note != {"inputs": inputs}:
             stored.replace(stage(spark, docs, tables), {"inputs": inputs})
-        given, docs, inputs = docs.count(), stored.read(), stored.live_folders()
+        given, docs, inputs = docs.count(), stored.read(), stored.live_paths()
         report.append({"place": len(report), "stage": name, "given": given, "kept": docs.count()})
     rows = result_table(spark, report, "place int, stage string, given bigint, kept bigint")
     return StoredTable(spark, f"{output}/report").replace(rows.coalesce(1)).read()

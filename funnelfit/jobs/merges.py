@@ -1,8 +1,8 @@
 """Keeping stored copies of the session log and the funnel current.
 
-A merge reads only the buckets that it touches, writes only the rows that it changes, and takes
-effect with a single commit. Merging the same delivery again changes nothing, so a stopped job is
-simply run again.
+A merge joins the delivery to a few columns of the table, rewrites the files with a changed key,
+and takes effect with a single commit. Merging the same delivery again changes nothing, so a stopped
+job is simply run again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from funnelfit.operators.ingest.feed import (
 )
 from funnelfit.operators.ingest.funnel import funnel_changes
 from funnelfit.plans.concurrency import concurrently
-from funnelfit.plans.sizing import estimated_bytes
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import FUNNEL_UPDATES, SESSION_FEED, USER_FUNNEL, WEB_SESSIONS
 
@@ -29,14 +28,14 @@ class SessionLog:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self.table = StoredTable(spark, f"{output}/session_log", key=["session_id"], also_by=["id"])
+        self.table = StoredTable(spark, f"{output}/session_log", key=["session_id"])
         self.quarantine = StoredTable(spark, f"{output}/feed_quarantine", key=["feed_id"])
 
     def seed(self, sessions: str) -> None:
         """Start from the log at that path, unless the table exists already."""
         if not self.table.version:
             log = WEB_SESSIONS.read_checked(self._spark, sessions)
-            self.table.replace(as_stored_log(log), expected_bytes=estimated_bytes(log))
+            self.table.replace(as_stored_log(log))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply a feed's readable messages and quarantine the others."""
@@ -63,8 +62,7 @@ class Funnel:
     def seed(self, funnel: str) -> None:
         """Start from the funnel at that path, unless the table exists already."""
         if not self.table.version:
-            users = USER_FUNNEL.read_checked(self._spark, funnel)
-            self.table.replace(users, expected_bytes=estimated_bytes(users))
+            self.table.replace(USER_FUNNEL.read_checked(self._spark, funnel))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply reports of leads and opportunities."""

@@ -2,8 +2,7 @@
 
 The stored per-user scores record the versions of the log and the funnel that they reflect, and the
 channel totals that of the scores. Catching up from those versions is the only way they change, so a
-restart neither loses nor doubles a change, wherever the last run stopped. Each holds the versions
-that it will catch up from, which keeps them from retention.
+restart neither loses nor doubles a change, wherever the last run stopped.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from funnelfit.jobs.merges import Funnel, SessionLog
 from funnelfit.operators.attribution.credit import user_scores
 from funnelfit.operators.attribution.reports import channel_report
 from funnelfit.plans.concurrency import concurrently
+from funnelfit.plans.skew import join_by_key
 from funnelfit.plans.staging import staged
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import FUNNEL_UPDATES, SESSION_FEED
 
-_SCORES, _TOTALS = "user_scores", "channel_totals"
-
 
 def touched_users(log: StoredTable, funnel: StoredTable, seen: dict[str, int]) -> DataFrame:
     """The users of rows changed since the ``seen`` versions, and those who lost a session."""
@@ -35,12 +33,10 @@ def _catch_up_scores(scores: StoredTable, log: StoredTable, funnel: StoredTable)
     if scores.note != current:
         users = staged(touched_users(log, funnel, scores.note), "touched-users")
         columns = "id", "session_id", "current_session_channel", "session_timestamp"
-        sessions = staged(log.lookup(users).select(*columns), "touched-sessions")
-        rescored = user_scores(sessions, funnel.lookup(users))
+        sessions = join_by_key(log.read().select(*columns), users, "id", "semi")
+        rescored = user_scores(staged(sessions, "touched-sessions"), funnel.lookup(users))
         # An empty row per user also retires the scores of those who have no session left.
         scores.upsert(rescored.unionByName(users, allowMissingColumns=True), note=current)
-    log.hold(_SCORES, current["log"])
-    funnel.hold(_SCORES, current["funnel"])
 
 
 def _catch_up_totals(totals: StoredTable, scores: StoredTable) -> None:
@@ -59,7 +55,6 @@ def _catch_up_totals(totals: StoredTable, scores: StoredTable) -> None:
             rows = rows.union(entries(scores.lookup(users, version), "+"))
         sums = named(score="sum(score)", listers="sum(listers)")
         totals.replace(rows.groupBy("model", "channel").agg(*sums), note={"scores": version})
-    scores.hold(_TOTALS, version)
 
 
 def _report_of(totals: StoredTable) -> DataFrame:
@@ -76,22 +71,19 @@ def refresh_report(
     attribution_report shows that run's scores as score_before, next to the current ones.
     """
     log, stages = SessionLog(spark, output), Funnel(spark, output)
-    scores = StoredTable(spark, f"{output}/{_SCORES}", key=["id"])
-    totals = StoredTable(spark, f"{output}/{_TOTALS}")
+    scores = StoredTable(spark, f"{output}/user_scores", key=["id"])
+    totals = StoredTable(spark, f"{output}/channel_totals")
     first_report = StoredTable(spark, f"{output}/first_report")
 
     def score_everyone() -> None:
         if not scores.version:
-            held = {"log": log.table.holds[_SCORES], "funnel": stages.table.holds[_SCORES]}
-            everyone = user_scores(log.table.read(held["log"]), stages.table.read(held["funnel"]))
-            scores.replace(everyone, note=held)
+            everyone = user_scores(log.table.read(version=1), stages.table.read(version=1))
+            scores.replace(everyone, note={"log": 1, "funnel": 1})
         if not first_report.version:
             _catch_up_totals(totals, scores)
             first_report.replace(_report_of(totals))
 
     concurrently(spark, lambda: log.seed(sessions), lambda: stages.seed(funnel))
-    for table in (log.table, stages.table):
-        table.hold(_SCORES, table.holds.get(_SCORES, table.version))
     concurrently(
         spark,
         score_everyone,

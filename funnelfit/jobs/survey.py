@@ -17,7 +17,6 @@ from funnelfit.operators.choice import inference
 from funnelfit.operators.choice.fitting import Cases
 from funnelfit.operators.ingest.uploads import accepted_lines, rejected_lines, type_lines
 from funnelfit.plans.concurrency import concurrently
-from funnelfit.plans.sizing import estimated_bytes
 from funnelfit.plans.staging import staged
 from funnelfit.sources.models import ModelStore
 from funnelfit.sources.results import result_table
@@ -41,8 +40,7 @@ def refresh_survey(spark: SparkSession, choices: str, uploads: str, output: str)
     survey = StoredTable(spark, f"{output}/rail_choices", key=["choiceid"])
     if not survey.version:
         first = RAIL_CHOICES.read_checked(spark, choices)
-        rows = first.distinct().selectExpr("bigint(NULL) AS line_id", "*")
-        survey.replace(rows, expected_bytes=estimated_bytes(first))
+        survey.replace(first.distinct().selectExpr("bigint(NULL) AS line_id", "*"))
     typed = type_lines(RAIL_UPLOADS.read_checked(spark, uploads))
     accepted = staged(accepted_lines(typed), "accepted-lines")
     known = survey.lookup(accepted.select("choiceid"))

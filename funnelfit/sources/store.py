@@ -1,45 +1,34 @@
 """Job outputs that change all at once, on plain Parquet.
 
-Every write goes to a new folder, and a small commit file then says which folders make up the
-table. A job that stops midway therefore leaves the old table, never a mix. Nothing is deleted:
-``live_folders`` tells a retention job what to keep. A table has one writer at a time.
+Every write goes to a new folder, and a small commit file then lists the Parquet that makes up the
+table. A job that stops midway therefore leaves the old table, never a mix, and reading is a plain
+scan. Nothing is deleted: ``live_paths`` tells a retention job what to keep. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import lru_cache, reduce
+from functools import lru_cache
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelfit.plans.skew import join_by_key
-from funnelfit.sources.buckets import Touched, bucket_column, layout_for, write_in_buckets
 from funnelfit.sources.files import Folder, Journal
 
-# Patches are merged beyond this many, and into an older folder once they reach this share of it.
-MOST_PATCHES = 8
-LARGEST_PATCH_SHARE = 0.25
-
 
 class StoredTable:
-    """A table under ``path``: a base folder, plus patches that replace rows by ``key``.
-
-    Large folders are laid out for lookups by the key's first column and by those of ``also_by``.
-    """
+    """A table under ``path``. With a ``key``, its files hold ranges of keys and can be upserted."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), also_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self._spark = spark
         self._key = list(key)
-        self._lookup_columns = [*self._key[:1], *also_by]
         self._folder = Folder(spark, path)
         self._commits = Journal(self._folder, "_commits")
         self._commit = lru_cache(self._commits.read)
-        self._holds = Journal(self._folder, "_holds")
 
     @property
     def version(self) -> int:
@@ -52,161 +41,97 @@ class StoredTable:
         version = self.version
         return self._commit(version)["note"] if version else {}
 
-    @property
-    def holds(self) -> dict[str, int]:
-        """The version from which each reader that follows the table will next catch up."""
-        number = self._holds.latest()
-        return self._holds.read(number) if number else {}
-
-    def hold(self, reader: str, version: int) -> None:
-        """Keep a version and all later changes live for a reader, until it holds another."""
-        if (holds := self.holds).get(reader) != version:
-            self._holds.write(self._holds.latest() + 1, holds | {reader: version})
-
-    def live_folders(self) -> list[str]:
-        """The Parquet folders of the current version, base first, and those that readers hold."""
-        names = list(self._at(None)["folders"])
-        for version in self.holds.values():
-            names += self._commit(version)["folders"]
-            names += [commit["written"] for commit in self._commits_after(version)]
-        return [self._path(name) for name in dict.fromkeys(names)]
-
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the current one. Later writes do not affect them."""
         commit = self._at(version)
-        return _overlay(self._scans(commit, commit["folders"]), commit["key"])
-
-    def lookup(self, values: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of ``read`` that match a table of one column, from just the files it touches."""
-        commit, [column] = self._at(version), values.columns
-        stored_type = StructType.fromJson(commit["schema"])[column].dataType
-        key, values = commit["key"], values.select(F.col(column).cast(stored_type)).distinct()
-        base, *_ = layers = self._scans(commit, commit["folders"], values)
-        if column in key:
-            return _overlay(layers, key).join(values, column, "semi").select(base.columns)
-        # A patch may have given a row another value, so patches are searched by the rows' keys.
-        keys = reduce(DataFrame.union, layers).join(values, column, "semi").select(key[0])
-        patches = self._scans(commit, commit["folders"][1:], keys)
-        rows = _overlay([base, *patches], key)
-        return join_by_key(rows, values, column, "semi").select(base.columns)
+        return self._scan(StructType.fromJson(commit["schema"]), commit["parts"])
+
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of ``read`` that match a table of key columns."""
+        rows = self.read(version)
+        return rows.join(keys.distinct(), keys.columns, "semi").select(rows.columns)
 
     def changes(self, since: int) -> DataFrame:
         """All rows written after version ``since``, also those that were replaced again."""
-        written = [self._scans(c, [c["written"]])[0] for c in self._commits_after(since)]
-        return reduce(DataFrame.unionByName, written) if written else self.read().limit(0)
+        return self._scan(StructType.fromJson(self._at(None)["schema"]), self._changed_parts(since))
+
+    def live_paths(self, since: int | None = None) -> list[str]:
+        """The current version's files or folders, and those needed to catch up from ``since``."""
+        parts = self._at(None)["parts"]
+        if since:
+            parts = [*parts, *self._at(since)["parts"], *self._changed_parts(since)]
+        return [self._path(part) for part in dict.fromkeys(parts)]
 
     def replace(
-        self,
-        rows: DataFrame,
-        note: Mapping | None = None,
-        partition_by: Sequence[str] = (),
-        expected_bytes: int = 0,
+        self, rows: DataFrame, note: Mapping | None = None, partition_by: Sequence[str] = ()
     ) -> StoredTable:
-        """Make the rows the table's whole content.
-
-        A large keyed table is written once to learn its size and again in buckets, unless
-        ``expected_bytes`` tells that size beforehand.
-        """
+        """Make the rows the table's whole content. Only one without a key is ``partition_by``."""
         version = self.version
-        self._commits.write(version + 1, self._write(rows, note, partition_by, expected_bytes))
-        return self
+        parts = self._write_ranges(rows) if self._key else [self._write(rows, partition_by)]
+        return self._publish(version + 1, rows.schema, parts, parts, note)
 
     def upsert(self, rows: DataFrame, note: Mapping | None = None) -> StoredTable:
-        """Replace all stored rows of the keys in ``rows``, writing only those rows."""
+        """Replace all stored rows of the keys in ``rows``.
+
+        One join on the key columns finds the files that hold those keys, and only they are written
+        anew. The last file always is, so that a trickle of new keys leaves no trail of small files.
+        """
         if not self._key:
-            raise ValueError("a table needs a key to be patched")
-        version = self.version
-        commit = self._write(rows, note)
-        if version:
-            commit = _on_top(self._commit(version), commit)
-        if len(commit["folders"]) > 1 + MOST_PATCHES:
-            commit = self._compacted(commit)
-        self._commits.write(version + 1, commit)
-        return self
+            raise ValueError("a table needs a key to be upserted")
+        version, changed_parts = self.version, [self._write(rows)]
+        fresh = changed = self._scan(rows.schema, changed_parts)
+        parts = self._commit(version)["parts"] if version else []
+        stale = {*self._holding(parts[:-1], changed), *parts[-1:]}
+        if stale:
+            others = self._matched(self._scan(rows.schema, sorted(stale)), changed, "anti")
+            fresh = others.union(changed)
+        parts = [*(part for part in parts if part not in stale), *self._write_ranges(fresh)]
+        return self._publish(version + 1, rows.schema, parts, changed_parts, note)
 
     def _at(self, version: int | None) -> dict:
         if not (version := self.version if version is None else version):
             raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
         return self._commit(version)
 
-    def _commits_after(self, version: int) -> list[dict]:
-        return [self._commit(later) for later in range(version + 1, self.version + 1)]
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder.path}/{name}"
-
-    def _write(
-        self, rows: DataFrame, note: Mapping | None, partition_by: Sequence[str] = (), size: int = 0
-    ) -> dict:
-        name = f"data-{uuid.uuid4().hex}"
-        layout = layout_for(self._spark, size, self._lookup_columns)
-        commit = {
-            "schema": rows.schema.jsonValue(),
-            "key": self._key,
-            "written": name,
-            "folders": [name],
-            "layouts": {name: layout},
-            "note": dict(note or {}),
-        }
-        if layout:
-            write_in_buckets(rows, self._path(name), layout)
-            return commit
-        rows.write.parquet(self._path(name), partitionBy=list(partition_by) or None)
-        size = self._folder.size(name) if self._lookup_columns else 0
-        if layout_for(self._spark, size, self._lookup_columns):
-            return self._write(*self._scans(commit, [name]), note, size=size)
-        return commit
-
-    def _compacted(self, commit: dict) -> dict:
-        """Fold the newest folders together, as far back as they are a fair share of the next.
-
-        Sizes then fall steeply from the base up, so a row is rewritten only a few times.
-        """
-        folders = commit["folders"]
-        sizes, first = list(map(self._folder.size, folders)), len(folders) - 2
-        while first and sum(sizes[first:]) >= LARGEST_PATCH_SHARE * sizes[first - 1]:
-            first -= 1
-        rows = _overlay(self._scans(commit, folders[first:]), commit["key"])
-        folded = self._write(rows, None, size=sum(sizes[first:]))
-        layouts = commit["layouts"] | folded["layouts"]
-        return commit | {"folders": folders[:first] + folded["folders"], "layouts": layouts}
-
-    def _scans(
-        self, commit: dict, names: Sequence[str], values: DataFrame | None = None
-    ) -> list[DataFrame]:
-        """Each folder's rows, or at least those that match a table of one column."""
-        layouts = [commit.get("layouts", {}).get(name, {}) for name in names]
-        touched = Touched.by(values) if values is not None and any(layouts) else None
-        scans = []
-        for name, layout in zip(names, layouts):
-            schema = StructType.fromJson(commit["schema"])
-            for column in layout:
-                schema.add(bucket_column(column), "integer")
-            rows = self._spark.read.schema(schema).parquet(self._path(name))
-            rows = rows.where(touched.condition(layout)) if touched else rows
-            scans.append(rows.drop(*map(bucket_column, layout)))
-        return scans
-
-
-def _on_top(earlier: dict, patch: dict) -> dict:
-    layouts = {name: earlier.get("layouts", {}).get(name, {}) for name in earlier["folders"]}
-    folders = earlier["folders"] + patch["folders"]
-    return patch | {"folders": folders, "layouts": layouts | patch["layouts"]}
-
-
-def _overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The layers' rows, where a later layer hides the earlier rows of its keys."""
-    base, *patches = layers
-    if not patches:
-        return base
-    numbered = (patch.selectExpr("*", f"{n} AS _layer") for n, patch in enumerate(patches))
-    patched = reduce(DataFrame.union, numbered)
-    same_key = " AND ".join(f"base.{column} <=> patch.{column}" for column in key)
-    untouched = base.alias("base").join(patched.alias("patch"), F.expr(same_key), "left_anti")
-    if len(patches) > 1:
-        top = f"max(_layer) OVER (PARTITION BY {', '.join(key)}) AS _top"
-        patched = patched.selectExpr("*", top).where("_layer = _top")
-    return untouched.unionByName(patched.drop("_layer", "_top"))
+    def _changed_parts(self, since: int) -> list[str]:
+        later = range(since + 1, self.version + 1)
+        return [part for version in later for part in self._commit(version)["changed"]]
+
+    def _publish(
+        self, version: int, schema: StructType, parts: list, changed: list, note: Mapping | None
+    ) -> StoredTable:
+        contents = {"schema": schema.jsonValue(), "parts": parts, "changed": changed}
+        self._commits.write(version, {**contents, "note": dict(note or {})})
+        return self
+
+    def _path(self, part: str) -> str:
+        return f"{self._folder.path}/{part}"
+
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*map(self._path, parts))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.write.parquet(self._path(folder), partitionBy=list(partition_by) or None)
+        return folder
+
+    def _write_ranges(self, rows: DataFrame) -> list[str]:
+        """Write the rows in the order of their keys, and list the files in that order."""
+        folder = self._write(rows.sort(*self._key))
+        files = self._scan(rows.schema, [folder]).inputFiles()
+        return sorted(f"{folder}/{basename(file)}" for file in files)
+
+    def _holding(self, files: Sequence[str], changed: DataFrame) -> list[str]:
+        if not files:
+            return []
+        keys = self._scan(changed.schema, files).select(*self._key, "_metadata.file_name")
+        found = self._matched(keys, changed, "semi").select("file_name").distinct()
+        names = {row.file_name for row in found.collect()}
+        return [file for file in files if basename(file) in names]
+
+    def _matched(self, stored: DataFrame, changed: DataFrame, how: str) -> DataFrame:
+        same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self._key)
+        return stored.alias("stored").join(changed.alias("changed"), F.expr(same_key), how)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

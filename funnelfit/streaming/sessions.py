@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelfit.functions.sql import computed, named, or_none_label, share_of_total
-from funnelfit.jobs.merges import Funnel, SessionLog
+from funnelfit.jobs.merges import SessionLog
 from funnelfit.operators.attribution.journeys import (
     MILESTONE_COLUMNS,
     channel_visits,
@@ -14,9 +14,8 @@ from funnelfit.operators.attribution.journeys import (
     touches,
 )
 from funnelfit.operators.attribution.linear import shares_of_counts
-from funnelfit.plans.staging import fresh_folder
 from funnelfit.sources.store import StoredTable
-from funnelfit.sources.tables import SESSION_FEED, WEB_SESSIONS
+from funnelfit.sources.tables import SESSION_FEED, USER_FUNNEL, WEB_SESSIONS
 from funnelfit.streaming.runner import Pace, first_arrivals, start_stream
 
 LATE_AFTER_HOURS = 24
@@ -86,7 +85,6 @@ def keep_linear_attribution(
             .withColumns(computed(total_scored=share_of_total("channel_score")))
         )
         report.replace(totals, note={"counts": current})
-        counts.hold("linear_attribution", current)
 
     visits = channel_visits(_new_touches(spark, sessions, pace)).select("id", "channel", "sessions")
     return start_stream(visits, write, f"{output}/checkpoints/linear_attribution", pace)
@@ -95,23 +93,17 @@ def keep_linear_attribution(
 def keep_user_milestones(
     spark: SparkSession, sessions: str, funnel: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep one row of journey milestones per user in user_milestones.
-
-    The funnel is copied as it is at the start, so that each batch can look up just its users.
-    """
-    stages = Funnel(spark, fresh_folder(spark, "funnel"))
-    stages.seed(funnel)
+    """Keep one row of journey milestones per user in user_milestones."""
+    stages = USER_FUNNEL.read_checked(spark, funnel)
     visits = StoredTable(spark, f"{output}/channel_visits", key=["id", "channel"])
     users = StoredTable(spark, f"{output}/user_milestones", key=["id"])
 
     def write(changed: DataFrame) -> None:
         seen, current = users.note.get("visits", 0), visits.upsert(changed).version
-        touched = _of_changed_users(visits, seen, current)
-        milestones = milestones_of_visits(touched, stages.table.lookup(touched.select("id")))
+        milestones = milestones_of_visits(_of_changed_users(visits, seen, current), stages)
         users.upsert(
             milestones.selectExpr("id", "sessions", *MILESTONE_COLUMNS), {"visits": current}
         )
-        visits.hold("user_milestones", current)
 
     arriving = channel_visits(_new_touches(spark, sessions, pace))
     return start_stream(arriving, write, f"{output}/checkpoints/user_milestones", pace)

@@ -1,10 +1,9 @@
 """What the batch jobs write, and that they can be stopped and run again."""
 
 import datetime
-import re
+import json
 import shutil
 
-import pyarrow.parquet as pq
 import pytest
 
 from funnelfit import cli
@@ -12,8 +11,7 @@ from funnelfit.jobs import attribution, choice, loads, merges
 from funnelfit.jobs.refresh import refresh_report
 from funnelfit.operators.choice.search import FitError
 from funnelfit.queries import attribution_sql, choice_tables_sql, ingest_sql
-from funnelfit.sources import store, tables
-from funnelfit.sources.buckets import BUCKET_BYTES_SETTING
+from funnelfit.sources import tables
 from funnelfit.sources.models import ModelStore
 from funnelfit.sources.store import StoredTable, read_stored
 from funnelfit.sources.tables import InputError
@@ -148,51 +146,36 @@ def test_a_refresh_rewrites_only_touched_users(spark, tmp_path):
     assert {row.id for row in rewritten.collect()} == {1, 2, 3}
 
 
-def test_a_refresh_needs_only_live_folders_after_compactions(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_refresh_catches_up_from_live_paths_alone(spark, odd_dir, tmp_path):
     log, funnel, feed, updates = (table.path_in(odd_dir) for table in REFRESH_INPUTS)
     nothing = [write(tmp_path / "empty", table, []) for table in REFRESH_INPUTS[2:]]
     output = tmp_path / "output"
-    monkeypatch.setattr(store, "MOST_PATCHES", 1)
-    with setting(spark, BUCKET_BYTES_SETTING, "1000"):
-        refresh_report(spark, log, funnel, *nothing, output)
-        for delivery in (feed, nothing[0]):
-            merges.merge_feed(spark, log, delivery, output)
-        live = {f for path in output.iterdir() for f in StoredTable(spark, path).live_folders()}
-        expired = [folder for folder in output.glob("*/data-*") if str(folder) not in live]
-        assert expired and list(output.glob("session_log/*/bucket_of_session_id=*"))
-        for folder in expired:
-            shutil.rmtree(folder)
-        report = refresh_report(spark, log, funnel, nothing[0], updates, output)
+    refresh_report(spark, log, funnel, *nothing, output)
+    refreshed = {path: StoredTable(spark, path).version for path in output.iterdir()}
+    for delivery in (feed, nothing[0]):
+        merges.merge_feed(spark, log, delivery, output)
+    live = {p for path, n in refreshed.items() for p in StoredTable(spark, path).live_paths(n)}
+    files = output.glob("*/data-*/*.parquet")
+    expired = [file for file in files if live.isdisjoint([str(file), str(file.parent)])]
+    assert expired
+    for file in expired:
+        file.unlink()
+    report = refresh_report(spark, log, funnel, nothing[0], updates, output)
     assert_same_rows(report, run_sql(odd_dir, ingest_sql.REFRESH_ATTRIBUTION))
 
 
-def test_a_delivery_for_one_user_opens_only_their_buckets(spark, data_dir, tmp_path):
+def test_a_delivery_for_one_user_leaves_most_files_alone(spark, data_dir, tmp_path):
     log, funnel = (table.path_in(data_dir) for table in REFRESH_INPUTS[:2])
-    feed, updates = (write(tmp_path, table, []) for table in REFRESH_INPUTS[2:])
-    output = tmp_path / "output"
-    with setting(spark, BUCKET_BYTES_SETTING, "4000"):
-        refresh_report(spark, log, funnel, feed, updates, output)
     session = spark.read.parquet(log).join(spark.read.parquet(funnel), "id").first()
-
-    spoiled, files = 0, list(output.glob("*/data-*/bucket_of_*/**/*.parquet"))
-    needed = {
-        (folder, bucket)
-        for file in files
-        for _, folder, *buckets, _ in [file.relative_to(output).parts]
-        for bucket in buckets
-        for column in re.findall("bucket_of_(.*)=", bucket)
-        if session[column] in pq.read_table(file)[column].to_pylist()
-    }
-    for file in files:
-        _, folder, *buckets, _ = file.relative_to(output).parts
-        if needed.isdisjoint((folder, bucket) for bucket in buckets):
-            file.write_text("corrupted for the test, so that opening this file fails")
-            spoiled += 1
-    assert spoiled > 0.75 * len(files) > 0
-
     corrected = (1, session.session_id[2:], session.id, "New", "2017-03-01 00:00:00", 0, 0)
-    write(tmp_path, tables.SESSION_FEED, [(*corrected, None, at(900))])
-    report = refresh_report(spark, log, funnel, feed, updates, output)
+    feed = write(tmp_path, tables.SESSION_FEED, [(*corrected, None, at(900))])
+    updates, output = write(tmp_path, tables.FUNNEL_UPDATES, []), tmp_path / "output"
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        report = refresh_report(spark, log, funnel, feed, updates, output)
+    for name in ("session_log", "user_funnel", "user_scores"):
+        first = json.loads((output / name / "_commits/00000001.json").read_text())["parts"]
+        current = StoredTable(spark, output / name).live_paths()
+        assert len(first) == 8 and sum(str(output / name / part) in current for part in first) >= 6
     for path in (log, funnel):
         shutil.copy(path, tmp_path)
     assert_same_rows(report, run_sql(tmp_path, ingest_sql.REFRESH_ATTRIBUTION))

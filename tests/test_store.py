@@ -1,11 +1,7 @@
 """Stored tables change all at once and never lose an earlier version."""
 
-from pathlib import Path
-
 import pytest
 
-from funnelfit.sources import store
-from funnelfit.sources.buckets import BUCKET_BYTES_SETTING
 from funnelfit.sources.files import Folder, Journal
 from funnelfit.sources.store import StoredTable, read_stored
 from tests.support import assert_same_rows, setting
@@ -16,7 +12,7 @@ def rows(spark, *values):
     return spark.sql(f"SELECT * FROM VALUES {listed} AS t(k, v)")
 
 
-def test_a_patch_replaces_all_rows_of_its_keys(spark, tmp_path):
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
     table = StoredTable(spark, tmp_path, key=["k"])
     table.upsert(rows(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")))
     before = table.read()
@@ -40,54 +36,25 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
         table.replace(failing)
     assert read_stored(spark, tmp_path).count() == 3
     assert table.replace(spark.range(5)).read().count() == 5
-    assert spark.read.parquet(*table.live_folders()).count() == 5
+    assert spark.read.parquet(*table.live_paths()).count() == 5
 
 
-@pytest.mark.parametrize(("base_rows", "base_survives"), [(3, False), (20_000, True)])
-def test_patches_are_folded_and_a_large_base_is_left_alone(
-    spark, tmp_path, monkeypatch, base_rows, base_survives
-):
-    monkeypatch.setattr(store, "MOST_PATCHES", 2)
+def test_an_upsert_rewrites_only_the_files_of_its_keys_and_the_last(spark, tmp_path):
     table = StoredTable(spark, tmp_path, key=["k"])
-    [base] = table.replace(
-        spark.range(base_rows).selectExpr("int(id) AS k", "'old' AS v")
-    ).live_folders()
-    for number in range(4):
-        table.upsert(rows(spark, (number % 2, f"new {number}")))
-        assert len(table.live_folders()) <= 3
-    assert (table.live_folders()[0] == base) == base_survives
-    assert Path(base).exists()
-    assert table.read().count() == base_rows
-    assert_same_rows(table.read().where("k < 3"), [(0, "new 2"), (1, "new 3"), (2, "old")])
-
-
-def files_read(result):
-    """The files that a query's scans opened."""
-    with setting(result.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        result.collect()
-    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    counts = (leaves.apply(n).metrics().get("numFiles") for n in range(leaves.size()))
-    return sum(count.get().value() for count in counts if count.isDefined())
-
-
-def test_a_lookup_opens_few_files_and_sees_moved_rows(spark, tmp_path):
-    visits = spark.range(20_000).selectExpr("string(id) AS visit", "id DIV 2 AS owner")
-    table = StoredTable(spark, tmp_path, key=["visit"], also_by=["owner"])
-    with setting(spark, BUCKET_BYTES_SETTING, "1500"):
-        table.replace(visits)
-        table.upsert(visits.where("visit LIKE '%11'").selectExpr("visit", "owner + 1 AS owner"))
-    assert files_read(table.read(1)) == 64
-
-    def lookup(column, value, version=None):
-        return table.lookup(spark.sql(f"SELECT {value} AS {column}"), version)
-
-    assert files_read(lookup("visit", "'11'", 1)) == files_read(lookup("owner", "5L", 1)) == 8
-    assert_same_rows(lookup("owner", "5L", 1), [("10", 5), ("11", 5)])
-    assert_same_rows(lookup("owner", "5L"), [("10", 5)])
-    assert_same_rows(lookup("owner", "6"), [("11", 6), ("12", 6), ("13", 6)])
-    assert_same_rows(lookup("visit", "'11'"), [("11", 6)])
-    assert lookup("visit", "string(NULL)").isEmpty()
-    assert read_stored(spark, tmp_path).count() == 20_000
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table.replace(spark.range(8000).selectExpr("int(id * 7 % 8000) AS k", "'old' AS v"))
+    first = table.live_paths()
+    table.upsert(rows(spark, (0, "new"), (2, "new")))
+    assert len(first) == 8 and table.live_paths()[:-1] == first[1:-1]
+
+    for key in range(8000, 8004):
+        table.upsert(rows(spark, (key, "added")))
+    assert table.live_paths()[:-1] == first[1:-1]
+    assert set(first) < set(table.live_paths(since=1))
+    plain = spark.read.parquet(*table.live_paths())
+    assert_same_rows(plain.groupBy("v").count(), [("old", 7998), ("new", 2), ("added", 4)])
+    assert_same_rows(table.lookup(spark.range(2).toDF("k")), [(0, "new"), (1, "old")])
+    assert_same_rows(table.lookup(spark.range(1).toDF("k"), version=1), [(0, "old")])
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
