@@ -5,15 +5,20 @@ See Anderl, Becker, von Wangenheim and Schumann (2016), *Mapping the customer jo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import as_rows, computed, literal, named, record, share_of_total
-from funnelfit.operators.paths.chain import CONVERSION, END, START, Chain
+from funnelfit.operators.paths.elimination import CONVERSION, END, START, removal_effects
 from funnelfit.operators.paths.sequences import PURCHASE, DateRange, over_paths
+from funnelfit.plans.passes import packed
+from funnelfit.plans.sizing import shuffle_tasks
+from funnelfit.plans.staging import staged
+
+_WEIGHTS_AT_ONCE = 2**18
 
 
 def count_transitions(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE) -> DataFrame:
@@ -52,13 +57,15 @@ def with_probability(transitions: DataFrame) -> DataFrame:
 def removal_attribution(transitions: DataFrame) -> DataFrame:
     """Credit each channel by the fall in conversions if every step into it ended the path.
 
-    There may be any number of channels. They are dealt out to tasks, which solve the sparse chain
-    by iteration and fail if that does not converge. Both results are null without a conversion.
+    There may be any number of channels, and no task holds all their pairs. Both results are null
+    without a conversion.
     """
-    return _removals(transitions).selectExpr(
+    moves, n_states, conversions, _ = _moves(transitions)
+    weights = moves.selectExpr("*", "0 AS draw", "transitions AS weight")
+    return removal_effects(weights, moves, n_states, draws=1).selectExpr(
         "channel",
         "removal_effect",
-        f"conversions * {share_of_total('removal_effect')} AS attributed_conversions",
+        f"{conversions} * {share_of_total('removal_effect')} AS attributed_conversions",
     )
 
 
@@ -72,32 +79,21 @@ def posterior_attribution(
     """Each channel's share of the removal effects, with its posterior spread.
 
     Each channel has a Dirichlet prior worth ``prior`` paths that stop there, converting at the
-    overall rate. The posterior is again Dirichlet, so tasks draw whole sparse chains from it, with
-    no burn-in. ``share_low`` and ``share_high`` bound a central interval of probability ``level``.
-
-    An effect is proportional to the chance of not returning to the channel by way of others, which
-    is solved for every channel in every draw.
+    overall rate. The posterior is again Dirichlet, so whole chains are drawn from it with no
+    burn-in, and each is solved exactly. ``share_low`` and ``share_high`` bound a central interval
+    of probability ``level``. There are no rows without a conversion.
     """
-
-    def sample(edges: pa.Table, task: slice) -> pa.Table:
-        chain = Chain(edges)
-        shares = [np.empty((0, len(chain.channels)))]
-        for numbers in chain.batches(np.arange(draws if chain.conversions else 0)[task]):
-            steps = chain.draw([np.random.default_rng([seed, n]) for n in numbers], prior)
-            effects = chain.converting_visits(steps) * (1 - chain.all_returns(steps))
-            shares.append(effects / effects.sum(1, keepdims=True))
-        shares = np.concatenate(shares)
-        channels = chain.channels.take(np.tile(np.arange(len(chain.channels)), len(shares)))
-        credit = {"share": shares.ravel(), "credit": chain.conversions * shares.ravel()}
-        return pa.table({"channel": channels, **credit})
-
+    moves, n_states, conversions, endings = _moves(transitions)
+    rate = (conversions + 1) / (conversions + endings + 2)
+    weights = drawn_chains(moves if conversions else moves.limit(0), draws, prior, rate, seed)
     tail = (1 - level) / 2
     return (
-        _in_every_task(transitions, sample, "channel string, share double, credit double")
+        removal_effects(weights, moves, n_states, draws)
+        .selectExpr("channel", f"{share_of_total('removal_effect', ['draw'])} AS share")
         .groupBy("channel")
         .agg(
             *named(
-                attributed_conversions="avg(credit)",
+                attributed_conversions=f"{conversions} * avg(share)",
                 share_mean="avg(share)",
                 share_std="stddev(share)",
                 bounds=f"percentile(share, array({literal(tail)}, {literal(1 - tail)}))",
@@ -107,38 +103,45 @@ def posterior_attribution(
     )
 
 
-def _removals(transitions: DataFrame) -> DataFrame:
-    """Each channel's effect: its visits on converting paths, less those that return to it."""
-
-    def remove(edges: pa.Table, task: slice) -> pa.Table:
-        chain = Chain(edges)
-        mine = np.arange(len(chain.channels))[task]
-        solved = (chain.returns(chain.steps, channels) for channels in chain.batches(mine))
-        returns = np.concatenate([[], *solved])
-        effects = pa.nulls(len(mine), pa.float64())
-        if chain.conversions:
-            effects = chain.converting_visits(chain.steps)[0, mine] * (1 - returns)
-        return pa.table(
-            {
-                "channel": chain.channels.take(mine),
-                "removal_effect": effects,
-                "conversions": np.full(len(mine), chain.conversions),
-            }
-        )
+def drawn_chains(moves: DataFrame, draws: int, prior: float, rate: float, seed: int) -> DataFrame:
+    """A gamma ``weight`` for each step in each ``draw``, so that a state's shares are Dirichlet.
 
-    schema = "channel string, removal_effect double, conversions double"
-    return _in_every_task(transitions, remove, schema)
+    Each step seeds its own generator, so the draws do not depend on the partitioning.
+    """
 
+    def drawn(steps: pa.RecordBatch) -> pa.RecordBatch:
+        seeded = zip(steps["seed"].to_numpy().view(np.uint64), steps["shape"].to_numpy())
+        weights = [np.random.default_rng(key).gamma(shape, size=draws) for key, shape in seeded]
+        step, number = np.indices((len(steps), draws), np.int32).reshape(2, -1)
+        states = {name: steps[name].take(step) for name in ("from_state", "to_state")}
+        return pa.record_batch({**states, "draw": number, "weight": np.concatenate(weights)})
 
-def _in_every_task(
-    edges: DataFrame, work: Callable[[pa.Table, slice], pa.Table], schema: str
-) -> DataFrame:
-    """Give each core the counted edges, and the slice of channels or draws that falls to it."""
-    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed(batches, drawn, max(1, _WEIGHTS_AT_ONCE // draws))
 
-    def run(key: tuple, group: pa.Table) -> pa.Table:
-        ordered = group.sort_by([("from_state", "ascending"), ("to_state", "ascending")])
-        return work(ordered, slice(key[0].as_py(), None, tasks))
+    stops = as_rows(
+        record(to_state=literal(state), shape=literal(prior * share))
+        for state, share in {CONVERSION: rate, END: 1 - rate}.items()
+    )
+    channels = moves.where(f"from_state != {literal(START)}").select("from_state").distinct()
+    return (
+        channels.selectExpr("from_state", stops)
+        .union(moves.select("from_state", "to_state", "transitions"))
+        .repartition(shuffle_tasks(moves), "from_state")
+        .groupBy("from_state", "to_state")
+        .agg(*named(shape="sum(shape)"))
+        .selectExpr("*", f"xxhash64({seed}, from_state, to_state) AS seed")
+        .mapInArrow(draw, "from_state string, to_state string, draw int, weight double")
+    )
 
-    copies = edges.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS task")
-    return copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(run, schema)
+
+def _moves(transitions: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """The stored steps, and the numbers of states, conversions and other endings.
+
+    A step from a channel to itself changes no outcome, so it is left out.
+    """
+    ends = [literal(CONVERSION), literal(END)]
+    moves = transitions.where(f"from_state NOT IN (to_state, {', '.join(ends)})")
+    moves = staged(moves, "transitions")
+    arrivals = (f"coalesce(sum(IF(to_state = {end}, transitions, 0)), 0)" for end in ends)
+    return moves, *moves.selectExpr("count(DISTINCT from_state)", *arrivals).first()

@@ -1,15 +1,14 @@
 """The data-driven path models against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from funnelfit.operators.attribution.models import MAIN_CHANNELS
 from funnelfit.operators.choice.search import FitError
-from funnelfit.operators.paths import chain, coalitions, markov, sequences
+from funnelfit.operators.paths import coalitions, elimination, markov, sequences
 from funnelfit.plans.staging import staged
 from funnelfit.queries import paths
 from funnelfit.queries.paths_sql import PATHS, SORT_SESSIONS
@@ -88,54 +87,60 @@ def test_five_thousand_channels_all_get_credit(spark, data_dir):
     assert sum(row.share_mean for row in posterior.values()) == pytest.approx(1)
 
 
-def chain_of(steps):
-    return chain.Chain(pa.table(list(zip(*steps)), ["from_state", "to_state", "transitions"]))
+def effects_of(spark, steps):
+    credit = markov.removal_attribution(spark.createDataFrame(steps, STEPS).coalesce(1))
+    return {row.channel: row.removal_effect for row in credit.collect()}
 
 
-def test_a_crawler_that_circles_for_ages_does_not_stall_the_solver():
+@pytest.mark.parametrize("block_states", [2, 1024])
+def test_a_crawler_that_circles_for_ages_stalls_nothing(spark, monkeypatch, block_states):
+    monkeypatch.setattr(elimination, "BLOCK_STATES", block_states)
     cycle = [("(start)", "a", 2), ("a", "b", 10**8), ("b", "a", 10**8 - 2)]
-    circling = chain_of([*cycle, ("b", "(conversion)", 1), ("b", "(end)", 1)])
-    returns = circling.returns(circling.steps, np.arange(2))
-    assert circling.converting_visits(circling.steps)[0] * (1 - returns) == pytest.approx([1, 1])
+    effects = effects_of(spark, [*cycle, ("b", "(conversion)", 1), ("b", "(end)", 1)])
+    assert effects == pytest.approx({"a": 1, "b": 1})
 
 
-def test_a_long_corridor_is_solved_and_a_stalled_iteration_is_an_error(monkeypatch):
+def test_a_long_corridor_is_solved(spark):
     states = ["(start)", *map(str, range(700)), "(conversion)"]
-    corridor = chain_of([(*step, 1) for step in pairwise(states)])
-    assert corridor.converting_visits(corridor.steps) == pytest.approx(1)
-    monkeypatch.setattr(chain, "_TOLERANCE", -1)
-    with pytest.raises(ArithmeticError, match="did not converge"):
-        corridor.converting_visits(corridor.steps)
+    effects = effects_of(spark, [(*step, 1) for step in pairwise(states)])
+    assert effects == pytest.approx(dict.fromkeys(states[1:-1], 1))
 
 
 def test_rare_returns_vary_with_every_draw_of_the_posterior(spark):
     steps = [("(start)", "a", 9), ("(start)", "b", 9), ("a", "b", 1), ("b", "a", 1)]
     steps += [("a", "(conversion)", 3), ("a", "(end)", 6), ("b", "(conversion)", 9)]
     steps += [("(start)", "c", 9), ("c", "(conversion)", 9)]
-    rare = chain_of(sorted(steps))
-    assert rare.returns(rare.steps, np.arange(2)) == pytest.approx([0.01, 0.01])
-    moves = [("(start)", "a"), ("(start)", "b"), ("(start)", "c"), ("a", "b"), ("b", "a")]
-    moves += [(state, end) for end in ("(conversion)", "(end)") for state in (*"abc", "(start)")]
-    shares = []
-    for drawn in rare.draw([np.random.default_rng([0, n]) for n in range(50)], 1.0):
-        effects = [removal_effect(dict(zip(moves, drawn)), channel) for channel in "abc"]
+    transitions, chains, shares = spark.createDataFrame(steps, STEPS), defaultdict(dict), []
+    for row in markov.drawn_chains(transitions, 50, prior=1.0, rate=22 / 29, seed=0).collect():
+        chains[row.draw][row.from_state, row.to_state] = row.weight
+    for drawn in chains.values():
+        effects = [removal_effect(drawn, channel) for channel in "abc"]
         shares.append(effects[0] / sum(effects))
-    posterior = markov.posterior_attribution(spark.createDataFrame(steps, STEPS), draws=50)
+    posterior = markov.posterior_attribution(transitions.repartition(3), draws=50)
     expected = (np.mean(shares), np.std(shares, ddof=1), *np.quantile(shares, [0.025, 0.975]))
     assert by_key(posterior, "channel")["a"][2:] == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("moves", [0, 1, 3, 5, 40])
-def test_bypassing_states_changes_no_chance_of_returning(moves, monkeypatch):
-    monkeypatch.setattr(chain, "_CELLS_AT_ONCE", 5000)
-    rng, steps = np.random.default_rng(moves), []
+@pytest.mark.parametrize("moves", [0, 2, 200])
+def test_blocks_give_the_effects_of_the_whole_chain_and_no_task_holds_it(spark, monkeypatch, moves):
+    rng, steps = np.random.default_rng(moves), Counter()
     for channel in map(str, range(60)):
-        targets = ["(conversion)", "(end)", *map(str, rng.integers(60, size=moves))]
-        steps += [("(start)", channel, 1), *((channel, to, rng.integers(1, 9)) for to in targets)]
-    tangled = chain_of(steps)
-    drawn = tangled.draw([rng] * 3, 1.0)
-    expected = [tangled.returns(row[None], np.arange(60)) for row in drawn]
-    assert tangled.all_returns(drawn) == pytest.approx(np.array(expected), abs=1e-10)
+        steps["(start)", channel] = 1
+        for target in ["(conversion)", "(end)"]:
+            steps[channel, target] = int(rng.integers(1, 9)) * (1 + moves // 10)
+        steps.update((channel, str(target)) for target in rng.integers(60, size=moves))
+    most_rows, dense = 4 * 17**2, elimination._dense
+
+    def bounded(rows, *axes):
+        if len(rows) > most_rows:
+            raise MemoryError("a task holds more than four tiles")
+        return dense(rows, *axes)
+
+    monkeypatch.setattr(elimination, "BLOCK_STATES", 16)
+    monkeypatch.setattr(elimination, "_dense", bounded)
+    effects = effects_of(spark, [(*step, count) for step, count in steps.items()])
+    assert effects == pytest.approx({c: removal_effect(steps, c) for c in map(str, range(60))})
+    assert moves < 200 or len(steps) > 2 * most_rows
 
 
 def test_the_five_path_models_share_their_paths(spark, folder):
