@@ -146,6 +146,11 @@ def seconds_between(start: str, end: str) -> str:
     return f"double(CAST({end} - {start} AS DECIMAL(18, 6)))"
 
 
+def microseconds_between(start: str, end: str) -> str:
+    """Elapsed microseconds as an exact whole number, whatever the session's time zone."""
+    return f"bigint(CAST({end} - {start} AS DECIMAL(18, 6)) * 1000000)"
+
+
 def record(**fields: str) -> str:
     """A struct with the given field names."""
     return f"struct({', '.join(f'{sql} AS {quoted(name)}' for name, sql in fields.items())})"

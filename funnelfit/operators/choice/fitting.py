@@ -6,7 +6,7 @@ data, which serves all models being fitted and returns a gradient and two small
 
 from __future__ import annotations
 
-from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import chain, islice
@@ -91,40 +91,45 @@ class Cases:
             self._first_pass({})
         return self._census
 
+    def sums(
+        self, functions: Mapping[Hashable, Callable[[Block], np.ndarray]]
+    ) -> dict[Hashable, np.ndarray | None]:
+        """Each function's vectors added up over all blocks, in one pass; None without cases."""
+        listed = list(functions.values())
+
+        def summands(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+            for block in blocks:
+                for slot, function in enumerate(listed):
+                    yield slot, function(block)
+
+        totals = self._blocks.total(summands)
+        return {key: totals.get(slot) for slot, key in enumerate(functions)}
+
     def evaluate(
         self, points: Mapping[Hashable, tuple[ChoiceSpec, np.ndarray]]
     ) -> dict[Hashable, Evaluation]:
         """The sums over all cases for several models and parameter vectors, in one pass."""
-        requests = list(points.values())
-        self._format.require(spec for spec, _ in requests)
+        self._format.require(spec for spec, _ in points.values())
 
-        def summands(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            for block in blocks:
-                for slot, (spec, point) in enumerate(requests):
-                    yield slot, evaluate_block(spec, block, point).flat()
+        def flat(spec: ChoiceSpec, point: np.ndarray, block: Block) -> np.ndarray:
+            return evaluate_block(spec, block, point).flat()
 
-        totals = self._blocks.total(summands)
-        return {
-            key: Evaluation.from_flat(totals.get(slot), len(point))
-            for slot, (key, (_, point)) in enumerate(points.items())
-        }
+        totals = self.sums({key: partial(flat, *request) for key, request in points.items()})
+        return {key: Evaluation.from_flat(totals[key], len(at)) for key, (_, at) in points.items()}
 
     def shares(
         self, markets: Mapping[Hashable, tuple[ChoiceModel, Collection[str]]]
     ) -> dict[Hashable, dict[str, float]]:
         """Each alternative's mean probability, for models with some withdrawn, in one pass."""
-        requests = list(markets.values())
-        self._format.require(model.spec for model, _ in requests)
+        self._format.require(model.spec for model, _ in markets.values())
 
-        def summands(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            for block in blocks:
-                for slot, (model, withdrawn) in enumerate(requests):
-                    yield slot, block_probabilities(model, block, withdrawn).sum(1)
+        def summed(model: ChoiceModel, withdrawn: Collection[str], block: Block) -> np.ndarray:
+            return block_probabilities(model, block, withdrawn).sum(1)
 
-        totals, alternatives = self._blocks.total(summands), self._format.alternatives
+        totals = self.sums({key: partial(summed, *market) for key, market in markets.items()})
         return {
-            key: dict(zip(alternatives, (totals[slot] / self.census.situations).tolist()))
-            for slot, key in enumerate(markets)
+            key: dict(zip(self._format.alternatives, (total / self.census.situations).tolist()))
+            for key, total in totals.items()
         }
 
     def fit_each(self, specs: Mapping[str, ChoiceSpec]) -> Iterator[tuple[str, FittedModel]]:

@@ -46,7 +46,7 @@ _BLOCK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
-class _Units:
+class Units:
     """A unit's situations are adjacent: a light one's in one partition, a heavy one's in many."""
 
     light: DataFrame
@@ -59,7 +59,8 @@ def _unit(spec: ChoiceSpec) -> str:
     return "person_id" if spec.panel else "situation_id"
 
 
-def _lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> _Units:
+def lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> Units:
+    """The situations in the order of their ``unit``. A heavy one has a ``slot``, the others -1."""
     layout, unit = BlockFormat.serving(sets, [spec]), _unit(spec)
     columns = f"{unit} AS unit", f"pmod(xxhash64({unit}), {POINT_SETS}) AS point_set"
     keys = HeavyKeys.of(sets.frame, unit) if spec.panel else None
@@ -83,7 +84,7 @@ def _lay_out(sets: ChoiceSets, spec: ChoiceSpec) -> _Units:
     def pack(batch: pa.RecordBatch) -> list[Stack]:
         return stack_units(spec, layout.pack(batch), batch)
 
-    return _Units(light, heavy, pack, tasks)
+    return Units(light, heavy, pack, tasks)
 
 
 def _usable_for(sets: ChoiceSets, spec: ChoiceSpec) -> ChoiceSets:
@@ -128,7 +129,7 @@ class MixedCases(Cases):
         super().__init__(_usable_for(sets, spec), [spec.plain()])
 
     def _cached(self, sets: ChoiceSets) -> CachedBlocks:
-        units = _lay_out(sets, self.spec)
+        units = lay_out(sets, self.spec)
         self._has_heavy_units = units.heavy is not None
         rows = units.light.unionByName(units.heavy) if self._has_heavy_units else units.light
         return CachedBlocks(rows, self._format.pack, 2 * units.tasks, _BLOCK_ROWS, units.pack)
@@ -202,7 +203,7 @@ def fit_mixed(
 def person_tastes(sets: ChoiceSets, model: ChoiceModel, draws: int = 500) -> DataFrame:
     """Per ``person_id``: their ``situations`` and each random coefficient's mean given them."""
     spec, parameters = replace(model.spec, panel=True, draws=draws), model.vector
-    units = _lay_out(_usable_for(sets, spec), spec)
+    units = lay_out(_usable_for(sets, spec), spec)
     pack, points = units.pack, normal_points(len(spec.random), draws)
     key_type = units.light.schema["unit"].dataType.simpleString()
     schema = ", ".join(["situations bigint", *(f"{quoted(name)} double" for name in spec.random)])

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import as_rows, literal, named, recode, record
+from funnelfit.functions.sql import as_rows, literal, named, one_of, recode, record
 from funnelfit.operators.attribution.models import MAIN_CHANNELS
 from funnelfit.operators.choice.search import Evaluation, invert, newton, run_alone
 from funnelfit.operators.paths.sequences import PURCHASE, DateRange, over_paths
@@ -20,6 +20,13 @@ OTHER_GROUP = "Other"
 MOST_CHANNELS = 12
 
 
+def channel_group(channel: str, channels: Sequence[str]) -> str:
+    """SQL for a channel if it is one of the named ones, and else for the pool of all others."""
+    if OTHER_GROUP in channels or len(set(channels)) != len(channels):
+        raise ValueError(f"name each channel once, and none of them {OTHER_GROUP}")
+    return f"IF({one_of(channel, channels)}, {channel}, {literal(OTHER_GROUP)})"
+
+
 def channel_sets(
     sessions: DataFrame,
     dates: DateRange,

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import as_rows, computed, literal, one_of, record
+from funnelfit.functions.sql import as_rows, computed, literal, record
 from funnelfit.operators.paths import coalitions, markov, sequences
-from funnelfit.operators.paths.coalitions import OTHER_GROUP
 from funnelfit.plans.staging import staged
 
 
@@ -16,11 +15,8 @@ def grouped_steps(
     sessions: DataFrame, dates: sequences.DateRange, kpis: Sequence[str], channels: Sequence[str]
 ) -> DataFrame:
     """Every kpi's paths, a row per session, with all but the named channels pooled."""
-    if OTHER_GROUP in channels or len(set(channels)) != len(channels):
-        raise ValueError(f"name each channel once, and none of them {OTHER_GROUP}")
     column = "current_session_channel"
-    group = f"IF({one_of(column, channels)}, {column}, {literal(OTHER_GROUP)})"
-    grouped = sessions.withColumns(computed(**{column: group}))
+    grouped = sessions.withColumns(computed(**{column: coalitions.channel_group(column, channels)}))
     return sequences.over_paths(grouped, dates, kpis, lambda steps, _: steps)
 
 

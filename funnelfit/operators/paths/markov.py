@@ -15,9 +15,10 @@ from funnelfit.functions.sql import as_rows, computed, literal, named, record, s
 from funnelfit.operators.paths.elimination import CONVERSION, END, START, removal_effects
 from funnelfit.operators.paths.sequences import PURCHASE, DateRange, over_paths
 from funnelfit.plans.passes import packed
-from funnelfit.plans.sizing import shuffle_tasks
+from funnelfit.plans.sizing import shuffle_tasks, useful_tasks
 from funnelfit.plans.staging import staged
 
+_LEAST_BYTES_PER_TASK = 100_000
 _WEIGHTS_AT_ONCE = 2**18
 
 
@@ -143,5 +144,6 @@ def _moves(transitions: DataFrame) -> tuple[DataFrame, int, int, int]:
     ends = [literal(CONVERSION), literal(END)]
     moves = transitions.where(f"from_state NOT IN (to_state, {', '.join(ends)})")
     moves = staged(moves, "transitions")
+    moves = moves.coalesce(useful_tasks(moves, _LEAST_BYTES_PER_TASK))
     arrivals = (f"coalesce(sum(IF(to_state = {end}, transitions, 0)), 0)" for end in ends)
     return moves, *moves.selectExpr("count(DISTINCT from_state)", *arrivals).first()

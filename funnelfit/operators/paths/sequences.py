@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import as_rows, computed, literal, named, or_none_label, quoted, record
 from funnelfit.operators.attribution.journeys import JOURNEY_ORDER, touches
+from funnelfit.operators.frames import require_distinct_names
 from funnelfit.plans.skew import SKETCH_MERGER, KeySteps, by_key
 
 STEP_SEPARATOR = " > "
 PURCHASE = "purchase"
 KPIS = ("signup", PURCHASE)
 
+# The traits of a session that are not simply a column of the log.
+DERIVED_TRAITS = {
+    "channel": "current_session_channel",
+    "page": "substring_index(landing_page, '?', 1)",
+}
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -73,15 +80,19 @@ def over_paths(
     dates: DateRange,
     kpis: Sequence[str],
     step: Callable[[DataFrame, KeySteps], DataFrame],
+    traits: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a per-user step to the range's distinct sessions, once cut into paths for each kpi.
 
     The step sees a row per session and ``kpi`` with ``id``, ``ts``, ``channel``, the user's
     ``next_channel``, the ``position`` among their sessions, ``path_no`` and whether the session
     ``converts``. A kpi is read from the column ``kpi_<name>``. All kpis share one shuffle and sort.
+    Any ``traits``, which are derived ones or columns, come as an array of texts under that name.
     """
     flags = (f"{_converts(kpi)} AS converts{k}" for k, kpi in enumerate(kpis))
-    rows = touches(dates.sessions_of(sessions), *flags)
+    labels = [or_none_label(f"string({DERIVED_TRAITS.get(name, quoted(name))})") for name in traits]
+    carried = {"traits": f"array({', '.join(labels)}) AS traits"} if traits else {}
+    rows = touches(dates.sessions_of(sessions), *flags, *carried.values())
     rows = rows.withColumns(computed(channel=or_none_label("channel")))
     cuts = {f"cuts{k}": f"converts{k}" for k in range(len(kpis))}
     per_kpi = as_rows(
@@ -91,9 +102,8 @@ def over_paths(
 
     def job(rows: DataFrame, users: KeySteps) -> DataFrame:
         placed = users.in_order(rows, JOURNEY_ORDER, cuts, {"next_channel": "channel"})
-        return step(
-            placed.selectExpr("id", "ts", "channel", "next_channel", "position", per_kpi), users
-        )
+        columns = "id", "ts", "channel", "next_channel", "position", *carried
+        return step(placed.selectExpr(*columns, per_kpi), users)
 
     return by_key(rows, "id", job)
 
@@ -130,6 +140,25 @@ def converted_paths(sessions: DataFrame, dates: DateRange, kpi: str = PURCHASE)
     return over_paths(sessions, dates, [kpi], up_to_last_conversion).drop("kpi")
 
 
+def sessions_as_offers(
+    sessions: DataFrame, dates: DateRange, traits: Sequence[str], kpi: str = PURCHASE
+) -> DataFrame:
+    """A long choice table in which each converted path of several sessions is a ``situation_id``.
+
+    Each session is an offer with its ``position`` and ``traits``, and the last is ``chosen``.
+    """
+
+    def of_converted_paths(steps: DataFrame, users: KeySteps) -> DataFrame:
+        steps = steps.select("id", "path_no", "position", "converts", "traits")
+        steps = users.with_group_totals(steps, "path_no", size="count(*)", won="max(converts)")
+        return steps.where("won AND size > 1")
+
+    columns = {"situation_id": "id || ':' || path_no", "position": "position", "chosen": "converts"}
+    require_distinct_names([*columns, *traits])
+    columns |= {name: f"traits[{at}]" for at, name in enumerate(traits)}
+    return over_paths(sessions, dates, [kpi], of_converted_paths, traits).select(named(**columns))
+
+
 def conversion_rates(
     sessions: DataFrame, dates: DateRange, kpis: Sequence[str] = KPIS
 ) -> DataFrame:

@@ -15,6 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def plan_identity(rows: DataFrame) -> tuple[int, int]:
+    """Numbers that two DataFrames share if they compute the same from inputs of the same size."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash(), estimated_bytes(rows)
+
+
 def useful_tasks(rows: DataFrame, least_bytes: int = 1) -> int:
     """The most tasks worth running on the rows: every core once each gets ``least_bytes``."""
     size = estimated_bytes(rows)

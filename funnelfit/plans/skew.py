@@ -10,13 +10,15 @@ count as heavy affects speed alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelfit.functions.sql import computed, literal, named, one_of, place_among, quoted, record
-from funnelfit.plans.sizing import estimated_bytes, shuffle_tasks
+from funnelfit.plans.running import RunningSums
+from funnelfit.plans.sizing import estimated_bytes, plan_identity, shuffle_tasks
 from funnelfit.plans.staging import staged
 
 HEAVY_ROWS_SETTING = "spark.funnelfit.heavyKeyRows"
@@ -45,13 +47,31 @@ def _sighted(rows: DataFrame, key: str) -> DataFrame:
     return sightings.where(f"sightings > {limit * fraction}")
 
 
+@dataclass(frozen=True)
+class _KeyColumn:
+    """A key column, which equals another if it has the same optimised plan, size and threshold."""
+
+    identity: tuple
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _heaviest(column: _KeyColumn) -> tuple:
+    [key] = column.rows.columns
+    heaviest = _sighted(column.rows, key).orderBy(F.desc("sightings")).take(MOST_HEAVY_KEYS)
+    return tuple(row[0] for row in heaviest)
+
+
 def find_heavy_keys(rows: DataFrame, key: str) -> list:
-    """The heavy keys, or the heaviest ``MOST_HEAVY_KEYS`` of them."""
+    """The heavy keys, or the heaviest ``MOST_HEAVY_KEYS`` of them.
+
+    Analyses of the same input share one sample. An outdated list would cost speed alone.
+    """
     # Each row takes a byte at least, so a smaller table cannot hold a heavy key.
-    if estimated_bytes(rows) <= heavy_rows(rows.sparkSession):
+    if estimated_bytes(rows) <= (limit := heavy_rows(rows.sparkSession)):
         return []
-    heaviest = _sighted(rows, key).orderBy(F.desc("sightings")).take(MOST_HEAVY_KEYS)
-    return [row[0] for row in heaviest]
+    keys = rows.select(quoted(key))
+    return list(_heaviest(_KeyColumn((*plan_identity(keys), *keys.dtypes, limit), keys)))
 
 
 def _over(window: str, template: str, expressions: Mapping[str, str]) -> list[str]:
@@ -112,6 +132,14 @@ class LightKeys:
         """Repeat aggregates of a key's rows on each of them."""
         return rows.selectExpr("*", *_over(f"PARTITION BY {self.key}", "{}", aggregates))
 
+    def with_group_totals(self, rows: DataFrame, group: str, **aggregates: str) -> DataFrame:
+        """``with_totals`` for each value of the column ``group`` within a key."""
+        return rows.selectExpr("*", *_over(f"PARTITION BY {self.key}, {group}", "{}", aggregates))
+
+    def with_running(self, rows: DataFrame, sums: RunningSums) -> DataFrame:
+        """Add running sums within each key."""
+        return sums.per(self.key).by_windows(rows)
+
     def with_outline(
         self, rows: DataFrame, table: DataFrame, order: Sequence[str], outline: Outline
     ) -> DataFrame:
@@ -196,6 +224,19 @@ class HeavyKeys:
         """Aggregate where the rows lie and send them the one result per key."""
         return self.join(rows, rows.groupBy(self.key).agg(*named(**aggregates)))
 
+    def with_group_totals(self, rows: DataFrame, group: str, **aggregates: str) -> DataFrame:
+        """Take each group as a key of its own, of which only some are heavy."""
+        grouped = rows.selectExpr("*", f"to_json(struct({self.key}, {group})) AS group_key")
+
+        def job(members: DataFrame, groups: KeySteps) -> DataFrame:
+            return groups.with_totals(members, **aggregates)
+
+        return by_key(staged(grouped, "groups"), "group_key", job).drop("group_key")
+
+    def with_running(self, rows: DataFrame, sums: RunningSums) -> DataFrame:
+        """Sum within sorted slices, and carry the sums across the cuts."""
+        return sums.per(self.key).by_slices(rows)
+
     def with_outline(
         self, rows: DataFrame, table: DataFrame, order: Sequence[str], outline: Outline
     ) -> DataFrame:
