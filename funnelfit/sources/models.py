@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from funnelfit.operators.choice.model import Census, FittedModel
+from funnelfit.operators.choice.segments import SegmentModel
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.sources.files import Folder, Journal
 
@@ -43,6 +44,15 @@ class ModelStore:
             return FittedModel(**document)
         return None
 
+    def save_segments(self, name: str, model: SegmentModel) -> None:
+        """Save a latent-class model."""
+        self._append(name, asdict(model))
+
+    def load_segments(self, name: str) -> SegmentModel | None:
+        """The latent-class model last saved under a name, if any."""
+        document = self._newest(name)
+        return SegmentModel(**document) if document else None
+
     def save_progress(self, name: str, spec: ChoiceSpec, cases: Census, point: np.ndarray) -> None:
         """Record how far a fit has come."""
         document = {"spec": asdict(spec), "cases": asdict(cases), "point": point.tolist()}
