@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 SMALLEST_P_VALUE = 1e-16
 
 
@@ -22,3 +24,16 @@ def chi_square_p_value(statistic: float, df: int) -> float:
     if df % 2:
         tail += math.erfc(math.sqrt(half))
     return min(max(tail, SMALLEST_P_VALUE), 1.0)
+
+
+def sign_test_p_value(wins: int, losses: int) -> float:
+    """The two-sided exact binomial tail under equal chances.
+
+    Terms fall away from the first, and those over twelve standard deviations on add nothing.
+    """
+    fewer, trials = min(wins, losses), wins + losses
+    log_ways = math.lgamma(trials + 1) - math.lgamma(fewer + 1) - math.lgamma(trials - fewer + 1)
+    counts = np.arange(fewer, max(0, fewer - 6 * math.isqrt(trials) - 10), -1)
+    in_first_terms = 1 + np.cumprod(counts / (trials - counts + 1)).sum()
+    tail = math.exp(log_ways - trials * math.log(2)) * float(in_first_terms)
+    return min(max(2 * tail, SMALLEST_P_VALUE), 1.0)

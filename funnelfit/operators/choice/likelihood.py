@@ -120,6 +120,21 @@ def block_probabilities(model: ChoiceModel, block: Block, withdrawn: Collection[
     return within * softmax(np.array(values))[0][nest_of]
 
 
+def case_log_likelihoods(model: ChoiceModel, block: Block) -> np.ndarray:
+    """The logarithm of each chosen alternative's probability, however small that is."""
+    spec = model.spec
+    gaps, offset = design(spec, block)
+    utility = np.tensordot(model.vector[: len(gaps)], gaps, 1) + offset
+    of_chosen, values = 0.0, []
+    for nest, members in (spec.nests or {None: spec.alternatives}).items():
+        inside = np.isin(spec.alternatives, members)
+        scale = model.coefficients.get(spec.dissimilarity_terms.get(nest), 1.0)
+        _, log_sum = softmax(utility[inside] / scale)
+        of_chosen += (scale - 1) * np.where(inside[block["choice"]], log_sum, 0.0)
+        values.append(scale * log_sum)
+    return of_chosen - softmax(np.array(values))[1]
+
+
 def search_from(spec: ChoiceSpec, start: np.ndarray, tolerance: float = PRECISE) -> Search:
     """A search for a plain or nested logit. Dissimilarities that ``start`` lacks begin at 1."""
     start = np.concatenate([start, np.ones(len(spec.terms) - len(start))])

@@ -14,6 +14,7 @@ import numpy as np
 MOST_ITERATIONS = 100
 MOST_BACKTRACKS = 60
 MOST_DAMPED_STEPS = 2000
+MOST_BOUNDED_STEPS = 300
 
 # A search ends with the first step that moves a typical utility by less than its tolerance. That
 # step is still taken, so estimates are off by about the square of the tolerance.
@@ -170,6 +171,62 @@ def damped_newton(start: np.ndarray) -> Search:
     raise FitError("unconverged", f"no maximum within {MOST_DAMPED_STEPS} steps")
 
 
+def bounded_bfgs(start: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> Search:
+    """Maximise within bounds from gradients alone, with their squares as the first curvature."""
+    point, is_fresh = start, True
+    at = yield point
+    if not np.isfinite(at.flat()).all():
+        raise FitError("unconverged", "the likelihood cannot be evaluated at the starting values")
+    curvature = at.outer
+    for iteration in range(1, MOST_BOUNDED_STEPS + 1):
+        target = _best_within(point, at.gradient, curvature, lower, upper)
+        if at.gradient @ (target - point) <= ROUGH**2 * at.units:
+            if is_fresh:
+                return Maximum(point, at, iteration)
+            curvature, is_fresh = at.outer, True
+            continue
+        for _ in range(MOST_BACKTRACKS):
+            there = yield target
+            if there.log_likelihood > at.log_likelihood and np.isfinite(there.flat()).all():
+                break
+            target = point + (target - point) / 3
+        else:
+            raise FitError("unconverged", "no step raises the likelihood")
+        step, fall = target - point, at.gradient - there.gradient
+        bend = curvature @ step
+        # Powell's damping keeps the curvature positive where the likelihood is not concave.
+        if step @ fall < 0.2 * step @ bend:
+            fall = bend + (fall - bend) * 0.8 * (step @ bend) / (step @ (bend - fall))
+        curvature = curvature + np.outer(fall, fall) / (step @ fall)
+        curvature -= np.outer(bend, bend) / (step @ bend)
+        point, at, is_fresh = target, there, False
+    raise FitError("unconverged", f"no maximum within {MOST_BOUNDED_STEPS} steps")
+
+
+def _best_within(
+    point: np.ndarray,
+    gradient: np.ndarray,
+    curvature: np.ndarray,
+    lower: np.ndarray,
+    upper: np.ndarray,
+) -> np.ndarray:
+    """Climb a quadratic model, holding each parameter from where it meets a bound."""
+    target, scale = point.copy(), np.sqrt(np.diag(curvature).clip(min=0))
+    free = (scale > 0) & np.where(gradient > 0, point < upper, point > lower)
+    while free.any():
+        scaled = curvature[np.ix_(free, free)] / np.outer(scale[free], scale[free])
+        slopes = (gradient - curvature @ (target - point))[free] / scale[free]
+        step = np.zeros(len(point))
+        step[free] = np.linalg.pinv(scaled, _SMALLEST_EIGENVALUE, True) @ slopes / scale[free]
+        walls = np.where(step > 0, upper, lower)
+        room = np.divide(walls - target, step, out=np.full(len(step), np.inf), where=step != 0)
+        if room[first := room.argmin()] >= 1:
+            return (target + step).clip(lower, upper)
+        target = (target + room[first] * step).clip(lower, upper)
+        target[first], free[first] = walls[first], False
+    return target
+
+
 def _backtrack(
     point: np.ndarray, at: Evaluation, step: np.ndarray, positive: slice
 ) -> Generator[np.ndarray, Evaluation, tuple[np.ndarray, Evaluation]]:
