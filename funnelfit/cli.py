@@ -11,7 +11,18 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelfit.jobs import attribution, choice, described, loads, merges, refresh, survey
+from funnelfit.jobs import (
+    attribution,
+    catalogue,
+    choice,
+    described,
+    loads,
+    merges,
+    refresh,
+    segments,
+    survey,
+    survival,
+)
 from funnelfit.operators.choice.search import FitError
 from funnelfit.session import build_session
 from funnelfit.sources.models import ModelStore
@@ -33,6 +44,7 @@ COMMANDS = {
     "attribution": attribution.report_attribution,
     "path-rates": attribution.report_path_rates,
     "path-credit": attribution.report_path_credit,
+    "time-to-conversion": survival.survival_study,
     "refresh-attribution": refresh.refresh_report,
     "load-feed": loads.load_feed,
     "load-uploads": loads.load_uploads,
@@ -42,6 +54,8 @@ COMMANDS = {
     "heating-study": choice.heating_study,
     "cooling-study": choice.cooling_study,
     "rail-study": choice.rail_study,
+    "segment-study": segments.segment_study,
+    "catalogue-study": catalogue.catalogue_study,
     "study": described.described_study,
     "refresh-survey": survey.refresh_survey,
     "score-households": choice.score_households,
@@ -69,6 +83,11 @@ _OPTIONS = {
     "last_day": {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD, included"},
     "kpis": {"nargs": "+", "help": "conversions to cut paths at, read from kpi_<name>"},
     "channels": {"nargs": "+", "help": "channels to credit by name; the others are pooled"},
+    "kpi": {"help": "the conversion to cut paths at, read from kpi_<name>"},
+    "base": {"help": "the channel that the others are compared with"},
+    "alternatives": {"nargs": "+", "help": "page, channel or columns that name an alternative"},
+    "segments": {"nargs": "+", "type": int, "help": "numbers of segments to try"},
+    "penalty": {"type": float, "help": "weight of half the sum of the squared coefficients"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "limit the size of a batch"},
     "partitions": {"type": int, "help": "partitions of the state, fixed at the first start"},

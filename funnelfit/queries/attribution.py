@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelfit.jobs.attribution import report_attribution
 from funnelfit.operators.attribution import credit, journeys, linear, matrices, previews, reports
 from funnelfit.operators.attribution.audit import audit_inputs
+from funnelfit.operators.attribution.decay import time_decay_credit
 from funnelfit.operators.attribution.models import FULL_PATH, LINEAR, U_SHAPED, W_SHAPED
 from funnelfit.plans.staging import fresh_folder
 from funnelfit.sources.tables import USER_FUNNEL, WEB_SESSIONS
@@ -148,3 +149,9 @@ def approx_time_to_milestone(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the linear shares from one user in ten."""
     return previews.sampled_shares(WEB_SESSIONS.load(spark, data_dir), fraction=0.1)
+
+
+def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's credit for the purchases of the next 30 days, halving with every week."""
+    credit = time_decay_credit(WEB_SESSIONS.load(spark, data_dir))
+    return credit.withColumnRenamed("conversions", "purchases")

@@ -196,3 +196,19 @@ UNION ALL SELECT 'opportunity_unvisited', count(*)
 UNION ALL SELECT 'opportunity_without_lead', count(*)
     FROM users WHERE lead IS NULL AND opportunity IS NOT NULL
 UNION ALL SELECT 'opportunity_before_lead', count(*) FROM users WHERE opportunity_at < lead_at"""
+
+TIME_DECAY_ATTRIBUTION = """
+WITH sessions AS (SELECT DISTINCT * FROM web_sessions), touches AS (
+    SELECT touch.*, purchase.session_id AS purchase_id,
+        (epoch_us(purchase.session_timestamp) - epoch_us(touch.session_timestamp)) / 3.6e9 AS age
+    FROM sessions touch JOIN sessions purchase USING (id)
+    WHERE purchase.kpi_purchase = 1 AND age <= 720
+        AND (touch.session_timestamp, touch.session_id)
+            <= (purchase.session_timestamp, purchase.session_id)
+)
+SELECT session_id, id, current_session_channel AS channel, count(*) AS purchases,
+    sum(share) AS credit
+FROM (
+    SELECT *, 0.5 ** (age / 168) / sum(0.5 ** (age / 168)) OVER (PARTITION BY purchase_id) AS share
+    FROM touches
+) GROUP BY ALL"""

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelfit.jobs.choice import cooling_study, heating_study, rail_study
 from funnelfit.jobs.described import Study, described_study
+from funnelfit.jobs.segments import segment_study
 from funnelfit.jobs.survey import refresh_survey
 from funnelfit.operators.choice import inference
+from funnelfit.operators.choice.bootstrap import bootstrap_logit
+from funnelfit.operators.choice.cross_nested import CrossNestedSpec, fit_cross_nested
 from funnelfit.operators.choice.fitting import Cases, fit_logit, fit_logits
 from funnelfit.operators.choice.grouped import GroupRule, fit_by_group
 from funnelfit.operators.choice.mixed import fit_mixed
 from funnelfit.operators.choice.model import FittedModel
+from funnelfit.operators.choice.rivals import non_nested_test
 from funnelfit.operators.choice.shares import holdout_accuracy
 from funnelfit.operators.choice.spec import INTERCEPT
 from funnelfit.plans.concurrency import concurrently
@@ -324,3 +328,48 @@ def refresh_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip logit on stored, uploaded and merged answers, and how far the new ones differ."""
     inputs = RAIL_CHOICES.path_in(data_dir), RAIL_UPLOADS.path_in(data_dir)
     return refresh_survey(spark, *inputs, fresh_folder(spark, "survey"))
+
+
+def rail_segment_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored latent-class trip logits with one, two and three segments of travellers."""
+    return segment_study(spark, RAIL_CHOICES.path_in(data_dir), fresh_folder(spark, "segments"))
+
+
+def cross_nested_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logit in which each system lies partly in its cooling nest and partly in its fuel's."""
+    spec = CrossNestedSpec(COOLING_MODELS["nested"], COOLING_MODELS["gas"])
+    model = fit_cross_nested(cooling_sets(spark, data_dir), spec)
+    fit = {"log_likelihood": model.log_likelihood, "situations": model.cases.situations}
+    rows = ({"term": term, "estimate": value, **fit} for term, value in model.coefficients.items())
+    columns = "term string, estimate double, log_likelihood double, situations bigint"
+    return result_table(spark, rows, columns)
+
+
+def nest_tree_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vuong's and Clarke's tests of nesting by cooling against nesting by fuel."""
+    trees = {name: COOLING_MODELS[name] for name in ("nested", "gas")}
+    with Cases(cooling_sets(spark, data_dir), list(trees.values())) as cases:
+        test = non_nested_test(cases, *cases.fit(trees).values())
+    test |= {"nested_wins": test["first_wins"], "gas_wins": test["second_wins"]}
+    test["preferred"] = {"first": "nested", "second": "gas"}.get(test["preferred"], "neither")
+    columns = (
+        "situations bigint, vuong_z double, vuong_p_value double, nested_wins bigint, "
+        "gas_wins bigint, clarke_p_value double, preferred string"
+    )
+    return result_table(spark, [test], columns)
+
+
+def bootstrap_wtp_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for the fare worth a minute, a change and a class, from resampled persons."""
+    sets = rail_sets(spark, data_dir)
+    bootstrap, persons = concurrently(
+        spark,
+        lambda: bootstrap_logit(sets, RAIL_MODELS["fixed"], replicates=500),
+        sets.usable().frame.select("person_id").distinct().count,
+    )
+    columns = (
+        "attribute string, wtp double, std_error double, wtp_low double, wtp_high double, "
+        "persons bigint, replicates int"
+    )
+    rows = (row | {"persons": persons} for row in bootstrap.willingness_to_pay("price"))
+    return result_table(spark, rows, columns)

@@ -7,7 +7,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelfit.jobs.attribution import report_path_credit, report_path_rates
-from funnelfit.operators.paths import coalitions, markov, sequences
+from funnelfit.jobs.catalogue import catalogue_study
+from funnelfit.jobs.survival import survival_study
+from funnelfit.operators.paths import coalitions, markov, patterns, sequences, touchpoints
 from funnelfit.plans.staging import fresh_folder
 from funnelfit.sources.tables import WEB_SESSIONS
 
@@ -78,3 +80,26 @@ def algorithmic_attribution_study(spark: SparkSession, data_dir: str) -> DataFra
     """The stored Shapley, Markov and rule-based credit for signups and for purchases."""
     log, output = WEB_SESSIONS.path_in(data_dir), fresh_folder(spark, "path-credit")
     return report_path_credit(spark, log, output, DATES.first, DATES.last)
+
+
+def touchpoint_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Shapley value, in paths and in purchases, of every channel with each landing page."""
+    return touchpoints.shapley_credit(WEB_SESSIONS.load(spark, data_dir), DATES)
+
+
+def frequent_channel_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of channels, gaps allowed, on at least 1% and 20 of the paths, with their lift."""
+    return patterns.frequent_patterns(WEB_SESSIONS.load(spark, data_dir), DATES)
+
+
+def time_to_purchase_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each first-touch channel's stored survival curve, with its hazard ratio against Direct."""
+    log, output = WEB_SESSIONS.path_in(data_dir), fresh_folder(spark, "survival")
+    report = survival_study(spark, log, output, DATES.first, DATES.last)
+    return report.withColumnRenamed("conversions", "purchases")
+
+
+def catalogue_choice_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each landing page and each channel raises a visit's odds of winning the purchase."""
+    log, output = WEB_SESSIONS.path_in(data_dir), fresh_folder(spark, "catalogue")
+    return catalogue_study(spark, log, output, DATES.first, DATES.last)

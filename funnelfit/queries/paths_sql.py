@@ -5,6 +5,7 @@ _GROUPS = "['Affiliate', 'Direct', 'Email', 'Organic', 'SEM', 'SEO', 'Social', '
 PATHS = """
 WITH ordered AS (
     SELECT id, session_id, session_timestamp, current_session_channel AS session_medium,
+        landing_page,
         row_number() OVER (PARTITION BY id ORDER BY session_timestamp, session_id) AS session_order,
         IF(kpi_signup = 1, 1, 0) AS kpi_signup, IF(kpi_purchase = 1, 1, 0) AS kpi_purchase
     FROM (SELECT DISTINCT * FROM web_sessions)
@@ -12,6 +13,7 @@ WITH ordered AS (
 ), steps AS (
     SELECT id, kpi, flag, session_order, session_timestamp AS ts,
         coalesce(session_medium, '(none)') AS channel,
+        IF(landing_page IS NULL, '(none)', split_part(landing_page, '?', 1)) AS page,
         (1 + sum(flag) OVER (PARTITION BY id, kpi ORDER BY session_order) - flag)::BIGINT AS path_no
     FROM (
         UNPIVOT ordered ON kpi_signup AS signup, kpi_purchase AS purchase INTO NAME kpi VALUE flag
@@ -23,7 +25,7 @@ WITH ordered AS (
     FROM steps GROUP BY id, kpi, path_no
 ), purchase_paths AS (SELECT * FROM paths WHERE kpi = 'purchase')"""
 
-SORT_SESSIONS = f"{PATHS} SELECT * FROM ordered ORDER BY id, session_order"
+SORT_SESSIONS = f"{PATHS} SELECT * EXCLUDE (landing_page) FROM ordered ORDER BY id, session_order"
 
 CONVERSION_PATHS = f"{PATHS} SELECT * EXCLUDE (kpi, channels) FROM purchase_paths"
 
@@ -73,3 +75,51 @@ SHAPLEY_ATTRIBUTION = f"""{PATHS}, touched AS (
 SELECT {_GROUPS}[player + 1] AS channel, sum(orders * rate) / factorial(8) AS shapley_rate,
     sum(orders * conversions) / factorial(8) AS shapley_conversions
 FROM gains GROUP BY player"""
+
+TOUCHPOINT_SHAPLEY = f"""{PATHS}
+SELECT player.channel, player.page, sum(1 / size) AS shapley_paths,
+    sum(converted / size) AS shapley_conversions,
+    shapley_conversions / shapley_paths AS conversion_rate
+FROM (
+    SELECT unnest(players) AS player, len(players) AS size, converted
+    FROM (
+        SELECT list(DISTINCT struct_pack(channel, page)) AS players, max(flag) AS converted
+        FROM steps WHERE kpi = 'purchase' GROUP BY id, path_no
+    )
+) GROUP BY player"""
+
+FREQUENT_CHANNEL_PATTERNS = f"""{PATHS.replace("WITH", "WITH RECURSIVE", 1)}, matches AS (
+    SELECT []::VARCHAR[] AS pattern, channels AS rest, converted FROM purchase_paths
+    UNION ALL
+    SELECT list_append(pattern, next), rest[list_position(rest, next) + 1:], converted
+    FROM (SELECT *, unnest(list_distinct(rest)) AS next FROM matches)
+    QUALIFY 100 * count(*) OVER (PARTITION BY pattern, next)
+        >= (SELECT greatest(2000, count(*)) FROM purchase_paths)
+)
+SELECT array_to_string(matches.pattern, ' > ') AS pattern,
+    len(matches.pattern)::INT AS pattern_length, count(*) AS paths,
+    count(*) FILTER (converted) AS conversions, avg(converted::INT) AS conversion_rate,
+    conversion_rate / (SELECT nullif(avg(converted::INT), 0) FROM purchase_paths) AS lift
+FROM matches WHERE len(matches.pattern) > 0 GROUP BY matches.pattern"""
+
+# The inputs of the two studies whose fits SQL cannot express.
+
+PURCHASE_OFFERS = f"""{PATHS}
+SELECT id || ':' || path_no AS situation_id, session_order AS position, flag = 1 AS chosen,
+    page, channel
+FROM steps JOIN purchase_paths USING (id, kpi, path_no) WHERE converted AND sessions > 1"""
+
+SURVIVAL_CURVES = f"""{PATHS}, waits AS (
+    SELECT IF(list_contains({_GROUPS}, channels[1]), channels[1], 'Other') AS channel, converted,
+        (epoch_us(IF(converted, ended_at, TIMESTAMP '2017-06-01')) - epoch_us(started_at))
+            // 1000000 AS wait_seconds
+    FROM purchase_paths
+)
+SELECT *,
+    product(1 - purchases / at_risk) OVER (PARTITION BY channel ORDER BY wait_seconds) AS survival
+FROM (
+    SELECT channel, wait_seconds,
+        (sum(count(*)) OVER (PARTITION BY channel ORDER BY wait_seconds DESC))::BIGINT AS at_risk,
+        count(*) FILTER (converted) AS purchases, count(*) FILTER (NOT converted) AS censored
+    FROM waits GROUP BY channel, wait_seconds
+)"""

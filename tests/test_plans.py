@@ -4,10 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelfit.operators.choice.fitting import Cases
 from funnelfit.plans import sizing, skew, staging
 from funnelfit.plans.expansion import for_each_entry
+from funnelfit.plans.running import RunningSums
 from funnelfit.queries import attribution, paths, scoring
 from funnelfit.queries.choice_tables import heating_sets
 from funnelfit.studies import HEATING_MODELS
@@ -28,6 +30,7 @@ def physical_plan(rows, capsys):
         (attribution.weighted_user_credit, 1),
         (attribution.milestone_credit, 1),
         (attribution.pivot_scores, 1),
+        (attribution.time_decay_attribution, 1),
         (paths.conversion_paths, 1),
         (scoring.score_offers, 1),
         (scoring.nested_choice_probabilities, 0),
@@ -65,6 +68,15 @@ def test_a_heavy_key_is_ordered_exactly_but_in_several_tasks(lopsided):
     assert result.where("k = 0").select("task").distinct().count() > 2
 
 
+@pytest.mark.parametrize("within", [[], ["k"]])
+def test_running_sums_over_slices_equal_those_of_one_window(lopsided, within):
+    sums = RunningSums(within, ["place"], {"before": "IF(flag, 1, NULL)"}, {"after": "1"})
+    result = sums.by_slices(lopsided)
+    assert_same_rows(result, sums.per("true").by_windows(lopsided))
+    sizes = result.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in sizes) < 300
+
+
 @pytest.mark.usefixtures("skewed")
 def test_keys_beyond_the_heavy_list_are_split_too(lopsided, monkeypatch):
     def job(rows, steps):
