@@ -54,10 +54,3 @@ def int_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(words)), np.uint64, len(words))
-
-
-def scrambled(keys: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of unsigned 64-bit keys: the finaliser of SplitMix64."""
-    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
-    return keys ^ keys >> 31

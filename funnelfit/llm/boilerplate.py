@@ -59,35 +59,48 @@ def kept_blocks(
     """Which of a page's blocks stay, given as arrays.
 
     ``spread`` has the pages on which most of each block is repeated, or 0, and ``in_house`` says
-    whether only this host has its text.
+    whether only this host has its text. Repeats go wherever they stand and whatever they are
+    named. Of the unique runs that remain, the markup takes out adverts, comments and teasers.
     """
-    allowed = blocks.flags & FURNITURE == 0
-    declared = next((zone for zone in (ARTICLE, MAIN) if (blocks.flags[allowed] & zone).any()), 0)
-    allowed &= blocks.flags & declared == declared
-    if not allowed.any():
-        return allowed
+    plain = blocks.flags & FURNITURE == 0
+    declared = next((zone for zone in (ARTICLE, MAIN) if (blocks.flags[plain] & zone).any()), 0)
+    plain &= blocks.flags & declared == declared
+    if not plain.any():
+        return plain
     words = np.array([text.count(" ") + 1 for text in blocks.text])
     links, title = blocks.flags & LINKS > 0, blocks.flags & TITLE > 0
-    rarity = 1 - spread / (spread.max() + 1)
-    own_words = words * allowed * rarity * np.where(links, _LINK_WEIGHT, 1)
-    body = allowed & _body(blocks, own_words)
-
+    own_words = words * plain * (1 - spread / (spread.max() + 1)) * np.where(links, _LINK_WEIGHT, 1)
+    body = plain & _body(blocks, own_words)
     repeated = spread > _weighted_median(spread[body], own_words[body])
-    template = repeated & ~body | repeated & in_house & (spread >= rule.house_pages)
-    if not declared:
-        template |= _frame(repeated & ~title, body)
-    for at in np.flatnonzero(repeated & ~template):
-        template[at] = rule.reads_as_notice(blocks.text[at])
-    inside = body | (declared == ARTICLE)
-    template &= ~(title | inside & (blocks.flags & (SUBHEADING | CODE) > 0))
+    house_text = in_house & (spread >= rule.house_pages)
+    unique = ~_template(blocks, repeated, house_text, body, declared, rule)
 
     in_prose = title | body & ~repeated & (declared == ARTICLE)
-    kept = ~template & allowed & (~links | in_prose)
+    kept = unique & plain & (~links | in_prose)
     if declared == ARTICLE or not (kept & body).any():
         return kept
     return _around_body(blocks, words, kept, kept & body, kept & title)
 
 
+def _template(
+    blocks: Block,
+    repeated: np.ndarray,
+    house_text: np.ndarray,
+    body: np.ndarray,
+    declared: int,
+    rule: BoilerplateRule,
+) -> np.ndarray:
+    """The repeated blocks, less the article's title, headings, code and quotations."""
+    structure = (body | (declared == ARTICLE)) & (blocks.flags & (SUBHEADING | CODE) > 0)
+    repeated = repeated & (blocks.flags & TITLE == 0)
+    quoted = repeated & body & ~house_text
+    if not declared:
+        quoted &= ~_frame(repeated, body)
+    for at in np.flatnonzero(quoted):
+        quoted[at] = not rule.reads_as_notice(blocks.text[at])
+    return repeated & ~quoted & ~structure
+
+
 def _body(blocks: Block, weights: np.ndarray) -> np.ndarray:
     """The article's own blocks: those of the slot with the greatest weight.
 

@@ -51,16 +51,17 @@ _FURNITURE_NAMES = {
 }
 # Words of layout, which leave a name such as site-footer or share-bar with the same meaning.
 _LAYOUT_WORDS = {
-    *"bottom global left main page primary right secondary site sticky top".split(),
-    *"area bar block box buttons container form item links list panel posts section".split(),
-    *"slot unit wrap wrapper".split(),
+    *"bottom global inline inner left main outer primary right secondary sticky top".split(),
+    *"article blog entry page post posts reader site story user".split(),
+    *"area bar block body box buttons container content form item links list module panel".split(),
+    *"section slot text thread unit wrap wrapper".split(),
 }
 # An id often spells a heading of the article, so only these count, and only whole.
 _FURNITURE_IDS = {
     *"ad ads breadcrumbs comments cookie-banner cookie-notice disqus_thread footer header".split(),
     *"masthead menu nav navbar respond sidebar".split(),
 }
-_FURNITURE_ROLES = {*"banner complementary contentinfo dialog navigation search".split()}
+_FURNITURE_ROLES = {*"alert banner complementary contentinfo dialog navigation search".split()}
 # Headings that open a part for comments or teasers, in English, German, French and Spanish.
 _FURNITURE_HEADING = re.compile(
     r"(\d+ |reader )?(comments|kommentare|commentaires|comentarios)[\W\d]*"

@@ -18,8 +18,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from funnelfit.functions.hashing import scrambled
 from funnelfit.functions.sql import named
-from funnelfit.llm.batches import scrambled, slabs, word_hashes
+from funnelfit.llm.batches import slabs, word_hashes
 from funnelfit.llm.boilerplate import BoilerplateRule, kept_blocks
 from funnelfit.llm.count_exchange import (
     QUESTION_SCHEMA,

@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelfit.llm.batches import scrambled, slabs, word_hashes
+from funnelfit.functions.hashing import scrambled
+from funnelfit.llm.batches import slabs, word_hashes
 from funnelfit.llm.count_exchange import QUESTION_SCHEMA, Exchange, KeyRuns, dealt, totals_of
 from funnelfit.llm.frames import TEXT
 from funnelfit.plans.staging import staged

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from funnelfit.llm.batches import run_starts, scrambled, word_hashes
+from funnelfit.functions.hashing import scrambled
+from funnelfit.llm.batches import run_starts, word_hashes
 
 PHRASE_END = "[.!?:;|·•–—] |[。！？]"
 # What a mark between blocks and a short phrase count for, so that any whole block is long.
