@@ -56,9 +56,9 @@ class _KeyColumn:
 
 
 @lru_cache(maxsize=64)
-def _heaviest(column: _KeyColumn) -> tuple:
+def _heaviest(column: _KeyColumn, most: int) -> tuple:
     [key] = column.rows.columns
-    heaviest = _sighted(column.rows, key).orderBy(F.desc("sightings")).take(MOST_HEAVY_KEYS)
+    heaviest = _sighted(column.rows, key).orderBy(F.desc("sightings")).take(most)
     return tuple(row[0] for row in heaviest)
 
 
@@ -71,7 +71,8 @@ def find_heavy_keys(rows: DataFrame, key: str) -> list:
     if estimated_bytes(rows) <= (limit := heavy_rows(rows.sparkSession)):
         return []
     keys = rows.select(quoted(key))
-    return list(_heaviest(_KeyColumn((*plan_identity(keys), *keys.dtypes, limit), keys)))
+    column = _KeyColumn((*plan_identity(keys), *keys.dtypes, limit), keys)
+    return list(_heaviest(column, MOST_HEAVY_KEYS))
 
 
 def _over(window: str, template: str, expressions: Mapping[str, str]) -> list[str]:
