@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from funnelfit.llm import count_exchange, html_extraction, queries
 from funnelfit.llm.boilerplate import BoilerplateRule
-from funnelfit.llm.html_blocks import FURNITURE, page_blocks
+from funnelfit.llm.html_blocks import ARTICLE, FURNITURE, page_blocks
 from funnelfit.llm.html_extraction import extract_main_text
 from funnelfit.llm.suffix_array import PageStream, common_prefixes, suffix_array
 from tests.llm.support import plan_of, prose, table_rows
