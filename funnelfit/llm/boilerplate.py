@@ -38,7 +38,7 @@ class BoilerplateRule:
 
     A repeat has ``least_bytes`` and is on ``least_pages`` pages of its host. Articles also quote
     each other, so a repeat among an article's own paragraphs needs more evidence: it has one of
-    ``notice_words``, or it is on ``house_pages`` pages and no other host has that paragraph.
+    ``notice_words``, or ``house_pages`` pages have it word for word and no other host does.
     """
 
     least_bytes: int = 40
@@ -58,9 +58,10 @@ def kept_blocks(
 ) -> np.ndarray:
     """Which of a page's blocks stay, given as arrays.
 
-    ``spread`` has the pages on which most of each block is repeated, or 0, and ``in_house`` says
-    whether only this host has its text. Repeats go wherever they stand and whatever they are
-    named. Of the unique runs that remain, the markup takes out adverts, comments and teasers.
+    ``spread`` has the pages on which most of each block is repeated, or 0. ``in_house`` has those
+    with its exact text, or 0 if another host has that too. Repeats go wherever they stand and
+    whatever they are named. Of the unique runs that remain, the markup takes out adverts, comments
+    and teasers.
     """
     plain = blocks.flags & FURNITURE == 0
     declared = next((zone for zone in (ARTICLE, MAIN) if (blocks.flags[plain] & zone).any()), 0)
@@ -72,8 +73,7 @@ def kept_blocks(
     own_words = words * plain * (1 - spread / (spread.max() + 1)) * np.where(links, _LINK_WEIGHT, 1)
     body = plain & _body(blocks, own_words)
     repeated = spread > _weighted_median(spread[body], own_words[body])
-    house_text = in_house & (spread >= rule.house_pages)
-    unique = ~_template(blocks, repeated, house_text, body, declared, rule)
+    unique = ~_template(blocks, repeated, in_house >= rule.house_pages, body, declared, rule)
 
     in_prose = title | body & ~repeated & (declared == ARTICLE)
     kept = unique & plain & (~links | in_prose)

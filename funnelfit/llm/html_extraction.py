@@ -66,13 +66,16 @@ class _Shard:
         anywhere = word_hashes(texts)
         on_host = scrambled(anywhere + sites.view(np.uint64).repeat(np.diff(self._bounds)))
         self.keys = KeyRuns(np.concatenate([self._stream.windows, on_host, anywhere]))
-        self.counts = np.append(self._stream.pages, np.ones(2 * len(texts), np.int64))
+        page_texts = scrambled(anywhere) + blocks.value_parent_indices().to_numpy().view(np.uint64)
+        once_a_page = np.bincount(np.unique(page_texts, return_index=True)[1], minlength=len(texts))
+        self.counts = np.concatenate([self._stream.pages, once_a_page, once_a_page])
 
     def extract(self, totals: np.ndarray) -> dict[str, pa.Array]:
         """Each page's main text and number of repeated blocks."""
         of_windows, of_blocks = np.split(totals, [len(self._stream.windows)])
         spread = self._stream.block_cover(of_windows * (of_windows >= self._rule.least_pages))
-        in_house = np.equal(*of_blocks.reshape(2, len(spread)))
+        on_host, anywhere = of_blocks.reshape(2, len(spread))
+        in_house = on_host * (on_host == anywhere)
         columns = [field.to_numpy(zero_copy_only=False) for field in self._blocks.flatten()]
         texts, repeated = [], []
         for page in (slice(*bounds) for bounds in pairwise(self._bounds)):

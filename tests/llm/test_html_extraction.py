@@ -205,6 +205,18 @@ def test_notices_leave_an_article_and_quotations_stay_at_any_host_size(spark):
     assert extracted(spark, rows) == expected
 
 
+def test_near_copies_of_an_article_and_its_own_refrain_stay_whole(spark):
+    rng, refrain, articles = random.Random(2), prose(9, 8), []
+    for copy in range(60):
+        words = prose(1, 240).split()
+        for _ in range(4):
+            words[rng.randrange(240)] = f"edit{copy}"
+        articles.append([" ".join(words[at : at + 80]) + f" {copy}" for at in (0, 80, 160)])
+    articles += [[prose(seed, 400), *[refrain] * 20] for seed in (2, 3)]
+    rows = [("http://a.example/", "<article><p>" + "<p>".join(article)) for article in articles]
+    assert extracted(spark, rows) == [" ".join(article) for article in articles]
+
+
 def test_words_in_ids_and_class_names_cost_an_article_nothing(spark):
     text, more = prose(1, 40), prose(2, 15)
     layouts = [
