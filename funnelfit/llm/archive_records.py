@@ -9,7 +9,6 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote_from_bytes
 
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -29,7 +28,7 @@ _ARC_HEADERS = {
 _ARC_EXTRAS = {"status": "ARC-Result-Code", "checksum": "ARC-Checksum", "location": "ARC-Location"}
 _VERSION_BLOCK = b"filedesc:"
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?(?:\n\r?\n|\Z)", re.DOTALL)
-_PRINTABLE = bytes(range(0x21, 0x7F))
+_UNPRINTABLE = re.compile(rb"[^ -~]")
 _READ_BYTES = 2**24
 
 
@@ -66,6 +65,11 @@ def sha1_label(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def escaped_url(url: bytes) -> str:
+    """A URL with spaces and bytes beyond printable ASCII percent-encoded."""
+    return _printable(url).replace(" ", "%20")
+
+
 def arc_records(stream: BinaryIO, name: str) -> Iterator[Record]:
     """The records of an ARC file as their WARC equivalents.
 
@@ -129,7 +133,7 @@ def _head_and_payload(block: bytes) -> tuple[bytes, bytes]:
 
 
 def _converted(name: str, offset: int, header: Mapping[str, bytes], block: bytes) -> Record:
-    url, mime = _printable(header["url"]), _printable(header["mime"], b" ")
+    url, mime = escaped_url(header["url"]), _printable(header["mime"])
     head, payload = _head_and_payload(block)
     if header["url"].startswith(_VERSION_BLOCK):
         kind, fields = "warcinfo", {"Content-Type": "text/plain", "ARC-File": url}
@@ -174,5 +178,5 @@ def _iso_date(digits: str) -> str:
     return f"{time.isoformat()}Z"
 
 
-def _printable(value: bytes, also: bytes = b"") -> str:
-    return quote_from_bytes(value, _PRINTABLE + also)
+def _printable(value: bytes) -> str:
+    return _UNPRINTABLE.sub(lambda match: b"%%%02X" % match[0][0], value).decode()

@@ -196,11 +196,8 @@ def _per_archive(
 
     def rows(batches: Iterator[pa.RecordBatch]) -> SizedRows:
         for archive in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            stream = io.BytesIO(content := archive["content"] or b"")
-            if content.startswith(_GZIP_MAGIC):
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _BATCH_BYTES)
             try:
-                yield from rows_of(archive, stream)
+                yield from rows_of(archive, _uncompressed(archive["content"] or b""))
             except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as fault:
                 raise ValueError(f"the archive {archive['path']} is broken: {fault}") from fault
 
@@ -211,6 +208,19 @@ def _per_archive(
     return archives.mapInArrow(run, schema)
 
 
+class _ShortReads(io.BytesIO):
+    """The gzip reader copies its unused input after every member, so it gets little at a time."""
+
+    def read(self, size: int = -1) -> bytes:
+        return super().read(min(size, 2**13))
+
+
+def _uncompressed(content: bytes) -> BinaryIO:
+    if not content.startswith(_GZIP_MAGIC):
+        return io.BytesIO(content)
+    return io.BufferedReader(gzip.GzipFile(fileobj=_ShortReads(content)), _BATCH_BYTES)
+
+
 def _in_batches[T](sized: Iterable[tuple[int, T]]) -> Iterator[list[T]]:
     batch, total = [], 0
     for size, value in sized:
