@@ -14,7 +14,7 @@ from funnelfit.operators.choice.likelihood import evaluate_block
 from funnelfit.operators.choice.model import ChoiceModel
 from funnelfit.operators.choice.scoring import score_offers
 from funnelfit.operators.choice.search import FitError
-from funnelfit.operators.choice.sets import LongLayout, WideLayout
+from funnelfit.operators.choice.sets import LongLayout, WideLayout, given
 from funnelfit.operators.choice.shares import holdout_accuracy, predicted_shares
 from funnelfit.operators.choice.simulation import Tastes, normal_points, stack_units, whole_units
 from funnelfit.operators.choice.spec import INTERCEPT, ChoiceSpec
@@ -208,8 +208,9 @@ def test_cached_cases_serve_only_the_variables_they_were_made_for(spark):
 
 
 def test_a_column_is_not_silently_replaced(spark):
-    with pytest.raises(ValueError, match="status"):
-        PAIR.sets(spark.sql("SELECT 1 AS status"))
+    table = spark.sql("SELECT 1, 'A', 0, 0, 0, 0, 'mine'")
+    sets = PAIR.sets(table.toDF("case", "pick", "x.A", "x.B", "y.A", "y.B", "status"))
+    assert sets.frame.selectExpr("status", given("status")).first() == ("ok", "mine")
 
 
 FIVE = ChoiceSpec(tuple("abcde"), ["x", "y"], intercepts=True, chooser_vars=["z"])
