@@ -274,15 +274,15 @@ def test_repeats_strip_the_template_once_the_markup_tells_nothing(spark, data_di
 
     def exact_share(rule):
         found = extracted(spark, rows, rule=rule)
-        return np.mean([text == article_of(page) for text, page in zip(found, crawl)])
+        return np.mean([text == article_of(page) for text, page in zip(found, crawl)], where=fair)
 
     # Nesting would give the article away too, so all parts become paragraphs of one flow. Nothing
     # then tells it from a template that is used once, or its repeated last line from the footer.
     crawl = table_rows(Path(data_dir).with_name("sf0.1"), "pages")
     marks = [(parts(page, FURNITURE), parts(page, ARTICLE)[-1]) for page in crawl]
     seen = Counter(mark for pair in marks for mark in pair)
-    crawl = [page for page, (frame, last) in zip(crawl, marks) if seen[frame] > 1 == seen[last]]
+    fair = [seen[frame] > 1 == seen[last] for frame, last in marks]
     telling = '</?(nav|article|footer|div class="ad"|div)>'
     rows = [(p["url"], re.sub(telling, "<p>", p["html"]).replace(" href=", " x=")) for p in crawl]
-    assert len(crawl) > 500 and exact_share(BoilerplateRule()) > 0.98
+    assert sum(fair) > 500 and exact_share(BoilerplateRule()) > 0.98
     assert exact_share(BoilerplateRule(least_pages=len(crawl) + 1)) == 0
