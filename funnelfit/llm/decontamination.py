@@ -22,8 +22,8 @@ SCAN_BYTES = 128 * 2**20
 # An index takes about 80 bytes for each benchmark character, so a task builds one part at a time.
 INDEX_CHARS = 2**20
 
-# The text that a task keeps folded while it goes through the parts.
-_FOLDED_BYTES = 8 * 2**20
+# While a task goes through the parts, it keeps a megabyte of text folded for each, up to this many.
+_MOST_FOLDED_MEGABYTES = 8
 _MEASURES = {"start": "min", "end": "max", "edits": "min", "chars": "max"}
 _OVERLAP_SCHEMA = (
     f"doc_key {DOC_KEY_TYPE}, item_id bigint, start bigint, end bigint, edits int, chars int"
@@ -97,6 +97,7 @@ def _overlaps(
 
 def _search(docs: DataFrame, items: pa.Table, rule: MatchRule, index_chars: int) -> DataFrame:
     parts = cuts(pc.utf8_length(items["text"]).to_numpy() + rule.max_edits + 1, index_chars)
+    held_bytes = 2**20 * min(max(len(parts), 1), _MOST_FOLDED_MEGABYTES)
     shared = docs.sparkSession.sparkContext.broadcast((items, folding_table()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +108,7 @@ def _search(docs: DataFrame, items: pa.Table, rule: MatchRule, index_chars: int)
             texts = benchmark["text"][first:end].to_pylist()
             return PassageIndex(FoldedTexts(texts, table, rule), rule)
 
-        for held in slabs(batches, "text", _FOLDED_BYTES):
+        for held in slabs(batches, "text", held_bytes):
             pieces = list(slabs([held], "text"))
             folded = [FoldedTexts(slab["text"].to_pylist(), table, rule) for slab in pieces]
             for (first, end), (slab, texts) in product(parts, zip(pieces, folded)):
