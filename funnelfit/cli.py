@@ -56,6 +56,7 @@ COMMANDS = {
     "rail-study": choice.rail_study,
     "segment-study": segments.segment_study,
     "catalogue-study": catalogue.catalogue_study,
+    "offer-study": catalogue.offer_study,
     "study": described.described_study,
     "refresh-survey": survey.refresh_survey,
     "score-households": choice.score_households,
@@ -72,7 +73,7 @@ _OPTIONS = {
     "feed": {"help": "Parquet feed of new and corrected sessions"},
     "updates": {"help": "Parquet reports of leads and opportunities"},
     "uploads": {"help": "Parquet table of uploaded lines"},
-    "offers": {"help": "Parquet table with one row per travel offer"},
+    "offers": {"help": "Parquet table with one row per offer"},
     "choices": {"help": "Parquet table of choice situations"},
     "study": {"help": "JSON file that describes the table's layout and the models"},
     "output": {"help": "folder for the job's tables, models and checkpoints"},
@@ -86,6 +87,9 @@ _OPTIONS = {
     "kpi": {"help": "the conversion to cut paths at, read from kpi_<name>"},
     "base": {"help": "the channel that the others are compared with"},
     "alternatives": {"nargs": "+", "help": "page, channel or columns that name an alternative"},
+    "attributes": {"nargs": "*", "help": "numeric columns that each get a slope, such as price"},
+    "situation": {"help": "the column that says which offers compete"},
+    "chosen": {"help": "the boolean column that marks the chosen offer"},
     "segments": {"nargs": "+", "type": int, "help": "numbers of segments to try"},
     "penalty": {"type": float, "help": "weight of half the sum of the squared coefficients"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},

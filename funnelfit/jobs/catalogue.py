@@ -1,4 +1,4 @@
-"""Which of the pages and channels that a buyer visited wins the conversion."""
+"""Choices among whole catalogues: of visited pages and channels, or of any table's offers."""
 
 from __future__ import annotations
 
@@ -7,14 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelfit.functions.sql import literal
-from funnelfit.operators.choice.catalogue import fit_catalogue
+from funnelfit.functions.sql import literal, quoted
+from funnelfit.operators.choice.catalogue import CatalogueModel, fit_catalogue
+from funnelfit.operators.choice.catalogue_scoring import score_catalogue
 from funnelfit.operators.paths.sequences import (
     DERIVED_TRAITS,
     PURCHASE,
     DateRange,
     sessions_as_offers,
 )
+from funnelfit.plans.staging import staged
+from funnelfit.sources.results import result_table
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import WEB_SESSIONS, InputError
 
@@ -42,7 +45,7 @@ def catalogue_study(
     offers = StoredTable(spark, f"{output}/offers").replace(offers).read()
 
     model = fit_catalogue(offers, alternatives, penalty)
-    fit = {name: value for name, value in vars(model).items() if name != "items"}
+    fit = {name: getattr(model, name) for name in ("penalty", "log_likelihood", "situations")}
     items = StoredTable(spark, f"{output}/model").replace(model.items, note=fit).read()
     report = items.selectExpr(
         "* EXCEPT (constant)",
@@ -51,3 +54,55 @@ def catalogue_study(
         f"{model.situations}L AS situations",
     )
     return StoredTable(spark, f"{output}/report").replace(report).read()
+
+
+def offer_study(
+    spark: SparkSession,
+    offers: str,
+    output: str,
+    alternatives: Sequence[str],
+    attributes: Sequence[str] = (),
+    penalty: float = 1.0,
+    situation: str = "situation_id",
+    chosen: str = "chosen",
+) -> DataFrame:
+    """Fit a logit to a table of offers whose alternatives nobody lists, and score every offer.
+
+    Rows that are equal in all columns count once. The job stores model, probabilities and report.
+    The report has a row for each item's constant, and one with a null kind for each slope.
+    """
+    table = spark.read.parquet(offers)
+    if missing := {*alternatives, *attributes, situation, chosen} - set(table.columns):
+        raise InputError(f"{offers} lacks the columns {', '.join(sorted(missing))}")
+    if dict(table.dtypes)[chosen] != "boolean":
+        raise InputError(f"the column {quoted(chosen)} of {offers} must be boolean")
+    table = staged(table.distinct(), "distinct-offers")
+
+    model = fit_catalogue(table, alternatives, penalty, situation, chosen, attributes=attributes)
+    fit = {name: value for name, value in vars(model).items() if name != "items"}
+    StoredTable(spark, f"{output}/model").replace(model.items, note=fit)
+    model = load_offer_model(spark, output)
+    scored = score_catalogue(model, table, alternatives, situation)
+    StoredTable(spark, f"{output}/probabilities").replace(scored)
+
+    slopes = (
+        {"term": term, "estimate": model.slopes[term], "std_error": model.std_errors[term]}
+        for term in attributes
+    )
+    slopes = result_table(spark, slopes, "term string, estimate double, std_error double")
+    report = (
+        model.items.withColumnsRenamed({"item": "term", "constant": "estimate"})
+        .unionByName(slopes, allowMissingColumns=True)
+        .selectExpr(
+            *("kind", "term", "estimate", "std_error", "offers", "choices", "predicted_choices"),
+            f"{literal(model.log_likelihood)} AS log_likelihood",
+            f"{model.situations}L AS situations",
+        )
+    )
+    return StoredTable(spark, f"{output}/report").replace(report).read()
+
+
+def load_offer_model(spark: SparkSession, output: str) -> CatalogueModel:
+    """The model that ``offer_study`` stored in its output folder, for scoring further offers."""
+    stored = StoredTable(spark, f"{output}/model")
+    return CatalogueModel(stored.read(), **stored.note)

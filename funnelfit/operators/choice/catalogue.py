@@ -1,8 +1,9 @@
 """A logit over a catalogue of any size, whose alternatives are found in the data.
 
 An offer is described by one item of each kind, such as its page and its channel, and its utility is
-the sum of their constants. Choice sets are ragged rows, so there is no column per alternative. A
-ridge penalty takes the place of a base alternative and keeps rare items' constants finite.
+the sum of their constants plus a slope times each numeric attribute, such as its price. Choice sets
+are ragged rows, so there is no column per alternative. A ridge penalty on the constants takes the
+place of a base alternative and keeps those of rare items finite.
 
 The search is L-BFGS with a fixed diagonal scaling. Every point that it visits is then a mix of past
 gradients, so it needs only their inner products, and the vectors themselves can stay in a table
@@ -11,28 +12,37 @@ gradients, so it needs only their inner products, and the vectors themselves can
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from funnelfit.functions.sql import literal, named, or_none_label, quoted, recode
+from funnelfit.functions.sql import all_finite, literal, named, or_none_label, quoted, recode
 from funnelfit.operators.choice.catalogue_passes import (
     BroadcastConstants,
     JoinedConstants,
-    Reading,
     item_key,
 )
+from funnelfit.operators.choice.catalogue_slopes import (
+    CHOICES_PER_UNIT,
+    Reading,
+    Slopes,
+    curvature_at_zero,
+    separated,
+)
 from funnelfit.operators.choice.search import FitError
-from funnelfit.plans.skew import MOST_HEAVY_KEYS, KeySteps, by_key, heavy_rows
+from funnelfit.plans.skew import KeySteps, by_key, heavy_rows
 from funnelfit.plans.staging import staged
 
 MOST_BROADCAST_ITEMS = 2**20
+MOST_COLLECTED_PIECES = 4096
 MOST_PASSES = 1000
 REMEMBERED_GRADIENTS = 40
 
 _SUMMATION_NOISE = 1e-12
+# How far a tilt moves a typical utility, and the share of it that a tilted fit may leave undone.
+_TILT, _TILT_LEFT = 1e-5, 1e-4
 
 
 @dataclass(frozen=True)
@@ -40,13 +50,15 @@ class CatalogueModel:
     """``items`` has each ``kind`` and ``item`` with its ``constant`` and its three counts.
 
     These are its ``offers``, ``choices`` and ``predicted_choices``. The log-likelihood is without
-    the penalty.
+    the penalty. ``slopes`` and their ``std_errors`` are by attribute.
     """
 
     items: DataFrame
     penalty: float
     log_likelihood: float
     situations: int
+    slopes: Mapping[str, float]
+    std_errors: Mapping[str, float]
 
 
 def fit_catalogue(
@@ -56,50 +68,79 @@ def fit_catalogue(
     situation: str = "situation_id",
     chosen: str = "chosen",
     tolerance: float = 1e-8,
+    attributes: Sequence[str] = (),
 ) -> CatalogueModel:
     """Maximise the log-likelihood less ``penalty`` times half the sum of the squared constants.
 
     Every row of ``offers`` is an offer, even if two look alike. ``kinds`` names the columns with
-    its items, where null is an item too. Situations count if they have one choice and a second
-    offer. The fit ends when each item's choices, less its predicted ones and its penalty's pull,
-    are within ``tolerance`` per thousand choices of 0. Otherwise it raises ``FitError``.
+    its items, where null is an item too, and ``attributes`` those with its numbers. Situations
+    count if they have one choice, a second offer and finite attributes throughout.
+
+    The fit ends when each item's choices, less its predicted ones and its penalty's pull, are
+    within ``tolerance`` per thousand choices of 0, and each attribute's sum is matched as closely.
+    It raises ``FitError`` if it does not get there, or if the attributes are singular or separate
+    the choices. Standard errors allow for the constants being estimated too. The penalty shrinks
+    the constants of rarely offered items, so a slope picks up some of the appeal that goes with its
+    attribute: where better items cost more, price seems to matter less than it does.
     """
     if not kinds or not penalty > 0:
         raise ValueError("a catalogue needs one or more kinds of item, and a positive penalty")
-    cells = staged(_cells(offers, kinds, situation, chosen), "catalogue-cells")
+    cells = staged(_cells(offers, kinds, attributes, situation, chosen), "catalogue-cells")
     items = staged(_items(cells, penalty), "catalogue-items")
-    totals = items.selectExpr("count(*)", "sum(choices)", "sum(long_choices)").first()
-    n_items, situations, n_long = totals[0], *((n or 0) // len(kinds) for n in totals[1:])
-    is_small = 0 < n_items <= MOST_BROADCAST_ITEMS and n_long <= MOST_HEAVY_KEYS
+    totals = items.selectExpr("count(*)", "sum(choices)", "sum(long_pieces)").first()
+    n_items, situations, n_pieces = totals[0], *((n or 0) // len(kinds) for n in totals[1:])
+    slopes = Slopes(curvature_at_zero(cells, len(attributes)), situations)
+    is_small = 0 < n_items <= MOST_BROADCAST_ITEMS and n_pieces <= MOST_COLLECTED_PIECES
     route = BroadcastConstants if is_small else JoinedConstants
-    with route(cells, items, len(kinds), penalty) as constants:
-        log_likelihood = _maximise(constants, tolerance).log_likelihood
-        fitted = constants.table()
+    with route(cells, items, len(kinds), penalty, slopes) as constants:
+        best = _maximise(constants, min(tolerance, _tilt_tolerance(slopes)))
+        fitted, estimates = constants.table(), dict(zip(attributes, slopes.values.tolist()))
+        std_errors = dict(zip(attributes, _std_errors(constants, slopes, best)))
     kind = f"{recode('kind', dict(enumerate(kinds)))} AS kind"
     fitted = fitted.selectExpr(kind, "item", "constant", "offers", "choices", "predicted_choices")
-    return CatalogueModel(fitted, penalty, log_likelihood, situations)
+    return CatalogueModel(fitted, penalty, best.log_likelihood, situations, estimates, std_errors)
+
+
+def item_label(kind: str) -> str:
+    """SQL for the item that the column of that name holds, as text."""
+    return or_none_label(f"string({quoted(kind)})")
+
+
+def attribute_value(attribute: str) -> str:
+    """SQL for the number that the column of that name holds, or null if it is none."""
+    return f"try_cast({quoted(attribute)} AS double)"
 
 
-def _cells(offers: DataFrame, kinds: Sequence[str], situation: str, chosen: str) -> DataFrame:
+def _cells(
+    offers: DataFrame, kinds: Sequence[str], attributes: Sequence[str], situation: str, chosen: str
+) -> DataFrame:
     """Each situation's distinct offers. One that is too long for a task has several ``pieces``."""
-    pieces = f"ceil(n_cells / {heavy_rows(offers.sparkSession)}) AS pieces"
+    places = range(len(attributes))
 
     def job(rows: DataFrame, situations: KeySteps) -> DataFrame:
         alike = named(copies="count(*)", choices="count_if(chosen)")
         return situations.with_totals(
-            rows.groupBy("situation", "items").agg(*alike),
+            rows.groupBy("situation", "items", *(f"value_{a}" for a in places)).agg(*alike),
             size="sum(copies)",
             n_cells="count(*)",
+            n_finite=f"count_if({all_finite(f'value_{a}' for a in places)})",
             n_choices="sum(choices)",
             winner="max(IF(choices > 0, items, NULL))",
+            **{f"chosen_{a}": f"max(IF(choices > 0, value_{a}, NULL))" for a in places},
         )
 
-    labels = ", ".join(or_none_label(f"string({quoted(kind)})") for kind in kinds)
+    labels = ", ".join(map(item_label, kinds))
     rows = offers.select(
-        *named(situation=quoted(situation), items=f"array({labels})", chosen=quoted(chosen))
+        *named(situation=quoted(situation), items=f"array({labels})", chosen=quoted(chosen)),
+        *named(**{f"value_{a}": attribute_value(name) for a, name in enumerate(attributes)}),
     )
     cells = by_key(rows.dropna(subset="situation"), "situation", job)
-    return cells.where("n_choices = 1 AND size > 1").selectExpr("* EXCEPT (n_choices)", pieces)
+    gaps = ", ".join(f"value_{a} - chosen_{a}" for a in places)
+    return cells.where("n_choices = 1 AND size > 1 AND n_finite = n_cells").selectExpr(
+        *("situation", "items", "copies", "choices", "size", "winner"),
+        f"CAST(array({gaps}) AS array<double>) AS gaps",
+        f"ceil(n_cells / {heavy_rows(offers.sparkSession)}) AS pieces",
+    )
 
 
 def _items(cells: DataFrame, penalty: float) -> DataFrame:
@@ -117,7 +158,7 @@ def _items(cells: DataFrame, penalty: float) -> DataFrame:
             *named(
                 offers="sum(offers)",
                 choices="sum(choices)",
-                long_choices="sum(IF(pieces > 1, choices, 0))",
+                long_pieces="sum(IF(pieces > 1, choices * pieces, 0))",
                 base=f"ln((sum(choices) + {ridge}) / (sum(share) + {ridge}))",
                 rivalry="sum(share * (1 - share)) / sum(share)",
             )
@@ -153,6 +194,34 @@ def _maximise(constants: BroadcastConstants | JoinedConstants, tolerance: float)
     raise FitError("unconverged", f"no maximum within {MOST_PASSES} passes")
 
 
+def _tilt_tolerance(slopes: Slopes) -> float:
+    """The imbalance below which the effect of a tilt can be read off."""
+    imbalance = _TILT * slopes.situations / (1 + slopes.situations / CHOICES_PER_UNIT)
+    return _TILT_LEFT * imbalance if len(slopes) else np.inf
+
+
+def _std_errors(
+    constants: BroadcastConstants | JoinedConstants, slopes: Slopes, best: Reading
+) -> list[float]:
+    """Each slope's standard error, without the Hessian, which has a row and column per item.
+
+    Tilting the objective along a slope moves that slope by the tilt times its variance. At a true
+    maximum half of what the tilt gains is lost in fit. Along a separating direction nothing is.
+    """
+    estimates, errors = slopes.values, []
+    towards_zero = -np.copysign(_TILT * slopes.situations * slopes.spreads, estimates)
+    for tilt in np.diag(towards_zero):
+        constants.rebase()
+        slopes.tilt = tilt
+        tilted = _maximise(constants, _tilt_tolerance(slopes))
+        gain = tilt @ (slopes.values - estimates)
+        loss = best.objective - (tilted.objective - tilt @ slopes.values)
+        if loss < gain / 4:
+            raise separated()
+        errors.append(float(np.sqrt(gain / (tilt @ tilt))))
+    return errors
+
+
 def _direction(points: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """The two loops of L-BFGS, on mixes in place of vectors."""
     units = np.eye(len(gram))

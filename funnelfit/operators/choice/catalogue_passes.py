@@ -2,36 +2,27 @@
 
 Both ways give the same result. ``move`` sets each constant to its base plus its scale times a mix
 of its first gradients, forgets the later ones, and adds the gradient there. A common shift of one
-kind's constants changes only the penalty, so they are always centred on 0.
+kind's constants changes only the penalty, so they are always centred on 0. The slopes move along,
+and multiply an offer's ``gaps``: its attributes less those of the chosen offer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import added, computed, literal, named, recode
+from funnelfit.operators.choice.catalogue_slopes import CHOICES_PER_UNIT, Reading, Slopes
 from funnelfit.plans.passes import CachedBlocks, KeyedVectors
 from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.skew import KeySteps, by_key, join_by_key
 from funnelfit.plans.staging import staged
 
 _LEAST_BYTES_PER_TASK = 2**20
-_CHOICES_PER_UNIT = 1000
-
-
-class Reading(NamedTuple):
-    """What a pass found. ``products`` are of the new gradient with all remembered, scaled ones."""
-
-    log_likelihood: float
-    objective: float
-    imbalance: float
-    products: np.ndarray
 
 
 def item_key(kind: str, item: str) -> str:
@@ -50,27 +41,33 @@ class BroadcastConstants(AbstractContextManager):
     a first pass adds up their odds.
     """
 
-    def __init__(self, cells: DataFrame, items: DataFrame, n_kinds: int, penalty: float):
-        self._items, self._penalty, self._gradients = items, penalty, []
+    def __init__(
+        self, cells: DataFrame, items: DataFrame, n_kinds: int, penalty: float, slopes: Slopes
+    ):
+        self._items, self._penalty, self._slopes, self._gradients = items, penalty, slopes, []
         self._context = cells.sparkSession.sparkContext
         known = items.selectExpr("xxhash64(key) AS hash", "* EXCEPT (key, item)").toArrow()
         known = known.sort_by("hash")
         self._known = {name: known[name].to_numpy() for name in known.column_names}
         if not np.diff(self._known["hash"]).all():
             raise ArithmeticError("two items have the same 64-bit hash")
-        hashes = self._context.broadcast(self._known["hash"])
+        hashes, n_attributes = self._context.broadcast(self._known["hash"]), len(slopes)
 
         def pack(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
             def numbers(lists: pa.ListArray) -> np.ndarray:
                 return hashes.value.searchsorted(lists.flatten().to_numpy()).reshape(-1, n_kinds)
 
-            offered, copies = batch["offers"].flatten().flatten()
+            offered, gaps, copies = batch["offers"].flatten().flatten()
+            sizes = batch["offers"].value_lengths().to_numpy()
             return {
                 "items": numbers(offered),
+                "gaps": gaps.flatten().to_numpy().reshape(len(copies), n_attributes),
                 "copies": copies.to_numpy(),
-                "owners": np.arange(len(batch)).repeat(batch["offers"].value_lengths()),
+                "firsts": sizes.cumsum() - sizes,
+                "owners": np.arange(len(batch)).repeat(sizes),
                 "winners": numbers(batch["winner"]),
                 "situations": batch["situation"].to_numpy(),
+                "pieces": batch["piece"].to_numpy(),
                 "is_long": batch["pieces"].to_numpy() > 1,
             }
 
@@ -79,12 +76,14 @@ class BroadcastConstants(AbstractContextManager):
 
         tasks = shuffle_tasks(cells, _LEAST_BYTES_PER_TASK)
         pieces = (
-            cells.selectExpr("*", "pmod(xxhash64(items), pieces) AS piece")
+            cells.selectExpr("*", "pmod(xxhash64(items, gaps), pieces) AS piece")
             .withColumns(computed(items=hashed("items"), winner=hashed("winner")))
             .repartition(tasks, "situation", "piece")
             .groupBy("situation", "piece", "pieces", "winner")
-            .agg(*named(offers="collect_list(struct(items, copies))"))
-            .withColumns(computed(situation="xxhash64(situation)"))
+            .agg(*named(offers="collect_list(struct(items, gaps, copies))"))
+            .withColumns(computed(piece="xxhash64(situation, piece)"))
+            # A double holds these 53 bits exactly, so they can travel with a piece's sums.
+            .withColumns(computed(situation="shiftright(xxhash64(situation), 11)"))
         )
         self._blocks = CachedBlocks(pieces, pack, tasks)
 
@@ -97,18 +96,20 @@ class BroadcastConstants(AbstractContextManager):
         del self._gradients[len(mix) :]
         raw = self._known["base"] + scale * sum(m * g for m, g in zip(mix, self._gradients))
         self._constants = raw - (np.bincount(kinds, raw) / np.bincount(kinds))[kinds]
-        log_likelihood, self._predicted = self._expected()
+        log_likelihood, self._predicted, moments = self._expected(self._slopes.move(mix))
         self._gradients.append(new := choices - self._predicted - self._penalty * self._constants)
-        return Reading(
+        reading = Reading(
             log_likelihood,
             log_likelihood - self._penalty / 2 * self._constants @ self._constants,
-            np.max(np.abs(new) / (1 + choices / _CHOICES_PER_UNIT)),
+            np.max(np.abs(new) / (1 + choices / CHOICES_PER_UNIT)),
             np.array([gradient @ (scale * new) for gradient in self._gradients]),
         )
+        return self._slopes.complete(reading, moments)
 
     def rebase(self) -> None:
         """Make the current constants the base, and remember only their gradient."""
         self._known["base"], self._gradients = self._constants, self._gradients[-1:]
+        self._slopes.rebase()
 
     def table(self) -> DataFrame:
         """The items with their current ``constant`` and ``predicted_choices``."""
@@ -117,43 +118,58 @@ class BroadcastConstants(AbstractContextManager):
         items = self._items.selectExpr("*", "xxhash64(key) AS hash")
         return items.join(items.sparkSession.createDataFrame(fitted), "hash")
 
-    def _expected(self) -> tuple[float, np.ndarray]:
-        constants = self._context.broadcast(self._constants)
+    def _expected(self, slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The log-likelihood, each item's predicted choices, and the moments of the gaps."""
+        constants, n_items = self._context.broadcast(self._constants), len(self._constants)
 
-        def odds_and_totals(block: dict) -> tuple[np.ndarray, np.ndarray]:
+        def log_odds_and_totals(block: dict) -> tuple[np.ndarray, np.ndarray]:
             utilities, best = (constants.value[block[n]].sum(axis=1) for n in ("items", "winners"))
-            odds = block["copies"] * np.exp(utilities - best[block["owners"]])
-            return odds, np.bincount(block["owners"], odds)
+            log_odds = utilities - best[block["owners"]] + block["gaps"] @ slopes
+            tops = np.maximum.reduceat(log_odds, block["firsts"])
+            odds = block["copies"] * np.exp(log_odds - tops[block["owners"]])
+            return log_odds, tops + np.log(np.add.reduceat(odds, block["firsts"]))
 
         def of_pieces(blocks: Iterator[dict]) -> KeyedVectors:
             for block in blocks:
                 if (is_long := block["is_long"]).any():
-                    totals = odds_and_totals(block)[1][is_long, None]
-                    yield from zip(block["situations"][is_long].tolist(), totals)
+                    totals = np.column_stack([block["situations"], log_odds_and_totals(block)[1]])
+                    yield from zip(block["pieces"][is_long].tolist(), totals[is_long])
 
         def summands(blocks: Iterator[dict]) -> KeyedVectors:
-            sums = np.zeros(len(constants.value) + 1)
+            sums = np.zeros(n_items + 2 * len(slopes) + 1)
             for block in blocks:
-                (odds, totals), is_long = odds_and_totals(block), block["is_long"]
-                sums[-1] -= np.log(totals[~is_long]).sum()
-                totals[is_long] = [long[key][0] for key in block["situations"][is_long].tolist()]
+                (log_odds, totals), is_long = log_odds_and_totals(block), block["is_long"]
+                sums[-1] -= totals[~is_long].sum()
+                totals[is_long] = [long[key] for key in block["situations"][is_long].tolist()]
+                shares = block["copies"] * np.exp(log_odds - totals[block["owners"]])
+                sums[n_items:-1] += shares @ np.hstack([block["gaps"], block["gaps"] ** 2])
                 for numbers in block["items"].T:
-                    np.add.at(sums, numbers, odds / totals[block["owners"]])
+                    np.add.at(sums, numbers, shares)
             yield 0, sums
 
-        long = self._blocks.total(of_pieces) if self._known["long_choices"].any() else {}
+        long: dict[int, float] = {}
+        if self._known["long_pieces"].any():
+            for key, total in self._blocks.total(of_pieces).values():
+                long[int(key)] = np.logaddexp(long.get(int(key), -np.inf), total)
         sums = self._blocks.total(summands)[0]
         constants.destroy()
-        return float(sums[-1] - np.log(list(long.values())).sum()), sums[:-1]
+        return float(sums[-1] - sum(long.values())), sums[:n_items], sums[n_items:-1]
 
 
 class JoinedConstants(AbstractContextManager):
     """For a catalogue of any size: constants and gradients are columns, joined to the offers."""
 
-    def __init__(self, cells: DataFrame, items: DataFrame, n_kinds: int, penalty: float):
-        self._n_kinds, self._penalty = n_kinds, literal(float(penalty))
+    def __init__(
+        self, cells: DataFrame, items: DataFrame, n_kinds: int, penalty: float, slopes: Slopes
+    ):
+        self._n_kinds, self._penalty, self._slopes = n_kinds, literal(float(penalty)), slopes
+        self._moments = {
+            f"moment_{power}_{a}": f"copies * exp(log_share) * pow(gaps[{a}], {power})"
+            for power in (1, 2)
+            for a in range(len(slopes))
+        }
         self._cells = cells.selectExpr(
-            "situation", f"{_keys('items', n_kinds)} AS keys", "copies", "choices"
+            "situation", f"{_keys('items', n_kinds)} AS keys", "gaps", "copies", "choices"
         )
         self._items = items.selectExpr("*", "CAST(array() AS array<double>) AS gradients")
 
@@ -167,33 +183,40 @@ class JoinedConstants(AbstractContextManager):
         means = dict(self._items.groupBy("kind").agg(*named(mean=f"avg({raw})")).collect())
         mean = recode("kind", dict.fromkeys(range(self._n_kinds), 0.0) | means)
         items = self._items.withColumns(computed(constant=f"{raw} - {mean}"))
-        items = items.drop("predicted_choices", "fit")
+        items = items.drop("predicted_choices", "fit", *self._moments)
 
         new = f"(choices - predicted_choices - {self._penalty} * constant)"
         gradients = computed(gradients=f"array_append(slice(gradients, 1, {len(mix)}), {new})")
-        items = items.join(self._expected(items.select("key", "constant")), "key")
+        expected = self._expected(items.select("key", "constant"), self._slopes.move(mix))
+        items = items.join(expected, "key")
         self._items = staged(items.withColumns(gradients), "catalogue-constants")
         sums = self._items.selectExpr(
             f"sum(fit) / {self._n_kinds}",
             f"sum(fit / {self._n_kinds} - {self._penalty} / 2 * constant * constant)",
-            f"max(abs({new}) / (1 + choices / {_CHOICES_PER_UNIT}))",
+            f"max(abs({new}) / (1 + choices / {CHOICES_PER_UNIT}))",
+            *(f"sum({moment}) / {self._n_kinds}" for moment in self._moments),
             *(f"sum(gradients[{g}] * scale * {new})" for g in range(len(mix) + 1)),
         )
-        log_likelihood, objective, imbalance, *products = (total or 0.0 for total in sums.first())
-        return Reading(log_likelihood, objective, imbalance, np.array(products))
+        sums = np.array([total or 0.0 for total in sums.first()])
+        fit, moments, products = np.split(sums, [3, 3 + len(self._moments)])
+        return self._slopes.complete(Reading(*fit.tolist(), products), moments)
 
     def rebase(self) -> None:
         """Make the current constants the base, and remember only their gradient."""
         rebased = computed(base="constant", gradients="slice(gradients, -1, 1)")
         self._items = self._items.withColumns(rebased)
+        self._slopes.rebase()
 
     def table(self) -> DataFrame:
         """The items with their current ``constant`` and ``predicted_choices``."""
         return self._items
 
-    def _expected(self, constants: DataFrame) -> DataFrame:
+    def _expected(self, constants: DataFrame, slopes: np.ndarray) -> DataFrame:
+        sloped = added(f"{literal(slope)} * gaps[{a}]" for a, slope in enumerate(slopes.tolist()))
+
         def softmax(rows: DataFrame, situations: KeySteps) -> DataFrame:
             rows = rows.groupBy(self._cells.columns).agg(*named(utility="sum(constant)"))
+            rows = rows.withColumns(computed(utility=f"utility + {sloped}"))
             rows = situations.with_totals(rows, top="max(utility)")
             rows = situations.with_totals(rows, total="sum(copies * exp(utility - top))")
             return rows.selectExpr("*", "utility - top - ln(total) AS log_share")
@@ -205,5 +228,5 @@ class JoinedConstants(AbstractContextManager):
             by_key(terms, "situation", softmax)
             .selectExpr("*", "explode(keys) AS key")
             .groupBy("key")
-            .agg(*named(**{name: f"sum({sql})" for name, sql in sums.items()}))
+            .agg(*named(**{name: f"sum({sql})" for name, sql in (sums | self._moments).items()}))
         )

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelfit.jobs.catalogue import offer_study
 from funnelfit.jobs.choice import score_households
 from funnelfit.operators.choice import scoring, shares
 from funnelfit.operators.choice.fitting import Cases, fit_logit, fit_logits
@@ -18,7 +19,7 @@ from funnelfit.plans.concurrency import concurrently
 from funnelfit.plans.staging import fresh_folder
 from funnelfit.queries.choice_tables import cooling_sets, heating_sets, rail_sets, travel_sets
 from funnelfit.sources.results import result_table
-from funnelfit.sources.tables import COST_SCENARIOS, HEATING_CHOICES
+from funnelfit.sources.tables import COST_SCENARIOS, HEATING_CHOICES, TRIP_OFFERS
 from funnelfit.studies import COOLING_MODELS, HEATING_MODELS, RAIL_MODELS, TRAVEL_MODELS
 
 # Models with given coefficients, for scoring without a fit.
@@ -165,3 +166,9 @@ def withdrawal_diversion(spark: SparkSession, data_dir: str) -> DataFrame:
     with Cases(cooling_sets(spark, data_dir), list(specs.values())) as cases:
         rows = shares.diversions(cases, cases.fit(specs))
     return result_table(spark, rows, shares.DIVERSION_COLUMNS)
+
+
+def catalogue_offer_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effects of price, duration and transfers, with a constant for every mode on offer."""
+    offers, output = TRIP_OFFERS.path_in(data_dir), fresh_folder(spark, "offer-study")
+    return offer_study(spark, offers, output, ["alt"], ["price", "duration", "transfers"])
