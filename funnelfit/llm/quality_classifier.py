@@ -18,6 +18,7 @@ from funnelfit.functions.sql import in_sample, literal, named
 from funnelfit.llm.frames import texts
 from funnelfit.llm.label_model import LabelModel, fit_by_class, sigmoid, vote
 from funnelfit.llm.signals import with_signals, words_of
+from funnelfit.plans.staging import staged
 
 TRAINING_ROWS = 20_000
 TRAINING_WORDS = 10_000_000
@@ -55,17 +56,7 @@ class QualityModel:
         score equal to the threshold is kept. Repeated rows and null ids are each scored, further
         columns are ignored, and an empty table gives no rows. Without training all score a half.
         """
-        weights = self.weights
-
-        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                margins = np.array([weights[at] @ values for at, values in _vectors(batch)])
-                scores = sigmoid(margins) * (batch["words"].value_lengths().to_numpy() > 0)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
-
-        rows = _features(texts(docs), self.heuristics).drop("votes")
-        scores = rows.mapInArrow(score_batches, "doc_id bigint, score double")
-        return scores.selectExpr("*", f"score >= {literal(threshold)} AS kept")
+        return _scored(_features(texts(docs), self.heuristics), self.weights, threshold)
 
 
 def train_quality_model(
@@ -79,13 +70,34 @@ def train_quality_model(
     The sample is a repeatable draw by id and text, of about ``training_rows`` or
     ``training_words``, whichever is less. A repeated row is in it once at most.
     """
-    rows = texts(docs)
-    patterns = sorted(
-        with_signals(rows, [*heuristics, "n_words"])
-        .groupBy(*named(votes=_votes(heuristics)))
-        .agg(*named(n_rows="count(*)", n_words="sum(n_words)"))
-        .collect()
-    )
+    return _trained(_features(texts(docs), heuristics), heuristics, training_rows, training_words)
+
+
+def grade_corpus(
+    docs: DataFrame,
+    heuristics: Mapping[str, tuple[str, str]] = HEURISTICS,
+    threshold: float = 0.5,
+    training_rows: int = TRAINING_ROWS,
+    training_words: int = TRAINING_WORDS,
+) -> tuple[QualityModel, DataFrame]:
+    """``train_quality_model`` and that model's ``score`` of the same rows, odd ones included.
+
+    The texts are read once. Their votes and hashed features are stored in the shared folder, and
+    the accuracies, the sample and the scores all come from there.
+    """
+    features = staged(_features(texts(docs), heuristics), "quality-features")
+    model = _trained(features, heuristics, training_rows, training_words)
+    return model, _scored(features, model.weights, threshold)
+
+
+def _trained(
+    features: DataFrame,
+    heuristics: Mapping[str, tuple[str, str]],
+    training_rows: int,
+    training_words: int,
+) -> QualityModel:
+    totals = named(n_rows="count(*)", n_words="sum(n_words)")
+    patterns = sorted(features.groupBy("votes").agg(*totals).collect())
     votes = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(heuristics))
     labellers = fit_by_class(votes, np.array([pattern.n_rows for pattern in patterns]))
 
@@ -94,24 +106,42 @@ def train_quality_model(
         sum(pattern.n_words for pattern in patterns) / training_words,
         1,
     )
-    sample = _features(rows.where(in_sample("doc_id, text", share)), heuristics)
-    sample = sample.selectExpr("*", "xxhash64(words, levels, doc_id) AS place")
+    sample = features.where(in_sample("draw", share)).selectExpr(
+        "votes", "words", "levels", "xxhash64(words, levels, doc_id) AS place"
+    )
     sample = sample.dropDuplicates(["place"]).toArrow().sort_by("place")
     votes = sample["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(heuristics))
     weights = _logistic_weights(list(_vectors(sample)), labellers.posterior(votes))
     return QualityModel(heuristics, labellers, weights)
 
 
+def _scored(features: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margins = np.array([weights[at] @ values for at, values in _vectors(batch)])
+            scores = sigmoid(margins) * (batch["words"].value_lengths().to_numpy() > 0)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+
+    rows = features.select("doc_id", "words", "levels")
+    scores = rows.mapInArrow(score_batches, "doc_id bigint, score double")
+    return scores.selectExpr("*", f"score >= {literal(threshold)} AS kept")
+
+
 def _votes(heuristics: Mapping[str, tuple[str, str]]) -> str:
     votes = (vote(f"{name} {good}", f"{name} {bad}") for name, (good, bad) in heuristics.items())
     return f"array({', '.join(votes)})"
 
 
 def _features(rows: DataFrame, heuristics: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Each row's votes, and the buckets of its distinct words and of its signals' octaves."""
+    """Each row's votes, and the buckets of its distinct words and of its signals' octaves.
+
+    ``draw`` decides whether the row is sampled, and ``n_words`` counts towards the sample's size.
+    """
     levels = (f"hash('{name}', floor(log2({name} + 0.01))) & {_BUCKETS - 1}" for name in heuristics)
-    return with_signals(rows, heuristics).selectExpr(
+    return with_signals(rows, [*heuristics, "n_words"]).selectExpr(
         "doc_id",
+        "n_words",
+        "xxhash64(doc_id, text) AS draw",
         f"{_votes(heuristics)} AS votes",
         f"array_distinct(transform({words_of('text')}, w -> hash(w) & {_BUCKETS - 1})) AS words",
         f"array({', '.join(levels)}) AS levels",

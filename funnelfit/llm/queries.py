@@ -14,7 +14,7 @@ from funnelfit.llm.language_model import score_documents
 from funnelfit.llm.lexical_search import rank_documents
 from funnelfit.llm.personal_data import find_personal_data
 from funnelfit.llm.personal_kinds import BASE_KINDS
-from funnelfit.llm.quality_classifier import train_quality_model
+from funnelfit.llm.quality_classifier import grade_corpus
 from funnelfit.llm.spans import count_where, listed
 from funnelfit.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES, load_spread
 from funnelfit.llm.url_filter import UrlRule, judge_urls
@@ -117,8 +117,8 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, under a scorer trained on weak labels."""
-    docs = load_spread(DOCUMENTS, spark, data_dir)
-    return train_quality_model(docs).score(docs)
+    _, scores = grade_corpus(load_spread(DOCUMENTS, spark, data_dir))
+    return scores
 
 
 def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

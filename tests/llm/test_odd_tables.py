@@ -16,7 +16,7 @@ from funnelfit.llm.personal_data import (
     redact_personal_data,
     train_span_classifier,
 )
-from funnelfit.llm.quality_classifier import train_quality_model
+from funnelfit.llm.quality_classifier import grade_corpus, train_quality_model
 from funnelfit.llm.secret_scan import find_secrets
 from funnelfit.llm.simhash import near_duplicates
 from funnelfit.llm.tables import BENCHMARK, DOCUMENTS
@@ -45,6 +45,7 @@ OPERATORS = {
         rows.withColumn("ids", F.array("n_chars")), pieces.load_model(rows.sparkSession)
     ),
     "classifier": lambda rows: train_quality_model(rows).score(rows),
+    "grading": lambda rows: grade_corpus(rows)[1],
 }
 # The credential is made up for the test.
 SECRET = "password=Zq7Lm2Xv9Tr4Kp8W"

@@ -8,7 +8,7 @@ import pytest
 
 from funnelfit.llm import quality_classifier, queries
 from funnelfit.llm.label_model import fit_by_class, fit_symmetric
-from funnelfit.llm.quality_classifier import HEURISTICS, train_quality_model
+from funnelfit.llm.quality_classifier import HEURISTICS, grade_corpus, train_quality_model
 from funnelfit.llm.tables import DOCUMENTS
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, table_rows
 from tests.support import by_key
@@ -63,6 +63,21 @@ def test_a_model_from_a_sample_scores_other_and_odd_documents(spark, data_dir):
     assert odd[0].score == odd[1].score and not odd[0].kept and not odd[len(ODD_TEXTS)].kept
 
 
+def test_grading_a_corpus_reads_each_text_once_and_equals_the_two_steps(spark, data_dir):
+    docs, reads = DOCUMENTS.load(spark, data_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    model, scores = grade_corpus(docs.mapInArrow(counted, docs.schema), training_rows=300)
+    apart = train_quality_model(docs, training_rows=300)
+    assert model.weights.any() and np.array_equal(model.weights, apart.weights)
+    assert sorted(scores.collect()) == sorted(apart.score(docs).collect())
+    assert reads.value == docs.count()
+
+
 def test_the_model_matches_the_same_steps_document_by_document(spark):
     # The junk is made up for the test.
     texts = [prose(seed, 20 + seed) for seed in range(50)] + ["BUY!! NOW$$$ " * 30, "1 2 3 4"]
