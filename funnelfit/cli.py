@@ -57,6 +57,7 @@ COMMANDS = {
     "segment-study": segments.segment_study,
     "catalogue-study": catalogue.catalogue_study,
     "offer-study": catalogue.offer_study,
+    "demand-outlook": catalogue.demand_outlook,
     "study": described.described_study,
     "refresh-survey": survey.refresh_survey,
     "score-households": choice.score_households,
@@ -90,6 +91,9 @@ _OPTIONS = {
     "attributes": {"nargs": "*", "help": "numeric columns that each get a slope, such as price"},
     "situation": {"help": "the column that says which offers compete"},
     "chosen": {"help": "the boolean column that marks the chosen offer"},
+    "fitted": {"help": "the output folder of an offer study"},
+    "attribute": {"help": "the attribute that elasticities refer to"},
+    "withdrawn": {"nargs": "*", "help": "items to take off the market, each as column=item"},
     "segments": {"nargs": "+", "type": int, "help": "numbers of segments to try"},
     "penalty": {"type": float, "help": "weight of half the sum of the squared coefficients"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},

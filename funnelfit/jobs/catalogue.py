@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelfit.functions.sql import literal, quoted
-from funnelfit.operators.choice.catalogue import CatalogueModel, fit_catalogue
+from funnelfit.functions.sql import literal, one_of, quoted
+from funnelfit.operators.choice.catalogue import CatalogueModel, fit_catalogue, item_label
+from funnelfit.operators.choice.catalogue_demand import Market
 from funnelfit.operators.choice.catalogue_scoring import score_catalogue
 from funnelfit.operators.paths.sequences import (
     DERIVED_TRAITS,
@@ -16,6 +18,7 @@ from funnelfit.operators.paths.sequences import (
     DateRange,
     sessions_as_offers,
 )
+from funnelfit.plans.concurrency import concurrently
 from funnelfit.plans.staging import staged
 from funnelfit.sources.results import result_table
 from funnelfit.sources.store import StoredTable
@@ -102,6 +105,46 @@ def offer_study(
     return StoredTable(spark, f"{output}/report").replace(report).read()
 
 
+def demand_outlook(
+    spark: SparkSession,
+    offers: str,
+    fitted: str,
+    output: str,
+    attribute: str = "price",
+    withdrawn: Sequence[str] = (),
+    situation: str = "situation_id",
+) -> DataFrame:
+    """Give every item its demand and elasticities, and its demand once some items are withdrawn.
+
+    The model is the one that an offer study stored in the folder fitted, and withdrawn items are
+    named as column=item. Rows that are equal in all columns count once. The job stores report.
+    """
+    if not StoredTable(spark, f"{fitted}/model").version:
+        raise InputError(f"{fitted} holds no model")
+    model, table = load_offer_model(spark, fitted), spark.read.parquet(offers)
+    kinds = sorted(row.kind for row in model.items.select("kind").distinct().collect())
+    if missing := {*kinds, *model.slopes, situation} - set(table.columns):
+        raise InputError(f"{offers} lacks the columns {', '.join(sorted(missing))}")
+    if attribute not in model.slopes:
+        raise InputError(f"the model has no slope for {attribute}")
+    gone: dict[str, list[str]] = {}
+    for name in withdrawn:
+        kind, equals, item = name.partition("=")
+        if not equals or kind not in kinds:
+            raise InputError(f"{name} is not column=item with one of {', '.join(kinds)}")
+        gone.setdefault(kind, []).append(item)
+
+    table = kept = staged(table.distinct(), "distinct-offers")
+    for kind, items in gone.items():
+        kept = kept.where(f"NOT ({one_of(item_label(kind), items)})")
+    market, planned = concurrently(
+        spark, *(partial(Market, model, rows, kinds, situation) for rows in (table, kept))
+    )
+    shifts = market.shift_to(planned).drop("demand")
+    report = market.elasticities(attribute).join(shifts, ["kind", "item"])
+    return StoredTable(spark, f"{output}/report").replace(report).read()
+
+
 def load_offer_model(spark: SparkSession, output: str) -> CatalogueModel:
     """The model that ``offer_study`` stored in its output folder, for scoring further offers."""
     stored = StoredTable(spark, f"{output}/model")

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelfit.jobs.catalogue import offer_study
+from funnelfit.jobs.catalogue import demand_outlook, offer_study
 from funnelfit.jobs.choice import score_households
 from funnelfit.operators.choice import scoring, shares
 from funnelfit.operators.choice.fitting import Cases, fit_logit, fit_logits
@@ -172,3 +172,10 @@ def catalogue_offer_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects of price, duration and transfers, with a constant for every mode on offer."""
     offers, output = TRIP_OFFERS.path_in(data_dir), fresh_folder(spark, "offer-study")
     return offer_study(spark, offers, output, ["alt"], ["price", "duration", "transfers"])
+
+
+def catalogue_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mode's bookings and fare elasticities, and where they go if rail is withdrawn."""
+    offers, output = TRIP_OFFERS.path_in(data_dir), fresh_folder(spark, "demand-outlook")
+    offer_study(spark, offers, f"{output}/study", ["alt"], ["price", "duration", "transfers"])
+    return demand_outlook(spark, offers, f"{output}/study", output, "price", ["alt=rail"])
