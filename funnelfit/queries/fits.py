@@ -19,6 +19,8 @@ from funnelfit.operators.choice.grouped import GroupRule, fit_by_group
 from funnelfit.operators.choice.mixed import fit_mixed
 from funnelfit.operators.choice.model import FittedModel
 from funnelfit.operators.choice.rivals import non_nested_test
+from funnelfit.operators.choice.segment_inference import TASTE_COLUMNS, separation, taste_rows
+from funnelfit.operators.choice.segments import SegmentCases, memberships
 from funnelfit.operators.choice.shares import holdout_accuracy
 from funnelfit.operators.choice.spec import INTERCEPT
 from funnelfit.plans.concurrency import concurrently
@@ -335,6 +337,16 @@ def rail_segment_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_study(spark, RAIL_CHOICES.path_in(data_dir), fresh_folder(spark, "segments"))
 
 
+def rail_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two segments of travellers: in which tastes they differ, and how clearly persons belong."""
+    sets = rail_sets(spark, data_dir)
+    with SegmentCases(sets, RAIL_MODELS["fixed"]) as cases:
+        [model] = cases.fit_segments([2])
+        tastes = result_table(spark, taste_rows(cases, model), TASTE_COLUMNS)
+    summary = tastes.join(separation(memberships(sets, model)), "segment", "left")
+    return summary.fillna(0, "persons")
+
+
 def cross_nested_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logit in which each system lies partly in its cooling nest and partly in its fuel's."""
     spec = CrossNestedSpec(COOLING_MODELS["nested"], COOLING_MODELS["gas"])
