@@ -54,20 +54,23 @@ def path_waits(
 
 
 class RiskSets:
-    """For every distinct wait, each group's paths that are at risk, that convert and that end."""
+    """For every distinct wait, each group's paths that are at risk, that convert and that end.
+
+    ``table`` has them as ``at_risk``, ``events`` and ``ending``, numbered like the ``groups``.
+    """
 
     def __init__(self, waits: DataFrame, groups: Sequence[str]):
-        self._groups, counts = list(groups), {}
+        self.groups, counts = list(groups), {}
         for g, group in enumerate(groups):
             counts[f"ending{g}"] = f"count_if(channel = {literal(group)})"
             counts[f"events{g}"] = f"count_if(channel = {literal(group)} AND converted)"
         at_risk = {f"at_risk{g}": f"ending{g}" for g in range(len(groups))}
         counted = waits.groupBy("wait_seconds").agg(*named(**counts))
         running = RunningSums([], ["wait_seconds"], from_on=at_risk)
-        self._table = staged(running.by_slices(counted), "risk-sets")
+        self.table = staged(running.by_slices(counted), "risk-sets")
 
-    def curves(self) -> DataFrame:
-        """Each group's Kaplan-Meier ``survival`` at every wait at which one of its paths ends."""
+    def steps(self) -> DataFrame:
+        """A row for each group and every wait at which one of its paths ends."""
         per_group = as_rows(
             record(
                 channel=literal(group),
@@ -76,13 +79,16 @@ class RiskSets:
                 conversions=f"events{g}",
                 censored=f"ending{g} - events{g}",
             )
-            for g, group in enumerate(self._groups)
+            for g, group in enumerate(self.groups)
         )
-        rows = self._table.selectExpr(per_group).where("conversions + censored > 0")
+        return self.table.selectExpr(per_group).where("conversions + censored > 0")
+
+    def curves(self) -> DataFrame:
+        """The ``steps`` with each group's Kaplan-Meier ``survival``."""
         log_survival = {"log_survival": "log1p(-conversions / at_risk)"}
         return (
             RunningSums(["channel"], ["wait_seconds"], log_survival)
-            .by_slices(rows)
+            .by_slices(self.steps())
             .selectExpr("*", "IF(conversions = at_risk, 0D, exp(log_survival)) AS survival")
             .drop("log_survival")
         )
@@ -93,8 +99,8 @@ class RiskSets:
         Groups without a conversion are left out of the fit and have nulls. If the base has none,
         all do. The standard error is that of the ratio's logarithm.
         """
-        rows, own = [{"channel": group} for group in self._groups], self._groups.index(base)
-        events = self._table.selectExpr(*(f"sum(events{g})" for g in range(len(rows)))).first()
+        rows, own = [{"channel": group} for group in self.groups], self.groups.index(base)
+        events = self.table.selectExpr(*(f"sum(events{g})" for g in range(len(rows)))).first()
         if not events[own]:
             return rows
         rows[own]["hazard_ratio"] = 1.0
@@ -110,7 +116,7 @@ class RiskSets:
         tasks = 1 + n_terms // _TERMS_PER_TASK
         at_risk, events = ([f"{name}{g}" for g in groups] for name in ("at_risk", "events"))
         runs = (
-            self._table.selectExpr("*", f"{added(events)} AS ties")
+            self.table.selectExpr("*", f"{added(events)} AS ties")
             .where("ties > 0")
             .selectExpr("*", f"explode(sequence(0L, ties - 1, {TIED_TERMS}L)) AS first")
             .repartition(tasks, "wait_seconds", "first")

@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelfit.jobs.attribution import report_path_credit, report_path_rates
 from funnelfit.jobs.catalogue import catalogue_study
 from funnelfit.jobs.survival import survival_study
+from funnelfit.operators.attribution.models import MAIN_CHANNELS
 from funnelfit.operators.paths import coalitions, markov, patterns, sequences, touchpoints
+from funnelfit.operators.paths.survival import RiskSets, path_waits
+from funnelfit.operators.paths.survival_summary import (
+    LOG_RANK_COLUMNS,
+    log_rank_test,
+    summarise_waits,
+)
 from funnelfit.plans.staging import fresh_folder
+from funnelfit.sources.results import result_table
 from funnelfit.sources.tables import WEB_SESSIONS
 
 DATES = sequences.DateRange(datetime.date(2017, 1, 1), datetime.date(2017, 5, 31))
@@ -24,6 +32,11 @@ def _channel_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return coalitions.channel_sets(WEB_SESSIONS.load(spark, data_dir), DATES)
 
 
+def _risk_sets(spark: SparkSession, data_dir: str) -> RiskSets:
+    waits = path_waits(WEB_SESSIONS.load(spark, data_dir), DATES, MAIN_CHANNELS)
+    return RiskSets(waits, [*MAIN_CHANNELS, coalitions.OTHER_GROUP])
+
+
 def sort_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in journey order, numbered per user."""
     return sequences.ordered_sessions(WEB_SESSIONS.load(spark, data_dir), DATES)
@@ -99,6 +112,17 @@ def time_to_purchase_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("conversions", "purchases")
 
 
+def time_to_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-touch channel: the chance of a purchase in 30 days, and median and mean waits."""
+    summary = summarise_waits(_risk_sets(spark, data_dir), horizon_seconds=30 * 86_400)
+    return summary.withColumnRenamed("conversions", "purchases")
+
+
+def purchase_speed_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-rank test of whether first-touch channels differ in how soon they end in a sale."""
+    return result_table(spark, log_rank_test(_risk_sets(spark, data_dir)), LOG_RANK_COLUMNS)
+
+
 def catalogue_choice_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each landing page and each channel raises a visit's odds of winning the purchase."""
     log, output = WEB_SESSIONS.path_in(data_dir), fresh_folder(spark, "catalogue")

@@ -123,3 +123,34 @@ FROM (
         count(*) FILTER (converted) AS purchases, count(*) FILTER (NOT converted) AS censored
     FROM waits GROUP BY channel, wait_seconds
 )"""
+
+_MONTH = 30 * 86_400
+
+TIME_TO_PURCHASE_SUMMARY = f"""
+WITH curves AS (
+    SELECT *, IF(purchases = at_risk, 0, purchases / at_risk / (at_risk - purchases)) AS spread,
+        survival * (
+            least(lead(wait_seconds, 1, {_MONTH}) OVER rising, {_MONTH})
+            - least(wait_seconds, {_MONTH})
+        ) AS area
+    FROM ({SURVIVAL_CURVES})
+    WINDOW rising AS (PARTITION BY channel ORDER BY wait_seconds)
+), banded AS (
+    SELECT *, sum(area) OVER (PARTITION BY channel ORDER BY wait_seconds DESC) AS area_left,
+        CASE WHEN survival IN (0, 1) THEN 1 ELSE exp(
+            1.959963984540054 * sqrt(sum(spread) OVER (PARTITION BY channel ORDER BY wait_seconds))
+            / -ln(survival)
+        ) END AS width,
+        wait_seconds <= {_MONTH} AS early
+    FROM curves
+)
+SELECT channel, max(at_risk) AS paths, sum(purchases)::BIGINT AS purchases,
+    1 - coalesce(min(survival) FILTER (early), 1) AS converted_share,
+    1 - coalesce(arg_max(pow(survival, 1 / width), wait_seconds) FILTER (early), 1) AS share_low,
+    1 - coalesce(arg_max(pow(survival, width), wait_seconds) FILTER (early), 1) AS share_high,
+    min(wait_seconds) FILTER (survival <= 0.5000000001) AS median_wait,
+    min(wait_seconds) FILTER (pow(survival, width) <= 0.5000000001) AS median_low,
+    min(wait_seconds) FILTER (pow(survival, 1 / width) <= 0.5000000001) AS median_high,
+    least(min(wait_seconds), {_MONTH}) + sum(area) AS mean_wait,
+    sqrt(sum(area_left * area_left * spread)) AS mean_std_error
+FROM banded GROUP BY channel"""
