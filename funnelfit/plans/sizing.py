@@ -6,8 +6,13 @@ import math
 
 from pyspark.sql import DataFrame
 
+# Parquet unpacks about tenfold, and each sort or aggregate of a task holds its own copy.
+KEYED_BYTES_SETTING = "spark.funnelfit.keyedTaskBytes"
+DEFAULT_KEYED_BYTES = 2 * 2**20
+
 _MOST_BYTES_PER_TASK = 32 * 2**20
 _MOST_TASKS = 2**20
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -37,3 +42,28 @@ def shuffle_tasks(rows: DataFrame, least_bytes: int = 1) -> int:
     width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     width = int(width or spark.conf.get("spark.sql.shuffle.partitions"))
     return min(useful_tasks(rows, least_bytes), max(width, spark.sparkContext.defaultParallelism))
+
+
+def _bounded_tasks(rows: DataFrame, most_bytes: int) -> int:
+    """The tasks it takes to give none more than ``most_bytes`` of input; 0 if its size is unknown.
+
+    Spark's estimate for a join is a product, so the tables that are read set a limit to it.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    if read >= _UNKNOWN_BYTES:
+        return 0
+    return min(math.ceil(min(estimated_bytes(rows), read) / most_bytes), _MOST_TASKS)
+
+
+def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle the rows by a key, so that a larger input gets more tasks instead of larger ones.
+
+    Spark sizes partitions by their compressed bytes, whatever a task then does with them. That is
+    relied on only where the input is small or its size unknown.
+    """
+    spark = rows.sparkSession
+    tasks = _bounded_tasks(rows, int(spark.conf.get(KEYED_BYTES_SETTING, str(DEFAULT_KEYED_BYTES))))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(key)
+    return rows.repartition(tasks, key)

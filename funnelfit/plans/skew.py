@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelfit.functions.sql import computed, literal, named, one_of, place_among, quoted, record
 from funnelfit.plans.running import RunningSums
-from funnelfit.plans.sizing import estimated_bytes, plan_identity, shuffle_tasks
+from funnelfit.plans.sizing import estimated_bytes, partitioned_by, plan_identity, shuffle_tasks
 from funnelfit.plans.staging import staged
 
 HEAVY_ROWS_SETTING = "spark.funnelfit.heavyKeyRows"
@@ -319,9 +319,9 @@ def by_key(rows: DataFrame, key: str, job: Callable[[DataFrame, KeySteps], DataF
     through the steps it is handed.
     """
     if not (keys := HeavyKeys.of(rows, key)):
-        return job(rows.repartition(key), LightKeys(key))
+        return job(partitioned_by(rows, key), LightKeys(key))
     light, heavy = keys.split(rows)
-    return job(light.repartition(key), LightKeys(key)).unionByName(job(heavy, keys))
+    return job(partitioned_by(light, key), LightKeys(key)).unionByName(job(heavy, keys))
 
 
 def join_by_key(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
