@@ -4,6 +4,9 @@ A projection pairs a frequent pattern with what is left of a path after its earl
 round extends all patterns by the channels in those rests, counts them, and projects again (Pei et
 al., 2001, "PrefixSpan"). Only the counts are shuffled, and equal paths are projected once.
 
+There are far more projections than paths, so those of short paths are not stored while the frequent
+patterns are few enough to send to every task. Tasks then project by position and return counts.
+
 A long path is cut into pieces, and its rest reaches only to the end of the current one. For any
 other channel, a table of jumps gives the next piece that has it. So paths count whole, yet no row
 holds more than a piece.
@@ -20,6 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from funnelfit.functions.sql import literal, named
+from funnelfit.operators.paths.extensions import extension_counts
 from funnelfit.operators.paths.sequences import PURCHASE, STEP_SEPARATOR, DateRange, over_paths
 from funnelfit.plans.sizing import shuffle_tasks
 from funnelfit.plans.skew import KeySteps, by_key
@@ -27,6 +31,11 @@ from funnelfit.plans.staging import staged
 
 PIECE_STEPS = 128
 
+# Beyond either of these, all projections are stored. They affect speed alone.
+MOST_SENT_CHANNELS = 64
+MOST_SENT_EXTENSIONS = 500_000
+
+_MOST_PIECES_OF_A_SHORT_PATH = 8
 _REACH_BITS = 4
 _LEAST_BYTES_PER_TASK = 50_000
 _WEIGHTS = {"paths": "sum(paths)", "conversions": "sum(conversions)"}
@@ -48,22 +57,34 @@ def frequent_patterns(
     if not 0 < support <= 1:
         raise ValueError("the support must be a positive share")
     pieces = staged(over_paths(sessions, dates, [kpi], _pieces), "path-pieces")
-    projections, jumps = staged(_whole_paths(pieces), "projections"), _jumps(pieces)
-    paths, conversions = (n or 0 for n in projections.selectExpr(*_WEIGHTS.values()).first())
+    projections = staged(_long_paths(pieces), "projections")
+    short = staged(_short_paths(pieces, projections), "short-paths")
+    jumps = _jumps(pieces.where("path IS NOT NULL").join(projections, "path", "semi"))
+    totals = short.unionByName(projections).selectExpr(*_WEIGHTS.values())
+    paths, conversions = (n or 0 for n in totals.first())
     least = max(least_paths, math.ceil(Fraction(str(support)) * paths))
     reaches = jumps.selectExpr("collect_set(reach)").first()[0]
 
-    levels = []
+    levels, sent = [], []
     while True:
-        grown = _extended(_after_first(projections), "piece")
+        grown = _grown(projections)
         if reaches:
             grown = grown.unionByName(_jumped(projections, jumps, reaches))
-        counted = grown.groupBy("pattern").agg(*named(**_WEIGHTS))
+        counts = grown.select("pattern", *_WEIGHTS)
+        if short is not None:
+            of_short = extension_counts(short, sent[-1], sent[0]) if sent else _grown(short)
+            counts = counts.union(of_short.select(counts.columns))
+        counted = counts.groupBy("pattern").agg(*named(**_WEIGHTS))
         levels.append(frequent := staged(counted.where(f"paths >= {least}"), "patterns"))
-        if frequent.isEmpty():
+        if not (found := frequent.count()):
             break
-        alive = grown.where("rest != '' OR path IS NOT NULL").join(frequent, "pattern", "semi")
-        projections = staged(alive, "projections")
+        projections = _projected(grown, frequent)
+        if short is not None and _can_send([*map(len, sent), found]):
+            sent.append([row.pattern for row in frequent.select("pattern").collect()])
+        elif short is not None:
+            for level in levels:
+                short = _projected(_grown(short), level)
+            projections, short = projections.unionByName(short), None
     channels = "transform(regexp_extract_all(pattern, '<([^>]*)>'), name -> url_decode(name))"
     return reduce(DataFrame.union, levels).selectExpr(
         f"array_join({channels}, {literal(STEP_SEPARATOR)}) AS pattern",
@@ -92,26 +113,48 @@ def _pieces(steps: DataFrame, _: KeySteps) -> DataFrame:
     )
 
 
-def _whole_paths(pieces: DataFrame) -> DataFrame:
-    """The projections of the empty pattern. A long path starts just before its first piece."""
-    short = (
-        pieces.where("path IS NULL")
-        .groupBy("rest")
-        .agg(*named(paths="count(*)", conversions="sum(conversions)"))
-    )
-    long = (
+def _long_paths(pieces: DataFrame) -> DataFrame:
+    """The long paths' projections of the empty pattern, each just before its first piece."""
+    return (
         pieces.where("path IS NOT NULL")
         .groupBy("path")
-        .agg(*named(piece="min(piece) - 1", conversions="sum(conversions)"))
-        .selectExpr("*", "'' AS rest", "1L AS paths")
+        .agg(*named(piece="min(piece) - 1", pieces="count(*)", conversions="sum(conversions)"))
+        .where(f"pieces > {_MOST_PIECES_OF_A_SHORT_PATH}")
+        .selectExpr("'' AS pattern", "path", "piece", "'' AS rest", "1L AS paths", "conversions")
+        .repartition(shuffle_tasks(pieces, _LEAST_BYTES_PER_TASK), "path")
     )
+
+
+def _short_paths(pieces: DataFrame, long: DataFrame) -> DataFrame:
+    """Those of all other paths, each in one piece again and equal ones in one row."""
+    whole = "array_join(sort_array(collect_list(struct(piece, rest))).rest, '')"
     return (
-        short.unionByName(long, allowMissingColumns=True)
-        .selectExpr("*", "'' AS pattern")
-        .repartition(shuffle_tasks(pieces, _LEAST_BYTES_PER_TASK), "path", "rest")
+        pieces.where("path IS NOT NULL")
+        .join(long, "path", "anti")
+        .groupBy("path")
+        .agg(*named(rest=whole, conversions="sum(conversions)"))
+        .unionByName(pieces.where("path IS NULL").drop("piece"))
+        .groupBy("rest")
+        .agg(*named(paths="count(*)", conversions="sum(conversions)"))
+        .selectExpr("'' AS pattern", "string(NULL) AS path", "bigint(NULL) AS piece", "*")
+        .repartition(shuffle_tasks(pieces, _LEAST_BYTES_PER_TASK), "rest")
     )
 
 
+def _can_send(sizes: list[int]) -> bool:
+    """Whether tasks can hold so many frequent patterns of each length, with their extensions."""
+    return sizes[0] <= MOST_SENT_CHANNELS and sizes[0] * sum(sizes) <= MOST_SENT_EXTENSIONS
+
+
+def _grown(projections: DataFrame) -> DataFrame:
+    return _extended(_after_first(projections), "piece")
+
+
+def _projected(grown: DataFrame, frequent: DataFrame) -> DataFrame:
+    alive = grown.where("rest != '' OR path IS NOT NULL").join(frequent, "pattern", "semi")
+    return staged(alive, "projections")
+
+
 def _after_first(rows: DataFrame) -> DataFrame:
     """A row for each ``channel`` in ``rest``, with what comes ``after`` its first occurrence."""
     return (
@@ -137,7 +180,7 @@ def _jumps(pieces: DataFrame) -> DataFrame:
     def with_previous(rows: DataFrame, tracks: KeySteps) -> DataFrame:
         return tracks.in_order(rows, ["backwards"], {}, {"previous": "target"})
 
-    firsts = _after_first(pieces.where("path IS NOT NULL")).selectExpr(
+    firsts = _after_first(pieces).selectExpr(
         "path || ':' || channel AS track",
         "path",
         "channel",
