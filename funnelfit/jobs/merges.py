@@ -35,7 +35,7 @@ class SessionLog:
         """Start from the log at that path, unless the table exists already."""
         if not self.table.version:
             log = WEB_SESSIONS.read_checked(self._spark, sessions)
-            self.table.replace(as_stored_log(log))
+            self.table.replace(as_stored_log(self.table.in_key_ranges(log)))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply a feed's readable messages and quarantine the others."""

@@ -8,17 +8,20 @@ restart neither loses nor doubles a change, wherever the last run stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelfit.functions.sql import named
 from funnelfit.jobs.merges import Funnel, SessionLog
 from funnelfit.operators.attribution.credit import user_scores
 from funnelfit.operators.attribution.reports import channel_report
 from funnelfit.plans.concurrency import concurrently
-from funnelfit.plans.skew import join_by_key
 from funnelfit.plans.staging import staged
 from funnelfit.sources.store import StoredTable
 from funnelfit.sources.tables import FUNNEL_UPDATES, SESSION_FEED
 
+# The sessions of so few users are picked in the scan, and those of more in the shuffle by user.
+MOST_BROADCAST_USERS = 100_000
+
 
 def touched_users(log: StoredTable, funnel: StoredTable, seen: dict[str, int]) -> DataFrame:
     """The users of rows changed since the ``seen`` versions, and those who lost a session."""
@@ -33,8 +36,10 @@ def _catch_up_scores(scores: StoredTable, log: StoredTable, funnel: StoredTable)
     if scores.note != current:
         users = staged(touched_users(log, funnel, scores.note), "touched-users")
         columns = "id", "session_id", "current_session_channel", "session_timestamp"
-        sessions = join_by_key(log.read().select(*columns), users, "id", "semi")
-        rescored = user_scores(staged(sessions, "touched-sessions"), funnel.lookup(users))
+        sessions = log.read().select(*columns)
+        if users.count() <= MOST_BROADCAST_USERS:
+            sessions = staged(sessions.join(F.broadcast(users), "id", "semi"), "touched-sessions")
+        rescored = user_scores(sessions, funnel.lookup(users), among=users)
         # An empty row per user also retires the scores of those who have no session left.
         scores.upsert(rescored.unionByName(users, allowMissingColumns=True), note=current)
 
@@ -50,9 +55,12 @@ def _catch_up_totals(totals: StoredTable, scores: StoredTable) -> None:
     if seen < version:
         rows = entries(scores.read(version), "+")
         if seen:
-            users = scores.changes(since=seen).select("id")
+            changed = scores.changes(since=seen)
+            users = changed.select("id")
+            # The rows of a single upsert are all that its users have now.
+            current = changed if version == seen + 1 else scores.lookup(users, version)
             rows = totals.read().union(entries(scores.lookup(users, seen), "-"))
-            rows = rows.union(entries(scores.lookup(users, version), "+"))
+            rows = rows.union(entries(current, "+"))
         sums = named(score="sum(score)", listers="sum(listers)")
         totals.replace(rows.groupBy("model", "channel").agg(*sums), note={"scores": version})
 

@@ -124,13 +124,14 @@ def _per_model(
     models: Sequence[AttributionModel],
     values: Callable[[_Cell], dict[str, str]],
     recorded_times: bool = False,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Count all models side by side, then give each its own rows of ``values``."""
     if len({model.label for model in models}) != len(models) or not models:
         raise ValueError("give one or more models with different labels")
     cells = [_Cell(m, f"n{i}", f"m{i}", f"total{i}", f"spare{i}") for i, m in enumerate(models)]
     stacked = as_rows(record(model=literal(cell.model.label), **values(cell)) for cell in cells)
-    tallies = over_journeys(sessions, funnel, partial(_tally, cells=cells), recorded_times)
+    tallies = over_journeys(sessions, funnel, partial(_tally, cells=cells), recorded_times, among)
     return tallies.selectExpr("id", "purchase_at", "channel", stacked).where("listed OR score > 0")
 
 
@@ -140,15 +141,16 @@ def user_scores(
     models: Sequence[AttributionModel] = STANDARD_MODELS,
     mode: str = "residual",
     recorded_times: bool = False,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """The ``score`` per ``model``, user and ``channel``, with the user's ``purchase_at``.
 
     ``listed`` says whether this user puts the channel on the model's report. Rows that neither do
-    that nor score anything are left out.
+    that nor score anything are left out, as are users not ``among`` a table of distinct ``id``.
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {', '.join(_MODES)}, not {mode!r}")
-    return _per_model(sessions, funnel, models, _MODES[mode], recorded_times)
+    return _per_model(sessions, funnel, models, _MODES[mode], recorded_times, among)
 
 
 def residual_shares(

@@ -51,12 +51,14 @@ def over_journeys(
     funnel: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     recorded_times: bool = False,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a per-user step to the distinct sessions with their user's milestones attached.
 
     Each milestone adds ``<milestone>_channel`` and ``<milestone>_at``. Lead and opportunity are
     reached at the user's first session on their channel or, with ``recorded_times``, at the time
-    that the funnel states. A step that groups by user reuses the one shuffle of the log.
+    that the funnel states. A step that groups by user reuses the one shuffle of the log. So does
+    keeping only the users ``among`` a table of distinct ``id``.
     """
     recorded = ("lead_recorded_at AS lead_at", "opportunity_recorded_at AS opportunity_at")
     stages = _funnel_channels(funnel, *(recorded if recorded_times else ()))
@@ -67,6 +69,9 @@ def over_journeys(
     )
 
     def job(rows: DataFrame, users: KeySteps) -> DataFrame:
+        if among is not None:
+            # Spark would move a semi join ahead of the shuffle, and give it another.
+            rows = users.join(rows, among, "inner")
         return step(users.with_outline(rows, stages, JOURNEY_ORDER, outline))
 
     return by_key(touches(sessions), "id", job)

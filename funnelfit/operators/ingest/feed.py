@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelfit.functions.parsing import parse_utc_time, prefixed_key
 from funnelfit.functions.sql import computed, first_label, named
+from funnelfit.plans.skew import LightKeys
 from funnelfit.sources.tables import WEB_SESSIONS
 
 SESSION_PREFIX = "GA"
@@ -50,7 +51,9 @@ def rejected_messages(typed: DataFrame) -> DataFrame:
 def as_stored_log(sessions: DataFrame) -> DataFrame:
     """A session log without copies, ready to have messages merged into it."""
     columns = sessions.selectExpr(*WEB_SESSIONS.columns)
-    return columns.distinct().selectExpr("*", "bigint(NULL) AS feed_id")
+    others = [name for name in WEB_SESSIONS.columns if name != "session_id"]
+    originals = LightKeys("session_id").distinct(columns, others)
+    return originals.selectExpr("*", "bigint(NULL) AS feed_id")
 
 
 def newest_versions(messages: DataFrame) -> DataFrame:

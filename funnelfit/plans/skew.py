@@ -129,6 +129,10 @@ class LightKeys:
         original = f"rank() OVER ({window}) = row_number() OVER ({window}) AS original"
         return rows.selectExpr("*", original, *columns).where("original").drop("original")
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join a table that has at most one row per key."""
+        return rows.join(table, self.key, how)
+
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Repeat aggregates of a key's rows on each of them."""
         return rows.selectExpr("*", *_over(f"PARTITION BY {self.key}", "{}", aggregates))
@@ -147,7 +151,7 @@ class LightKeys:
         """Add the key's one row of ``table``, if any, and its outline, which may refer to that."""
         whole = f"{self._window(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         return self.distinct(
-            rows.join(table, self.key, "left"),
+            self.join(rows, table),
             order,
             *_over(whole, "first({})", outline.first),
             *_over(whole, "last({})", outline.last),

@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from funnelfit.sources.files import Folder, Journal
 
+# The keys of a large upsert that are broadcast to find most of its files without a shuffle.
+PROBED_KEYS = 20_000
+
 
 class StoredTable:
     """A table under ``path``. With a ``key``, its files hold ranges of keys and can be upserted."""
@@ -62,6 +65,10 @@ class StoredTable:
             parts = [*parts, *self._at(since)["parts"], *self._changed_parts(since)]
         return [self._path(part) for part in dict.fromkeys(parts)]
 
+    def in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows as a write would, so that work per key before it needs no other shuffle."""
+        return rows.repartitionByRange(*self._key)
+
     def replace(
         self, rows: DataFrame, note: Mapping | None = None, partition_by: Sequence[str] = ()
     ) -> StoredTable:
@@ -73,7 +80,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, note: Mapping | None = None) -> StoredTable:
         """Replace all stored rows of the keys in ``rows``.
 
-        One join on the key columns finds the files that hold those keys, and only they are written
+        Joins on the key columns find the files that hold those keys, and only they are written
         anew. The last file always is, so that a trickle of new keys leaves no trail of small files.
         """
         if not self._key:
@@ -83,8 +90,7 @@ class StoredTable:
         parts = self._commit(version)["parts"] if version else []
         stale = {*self._holding(parts[:-1], changed), *parts[-1:]}
         if stale:
-            others = self._matched(self._scan(rows.schema, sorted(stale)), changed, "anti")
-            fresh = others.union(changed)
+            fresh = self._overlaid(self._scan(rows.schema, sorted(stale)), changed)
         parts = [*(part for part in parts if part not in stale), *self._write_ranges(fresh)]
         return self._publish(version + 1, rows.schema, parts, changed_parts, note)
 
@@ -121,17 +127,29 @@ class StoredTable:
         files = self._scan(rows.schema, [folder]).inputFiles()
         return sorted(f"{folder}/{basename(file)}" for file in files)
 
+    def _overlaid(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """The changed rows and the stored ones of other keys, from the shuffle that sorts them."""
+        both = stored.selectExpr("*", "0 AS _layer").union(changed.selectExpr("*", "1 AS _layer"))
+        top = f"max(_layer) OVER (PARTITION BY {', '.join(self._key)}) AS _top_layer"
+        layered = self.in_key_ranges(both).selectExpr("*", top)
+        return layered.where("_layer = _top_layer").drop("_layer", "_top_layer")
+
     def _holding(self, files: Sequence[str], changed: DataFrame) -> list[str]:
+        """The files with a changed key. Those that a few keys miss are joined to all of them."""
+        keys, found = changed.select(*self._key), []
+        if files and keys.count() > PROBED_KEYS:
+            scattered = keys.orderBy(F.xxhash64(*self._key)).limit(PROBED_KEYS)
+            found = self._with_any(files, F.broadcast(scattered))
+        return found + self._with_any(sorted({*files} - {*found}), keys)
+
+    def _with_any(self, files: Sequence[str], keys: DataFrame) -> list[str]:
         if not files:
             return []
-        keys = self._scan(changed.schema, files).select(*self._key, "_metadata.file_name")
-        found = self._matched(keys, changed, "semi").select("file_name").distinct()
-        names = {row.file_name for row in found.collect()}
-        return [file for file in files if basename(file) in names]
-
-    def _matched(self, stored: DataFrame, changed: DataFrame, how: str) -> DataFrame:
+        stored = self._scan(keys.schema, files).select(*self._key, "_metadata.file_name")
         same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self._key)
-        return stored.alias("stored").join(changed.alias("changed"), F.expr(same_key), how)
+        found = stored.alias("stored").join(keys.alias("changed"), F.expr(same_key), "semi")
+        names = {row.file_name for row in found.select("file_name").distinct().collect()}
+        return [file for file in files if basename(file) in names]
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

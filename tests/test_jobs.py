@@ -7,9 +7,10 @@ import shutil
 import pytest
 
 from funnelfit import cli
-from funnelfit.jobs import attribution, choice, loads, merges
+from funnelfit.jobs import attribution, choice, loads, merges, refresh
 from funnelfit.jobs.refresh import refresh_report
 from funnelfit.operators.choice.search import FitError
+from funnelfit.plans.skew import HEAVY_ROWS_SETTING
 from funnelfit.queries import attribution_sql, choice_tables_sql, ingest_sql
 from funnelfit.sources import tables
 from funnelfit.sources.models import ModelStore
@@ -146,6 +147,18 @@ def test_a_refresh_rewrites_only_touched_users(spark, tmp_path):
     assert {row.id for row in rewritten.collect()} == {1, 2, 3}
 
 
+def test_many_touched_users_are_picked_in_the_shuffle(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "MOST_BROADCAST_USERS", 0)
+    paths = [table.path_in(odd_dir) for table in REFRESH_INPUTS]
+    with setting(spark, HEAVY_ROWS_SETTING, "20"):
+        report = refresh_report(spark, *paths, tmp_path)
+    assert_same_rows(report, run_sql(odd_dir, ingest_sql.REFRESH_ATTRIBUTION))
+    log, funnel = merges.SessionLog(spark, tmp_path).table, merges.Funnel(spark, tmp_path).table
+    rewritten = StoredTable(spark, tmp_path / "user_scores").changes(since=1).select("id")
+    touched = refresh.touched_users(log, funnel, {"log": 1, "funnel": 1})
+    assert_same_rows(rewritten.distinct(), touched)
+
+
 def test_a_refresh_catches_up_from_live_paths_alone(spark, odd_dir, tmp_path):
     log, funnel, feed, updates = (table.path_in(odd_dir) for table in REFRESH_INPUTS)
     nothing = [write(tmp_path / "empty", table, []) for table in REFRESH_INPUTS[2:]]

@@ -2,9 +2,12 @@
 
 import pytest
 
+from funnelfit.jobs.merges import SessionLog
+from funnelfit.sources import store
 from funnelfit.sources.files import Folder, Journal
 from funnelfit.sources.store import StoredTable, read_stored
-from tests.support import assert_same_rows, setting
+from funnelfit.sources.tables import WEB_SESSIONS
+from tests.support import assert_same_rows, at, setting, write
 
 
 def rows(spark, *values):
@@ -71,3 +74,31 @@ def test_a_journal_finds_its_end_and_refuses_a_second_writer(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.write(11, {})
     assert journal.read(11) == {"number": 11}
+
+
+@pytest.mark.usefixtures("skewed")
+def test_seeding_and_rewriting_a_log_each_shuffle_it_once(spark, tmp_path, monkeypatch, capsys):
+    def explaining(table, written, *more):
+        written.explain()
+        shuffles.append(capsys.readouterr().out.count(" Exchange "))
+        return write_part(table, written, *more)
+
+    shuffles, write_part = [], StoredTable._write
+    monkeypatch.setattr(StoredTable, "_write", explaining)
+    sessions = [(f"GA{n % 50}", n % 50, None, at(1)) for n in range(60)]
+    log = SessionLog(spark, tmp_path)
+    log.seed(write(tmp_path / "in", WEB_SESSIONS, sessions))
+    log.table.upsert(log.table.read().where("id < 9").replace(3, 77, "id"))
+    assert shuffles == [1, 0, 1]
+    assert_same_rows(log.table.read().select("id"), [(77 if n == 3 else n,) for n in range(50)])
+
+
+def test_files_that_the_probed_keys_miss_are_still_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PROBED_KEYS", 1)
+    table = StoredTable(spark, tmp_path, key=["k"])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table.replace(spark.range(8000).selectExpr("int(id) AS k", "'old' AS v"))
+    first = table.live_paths()
+    table.upsert(rows(spark, (500, "new"), (2500, "new"), (4500, "new")))
+    assert table.live_paths()[:-1] == [first[n] for n in (1, 3, 5, 6)]
+    assert_same_rows(table.read().groupBy("v").count(), [("old", 7997), ("new", 3)])
