@@ -32,7 +32,7 @@ from funnelfit.operators.choice.search import (
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans.passes import CachedBlocks, packed
-from funnelfit.plans.sizing import useful_tasks
+from funnelfit.plans.sizing import pass_tasks
 from funnelfit.plans.skew import MOST_HEAVY_KEYS, find_heavy_keys
 from funnelfit.sources.results import result_table
 
@@ -94,7 +94,7 @@ def _fit_large_groups(
     """A bounded number of groups of any size: all advance in step, with one pass per step."""
     layout = BlockFormat.serving(sets, [spec])
     rows = layout.rows(sets, f"{place_among('segment', segments)} AS slot")
-    tasks = useful_tasks(rows, _LEAST_BYTES_PER_TASK)
+    tasks = pass_tasks(rows, _LEAST_BYTES_PER_TASK)
     terms = len(spec.terms)
 
     def pack(batch: pa.RecordBatch) -> dict[int, Block]:
@@ -126,7 +126,9 @@ def _fit_large_groups(
     def search(slots: list[int], start: np.ndarray) -> dict[int, Maximum | FitError]:
         return dict(run_together({slot: method(spec, start) for slot in slots}, evaluate))
 
-    cached = CachedBlocks(rows.coalesce(tasks).sortWithinPartitions("slot"), pack, tasks)
+    # Coalescing would have each task drop the copies of many shuffle partitions.
+    spread = rows.repartition(tasks, "situation_id")
+    cached = CachedBlocks(spread.sortWithinPartitions("slot"), pack, tasks)
     try:
         totals = cached.total(first_pass)
         pooled = totals.pop(-1, None)

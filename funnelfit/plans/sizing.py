@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 KEYED_BYTES_SETTING = "spark.funnelfit.keyedTaskBytes"
 DEFAULT_KEYED_BYTES = 2 * 2**20
 
+MOST_CACHED_BYTES_PER_TASK = 8 * 2**20
+
 _MOST_BYTES_PER_TASK = 32 * 2**20
 _MOST_TASKS = 2**20
 _UNKNOWN_BYTES = 2**63 - 1
@@ -67,3 +69,10 @@ def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
     if tasks <= spark.sparkContext.defaultParallelism:
         return rows.repartition(key)
     return rows.repartition(tasks, key)
+
+
+def pass_tasks(rows: DataFrame, least_bytes: int = 1) -> int:
+    """The partitions to cache rows in for repeated passes: of bounded size, and in whole waves."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(_bounded_tasks(rows, MOST_CACHED_BYTES_PER_TASK) / cores)
+    return waves * cores if waves > 1 else shuffle_tasks(rows, least_bytes)

@@ -6,8 +6,11 @@ import uuid
 
 import pytest
 
+from funnelfit.operators.choice import grouped
 from funnelfit.plans import sizing
-from funnelfit.queries import attribution
+from funnelfit.plans.passes import CachedBlocks
+from funnelfit.plans.skew import HEAVY_ROWS_SETTING
+from funnelfit.queries import attribution, scoring
 from funnelfit.sources.tables import WEB_SESSIONS
 from tests.support import assert_same_rows, setting
 
@@ -52,3 +55,24 @@ def test_tasks_follow_the_bytes_read_and_not_a_boundless_estimate(spark, capsys)
     assert [tasks(spark.range(n * share)) for n in (500, 5000)] == [500, 5000]
     assert tasks(spark.range(500 * share).crossJoin(spark.range(share).toDF("other"))) == 501
     assert tasks(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")) == 8
+
+
+def cached_by(module, monkeypatch):
+    """A list that receives the rows which the module caches from now on."""
+
+    def recording(rows, *more):
+        cached.append(rows)
+        return CachedBlocks(rows, *more)
+
+    cached = []
+    monkeypatch.setattr(module, "CachedBlocks", recording)
+    return cached
+
+
+@pytest.mark.parametrize("query", [scoring.calibrate_intercepts])
+def test_a_task_of_large_groups_takes_one_partition(spark, data_dir, monkeypatch, capsys, query):
+    expected, cached = query(spark, data_dir).collect(), cached_by(grouped, monkeypatch)
+    with setting(spark, HEAVY_ROWS_SETTING, "500"):
+        assert_same_rows(query(spark, data_dir), expected, tolerance=1e-6)
+    cached[0].explain()
+    assert "Coalesce" not in capsys.readouterr().out
