@@ -10,7 +10,7 @@ from funnelfit.operators.choice import grouped
 from funnelfit.plans import sizing
 from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.skew import HEAVY_ROWS_SETTING
-from funnelfit.queries import attribution, scoring
+from funnelfit.queries import attribution, fits, scoring
 from funnelfit.sources.tables import WEB_SESSIONS
 from tests.support import assert_same_rows, setting
 
@@ -69,7 +69,7 @@ def cached_by(module, monkeypatch):
     return cached
 
 
-@pytest.mark.parametrize("query", [scoring.calibrate_intercepts])
+@pytest.mark.parametrize("query", [scoring.calibrate_intercepts, fits.logit_by_district])
 def test_a_task_of_large_groups_takes_one_partition(spark, data_dir, monkeypatch, capsys, query):
     expected, cached = query(spark, data_dir).collect(), cached_by(grouped, monkeypatch)
     with setting(spark, HEAVY_ROWS_SETTING, "500"):
