@@ -19,6 +19,7 @@ from funnelfit.functions.sql import (
 from funnelfit.operators.attribution.credit import user_scores
 from funnelfit.operators.attribution.journeys import user_milestones
 from funnelfit.operators.attribution.models import MILESTONES, STANDARD_MODELS, AttributionModel
+from funnelfit.plans.sizing import partitioned_by
 from funnelfit.plans.staging import staged
 
 
@@ -78,7 +79,7 @@ def share_standard_errors(scores: DataFrame) -> DataFrame:
     scores = staged(scores.drop("purchase_at"), "user-scores")
     shares = staged(channel_report(scores).drop("channel_score"), "channel-shares")
     moments = (
-        scores.join(shares, ["model", "channel"])
+        partitioned_by(scores.join(shares, ["model", "channel"]), "id")
         .selectExpr("*", "sum(score) OVER (PARTITION BY id, model) AS user_total")
         .groupBy("model", "channel", "total_scored")
         .agg(
