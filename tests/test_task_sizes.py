@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, setting
 PER_USER_QUERIES = [
     attribution.time_decay_attribution,
     attribution.attribution_standard_errors,
+    attribution.residual_shares,
 ]
 
 
