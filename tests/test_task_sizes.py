@@ -18,6 +18,7 @@ PER_USER_QUERIES = [
     attribution.time_decay_attribution,
     attribution.attribution_standard_errors,
     attribution.residual_shares,
+    attribution.weighted_user_credit,
 ]
 
 
