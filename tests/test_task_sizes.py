@@ -19,6 +19,7 @@ PER_USER_QUERIES = [
     attribution.attribution_standard_errors,
     attribution.residual_shares,
     attribution.weighted_user_credit,
+    attribution.compare_attribution,
 ]
 
 
