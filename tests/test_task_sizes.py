@@ -20,6 +20,7 @@ PER_USER_QUERIES = [
     attribution.residual_shares,
     attribution.weighted_user_credit,
     attribution.compare_attribution,
+    attribution.compare_weighted_attribution,
 ]
 
 
