@@ -21,6 +21,7 @@ PER_USER_QUERIES = [
     attribution.weighted_user_credit,
     attribution.compare_attribution,
     attribution.compare_weighted_attribution,
+    attribution.monthly_cohort_attribution,
 ]
 
 
