@@ -10,7 +10,7 @@ from funnelfit.operators.choice import grouped
 from funnelfit.plans import sizing
 from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.skew import HEAVY_ROWS_SETTING
-from funnelfit.queries import attribution, fits, scoring
+from funnelfit.queries import attribution, fits, paths, scoring
 from funnelfit.sources.tables import WEB_SESSIONS
 from tests.support import assert_same_rows, setting
 
@@ -22,6 +22,7 @@ PER_USER_QUERIES = [
     attribution.compare_attribution,
     attribution.compare_weighted_attribution,
     attribution.monthly_cohort_attribution,
+    paths.touchpoint_shapley,
 ]
 
 
