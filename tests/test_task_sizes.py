@@ -23,6 +23,7 @@ PER_USER_QUERIES = [
     attribution.compare_weighted_attribution,
     attribution.monthly_cohort_attribution,
     paths.touchpoint_shapley,
+    attribution.landing_page_attribution,
 ]
 
 
