@@ -91,8 +91,9 @@ def fit_cross_nested(sets: ChoiceSets, spec: CrossNestedSpec) -> CrossNestedMode
     """
 
     def evaluate(points: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
-        totals = cases.sums({key: partial(_flat_sums, spec, at) for key, at in points.items()})
-        return {key: Evaluation.from_flat(totals[key], len(spec.terms)) for key in points}
+        [joined] = cases.sums({0: partial(_flat_sums, spec, np.array([*points.values()]))}).values()
+        totals = zip(points, np.split(joined, len(points)))
+        return {key: Evaluation.from_flat(total, len(spec.terms)) for key, total in totals}
 
     lower, upper = np.array(list(spec.bounds.values())).T
     with Cases(sets, [spec.plain]) as cases:
@@ -112,25 +113,13 @@ def fit_cross_nested(sets: ChoiceSets, spec: CrossNestedSpec) -> CrossNestedMode
 
 def cross_nested_sums(spec: CrossNestedSpec, point: np.ndarray, block: Block) -> Evaluation:
     """A block's log-likelihood and exact gradient. Squared gradients stand for the information."""
-    gaps, offset = design(spec.first, block)
-    utility = np.tensordot(point[: len(gaps)], gaps, 1) + offset
-    values, choice = dict(zip(spec.terms, point)), block["choice"]
-    trees = [_tree(tree, values, choice, utility, gaps) for tree in (spec.first, spec.second)]
-    with np.errstate(divide="ignore"):
-        log_weights = np.log([[point[-1]], [1 - point[-1]]])
-    log_likelihood, gradients = 0.0, 0.0
-    for sign, part in zip((1, -1), zip(*trees)):
-        logs, slopes = map(np.array, zip(*part))
-        shares, log_sum = softmax(logs + log_weights)
-        mixed = np.einsum("tkn,tn->kn", slopes, shares)
-        mixed[-1] = np.subtract(*np.exp(np.minimum(logs - log_sum, _STEEPEST_SLOPE)))
-        log_likelihood, gradients = log_likelihood + sign * log_sum.sum(), gradients + sign * mixed
-    outer = gradients @ gradients.T
-    return Evaluation(log_likelihood, gradients.shape[1], gradients.sum(1), outer, outer, outer)
+    return _sums_at(spec, point, block["choice"], *design(spec.first, block))
 
 
-def _flat_sums(spec: CrossNestedSpec, point: np.ndarray, block: Block) -> np.ndarray:
-    return cross_nested_sums(spec, point, block).flat()
+def _flat_sums(spec: CrossNestedSpec, points: np.ndarray, block: Block) -> np.ndarray:
+    """The sums at one point or at several, end to end. All share the block's design."""
+    cases = block["choice"], *design(spec.first, block)
+    return np.concatenate([_sums_at(spec, at, *cases).flat() for at in np.atleast_2d(points)])
 
 
 def _starts(spec: CrossNestedSpec, plain: np.ndarray) -> list[np.ndarray]:
@@ -142,31 +131,67 @@ def _starts(spec: CrossNestedSpec, plain: np.ndarray) -> list[np.ndarray]:
     return starts
 
 
-def _tree(
-    tree: ChoiceSpec,
-    values: Mapping[str, float],
+@dataclass(frozen=True)
+class _Nest:
+    """A nest in each situation. ``chosen_sum`` is its ``log_sum`` where it is chosen, else 0."""
+
+    term: str | None
+    scale: float
+    inside: np.ndarray
+    within: np.ndarray
+    log_sum: np.ndarray
+    chosen: np.ndarray
+    chosen_sum: np.ndarray
+
+
+def _nests(
+    tree: ChoiceSpec, values: Mapping[str, float], choice: np.ndarray, utility: np.ndarray
+) -> list[_Nest]:
+    nests, terms = [], tree.dissimilarity_terms
+    for name, members in tree.nests.items():
+        inside, term = np.isin(tree.alternatives, members), terms.get(name)
+        within, log_sum = softmax(utility[inside] / (scale := values.get(term, 1.0)))
+        chosen_sum = np.where(chosen := inside.take(choice), log_sum, 0.0)
+        nests.append(_Nest(term, scale, inside, within, log_sum, chosen, chosen_sum))
+    return nests
+
+
+def _sums_at(
+    spec: CrossNestedSpec,
+    point: np.ndarray,
     choice: np.ndarray,
-    utility: np.ndarray,
     gaps: np.ndarray,
-) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-    """The logarithms of a tree's part for the chosen alternative and of its total, with gradients.
+    offset: np.ndarray,
+) -> Evaluation:
+    """The sums of ``cross_nested_sums`` from a block's design.
 
-    The chosen utility is 0. With a nest's value W = d logsum(V / d), the first is (1 - 1/d) W of
-    the chosen nest, and the second logsum(W) over all nests.
+    The chosen utility is 0. With a nest's value W = d logsum(V / d), the logarithm of a tree's part
+    for the chosen alternative is (1 - 1/d) W of the chosen nest, and that of its total is logsum(W)
+    over all nests. Slopes are gathered per utility, so the design is multiplied in only once.
     """
-    names, size = list(values), len(choice)
-    nest_values, slopes = [], np.zeros((len(tree.nests), len(names), size))
-    part, part_slopes = np.zeros(size), np.zeros(slopes.shape[1:])
-    for slope, (nest, members) in zip(slopes, tree.nests.items()):
-        inside, term = np.isin(tree.alternatives, members), tree.dissimilarity_terms.get(nest)
-        within, log_sum = softmax(utility[inside] / (scale := values.get(term, 1.0)))
-        slope[: len(gaps)] = np.einsum("kjn,jn->kn", gaps[:, inside], within)
-        chosen_sum = np.where(chosen := inside[choice], log_sum, 0.0)
-        if term:
-            slope[names.index(term)] = -(within * np.log(np.where(within > 0, within, 1))).sum(0)
-            part_slopes[names.index(term)] += chosen_sum / scale
-        nest_values.append(scale * log_sum)
-        part += (scale - 1) * chosen_sum
-        part_slopes += (1 - 1 / scale) * chosen * slope
-    shares, total = softmax(np.array(nest_values))
-    return (part, part_slopes), (total, np.einsum("mkn,mn->kn", slopes, shares))
+    utility, terms = np.tensordot(point[: len(gaps)], gaps, 1) + offset, spec.terms
+    values = dict(zip(terms, point))
+    trees = [_nests(tree, values, choice, utility) for tree in (spec.first, spec.second)]
+    parts = np.array([sum((nest.scale - 1) * nest.chosen_sum for nest in tree) for tree in trees])
+    nest_values = (np.array([nest.scale * nest.log_sum for nest in tree]) for tree in trees)
+    nest_shares, totals = zip(*map(softmax, nest_values))
+    with np.errstate(divide="ignore"):
+        log_weights = np.log([[point[-1]], [1 - point[-1]]])
+    of_parts, log_part = softmax(parts + log_weights)
+    of_totals, log_total = softmax(totals + log_weights)
+
+    by_utility, gradients = np.zeros(utility.shape), np.zeros((len(terms), len(choice)))
+    for tree, shares, of_part, of_total in zip(trees, nest_shares, of_parts, of_totals):
+        for nest, share in zip(tree, shares):
+            by_value = (1 - 1 / nest.scale) * of_part * nest.chosen - of_total * share
+            by_utility[nest.inside] += by_value * nest.within
+            if nest.term:
+                logs = np.log(np.maximum(nest.within, np.finfo(float).tiny))
+                entropy = -np.einsum("jn,jn->n", nest.within, logs)
+                direct = of_part * nest.chosen_sum / nest.scale
+                gradients[terms.index(nest.term)] += by_value * entropy + direct
+    np.einsum("kjn,jn->kn", gaps, by_utility, out=gradients[: len(gaps)])
+    for sign, leads in ((1, parts - log_part), (-1, totals - log_total)):
+        gradients[-1] += sign * np.subtract(*np.exp(np.minimum(leads, _STEEPEST_SLOPE)))
+    log_likelihood, outer = log_part.sum() - log_total.sum(), gradients @ gradients.T
+    return Evaluation(log_likelihood, len(choice), gradients.sum(1), outer, outer, outer)

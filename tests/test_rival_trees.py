@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -67,6 +68,20 @@ def test_gradients_match_differences_where_nests_are_partly_missing(spark, data_
         assert slope == pytest.approx(rise / 2e-7, rel=1e-5)
 
 
+def test_all_searches_share_one_design_of_a_block(monkeypatch):
+    rng, shape = np.random.default_rng(2), (len(COOLING.first.alternatives), 40)
+    block = {
+        "choice": rng.integers(shape[0], size=shape[1]),
+        "offered": np.ones(shape, bool),
+        "gaps": {name: rng.normal(size=shape) for name in COOLING.first.attributes},
+    }
+    points = rng.uniform(0.2, 0.9, (6, len(COOLING.terms)))
+    apart = [cross_nested.cross_nested_sums(COOLING, point, block).flat() for point in points]
+    monkeypatch.setattr(cross_nested, "design", design := Mock(wraps=cross_nested.design))
+    assert cross_nested._flat_sums(COOLING, points, block) == pytest.approx(np.concatenate(apart))
+    assert design.call_count == 1
+
+
 def test_the_report_is_a_maximum_and_a_whole_allocation_is_one_tree(spark, data_dir):
     report, data = fits.cross_nested_logit(spark, data_dir).collect(), brute.cooling(data_dir)
     values, best = {row.term: row.estimate for row in report}, report[0].log_likelihood
