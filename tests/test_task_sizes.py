@@ -24,6 +24,7 @@ PER_USER_QUERIES = [
     attribution.monthly_cohort_attribution,
     paths.touchpoint_shapley,
     attribution.landing_page_attribution,
+    attribution.recorded_time_attribution,
 ]
 
 
