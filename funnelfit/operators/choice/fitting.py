@@ -34,11 +34,10 @@ from funnelfit.operators.choice.search import (
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans.passes import CachedBlocks
-from funnelfit.plans.sizing import estimated_bytes, useful_tasks
+from funnelfit.plans.sizing import pass_tasks
 
 _CENSUS_KEY = -1
 _LEAST_BYTES_PER_TASK = 200_000
-_SMALL_TABLE_BYTES = 64 * 2**20
 _STARTING_BLOCKS = 4
 
 
@@ -71,11 +70,9 @@ class Cases:
 
     def _cached(self, sets: ChoiceSets) -> CachedBlocks:
         rows = self._format.rows(sets)
-        tasks = useful_tasks(rows, _LEAST_BYTES_PER_TASK)
-        # A table that needs no shuffle is as parallel as its files, and small ones may not split.
-        unshuffled = sets.complete and not sets.has_copies
-        spread = unshuffled and tasks > 1 and estimated_bytes(rows) < _SMALL_TABLE_BYTES
-        rows = rows.repartition(tasks, "situation_id") if spread else rows.coalesce(tasks)
+        tasks = pass_tasks(rows, _LEAST_BYTES_PER_TASK)
+        # Files split unevenly or not at all, and every pass would wait for the largest.
+        rows = rows.repartition(tasks, "situation_id") if tasks > 1 else rows.coalesce(1)
         return CachedBlocks(rows, self._format.pack, tasks)
 
     def __enter__(self) -> Self:

@@ -6,7 +6,9 @@ import uuid
 
 import pytest
 
-from funnelfit.operators.choice import grouped
+from funnelfit.operators.choice import fitting, grouped
+from funnelfit.operators.choice.sets import WideLayout
+from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans import sizing
 from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.skew import HEAVY_ROWS_SETTING
@@ -85,3 +87,14 @@ def test_a_task_of_large_groups_takes_one_partition(spark, data_dir, monkeypatch
         assert_same_rows(query(spark, data_dir), expected, tolerance=1e-6)
     cached[0].explain()
     assert "Coalesce" not in capsys.readouterr().out
+
+
+def test_cases_of_one_large_split_are_cached_in_bounded_partitions(spark, monkeypatch, capsys):
+    layout = WideLayout("id", "choice", ("a", "b"), {"x": "x_{alt}"}, has_copies=False)
+    columns = "id", "IF(id % 2 = 0, 'a', 'b') AS choice", "sin(id) AS x_a", "cos(id) AS x_b"
+    cached = cached_by(fitting, monkeypatch)
+    for shares in (100, 1000):
+        table = spark.range(0, shares * sizing.MOST_CACHED_BYTES_PER_TASK // 8, 1, 1)
+        sets = layout.sets(table.selectExpr(*columns))
+        with fitting.Cases(sets, [ChoiceSpec(layout.alternatives, ["x"])]):
+            assert planned_tasks(cached[-1], capsys) >= shares
