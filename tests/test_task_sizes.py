@@ -27,6 +27,7 @@ PER_USER_QUERIES = [
     paths.touchpoint_shapley,
     attribution.landing_page_attribution,
     attribution.recorded_time_attribution,
+    attribution.w_shaped_attribution,
 ]
 
 
