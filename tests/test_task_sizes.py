@@ -52,6 +52,7 @@ def planned_tasks(rows, capsys):
 @pytest.mark.parametrize("query", PER_USER_QUERIES)
 def test_users_are_spread_over_tasks_by_the_size_of_the_log(spark, data_dir, query):
     expected, usual = rows_and_widest_stage(spark, query, data_dir)
+    usual = max(usual, spark.sparkContext.defaultParallelism)
     share = os.path.getsize(WEB_SESSIONS.path_in(data_dir)) // (3 * usual)
     with setting(spark, sizing.KEYED_BYTES_SETTING, str(share)):
         rows, tasks = rows_and_widest_stage(spark, query, data_dir)
