@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -32,7 +32,7 @@ from funnelfit.operators.choice.search import (
 from funnelfit.operators.choice.sets import ChoiceSets
 from funnelfit.operators.choice.spec import ChoiceSpec
 from funnelfit.plans.passes import CachedBlocks, packed
-from funnelfit.plans.sizing import pass_tasks
+from funnelfit.plans.sizing import partitioned_by, pass_tasks
 from funnelfit.plans.skew import MOST_HEAVY_KEYS, find_heavy_keys
 from funnelfit.sources.results import result_table
 
@@ -69,6 +69,14 @@ def _is_settled(outcome: Maximum | FitError | None) -> bool:
     return isinstance(outcome, Maximum) or (outcome is not None and outcome.reason == "separated")
 
 
+def _rows_with_copies(layout: BlockFormat, sets: ChoiceSets, group: str) -> DataFrame:
+    """The cases and their group, to be shuffled into bounded partitions before copies are dropped.
+
+    Dropping them first would take another shuffle, and a hash table of each whole input split.
+    """
+    return layout.rows(replace(sets, has_copies=False), group)
+
+
 def _fit_small_groups(
     sets: ChoiceSets, spec: ChoiceSpec, rule: GroupRule, method: SearchMethod
 ) -> DataFrame:
@@ -85,7 +93,10 @@ def _fit_small_groups(
             outcome = failure
         return pa.Table.from_pylist([_row(group["segment"][0].as_py(), cases, outcome)], schema)
 
-    return layout.rows(sets, "segment").groupBy("segment").applyInArrow(fit, _SCHEMA)
+    rows = partitioned_by(_rows_with_copies(layout, sets, "segment"), "segment")
+    if sets.has_copies:
+        rows = rows.distinct()
+    return rows.groupBy("segment").applyInArrow(fit, _SCHEMA)
 
 
 def _fit_large_groups(
@@ -93,7 +104,7 @@ def _fit_large_groups(
 ) -> DataFrame:
     """A bounded number of groups of any size: all advance in step, with one pass per step."""
     layout = BlockFormat.serving(sets, [spec])
-    rows = layout.rows(sets, f"{place_among('segment', segments)} AS slot")
+    rows = _rows_with_copies(layout, sets, f"{place_among('segment', segments)} AS slot")
     tasks = pass_tasks(rows, _LEAST_BYTES_PER_TASK)
     terms = len(spec.terms)
 
@@ -128,6 +139,8 @@ def _fit_large_groups(
 
     # Coalescing would have each task drop the copies of many shuffle partitions.
     spread = rows.repartition(tasks, "situation_id")
+    if sets.has_copies:
+        spread = spread.distinct()
     cached = CachedBlocks(spread.sortWithinPartitions("slot"), pack, tasks)
     try:
         totals = cached.total(first_pass)

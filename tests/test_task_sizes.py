@@ -13,7 +13,7 @@ from funnelfit.plans import sizing
 from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.skew import HEAVY_ROWS_SETTING
 from funnelfit.queries import attribution, fits, paths, scoring
-from funnelfit.sources.tables import WEB_SESSIONS
+from funnelfit.sources.tables import HEATING_CHOICES, WEB_SESSIONS
 from tests.support import assert_same_rows, setting
 
 PER_USER_QUERIES = [
@@ -100,3 +100,21 @@ def test_cases_of_one_large_split_are_cached_in_bounded_partitions(spark, monkey
         sets = layout.sets(table.selectExpr(*columns))
         with fitting.Cases(sets, [ChoiceSpec(layout.alternatives, ["x"])]):
             assert planned_tasks(cached[-1], capsys) >= shares
+
+
+@pytest.mark.parametrize("query", [scoring.calibrate_intercepts, fits.logit_by_district])
+def test_groups_drop_copies_after_one_sized_shuffle(spark, data_dir, monkeypatch, capsys, query):
+    expected, cached = query(spark, data_dir).collect(), cached_by(grouped, monkeypatch)
+    cores = spark.sparkContext.defaultParallelism
+    share = os.path.getsize(HEATING_CHOICES.path_in(data_dir)) // (3 * cores)
+    with (
+        setting(spark, HEAVY_ROWS_SETTING, "500"),
+        setting(spark, sizing.KEYED_BYTES_SETTING, str(share)),
+    ):
+        result = query(spark, data_dir)
+    assert planned_tasks(result, capsys) > cores
+    for rows in (cached[0], result):
+        rows.explain()
+        _, *before_shuffles = capsys.readouterr().out.split("Exchange ")
+        assert len(before_shuffles) == 1 and "Aggregate" not in before_shuffles[0]
+    assert_same_rows(result, expected, tolerance=1e-6)
