@@ -58,15 +58,20 @@ def _bounded_tasks(rows: DataFrame, most_bytes: int) -> int:
     return min(math.ceil(min(estimated_bytes(rows), read) / most_bytes), _MOST_TASKS)
 
 
+def keyed_tasks(rows: DataFrame) -> int:
+    """The tasks that work per key needs for the rows; 0 if their size is unknown."""
+    most_bytes = rows.sparkSession.conf.get(KEYED_BYTES_SETTING, str(DEFAULT_KEYED_BYTES))
+    return _bounded_tasks(rows, int(most_bytes))
+
+
 def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
     """Shuffle the rows by a key, so that a larger input gets more tasks instead of larger ones.
 
     Spark sizes partitions by their compressed bytes, whatever a task then does with them. That is
     relied on only where the input is small or its size unknown.
     """
-    spark = rows.sparkSession
-    tasks = _bounded_tasks(rows, int(spark.conf.get(KEYED_BYTES_SETTING, str(DEFAULT_KEYED_BYTES))))
-    if tasks <= spark.sparkContext.defaultParallelism:
+    tasks = keyed_tasks(rows)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(key)
     return rows.repartition(tasks, key)
 

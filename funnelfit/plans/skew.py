@@ -9,6 +9,7 @@ count as heavy affects speed alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -18,7 +19,13 @@ from pyspark.sql import functions as F
 
 from funnelfit.functions.sql import computed, literal, named, one_of, place_among, quoted, record
 from funnelfit.plans.running import RunningSums
-from funnelfit.plans.sizing import estimated_bytes, partitioned_by, plan_identity, shuffle_tasks
+from funnelfit.plans.sizing import (
+    estimated_bytes,
+    keyed_tasks,
+    partitioned_by,
+    plan_identity,
+    shuffle_tasks,
+)
 from funnelfit.plans.staging import staged
 
 HEAVY_ROWS_SETTING = "spark.funnelfit.heavyKeyRows"
@@ -39,12 +46,15 @@ def heavy_rows(spark: SparkSession) -> int:
 
 
 def _sighted(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with too many rows for one task, judged from a thin sample of the key column."""
+    """The keys with too many rows for one task, judged from a thin sample of the key column.
+
+    A key's ``load`` is the number of tasks that its rows would fill.
+    """
     limit = heavy_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_OF_A_HEAVY_KEY / limit)
     sample = rows.select(quoted(key)).dropna().sample(fraction, seed=0)
-    sightings = sample.groupBy(quoted(key)).agg(*named(sightings="count(*)"))
-    return sightings.where(f"sightings > {limit * fraction}")
+    counts = named(sightings="count(*)", load=f"count(*) / {literal(limit * fraction)}")
+    return sample.groupBy(quoted(key)).agg(*counts).where(f"sightings > {limit * fraction}")
 
 
 @dataclass(frozen=True)
@@ -59,11 +69,11 @@ class _KeyColumn:
 def _heaviest(column: _KeyColumn, most: int) -> tuple:
     [key] = column.rows.columns
     heaviest = _sighted(column.rows, key).orderBy(F.desc("sightings")).take(most)
-    return tuple(row[0] for row in heaviest)
+    return tuple((value, load) for value, _, load in heaviest)
 
 
-def find_heavy_keys(rows: DataFrame, key: str) -> list:
-    """The heavy keys, or the heaviest ``MOST_HEAVY_KEYS`` of them.
+def _heavy_loads(rows: DataFrame, key: str) -> list[tuple]:
+    """Up to ``MOST_HEAVY_KEYS`` heavy keys, heaviest first, each with its load.
 
     Analyses of the same input share one sample. An outdated list would cost speed alone.
     """
@@ -75,6 +85,11 @@ def find_heavy_keys(rows: DataFrame, key: str) -> list:
     return list(_heaviest(column, MOST_HEAVY_KEYS))
 
 
+def find_heavy_keys(rows: DataFrame, key: str) -> list:
+    """The heavy keys, or the heaviest ``MOST_HEAVY_KEYS`` of them."""
+    return [value for value, _ in _heavy_loads(rows, key)]
+
+
 def _over(window: str, template: str, expressions: Mapping[str, str]) -> list[str]:
     return [
         f"{template.format(sql)} OVER ({window}) AS {name}" for name, sql in expressions.items()
@@ -188,18 +203,24 @@ class HeavyKeys:
 
     While ``members`` is a list, their results are broadcast. Where there are too many for that it
     is a table, and the joins shuffle and rely on Spark to split their large partitions.
+    ``tasks`` is how many their rows fill together, or 0 if the input's size is unknown.
     """
 
     key: str
     members: list | DataFrame
+    tasks: int = 0
 
     @staticmethod
     def of(rows: DataFrame, key: str) -> HeavyKeys | None:
         """All heavy keys of the rows, if there are any."""
-        listed = find_heavy_keys(rows, key)
-        if len(listed) == MOST_HEAVY_KEYS:
-            return HeavyKeys(key, staged(_sighted(rows, key).drop("sightings"), "heavy-keys"))
-        return HeavyKeys(key, listed) if listed else None
+        if not (found := _heavy_loads(rows, key)):
+            return None
+        most_tasks = keyed_tasks(rows)
+        if len(found) == MOST_HEAVY_KEYS:
+            members = staged(_sighted(rows, key).drop("sightings", "load"), "heavy-keys")
+            return HeavyKeys(key, members, most_tasks)
+        listed, loads = zip(*found)
+        return HeavyKeys(key, list(listed), min(math.ceil(sum(loads)), most_tasks))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of other keys, and those of the heavy ones."""
@@ -208,6 +229,15 @@ class HeavyKeys:
         membership = one_of(quoted(self.key), self.members)
         return rows.where(f"NOT {membership}"), rows.where(membership)
 
+    def spread(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Shuffle by the key and ``columns``, so that more rows get more tasks, not larger ones.
+
+        Copies can then be dropped in place. Rows that fill no more than the cores are left as is.
+        """
+        if self.tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+            return rows
+        return rows.repartition(self.tasks, self.key, *columns)
+
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """The heavy keys' rows, with a number from 0 up that no other key has."""
         if isinstance(self.members, DataFrame):
@@ -246,7 +276,7 @@ class HeavyKeys:
         self, rows: DataFrame, table: DataFrame, order: Sequence[str], outline: Outline
     ) -> DataFrame:
         """Take the outline from the same shuffle that drops the copies."""
-        rows, place = rows.distinct(), f"struct({', '.join(order)})"
+        rows, place = self.spread(rows, *order).distinct(), f"struct({', '.join(order)})"
         aggregates = named(
             **{name: f"first({name})" for name in table.columns if name != self.key},
             **{name: f"min_by({sql}, {place})" for name, sql in outline.first.items()},

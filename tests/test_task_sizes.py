@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from funnelfit.functions.sql import computed
 from funnelfit.operators.choice import fitting, grouped
 from funnelfit.operators.choice.sets import WideLayout
 from funnelfit.operators.choice.spec import ChoiceSpec
@@ -13,7 +14,7 @@ from funnelfit.plans import sizing
 from funnelfit.plans.passes import CachedBlocks
 from funnelfit.plans.skew import HEAVY_ROWS_SETTING
 from funnelfit.queries import attribution, fits, paths, scoring
-from funnelfit.sources.tables import HEATING_CHOICES, WEB_SESSIONS
+from funnelfit.sources.tables import HEATING_CHOICES, USER_FUNNEL, WEB_SESSIONS
 from tests.support import assert_same_rows, setting
 
 PER_USER_QUERIES = [
@@ -30,6 +31,10 @@ PER_USER_QUERIES = [
     attribution.w_shaped_attribution,
 ]
 
+HEAVY_USER_QUERIES = [
+    attribution.residual_shares,
+]
+
 
 def rows_and_widest_stage(spark, query, folder):
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -118,3 +123,50 @@ def test_groups_drop_copies_after_one_sized_shuffle(spark, data_dir, monkeypatch
         _, *before_shuffles = capsys.readouterr().out.split("Exchange ")
         assert len(before_shuffles) == 1 and "Aggregate" not in before_shuffles[0]
     assert_same_rows(result, expected, tolerance=1e-6)
+
+
+@pytest.fixture(scope="module")
+def one_login_dir(spark, data_dir, tmp_path_factory):
+    """The typical tables, but one user has all sessions, sees one page and never buys."""
+    folder = str(tmp_path_factory.mktemp("one-login"))
+    funnel = USER_FUNNEL.load(spark, data_dir)
+    user = funnel.dropna().selectExpr("min(id) AS id")
+    log = WEB_SESSIONS.load(spark, data_dir).drop("id").crossJoin(user)
+    log = log.withColumns(computed(landing_page="'/'", kpi_purchase="0"))
+    log.write.parquet(WEB_SESSIONS.path_in(folder))
+    funnel.write.parquet(USER_FUNNEL.path_in(folder))
+    return folder
+
+
+def rows_and_shuffle_reads(spark, query, folder):
+    """A query's rows and, for each of its stages, the shuffled rows that each task read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = query(spark, folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+
+    def reads(stage):
+        tasks = store.taskList(stage, 0, 2**31 - 1)
+        metrics = (tasks.apply(n).taskMetrics() for n in range(tasks.size()))
+        return [m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined()]
+
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    return rows, [reads(stage) for stage in sorted({s for job in jobs for s in job.stageIds})]
+
+
+@pytest.mark.parametrize("query", HEAVY_USER_QUERIES)
+def test_no_task_takes_more_than_its_share_of_a_heavy_user(spark, one_login_dir, query):
+    expected, log = query(spark, one_login_dir).collect(), WEB_SESSIONS.load(spark, one_login_dir)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    share, size = log.count() // tasks, sizing.estimated_bytes(log) // (2 * tasks)
+    with (
+        setting(spark, HEAVY_ROWS_SETTING, str(share)),
+        setting(spark, sizing.KEYED_BYTES_SETTING, str(size)),
+    ):
+        rows, stages = rows_and_shuffle_reads(spark, query, one_login_dir)
+    assert share / 2 < max(read for stage in stages for read in stage) < 2 * share
+    assert_same_rows(rows, expected)
