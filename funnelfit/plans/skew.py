@@ -293,10 +293,12 @@ class HeavyKeys:
         following: Mapping[str, str],
     ) -> DataFrame:
         """Cut each key's rows into sorted slices, then carry counts and values across the cuts."""
-        slices = shuffle_tasks(rows)
-        ranges = rows.distinct().repartitionByRange(slices, self.key, *order)
+        slices = max(shuffle_tasks(rows), self.tasks)
+        ranges = rows.repartitionByRange(slices, self.key, *order)
+        # Copies tie in the order, so they share a slice and are dropped without another shuffle.
+        originals = ranges.selectExpr("*", "spark_partition_id() AS slice").distinct()
         # Range bounds come from a sample, so the slices are written down before being read twice.
-        sliced = staged(ranges.selectExpr("*", "spark_partition_id() AS slice"), "slices")
+        sliced = staged(originals, "slices")
         window = f"PARTITION BY slice, {self.key} ORDER BY {', '.join(order)}"
         within = _placed(sliced.repartitionById(slices, "slice"), window, counts, following)
         carried = computed(
@@ -316,7 +318,7 @@ class HeavyKeys:
     ) -> DataFrame:
         """Per slice: its size, the counts of all earlier slices and the next one's first values.
 
-        There are at most as many rows as shuffle partitions and heavy keys together.
+        There are at most as many rows as slices and heavy keys together.
         """
         place = f"struct({', '.join(order)})"
         slices = sliced.groupBy(self.key, "slice").agg(
