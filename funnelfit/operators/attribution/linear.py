@@ -34,9 +34,11 @@ def shares_of_counts(counts: DataFrame) -> DataFrame:
 
 def user_channel_shares(sessions: DataFrame) -> DataFrame:
     """Each user's sessions per channel, their total, and the ratio of the two as ``score``."""
-    return by_key(
-        touches(sessions).drop("ts"), "id", lambda rows, _: shares_of_counts(count_sessions(rows))
-    )
+
+    def job(rows: DataFrame, users: KeySteps) -> DataFrame:
+        return shares_of_counts(count_sessions(users.spread(rows, "session_id")))
+
+    return by_key(touches(sessions).drop("ts"), "id", job)
 
 
 def linear_attribution(sessions: DataFrame) -> DataFrame:
@@ -56,7 +58,8 @@ def landing_page_attribution(sessions: DataFrame) -> DataFrame:
     page = or_none_label("substring_index(landing_page, '?', 1)")
 
     def job(rows: DataFrame, users: KeySteps) -> DataFrame:
-        return users.with_totals(count_sessions(rows, ["channel", "page"]), total="sum(sessions)")
+        counts = count_sessions(users.spread(rows, "session_id"), ["channel", "page"])
+        return users.with_totals(counts, total="sum(sessions)")
 
     pages = (
         by_key(touches(sessions, f"{page} AS page").drop("ts"), "id", job)
@@ -112,8 +115,9 @@ def rolling_attribution(sessions: DataFrame, days: int = 28) -> DataFrame:
     if days < 1:
         raise ValueError("the range must span at least one day")
 
-    def job(rows: DataFrame, _: KeySteps) -> DataFrame:
-        return _steady_spans(count_sessions(rows, ["day", "channel"]), days)
+    def job(rows: DataFrame, users: KeySteps) -> DataFrame:
+        counts = count_sessions(users.spread(rows, "session_id"), ["day", "channel"])
+        return _steady_spans(counts, days)
 
     dated = touches(sessions, "unix_date(date(session_timestamp)) AS day").drop("ts")
     # Users with the same span are added up before the span is spread over its dates.

@@ -138,6 +138,10 @@ class LightKeys:
     def _window(self, order: Sequence[str]) -> str:
         return f"PARTITION BY {self.key} ORDER BY {', '.join(order)}"
 
+    def spread(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Put rows that agree in the key and ``columns`` in one partition, as they already are."""
+        return rows
+
     def distinct(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
         """Drop copies by sorting, which is free where window ``columns`` need that sort anyway."""
         window = self._window(order)
